@@ -71,7 +71,8 @@ def geocode_files(input_path: str, output_path: str, geocoder: Geocoder, thresho
     geocoded = geocode_all(rows, geocoder) if threshold is None else geocode_with_threshold(rows, geocoder, threshold)
     worst_first = F.expr(f"array_position({string_array(PRECISIONS)}, precision)").desc_nulls_last()
     # Most rows share one precision and score; the hash lets them spread over many tasks.
-    write_csv(geocoded.orderBy(worst_first, "score", F.expr("hash(*)")), output_path)
+    ordered = with_columns(geocoded, _spread="hash(*)").orderBy(worst_first, "score", "_spread").drop("_spread")
+    write_csv(ordered, output_path)
     return read_csv(geocoder.spark, output_path, geocoded.schema)
 
 

@@ -85,7 +85,7 @@ def locate_by_measure(vertices: DataFrame, interval: float) -> DataFrame:
     step, low, high = double(interval), "least(a.m, b.m)", "greatest(a.m, b.m)"
     first, last = f"greatest(1L, ceil({low} / {step}))", f"floor({high} / {step})"
     marked = (
-        route_steps(vertices.where("m IS NOT NULL"))
+        route_steps(vertices)
         .where(f"a.m != b.m AND {first} <= {last}")
         .selectExpr("*", f"explode(sequence({first}, {last})) AS multiple")
         .selectExpr("*", f"multiple * {step} AS m")
@@ -111,15 +111,16 @@ def clip_to_range(vertices: DataFrame, ordinate: str, low: float, high: float) -
         between = {name: planar.ordinate_between("a", "b", share, name) for name in ORDINATES} | {ordinate: border}
         return f"CASE WHEN {inside(end)} THEN {end} WHEN b.{ordinate} = {border} THEN b ELSE {struct(**between)} END"
 
-    steps = with_columns(route_steps(vertices.where(f"{ordinate} IS NOT NULL")), b="coalesce(b, a)")
+    # A segment with only one known end, such as the last of a line, shrinks to that end.
+    steps = with_columns(
+        route_steps(vertices),
+        opens=f"int(segment_no = 1 OR {inside('a')} IS NOT TRUE)",
+        a=f"IF(a.{ordinate} IS NULL, b, a)",
+        b=f"IF(b.{ordinate} IS NULL, a, b)",
+    )
     pieces = steps.where(
         f"greatest(a.{ordinate}, b.{ordinate}) >= {floor} AND least(a.{ordinate}, b.{ordinate}) <= {ceiling}"
-    ).selectExpr(
-        *_CHUNK_KEY,
-        "segment_no",
-        f"int(segment_no = 1 OR NOT {inside('a')}) AS opens",
-        f"array({clamped('a')}, {clamped('b')}) AS ends",
-    )
+    ).selectExpr(*_CHUNK_KEY, "segment_no", "opens", f"array({clamped('a')}, {clamped('b')}) AS ends")
     pieces = materialize(pieces, "clipped")
     earlier = summarise(pieces, _CHUNK_KEY, opened="sum(opens)").selectExpr(
         *_CHUNK_KEY, f"sum(opened) {_ALONG_CHUNKS} - opened AS opened_before"

@@ -57,8 +57,8 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges nearest to the number of each address on its best streets."""
-    pairs = _nearest_ranges(*_candidates(spark, data_dir))
-    return pairs.where("kept").selectExpr(_ADDRESS, *ranges.RANGE_KEY, *_FEATURE, "precision", "assigned")
+    kept = _nearest_ranges(*_candidates(spark, data_dir)).where("kept")
+    return kept.selectExpr(_ADDRESS, *ranges.RANGE_KEY, *_FEATURE, "precision", "assigned").distinct()
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:

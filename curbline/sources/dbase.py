@@ -11,8 +11,10 @@ _RESERVED_NAMES = {"gid", "tableoid", "cmax", "xmax", "cmin", "primary", "oid",
 _INTEGER_TYPES = ((5, "smallint"), (10, "int"), (19, "bigint"))
 _WIDEST_DOUBLE = 18
 
-_FILE_HEADER = struct.Struct("<4xIHH20x")
-_FIELD_HEADER = struct.Struct("<11sc4xBB14x")
+# The header is made of blocks: one with the record count and sizes, then one per field.
+_BLOCK = 32
+_FILE_BLOCK = "<4xIHH"
+_FIELD_BLOCK = "<11sc4xBB"
 _END_OF_FIELDS = 0x0D
 _DELETED = ord("*")
 
@@ -31,11 +33,11 @@ class DbaseFile:
     """The fields and records of one attribute file."""
 
     def __init__(self, content: bytes, encoding: str):
-        if len(content) < _FILE_HEADER.size:
+        if len(content) < _BLOCK:
             raise ValueError("the attribute file has no header")
         self._content, self._encoding = content, encoding
-        self.n_records, self._header_size, self._record_size = _FILE_HEADER.unpack_from(content)
-        if self._header_size <= _FILE_HEADER.size:
+        self.n_records, self._header_size, self._record_size = struct.unpack_from(_FILE_BLOCK, content)
+        if self._header_size <= _BLOCK:
             raise ValueError("the attribute file has no field list")
         if len(content) < self._header_size + self.n_records * self._record_size:
             raise ValueError("the attribute file is cut off")
@@ -60,11 +62,11 @@ class DbaseFile:
 
     def _read_fields(self) -> Iterator[Field]:
         taken, offset = set(), 1
-        starts = range(_FILE_HEADER.size, self._header_size - _FIELD_HEADER.size + 1, _FIELD_HEADER.size)
+        starts = range(_BLOCK, self._header_size - _BLOCK + 1, _BLOCK)
         for field_no, start in enumerate(starts):
             if self._content[start] == _END_OF_FIELDS:
                 return
-            padded_name, kind, width, decimals = _FIELD_HEADER.unpack_from(self._content, start)
+            padded_name, kind, width, decimals = struct.unpack_from(_FIELD_BLOCK, self._content, start)
             raw_name = padded_name.partition(b"\0")[0].rstrip(b" ")
             name = raw_name.lower().decode(self._encoding)
             if name.startswith("_") or name in _RESERVED_NAMES:
