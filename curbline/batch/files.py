@@ -12,7 +12,7 @@ from curbline.functions.text import clean_address
 from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.parsing import warning_flags
 from curbline.geocoding.results import PRECISIONS
-from curbline.operators.frames import summarise, with_columns, with_costly_columns
+from curbline.operators.frames import sort_evenly, summarise, with_columns, with_costly_columns
 from curbline.operators.scratch import materialize
 from curbline.sources.csv_files import read_address_csv, read_csv, write_csv
 
@@ -34,45 +34,44 @@ def is_precise(threshold: float) -> str:
     return f"{IS_ON_STREET} AND score >= {double(threshold)}"
 
 
-def geocode_all(rows: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """Add the warning flags and the best match to every row, flagged or not."""
-    flags = warning_flags("_cleaned", geocoder.lexicon)
-    return with_columns(_with_cleaned(with_matches(make_room(rows, flags), geocoder)), **flags).drop("_cleaned")
-
+def geocode_rows(
+    rows: DataFrame, geocoder: Geocoder, threshold: float | None = None, worst_first: bool = False
+) -> DataFrame:
+    """Add the best match to every row.
 
-def geocode_with_threshold(rows: DataFrame, geocoder: Geocoder, threshold: float) -> DataFrame:
-    """Add the best match and a ``geocode_result`` from :data:`OUTCOMES` to every row.
+    Without a threshold, all addresses are geocoded and the rows gain the warning flags. With one,
+    flagged addresses are not geocoded, only matches on a street whose score reaches it keep their
+    coordinates, and the rows gain a ``geocode_result`` from :data:`OUTCOMES`.
 
-    Flagged addresses are not geocoded. Only a match on a street whose score reaches the threshold
-    keeps its coordinates.
+    ``worst_first`` sorts by worst precision, then lowest score, with unmatched rows last.
     """
-    matched = with_matches(make_room(rows, ["geocode_result"]), geocoder, only_if=is_usable(geocoder.lexicon))
-    precise = is_precise(threshold)
-    flagged = " ".join(f"WHEN {sql} THEN '{name}'" for name, sql in warning_flags("_cleaned", geocoder.lexicon).items())
-    return with_columns(
-        _with_cleaned(matched),
-        geocode_result=f"CASE WHEN {precise} THEN 'geocoded' {flagged} ELSE 'imprecise_geocode' END",
-        lat=f"IF({precise}, lat, NULL)",
-        lon=f"IF({precise}, lon, NULL)",
-    ).drop("_cleaned")
-
-
-def _with_cleaned(rows: DataFrame) -> DataFrame:
-    return with_costly_columns(rows, _cleaned=clean_address("address"))
+    flags = warning_flags("_cleaned", geocoder.lexicon)
+    if threshold is None:
+        matched, verdict = with_matches(make_room(rows, flags), geocoder), flags
+    else:
+        matched = with_matches(make_room(rows, ["geocode_result"]), geocoder, only_if=is_usable(geocoder.lexicon))
+        verdict = _classification(flags, is_precise(threshold))
+    if worst_first:
+        rank = F.expr(f"array_position({string_array(PRECISIONS)}, precision)")
+        matched = sort_evenly(matched, rank.desc_nulls_last(), "score")
+    cleaned = with_costly_columns(matched, _cleaned=clean_address("address"))
+    return with_columns(cleaned, **verdict).drop("_cleaned")
+
+
+def _classification(flags: dict[str, str], precise: str) -> dict[str, str]:
+    flagged = " ".join(f"WHEN {sql} THEN '{name}'" for name, sql in flags.items())
+    return {
+        "geocode_result": f"CASE WHEN {precise} THEN 'geocoded' {flagged} ELSE 'imprecise_geocode' END",
+        "lat": f"IF({precise}, lat, NULL)",
+        "lon": f"IF({precise}, lon, NULL)",
+    }
 
 
 def geocode_files(input_path: str, output_path: str, geocoder: Geocoder, threshold: float | None = None) -> DataFrame:
-    """Geocode CSV files into a new CSV folder and return its rows as written.
-
-    The rows that most need a look come first: the worst precision, then the lowest score. Rows
-    without a match come last. Without a threshold every address is geocoded.
-    """
+    """Geocode CSV files into a new CSV folder, the rows that most need a look first, and read it back."""
     rows = materialize(read_address_csv(geocoder.spark, input_path), "input")
-    geocoded = geocode_all(rows, geocoder) if threshold is None else geocode_with_threshold(rows, geocoder, threshold)
-    worst_first = F.expr(f"array_position({string_array(PRECISIONS)}, precision)").desc_nulls_last()
-    # Most rows share one precision and score; the hash lets them spread over many tasks.
-    ordered = with_columns(geocoded, _spread="hash(*)").orderBy(worst_first, "score", "_spread").drop("_spread")
-    write_csv(ordered, output_path)
+    geocoded = geocode_rows(rows, geocoder, threshold, worst_first=True)
+    write_csv(geocoded, output_path)
     return read_csv(geocoder.spark, output_path, geocoded.schema)
 
 

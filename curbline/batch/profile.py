@@ -1,8 +1,10 @@
 """What the address files hold, measured without shuffling their texts."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from curbline.functions.expressions import double
 from curbline.functions.lexicon import Lexicon
 from curbline.functions.text import clean_address, is_blank
 from curbline.geocoding.parsing import joins_two_streets, warning_flags
@@ -11,6 +13,9 @@ from curbline.operators.frames import summarise, with_columns
 # Sketches of 2 ** 14 buckets have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+# A sketch of m counters errs by at most 3.5 / m of the rows. This many go to each text that can qualify.
+_COUNTERS_PER_TEXT = 20
+
 
 def flag_addresses(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``is_empty``, ``intersection`` and the warning flags to every row. No flag is null."""
@@ -36,15 +41,12 @@ def distinct_texts_by_site(rows: DataFrame) -> DataFrame:
 
 
 def frequent_texts(rows: DataFrame, share: float) -> DataFrame:
-    """The cleaned texts that at least ``share`` of the rows with an address have, with exact counts.
+    """The cleaned texts that at least ``share`` of the rows with an address have, from one scan.
 
-    A frequent-items sketch proposes at most ``2 / share`` texts, among them all that qualify, and a
-    second scan counts only those.
+    The counts come from a frequent-items sketch and err by less than a quarter of that share, so
+    texts down to half the share may be reported too.
     """
-    texts = rows.where("address IS NOT NULL").selectExpr(f"{clean_address('address')} AS cleaned")
-    (proposed,) = texts.stat.freqItems(["cleaned"], share / 2).first()
-    counts = texts.groupBy(F.when(texts.cleaned.isin(proposed), texts.cleaned).alias("cleaned")).count()
-    totalled = summarise(counts, [], texts="collect_list(struct(cleaned, count AS approx_rows))", n_total="sum(count)")
-    return totalled.selectExpr("inline(texts)", "n_total").where(
-        f"cleaned IS NOT NULL AND approx_rows >= {share} * n_total"
-    )
+    sketch = f"approx_top_k({clean_address('address')}, {ceil(2 / share)}, {ceil(_COUNTERS_PER_TEXT / share)})"
+    sketched = summarise(rows.where("address IS NOT NULL"), [], top=sketch, n_total="count(*)")
+    counted = sketched.selectExpr("inline(top) AS (cleaned, approx_rows)", "n_total")
+    return counted.where(f"approx_rows >= {double(0.75 * share)} * n_total")

@@ -55,7 +55,7 @@ def geocode_in_chunks(input_path: str, output_dir: str, geocoder: Geocoder, chun
 
     total = numbered.count()
     done = max((int(found[1]) for found in map(_CHUNK_NAME.fullmatch, output.names()) if found), default=0)
-    for first in range(done + 1, total + 1, chunk_rows):
+    for first in range(done + 1, total + 1, chunk_rows) if total or output.names() else [1]:
         last = min(first + chunk_rows - 1, total)
         chunk = numbered.where(f"_row BETWEEN {first} AND {last}")
         geocoded = with_status(chunk, geocoder, failed="_malformed IS NOT NULL").drop("_row", "_malformed")

@@ -12,7 +12,7 @@ from curbline.batch.cache import ResultCache
 from curbline.evaluation import confidence, errors, regression, sample, timings
 from curbline.functions.lexicon import Lexicon
 from curbline.gazetteer import building, loading, maintenance, states
-from curbline.gazetteer.model import Gazetteer
+from curbline.gazetteer.model import StoredGazetteer
 from curbline.gazetteer.staging import StagedStreets
 from curbline.geocoding import exports
 from curbline.geocoding.geocoder import Geocoder
@@ -79,7 +79,7 @@ _GEOCODER = (
 def _geocoder(spark: SparkSession, options: Namespace) -> Geocoder:
     lexicon = Lexicon.from_table(spark.read.parquet(options.lexicon))
     placement = Placement(shorten_longitude=not options.exact_longitude)
-    return Geocoder(Gazetteer.open(spark, options.gazetteer), lexicon, placement)
+    return Geocoder(StoredGazetteer(spark, options.gazetteer), lexicon, placement)
 
 
 def _staged(spark: SparkSession, options: Namespace) -> StagedStreets:

@@ -1,11 +1,26 @@
 """Python values as Spark SQL text."""
 
+import re
 from collections.abc import Iterable, Mapping
+from string import ascii_lowercase, ascii_uppercase, digits
+
+_RANGES = {"a-z": ascii_lowercase, "A-Z": ascii_uppercase, "0-9": digits}
+_RANGE = re.compile("|".join(_RANGES))
+_CHARACTER_CLASS = re.compile(r"(?<!\\)\[[^]]+]")
 
 
 def literal(text: str) -> str:
     """A string literal that reads back as exactly ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def regex(pattern: str) -> str:
+    """A literal for a regular expression, with the letter and digit ranges of its classes spelled out.
+
+    The JVM tests listed characters with one table lookup but ranges one after another, which makes
+    a class such as ``[^a-zA-Z0-9]`` several times slower.
+    """
+    return literal(_CHARACTER_CLASS.sub(lambda found: _RANGE.sub(lambda span: _RANGES[span[0]], found[0]), pattern))
 
 
 def double(value: float) -> str:
@@ -28,26 +43,34 @@ def struct(**fields: str) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
 
 
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is evaluated once, even inside a lambda."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def let(body: str, /, **bindings: str) -> str:
+    """``body`` with each name bound, in order, to a value that is evaluated once, even inside a lambda."""
+    for name, value in reversed(bindings.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def to_decimals(value: str, decimals: int) -> str:
+    """A double rounded to so many decimals, without the detour through text that ``round`` takes."""
+    scale = double(10**decimals)
+    return f"(floor({value} * {scale} + 0.5D) / {scale})"
 
 
 def matches(text: str, pattern: str) -> str:
     """Whether ``text`` contains a match of the regular expression."""
-    return f"regexp_like({text}, {literal(pattern)})"
+    return f"regexp_like({text}, {regex(pattern)})"
 
 
 def extract(text: str, pattern: str, group: int = 0) -> str:
     """A group of the first match of the regular expression, '' if there is none."""
-    return f"regexp_extract({text}, {literal(pattern)}, {group})"
+    return f"regexp_extract({text}, {regex(pattern)}, {group})"
 
 
 def extract_all(text: str, pattern: str, group: int = 0) -> str:
     """A group of each successive match of the regular expression."""
-    return f"regexp_extract_all({text}, {literal(pattern)}, {group})"
+    return f"regexp_extract_all({text}, {regex(pattern)}, {group})"
 
 
 def replace(text: str, pattern: str, replacement: str = "") -> str:
     """``text`` with every match of the regular expression replaced, by default with nothing."""
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+    return f"regexp_replace({text}, {regex(pattern)}, {literal(replacement)})"

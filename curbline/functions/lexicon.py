@@ -45,6 +45,10 @@ class Lexicon:
         terms = sorted(term for term in self._standards(kinds) if term)
         return f"(?:{_prefix_tree(terms)})" if terms else "(?!)"
 
+    def longest(self, *kinds: str) -> int:
+        """The length of the longest term of these kinds."""
+        return max(map(len, self._standards(kinds)), default=0)
+
     def is_term(self, text: str, *kinds: str) -> str:
         """SQL: whether the whole text is a term of these kinds."""
         return matches(text, rf"^{self.pattern(*kinds)}\z")
@@ -67,9 +71,8 @@ class Lexicon:
 
     def strip_ends(self, text: str, leading: str, trailing: str) -> str:
         """SQL: the text without its longest leading term of one kind and trailing term of another."""
-        head = f"^{self.pattern(leading)}{WORD_END} *"
-        tail = rf" *{WORD_START}{self.pattern(trailing)}\z"
-        return replace(text, f"{head}|{tail}")
+        head, tail = f"^{self.pattern(leading)}{WORD_END}", rf"{self.pattern(trailing)}\z"
+        return f"trim({replace(text, f'{WORD_START}(?:{head}|{tail})')})"
 
     def _standards(self, kinds: Iterable[str]) -> dict[str, str]:
         return {term: form for kind in kinds for term, form in self._by_kind.get(kind, {}).items()}

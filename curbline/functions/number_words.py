@@ -1,6 +1,6 @@
 """Numbers in street names, spelled as digits, ordinals and cardinals."""
 
-from curbline.functions.expressions import extract, let, literal, matches
+from curbline.functions.expressions import extract, let, literal, matches, regex
 
 # English number words from 0 to 19, and the tens from 20 to 90.
 _SMALL_CARDINALS = (
@@ -56,15 +56,11 @@ def number_variants(text: str) -> str:
         f"IF(ascii(word) <= ascii('9'), try_cast({extract('word', '[0-9]+')} AS int),"
         f" int(array_position({_ORDINALS}, word) + array_position({_CARDINALS}, word)) - 1)"
     )
-    respelled = let(
-        "start",
-        f"regexp_instr({text}, {literal(_NUMBER)})",
-        f"transform(array(string(value), {_ORDINALS}[value], {_CARDINALS}[value]),"
-        f" spelling -> overlay({text}, spelling, start, length(word)))",
-    )
+    spellings = f"array(string(value), {_ORDINALS}[value], {_CARDINALS}[value])"
     variants = let(
-        "word",
-        extract(text, _NUMBER),
-        let("value", value, f"IF(value < 100, {respelled}, array({text}))"),
+        f"IF(value < 100, transform({spellings}, new -> overlay({text}, new, start, length(word))), array({text}))",
+        word=extract(text, _NUMBER),
+        start=f"regexp_instr({text}, {regex(_NUMBER)})",
+        value=value,
     )
     return f"IF({matches(text, _NUMBER)}, {variants}, array({text}))"

@@ -1,6 +1,6 @@
 """Phonetic keys, under which names are found despite misspelling."""
 
-from curbline.functions.expressions import extract, literal, matches, replace
+from curbline.functions.expressions import extract, let, literal, matches, replace
 from curbline.functions.text import ascii_trim
 
 KEY_LENGTH = 5
@@ -19,9 +19,9 @@ _SOUNDS = (
 )
 
 # Metaphone: the letters that make no sound. These are tried before the sounds.
-_SILENT = (
-    "(?!^)[AEIOU]",
-    r"(?<=(?<twin>[ABD-Z]))\k<twin>",
+_SILENT_INITIALS = "[KGP](?=N)|A(?=E)|W(?=R)"
+_ALWAYS_SILENT = r"(?!^)[AEIOU]|(?<=([ABD-Z]))\1"
+_SILENT_CONSONANTS = (
     "(?<=S)C(?=[EIY])",
     "(?<=[BDH]..|H...)G(?=H(?![AEIOU]))|G(?=NED)|(?<=D)G(?=[EIY])",
     "(?<=[CGPST])H|(?<=[AEIOU])H(?![AEIOU])",
@@ -30,6 +30,9 @@ _SILENT = (
     "[WY](?![AEIOU])",
 )
 
+# Metaphone: the consonants that no rule changes.
+_PLAIN_CONSONANTS = "BFJLMNR"
+
 # The rewrite-rule form of Metaphone, as (pattern, replacement) in order of application.
 _STANDARD_RULES = (
     (r"([bcdfhjklmnpqrstvwxyz])\1+", "$1"),
@@ -69,27 +72,26 @@ _ALTERNATE_PATTERNS = {
 
 def metaphone(name: str) -> str:
     """The whole Metaphone key of a name. A name that starts with a digit gives its first digits."""
-    letters = f"upper({replace(name, '(?s)[^A-Za-z0-9]+')})"
-    word = replace(replace(letters, "^(?:[KGP](?=N)|A(?=E)|W(?=R)|(W)H)", "$1"), "^X", "S")
     semivowel = f"upper({extract(name, '^[^A-Za-z0-9]*([WYwy])', 1)})"
-    first_not_empty = f"substring_index(ltrim(concat({_sound_out(word)}, ' ', {semivowel})), ' ', 1)"
+    sounds = _sound_out(f"upper({replace(name, '[^A-Za-z0-9]+')})")
     digits = replace(name, "(?s)[A-Za-z].*|[^0-9]")
-    return f"IF({matches(name, '^[0-9]')}, {digits}, {first_not_empty})"
+    key = let(f"IF(sounds = '', {semivowel}, sounds)", sounds=sounds)
+    return f"IF(ascii({name}) >= ascii('0') AND ascii({name}) <= ascii('9'), {digits}, {key})"
 
 
-def _sound_out(word: str) -> str:
+def _sound_out(letters: str) -> str:
     """Turn every letter into its sound in one pass, so each rule sees the original neighbours.
 
     A replacement can only quote matched text. The sounds are therefore appended to the word, where
     each rule captures its own by looking ahead, and the last alternative deletes them again.
     """
     palette = "#" + "".join(sorted({sound for sound, _ in _SOUNDS}))
-    sounded = [f"(?:{letters})(?=.*({sound}))" for sound, letters in _SOUNDS]
-    not_after_x = "(?<![^X]X)"
-    pattern = f"{not_after_x}(?:{'|'.join([*_SILENT, *sounded])})|#.*"
+    word = replace(f"concat({letters}, {literal(palette)})", f"^(?:{_SILENT_INITIALS}|(W)H|X(?=.*(S)))", "$1$2")
+    consonants = "|".join([*_SILENT_CONSONANTS, *(f"(?:{spelling})(?=.*({sound}))" for sound, spelling in _SOUNDS)])
+    # The character after an X is kept as it stands.
+    pattern = f"(?<![^X]X)(?:{_ALWAYS_SILENT}|(?![{_PLAIN_CONSONANTS}])(?:{consonants}))|#.*"
     first_sound_group = 2
-    captures = "".join(f"${first_sound_group + row}" for row in range(len(_SOUNDS)))
-    return replace(f"concat({word}, {literal(palette)})", pattern, captures)
+    return replace(word, pattern, "".join(f"${first_sound_group + row}" for row in range(len(_SOUNDS))))
 
 
 def phonetic_key(name: str) -> str:

@@ -60,12 +60,8 @@ def shortest(texts: str) -> str:
 
 def word_runs(texts: str) -> str:
     """The distinct runs of one or more consecutive words found in an array of texts."""
-    runs_from_start = (
-        "transform(sequence(1, size(words) - start), n -> array_join(slice(words, start + 1, n), ' '))"
-    )
-    runs = let(
-        "words",
-        "array_remove(split(text, ' '), '')",
-        f"flatten(transform(words, (word, start) -> {runs_from_start}))",
-    )
+    words = "array_remove(split(text, ' '), '')"
+    beginnings = let("transform(words, (word, i) -> concat_ws(' ', slice(words, 1, i + 1)))", words=words)
+    endings = "transform(array_repeat(0, i + 1), (unused, n) -> substring_index(beginning, ' ', -n - 1))"
+    runs = f"flatten(transform({beginnings}, (beginning, i) -> {endings}))"
     return f"array_distinct(flatten(transform({texts}, text -> {runs})))"

@@ -13,6 +13,7 @@ from curbline.functions.phonetic import phonetic_key
 from curbline.functions.text import nondigit_prefix, trailing_number
 from curbline.gazetteer.staging import IS_STREET, StagedStreets
 from curbline.operators.frames import first_per_key, with_columns
+from curbline.operators.sizing import spread
 
 FEATURE_KEY = ["street_phone", "zip", "street", "paflag"]
 RANGE_COLUMNS = ["tlid", "side", "fromhn", "tohn", "prenum", "zip"]
@@ -20,7 +21,7 @@ RANGE_COLUMNS = ["tlid", "side", "fromhn", "tohn", "prenum", "zip"]
 
 def keyed_places(places: DataFrame) -> DataFrame:
     """Places with ``city_phone``, the phonetic key of their city."""
-    return with_columns(places, city_phone=phonetic_key("city"))
+    return with_columns(spread(places, "zip"), city_phone=phonetic_key("city"))
 
 
 def edge_zips(edges: DataFrame, ranges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -41,8 +42,8 @@ def names_by_zip(staged: StagedStreets, scope: Sequence[str] = ()) -> DataFrame:
 
 def features(named: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The distinct street names of each ZIP, keyed by the sound of the bare name."""
-    keyed = with_columns(named.where("name != ''"), street_phone=phonetic_key("name"))
-    return keyed.select(*scope, *FEATURE_KEY).distinct()
+    names = named.where("name != ''").drop("tlid").distinct()
+    return with_columns(names, street_phone=phonetic_key("name")).select(*scope, *FEATURE_KEY).distinct()
 
 
 def feature_edges(named: DataFrame, feature: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

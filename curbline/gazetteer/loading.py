@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from curbline.gazetteer.building import add_counties
-from curbline.gazetteer.model import Gazetteer
+from curbline.gazetteer.model import StoredGazetteer
 from curbline.gazetteer.staging import StagedStreets
 from curbline.operators.concurrency import run_together
 from curbline.sources.county_files import DEFAULT_ENCODING, LAYER_TABLES, Delivery
@@ -64,7 +64,7 @@ def import_counties(
     path: str,
     counties: Sequence[str] | None = None,
     encoding: str = DEFAULT_ENCODING,
-) -> Gazetteer:
+) -> StoredGazetteer:
     """Add every county with a readable edges set, or only those listed, to the gazetteer at ``path``.
 
     A missing or unreadable set of names or ranges is reported and counts as empty.
@@ -74,4 +74,4 @@ def import_counties(
     staged = StagedStreets(*map(delivery.rows, LAYER_TABLES))
     staged = staged.transform(lambda table: table.join(with_edges, "county", "left_semi"))
     run_together(files.sparkSession, delivery.report_problems, lambda: add_counties(staged, path, places))
-    return Gazetteer.open(files.sparkSession, path)
+    return StoredGazetteer(files.sparkSession, path)

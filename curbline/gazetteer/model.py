@@ -1,18 +1,21 @@
 """The gazetteer's tables and the facts that follow from them."""
 
-from typing import NamedTuple
+from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.functions import lines
 from curbline.gazetteer import conversion
 from curbline.gazetteer.staging import StagedStreets
-from curbline.operators.frames import over, summarise, with_columns
+from curbline.operators.frames import summarise, with_columns, with_costly_columns
 from curbline.operators.scratch import materialize
 from curbline.sources.store import TableStore
 
+TABLES = ("place", "edge", "feature", "feature_edge", "range")
 
-class Gazetteer(NamedTuple):
+
+class Gazetteer(Protocol):
     """What geocoding knows about a country.
 
     place: the city names of each ZIP. edge: one packed line per ``tlid``. feature: a street name in
@@ -26,31 +29,43 @@ class Gazetteer(NamedTuple):
     feature_edge: DataFrame
     range: DataFrame
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Gazetteer":
-        """Read the latest published version. Raises FileNotFoundError if there is none."""
-        store = TableStore(spark, path)
-        return cls(*map(store.read, cls._fields))
-
-    @classmethod
-    def derive(cls, staged: StagedStreets, places: DataFrame) -> "Gazetteer":
-        """Convert staged data for use in this application only. Feature ids have gaps."""
-        named = conversion.names_by_zip(staged)
-        feature = with_columns(conversion.features(named), fid="monotonically_increasing_id()")
-        feature = materialize(feature, "feature")
-        return cls(
-            place=conversion.keyed_places(places),
-            edge=conversion.packed_edges(conversion.named_edges(staged.edges, staged.ranges)),
-            feature=feature,
-            feature_edge=conversion.feature_edges(named, feature),
-            range=conversion.house_ranges(staged.ranges),
-        )
+
+class StoredGazetteer:
+    """The latest published version of the gazetteer in a folder. Raises FileNotFoundError without one."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.place, self.edge, self.feature, self.feature_edge, self.range = map(TableStore(spark, path).read, TABLES)
+
+
+class DerivedGazetteer:
+    """A gazetteer converted from staged data as it is used, for this application only."""
+
+    def __init__(self, staged: StagedStreets, places: DataFrame):
+        self._staged = staged
+        self.place = conversion.keyed_places(places)
+        self.range = conversion.house_ranges(staged.ranges)
+
+    @cached_property
+    def edge(self) -> DataFrame:
+        """The packed lines."""
+        return conversion.packed_edges(conversion.named_edges(self._staged.edges, self._staged.ranges))
+
+    @cached_property
+    def feature(self) -> DataFrame:
+        """The features, written to scratch on first use so that their ids, which have gaps, stay fixed."""
+        features = conversion.features(conversion.names_by_zip(self._staged))
+        return materialize(with_columns(features, fid="monotonically_increasing_id()"), "feature")
+
+    @cached_property
+    def feature_edge(self) -> DataFrame:
+        """The links of features to edges."""
+        return conversion.feature_edges(conversion.names_by_zip(self._staged), self.feature)
 
 
 def primary_places(place: DataFrame) -> DataFrame:
     """The places with the lowest priority of their ZIP, and ``n_names``, how many the ZIP has."""
-    ranked = with_columns(place, lowest=f"min(priority) {over(['zip'])}", n_names=f"int(count(*) {over(['zip'])})")
-    return ranked.where("priority = lowest").select("zip", "city", "state", "fips_county", "priority", "n_names")
+    lowest = summarise(place, ["zip"], priority="min(priority)", n_names="int(count(*))")
+    return place.join(lowest, ["zip", "priority"]).select("zip", "city", "state", "fips_county", "priority", "n_names")
 
 
 def side_extents(ranges: DataFrame) -> DataFrame:
@@ -72,8 +87,8 @@ def numbered_sides(ranges: DataFrame, edge: DataFrame) -> DataFrame:
 
 def street_ends(gazetteer: Gazetteer) -> DataFrame:
     """The distinct points at which an edge of each primary street name starts or ends."""
-    end_points = lines.unpack("concat(slice(packed, 1, 2), slice(packed, -2, 2))")
-    edge_ends = gazetteer.edge.selectExpr("tlid", f"inline({end_points}) AS (lon, lat)")
+    outer = with_costly_columns(gazetteer.edge, outer="concat(slice(packed, 1, 2), slice(packed, -2, 2))")
+    edge_ends = outer.selectExpr("tlid", f"inline({lines.unpack('outer')}) AS (lon, lat)")
     primary = gazetteer.feature.where("paflag = 'P'").select("fid", "street", "street_phone", "zip")
     ends = gazetteer.feature_edge.join(edge_ends, "tlid").join(primary, "fid")
     return ends.select("zip", "lon", "lat", "fid", "street", "street_phone").distinct()
@@ -81,6 +96,6 @@ def street_ends(gazetteer: Gazetteer) -> DataFrame:
 
 def street_corners(gazetteer: Gazetteer) -> DataFrame:
     """Every point where edges of two primary street names of one ZIP end, once per pair of names."""
-    ends = street_ends(gazetteer)
+    ends = materialize(street_ends(gazetteer), "ends")
     first, second = (ends.toDF("zip", "lon", "lat", f"fid{n}", f"street{n}", f"phone{n}") for n in (1, 2))
     return first.join(second, ["zip", "lon", "lat"]).where("array(street1, phone1) < array(street2, phone2)")

@@ -16,7 +16,7 @@ from curbline.geocoding.streets import street_candidates
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import first_per_key, over, with_costly_columns
 from curbline.operators.lookups import as_lookup
-from curbline.operators.scratch import materialize
+from curbline.operators.scratch import materialize, materialize_together
 
 
 def distinct_addresses(rows: DataFrame) -> DataFrame:
@@ -109,11 +109,10 @@ class Geocoder:
     @cached_property
     def _lookups(self) -> StreetLookups:
         gazetteer = self.gazetteer
-        tables = run_together(
-            self.spark,
-            lambda: materialize(ranges.range_lookup(gazetteer), "ranges"),
-            lambda: materialize(model.numbered_sides(gazetteer.range, gazetteer.edge), "sides"),
-            lambda: materialize(model.street_ends(gazetteer), "ends"),
+        tables = materialize_together(
+            ranges=ranges.range_lookup(gazetteer),
+            sides=model.numbered_sides(gazetteer.range, gazetteer.edge),
+            ends=model.street_ends(gazetteer),
         )
         return StreetLookups(*tables)
 

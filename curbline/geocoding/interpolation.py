@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from curbline.functions import lines, planar
-from curbline.functions.expressions import double, struct
-from curbline.operators.frames import with_columns
+from curbline.functions.expressions import double, let, struct, to_decimals
+from curbline.operators.frames import with_columns, with_costly_columns
 
 COORDINATE_DECIMALS = 6
 
@@ -33,23 +33,22 @@ def place_houses(houses: DataFrame, number: str, placement: Placement = Placemen
     """
     first, last = "coalesce(first_number, 0)", "coalesce(last_number, 0)"
     low, high = f"least({first}, {last})", f"greatest({first}, {last})"
-    rising = with_columns(
-        houses,
-        fraction=f"""CASE WHEN {number} <= {low} THEN 0D WHEN {number} >= {high} THEN 1D
-            ELSE ({number} - {low}) / ({high} - {low}) END""",
-        line=f"IF(flipped, reverse({lines.unpack('packed')}), {lines.unpack('packed')})",
-    )
-    measured = with_columns(rising, lengths=lines.map_segments("line", planar.scaled_distance))
-    aimed = with_columns(measured, target=f"fraction * {lines.total('lengths')}")
-    walked = with_columns(aimed, stop=lines.walk("lengths", "target"))
+    fraction = f"""CASE WHEN {number} <= {low} THEN 0D WHEN {number} >= {high} THEN 1D
+        ELSE ({number} - {low}) / ({high} - {low}) END"""
     point = f"""CASE WHEN fraction = 0 THEN line[0] WHEN fraction = 1 OR target = 0 THEN element_at(line, -1)
         ELSE {_beside_segment("line[stop.segment]", "line[stop.segment + 1]", placement)} END"""
-    return with_columns(walked, point=point).selectExpr(
-        *houses.columns,
-        "fraction",
-        f"round(point.x, {COORDINATE_DECIMALS}) AS lon",
-        f"round(point.y, {COORDINATE_DECIMALS}) AS lat",
+    located = let(
+        point,
+        drawn=lines.unpack("packed"),
+        line="IF(flipped, reverse(drawn), drawn)",
+        lengths=lines.map_segments("line", planar.scaled_distance),
+        target=f"fraction * {lines.total('lengths')}",
+        stop=lines.walk("lengths", "target"),
     )
+    placed = with_costly_columns(with_columns(houses, fraction=fraction), point=located)
+    return with_columns(
+        placed, lon=to_decimals("point.x", COORDINATE_DECIMALS), lat=to_decimals("point.y", COORDINATE_DECIMALS)
+    ).drop("point")
 
 
 def _beside_segment(a: str, b: str, placement: Placement) -> str:

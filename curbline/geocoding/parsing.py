@@ -11,14 +11,11 @@ FORM_FIELDS = ["prenum", "house_number", "sufnum", "street", "city", "region_nam
 
 # Address patterns: a final ZIP with optional +4, a leading house number with prefix and suffix,
 # a post office box, and the words that join the two streets of a corner.
-_ZIP = r"(\d{5})(?:-(\d{4}))? *$"
+_ZIP = r"\d{5}(?:-\d{4})?$"
 _HOUSE_NUMBER = r"^(\d+\W|[a-z]+)?(\d+)([a-z]?)(?!\w)"
 _PO_BOX = r"\bp*(ost)*[o0]*(ffice)*b[o0]x\b"
 _CORNER = " (at|@|and|&) "
 
-# What a cut takes along with the piece it removes.
-_GAP = " *,? *"
-
 
 def parse_text(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Cut the column ``cleaned`` into its pieces; a missing piece is ''.
@@ -26,15 +23,23 @@ def parse_text(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     Adds ``zip``, ``plus4``, ``state_text``, ``state``, ``prenum``, ``number``, ``sufnum`` and
     ``rest``, which holds the street and city. ``prenum`` is null for a number without a prefix.
     """
-    state = f"{WORD_START}({lexicon.pattern('state')}) *$"
-    without_zip = with_columns(
-        texts,
-        zip=extract("cleaned", _ZIP, 1),
-        plus4=extract("cleaned", _ZIP, 2),
-        rest=replace("cleaned", _GAP + _ZIP),
+    without_zip = _cut_end(with_columns(texts, rest="rtrim(cleaned)"), "zip", _ZIP, len("12345-6789"))
+    state = f"{WORD_START}{lexicon.pattern('state')}$"
+    return with_columns(
+        _cut_end(without_zip, "state_text", state, lexicon.longest("state")),
+        zip="left(zip, 5)",
+        plus4="substr(zip, 7)",
+        state=_state_code("state_text", lexicon),
+        **_house_number_pieces("rest"),
     )
-    without_state = with_columns(without_zip, state_text=extract("rest", state, 1), rest=replace("rest", _GAP + state))
-    return with_columns(without_state, state=_state_code("state_text", lexicon), **_house_number_pieces("rest"))
+
+
+def _cut_end(texts: DataFrame, piece: str, pattern: str, longest: int) -> DataFrame:
+    """Move a final match out of ``rest``. The search starts just before its longest possible extent."""
+    found = with_columns(texts, **{piece: extract(f"right(rest, {longest + 1})", pattern)})
+    shortened = with_columns(found, rest=f"rtrim(left(rest, length(rest) - length({piece})))")
+    has_comma = f"{piece} != '' AND endswith(rest, ',')"
+    return with_columns(shortened, rest=f"IF({has_comma}, rtrim(left(rest, length(rest) - 1)), rest)")
 
 
 def parse_fields(forms: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -62,7 +67,7 @@ def _house_number_pieces(text: str) -> dict[str, str]:
         "prenum": f"IF({digits} != '' AND {prefix} = '', NULL, trim({prefix}))",
         "number": digits,
         "sufnum": suffix,
-        "rest": f"trim({replace(text, _HOUSE_NUMBER + _GAP)})",
+        "rest": f"trim({replace(text, _HOUSE_NUMBER + ' *,? *')})",
     }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from curbline.functions.expressions import struct
 from curbline.functions.lexicon import Lexicon
 from curbline.functions.phonetic import phonetic_keys
-from curbline.functions.text import ascii_lower, leading_number, shortest
+from curbline.functions.text import leading_number, shortest
 from curbline.geocoding import parsing, terms
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.lookups import as_lookup
@@ -68,7 +68,7 @@ def located_addresses(addresses: DataFrame, place: DataFrame, lexicon: Lexicon)
     the names of the places tell where to cut. Form fields keep the two apart and are not cut.
     """
     grouped = summarise(place_candidates(addresses, place, lexicon), _PIECES, places="collect_list(place)")
-    cities = f"transform(array_distinct(places.city), city -> {ascii_lower('city')})"
+    cities = "transform(array_distinct(places.city), city -> lower(city))"
     spelled = with_columns(
         grouped,
         variants=terms.street_variants(lexicon),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.expressions import double
 from curbline.gazetteer.conversion import RANGE_COLUMNS
 from curbline.gazetteer.model import Gazetteer
 from curbline.geocoding import scoring
@@ -18,6 +19,7 @@ _CATCHMENT_TIERS = (1, 2, 8)
 RANGE_KEY = ["tlid", "side", "fromhn", "tohn", "prenum", "range_zip"]
 _FROM, _TO = "coalesce(fromhn, 0)", "coalesce(tohn, 0)"
 _LOW, _HIGH = f"least({_FROM}, {_TO})", f"greatest({_FROM}, {_TO})"
+_FEATURE_COUNT = f"size(collect_set(fid) {over(['request'])})"
 
 MATCH_COLUMNS = "street zip city state fips_county assigned tlid side prenum precision score".split()
 
@@ -48,8 +50,8 @@ def pair_with_ranges(streets: DataFrame, lookup: DataFrame) -> DataFrame:
     """Pair each street with the ranges that can be among the nearest for ``n_features`` streets.
 
     Inside a range, ``precision`` is 'range' and the asked number is ``assigned``; outside, it is
-    'street' and the nearer end is assigned. ``gap`` is the distance to the nearer end. ``preference``
-    is 0 with the asked prefix, 1 without, and 2 in the only row of a street that has no range.
+    'street' and the nearer end is assigned. ``gap`` is the distance to the nearer end. ``has_prefix``
+    tells whether the range has exactly the asked prefix.
     """
     tier = " + ".join(f"int(n_features > {tier})" for tier in _CATCHMENT_TIERS)
     within_catchment = F.expr(
@@ -60,8 +62,8 @@ def pair_with_ranges(streets: DataFrame, lookup: DataFrame) -> DataFrame:
     from_gap, to_gap = f"abs({_FROM} - asked.number)", f"abs({_TO} - asked.number)"
     inside = f"asked.number >= {_LOW} AND asked.number <= {_HIGH}"
     return with_columns(
-        with_columns(streets, tier=tier).join(as_lookup(lookup), within_catchment, "left"),
-        preference="CASE WHEN tlid IS NULL THEN 2 WHEN prenum = asked.prenum THEN 0 ELSE 1 END",
+        with_columns(streets, tier=tier).join(as_lookup(lookup), within_catchment),
+        has_prefix="coalesce(prenum = asked.prenum, false)",
         gap=f"least({from_gap}, {to_gap})",
         precision=f"IF({inside}, 'range', 'street')",
         assigned=f"CASE WHEN {inside} THEN asked.number WHEN {from_gap} < {to_gap} THEN fromhn ELSE tohn END",
@@ -69,35 +71,31 @@ def pair_with_ranges(streets: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def nearest_ranges(streets: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Pair the best streets of each request with their ranges and mark the nearest as ``kept``.
+    """The ranges nearest to the asked number on the best streets of each request.
 
-    Ranges with the asked prefix exclude all others. Every street still has at least one row, even if
-    none of its ranges is kept.
+    Ranges with the asked prefix exclude all others.
     """
-    counted = with_columns(streets, n_features=f"size(collect_set(fid) {over(['request'])})")
+    counted = with_columns(streets, n_features=_FEATURE_COUNT)
     # A feature comes once per place of its ZIP; dense ranks count such repeats as one pair.
-    nearest_first = over(["request"], ["preference", "gap", *RANGE_KEY, "street", "street_phone", "paflag", "zip"])
-    kept = f"""tlid IS NOT NULL AND preference = min(preference) {nearest_first}
+    nearest_first = over(["request"], ["has_prefix DESC", "gap", *RANGE_KEY, "street", "street_phone", "paflag", "zip"])
+    kept = f"""has_prefix = first(has_prefix) {nearest_first}
         AND dense_rank() {nearest_first} <= {RANGES_PER_FEATURE} * n_features"""
-    return with_columns(pair_with_ranges(counted, lookup), kept=kept)
+    return with_columns(pair_with_ranges(counted, lookup), kept=kept).where("kept")
 
 
 def best_matches(pairs: DataFrame) -> DataFrame:
     """Rescore :func:`nearest_ranges` with the house number and keep the winning edges.
 
-    A street without a kept range still competes with its earlier score, and if it wins alone the
-    request has no match. An address without a number gets one edge per street and ZIP.
+    A best street without a near range still competes with its earlier score, and if it wins alone
+    the request has no match. An address without a number gets one edge per street and ZIP.
     """
-    ranged = with_columns(pairs, ranged_fids=f"collect_set(IF(kept, fid, NULL)) {over(['request'])}")
     with_number = scoring.score(
         "street_points", "city_points", scoring.field_points("prenum", "state", "range_zip"), scoring.number_points()
     )
-    rescored = with_columns(
-        ranged.where("kept OR NOT array_contains(ranged_fids, fid)"),
-        score=f"IF(kept, {with_number}, score)",
-        zip="range_zip",
-    )
+    rescored = with_columns(pairs, street_score="score", score=with_number, zip="range_zip", has_number="asked.has_number")
+    highest = f"greatest(max(score) {over(['request'])}, IF({_FEATURE_COUNT} < n_features, street_score, NULL))"
+    winners = with_columns(rescored, highest=highest).where(f"highest - score <= {double(scoring.SCORE_TOLERANCE)}")
     order = ["street_distance", *MATCH_COLUMNS]
-    per_edge = first_per_key(scoring.top_scoring(rescored).where("kept"), ["request", "tlid"], order)
+    per_edge = first_per_key(winners, ["request", "tlid"], order)
     per_street = with_columns(per_edge, street_rank=f"row_number() {over(['request', 'street', 'zip'], order)}")
-    return per_street.where("asked.has_number OR street_rank = 1").select("request", "asked.has_number", *MATCH_COLUMNS)
+    return per_street.where("has_number OR street_rank = 1").select("request", "has_number", *MATCH_COLUMNS)

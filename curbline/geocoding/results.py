@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from curbline.functions.expressions import to_decimals
 from curbline.functions.spelling import spelling_distance
 from curbline.geocoding import scoring
 from curbline.geocoding.interpolation import Placement, place_houses
@@ -14,7 +15,7 @@ RESULT_COLUMNS = "street street1 street2 zip city state fips_county prenum numbe
 # From best to worst.
 PRECISIONS = ["range", "street", "intersection", "zip", "city"]
 
-_SCORE = f"round(score, {scoring.SCORE_DECIMALS}) AS score"
+_SCORE = f"{to_decimals('score', scoring.SCORE_DECIMALS)} AS score"
 
 
 def _texts(*columns: str) -> list[str]:

@@ -43,7 +43,7 @@ def city_strings(lexicon: Lexicon) -> str:
 def city_terms(strings: str, lexicon: Lexicon) -> str:
     """SQL: the word spans of city strings. Bare abbreviations count only if nothing else is left."""
     telling = f"filter(runs, run -> NOT {lexicon.is_term('run', *ABBREVIATED_KINDS)})"
-    return let("runs", word_runs(strings), _or_else(telling, "runs"))
+    return let(_or_else(telling, "runs"), runs=word_runs(strings))
 
 
 def with_street_terms(addresses: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -52,15 +52,15 @@ def with_street_terms(addresses: DataFrame, lexicon: Lexicon) -> DataFrame:
     Adds ``street_text``, which candidates are compared with, and ``street_terms``, the word spans
     without directions and street types. They are null and empty if only a city was given.
     """
-    streets = with_columns(addresses, _streets=let("forms", "city_forms", _without_city("variants", "forms")))
+    streets = with_columns(addresses, _streets=let(_without_city("variants", "forms"), forms="city_forms"))
     bare_run = lexicon.strip_ends(lexicon.strip_ends("run", "direction", "direction"), "prefix", "suffix")
     bare_runs = f"array_except(transform(runs, run -> {bare_run}), array(''))"
     # If only abbreviations are left, as in '12 St', the number was probably the street's name.
     only_noise = f"forall(spans, span -> {lexicon.is_term('span', *ABBREVIATED_KINDS, 'name')})"
     terms = let(
-        "spans",
-        let("runs", word_runs("_streets"), _or_else(bare_runs, "runs")),
         f"IF(size(spans) > 0 AND {only_noise}, array_union(spans, array(number)), spans)",
+        runs=word_runs("_streets"),
+        spans=_or_else(bare_runs, "runs"),
     )
     return with_costly_columns(streets, street_text=shortest("_streets"), street_terms=terms).drop("_streets")
 
@@ -78,4 +78,4 @@ def _word_sequences(text: str, pattern: str) -> str:
 
 
 def _or_else(preferred: str, fallback: str) -> str:
-    return let("preferred", preferred, f"IF(size(preferred) > 0, preferred, {fallback})")
+    return let(f"IF(size(preferred) > 0, preferred, {fallback})", preferred=preferred)

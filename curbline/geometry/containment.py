@@ -28,7 +28,7 @@ def points_in_shapes(points: DataFrame, rings: DataFrame) -> DataFrame:
     pairs = box_join(with_columns(points, box=planar.point_box("point")), _strips(rings))
     crossed_rings = f"filter(segments, segment -> {planar.crosses_ray('point', 'segment.a', 'segment.b')}).hole_no"
     odd_only_for_shell = "forall(crossed, ring -> (size(crossed) - size(array_remove(crossed, ring))) % 2 = int(ring = 0))"
-    inside = let("crossed", crossed_rings, f"array_contains(crossed, 0) AND {odd_only_for_shell}")
+    inside = let(f"array_contains(crossed, 0) AND {odd_only_for_shell}", crossed=crossed_rings)
     tested = with_costly_columns(pairs.where(f"strip = {_strip('point.y')}"), inside=inside)
     return tested.where("inside").select(*points.columns, "shape_id", "kind").distinct()
 

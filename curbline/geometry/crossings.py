@@ -23,7 +23,7 @@ def segment_relations(vertices: DataFrame, streets: DataFrame) -> DataFrame:
     steps = route_steps(vertices).where("b IS NOT NULL").selectExpr(*LINE_KEY, "segment_no AS route_segment", "a", "b")
     route = _on_microdegrees(materialize(steps, "segments")).withColumnsRenamed({"a": "p", "b": "q"})
     street = _on_microdegrees(edge_segments(streets).withColumnRenamed("segment_no", "street_segment"))
-    sided = with_columns(
+    sided = with_costly_columns(
         box_join(street, route), p_side=planar.side_of("p", "a", "b"), q_side=planar.side_of("q", "a", "b")
     )
     straddle = f"p_side * q_side <= 0 AND {planar.side_of('a', 'p', 'q')} * {planar.side_of('b', 'p', 'q')} <= 0"

@@ -68,7 +68,7 @@ def assemble(shapes: DataFrame) -> DataFrame:
         area="ring.area",
         points="ring.points",
     )
-    rings = f"transform(valid, (ring, i) -> {let('shell_no', 'array_position(shells, i)', placed)})"
+    rings = f"transform(valid, (ring, i) -> {let(placed, shell_no='array_position(shells, i)')})"
     with_shells = with_costly_columns(checked.drop("rings"), shells=shells)
     return with_costly_columns(with_shells, rings=rings).drop("valid", "shells")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.expressions import double, struct
@@ -43,3 +43,8 @@ def least_with_ties(frame: DataFrame, keys: Sequence[str], value: str, tolerance
     """The rows whose value is within ``tolerance`` of the least of their key."""
     compared = frame.selectExpr("*", f"min({value}) {over(keys)} AS _least")
     return compared.where(f"({value}) - _least <= {double(tolerance)}").drop("_least")
+
+
+def sort_evenly(frame: DataFrame, *order: str | Column) -> DataFrame:
+    """Sort globally. Ties are broken by a hash of the row, so a very common key spreads over many tasks."""
+    return with_columns(frame, _spread="hash(*)").orderBy(*order, "_spread").drop("_spread")

@@ -1,4 +1,7 @@
-"""A spatial join of boxes, as an equi-join on grid cells."""
+"""A spatial join of boxes, as an equi-join on grid cells.
+
+Box sizes and cell widths are powers of two, and are handled here by their exponents.
+"""
 
 from collections import Counter
 
@@ -8,49 +11,63 @@ from curbline.functions.expressions import double
 from curbline.functions.planar import EPSILON, boxes_meet, padded_box
 from curbline.operators.frames import with_columns
 
-# Sizes are powers of two, and these are exponents. The finest cell is about 0.001 degrees wide.
+# No cell is narrower than about 0.001 degrees.
 _FINEST_CELL = -10
-# A box may span up to 2 ** 3 cells; a larger one moves to a grid that is 2 ** 3 times coarser.
-_COARSENING = 3
 
-# The cells of the finest grid are as large as this share of the boxes of either side.
+# No box spans more than 2 ** 6 cells in either direction.
+_WIDEST_SPAN = 6
+
+# The cells of the first grid are at least as large as this share of the boxes of either side.
 _TYPICAL_SHARE = 0.75
 
+_CELL_KEY = ["cell_x", "cell_y", "width", "left_grid", "right_grid"]
+
 
 def box_join(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFrame:
     """Pair the rows whose ``box`` columns are at most ``reach`` apart on both axes, each pair once.
 
     The cell size comes from a histogram of the box sizes, and oversized boxes meet their partners
-    on coarser grids, so no box is copied more than a bounded number of times. ``reach`` is added to
-    the right side, which should be the smaller one. All other columns need distinct names.
+    on coarser grids, so the copies stay in proportion to the input. ``reach`` is added to the right
+    side, which should be the smaller one. All other columns need distinct names.
     """
-    left = with_columns(left, left_box="box", left_size=_size_exponent("box")).drop("box")
-    right = with_columns(right, right_box=padded_box("box", reach + 2 * EPSILON)).drop("box")
-    right = with_columns(right, right_size=_size_exponent("right_box"))
-
+    left = _with_size(left, "left", "box")
+    right = _with_size(right, "right", padded_box("box", reach + 2 * EPSILON))
     left_sizes, right_sizes = _size_histograms(left, right)
-    finest = max(_typical(left_sizes), _typical(right_sizes))
-    left_cells = _cells(left, "left", finest, right_sizes)
-    right_cells = _cells(right, "right", finest, left_sizes)
+    grids = choose_grids(left_sizes, right_sizes)
+    left_cells = _cells(left, "left", grids, "right", right_sizes)
+    right_cells = _cells(right, "right", grids, "left", left_sizes)
 
     # Two boxes may share several cells. Only the one with the corner of their overlap reports them.
-    reports = [
-        f"cell_{axis} = {_cell(f'greatest(left_box.{axis}min, right_box.{axis}min)')}" for axis in "xy"
-    ] + ["grid = greatest(left_grid, right_grid)"]
-    pairs = left_cells.join(right_cells.hint("merge"), ["cell_x", "cell_y", "grid"]).where(
-        " AND ".join([boxes_meet("left_box", "right_box"), *reports])
+    reports = [f"cell_{axis} = {_cell(f'greatest(left_box.{axis}min, right_box.{axis}min)')}" for axis in "xy"]
+    pairs = left_cells.join(right_cells.hint("merge"), _CELL_KEY)
+    return pairs.where(" AND ".join([boxes_meet("left_box", "right_box"), *reports])).drop(
+        *_CELL_KEY, "left_box", "right_box", "left_size", "right_size"
     )
-    helpers = [f"{side}_{part}" for side in ("left", "right") for part in ("box", "size", "grid")]
-    return pairs.drop("grid", "cell_x", "cell_y", *helpers)
 
 
-def _size_exponent(box: str) -> str:
-    extent = f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin, {double(2.0**_FINEST_CELL)})"
-    return f"int(ceil(log2({extent})))"
+def choose_grids(left_sizes: Counter, right_sizes: Counter) -> dict[int, int]:
+    """The home grid of each box size.
+
+    Going up in size, a coarser grid is opened once the boxes of a size would cover more cells of the
+    current one than the join has rows.
+    """
+    sizes, grids = left_sizes + right_sizes, {}
+    grid = max(_typical(left_sizes), _typical(right_sizes))
+    for size in sorted(sizes):
+        if size - grid > _WIDEST_SPAN or sizes[size] * 4 ** (size - grid) > sizes.total():
+            grid = size
+        grids[size] = grid
+    return grids
+
+
+def _with_size(rows: DataFrame, side: str, box: str) -> DataFrame:
+    extent = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin, {double(2.0**_FINEST_CELL)})"
+    sized = with_columns(with_columns(rows, box=box), **{f"{side}_size": f"int(ceil(log2({extent})))"})
+    return sized.withColumnRenamed("box", f"{side}_box")
 
 
 def _size_histograms(left: DataFrame, right: DataFrame) -> tuple[Counter, Counter]:
-    """How many boxes of each side have each size exponent; there are some twenty exponents."""
+    """How many boxes of each side have each size; the earth allows some twenty sizes."""
     sizes = left.selectExpr("0 AS side", "left_size AS size").union(right.selectExpr("1", "right_size"))
     histograms = Counter(), Counter()
     for side, size, count in sizes.groupBy("side", "size").count().collect():
@@ -67,25 +84,22 @@ def _typical(sizes: Counter) -> int:
     return _FINEST_CELL
 
 
-def _cells(boxes: DataFrame, side: str, finest: int, partner_sizes: Counter) -> DataFrame:
-    """Copy each box into the cells it covers on its own grid and on the partners' coarser grids.
-
-    A grid is named by the width of its cells.
-    """
-
-    def own_grid(size: str) -> str:
-        return f"pow(2, {finest} + {_COARSENING} * (greatest({size} - ({finest}) - 1, 0) div {_COARSENING}))"
-
-    partner_grids = ", ".join(own_grid(f"({size})") for size in {finest, *partner_sizes})
-    box, grid = f"{side}_box", f"{side}_grid"
+def _cells(boxes: DataFrame, side: str, grids: dict[int, int], other_side: str, other_sizes: Counter) -> DataFrame:
+    """For each grid of the other side, copy a box into its cells on the coarser of that and its own."""
+    homes = ", ".join(f"{size}, {grid}" for size, grid in grids.items())
+    other_grids = ", ".join(map(str, sorted({grids[size] for size in other_sizes})))
+    box = f"{side}_box"
     return (
-        with_columns(boxes, **{grid: own_grid(f"{side}_size")})
-        .selectExpr("*", f"explode(array_union(array({grid}), array_distinct(array({partner_grids})))) AS grid")
-        .where(f"grid >= {grid}")
+        boxes.selectExpr(
+            "*",
+            f"CAST(map({homes}) AS map<int, int>)[{side}_size] AS {side}_grid",
+            f"explode(CAST(array({other_grids}) AS array<int>)) AS {other_side}_grid",
+        )
+        .selectExpr("*", "pow(2, greatest(left_grid, right_grid)) AS width")
         .selectExpr("*", f"explode(sequence({_cell(f'{box}.xmin')}, {_cell(f'{box}.xmax')})) AS cell_x")
         .selectExpr("*", f"explode(sequence({_cell(f'{box}.ymin')}, {_cell(f'{box}.ymax')})) AS cell_y")
     )
 
 
 def _cell(coordinate: str) -> str:
-    return f"floor({coordinate} / grid)"
+    return f"floor({coordinate} / width)"

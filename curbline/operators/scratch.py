@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.operators.concurrency import run_together
 from curbline.sources.filesystem import Folder
 
 
@@ -35,3 +37,9 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_together(**frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side, each named for its purpose."""
+    spark = next(iter(frames.values())).sparkSession
+    return run_together(spark, *(partial(materialize, frame, purpose) for purpose, frame in frames.items()))

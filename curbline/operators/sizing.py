@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 # From this many stored bytes per core, Spark finds enough tasks for a table by itself.
-_BYTES_PER_CORE = 16 * 2**20
+_BYTES_PER_CORE = 4 * 2**20
 
 
 def stored_bytes(frame: DataFrame) -> int:
@@ -19,7 +19,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should be able to use."""
-    return max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -27,10 +27,5 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if stored_bytes(frame) > cores * _BYTES_PER_CORE:
         return frame
-    # A repartition that repeats the previous shuffle is optimised away, and that one is coalesced.
-    repeats_shuffle = cores == _shuffle_partitions(frame.sparkSession)
-    return frame.repartition(max(1, cores - 1) if repeats_shuffle else cores, *keys)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Hashing the keys twice keeps Spark from merging this shuffle into an earlier one, which it would coalesce.
+    return frame.repartition(cores, *keys, *keys)

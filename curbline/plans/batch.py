@@ -18,7 +18,7 @@ FREQUENT_SHARE = 0.002
 def batch_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows fall into each outcome class at the usual score threshold."""
     addresses = summarise(read_table(spark, data_dir, "addresses"), ["address"], copies="count(*)")
-    classed = files.geocode_with_threshold(addresses, derived_geocoder(spark, data_dir), SCORE_THRESHOLD)
+    classed = files.geocode_rows(addresses, derived_geocoder(spark, data_dir), SCORE_THRESHOLD)
     summary = materialize(files.summarise_outcomes(classed, weight="copies"), "summary")
     files.report_outcomes(summary)
     return summary

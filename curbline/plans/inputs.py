@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.functions.lexicon import Lexicon
 from curbline.gazetteer.building import build_gazetteer
-from curbline.gazetteer.model import Gazetteer
+from curbline.gazetteer.model import DerivedGazetteer, Gazetteer
 from curbline.gazetteer.staging import StagedStreets
 from curbline.geocoding.geocoder import Geocoder, distinct_addresses
 from curbline.geocoding.parsing import FORM_FIELDS
@@ -20,7 +20,7 @@ def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 
 def derived_gazetteer(spark: SparkSession, data_dir: str) -> Gazetteer:
     """The gazetteer of the folder's staged tables, without storing it."""
-    return Gazetteer.derive(StagedStreets.read(spark, data_dir), read_table(spark, data_dir, "places"))
+    return DerivedGazetteer(StagedStreets.read(spark, data_dir), read_table(spark, data_dir, "places"))
 
 
 def derived_geocoder(spark: SparkSession, data_dir: str) -> Geocoder:

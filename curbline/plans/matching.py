@@ -1,5 +1,7 @@
 """Queries that stop after each step of matching, to show why an address got its result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.functions.spelling import spelling_distance
@@ -43,13 +45,13 @@ def street_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets that sound like that of each address, in its ZIPs or else in their postal areas."""
-    candidates, _ = _candidates(spark, data_dir)
+    (candidates,) = _candidates(spark, data_dir)
     return candidates.selectExpr(_ADDRESS, *_FEATURE, "city", "state", "widened", "street_distance", "city_distance")
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best street candidates of each address by spelling, state and ZIP, with all ties."""
-    candidates, _ = _candidates(spark, data_dir)
+    (candidates,) = _candidates(spark, data_dir)
     return scoring.best_streets(candidates).selectExpr(
         _ADDRESS, *_FEATURE, "city", "state", "street_points", "city_points", "field_points", "score"
     )
@@ -57,13 +59,15 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges nearest to the number of each address on its best streets."""
-    kept = _nearest_ranges(*_candidates(spark, data_dir)).where("kept")
+    candidates, lookup = _candidates(spark, data_dir, ranges.range_lookup)
+    kept = ranges.nearest_ranges(scoring.best_streets(candidates), lookup)
     return kept.selectExpr(_ADDRESS, *ranges.RANGE_KEY, *_FEATURE, "precision", "assigned").distinct()
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning edges of each address once house number and odd-even side count."""
-    matches = ranges.best_matches(_nearest_ranges(*_candidates(spark, data_dir)))
+    candidates, lookup = _candidates(spark, data_dir, ranges.range_lookup)
+    matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), lookup))
     return matches.selectExpr(_ADDRESS, *ranges.MATCH_COLUMNS)
 
 
@@ -77,13 +81,11 @@ def house_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address as a house on a street, whatever else it may be, with all equally good matches."""
-    candidates, gazetteer = _candidates(spark, data_dir)
-    pairs, sides = run_together(
-        spark,
-        lambda: _nearest_ranges(candidates, gazetteer),
-        lambda: materialize(model.numbered_sides(gazetteer.range, gazetteer.edge), "sides"),
+    candidates, lookup, sides = _candidates(
+        spark, data_dir, ranges.range_lookup, lambda gazetteer: model.numbered_sides(gazetteer.range, gazetteer.edge)
     )
-    return results.house_results(ranges.best_matches(pairs), sides, Placement()).withColumnRenamed("request", "address")
+    matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), lookup))
+    return results.house_results(matches, sides, Placement()).withColumnRenamed("request", "address")
 
 
 def geocode_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +95,7 @@ def geocode_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses of the form 'A and B' at the corner where the two streets meet."""
-    requests, gazetteer = run_together(
-        spark,
-        lambda: _requests(spark, data_dir, only_if=joins_two_streets("cleaned")),
-        lambda: derived_gazetteer(spark, data_dir),
-    )
-    candidates = streets.street_candidates(requests.where("is_corner"), gazetteer.feature)
-    ends = materialize(model.street_ends(gazetteer), "ends")
+    candidates, ends = _candidates(spark, data_dir, model.street_ends, only_corners=True)
     return results.corner_results(candidates, ends).withColumnRenamed("request", "address")
 
 
@@ -107,18 +103,21 @@ def _place_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.keyed_places(read_table(spark, data_dir, "places"))
 
 
-def _requests(spark: SparkSession, data_dir: str, only_if: str = "true") -> DataFrame:
-    lexicon = load_lexicon(spark, data_dir)
-    addresses = places.text_addresses(address_texts(spark, data_dir).where(only_if), lexicon)
-    return places.search_requests(addresses, _place_table(spark, data_dir), lexicon)
+def _requests(spark: SparkSession, data_dir: str, only_corners: bool = False) -> DataFrame:
+    lexicon, texts = load_lexicon(spark, data_dir), address_texts(spark, data_dir)
+    addresses = places.text_addresses(texts.where(joins_two_streets("cleaned")) if only_corners else texts, lexicon)
+    requests = places.search_requests(addresses, _place_table(spark, data_dir), lexicon)
+    return requests.where("is_corner") if only_corners else requests
 
 
-def _candidates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Gazetteer]:
-    requests, gazetteer = run_together(
-        spark, lambda: _requests(spark, data_dir), lambda: derived_gazetteer(spark, data_dir)
-    )
-    return streets.street_candidates(requests, gazetteer.feature), gazetteer
+def _candidates(
+    spark: SparkSession, data_dir: str, *lookups: Callable[[Gazetteer], DataFrame], only_corners: bool = False
+) -> list[DataFrame]:
+    """The street candidates of all addresses, followed by the given lookups of the gazetteer, stored."""
 
+    def street_tables() -> list[DataFrame]:
+        gazetteer = derived_gazetteer(spark, data_dir)
+        return [gazetteer.feature, *(materialize(derive(gazetteer), "lookup") for derive in lookups)]
 
-def _nearest_ranges(candidates: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    return ranges.nearest_ranges(scoring.best_streets(candidates), materialize(ranges.range_lookup(gazetteer), "ranges"))
+    requests, (feature, *stored) = run_together(spark, lambda: _requests(spark, data_dir, only_corners), street_tables)
+    return [streets.street_candidates(requests, feature), *stored]

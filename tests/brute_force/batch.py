@@ -124,10 +124,8 @@ def address_duplicate_clusters(data_dir):
             yield from (Row(cleaned=t, cluster=min(texts), cluster_texts=len(texts), cluster_rows=n_rows) for t in texts)
 
 
-def frequent_addresses(data_dir):
-    counts = Counter(parsing.clean(row.address) for row in table(data_dir, "addresses") if row.address is not None)
-    total = counts.total()
-    return [Row(cleaned=text, approx_rows=n, n_total=total) for text, n in counts.items() if 500 * n >= total]
+def text_counts(data_dir):
+    return Counter(parsing.clean(row.address) for row in table(data_dir, "addresses") if row.address is not None)
 
 
 def distinct_texts_by_site(data_dir):

@@ -18,7 +18,7 @@ def length(points):
 
 
 def between(a, b, share):
-    return tuple(None if start is None else start + share * (end - start) for start, end in zip(a, b))
+    return tuple(None if None in (start, end) else start + share * (end - start) for start, end in zip(a, b))
 
 
 def box(points):
