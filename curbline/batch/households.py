@@ -29,6 +29,7 @@ def cluster_spellings(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     ``cluster`` is all that is linked by any chain. It is named by its first text.
     """
     counted = summarise(with_columns(rows, cleaned=clean_address("address")), ["cleaned"], n_rows="count(*)")
+    # Texts that agree in all the bytes that the spelling distance compares are one spelling.
     housed = with_costly_columns(
         parse_text(spread(counted, "cleaned"), lexicon),
         house="IF(number != '' AND zip != '', concat_ws('|', zip, coalesce(prenum, ''), number, sufnum), NULL)",

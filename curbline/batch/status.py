@@ -51,11 +51,13 @@ def geocode_in_chunks(input_path: str, output_dir: str, geocoder: Geocoder, chun
     output = Folder(geocoder.spark, f"{output_dir}/geocoded_{input_path.rstrip('/').rpartition('/')[2]}")
     rows = read_address_csv_leniently(geocoder.spark, input_path, malformed="_malformed")
     placed = with_columns(rows, _file="_metadata.file_path", _line="monotonically_increasing_id()")
-    numbered = number_rows(materialize(placed, "input"), ["_file", "_line"], "_row").drop("_file", "_line")
+    numbered = number_rows(placed, ["_file", "_line"], "_row").drop("_file", "_line")
 
     total = numbered.count()
-    done = max((int(found[1]) for found in map(_CHUNK_NAME.fullmatch, output.names()) if found), default=0)
-    for first in range(done + 1, total + 1, chunk_rows) if total or output.names() else [1]:
+    finished = [int(found[1]) for found in map(_CHUNK_NAME.fullmatch, output.names()) if found]
+    # An input without rows still gets one chunk, which holds the header.
+    starts = range(max(finished) + 1, total + 1, chunk_rows) if finished else range(1, max(total, 1) + 1, chunk_rows)
+    for first in starts:
         last = min(first + chunk_rows - 1, total)
         chunk = numbered.where(f"_row BETWEEN {first} AND {last}")
         geocoded = with_status(chunk, geocoder, failed="_malformed IS NOT NULL").drop("_row", "_malformed")

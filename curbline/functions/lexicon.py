@@ -42,12 +42,12 @@ class Lexicon:
 
     def pattern(self, *kinds: str) -> str:
         """A regular expression for any term of these kinds, trying longer terms first."""
-        terms = sorted(term for term in self._standards(kinds) if term)
+        terms = self.terms(*kinds)
         return f"(?:{_prefix_tree(terms)})" if terms else "(?!)"
 
-    def longest(self, *kinds: str) -> int:
-        """The length of the longest term of these kinds."""
-        return max(map(len, self._standards(kinds)), default=0)
+    def terms(self, *kinds: str) -> list[str]:
+        """The sorted terms of these kinds."""
+        return sorted(filter(None, self._standards(kinds)))
 
     def is_term(self, text: str, *kinds: str) -> str:
         """SQL: whether the whole text is a term of these kinds."""

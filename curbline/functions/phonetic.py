@@ -33,6 +33,10 @@ _SILENT_CONSONANTS = (
 # Metaphone: the consonants that no rule changes.
 _PLAIN_CONSONANTS = "BFJLMNR"
 
+# A pattern for enough lower-case text that nothing after it can change a short key. It counts the
+# characters that always sound, doubles once, with five to spare for the rules that look around.
+SETTLES_KEY = r"(?>.*?(?:[0-9]|(?<sure>[bdfjlmnpqrsvxz])(?![^a-z0-9]*\k<sure>)))" + f"{{{KEY_LENGTH + 5}}}"
+
 # The rewrite-rule form of Metaphone, as (pattern, replacement) in order of application.
 _STANDARD_RULES = (
     (r"([bcdfhjklmnpqrstvwxyz])\1+", "$1"),

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from curbline.functions.expressions import extract, let, matches, replace
+from curbline.functions.expressions import extract, extract_all, matches, replace
 
 # The longest run of digits that is sure to fit a bigint.
 MAX_NUMBER_DIGITS = 18
@@ -58,10 +58,11 @@ def shortest(texts: str) -> str:
     return f"array_min(transform({texts}, text -> struct(length(text), text))).text"
 
 
-def word_runs(texts: str) -> str:
-    """The distinct runs of one or more consecutive words found in an array of texts."""
-    words = "array_remove(split(text, ' '), '')"
-    beginnings = let("transform(words, (word, i) -> concat_ws(' ', slice(words, 1, i + 1)))", words=words)
-    endings = "transform(array_repeat(0, i + 1), (unused, n) -> substring_index(beginning, ' ', -n - 1))"
-    runs = f"flatten(transform({beginnings}, (beginning, i) -> {endings}))"
-    return f"array_distinct(flatten(transform({texts}, text -> {runs})))"
+def word_runs(texts: str, extent: str = ".*") -> str:
+    """The distinct runs of one or more consecutive words found in an array of texts.
+
+    From each word, runs reach as far as the pattern ``extent`` matches there; by default to the end.
+    """
+    longest_runs = extract_all(f"trim({replace('text', '  +', ' ')})", f"(?s)(?:^| )(?=[^ ])(?=({extent}))", 1)
+    beginnings = "transform(split(run, ' '), (word, i) -> substring_index(run, ' ', i + 1))"
+    return f"array_distinct(flatten(transform(flatten(transform({texts}, text -> {longest_runs})), run -> {beginnings})))"

@@ -29,23 +29,29 @@ def describe_features(gazetteer: Gazetteer) -> DataFrame:
 
 def audit_ranges(ranges: DataFrame, edge: DataFrame) -> DataFrame:
     """Count per ``county`` the distinct converted ranges that would mislead the geocoder."""
-    spans = with_columns(
-        ranges.distinct(),
-        complete="fromhn IS NOT NULL AND tohn IS NOT NULL",
-        low="least(fromhn, tohn)",
-        high="greatest(fromhn, tohn)",
+    complete = "fromhn IS NOT NULL AND tohn IS NOT NULL"
+    spans = with_columns(ranges.distinct(), low=f"IF({complete}, least(fromhn, tohn), NULL)")
+    # One row per low end, so that even an edge with a huge number of ranges leaves little to sort.
+    starts = summarise(
+        spans,
+        ["tlid", "county", "side", "prenum", "low"],
+        n="count(*)",
+        n_mixed_parity="count_if(fromhn % 2 != tohn % 2)",
+        n_single="count_if(fromhn = tohn)",
+        high=f"max(greatest(fromhn, tohn)) FILTER (WHERE {complete})",
     ).join(edge.selectExpr("tlid", "size(packed) > 0 AS has_line"), "tlid", "left")
-    # In order of their low ends, a range overlaps another if an earlier one reaches it or it reaches the next.
-    along = "PARTITION BY tlid, county, side, prenum, complete ORDER BY low, high"
-    overlaps = f"""max(high) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= low
+    # A range overlaps another if it shares its low end, an earlier one reaches it, or it reaches the next.
+    along = "PARTITION BY tlid, county, side, prenum ORDER BY low"
+    overlaps = f"""n > 1 AND low IS NOT NULL
+        OR max(high) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= low
         OR lead(low) OVER ({along}) <= high"""
     return summarise(
-        with_columns(spans, overlapping=overlaps),
+        with_columns(starts, overlapping=overlaps),
         ["county"],
-        n_ranges="count(*)",
-        n_incomplete="count_if(NOT complete)",
-        n_mixed_parity="count_if(fromhn % 2 != tohn % 2)",
-        n_single="count_if(fromhn = tohn)",
-        n_overlapping="count_if(complete AND overlapping)",
-        n_without_edge="count_if(has_line IS NOT TRUE)",
+        n_ranges="sum(n)",
+        n_incomplete="sum(IF(low IS NULL, n, 0))",
+        n_mixed_parity="sum(n_mixed_parity)",
+        n_single="sum(n_single)",
+        n_overlapping="sum(IF(overlapping, n, 0))",
+        n_without_edge="sum(IF(has_line, 0, n))",
     )

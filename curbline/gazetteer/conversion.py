@@ -21,7 +21,8 @@ RANGE_COLUMNS = ["tlid", "side", "fromhn", "tohn", "prenum", "zip"]
 
 def keyed_places(places: DataFrame) -> DataFrame:
     """Places with ``city_phone``, the phonetic key of their city."""
-    return with_columns(spread(places, "zip"), city_phone=phonetic_key("city"))
+    # A key that cannot be null spares joins their null check, which would compute it a second time.
+    return with_columns(spread(places, "zip"), city_phone=f"coalesce({phonetic_key('city')}, '')")
 
 
 def edge_zips(edges: DataFrame, ranges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

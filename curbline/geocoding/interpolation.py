@@ -10,6 +10,10 @@ from curbline.operators.frames import with_columns, with_costly_columns
 
 COORDINATE_DECIMALS = 6
 
+# The middle of a symmetric street falls exactly on a vertex. This relative allowance gives it to the
+# segment that arrives there, in whatever order the lengths were added up.
+_SUMMATION_ERROR = 1e-15
+
 
 @dataclass(frozen=True)
 class Placement:
@@ -43,7 +47,7 @@ def place_houses(houses: DataFrame, number: str, placement: Placement = Placemen
         line="IF(flipped, reverse(drawn), drawn)",
         lengths=lines.map_segments("line", planar.scaled_distance),
         target=f"fraction * {lines.total('lengths')}",
-        stop=lines.walk("lengths", "target"),
+        stop=lines.walk("lengths", f"target * {double(1 - _SUMMATION_ERROR)}"),
     )
     placed = with_costly_columns(with_columns(houses, fraction=fraction), point=located)
     return with_columns(

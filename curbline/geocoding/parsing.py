@@ -26,7 +26,7 @@ def parse_text(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     without_zip = _cut_end(with_columns(texts, rest="rtrim(cleaned)"), "zip", _ZIP, len("12345-6789"))
     state = f"{WORD_START}{lexicon.pattern('state')}$"
     return with_columns(
-        _cut_end(without_zip, "state_text", state, lexicon.longest("state")),
+        _cut_end(without_zip, "state_text", state, max(map(len, lexicon.terms("state")), default=0)),
         zip="left(zip, 5)",
         plus4="substr(zip, 7)",
         state=_state_code("state_text", lexicon),

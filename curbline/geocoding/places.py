@@ -45,7 +45,7 @@ def place_candidates(addresses: DataFrame, place: DataFrame, lexicon: Lexicon) -
     """Pair each address with every ``place`` of its ZIP or, failing that, that sounds like its city."""
     place = place.selectExpr("zip", "city_phone", f"{_PLACE} AS place")
     by_zip = addresses.join(as_lookup(place), "zip")
-    sounds = phonetic_keys(terms.city_terms(_city_strings(lexicon), lexicon))
+    sounds = phonetic_keys(terms.city_terms(_city_strings(lexicon), lexicon, only_for_keys=True))
     by_city = (
         addresses.join(as_lookup(place), "zip", "left_anti")
         .selectExpr("*", f"explode({sounds}) AS city_phone")
@@ -62,19 +62,18 @@ def _city_strings(lexicon: Lexicon) -> str:
 
 
 def located_addresses(addresses: DataFrame, place: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per address that has ``places``, with its ``variants`` and street terms.
+    """One row per address that has ``places``, with its street ``variants`` and their ``city_forms``.
 
-    The street terms wait for the places because free text runs the street into the city, and only
-    the names of the places tell where to cut. Form fields keep the two apart and are not cut.
+    Free text runs the street into the city, and only the spellings of its places tell where to cut.
+    Form fields keep the two apart and are not cut.
     """
     grouped = summarise(place_candidates(addresses, place, lexicon), _PIECES, places="collect_list(place)")
     cities = "transform(array_distinct(places.city), city -> lower(city))"
-    spelled = with_columns(
+    return with_columns(
         grouped,
         variants=terms.street_variants(lexicon),
         city_forms=f"IF(city_field IS NULL, {terms.expand_spellings(cities, lexicon)}, array())",
     )
-    return terms.with_street_terms(spelled, lexicon)
 
 
 def search_requests(addresses: DataFrame, place: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -83,7 +82,8 @@ def search_requests(addresses: DataFrame, place: DataFrame, lexicon: Lexicon) ->
         prenum="prenum", number=leading_number("number"), has_number="number != ''", state="state", zip="zip"
     )
     is_corner = f"({parsing.joins_two_streets('cleaned')} AND size(variants) > 0 AND number = '')"
-    requests = located_addresses(addresses, place, lexicon).selectExpr(
+    located = terms.with_street_terms(located_addresses(addresses, place, lexicon), lexicon, only_for_keys=True)
+    requests = located.selectExpr(
         "request",
         "cleaned",
         f"{asked} AS asked",

@@ -7,7 +7,7 @@ from curbline.functions.expressions import double
 from curbline.gazetteer.conversion import RANGE_COLUMNS
 from curbline.gazetteer.model import Gazetteer
 from curbline.geocoding import scoring
-from curbline.operators.frames import first_per_key, over, with_columns
+from curbline.operators.frames import first_per_key, over, summarise, with_columns
 from curbline.operators.lookups import as_lookup
 
 # An address with f best features considers its 4 * f nearest ranges.
@@ -16,6 +16,9 @@ RANGES_PER_FEATURE = 4
 # The numbers of best features for which the catchments of ranges are worked out in advance.
 _CATCHMENT_TIERS = (1, 2, 8)
 
+# A feature with more edges is salted. Rivals from its own share only widen a range's catchments.
+_EDGES_PER_SORT = 50_000
+
 RANGE_KEY = ["tlid", "side", "fromhn", "tohn", "prenum", "range_zip"]
 _FROM, _TO = "coalesce(fromhn, 0)", "coalesce(tohn, 0)"
 _LOW, _HIGH = f"least({_FROM}, {_TO})", f"greatest({_FROM}, {_TO})"
@@ -32,18 +35,20 @@ def range_lookup(gazetteer: Gazetteer) -> DataFrame:
     therefore changes no result, yet yields about k rows per street however long the street is.
     """
     ranges = gazetteer.range.select(*RANGE_COLUMNS).distinct().withColumnRenamed("zip", "range_zip")
-    linked = gazetteer.feature_edge.selectExpr("fid AS range_fid", "tlid").join(ranges, "tlid")
+    links = gazetteer.feature_edge.selectExpr("fid AS range_fid", "tlid")
+    salts = summarise(links, ["range_fid"], salts=f"ceil(count(*) / {_EDGES_PER_SORT})").where("salts > 1")
+    linked = links.join(salts, "range_fid", "left").join(ranges, "tlid")
     # Among equal ends the winners of a tie come last, so they count as beating those before them.
     losers_first = [f"{column} DESC NULLS LAST" for column in RANGE_KEY]
 
     def midpoints(end: str, direction: str) -> str:
-        outward = over(["range_fid", "prenum"], [f"{end} {direction}", *losers_first])
+        outward = over(["range_fid", "prenum", "salt"], [f"{end} {direction}", *losers_first])
         rivals = (f"lead({end}, {RANGES_PER_FEATURE * tier}) {outward}" for tier in _CATCHMENT_TIERS)
         return f"array({', '.join(f'({end} + {rival}) div 2' for rival in rivals)})"
 
-    ordered = with_columns(linked, low=_LOW, high=_HIGH)
+    ordered = with_columns(linked, low=_LOW, high=_HIGH, salt="pmod(hash(tlid), salts)")
     caught = with_columns(ordered, catches_from=midpoints("low", "DESC"), catches_to=midpoints("high", "ASC"))
-    return caught.drop("low", "high")
+    return caught.drop("low", "high", "salt", "salts")
 
 
 def pair_with_ranges(streets: DataFrame, lookup: DataFrame) -> DataFrame:

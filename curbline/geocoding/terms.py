@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from curbline.functions.expressions import extract_all, let, matches, replace
 from curbline.functions.lexicon import ABBREVIATED_KINDS, Lexicon
 from curbline.functions.number_words import number_variants
+from curbline.functions.phonetic import SETTLES_KEY
 from curbline.functions.text import ascii_trim, shortest, word_runs
 from curbline.operators.frames import with_columns, with_costly_columns
 
@@ -40,13 +41,13 @@ def city_strings(lexicon: Lexicon) -> str:
     return f"array_union({spellings}, {_STATE_NAME})"
 
 
-def city_terms(strings: str, lexicon: Lexicon) -> str:
+def city_terms(strings: str, lexicon: Lexicon, only_for_keys: bool = False) -> str:
     """SQL: the word spans of city strings. Bare abbreviations count only if nothing else is left."""
     telling = f"filter(runs, run -> NOT {lexicon.is_term('run', *ABBREVIATED_KINDS)})"
-    return let(_or_else(telling, "runs"), runs=word_runs(strings))
+    return let(_or_else(telling, "runs"), runs=_runs(strings, lexicon, only_for_keys))
 
 
-def with_street_terms(addresses: DataFrame, lexicon: Lexicon) -> DataFrame:
+def with_street_terms(addresses: DataFrame, lexicon: Lexicon, only_for_keys: bool = False) -> DataFrame:
     """Reduce ``variants`` to the street alone, given ``city_forms`` and ``number``.
 
     Adds ``street_text``, which candidates are compared with, and ``street_terms``, the word spans
@@ -59,12 +60,25 @@ def with_street_terms(addresses: DataFrame, lexicon: Lexicon) -> DataFrame:
     only_noise = f"forall(spans, span -> {lexicon.is_term('span', *ABBREVIATED_KINDS, 'name')})"
     terms = let(
         f"IF(size(spans) > 0 AND {only_noise}, array_union(spans, array(number)), spans)",
-        runs=word_runs("_streets"),
+        runs=_runs("_streets", lexicon, only_for_keys),
         spans=_or_else(bare_runs, "runs"),
     )
     return with_costly_columns(streets, street_text=shortest("_streets"), street_terms=terms).drop("_streets")
 
 
+def _runs(texts: str, lexicon: Lexicon, only_for_keys: bool) -> str:
+    """All word runs or, ``only_for_keys``, enough of them to give the same set of phonetic keys.
+
+    Once a run has settled its key, with room on both sides for the terms that get stripped, longer
+    runs from the same word only repeat that key. Leaving them out makes a long remark cost linear
+    rather than cubic work.
+    """
+    if not only_for_keys:
+        return word_runs(texts)
+    room = 3 * max((len(term.split()) for term in lexicon.terms(*ABBREVIATED_KINDS, "name")), default=0)
+    return word_runs(texts, f"(?:[^ ]++ ){{{room}}}{SETTLES_KEY}[^ ]*(?: [^ ]+){{0,{room}}}|.*")
+
+
 def _without_city(variants: str, forms: str) -> str:
     before = "left(variant, length(variant) - length(form))"
     ends_with_city = f"endswith(variant, form) AND NOT {matches(f'right({before}, 1)', '[a-z0-9]')}"

@@ -1,6 +1,6 @@
 """Distance joins between points, lines and polygons. Distances are planar, in degrees.
 
-Shapes are given as their assembled rings, which are read several times and so are best stored first.
+An argument ``rings`` holds assembled polygon rings. It is read several times, so is best stored first.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,9 @@ from curbline.functions import planar
 from curbline.functions.expressions import double, struct
 from curbline.functions.planar import EPSILON
 from curbline.geometry.containment import points_in_shapes, ring_segments
+from curbline.geometry.duplicates import find_copies, shape_digests
 from curbline.geometry.edges import edge_segments
+from curbline.geometry.polygons import polygon_rings
 from curbline.geometry.routes import route_steps
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import first_per_key, least_with_ties, summarise, with_columns
@@ -62,8 +64,27 @@ def streets_near_shapes(streets: DataFrame, rings: DataFrame, reach: float) -> D
     return _least_distances(near, ["tlid", "shape_id"], reach, inside)
 
 
-def shape_neighbours(rings: DataFrame, reach: float) -> DataFrame:
-    """The ``distance`` of every two shapes at most ``reach`` apart, 0 if they touch or overlap."""
+def shape_neighbours(shapes: DataFrame, reach: float) -> DataFrame:
+    """The ``distance`` of every two shapes at most ``reach`` apart, 0 if they touch or overlap.
+
+    Of shapes with equal geometry only one is measured, and its results are handed to the others.
+    """
+    copies = find_copies(shape_digests(shapes)).select("geom_id", "kept_id")
+    originals = shapes.join(copies.where("geom_id = kept_id").selectExpr("geom_id AS shape_id"), "shape_id", "left_semi")
+    rings = materialize(polygon_rings(originals), "rings")
+    itself = rings.selectExpr("shape_id", "shape_id", "0D").distinct()
+    pairs = (
+        _ring_distances(rings, reach)
+        .union(itself)
+        .join(copies.toDF("first", "shape_a"), "shape_a")
+        .join(copies.toDF("second", "shape_b"), "shape_b")
+    )
+    return pairs.where("shape_a != shape_b OR first < second").selectExpr(
+        "least(first, second) AS shape_a", "greatest(first, second) AS shape_b", "distance"
+    )
+
+
+def _ring_distances(rings: DataFrame, reach: float) -> DataFrame:
     first, second = (ring_segments(rings).selectExpr(f"shape_id AS shape_{side}", "a", "b") for side in "ab")
     corners = rings.where("role = 'shell'").selectExpr("shape_id AS inner_id", "points[0] AS point")
     near, inside = run_together(

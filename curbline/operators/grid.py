@@ -11,8 +11,8 @@ from curbline.functions.expressions import double
 from curbline.functions.planar import EPSILON, boxes_meet, padded_box
 from curbline.operators.frames import with_columns
 
-# No cell is narrower than about 0.001 degrees.
-_FINEST_CELL = -10
+# No cell is narrower than about a microdegree.
+_FINEST_CELL = -20
 
 # No box spans more than 2 ** 6 cells in either direction.
 _WIDEST_SPAN = 6
@@ -67,7 +67,7 @@ def _with_size(rows: DataFrame, side: str, box: str) -> DataFrame:
 
 
 def _size_histograms(left: DataFrame, right: DataFrame) -> tuple[Counter, Counter]:
-    """How many boxes of each side have each size; the earth allows some twenty sizes."""
+    """How many boxes of each side have each size; the earth allows some thirty sizes."""
     sizes = left.selectExpr("0 AS side", "left_size AS size").union(right.selectExpr("1", "right_size"))
     histograms = Counter(), Counter()
     for side, size, count in sizes.groupBy("side", "size").count().collect():

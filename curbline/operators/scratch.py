@@ -11,16 +11,16 @@ from curbline.sources.filesystem import Folder
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The shared folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting unset; it then gets a temporary folder.
+    Only a local session may have none; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="curbline-"))
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="curbline-"))
     return context.getCheckpointDir()
 
 

@@ -38,9 +38,8 @@ def street_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = load_lexicon(spark, data_dir)
     addresses = places.text_addresses(address_texts(spark, data_dir), lexicon)
     located = places.located_addresses(addresses, _place_table(spark, data_dir), lexicon)
-    return located.where("street_text IS NOT NULL").selectExpr(
-        _ADDRESS, "street_text", "sort_array(street_terms) AS terms"
-    )
+    with_street = terms.with_street_terms(located, lexicon).where("street_text IS NOT NULL")
+    return with_street.selectExpr(_ADDRESS, "street_text", "sort_array(street_terms) AS terms")
 
 
 def street_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def street_shape_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of shapes that touch, overlap or lie within the tolerance of each other."""
-    return proximity.shape_neighbours(_rings(spark, data_dir), CONTACT_TOLERANCE)
+    return proximity.shape_neighbours(read_table(spark, data_dir, "area_shapes"), CONTACT_TOLERANCE)
 
 
 def segment_relations(spark: SparkSession, data_dir: str) -> DataFrame:

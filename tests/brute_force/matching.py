@@ -45,7 +45,7 @@ def house_point(data_dir, tlid, side, number):
         spot = complex(*line[0 if fraction == 0 else -1])
     else:
         target = fraction * reached[-1]
-        i = next(i for i in range(len(steps)) if reached[i + 1] >= target)
+        i = next(i for i in range(len(steps)) if reached[i + 1] >= target * (1 - 1e-15))
         heading = complex(*steps[i]) / lengths[i]
         turn = -1j if (side == "R") != extent.flipped else 1j
         spot = complex(*line[i]) + heading * (target - reached[i] + 0.000075 * turn)

@@ -9,6 +9,7 @@ import numpy as np
 from tests.brute_force import gazetteer, geometry
 from tests.brute_force.matching import scaled_steps
 from tests.brute_force.tables import Row, distinct, flood_fill, group, nulls_first, table
+from tests.comparison import Rounded
 
 LOCATION = "location_id longitude latitude"
 
@@ -129,7 +130,7 @@ def reverse_geocode(data_dir):
         extent, number = gazetteer.extents(data_dir).get((row.tlid, row.side)), None
         if extent and None not in (extent.first_number, extent.last_number):
             share = 1 - row.fraction if extent.flipped else row.fraction
-            number = extent.first_number + round(share * (extent.last_number - extent.first_number))
+            number = Rounded(extent.first_number + share * (extent.last_number - extent.first_number))
         yield row.only(
             f"{LOCATION} tlid side",
             street=min({name.fullname for name in names.get((row.tlid, "P"), [])} - {None}, default=None),

@@ -2,6 +2,7 @@
 
 import re
 from functools import cache
+from itertools import product
 
 CARDINALS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen "
@@ -99,17 +100,11 @@ def place_key(city):
 @cache
 def edits(first, second):
     a, b = first.encode()[:255].lower(), second.encode()[:255].lower()
-
-    @cache
-    def from_here(i, j):
-        if i == len(a) or j == len(b):
-            return len(a) - i + len(b) - j
-        ways = [from_here(i + 1, j + 1) + (a[i] != b[j]), from_here(i + 1, j) + 1, from_here(i, j + 1) + 1]
-        if len(a) - i > 1 and a[i : i + 2] == b[j : j + 2][::-1]:
-            ways.append(from_here(i + 2, j + 2) + 1)
-        return min(ways)
-
-    return from_here(0, 0)
+    costs = {(i, -1): i + 1 for i in range(-1, len(a))} | {(-1, j): j + 1 for j in range(len(b))}
+    for i, j in product(range(len(a)), range(len(b))):
+        swapped = [costs[i - 2, j - 2]] if i and j and (a[i - 1], a[i]) == (b[j], b[j - 1]) else []
+        costs[i, j] = 1 + min(costs[i - 1, j - 1] - (a[i] == b[j]), costs[i - 1, j], costs[i, j - 1], *swapped)
+    return costs[len(a) - 1, len(b) - 1]
 
 
 def spelling_distance(first, second):

@@ -18,6 +18,19 @@ _DEFAULT_TOLERANCE = 1e-12
 _RELATIVE_TOLERANCE = {"distance": 1e-8, "intercept": 1e-8, "slope": 1e-8}
 
 
+class Rounded:
+    """Equal to the integer nearest to a value, or to either neighbour of a half."""
+
+    def __init__(self, value):
+        self.value = value
+
+    def __eq__(self, other):
+        return isinstance(other, int) and abs(other - self.value) < 0.5 + 1e-6
+
+    def __repr__(self):
+        return str(round(self.value))
+
+
 def assert_same_rows(actual, expected):
     """Compare a DataFrame or list of dicts with the expected rows, on the columns that those have."""
     expected = list(expected)
