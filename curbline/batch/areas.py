@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from curbline.batch.files import is_precise, is_usable
 from curbline.functions.expressions import struct
 from curbline.geocoding.geocoder import Geocoder, distinct_addresses
-from curbline.geometry.containment import points_in_shapes
-from curbline.geometry.polygons import polygon_rings
+from curbline.geometry.containment import points_in_outlines
+from curbline.geometry.outlines import Outlines
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import summarise
 from curbline.operators.lookups import attach
@@ -26,14 +26,16 @@ def count_by_area(rows: DataFrame, shapes: DataFrame, geocoder: Geocoder, thresh
         )
         return materialize(points, "points")
 
-    points, rings = run_together(geocoder.spark, locate, lambda: materialize(polygon_rings(shapes), "rings"))
-    areas = summarise(points_in_shapes(points, rings), ["address", "score"], shape_ids="collect_list(shape_id)")
+    points, outlines = run_together(geocoder.spark, locate, lambda: Outlines(shapes))
+    inside = points_in_outlines(points, outlines)
+    areas = summarise(inside, ["address", "score"], outline_ids="collect_list(outline_id)")
     located = attach(rows.select("address", "record_id"), materialize(areas, "areas"), "address")
     counts = summarise(
-        located.selectExpr("record_id", "score", "explode(shape_ids) AS shape_id"),
-        ["shape_id"],
+        located.selectExpr("record_id", "score", "explode(outline_ids) AS outline_id"),
+        ["outline_id"],
         n_rows="count(*)",
         n_records="count(DISTINCT record_id)",
         avg_score="avg(score)",
     )
-    return shapes.select("shape_id", "kind").join(counts, "shape_id", "left").fillna(0, ["n_rows", "n_records"])
+    by_shape = outlines.for_each_shape(counts).drop("kind")
+    return shapes.select("shape_id", "kind").join(by_shape, "shape_id", "left").fillna(0, ["n_rows", "n_records"])

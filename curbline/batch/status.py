@@ -40,7 +40,9 @@ def with_status(rows: DataFrame, geocoder: Geocoder, failed: str = "false") -> D
     return with_columns(judged, **{name: f"IF(status = 'success', {name}, NULL)" for name in standard})
 
 
-def geocode_in_chunks(input_path: str, output_dir: str, geocoder: Geocoder, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> str:
+def geocode_in_chunks(
+    input_path: str, output_dir: str, geocoder: Geocoder, chunk_rows: int = DEFAULT_CHUNK_ROWS
+) -> str:
     """Geocode a CSV input into ``output_dir/geocoded_NAME`` and return that path.
 
     Each finished chunk appears there as a folder of CSV files, named for the rows it holds. A second

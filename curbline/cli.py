@@ -102,7 +102,9 @@ def import_counties(spark: SparkSession, options: Namespace) -> None:
 @_command(_DATA, _GAZETTEER)
 def build_gazetteer(spark: SparkSession, options: Namespace) -> None:
     """Build a gazetteer from the staged tables of all counties at once."""
-    building.build_gazetteer(_staged(spark, options), read_checked_table(spark, options.data, "places"), options.gazetteer)
+    building.build_gazetteer(
+        _staged(spark, options), read_checked_table(spark, options.data, "places"), options.gazetteer
+    )
 
 
 @_command(_DATA, _GAZETTEER)

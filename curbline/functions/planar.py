@@ -8,6 +8,8 @@ from curbline.functions.expressions import double, struct
 # Lengths in degrees that differ by no more than this are equal but for floating-point error.
 EPSILON = 1e-12
 
+BOX_SIDES = ("xmin", "ymin", "xmax", "ymax")
+
 
 def on_earth(lon: str, lat: str) -> str:
     """Whether both coordinates are present and possible. Never null."""

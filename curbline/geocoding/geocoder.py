@@ -11,6 +11,7 @@ from curbline.gazetteer import model
 from curbline.gazetteer.model import Gazetteer
 from curbline.geocoding import places, ranges, results, scoring
 from curbline.geocoding.interpolation import Placement
+from curbline.geocoding.range_index import range_index
 from curbline.geocoding.results import RESULT_COLUMNS
 from curbline.geocoding.streets import street_candidates
 from curbline.operators.concurrency import run_together
@@ -63,7 +64,9 @@ class Geocoder:
     def all_results(self, texts: DataFrame, canonical: bool = False) -> DataFrame:
         """Like :meth:`geocode`, for one ``cleaned`` text per ``request``."""
         found = self._results(places.text_addresses(texts, self.lexicon), canonical)
-        return found.selectExpr("request", f"row_number() {over(['request'], RESULT_COLUMNS)} AS result_no", *RESULT_COLUMNS)
+        return found.selectExpr(
+            "request", f"row_number() {over(['request'], RESULT_COLUMNS)} AS result_no", *RESULT_COLUMNS
+        )
 
     def first_results(self, texts: DataFrame) -> DataFrame:
         """The first result, if there is any, for the one ``cleaned`` text of each ``request``."""
@@ -110,7 +113,7 @@ class Geocoder:
     def _lookups(self) -> StreetLookups:
         gazetteer = self.gazetteer
         tables = materialize_together(
-            ranges=ranges.range_lookup(gazetteer),
+            ranges=range_index(gazetteer),
             sides=model.numbered_sides(gazetteer.range, gazetteer.edge),
             ends=model.street_ends(gazetteer),
         )

@@ -1,0 +1,85 @@
+"""Finding the ranges of a street that lie near a house number, without visiting all of them.
+
+Every range gets a *catchment*: the span of house numbers for which it can be among the k nearest of
+its feature. Beyond the midpoint to the k-th next range with its prefix, k others beat it. A long
+feature is also cut into *blocks* of house numbers, and lists a range in each block that its
+catchment reaches. Joining on the block and within catchments changes no result, yet costs about the
+same for every street, however long.
+"""
+
+from pyspark.sql import DataFrame
+
+from curbline.gazetteer.conversion import RANGE_COLUMNS
+from curbline.gazetteer.model import Gazetteer
+from curbline.operators.frames import over, summarise, with_columns
+from curbline.operators.lookups import as_lookup
+
+# An address with f best features considers its 4 * f nearest ranges.
+RANGES_PER_FEATURE = 4
+
+# What tells the ranges of a feature apart, in the order that breaks ties.
+RANGE_KEY = ["tlid", "side", "fromhn", "tohn", "prenum", "range_zip"]
+
+# SQL for the ends of a range; a missing end counts as 0.
+FROM, TO = "coalesce(fromhn, 0)", "coalesce(tohn, 0)"
+LOW, HIGH = f"least({FROM}, {TO})", f"greatest({FROM}, {TO})"
+
+# The numbers of best features for which catchments are worked out. With more, all ranges are visited.
+_TIERS = (1, 2, 8)
+
+# A feature gets one block per doubling of the house number for every so many edges. Numbers beyond
+# the blocked span share its first or last block, and block 0 always holds the whole feature.
+EDGES_PER_BLOCK = 200
+_BLOCKED_SPAN = (64, 2**20)
+
+# A feature with more edges is sorted in shares. Rivals from one share only widen a catchment.
+EDGES_PER_SORT = 50_000
+
+
+def range_index(gazetteer: Gazetteer) -> DataFrame:
+    """The distinct ranges of every feature, with their catchments, once per ``block``."""
+    ranges = gazetteer.range.select(*RANGE_COLUMNS).distinct().withColumnRenamed("zip", "range_zip")
+    links = gazetteer.feature_edge.select("fid", "tlid")
+    long_features = summarise(links, ["fid"], n_edges="count(*)").where(f"n_edges >= {EDGES_PER_BLOCK}")
+    linked = with_columns(
+        links.join(long_features, "fid", "left").join(ranges, "tlid"),
+        low=LOW,
+        high=HIGH,
+        resolution=f"coalesce(n_edges div {EDGES_PER_BLOCK}, 0)",
+        share=f"pmod(hash(tlid), ceil(n_edges / {EDGES_PER_SORT}))",
+    )
+    caught = with_columns(linked, catches_from=_midpoints("low", "DESC"), catches_to=_midpoints("high", "ASC"))
+    first = _block(f"coalesce(element_at(catches_from, -1), {_BLOCKED_SPAN[0]})")
+    last = _block(f"coalesce(element_at(catches_to, -1), {_BLOCKED_SPAN[1]})")
+    blocks = f"IF(resolution = 0, array(0), array_prepend(sequence({first}, {last}), 0))"
+    return caught.selectExpr(
+        "fid", f"explode({blocks}) AS block", "resolution", *RANGE_KEY, "catches_from", "catches_to"
+    )
+
+
+def join_near_ranges(streets: DataFrame, index: DataFrame) -> DataFrame:
+    """Pair each street with all its ranges that can be among the nearest, given ``n_features`` streets."""
+    resolutions = index.where("resolution > 0").select("fid", "resolution").distinct()
+    probes = with_columns(
+        streets.join(as_lookup(resolutions), "fid", "left"),
+        tier=" + ".join(f"int(n_features > {tier})" for tier in _TIERS),
+        block=f"IF(resolution > 0 AND n_features <= {_TIERS[-1]}, {_block('asked.number')}, 0)",
+    )
+    return probes.join(as_lookup(index.drop("resolution")), ["fid", "block"]).where(
+        """coalesce(asked.number >= get(catches_from, tier), true)
+        AND coalesce(asked.number <= get(catches_to, tier), true)"""
+    )
+
+
+def _midpoints(end: str, direction: str) -> str:
+    """For each tier, halfway from a range's end to that of its k-th rival outward; null without one."""
+    # Among equal ends the winners of a tie come last, so they count as beating those before them.
+    losers_first = [f"{column} DESC NULLS LAST" for column in RANGE_KEY]
+    outward = over(["fid", "prenum", "share"], [f"{end} {direction}", *losers_first])
+    rivals = (f"lead({end}, {RANGES_PER_FEATURE * tier}) {outward}" for tier in _TIERS)
+    return f"array({', '.join(f'({end} + {rival}) div 2' for rival in rivals)})"
+
+
+def _block(number: str) -> str:
+    lowest, highest = _BLOCKED_SPAN
+    return f"int(resolution * log2(least({highest}, greatest({lowest}, {number}))))"

@@ -1,73 +1,28 @@
 """Matching the asked house number to the ranges of the best streets."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from curbline.functions.expressions import double
-from curbline.gazetteer.conversion import RANGE_COLUMNS
-from curbline.gazetteer.model import Gazetteer
 from curbline.geocoding import scoring
-from curbline.operators.frames import first_per_key, over, summarise, with_columns
-from curbline.operators.lookups import as_lookup
-
-# An address with f best features considers its 4 * f nearest ranges.
-RANGES_PER_FEATURE = 4
-
-# The numbers of best features for which the catchments of ranges are worked out in advance.
-_CATCHMENT_TIERS = (1, 2, 8)
-
-# A feature with more edges is salted. Rivals from its own share only widen a range's catchments.
-_EDGES_PER_SORT = 50_000
-
-RANGE_KEY = ["tlid", "side", "fromhn", "tohn", "prenum", "range_zip"]
-_FROM, _TO = "coalesce(fromhn, 0)", "coalesce(tohn, 0)"
-_LOW, _HIGH = f"least({_FROM}, {_TO})", f"greatest({_FROM}, {_TO})"
-_FEATURE_COUNT = f"size(collect_set(fid) {over(['request'])})"
+from curbline.geocoding.range_index import FROM, HIGH, LOW, RANGE_KEY, RANGES_PER_FEATURE, TO, join_near_ranges
+from curbline.operators.frames import first_per_key, over, with_columns
 
 MATCH_COLUMNS = "street zip city state fips_county assigned tlid side prenum precision score".split()
 
-
-def range_lookup(gazetteer: Gazetteer) -> DataFrame:
-    """The distinct ranges of every feature, each with its catchments.
-
-    A catchment is the span of house numbers for which a range can be among the k nearest. Beyond
-    the midpoint to the k-th next range with its prefix, k others beat it. Joining within catchments
-    therefore changes no result, yet yields about k rows per street however long the street is.
-    """
-    ranges = gazetteer.range.select(*RANGE_COLUMNS).distinct().withColumnRenamed("zip", "range_zip")
-    links = gazetteer.feature_edge.selectExpr("fid AS range_fid", "tlid")
-    salts = summarise(links, ["range_fid"], salts=f"ceil(count(*) / {_EDGES_PER_SORT})").where("salts > 1")
-    linked = links.join(salts, "range_fid", "left").join(ranges, "tlid")
-    # Among equal ends the winners of a tie come last, so they count as beating those before them.
-    losers_first = [f"{column} DESC NULLS LAST" for column in RANGE_KEY]
-
-    def midpoints(end: str, direction: str) -> str:
-        outward = over(["range_fid", "prenum", "salt"], [f"{end} {direction}", *losers_first])
-        rivals = (f"lead({end}, {RANGES_PER_FEATURE * tier}) {outward}" for tier in _CATCHMENT_TIERS)
-        return f"array({', '.join(f'({end} + {rival}) div 2' for rival in rivals)})"
-
-    ordered = with_columns(linked, low=_LOW, high=_HIGH, salt="pmod(hash(tlid), salts)")
-    caught = with_columns(ordered, catches_from=midpoints("low", "DESC"), catches_to=midpoints("high", "ASC"))
-    return caught.drop("low", "high", "salt", "salts")
+_FEATURE_COUNT = f"size(collect_set(fid) {over(['request'])})"
 
 
-def pair_with_ranges(streets: DataFrame, lookup: DataFrame) -> DataFrame:
+def pair_with_ranges(streets: DataFrame, index: DataFrame) -> DataFrame:
     """Pair each street with the ranges that can be among the nearest for ``n_features`` streets.
 
     Inside a range, ``precision`` is 'range' and the asked number is ``assigned``; outside, it is
     'street' and the nearer end is assigned. ``gap`` is the distance to the nearer end. ``has_prefix``
     tells whether the range has exactly the asked prefix.
     """
-    tier = " + ".join(f"int(n_features > {tier})" for tier in _CATCHMENT_TIERS)
-    within_catchment = F.expr(
-        """fid = range_fid
-        AND coalesce(asked.number >= get(catches_from, tier), true)
-        AND coalesce(asked.number <= get(catches_to, tier), true)"""
-    )
-    from_gap, to_gap = f"abs({_FROM} - asked.number)", f"abs({_TO} - asked.number)"
-    inside = f"asked.number >= {_LOW} AND asked.number <= {_HIGH}"
+    from_gap, to_gap = f"abs({FROM} - asked.number)", f"abs({TO} - asked.number)"
+    inside = f"asked.number >= {LOW} AND asked.number <= {HIGH}"
     return with_columns(
-        with_columns(streets, tier=tier).join(as_lookup(lookup), within_catchment),
+        join_near_ranges(streets, index),
         has_prefix="coalesce(prenum = asked.prenum, false)",
         gap=f"least({from_gap}, {to_gap})",
         precision=f"IF({inside}, 'range', 'street')",
@@ -75,7 +30,7 @@ def pair_with_ranges(streets: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def nearest_ranges(streets: DataFrame, lookup: DataFrame) -> DataFrame:
+def nearest_ranges(streets: DataFrame, index: DataFrame) -> DataFrame:
     """The ranges nearest to the asked number on the best streets of each request.
 
     Ranges with the asked prefix exclude all others.
@@ -85,7 +40,7 @@ def nearest_ranges(streets: DataFrame, lookup: DataFrame) -> DataFrame:
     nearest_first = over(["request"], ["has_prefix DESC", "gap", *RANGE_KEY, "street", "street_phone", "paflag", "zip"])
     kept = f"""has_prefix = first(has_prefix) {nearest_first}
         AND dense_rank() {nearest_first} <= {RANGES_PER_FEATURE} * n_features"""
-    return with_columns(pair_with_ranges(counted, lookup), kept=kept).where("kept")
+    return with_columns(pair_with_ranges(counted, index), kept=kept).where("kept")
 
 
 def best_matches(pairs: DataFrame) -> DataFrame:
@@ -97,10 +52,10 @@ def best_matches(pairs: DataFrame) -> DataFrame:
     with_number = scoring.score(
         "street_points", "city_points", scoring.field_points("prenum", "state", "range_zip"), scoring.number_points()
     )
-    rescored = with_columns(pairs, street_score="score", score=with_number, zip="range_zip", has_number="asked.has_number")
+    rescored = with_columns(pairs, street_score="score", score=with_number, zip="range_zip")
     highest = f"greatest(max(score) {over(['request'])}, IF({_FEATURE_COUNT} < n_features, street_score, NULL))"
     winners = with_columns(rescored, highest=highest).where(f"highest - score <= {double(scoring.SCORE_TOLERANCE)}")
     order = ["street_distance", *MATCH_COLUMNS]
     per_edge = first_per_key(winners, ["request", "tlid"], order)
     per_street = with_columns(per_edge, street_rank=f"row_number() {over(['request', 'street', 'zip'], order)}")
-    return per_street.where("has_number OR street_rank = 1").select("request", "has_number", *MATCH_COLUMNS)
+    return per_street.where("asked.has_number OR street_rank = 1").select("request", "asked.has_number", *MATCH_COLUMNS)

@@ -1,62 +1,58 @@
-"""Which shapes contain which points."""
+"""Which outlines contain which points."""
 
 from pyspark.sql import DataFrame
 
 from curbline.functions import lines, planar
-from curbline.functions.expressions import let
+from curbline.functions.expressions import let, struct
+from curbline.geometry.outlines import Outlines, ring_segments
 from curbline.operators.frames import summarise, with_columns, with_costly_columns
 from curbline.operators.grid import box_join
 
-# Polygons are cut into horizontal strips, one for this many vertices of their shell.
+# Polygons are cut into horizontal strips, one for this many of their vertices.
 _VERTICES_PER_STRIP = 16
 
-_POLYGON = ["shape_id", "polygon_no"]
 
-
-def ring_segments(rings: DataFrame) -> DataFrame:
-    """One row per segment, from ``a`` to ``b``, of assembled polygon rings."""
-    ends = rings.selectExpr("*", "posexplode(points) AS (i, b)").where("i > 0")
-    return with_columns(ends, a="get(points, i - 1)").drop("points", "i")
-
-
-def points_in_shapes(points: DataFrame, rings: DataFrame) -> DataFrame:
-    """Pair distinct rows that have a ``point`` with the ``shape_id`` and ``kind`` of each shape around it.
+def points_in_outlines(points: DataFrame, outlines: Outlines) -> DataFrame:
+    """Pair distinct rows that have a ``point`` with the ``outline_id`` of each outline around it.
 
     A point is in a polygon if it is in the shell and in none of the holes. It is tested only against
     the strip of the polygon at its own latitude, so a detailed outline costs no more than a plain one.
     """
-    pairs = box_join(with_columns(points, box=planar.point_box("point")), _strips(rings))
-    crossed_rings = f"filter(segments, segment -> {planar.crosses_ray('point', 'segment.a', 'segment.b')}).hole_no"
-    odd_only_for_shell = "forall(crossed, ring -> (size(crossed) - size(array_remove(crossed, ring))) % 2 = int(ring = 0))"
-    inside = let(f"array_contains(crossed, 0) AND {odd_only_for_shell}", crossed=crossed_rings)
+    pairs = box_join(with_columns(points, box=planar.point_box("point")), _strips(outlines.polygons))
+    crossings_of_ring = "size(crossed) - size(array_remove(crossed, ring))"
+    inside = let(
+        f"array_contains(crossed, 0) AND forall(crossed, ring -> ({crossings_of_ring}) % 2 = int(ring = 0))",
+        crossed=f"filter(segments, segment -> {planar.crosses_ray('point', 'segment.a', 'segment.b')}).hole_no",
+    )
     tested = with_costly_columns(pairs.where(f"strip = {_strip('point.y')}"), inside=inside)
-    return tested.where("inside").select(*points.columns, "shape_id", "kind").distinct()
+    return tested.where("inside").select(*points.columns, "outline_id").distinct()
 
 
 def _strip(y: str) -> str:
-    return f"floor(({y} - bottom) / height)"
+    return f"least(last_strip, floor(({y} - bottom) / height))"
 
 
-def _strips(rings: DataFrame) -> DataFrame:
+def _strips(polygons: DataFrame) -> DataFrame:
     """One row per strip of each polygon, with the ``segments`` that reach into it; the shell is hole 0."""
-    shells = with_columns(rings.where("role = 'shell'"), outline=lines.bounding_box("points"))
-    layouts = shells.where("outline.ymax > outline.ymin").selectExpr(
-        *_POLYGON,
-        "outline.ymin AS bottom",
-        "outline.ymax AS top",
-        f"(outline.ymax - outline.ymin) / (ceil(size(points) / {_VERTICES_PER_STRIP}) - 0.001D) AS height",
+    measured = with_costly_columns(
+        with_columns(polygons, points="flatten(rings.points)"),
+        extent=lines.bounding_box("points"),
+        last_strip=f"(size(points) - 1) div {_VERTICES_PER_STRIP}",
     )
-    low, high = "greatest(bottom, least(a.y, b.y))", "least(top, greatest(a.y, b.y))"
-    reaching = (
-        ring_segments(rings.join(layouts.hint("merge"), _POLYGON))
-        .where(f"a.y != b.y AND {low} <= {high}")
-        .selectExpr("*", f"explode(sequence({_strip(low)}, {_strip(high)})) AS strip")
+    laid_out = with_columns(
+        measured.where("extent.ymax > extent.ymin"),
+        bottom="extent.ymin",
+        height="(extent.ymax - extent.ymin) / (last_strip + 1)",
     )
+    sloping = ring_segments(laid_out.drop("points", "extent")).where("a.y != b.y")
     return summarise(
-        reaching,
-        [*_POLYGON, "kind", "bottom", "height", "strip"],
+        sloping.selectExpr("*", f"explode(sequence({_strip('a.y')}, {_strip('b.y')})) AS strip"),
+        ["outline_id", "polygon_no", "bottom", "height", "last_strip", "strip"],
         segments="collect_list(struct(IF(role = 'shell', 0, ring_no) AS hole_no, a, b))",
-        box="""named_struct(
-            'xmin', min(least(a.x, b.x)), 'ymin', bottom + strip * height,
-            'xmax', max(greatest(a.x, b.x)), 'ymax', bottom + (strip + 1) * height)""",
-    ).drop("polygon_no")
+        box=struct(
+            xmin="min(least(a.x, b.x))",
+            ymin="bottom + strip * height",
+            xmax="max(greatest(a.x, b.x))",
+            ymax="bottom + (strip + 1) * height",
+        ),
+    )

@@ -65,7 +65,10 @@ def crossing_directions(relations: DataFrame) -> DataFrame:
 
     def tally(left: str = "0", right: str = "0", touch: str = "string(NULL)") -> str:
         return struct(
-            n_left=f"so_far.n_left + {left}", n_right=f"so_far.n_right + {right}", touch=touch, at="contact.route_segment"
+            n_left=f"so_far.n_left + {left}",
+            n_right=f"so_far.n_right + {right}",
+            touch=touch,
+            at="contact.route_segment",
         )
 
     pending = "IF(so_far.at = contact.route_segment - 1, so_far.touch, NULL)"

@@ -24,11 +24,14 @@ def route_digests(vertices: DataFrame) -> DataFrame:
 
 
 def shape_digests(shapes: DataFrame) -> DataFrame:
-    """A digest per shape that has rings, which heeds the order of rings and of vertices."""
-    rings = f"transform(rings, ring -> transform(ring, vertex -> {_exact('vertex', 'xy')}))"
-    return shapes.where("size(rings) > 0").selectExpr(
-        "'shape' AS layer", "shape_id AS geom_id", f"{_digest(rings)} AS digest"
-    )
+    """A digest per shape that has rings."""
+    with_rings = shapes.where("size(rings) > 0")
+    return with_rings.selectExpr("'shape' AS layer", "shape_id AS geom_id", f"{rings_digest('rings')} AS digest")
+
+
+def rings_digest(rings: str) -> str:
+    """SQL: a digest of a shape's rings that heeds the order of rings and of vertices."""
+    return _digest(f"transform({rings}, ring -> transform(ring, vertex -> {_exact('vertex', 'xy')}))")
 
 
 def find_copies(digests: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def _exact(vertex: str, ordinates: tuple[str, ...] | str) -> str:
 
 
 def _digest(value: str) -> str:
-    return f"sha2(to_json({value}), 256)"
+    return f"coalesce(sha2(to_json({value}), 256), '')"
 
 
 def _digest_of_bag(digest: str) -> str:

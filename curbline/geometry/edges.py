@@ -6,8 +6,6 @@ from curbline.functions import lines, planar
 from curbline.functions.expressions import double
 from curbline.operators.frames import summarise, with_columns
 
-_BOX_SIDES = ["xmin", "ymin", "xmax", "ymax"]
-
 
 def edge_segments(edges: DataFrame) -> DataFrame:
     """One row per segment: ``tlid``, ``segment_no`` from 1, and the ends ``a`` and ``b``."""
@@ -40,7 +38,9 @@ def line_substrings(edges: DataFrame, start: float, end: float) -> DataFrame:
         return planar.point_between(f"the_geom[{stop}.segment]", f"the_geom[{stop}.segment + 1]", share)
 
     inner = "filter(the_geom, (vertex, i) -> i > before_inner AND i <= last_inner AND vertex != get(the_geom, i - 1))"
-    cut = with_columns(walked, points=f"concat(array({point_at('first', begins)}), {inner}, array({point_at('last', ends)}))")
+    cut = with_columns(
+        walked, points=f"concat(array({point_at('first', begins)}), {inner}, array({point_at('last', ends)}))"
+    )
     return cut.selectExpr("tlid", "points", f"{lines.length('points')} AS length")
 
 
@@ -87,7 +87,7 @@ def county_boxes(edges: DataFrame, margin: float) -> DataFrame:
     around = summarise(
         boxes, county, n_boxes="sum(n_edges)", n_distinct_boxes="count(box)", box=planar.enclosing_box("box")
     )
-    padded = ", ".join(f"padded.{side}" for side in _BOX_SIDES)
+    padded = ", ".join(f"padded.{side}" for side in planar.BOX_SIDES)
     return with_columns(around, padded=planar.padded_box("box", margin)).selectExpr(
         *county, "n_boxes", "n_distinct_boxes", "box.*", f"IF(n_boxes > 0, array({padded}), NULL) AS padded"
     )

@@ -21,7 +21,11 @@ def street_components(streets: DataFrame) -> DataFrame:
     edges = streets.join(nodes, "a").select("piece", "tlid")
     members = materialize(edges.unionByName(nodes.select("piece"), allowMissingColumns=True), "members")
     pieces = summarise(
-        members, ["piece"], component="min(tlid)", component_edges="count(tlid)", component_nodes="count_if(tlid IS NULL)"
+        members,
+        ["piece"],
+        component="min(tlid)",
+        component_edges="count(tlid)",
+        component_nodes="count_if(tlid IS NULL)",
     )
     return attach(members.where("tlid IS NOT NULL"), materialize(pieces, "pieces"), "piece").drop("piece")
 

@@ -74,8 +74,8 @@ def assemble(shapes: DataFrame) -> DataFrame:
 
 
 def polygon_rings(shapes: DataFrame) -> DataFrame:
-    """One row per ring of :func:`assemble`, with ``shape_id`` and ``kind``."""
-    return assemble(shapes).selectExpr("shape_id", "kind", "inline(rings)")
+    """One row per ring of :func:`assemble`, with its ``shape_id``."""
+    return assemble(shapes).selectExpr("shape_id", "inline(rings)")
 
 
 def measure(shapes: DataFrame) -> DataFrame:

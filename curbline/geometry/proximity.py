@@ -1,7 +1,4 @@
-"""Distance joins between points, lines and polygons. Distances are planar, in degrees.
-
-An argument ``rings`` holds assembled polygon rings. It is read several times, so is best stored first.
-"""
+"""Distance joins between points, lines and polygons. Distances are planar, in degrees."""
 
 from collections.abc import Sequence
 
@@ -10,10 +7,9 @@ from pyspark.sql import DataFrame
 from curbline.functions import planar
 from curbline.functions.expressions import double, struct
 from curbline.functions.planar import EPSILON
-from curbline.geometry.containment import points_in_shapes, ring_segments
-from curbline.geometry.duplicates import find_copies, shape_digests
+from curbline.geometry.containment import points_in_outlines
 from curbline.geometry.edges import edge_segments
-from curbline.geometry.polygons import polygon_rings
+from curbline.geometry.outlines import Outlines
 from curbline.geometry.routes import route_steps
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import first_per_key, least_with_ties, summarise, with_columns
@@ -31,19 +27,18 @@ def points_near_places(points: DataFrame, places: DataFrame, radius: float) -> D
     return measured.where(f"distance < {double(radius - EPSILON)}")
 
 
-def nearest_shapes(points: DataFrame, rings: DataFrame, reach: float) -> DataFrame:
+def nearest_shapes(points: DataFrame, outlines: Outlines, reach: float) -> DataFrame:
     """Add ``shape_id`` and ``distance`` of the nearest shape within ``reach`` of each ``point``, or nulls."""
     spots = points.select("point").distinct()
-    borders = _boxed_segments(ring_segments(rings).select("shape_id", "a", "b"))
     near, inside = run_together(
         points.sparkSession,
-        lambda: box_join(_boxed_points(spots, "point"), borders, reach),
-        lambda: points_in_shapes(spots, rings),
+        lambda: box_join(_boxed_points(spots, "point"), _boxed_segments(outlines.borders()), reach),
+        lambda: points_in_outlines(spots, outlines),
     )
     measured = with_columns(near, distance=planar.point_segment_distance("point", "a", "b"))
-    shapes = _least_distances(measured, ["point", "shape_id"], reach, inside)
-    nearest = first_per_key(least_with_ties(shapes, ["point"], "distance", EPSILON), ["point"], ["shape_id"])
-    return points.join(nearest, "point", "left")
+    in_reach = _least_distances(measured, ["point", "outline_id"], reach, inside)
+    nearest = first_per_key(least_with_ties(in_reach, ["point"], "distance", EPSILON), ["point"], ["outline_id"])
+    return points.join(nearest.withColumnRenamed("outline_id", "shape_id"), "point", "left")
 
 
 def routes_near_streets(vertices: DataFrame, streets: DataFrame, reach: float) -> DataFrame:
@@ -53,49 +48,41 @@ def routes_near_streets(vertices: DataFrame, streets: DataFrame, reach: float) -
     return _least_distances(_segment_distances(edge_segments(streets), segments, reach), ["route_id", "tlid"], reach)
 
 
-def streets_near_shapes(streets: DataFrame, rings: DataFrame, reach: float) -> DataFrame:
+def streets_near_shapes(streets: DataFrame, outlines: Outlines, reach: float) -> DataFrame:
     """The ``distance`` of every street and shape at most ``reach`` apart, 0 if the street enters it."""
     streets = materialize(streets.select("tlid", "the_geom"), "streets")
     near, inside = run_together(
-        rings.sparkSession,
-        lambda: _segment_distances(edge_segments(streets), ring_segments(rings).select("shape_id", "a", "b"), reach),
-        lambda: points_in_shapes(streets.selectExpr("tlid", "the_geom[0] AS point"), rings),
+        streets.sparkSession,
+        lambda: _segment_distances(edge_segments(streets), outlines.borders(), reach),
+        lambda: points_in_outlines(streets.selectExpr("tlid", "the_geom[0] AS point"), outlines),
     )
-    return _least_distances(near, ["tlid", "shape_id"], reach, inside)
-
+    distances = _least_distances(near, ["tlid", "outline_id"], reach, inside)
+    return outlines.for_each_shape(distances).select("tlid", "shape_id", "distance")
 
-def shape_neighbours(shapes: DataFrame, reach: float) -> DataFrame:
-    """The ``distance`` of every two shapes at most ``reach`` apart, 0 if they touch or overlap.
 
-    Of shapes with equal geometry only one is measured, and its results are handed to the others.
-    """
-    copies = find_copies(shape_digests(shapes)).select("geom_id", "kept_id")
-    originals = shapes.join(copies.where("geom_id = kept_id").selectExpr("geom_id AS shape_id"), "shape_id", "left_semi")
-    rings = materialize(polygon_rings(originals), "rings")
-    itself = rings.selectExpr("shape_id", "shape_id", "0D").distinct()
+def shape_neighbours(outlines: Outlines, reach: float) -> DataFrame:
+    """The ``distance`` of every two shapes at most ``reach`` apart, 0 if they touch or overlap."""
+    borders = [outlines.borders().withColumnRenamed("outline_id", name) for name in ("lower", "higher")]
+    corners = outlines.polygons.selectExpr(
+        "outline_id AS inner_id", "filter(rings, ring -> ring.role = 'shell')[0].points[0] AS point"
+    )
+    near, inside = run_together(
+        corners.sparkSession,
+        lambda: _segment_distances(*borders, reach).where("lower < higher"),
+        lambda: points_in_outlines(corners, outlines),
+    )
+    nested = inside.selectExpr("least(inner_id, outline_id) AS lower", "greatest(inner_id, outline_id) AS higher")
+    equal = outlines.polygons.select("outline_id", "outline_id")
     pairs = (
-        _ring_distances(rings, reach)
-        .union(itself)
-        .join(copies.toDF("first", "shape_a"), "shape_a")
-        .join(copies.toDF("second", "shape_b"), "shape_b")
+        _least_distances(near, ["lower", "higher"], reach, nested.union(equal))
+        .join(outlines.shapes.selectExpr("outline_id AS lower", "shape_id AS first"), "lower")
+        .join(outlines.shapes.selectExpr("outline_id AS higher", "shape_id AS second"), "higher")
     )
-    return pairs.where("shape_a != shape_b OR first < second").selectExpr(
+    return pairs.where("lower != higher OR first < second").selectExpr(
         "least(first, second) AS shape_a", "greatest(first, second) AS shape_b", "distance"
     )
 
 
-def _ring_distances(rings: DataFrame, reach: float) -> DataFrame:
-    first, second = (ring_segments(rings).selectExpr(f"shape_id AS shape_{side}", "a", "b") for side in "ab")
-    corners = rings.where("role = 'shell'").selectExpr("shape_id AS inner_id", "points[0] AS point")
-    near, inside = run_together(
-        rings.sparkSession,
-        lambda: _segment_distances(first, second, reach).where("shape_a < shape_b"),
-        lambda: points_in_shapes(corners, rings).where("inner_id != shape_id"),
-    )
-    nested = inside.selectExpr("least(inner_id, shape_id) AS shape_a", "greatest(inner_id, shape_id) AS shape_b")
-    return _least_distances(near, ["shape_a", "shape_b"], reach, nested)
-
-
 def _boxed_points(rows: DataFrame, point: str) -> DataFrame:
     return with_columns(rows, box=planar.point_box(point))
 

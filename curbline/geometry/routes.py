@@ -126,7 +126,8 @@ def clip_to_range(vertices: DataFrame, ordinate: str, low: float, high: float) -
         *_CHUNK_KEY, f"sum(opened) {_ALONG_CHUNKS} - opened AS opened_before"
     )
     numbered = with_columns(
-        pieces.join(earlier, _CHUNK_KEY), stretch_no=f"int(opened_before + sum(opens) {over(_CHUNK_KEY, ['segment_no'])})"
+        pieces.join(earlier, _CHUNK_KEY),
+        stretch_no=f"int(opened_before + sum(opens) {over(_CHUNK_KEY, ['segment_no'])})",
     )
     stretches = summarise(
         numbered, [*LINE_KEY, "stretch_no"], points="flatten(sort_array(collect_list(struct(segment_no, ends))).ends)"

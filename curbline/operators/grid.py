@@ -4,12 +4,15 @@ Box sizes and cell widths are powers of two, and are handled here by their expon
 """
 
 from collections import Counter
+from collections.abc import Collection, Sequence
+from math import floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from curbline.functions.expressions import double
-from curbline.functions.planar import EPSILON, boxes_meet, padded_box
-from curbline.operators.frames import with_columns
+from curbline.functions.planar import BOX_SIDES, EPSILON, boxes_meet, padded_box
+from curbline.operators.frames import summarise, with_columns
+from curbline.operators.lookups import SALT, with_salt
 
 # No cell is narrower than about a microdegree.
 _FINEST_CELL = -20
@@ -20,33 +23,44 @@ _WIDEST_SPAN = 6
 # The cells of the first grid are at least as large as this share of the boxes of either side.
 _TYPICAL_SHARE = 0.75
 
-_CELL_KEY = ["cell_x", "cell_y", "width", "left_grid", "right_grid"]
+# Each size of each side is sampled by this many boxes. The earth allows some thirty sizes.
+_SAMPLES_PER_SIZE = 256
+
+# A cell is crowded if it holds this share of one side, and at least this many boxes.
+_CROWDED_SHARE = 0.02
+_CROWDED_BOXES = 500
+
+_CELL_KEY = ["cell_x", "cell_y", "width", "left_grid", "right_grid", SALT]
+_CELLS_PER_COLUMN = 2**31
 
 
 def box_join(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFrame:
     """Pair the rows whose ``box`` columns are at most ``reach`` apart on both axes, each pair once.
 
-    The cell size comes from a histogram of the box sizes, and oversized boxes meet their partners
-    on coarser grids, so the copies stay in proportion to the input. ``reach`` is added to the right
-    side, which should be the smaller one. All other columns need distinct names.
+    A sample of both sides steers the layout, never the result: it sets the cell size, sends
+    oversized boxes to coarser grids, and finds the crowded cells, which are dealt over all tasks.
+    ``reach`` is added to the right side, which should be the smaller one. All other columns need
+    distinct names.
     """
-    left = _with_size(left, "left", "box")
-    right = _with_size(right, "right", padded_box("box", reach + 2 * EPSILON))
-    left_sizes, right_sizes = _size_histograms(left, right)
-    grids = choose_grids(left_sizes, right_sizes)
-    left_cells = _cells(left, "left", grids, "right", right_sizes)
-    right_cells = _cells(right, "right", grids, "left", left_sizes)
-
+    left, right = _with_size(left, "box"), _with_size(right, padded_box("box", reach + 2 * EPSILON))
+    left_sample, right_sample = _sample(left, right)
+    grids = choose_grids(_histogram(left_sample), _histogram(right_sample))
+    left_grids, right_grids = ({grids[box.size] for box in sample} for sample in (left_sample, right_sample))
+    left_crowded = _is_among(crowded_cells(left_sample, grids, right_grids))
+    right_crowded = f"{_is_among(crowded_cells(right_sample, grids, left_grids))} AND NOT {left_crowded}"
+
+    left_cells = with_salt(_cells(left, "left", grids, "right", right_grids), left_crowded, right_crowded)
+    right_cells = with_salt(_cells(right, "right", grids, "left", left_grids), right_crowded, left_crowded)
     # Two boxes may share several cells. Only the one with the corner of their overlap reports them.
     reports = [f"cell_{axis} = {_cell(f'greatest(left_box.{axis}min, right_box.{axis}min)')}" for axis in "xy"]
     pairs = left_cells.join(right_cells.hint("merge"), _CELL_KEY)
     return pairs.where(" AND ".join([boxes_meet("left_box", "right_box"), *reports])).drop(
-        *_CELL_KEY, "left_box", "right_box", "left_size", "right_size"
+        *_CELL_KEY, "left_box", "right_box"
     )
 
 
 def choose_grids(left_sizes: Counter, right_sizes: Counter) -> dict[int, int]:
-    """The home grid of each box size.
+    """The grid of each box size.
 
     Going up in size, a coarser grid is opened once the boxes of a size would cover more cells of the
     current one than the join has rows.
@@ -60,19 +74,44 @@ def choose_grids(left_sizes: Counter, right_sizes: Counter) -> dict[int, int]:
     return grids
 
 
-def _with_size(rows: DataFrame, side: str, box: str) -> DataFrame:
+def crowded_cells(sample: Sequence[Row], grids: dict[int, int], other_grids: Collection[int]) -> set[tuple[int, int]]:
+    """The columns and rows of the cells in which much of a side lies, on any grid that it is joined on."""
+    enough = max(_CROWDED_BOXES, _CROWDED_SHARE * sum(box.weight for box in sample))
+    crowded = set()
+    for other_grid in other_grids:
+        load = Counter()
+        for box in sample:
+            width = 2.0 ** max(grids[box.size], other_grid)
+            for cell in {
+                (floor(x / width), floor(y / width)) for x in (box.xmin, box.xmax) for y in (box.ymin, box.ymax)
+            }:
+                load[cell] += box.weight
+        crowded |= {cell for cell, boxes in load.items() if boxes >= enough}
+    return crowded
+
+
+def _with_size(rows: DataFrame, box: str) -> DataFrame:
     extent = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin, {double(2.0**_FINEST_CELL)})"
-    sized = with_columns(with_columns(rows, box=box), **{f"{side}_size": f"int(ceil(log2({extent})))"})
-    return sized.withColumnRenamed("box", f"{side}_box")
+    return with_columns(with_columns(rows, box=box), _size=f"int(ceil(log2({extent})))")
 
 
-def _size_histograms(left: DataFrame, right: DataFrame) -> tuple[Counter, Counter]:
-    """How many boxes of each side have each size; the earth allows some thirty sizes."""
-    sizes = left.selectExpr("0 AS side", "left_size AS size").union(right.selectExpr("1", "right_size"))
-    histograms = Counter(), Counter()
-    for side, size, count in sizes.groupBy("side", "size").count().collect():
-        histograms[side][size] = count
-    return histograms
+def _sample(left: DataFrame, right: DataFrame) -> list[list[Row]]:
+    """Hash the boxes of each side and size into lots, and take one box per lot, weighted by the lot's size."""
+    sides = [
+        rows.selectExpr(f"{n} AS side", "_size AS size", "box", "hash(*) AS draw")
+        for n, rows in enumerate((left, right))
+    ]
+    lots = with_columns(DataFrame.union(*sides), lot=f"pmod(draw, {_SAMPLES_PER_SIZE})")
+    corners = {side: f"min_by(box.{side}, draw)" for side in BOX_SIDES}
+    sample = summarise(lots, ["side", "size", "lot"], weight="count(*)", **corners).collect()
+    return [[box for box in sample if box.side == side] for side in (0, 1)]
+
+
+def _histogram(sample: Sequence[Row]) -> Counter:
+    sizes = Counter()
+    for box in sample:
+        sizes[box.size] += box.weight
+    return sizes
 
 
 def _typical(sizes: Counter) -> int:
@@ -84,22 +123,26 @@ def _typical(sizes: Counter) -> int:
     return _FINEST_CELL
 
 
-def _cells(boxes: DataFrame, side: str, grids: dict[int, int], other_side: str, other_sizes: Counter) -> DataFrame:
+def _cells(boxes: DataFrame, side: str, grids: dict[int, int], other: str, other_grids: Collection[int]) -> DataFrame:
     """For each grid of the other side, copy a box into its cells on the coarser of that and its own."""
-    homes = ", ".join(f"{size}, {grid}" for size, grid in grids.items())
-    other_grids = ", ".join(map(str, sorted({grids[size] for size in other_sizes})))
-    box = f"{side}_box"
+    own_grids = ", ".join(f"{size}, {grid}" for size, grid in grids.items())
     return (
         boxes.selectExpr(
-            "*",
-            f"CAST(map({homes}) AS map<int, int>)[{side}_size] AS {side}_grid",
-            f"explode(CAST(array({other_grids}) AS array<int>)) AS {other_side}_grid",
+            "* EXCEPT (_size)",
+            f"CAST(map({own_grids}) AS map<int, int>)[_size] AS {side}_grid",
+            f"explode(CAST(array({', '.join(map(str, other_grids))}) AS array<int>)) AS {other}_grid",
         )
         .selectExpr("*", "pow(2, greatest(left_grid, right_grid)) AS width")
-        .selectExpr("*", f"explode(sequence({_cell(f'{box}.xmin')}, {_cell(f'{box}.xmax')})) AS cell_x")
-        .selectExpr("*", f"explode(sequence({_cell(f'{box}.ymin')}, {_cell(f'{box}.ymax')})) AS cell_y")
+        .selectExpr("*", f"explode(sequence({_cell('box.xmin')}, {_cell('box.xmax')})) AS cell_x")
+        .selectExpr("*", f"explode(sequence({_cell('box.ymin')}, {_cell('box.ymax')})) AS cell_y")
+        .withColumnRenamed("box", f"{side}_box")
     )
 
 
 def _cell(coordinate: str) -> str:
     return f"floor({coordinate} / width)"
+
+
+def _is_among(cells: Collection[tuple[int, int]]) -> str:
+    numbers = ", ".join(f"{x * _CELLS_PER_COLUMN + y}L" for x, y in sorted(cells))
+    return f"(cell_x * {_CELLS_PER_COLUMN} + cell_y IN ({numbers}))" if cells else "false"

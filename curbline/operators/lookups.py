@@ -1,12 +1,15 @@
 """Joins against lookup tables of unknown size, from rows whose keys may be badly skewed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from curbline.operators.frames import with_columns
 from curbline.operators.sizing import fits_broadcast, task_count
 
-# A key with at least this share of the rows is salted. At most 1 / share keys can qualify.
-_HOT_SHARE = 0.002
+SALT = "_salt"
+
+# A key is hot if it holds one in this many rows, so no more keys than this can be.
+_MOST_HOT_KEYS = 1000
+_SKETCH_COUNTERS = 20 * _MOST_HOT_KEYS
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
@@ -21,16 +24,24 @@ def as_lookup(table: DataFrame) -> DataFrame:
 def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join a stored lookup that has one row per key.
 
-    If the lookup is too large to broadcast, a frequent-items sketch finds the hot keys. Their rows,
-    and those without a key, are dealt over all tasks, and their lookup rows are copied to match.
+    If the lookup is too large to broadcast, a frequent-items sketch finds the hot keys, null among
+    them. Their rows are dealt over all tasks, and their lookup rows are copied to match.
     """
     if fits_broadcast(lookup):
         return rows.join(lookup.hint("broadcast"), key, "left")
+    sketch = f"approx_top_k(xxhash64({key}), {_MOST_HOT_KEYS}, {_SKETCH_COUNTERS})"
+    frequent, n_rows = rows.selectExpr(sketch, "count(*)").first()
+    hot_hashes = [f"{hashed}L" for hashed, count in frequent if count * _MOST_HOT_KEYS >= n_rows]
+    is_hot = f"xxhash64({key}) IN ({', '.join(hot_hashes)})" if hot_hashes else "false"
+    copied = with_salt(lookup, copy_if=is_hot).hint("merge")
+    return with_salt(rows, deal_if=is_hot).join(copied, [key, SALT], "left").drop(SALT)
+
+
+def with_salt(rows: DataFrame, deal_if: str = "false", copy_if: str = "false") -> DataFrame:
+    """Add the join key :data:`SALT`: one task's number for a dealt row, all for a copied row, else 0.
+
+    Hashing a row, rather than drawing at random, sends it to the same task when a stage is retried.
+    """
     salts = task_count(rows.sparkSession)
-    (frequent,) = rows.stat.freqItems([key], _HOT_SHARE).first()
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
-    # Hashing the row rather than drawing at random sends it to the same task when a stage is retried.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash("*"), salts)).otherwise(0))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(copies))
-    return salted.join(copied.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    dealt = with_columns(rows, **{SALT: f"IF({deal_if}, pmod(hash(*), {salts}), 0)"})
+    return with_columns(dealt, **{SALT: f"explode(IF({copy_if}, sequence(0, {salts - 1}), array({SALT})))"})

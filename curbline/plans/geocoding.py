@@ -31,7 +31,9 @@ def geocode_structured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of each address as a GeoJSON feature collection, which is also written as JSON lines."""
-    collections = exports.feature_collections(read_table(spark, data_dir, "addresses"), derived_geocoder(spark, data_dir))
+    collections = exports.feature_collections(
+        read_table(spark, data_dir, "addresses"), derived_geocoder(spark, data_dir)
+    )
     collections = materialize(collections, "collections")
     exports.write_feature_collections(collections, f"{scratch_folder(spark, 'export')}/geojson")
     return collections

@@ -86,7 +86,9 @@ def ring_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polygon_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rings of each shape, sorted into polygons of a shell and its holes."""
-    return polygons.polygon_rings(_shapes(spark, data_dir)).select("shape_id", "ring_no", "polygon_no", "role", "orphan")
+    return polygons.polygon_rings(_shapes(spark, data_dir)).select(
+        "shape_id", "ring_no", "polygon_no", "role", "orphan"
+    )
 
 
 def polygon_measures(spark: SparkSession, data_dir: str) -> DataFrame:

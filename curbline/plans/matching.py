@@ -11,6 +11,7 @@ from curbline.gazetteer.model import Gazetteer
 from curbline.geocoding import places, ranges, results, scoring, streets, terms
 from curbline.geocoding.interpolation import Placement, place_houses
 from curbline.geocoding.parsing import joins_two_streets
+from curbline.geocoding.range_index import RANGE_KEY, range_index
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import with_columns
 from curbline.operators.scratch import materialize
@@ -58,14 +59,14 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges nearest to the number of each address on its best streets."""
-    candidates, lookup = _candidates(spark, data_dir, ranges.range_lookup)
+    candidates, lookup = _candidates(spark, data_dir, range_index)
     kept = ranges.nearest_ranges(scoring.best_streets(candidates), lookup)
-    return kept.selectExpr(_ADDRESS, *ranges.RANGE_KEY, *_FEATURE, "precision", "assigned").distinct()
+    return kept.selectExpr(_ADDRESS, *RANGE_KEY, *_FEATURE, "precision", "assigned").distinct()
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning edges of each address once house number and odd-even side count."""
-    candidates, lookup = _candidates(spark, data_dir, ranges.range_lookup)
+    candidates, lookup = _candidates(spark, data_dir, range_index)
     matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), lookup))
     return matches.selectExpr(_ADDRESS, *ranges.MATCH_COLUMNS)
 
@@ -81,7 +82,7 @@ def house_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address as a house on a street, whatever else it may be, with all equally good matches."""
     candidates, lookup, sides = _candidates(
-        spark, data_dir, ranges.range_lookup, lambda gazetteer: model.numbered_sides(gazetteer.range, gazetteer.edge)
+        spark, data_dir, range_index, lambda gazetteer: model.numbered_sides(gazetteer.range, gazetteer.edge)
     )
     matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), lookup))
     return results.house_results(matches, sides, Placement()).withColumnRenamed("request", "address")

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.gazetteer.conversion import house_ranges
 from curbline.gazetteer.staging import IS_STREET, distinct_edges, drawn_streets
 from curbline.geometry import containment, crossings, network, proximity, snapping
+from curbline.geometry.outlines import Outlines
 from curbline.geometry.points import LOCATION, location_points
-from curbline.geometry.polygons import polygon_rings
-from curbline.operators.scratch import materialize
 from curbline.sources.tables import read_table
 
 PLACE_RADIUS = 0.01
@@ -18,7 +17,8 @@ CONTACT_TOLERANCE = 0.0002
 
 def points_in_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks, districts and waters that contain each known location."""
-    return containment.points_in_shapes(_points(spark, data_dir), _rings(spark, data_dir)).drop("point")
+    outlines = _outlines(spark, data_dir)
+    return outlines.for_each_shape(containment.points_in_outlines(_points(spark, data_dir), outlines)).drop("point")
 
 
 def points_near_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +50,19 @@ def routes_near_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_shape_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest body of water within reach of each known location."""
-    nearest = proximity.nearest_shapes(_points(spark, data_dir), _rings(spark, data_dir, "water"), WATER_REACH)
+    nearest = proximity.nearest_shapes(_points(spark, data_dir), _outlines(spark, data_dir, "water"), WATER_REACH)
     return nearest.select(*LOCATION, "shape_id", "distance")
 
 
 def street_shape_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waters and districts that each street enters or passes closely."""
-    rings = _rings(spark, data_dir, "water", "district")
+    rings = _outlines(spark, data_dir, "water", "district")
     return proximity.streets_near_shapes(_streets(spark, data_dir), rings, SHAPE_REACH)
 
 
 def shape_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of shapes that touch, overlap or lie within the tolerance of each other."""
-    return proximity.shape_neighbours(read_table(spark, data_dir, "area_shapes"), CONTACT_TOLERANCE)
+    return proximity.shape_neighbours(_outlines(spark, data_dir), CONTACT_TOLERANCE)
 
 
 def segment_relations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,6 @@ def _streets(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn_streets(read_table(spark, data_dir, "street_edges"))
 
 
-def _rings(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+def _outlines(spark: SparkSession, data_dir: str, *kinds: str) -> Outlines:
     shapes = read_table(spark, data_dir, "area_shapes")
-    return materialize(polygon_rings(shapes.where(shapes.kind.isin(*kinds)) if kinds else shapes), "rings")
+    return Outlines(shapes.where(shapes.kind.isin(*kinds)) if kinds else shapes)

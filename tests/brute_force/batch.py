@@ -110,7 +110,9 @@ def geocoded_area_counts(data_dir):
     for shape in table(data_dir, "area_shapes"):
         rows = inside[shape.shape_id]
         records = {row.record_id for row in rows} - {None}
-        yield shape.only("shape_id kind", n_rows=len(rows), n_records=len(records), avg_score=mean(r.score for r in rows))
+        yield shape.only(
+            "shape_id kind", n_rows=len(rows), n_records=len(records), avg_score=mean(r.score for r in rows)
+        )
 
 
 def address_duplicate_clusters(data_dir):
@@ -121,7 +123,9 @@ def address_duplicate_clusters(data_dir):
         links = [(a, b) for a, b in combinations(rests, 2) if (spelling_distance(rests[a], rests[b]) or 0) <= 0.2]
         for texts in flood_fill(rests, links):
             n_rows = sum(row.cleaned in texts for row in rows)
-            yield from (Row(cleaned=t, cluster=min(texts), cluster_texts=len(texts), cluster_rows=n_rows) for t in texts)
+            yield from (
+                Row(cleaned=t, cluster=min(texts), cluster_texts=len(texts), cluster_rows=n_rows) for t in texts
+            )
 
 
 def text_counts(data_dir):

@@ -105,7 +105,9 @@ def _geocoded_sample(data_dir):
 def accuracy_regression(data_dir):
     for rows in group(_geocoded_sample(data_dir), "state_abbr precision").values():
         distances = [row.distance for row in rows if row.distance is not None]
-        yield rows[0].only("state_abbr precision", n_rows=len(rows), n_measured=len(distances), avg_dist_meters=mean(distances))
+        yield rows[0].only(
+            "state_abbr precision", n_rows=len(rows), n_measured=len(distances), avg_dist_meters=mean(distances)
+        )
 
 
 def score_threshold_curve(data_dir):
@@ -124,7 +126,10 @@ def match_confidence_model(data_dir):
 
 def rated_result_pick(data_dir):
     rated = [
-        Row(row, **{axis: math.inf if row[axis] is None or math.isnan(row[axis]) else row[axis] for axis in ("lat", "lon")})
+        Row(
+            row,
+            **{axis: math.inf if row[axis] is None or math.isnan(row[axis]) else row[axis] for axis in ("lat", "lon")},
+        )
         for row in table(data_dir, "run_outputs")
         if row.rating is not None
     ]

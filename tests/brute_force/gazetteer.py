@@ -276,5 +276,9 @@ def attribute_schemas(data_dir):
             else:
                 sql_type = "double" if decimals else "smallint" if width < 5 else "int" if width < 10 else "bigint"
             yield file.only(
-                "file_name", field_no=number, raw_name=raw.decode("latin-1"), column_name=names[-1], column_type=sql_type
+                "file_name",
+                field_no=number,
+                raw_name=raw.decode("latin-1"),
+                column_name=names[-1],
+                column_type=sql_type,
             )

@@ -135,7 +135,9 @@ def route_lines(data_dir):
 
 
 def apply_vertex_edits(data_dir):
-    edits = sorted(least_per(table(data_dir, "vertex_edits"), "edit_id", "edit_id"), key=nulls_first("edited_at edit_id"))
+    edits = sorted(
+        least_per(table(data_dir, "vertex_edits"), "edit_id", "edit_id"), key=nulls_first("edited_at edit_id")
+    )
     logs = group(edits, "route_id piece")
     for (route_id, piece), points in lines(data_dir).items():
         log, applied = logs.get((route_id, piece), []), 0
@@ -168,11 +170,17 @@ def clip_routes_by_height(data_dir):
         refined = points[:1]
         for a, b in pairwise(points):
             borders = [z for z in (100.0, 150.0) if None not in (a[2], b[2]) and (a[2] - z) * (b[2] - z) < 0]
-            crossings = [(between(a, b, share), z) for share, z in sorted(((z - a[2]) / (b[2] - a[2]), z) for z in borders)]
+            crossings = [
+                (between(a, b, share), z) for share, z in sorted(((z - a[2]) / (b[2] - a[2]), z) for z in borders)
+            ]
             refined += [*((x, y, z, m) for (x, y, _, m), z in crossings), b]
-        stretches = [list(run) for inside, run in groupby(refined, lambda point: 100 <= (point[2] or 0) <= 150) if inside]
+        stretches = [
+            list(run) for inside, run in groupby(refined, lambda point: 100 <= (point[2] or 0) <= 150) if inside
+        ]
         for number, stretch in enumerate(stretches, start=1):
-            yield Row(route_id=route_id, piece=piece, stretch_no=number, points=[point for point, _ in groupby(stretch)])
+            yield Row(
+                route_id=route_id, piece=piece, stretch_no=number, points=[point for point, _ in groupby(stretch)]
+            )
 
 
 def locate_by_measure(data_dir):
@@ -284,4 +292,6 @@ def point_geohash_cells(data_dir):
         possible = None not in (lon, lat) and abs(lon) <= 180 and abs(lat) <= 90
         triple = (row.location_id, *("NaN" if value != value else value for value in (lon, lat)))
         cells.setdefault(geohash(lon, lat, 7) if possible else "invalid point", set()).add(triple)
-    return [Row(cell=cell, n_points=len(found), n_locations=len({t[0] for t in found})) for cell, found in cells.items()]
+    return [
+        Row(cell=cell, n_points=len(found), n_locations=len({t[0] for t in found})) for cell, found in cells.items()
+    ]

@@ -58,7 +58,10 @@ def locations(data_dir):
 
 @cache
 def _polygons(data_dir):
-    polygons = [sorted(rings, key=lambda ring: ring.role != "shell") for rings in group(geometry.rings(data_dir), "shape_id polygon_no").values()]
+    polygons = [
+        sorted(rings, key=lambda ring: ring.role != "shell")
+        for rings in group(geometry.rings(data_dir), "shape_id polygon_no").values()
+    ]
     return polygons, np.array([geometry.box(rings[0].points) for rings in polygons]).reshape(-1, 4)
 
 
@@ -178,7 +181,9 @@ def shape_neighbours(data_dir):
         around = shapes_around(data_dir, ring.points[0]) if ring.role == "shell" else []
         for other, distance in (borders.distances_by_owner(ring.points, 0.0002) | dict.fromkeys(around, 0.0)).items():
             if other != ring.shape_id:
-                pairs.append(Row(shape_a=min(other, ring.shape_id), shape_b=max(other, ring.shape_id), distance=distance))
+                pairs.append(
+                    Row(shape_a=min(other, ring.shape_id), shape_b=max(other, ring.shape_id), distance=distance)
+                )
     return _least(pairs, "shape_a shape_b")
 
 
@@ -235,13 +240,17 @@ def street_network_components(data_dir):
     links = [(street.tnidf, street.tnidt) for street in streets]
     for nodes in flood_fill({node for link in links for node in link}, links):
         tlids = [street.tlid for street in streets if street.tnidf in nodes]
-        yield from (Row(tlid=t, component=tlids[0], component_edges=len(tlids), component_nodes=len(nodes)) for t in tlids)
+        yield from (
+            Row(tlid=t, component=tlids[0], component_edges=len(tlids), component_nodes=len(nodes)) for t in tlids
+        )
 
 
 def distance_to_major_road(data_dir):
     streets = geometry.streets(data_dir)
     distances = {node: math.inf for street in streets for node in (street.tnidf, street.tnidt)}
-    distances |= {n: 0.0 for street in streets if street.mtfcc in ("S1100", "S1200") for n in (street.tnidf, street.tnidt)}
+    distances |= {
+        n: 0.0 for street in streets if street.mtfcc in ("S1100", "S1200") for n in (street.tnidf, street.tnidt)
+    }
     links = [(s.tnidf, s.tnidt, sum(math.hypot(*step) for step in scaled_steps(s.points))) for s in streets]
     links += [(b, a, length) for a, b, length in reversed(links)]
     before = None

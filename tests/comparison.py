@@ -39,7 +39,9 @@ def assert_same_rows(actual, expected):
         assert actual == []
         return
     columns = list(expected[0])
-    got, wanted = (sorted(([_plain(row[c]) for c in columns] for row in rows), key=_order) for rows in (actual, expected))
+    got, wanted = (
+        sorted(([_plain(row[c]) for c in columns] for row in rows), key=_order) for rows in (actual, expected)
+    )
     for left, right in zip(got, wanted):
         differing = [c for c, a, b in zip(columns, left, right) if not _close(a, b, c)]
         assert not differing, f"{differing} differ among {len(got)} and {len(wanted)} rows of {columns}:\n{left}\n{right}"

@@ -182,7 +182,9 @@ def _places(rng):
     rows = []
     for number, (code, city, state, priority) in enumerate(_PLACES):
         lon, lat = (round(Decimal(value), 6) for value in _spot(rng.uniform(-9, 15), rng.uniform(-9, 15)))
-        rows.append(dict(zip=code, city=city, state=state, priority=priority, lon=lon, lat=None if number == 5 else lat))
+        rows.append(
+            dict(zip=code, city=city, state=state, priority=priority, lon=lon, lat=None if number == 5 else lat)
+        )
         rows[-1]["fips_county"] = None if number == 4 else code[:2] + "001"
     return rows
 
@@ -195,7 +197,9 @@ def _lexicon():
 
 def _street_text(rng):
     other = ["Mlil Street", "north west mill ring road", "03 Avenue", "three ave", "21st St", "Trunk Highway twelve"]
-    return rng.choice([name for name, _ in _STREETS if name] + other + ["St", "Mount Pena Grove", "Nowhere Rd", "-", ""])
+    return rng.choice(
+        [name for name, _ in _STREETS if name] + other + ["St", "Mount Pena Grove", "Nowhere Rd", "-", ""]
+    )
 
 
 def _address_text(rng):
@@ -213,7 +217,9 @@ def _address_text(rng):
 def _addresses(rng):
     odd = [None, "", " \t", " 　", "???", "住所", "N/A", " unknown .", "01001", "Dalmere", "12 Dalmere 02001"]
     odd += ["P.O.Box 5, Mill St, 01001", "PO Box 7 Mill St Oakby", "Box & Mill St 01001", "po 3, oakby", "Oakby 01003"]
-    odd += ["Care Home, 12 Mill St 01001", "scare homes 01002", "12 Mill St\nOakby", "123456701001", "1 01001", "1, 01001"]
+    odd += [
+        "Care Home, 12 Mill St 01001", "scare homes 01002", "12 Mill St\nOakby", "123456701001", "1 01001", "1, 01001"
+    ]
     odd += ["9 Mill St, " + "ring twice at the blue door, " * 12 + f"{last} 01001" for last in ("left", "right")]
     rows = []
     for row_id, address in enumerate(odd + [HOME] * 150 + _with_copies(rng, [_address_text(rng) for _ in range(700)])):
@@ -246,7 +252,9 @@ def _known_locations(rng):
             prenum=rng.choice([None, None, "", "N"]),
             house_number=rng.choice([None, None, "", "12B", "x", str(rng.randrange(300))]),
             sufnum=rng.choice([None, "b"]),
-            street=rng.choice([None, _street_text(rng), f"{rng.randrange(300)} {_street_text(rng)}", "N5a,  Mill  St."]),
+            street=rng.choice(
+                [None, _street_text(rng), f"{rng.randrange(300)} {_street_text(rng)}", "N5a,  Mill  St."]
+            ),
             city=rng.choice([None, "Oakby", "OAKBY", "SELEÑA", " Elm  Grove"]),
             region_name=rng.choice([None, "AV", "av", "ALVORIA", "Atlantis"]),
             postal_code=rng.choice([None, "", "01001", "01002", "1001"]),
@@ -276,19 +284,26 @@ def _run_outputs(rng):
         )
     return _with_copies(rng, rows) + [
         dict(loc_id=1, file_name="empty-WD.csv"),
-        *[dict(loc_id=n, file_name="flat-WD.csv", true_lat=0.0, true_lon=0.0, lat=0.0, lon=n, rating=1) for n in range(3)],
+        *[
+            dict(loc_id=n, file_name="flat-WD.csv", true_lat=0.0, true_lon=0.0, lat=0.0, lon=n, rating=1)
+            for n in range(3)
+        ],
     ]
 
 
 def _landing_files(edges, names, ranges):
     files = {}
     for county, layout in zip(_COUNTIES, ("zipped", "loose", "broken names", "broken edges")):
-        for layer, name, rows in (("edges", "street_edges", edges), ("featnames", "street_names", names), ("addr", "street_ranges", ranges)):
+        for layer, name, rows in (
+            ("edges", "street_edges", edges), ("featnames", "street_names", names), ("addr", "street_ranges", ranges)
+        ):
             own = [row for row in rows if (row.get("county") or row["statefp"] + row["countyfp"]) == county]
             columns = [column for column in COLUMNS[name].split() if column not in ("county", "the_geom")]
             fields = [(c.upper(), "N", 10, 0) if c in _TYPES else (c.upper(), "C", 24, 0) for c in columns]
             stem = f"tl_2020_{county}_{layer}"
-            members = {f"{stem}.dbf": file_formats.dbase(fields, [map(row.get, columns) for row in own], deleted=[1, 4])}
+            members = {
+                f"{stem}.dbf": file_formats.dbase(fields, [map(row.get, columns) for row in own], deleted=[1, 4])
+            }
             if layer == "edges":
                 bodies = [file_formats.shape_record(row["the_geom"] and [row["the_geom"]]) for row in own]
                 members |= zip((f"{stem}.shp", f"{stem}.shx"), file_formats.shapefile(bodies))
@@ -327,7 +342,9 @@ def _ring(rng, column, row, radius):
 
 
 def _area_shapes(rng):
-    shapes = [None, [], [[]], [[(0.0, 0.0)]], [[(-0.0, 0.0)]], [[(200.0, 1.0), (201.0, 2.0)]], [[(45.0, 1.0), (46.0, 2.0)]]]
+    shapes = [
+        None, [], [[]], [[(0.0, 0.0)]], [[(-0.0, 0.0)]], [[(200.0, 1.0), (201.0, 2.0)]], [[(45.0, 1.0), (46.0, 2.0)]]
+    ]
     shapes += [[[(-123.456789, 26.54321)]], [[_spot(-900, -900), _spot(-900, 900), _spot(3, 2), _spot(-900, -900)]]]
     for _ in range(45):
         column, row = rng.randrange(14) / 2, rng.randrange(14) / 2
@@ -350,12 +367,16 @@ def _route_vertices(rng):
             pieces.append(points)
         routes.append(pieces)
     routes += [routes[0][::-1], [points[::-1] for points in routes[1]], routes[2] * 2, routes[2] * 3]
-    routes.append([[(260.0, 1.0, 120.0, 0.0), (180.0, 1.0, None, 600.0), (0.0, 1.0, 130.0, None), (0.0, 2.0, 160.0, 5.0)]])
+    routes.append(
+        [[(260.0, 1.0, 120.0, 0.0), (180.0, 1.0, None, 600.0), (0.0, 1.0, 130.0, None), (0.0, 2.0, 160.0, 5.0)]]
+    )
     rows = []
     for route_id, pieces in enumerate(routes):
         for piece, points in enumerate(pieces):
             numbers = sorted(rng.sample(range(-9000, 30000), len(points)))
-            rows += [dict(zip("xyzm", point), route_id=route_id, piece=piece, seq=n) for n, point in zip(numbers, points)]
+            rows += [
+                dict(zip("xyzm", point), route_id=route_id, piece=piece, seq=n) for n, point in zip(numbers, points)
+            ]
     return _with_copies(rng, rows)
 
 

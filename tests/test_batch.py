@@ -48,17 +48,23 @@ def test_all_rows_come_back_worst_first(odd_dir, geocoder, address_csv, tmp_path
 
 def test_the_threshold_decides_what_is_precise(odd_dir, geocoder, addresses):
     classed = files.geocode_rows(addresses.selectExpr("*", "'theirs' AS Score"), geocoder, threshold=0.8)
-    assert_same_rows(classed, [row | {"input_Score": "theirs"} for row in expected.batch_geocode_threshold(odd_dir, 0.8)])
+    assert_same_rows(
+        classed, [row | {"input_Score": "theirs"} for row in expected.batch_geocode_threshold(odd_dir, 0.8)]
+    )
 
 
 def test_percent_halves_go_to_the_even_digit(spark):
-    classed = spark.createDataFrame([("po_box", 1), ("institutional", 3), ("geocoded", 1996)], "geocode_result string, n long")
+    classed = spark.createDataFrame(
+        [("po_box", 1), ("institutional", 3), ("geocoded", 1996)], "geocode_result string, n long"
+    )
     summary = files.summarise_outcomes(classed, weight="n")
     assert {row.label for row in summary.collect()} == {"1 (0.0)", "3 (0.2)", "1996 (99.8)"}
     assert files.report_outcomes(summary) == "geocoded 1996 of 2000 addresses (99.8%)"
 
 
-def test_a_stopped_chunk_run_resumes_with_another_chunk_size(spark, odd_dir, geocoder, address_csv, tmp_path, monkeypatch):
+def test_a_stopped_chunk_run_resumes_with_another_chunk_size(
+    spark, odd_dir, geocoder, address_csv, tmp_path, monkeypatch
+):
     chunks = []
 
     def stop_in_second_chunk(rows, path):
@@ -120,7 +126,9 @@ def test_a_crowded_house_clusters_exactly(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_distinct_estimates_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    estimates = {(row.all_sites, row.site_code): row for row in queries.approx_distinct_addresses(spark, data_dir).collect()}
+    estimates = {
+        (row.all_sites, row.site_code): row for row in queries.approx_distinct_addresses(spark, data_dir).collect()
+    }
     exact = expected.distinct_texts_by_site(data_dir)
     assert estimates.keys() == exact.keys()
     for key, (n_rows, n_texts) in exact.items():

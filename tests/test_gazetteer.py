@@ -83,7 +83,9 @@ def test_a_reload_replaces_only_the_named_states(spark, staged, places, tmp_path
     before = counts(states.load_states(staged, places, tmp_path))
     fewer = staged._replace(names=staged.names.limit(0))
     after = counts(states.load_states(fewer, places, tmp_path, "dM, Unknown"))
-    assert after == {key: n for key, n in before.items() if key not in {("street_names", "DM"), ("street_names", "unknown")}}
+    assert after == {
+        key: n for key, n in before.items() if key not in {("street_names", "DM"), ("street_names", "unknown")}
+    }
     statistics = spark.sql("DESCRIBE EXTENDED staged_street_names").where("col_name = 'Statistics'").first()
     assert f"{after['street_names', 'AV']} rows" in statistics.data_type
 

@@ -6,6 +6,7 @@ from itertools import accumulate, pairwise
 
 import pytest
 
+from curbline.functions.planar import point_box
 from curbline.operators.components import connected_components
 from curbline.operators.grid import box_join, choose_grids
 from curbline.operators.lookups import attach
@@ -55,7 +56,10 @@ def test_box_join_finds_each_pair_once_across_all_sizes(spark):
 
     def boxes(count):
         sizes = rng.choices([0, 0.001, 0.02, 1, 300], [30, 60, 5, 3, 2], k=count)
-        return [(x := rng.gauss(0, 0.02), y := rng.gauss(0, 0.02), x + s * rng.random(), y + s * rng.random()) for s in sizes]
+        return [
+            (x := rng.gauss(0, 0.02), y := rng.gauss(0, 0.02), x + s * rng.random(), y + s * rng.random())
+            for s in sizes
+        ]
 
     left, right, reach = boxes(400), boxes(300), 0.002
     joined = box_join(
@@ -72,6 +76,23 @@ def test_box_join_finds_each_pair_once_across_all_sizes(spark):
     assert "Cartesian" not in joined._jdf.queryExecution().toString()
 
 
+def test_box_join_deals_crowded_cells_of_either_side_over_the_tasks(spark):
+    def points(name, at_origin, elsewhere):
+        x = f"IF(id < {at_origin}, 0D, 1D) + id * 1e-9"
+        spots = spark.range(at_origin + elsewhere).selectExpr(f"id AS {name}", f"named_struct('x', {x}, 'y', 0D) AS p")
+        return spots.selectExpr(name, f"{point_box('p')} AS box")
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        pairs = box_join(points("i", 3000, 20), points("j", 30, 2000), 0.001)
+        rows = pairs.selectExpr("i", "j", "spark_partition_id() AS task").toArrow().to_pylist()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(rows) == len({(row["i"], row["j"]) for row in rows}) == 3000 * 30 + 20 * 2000
+    assert len({row["task"] for row in rows if row["i"] < 3000}) > 2
+    assert len({row["task"] for row in rows if row["i"] >= 3000}) > 2
+
+
 def test_only_costly_box_sizes_get_a_coarser_grid():
     grids = choose_grids(Counter({-10: 1000, -8: 3}), Counter({-10: 1000, -6: 50, 7: 1}))
     assert grids == {-10: -10, -8: -10, -6: -6, 7: 7}
@@ -90,7 +111,8 @@ def test_components_of_long_paths_and_stars_with_small_tasks(spark):
 def test_shortest_paths_take_long_detours_through_other_blocks(spark):
     detour = [(node, node + 1, 1.0, node) for node in range(200)]
     links = spark.createDataFrame(
-        [*detour, (0, 200, 150.5, 0), (300, 301, 1.0, 5), (7, 7, 0.0, 199)], "a long, b long, length double, locality long"
+        [*detour, (0, 200, 150.5, 0), (300, 301, 1.0, 5), (7, 7, 0.0, 199)],
+        "a long, b long, length double, locality long",
     )
     distances = dict(distances_from_sources(links, spark.createDataFrame([(0,)], "node long")).collect())
     assert distances == {node: min(node, 350.5 - node) for node in range(201)} | {300: None, 301: None}
