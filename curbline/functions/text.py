@@ -65,4 +65,5 @@ def word_runs(texts: str, extent: str = ".*") -> str:
     """
     longest_runs = extract_all(f"trim({replace('text', '  +', ' ')})", f"(?s)(?:^| )(?=[^ ])(?=({extent}))", 1)
     beginnings = "transform(split(run, ' '), (word, i) -> substring_index(run, ' ', i + 1))"
-    return f"array_distinct(flatten(transform(flatten(transform({texts}, text -> {longest_runs})), run -> {beginnings})))"
+    from_each_word = f"flatten(transform({texts}, text -> {longest_runs}))"
+    return f"array_distinct(flatten(transform({from_each_word}, run -> {beginnings})))"

@@ -38,28 +38,30 @@ class StoredGazetteer:
 
 
 class DerivedGazetteer:
-    """A gazetteer converted from staged data as it is used, for this application only."""
+    """A gazetteer for this application only. Each street table is converted, into scratch, on first use."""
 
     def __init__(self, staged: StagedStreets, places: DataFrame):
         self._staged = staged
+        self._named = conversion.names_by_zip(staged)
         self.place = conversion.keyed_places(places)
         self.range = conversion.house_ranges(staged.ranges)
 
     @cached_property
     def edge(self) -> DataFrame:
         """The packed lines."""
-        return conversion.packed_edges(conversion.named_edges(self._staged.edges, self._staged.ranges))
+        named_edges = conversion.named_edges(self._staged.edges, self._staged.ranges)
+        return materialize(conversion.packed_edges(named_edges), "edge")
 
     @cached_property
     def feature(self) -> DataFrame:
-        """The features, written to scratch on first use so that their ids, which have gaps, stay fixed."""
-        features = conversion.features(conversion.names_by_zip(self._staged))
-        return materialize(with_columns(features, fid="monotonically_increasing_id()"), "feature")
+        """The features, whose ids have gaps."""
+        numbered = with_columns(conversion.features(self._named), fid="monotonically_increasing_id()")
+        return materialize(numbered, "feature")
 
     @cached_property
     def feature_edge(self) -> DataFrame:
         """The links of features to edges."""
-        return conversion.feature_edges(conversion.names_by_zip(self._staged), self.feature)
+        return materialize(conversion.feature_edges(self._named, self.feature), "links")
 
 
 def primary_places(place: DataFrame) -> DataFrame:

@@ -90,18 +90,12 @@ class Geocoder:
 
     def _results(self, addresses: DataFrame, canonical: bool = False) -> DataFrame:
         requests, lookups = self.prepare(addresses)
-        feature = self.gazetteer.feature
-
-        def find_corners() -> DataFrame:
-            candidates = street_candidates(requests.where("is_corner"), feature)
-            return materialize(results.corner_results(candidates, lookups.ends), "corners")
-
-        def find_houses() -> DataFrame:
-            streets = scoring.best_streets(street_candidates(requests.where("NOT is_po_box"), feature))
-            matches = ranges.best_matches(ranges.nearest_ranges(streets, lookups.ranges))
-            return materialize(results.house_results(matches, lookups.sides, self.placement).drop("tlid"), "houses")
-
-        at_corners, at_houses = run_together(self.spark, find_corners, find_houses)
+        candidates = materialize(street_candidates(requests.where("NOT is_po_box"), self.gazetteer.feature), "streets")
+        matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), lookups.ranges))
+        at_houses, at_corners = materialize_together(
+            houses=results.house_results(matches, lookups.sides, self.placement).drop("tlid"),
+            corners=results.corner_results(candidates.where("is_corner"), lookups.ends),
+        )
         on_streets = at_corners.unionByName(_unanswered(at_houses, at_corners), allowMissingColumns=True)
         remaining = _unanswered(_unanswered(requests, at_houses), at_corners)
         primary = model.primary_places(self.gazetteer.place) if canonical else None
@@ -112,6 +106,8 @@ class Geocoder:
     @cached_property
     def _lookups(self) -> StreetLookups:
         gazetteer = self.gazetteer
+        # A derived gazetteer converts these two on first use, and neither needs the other.
+        run_together(self.spark, lambda: gazetteer.edge, lambda: gazetteer.feature_edge)
         tables = materialize_together(
             ranges=range_index(gazetteer),
             sides=model.numbered_sides(gazetteer.range, gazetteer.edge),

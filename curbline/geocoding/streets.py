@@ -8,7 +8,7 @@ from curbline.operators.lookups import as_lookup
 # ZIPs that share this many leading digits form one postal area.
 _AREA_DIGITS = 3
 
-_REQUEST_COLUMNS = ["request", "asked", "street_text", "city_text"]
+_REQUEST_COLUMNS = ["request", "asked", "is_corner", "street_text", "city_text"]
 _FEATURE_COLUMNS = ["fid", "street", "street_phone", "paflag", "zip"]
 
 

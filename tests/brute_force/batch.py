@@ -115,12 +115,18 @@ def geocoded_area_counts(data_dir):
         )
 
 
+def _is_near(a, b):
+    """Every character that one text has more often than the other takes an edit, which settles most pairs."""
+    surplus = (Counter(a[:255]) - Counter(b[:255])).total()
+    return 5 * surplus <= max(len(a), len(b)) and (spelling_distance(a, b) or 0) <= 0.2
+
+
 def address_duplicate_clusters(data_dir):
     parsed = [parsing.parse(data_dir, row.address) for row in table(data_dir, "addresses") if row.address]
     housed = [Row(row, prenum=row.prenum or "") for row in parsed if row.number and row.zip]
     for rows in group(housed, "zip prenum number sufnum").values():
         rests = {row.cleaned: row.rest for row in rows}
-        links = [(a, b) for a, b in combinations(rests, 2) if (spelling_distance(rests[a], rests[b]) or 0) <= 0.2]
+        links = [(a, b) for a, b in combinations(rests, 2) if _is_near(rests[a], rests[b])]
         for texts in flood_fill(rests, links):
             n_rows = sum(row.cleaned in texts for row in rows)
             yield from (

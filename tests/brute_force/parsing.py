@@ -120,7 +120,8 @@ def parsed_addresses(data_dir):
 def parsed_forms(data_dir):
     order = "prenum house_number sufnum street city region_name postal_code plus4"
     for form in least_per(table(data_dir, "known_locations"), "location_id", order):
-        street, city, region = words.ascii_lower(form.street or ""), words.ascii_lower(form.city or ""), form.region_name or ""
+        street, city = words.ascii_lower(form.street or ""), words.ascii_lower(form.city or "")
+        region = form.region_name or ""
         given = form.only("prenum sufnum", number=form.house_number, rest=street)
         parsed = _cut_number(street) if form.house_number is None else given
         parsed.update(

@@ -128,7 +128,8 @@ def nearest_street(data_dir):
 
 
 def reverse_geocode(data_dir):
-    names, ranges = group(table(data_dir, "street_names"), "tlid paflag"), group(table(data_dir, "street_ranges"), "tlid side")
+    names = group(table(data_dir, "street_names"), "tlid paflag")
+    ranges = group(table(data_dir, "street_ranges"), "tlid side")
     for row in _snapped(data_dir):
         extent, number = gazetteer.extents(data_dir).get((row.tlid, row.side)), None
         if extent and None not in (extent.first_number, extent.last_number):

@@ -44,8 +44,8 @@ def assert_same_rows(actual, expected):
     )
     for left, right in zip(got, wanted):
         differing = [c for c, a, b in zip(columns, left, right) if not _close(a, b, c)]
-        assert not differing, f"{differing} differ among {len(got)} and {len(wanted)} rows of {columns}:\n{left}\n{right}"
-    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}: {got[len(wanted):][:1] or wanted[len(got)]}"
+        assert not differing, f"{differing} differ in rows of {columns}:\n{left}\n{right}"
+    assert len(got) == len(wanted)
 
 
 def _plain(value):

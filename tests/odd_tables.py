@@ -361,7 +361,8 @@ def _route_vertices(rng):
         for _ in range(rng.randint(1, 3)):
             column, row, points = rng.randrange(6), rng.randrange(6), []
             for _ in range(rng.choice([1, 2, 3, 8, 25])):
-                z, m = rng.choice([50.0, 100.0, 120.0, 120.0, 150.0, 170.5]), rng.choice([-300.0, 0.0, 250.0, 260.0, 1000.0])
+                z = rng.choice([50.0, 100.0, 120.0, 120.0, 150.0, 170.5])
+                m = rng.choice([-300.0, 0.0, 250.0, 260.0, 1000.0])
                 points.append((*_spot(column, row), z if has_z else None, m if has_m else None))
                 column, row = column + rng.randint(-2, 2) / 2, row + rng.choice([-1, -0.5, 0, 0, 0.5, 1])
             pieces.append(points)

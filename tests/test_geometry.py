@@ -18,7 +18,7 @@ def test_substrings_at_the_limits(spark, odd_dir, fractions):
 
 def test_clipping_by_another_ordinate(spark):
     vertices = spark.sql(
-        "SELECT 1L AS route_id, 0 AS piece, int(id) AS seq, id * 10D AS x, id * 20D AS y, 0D AS z, 1D AS m FROM range(2)"
+        "VALUES (1L, 0, 1, 0D, 0D, 0D, 1D), (1L, 0, 2, 10D, 20D, 0D, 1D) AS t(route_id, piece, seq, x, y, z, m)"
     )
     (stretch,) = routes.clip_to_range(vertices, "x", 2.5, 5).collect()
     assert stretch.points == [(2.5, 5.0, 0.0, 1.0), (5.0, 10.0, 0.0, 1.0)]

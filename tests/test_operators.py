@@ -25,20 +25,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(root in path for path in files)
 
 
+@pytest.mark.usefixtures("without_coalescing")
 def test_numbering_and_running_totals_span_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        values = spark.range(500).selectExpr("id * 7 % 500 AS value")
-        numbered = number_rows(values, ["value"], "number", first=10)
-        summed = running_total(values, ["value"], "value", "total")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    values = spark.range(500).selectExpr("id * 7 % 500 AS value")
+    numbered = number_rows(values, ["value"], "number", first=10)
+    summed = running_total(values, ["value"], "value", "total")
     assert len(numbered.inputFiles()) > 1
     assert sorted(numbered.collect()) == [(value, value + 10) for value in range(500)]
     assert sorted(summed.collect()) == list(enumerate(accumulate(range(500))))
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("without_broadcasts", "without_coalescing")
 def test_a_hot_key_is_dealt_over_the_tasks(spark):
     rows = spark.range(600_000).selectExpr(
         "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 5 = 0 THEN NULL ELSE id END AS key", "sha1(string(id)) AS payload"
@@ -76,18 +73,15 @@ def test_box_join_finds_each_pair_once_across_all_sizes(spark):
     assert "Cartesian" not in joined._jdf.queryExecution().toString()
 
 
+@pytest.mark.usefixtures("without_coalescing")
 def test_box_join_deals_crowded_cells_of_either_side_over_the_tasks(spark):
     def points(name, at_origin, elsewhere):
         x = f"IF(id < {at_origin}, 0D, 1D) + id * 1e-9"
         spots = spark.range(at_origin + elsewhere).selectExpr(f"id AS {name}", f"named_struct('x', {x}, 'y', 0D) AS p")
         return spots.selectExpr(name, f"{point_box('p')} AS box")
 
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        pairs = box_join(points("i", 3000, 20), points("j", 30, 2000), 0.001)
-        rows = pairs.selectExpr("i", "j", "spark_partition_id() AS task").toArrow().to_pylist()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    pairs = box_join(points("i", 3000, 20), points("j", 30, 2000), 0.001)
+    rows = pairs.selectExpr("i", "j", "spark_partition_id() AS task").toArrow().to_pylist()
     assert len(rows) == len({(row["i"], row["j"]) for row in rows}) == 3000 * 30 + 20 * 2000
     assert len({row["task"] for row in rows if row["i"] < 3000}) > 2
     assert len({row["task"] for row in rows if row["i"] >= 3000}) > 2

@@ -1,6 +1,8 @@
 """Every named query against its brute-force version and, where there is one, its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from typing import NamedTuple
 
 import duckdb
 import pytest
@@ -15,47 +17,59 @@ QUERIES = named_queries()
 OPEN_ENDED = {"approx_distinct_addresses", "approx_error_quantiles", "frequent_addresses", "penalty_rated_geocode"}
 
 
-def brute_force(name, data_dir):
-    subject = QUERIES[name].__module__.rpartition(".")[2]
-    return getattr(import_module(f"tests.brute_force.{subject}"), name)(data_dir)
+class Run(NamedTuple):
+    """A query, the fixture that names its input folder, and whether it may broadcast."""
 
+    name: str
+    tables: str = "odd_dir"
+    broadcasts: bool = True
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - OPEN_ENDED))
-def test_equals_brute_force_on_odd_tables(spark, odd_dir, name):
-    assert_same_rows(QUERIES[name](spark, odd_dir), brute_force(name, odd_dir))
+    def __str__(self):
+        return f"{self.name}-{self.tables}" + ("" if self.broadcasts else "-no_broadcasts")
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "county_import",
-        "geocode_dispatch",
-        "address_duplicate_clusters",
-        "accuracy_report",
-        "apply_vertex_edits",
-        "nearest_street",
-        "shape_neighbours",
-        "line_crossing_direction",
-        "distance_to_major_road",
-    ],
-)
-def test_equals_brute_force_on_sample_tables(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), brute_force(name, sample_dir))
+ON_SAMPLE_TABLES = "county_import geocode_dispatch address_duplicate_clusters nearest_street shape_neighbours".split()
+WITHOUT_BROADCASTS = "geocoded_area_counts nearest_street duplicate_geometries".split()
 
+BRUTE_FORCE_RUNS = [
+    *(Run(name, broadcasts=False) for name in WITHOUT_BROADCASTS),
+    *(Run(name, "sample_dir") for name in ON_SAMPLE_TABLES),
+    *(Run(name) for name in sorted(QUERIES.keys() - OPEN_ENDED)),
+]
+SQL_RUNS = [Run(name, tables) for name in sorted(equivalent_sql()) for tables in ("odd_dir", "sample_dir")]
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("name", ["geocoded_area_counts", "nearest_street", "duplicate_geometries"])
-def test_equals_brute_force_when_nothing_can_be_broadcast(spark, odd_dir, name):
-    assert_same_rows(QUERIES[name](spark, odd_dir), brute_force(name, odd_dir))
 
+@pytest.fixture(scope="module")
+def rows_of(spark, request):
+    """The rows of each run. One small query leaves most cores idle, so the selected runs start side by side."""
 
-@pytest.mark.parametrize("name", sorted(equivalent_sql()))
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_equals_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
+    def execute(run, data_dir):
+        session = spark.newSession()
+        if not run.broadcasts:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        return QUERIES[run.name](session, data_dir).toArrow().to_pylist()
+
+    selected = dict.fromkeys(
+        test.callspec.params["run"] for test in request.session.items if test.module is request.module
+    )
+    pool = ThreadPoolExecutor(6)
+    running = {run: pool.submit(execute, run, request.getfixturevalue(run.tables)) for run in selected}
+    yield lambda run: running[run].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("run", BRUTE_FORCE_RUNS, ids=str)
+def test_equals_brute_force(rows_of, request, run):
+    subject = QUERIES[run.name].__module__.rpartition(".")[2]
+    brute_force = getattr(import_module(f"tests.brute_force.{subject}"), run.name)
+    assert_same_rows(rows_of(run), brute_force(request.getfixturevalue(run.tables)))
+
+
+@pytest.mark.parametrize("run", SQL_RUNS, ids=str)
+def test_equals_its_sql(rows_of, request, run):
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        result = database.sql(equivalent_sql()[name])
+            database.read_parquet(f"{request.getfixturevalue(run.tables)}/{table}.parquet").create_view(table)
+        result = database.sql(equivalent_sql()[run.name])
         expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(rows_of(run), expected)

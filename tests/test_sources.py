@@ -62,7 +62,8 @@ def test_address_files_need_an_address_column(spark, tmp_path):
 
 def test_typed_csv_finds_columns_by_name(spark, tmp_path):
     (tmp_path / "a b+c.csv").write_text("other,Lat\nx,1.5\ny,NA\n")
-    assert read_typed_csv(spark, str(tmp_path), {"lat": "double"}).collect() == [(1.5, "a b+c.csv"), (None, "a b+c.csv")]
+    rows = read_typed_csv(spark, str(tmp_path), {"lat": "double"})
+    assert rows.collect() == [(1.5, "a b+c.csv"), (None, "a b+c.csv")]
 
 
 def test_missing_and_unreadable_sets_are_reported(spark, odd_dir, caplog):
@@ -81,5 +82,5 @@ def test_character_set_and_undeclared_attributes(spark):
     fields = [("TLID", "N", 5, 0), ("Name", "C", 9, 0), ("EXTRA", "C", 3, 0)]
     content = file_formats.dbase(fields, [(None, "Peña", "007")], encoding="utf-8")
     files = spark.createDataFrame([("tl_2020_01001_featnames.dbf", content)], "file_name string, content binary")
-    rows = Delivery(files, encoding="utf-8").rows("featnames")
-    assert rows.select("tlid", "name", "paflag", "other_attributes").collect() == [(None, "Peña", None, {"extra": "007"})]
+    rows = Delivery(files, encoding="utf-8").rows("featnames").select("tlid", "name", "paflag", "other_attributes")
+    assert rows.collect() == [(None, "Peña", None, {"extra": "007"})]
