@@ -19,8 +19,8 @@ from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.interpolation import Placement
 from curbline.geocoding.penalties import rated_candidates
 from curbline.plans.catalog import named_queries
-from curbline.sources.county_files import DEFAULT_ENCODING, read_folder
 from curbline.sources.csv_files import read_address_csv, read_typed_csv, write_csv
+from curbline.sources.file_sets import DEFAULT_ENCODING, read_folder
 from curbline.sources.tables import read_checked_table
 from curbline.streaming import deliveries
 
@@ -69,6 +69,7 @@ _ADDRESSES = _argument("addresses", "CSV file or folder with a column called add
 _LOCATIONS = _argument("locations", "CSV file or folder of known locations")
 _OUTPUT = _argument("output", "folder to write")
 _ENCODING = _argument("--encoding", "character set of the attribute files", default=DEFAULT_ENCODING)
+_MODE = _argument("--mode", "what to do with the table", choices=loading.LOAD_MODES, default="create")
 _GEOCODER = (
     _argument("--gazetteer", "folder of the stored gazetteer", required=True),
     _argument("--lexicon", "Parquet table of kind, term and standard", required=True),
@@ -135,7 +136,7 @@ def load_states(spark: SparkSession, options: Namespace) -> None:
 @_command(
     _LANDING,
     _STAGING,
-    _argument("--mode", "what to do with the table", choices=loading.LOAD_MODES, default="create"),
+    _MODE,
     _argument("--empty-shapes", "what to do with them", choices=loading.EMPTY_SHAPE_POLICIES, default="insert"),
     _ENCODING,
 )
@@ -145,6 +146,20 @@ def load_shapefiles(spark: SparkSession, options: Namespace) -> None:
     loading.load_shapefiles(delivered, options.staging, options.mode, options.empty_shapes, options.encoding)
 
 
+@_command(
+    _argument("files", "folder of shapefiles or attribute files, zipped or loose"),
+    _STAGING,
+    _argument("table", "name of the table"),
+    _MODE,
+    _ENCODING,
+)
+def load_table(spark: SparkSession, options: Namespace) -> None:
+    """Load any point, line, polygon or attribute files into a table typed by their headers."""
+    loading.load_table(
+        read_folder(spark, options.files), options.staging, options.table, options.mode, options.encoding
+    )
+
+
 @_command(_LANDING, _STAGING, _ENCODING)
 def load_attributes(spark: SparkSession, options: Namespace) -> None:
     """Append delivered street names and address ranges to their staging tables."""

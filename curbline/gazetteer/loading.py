@@ -1,5 +1,6 @@
 """Jobs that load delivered county files into staging tables or straight into a gazetteer."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,12 @@ from curbline.gazetteer.building import add_counties
 from curbline.gazetteer.model import StoredGazetteer
 from curbline.gazetteer.staging import StagedStreets
 from curbline.operators.concurrency import run_together
-from curbline.sources.county_files import DEFAULT_ENCODING, LAYER_TABLES, Delivery
+from curbline.sources.county_files import LAYER_TABLES, Delivery
+from curbline.sources.file_sets import DEFAULT_ENCODING, decode_sets, typed_table
 from curbline.sources.store import TableStore
 
+logger = logging.getLogger(__name__)
+
 EMPTY_SHAPE_POLICIES = ("insert", "skip", "abort")
 LOAD_MODES = ("create", "append", "recreate", "schema_only")
 ATTRIBUTE_LAYERS = ("featnames", "addr")
@@ -28,12 +32,8 @@ def load_shapefiles(
     ``mode``: create a table that must not exist, append to it, drop and recreate it, or create it
     without rows. ``empty_shapes``: insert them with a null line, skip them, or abort the load.
     """
-    if mode not in LOAD_MODES or empty_shapes not in EMPTY_SHAPE_POLICIES:
-        raise ValueError(f"mode must be one of {LOAD_MODES} and empty_shapes one of {EMPTY_SHAPE_POLICIES}")
-    store, table = TableStore(files.sparkSession, path), LAYER_TABLES["edges"]
-    if mode in ("create", "schema_only") and table in store:
-        raise FileExistsError(f"{path} already has a table {table}")
-
+    if empty_shapes not in EMPTY_SHAPE_POLICIES:
+        raise ValueError(f"empty_shapes must be one of {EMPTY_SHAPE_POLICIES}")
     delivery = Delivery(files, ["edges"], encoding=encoding)
     delivery.report_problems()
     edges = delivery.rows("edges")
@@ -41,9 +41,27 @@ def load_shapefiles(
         edges = edges.where("the_geom IS NOT NULL")
     elif empty_shapes == "abort" and (empty := edges.where("the_geom IS NULL").first()):
         raise ValueError(f"record {empty.record_no} of county {empty.county} has an empty shape")
+    return _store(edges, path, LAYER_TABLES["edges"], mode)
+
 
+def load_table(
+    files: DataFrame, path: str, table: str, mode: str = "create", encoding: str = DEFAULT_ENCODING
+) -> DataFrame:
+    """Load any shapefiles or attribute files into one table whose columns come from their headers."""
+    records = decode_sets(files, encoding)
+    if unreadable := records.where("problem IS NOT NULL").count():
+        logger.warning("skipped %d unreadable file sets", unreadable)
+    return _store(typed_table(records), path, table, mode)
+
+
+def _store(rows: DataFrame, path: str, table: str, mode: str) -> DataFrame:
+    store = TableStore(rows.sparkSession, path)
+    if mode not in LOAD_MODES:
+        raise ValueError(f"mode must be one of {LOAD_MODES}")
+    if mode in ("create", "schema_only") and table in store:
+        raise FileExistsError(f"{path} already has a table {table}")
     write = store.append if mode == "append" else store.replace
-    write(table, edges.limit(0) if mode == "schema_only" else edges)
+    write(table, rows.limit(0) if mode == "schema_only" else rows)
     store.publish()
     return store.read(table)
 

@@ -8,6 +8,7 @@ from curbline.geocoding.range_index import FROM, HIGH, LOW, RANGE_KEY, RANGES_PE
 from curbline.operators.frames import first_per_key, over, with_columns
 
 MATCH_COLUMNS = "street zip city state fips_county assigned tlid side prenum precision score".split()
+POINT_COLUMNS = "street_points city_points field_points number_points parity_points".split()
 
 _FEATURE_COUNT = f"size(collect_set(fid) {over(['request'])})"
 
@@ -49,13 +50,18 @@ def best_matches(pairs: DataFrame) -> DataFrame:
     A best street without a near range still competes with its earlier score, and if it wins alone
     the request has no match. An address without a number gets one edge per street and ZIP.
     """
-    with_number = scoring.score(
-        "street_points", "city_points", scoring.field_points("prenum", "state", "range_zip"), scoring.number_points()
+    pointed = with_columns(
+        pairs,
+        zip="range_zip",
+        field_points=scoring.field_points("prenum", "state", "range_zip"),
+        number_points=scoring.number_points(),
+        parity_points=scoring.parity_points(),
     )
-    rescored = with_columns(pairs, street_score="score", score=with_number, zip="range_zip")
+    rescored = with_columns(pointed, street_score="score", score=scoring.score(*POINT_COLUMNS))
     highest = f"greatest(max(score) {over(['request'])}, IF({_FEATURE_COUNT} < n_features, street_score, NULL))"
     winners = with_columns(rescored, highest=highest).where(f"highest - score <= {double(scoring.SCORE_TOLERANCE)}")
     order = ["street_distance", *MATCH_COLUMNS]
     per_edge = first_per_key(winners, ["request", "tlid"], order)
     per_street = with_columns(per_edge, street_rank=f"row_number() {over(['request', 'street', 'zip'], order)}")
-    return per_street.where("asked.has_number OR street_rank = 1").select("request", "asked.has_number", *MATCH_COLUMNS)
+    matches = per_street.where("asked.has_number OR street_rank = 1")
+    return matches.select("request", "asked.has_number", *MATCH_COLUMNS, *POINT_COLUMNS)

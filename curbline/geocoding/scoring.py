@@ -32,14 +32,18 @@ def field_points(prenum: str, state: str, zip_code: str) -> str:
 
 
 def number_points() -> str:
-    """SQL over a range match: the points for reaching the asked number, and for its side."""
-    nearness = f"""CASE
+    """SQL over a range match: the points for reaching the asked number, or for coming near it."""
+    return f"""CASE
+        WHEN NOT asked.has_number THEN 0D
         WHEN precision = 'range' THEN {double(NUMBER_WEIGHT)}
         WHEN assigned > 0 THEN {double(NUMBER_WEIGHT)} / abs(assigned - asked.number)
         ELSE 0D END"""
+
+
+def parity_points() -> str:
+    """SQL over a range match: the points for each end that is odd or even like the asked number."""
     like_ends = " + ".join(f"int(coalesce({end}, 0) % 2 = asked.number % 2)" for end in ("fromhn", "tohn"))
-    parity = f"IF(asked.number > 0 AND assigned > 0, {double(PARITY_WEIGHT / 2)} * ({like_ends}), 0D)"
-    return f"IF(asked.has_number, {nearness} + {parity}, 0D)"
+    return f"IF(asked.number > 0 AND assigned > 0, {double(PARITY_WEIGHT / 2)} * ({like_ends}), 0D)"
 
 
 def score(*points: str) -> str:

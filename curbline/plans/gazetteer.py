@@ -8,7 +8,7 @@ from curbline.gazetteer.staging import StagedStreets
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.scratch import scratch_folder
 from curbline.plans.inputs import derived_gazetteer
-from curbline.sources import county_files
+from curbline.sources import file_sets
 from curbline.sources.store import TableStore
 from curbline.sources.tables import read_checked_table, read_table
 
@@ -84,7 +84,13 @@ def attribute_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safe column names and types for the fields of every loose attribute file."""
-    return county_files.attribute_schemas(read_table(spark, data_dir, "landing_files"))
+    return file_sets.attribute_schemas(read_table(spark, data_dir, "landing_files"))
+
+
+def attribute_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the attribute files that are not county deliveries into one table, typed by their headers."""
+    files = read_table(spark, data_dir, "landing_files").where("NOT startswith(file_name, 'tl_')")
+    return loading.load_table(files, scratch_folder(spark, "staging"), "attributes").drop("parts")
 
 
 def edge_zips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,16 +59,20 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges nearest to the number of each address on its best streets."""
-    candidates, lookup = _candidates(spark, data_dir, range_index)
-    kept = ranges.nearest_ranges(scoring.best_streets(candidates), lookup)
+    candidates, index = _candidates(spark, data_dir, range_index)
+    kept = ranges.nearest_ranges(scoring.best_streets(candidates), index)
     return kept.selectExpr(_ADDRESS, *RANGE_KEY, *_FEATURE, "precision", "assigned").distinct()
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning edges of each address once house number and odd-even side count."""
-    candidates, lookup = _candidates(spark, data_dir, range_index)
-    matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), lookup))
-    return matches.selectExpr(_ADDRESS, *ranges.MATCH_COLUMNS)
+    return _matches(*_candidates(spark, data_dir, range_index)).selectExpr(_ADDRESS, *ranges.MATCH_COLUMNS)
+
+
+def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points behind the score of each winning edge, to see where an address lost some."""
+    matches = _matches(*_candidates(spark, data_dir, range_index))
+    return matches.selectExpr(_ADDRESS, "tlid", "street", *ranges.POINT_COLUMNS, "score")
 
 
 def house_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +85,11 @@ def house_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address as a house on a street, whatever else it may be, with all equally good matches."""
-    candidates, lookup, sides = _candidates(
+    candidates, index, sides = _candidates(
         spark, data_dir, range_index, lambda gazetteer: model.numbered_sides(gazetteer.range, gazetteer.edge)
     )
-    matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), lookup))
-    return results.house_results(matches, sides, Placement()).withColumnRenamed("request", "address")
+    houses = results.house_results(_matches(candidates, index), sides, Placement())
+    return houses.withColumnRenamed("request", "address")
 
 
 def geocode_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +125,7 @@ def _candidates(
 
     requests, (feature, *stored) = run_together(spark, lambda: _requests(spark, data_dir, only_corners), street_tables)
     return [streets.street_candidates(requests, feature), *stored]
+
+
+def _matches(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    return ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), index))

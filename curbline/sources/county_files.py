@@ -1,55 +1,24 @@
-"""The street files that counties deliver: ``tl_YYYY_CODE_LAYER``, zipped or as loose files.
+"""The street files that counties deliver, named ``tl_YYYY_CODE_LAYER``."""
 
-Files are rows of ``file_name`` and ``content``. Spark groups them into one set per county and
-layer, and the tasks decode the sets side by side.
-"""
-
-import io
 import logging
-import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from curbline.functions import lines
-from curbline.functions.expressions import extract, string_array
-from curbline.operators.frames import summarise
-from curbline.operators.scratch import materialize
-from curbline.operators.sizing import spread
-from curbline.sources.dbase import DbaseFile
-from curbline.sources.shapefile import read_lines
-from curbline.sources.tables import LINE, declared_types
+from curbline.functions.expressions import extract, matches, string_array
+from curbline.operators.frames import with_columns
+from curbline.sources.file_sets import DEFAULT_ENCODING, decode_sets
+from curbline.sources.tables import declared_types
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_ENCODING = "ISO-8859-1"
-
 # The staging table of each layer.
 LAYER_TABLES = {"edges": "street_edges", "featnames": "street_names", "addr": "street_ranges"}
 
-_EXTENSIONS = ("zip", "shp", "shx", "dbf")
-_FILE_NAME = rf"^(tl_\d{{4}}_([^_]+)_({'|'.join(LAYER_TABLES)}))\.({'|'.join(_EXTENSIONS)})$"
-
-# Record 0 stands for the set itself and carries its problem, if it has one.
-_RECORDS = f"""county string, layer string, record_no int, problem string, deleted boolean,
-    attributes map<string, string>, the_geom {LINE}"""
-_FIELDS = "file_name string, field_no int, raw_name string, column_name string, column_type string"
-
-_UNREADABLE = (ValueError, EOFError, RuntimeError, zipfile.BadZipFile, zlib.error)
 _LOGGED_PROBLEMS = 100
 
 
-def read_folder(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The files of a folder and its subfolders as rows of ``file_name``, ``modified_at`` and ``content``."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "modificationTime AS modified_at", "content")
-
-
 class Delivery:
     """The decoded file sets of some layers, optionally only for the listed counties."""
 
@@ -60,112 +29,57 @@ class Delivery:
         counties: Sequence[str] | None = None,
         encoding: str = DEFAULT_ENCODING,
     ):
-        self.layers, self._counties = layers, counties
-        parts = ("stem", "county", "layer", "extension")
-        named = files.selectExpr(
-            "content", *(f"{extract('file_name', _FILE_NAME, group)} AS {part}" for group, part in enumerate(parts, 1))
-        )
-        wanted = named.where(named.layer.isin(*layers))
+        self._layers, self._counties = layers, counties
+        stem = rf"^tl_\d{{4}}_([^_]+)_({'|'.join(layers)})"
+        wanted = files.where(matches("file_name", stem + r"\.\w+$"))
         if counties is not None:
-            wanted = wanted.where(wanted.county.isin(*counties))
-        contents = {kind: f"first(content) FILTER (WHERE extension = '{kind}')" for kind in _EXTENSIONS}
-        sets = summarise(spread(wanted, "stem"), ["stem", "county", "layer"], **contents)
-        schema = StructType.fromDDL(_RECORDS)
-        decode = partial(_decode_sets, encoding=encoding, schema=to_arrow_schema(schema))
-        self._records = materialize(sets.mapInArrow(decode, schema), "delivery")
+            wanted = wanted.where(f"array_contains({string_array(counties)}, {extract('file_name', stem, 1)})")
+        decoded = with_columns(
+            decode_sets(wanted, encoding), county=extract("stem", stem, 1), layer=extract("stem", stem, 2)
+        )
+        self._records = decoded.where("record_no > 0")
+        self._sets = decoded.where("record_no = 0").selectExpr(
+            "county",
+            "layer",
+            "coalesce(problem, IF(layer = 'edges' AND NOT has_shapes, 'unreadable: no shapes', NULL)) AS problem",
+        )
 
     def rows(self, layer: str) -> DataFrame:
         """The records of a layer under its staging schema, with ``county`` and ``record_no``.
 
-        Undeclared fields are kept as text in ``other_attributes``. Deleted records are skipped,
-        unless they belong to a shape. Lines lose repeated vertices, and empty ones become null.
+        Undeclared fields are kept as text in ``other_attributes``. Lines lose repeated vertices, and
+        empty ones become null. An edge drawn as several lines is an error.
         """
+        records = self._records.where(f"layer = '{layer}'")
         types = {name: kind for name, kind in declared_types(LAYER_TABLES[layer]).items() if name != "county"}
-        has_shapes = types.pop("the_geom", None) is not None
-        columns = [f"try_cast(attributes['{name}'] AS {kind}) AS {name}" for name, kind in types.items()]
-        if has_shapes:
-            columns.append(f"IF(size(the_geom) > 0, {lines.without_repeats('the_geom')}, NULL) AS the_geom")
+        columns = {name: f"try_cast(attributes['{name}'] AS {kind})" for name, kind in types.items()}
+        if "the_geom" in columns:
+            records = with_columns(records.where("parts IS NOT NULL"), line="get(parts, 0)")
+            columns["the_geom"] = f"""CASE
+                WHEN size(parts) > 1 THEN raise_error(concat(stem, ' has an edge of several lines'))
+                WHEN size(line) > 0 THEN {lines.without_repeats("line")} END"""
         others = f"map_filter(attributes, (name, value) -> NOT array_contains({string_array(types)}, name))"
-        records = self._records.where(f"layer = '{layer}' AND record_no > 0 AND ({has_shapes} OR NOT deleted)")
-        return records.selectExpr("county", "record_no", *columns, f"{others} AS other_attributes")
+        return records.selectExpr(
+            "county",
+            "record_no",
+            *(f"{sql} AS {name}" for name, sql in columns.items()),
+            f"{others} AS other_attributes",
+        )
 
     def counties_with(self, layer: str) -> DataFrame:
         """The counties whose set of this layer could be read."""
-        return self._records.where(f"layer = '{layer}' AND record_no = 0 AND problem IS NULL").select("county")
+        return self._sets.where(f"layer = '{layer}' AND problem IS NULL").select("county")
 
     def problems(self) -> DataFrame:
         """The ``county``, ``layer`` and ``problem`` of every set that is unreadable or missing."""
-        sets = self._records.where("record_no = 0").select("county", "layer", "record_no", "problem")
-        counties = sets.select("county")
+        counties = self._sets.select("county")
         if self._counties is not None:
-            counties = sets.sparkSession.sql(f"SELECT explode({string_array(self._counties)}) AS county")
-        expected = counties.distinct().selectExpr("county", f"explode({string_array(self.layers)}) AS layer")
-        found = expected.join(sets, ["county", "layer"], "left")
-        return found.selectExpr("county", "layer", "IF(record_no IS NULL, 'missing', problem) AS problem").dropna()
+            counties = counties.sparkSession.sql(f"SELECT explode({string_array(self._counties)}) AS county")
+        expected = counties.distinct().selectExpr("county", f"explode({string_array(self._layers)}) AS layer")
+        found = expected.join(with_columns(self._sets, delivered="true"), ["county", "layer"], "left")
+        return found.selectExpr("county", "layer", "IF(delivered, problem, 'missing') AS problem").dropna()
 
     def report_problems(self) -> None:
         """Log the first of :meth:`problems`."""
         for county, layer, problem in self.problems().orderBy("county", "layer").take(_LOGGED_PROBLEMS):
             logger.warning("county %s, layer %s: %s", county, layer, problem)
-
-
-def attribute_schemas(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """The safe column name and type of every field of every readable loose attribute file."""
-    schema = StructType.fromDDL(_FIELDS)
-    loose = files.where("endswith(file_name, '.dbf')").select("file_name", "content")
-    return loose.mapInArrow(partial(_describe_fields, encoding=encoding, schema=to_arrow_schema(schema)), schema)
-
-
-def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield from batch.slice(index, 1).to_pylist()
-
-
-def _describe_fields(batches: Iterator[pa.RecordBatch], encoding: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for file in _one_by_one(batches):
-        try:
-            fields = DbaseFile(file["content"], encoding).fields
-        except ValueError:
-            continue
-        rows = [{"file_name": file["file_name"], "field_no": n, **field._asdict()} for n, field in enumerate(fields)]
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _decode_sets(batches: Iterator[pa.RecordBatch], encoding: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for file_set in _one_by_one(batches):
-        status = {"county": file_set["county"], "layer": file_set["layer"], "record_no": 0, "problem": None}
-        try:
-            records = _decode_set(file_set, encoding)
-        except _UNREADABLE as error:
-            status["problem"] = f"unreadable: {error}"
-        else:
-            repeated = {name: [value] * len(records["record_no"]) for name, value in status.items()}
-            yield pa.RecordBatch.from_pydict(repeated | records, schema)
-        yield pa.RecordBatch.from_pylist([status], schema)
-
-
-def _decode_set(file_set: dict, encoding: str) -> dict:
-    needed = ("dbf", "shp", "shx") if file_set["layer"] == "edges" else ("dbf",)
-    members = file_set if file_set["zip"] is None else _unzip(file_set["zip"], needed)
-    for extension in needed:
-        if members.get(extension) is None:
-            raise ValueError(f"there is no .{extension} file")
-    table = DbaseFile(members["dbf"], encoding)
-    shapes = read_lines(members["shp"], members["shx"]) if "shp" in needed else [None] * table.n_records
-    if len(shapes) != table.n_records:
-        raise ValueError(f"there are {len(shapes)} shapes for {table.n_records} attribute records")
-    names = [field.column_name for field in table.fields]
-    values = zip(range(table.n_records), *map(table.texts, table.fields))
-    return {
-        "record_no": range(1, table.n_records + 1),
-        "deleted": table.deleted(),
-        "attributes": [dict(zip(names, texts)) for _, *texts in values],
-        "the_geom": shapes,
-    }
-
-
-def _unzip(content: bytes, extensions: Sequence[str]) -> dict[str, bytes]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        names = {name.rpartition(".")[2].lower(): name for name in reversed(archive.namelist())}
-        return {extension: archive.read(names[extension]) for extension in extensions if extension in names}

@@ -1,4 +1,4 @@
-"""Decoding of polyline shapefiles. A malformed file raises ValueError."""
+"""Decoding of the shapes in a shapefile. A malformed file raises ValueError."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,32 +6,48 @@ import pyarrow as pa
 _FILE_CODE = (9994).to_bytes(4, "big")
 _FILE_HEADER_BYTES = 100
 
-# Shape types: no shape, and polylines that are plain, with heights and with measures.
+# Shape types. Each comes plain, with heights and with measures; only x and y are read.
 _NULL_SHAPE = 0
+_POINTS = (1, 11, 21)
+_MULTIPOINTS = (8, 18, 28)
 _POLYLINES = (3, 13, 23)
+_POLYGONS = (5, 15, 25)
 
-# Where the shape type, the part and point counts, and the part list start within a record.
-_TYPE_AT, _COUNTS_AT, _PARTS_AT = 8, 44, 52
+# Within a record: where the shape type, a lone point, and the counts of any other shape start.
+_TYPE_AT, _POINT_AT, _COUNTS_AT = 8, 12, 44
 
 
-def read_lines(shp: bytes, shx: bytes) -> pa.ListArray:
-    """The x and y of the vertices of each record that the index lists; empty for a null shape."""
+def read_shapes(shp: bytes, shx: bytes) -> pa.ListArray:
+    """For each record that the index lists, its parts (lines, rings or points) as lists of vertices."""
     if not (shp.startswith(_FILE_CODE) and shx.startswith(_FILE_CODE)):
         raise ValueError("this is not a shapefile")
     words_before_record = np.frombuffer(shx, ">u4", offset=_FILE_HEADER_BYTES)[::2]
-    records = [_ordinates(shp, 2 * words) for words in words_before_record.tolist()]
-    bounds = np.cumsum([0, *(len(record) // 2 for record in records)], dtype=np.int32)
-    ordinates = np.concatenate([np.empty(0), *records])
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([ordinates[::2], ordinates[1::2]], ["x", "y"]))
+    shapes = [_parts(shp, 2 * words) for words in words_before_record.tolist()]
+    parts = [part for shape in shapes for part in shape]
+    vertices = pa.StructArray.from_arrays(list(np.concatenate([np.empty((0, 2)), *parts]).T), ["x", "y"])
+    return _nest(shapes, _nest(parts, vertices))
 
 
-def _ordinates(shp: bytes, start: int) -> np.ndarray:
-    (shape_type,) = np.frombuffer(shp, "<i4", 1, start + _TYPE_AT)
+def _nest(groups: list, items: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, groups)], dtype=np.int32), items)
+
+
+def _parts(shp: bytes, record: int) -> list[np.ndarray]:
+    def integers(offset: int, count: int) -> list[int]:
+        return np.frombuffer(shp, "<u4", count, record + offset).tolist()
+
+    def vertices(offset: int, count: int) -> np.ndarray:
+        return np.frombuffer(shp, "<f8", 2 * count, record + offset).reshape(count, 2)
+
+    (shape_type,) = integers(_TYPE_AT, 1)
     if shape_type == _NULL_SHAPE:
-        return np.empty(0)
-    if shape_type not in _POLYLINES:
-        raise ValueError(f"shape type {shape_type} is not a line")
-    n_parts, n_points = np.frombuffer(shp, "<u4", 2, start + _COUNTS_AT).tolist()
-    if n_parts > 1:
-        raise ValueError(f"an edge must be one line, not {n_parts}")
-    return np.frombuffer(shp, "<f8", 2 * n_points, start + _PARTS_AT + 4 * n_parts)
+        return []
+    if shape_type in _POINTS:
+        return [vertices(_POINT_AT, 1)]
+    if shape_type in _MULTIPOINTS:
+        return list(vertices(_COUNTS_AT + 4, *integers(_COUNTS_AT, 1))[:, None])
+    if shape_type not in _POLYLINES + _POLYGONS:
+        raise ValueError(f"shape type {shape_type} is not supported")
+    n_parts, n_points = integers(_COUNTS_AT, 2)
+    starts, points = integers(_COUNTS_AT + 8, n_parts), vertices(_COUNTS_AT + 8 + 4 * n_parts, n_points)
+    return [points[start:end] for start, end in zip(starts, [*starts[1:], n_points])]

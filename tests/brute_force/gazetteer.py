@@ -4,6 +4,8 @@ import io
 import re
 import struct
 import zipfile
+from datetime import date
+from decimal import Decimal
 from functools import cache
 from itertools import combinations
 
@@ -198,12 +200,12 @@ def _dbase(content):
     fields = [(block[:11].rstrip(b"\0"), chr(block[11]), block[16], block[17]) for block in blocks]
     stream, records = io.BytesIO(content[header_size:]), []
     for record_no in range(1, count + 1):
-        record = Row(record_no=record_no, deleted=stream.read(1) == b"*")
+        record = Row(record_no=record_no, deleted=stream.read(1) == b"*", texts=[])
         for name, kind, width, decimals in fields:
-            value = stream.read(width).decode("latin-1").strip(" ") or None
-            if value and kind == "N" and not decimals:
-                value = None if value.startswith("*") else int(value)
-            record[name.lower().decode("latin-1")] = value
+            text = stream.read(width).decode("latin-1").strip(" ")
+            text = None if not text or kind in "NF" and text.startswith("*") else text
+            record.texts.append(text)
+            record[name.lower().decode("latin-1")] = int(text) if text and kind == "N" and not decimals else text
         records.append(record)
     return fields, records
 
@@ -282,3 +284,23 @@ def attribute_schemas(data_dir):
                 column_name=names[-1],
                 column_type=sql_type,
             )
+
+
+def _date(text):
+    return None if text == "00000000" else date.fromisoformat(text)
+
+
+def attribute_table_load(data_dir):
+    files = [file for file in table(data_dir, "landing_files") if not file.file_name.startswith("tl_")]
+    schemas = group(attribute_schemas(data_dir), "file_name")
+    columns = {field.column_name for file in files for field in schemas.get(file.file_name, [])}
+    readers = {"string": str, "double": float, "decimal": Decimal, "date": _date}
+    readers["boolean"] = {"T": True, "Y": True, "F": False, "N": False}.get
+    for file in files:
+        for record in _dbase(file.content)[1] if file.file_name in schemas else []:
+            values = {
+                field.column_name: text and readers.get(field.column_type.partition("(")[0], int)(text)
+                for field, text in zip(schemas[file.file_name], record.texts)
+            }
+            if not record.deleted:
+                yield Row(dict.fromkeys(columns) | values, stem=file.file_name[:-4], record_no=record.record_no)

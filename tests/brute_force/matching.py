@@ -11,6 +11,7 @@ from tests.brute_force.tables import Row, distinct, group, least_per, nulls_firs
 from tests.brute_force.words import ascii_lower, phonetic_key, spelling_distance
 
 RANGE = "tlid side fromhn tohn prenum range_zip"
+POINTS = "street_points city_points field_points"
 MATCH = "street zip city state fips_county assigned tlid side prenum precision score"
 
 
@@ -142,19 +143,19 @@ class Search:
             pair["assigned"] = n if inside else pair.fromhn if abs(start - n) < abs(end - n) else pair.tohn
         return sorted(pairs, key=nulls_first(f"gap {RANGE} {FEATURE}"))[: 4 * len(features)]
 
-    def number_points(self, pair):
-        if not self.asked.number:
-            return 0
+    def rescored(self, pair):
         n, assigned = self.number, pair.assigned or 0
-        points = 2 if pair.precision == "range" else 2 / abs(assigned - n) if assigned else 0
-        return points + 0.625 * sum((end or 0) % 2 == n % 2 for end in (pair.fromhn, pair.tohn) if n and assigned)
+        nearness = 2 if pair.precision == "range" else 2 / abs(assigned - n) if assigned else 0
+        number = float(nearness if self.asked.number else 0)
+        parity = 0.625 * sum((end or 0) % 2 == n % 2 for end in (pair.fromhn, pair.tohn) if n and assigned)
+        return self.scored(Row(pair, number_points=number, parity_points=parity), number + parity)
 
     @cached_property
     def matches(self):
         pairs, rows = group(self.range_matches, FEATURE), []
         for street in self.best_streets:
             ranged = [Row(street | pair, zip=pair.range_zip) for pair in pairs.get(street.values_of(FEATURE), [])]
-            rows += [self.scored(row, self.number_points(row)) for row in ranged] or [street]
+            rows += [self.rescored(row) for row in ranged] or [street]
         rows = least_per([row for row in best(rows) if "tlid" in row], "tlid", f"street_distance {MATCH}")
         return rows if self.asked.number else least_per(rows, "street zip", f"street_distance {MATCH}")
 
@@ -219,9 +220,10 @@ def _step(name, columns):
 place_candidates = _step("places", "zip city state priority found_by city_distance")
 street_terms = _step("street_terms", None)
 street_candidates = _step("candidates", f"{FEATURE} city state widened street_distance city_distance")
-candidate_scores = _step("best_streets", f"{FEATURE} city state street_points city_points field_points score")
+candidate_scores = _step("best_streets", f"{FEATURE} city state {POINTS} score")
 range_matches = _step("range_matches", f"{RANGE} {FEATURE} precision assigned")
 best_matches = _step("matches", MATCH)
+score_components = _step("matches", f"tlid street {POINTS} number_points parity_points score")
 geocode_address = _step("houses", None)
 geocode_place = _step("centres", None)
 geocode_intersection = _step("corners", None)

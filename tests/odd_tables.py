@@ -314,7 +314,10 @@ def _landing_files(edges, names, ranges):
 
     fields = [("GID", "N", 4, 0), ("gid", "N", 5, 0), ("_A", "F", 10, 0), ("AÑO", "N", 19, 0), ("Label", "C", 9, 0)]
     fields += [("LABEL", "L", 1, 0), ("label__5", "D", 8, 0), ("XMIN", "F", 18, 6), ("XMAX", "N", 19, 2)]
-    files["parcels.dbf"] = file_formats.dbase(fields, [])
+    parcel = (-12, 40000, "7", 10**19 - 1, "007 Peña", "T", "20240229", "-0.125", "1234.50")
+    files["parcels.dbf"] = file_formats.dbase(fields, [parcel, parcel, [None] * len(fields)], deleted=[1])
+    files["lots.dbf"] = file_formats.dbase([("GID", "N", 9, 0)], [(123456789,)])
+    files["no_records.dbf"] = file_formats.dbase(fields[:1], [])
     files["cut_off.dbf"] = files["parcels.dbf"][:70]
     files["timings.jsonl"] = b"""{"state": "AV", "container": "atlas", "build_time": 2, "run_time": 0.5}\r
 {"container": "atlas", "build_time": "3", "run_time": 1e2, "more": [{}]}

@@ -1,9 +1,12 @@
 """Stores, CSV files and delivered county files."""
 
+import struct
+
 import pytest
 
 from curbline.sources.county_files import Delivery
 from curbline.sources.csv_files import read_address_csv, read_csv, read_typed_csv, write_csv
+from curbline.sources.file_sets import decode_sets, typed_table
 from curbline.sources.store import TableStore
 from curbline.sources.tables import read_checked_table, read_table
 from tests import file_formats
@@ -84,3 +87,24 @@ def test_character_set_and_undeclared_attributes(spark):
     files = spark.createDataFrame([("tl_2020_01001_featnames.dbf", content)], "file_name string, content binary")
     rows = Delivery(files, encoding="utf-8").rows("featnames").select("tlid", "name", "paflag", "other_attributes")
     assert rows.collect() == [(None, "Peña", None, {"extra": "007"})]
+
+
+def test_any_shapefile_becomes_a_typed_table(spark):
+    shell, hole = [(0, 0), (0, 4), (4, 0), (0, 0)], [(1, 1), (2, 1), (1, 2), (1, 1)]
+    bodies = {
+        "lakes": [file_formats.shape_record([shell, hole], shape_type=5), file_formats.shape_record([])],
+        "wells": [struct.pack("<i2d", 1, 5, 6), struct.pack("<i32xi4d", 8, 2, 1, 2, 3, 4)],
+    }
+    files = []
+    for (stem, shapes), kind in zip(bodies.items(), "NC"):
+        shp, shx = file_formats.shapefile(shapes)
+        dbf = file_formats.dbase([("CODE", kind, 3, 0), ("STEM", "N", 3, 0)], [("07", 1), (None, 2)], deleted=[0])
+        files.append((f"{stem}.zip", file_formats.archive({"a.SHP": shp, "a.shx": shx, "a.dbf": dbf, "a.prj": b""})))
+    table = typed_table(decode_sets(spark.createDataFrame(files, "file_name string, content binary")))
+    assert table.columns == ["stem", "record_no", "parts", "code", "__stem"]
+    assert sorted(table.collect()) == [
+        ("lakes", 1, [shell, hole], "07", 1),
+        ("lakes", 2, [], None, 2),
+        ("wells", 1, [[(5, 6)]], "07", 1),
+        ("wells", 2, [[(1, 2)], [(3, 4)]], None, 2),
+    ]
