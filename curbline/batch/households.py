@@ -16,11 +16,13 @@ from curbline.operators.sizing import spread
 CHARS_PER_EDIT = 5
 
 # Up to this many spellings of a house are compared directly; more must first share a fragment.
-_FEW_SPELLINGS = 16
+_FEW_SPELLINGS = 32
 
 # Up to this length a text has room only for fragments of two characters rather than three.
 _SHORT_TEXT = 10
 
+_SPELLING = ["house", "spelling"]
+
 
 def cluster_spellings(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Cluster the cleaned texts that have a number and a ZIP.
@@ -36,18 +38,24 @@ def cluster_spellings(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
         spelling=f"left(rest, {COMPARED_BYTES})",
     )
     texts = materialize(housed.where("house IS NOT NULL").select("cleaned", "n_rows", "house", "spelling"), "texts")
-    spellings = summarise(texts, ["house", "spelling"], n_rows="sum(n_rows)")
+    spellings = summarise(texts, _SPELLING, first_text="min(cleaned)", n_texts="count(*)", n_rows="sum(n_rows)")
     spellings = materialize(with_columns(spellings, node="monotonically_increasing_id()"), "spellings")
 
-    nodes = spellings.drop("n_rows").join(connected_components(_links(spellings)), "node", "left")
-    members = texts.join(nodes, ["house", "spelling"]).selectExpr(
-        "cleaned", "n_rows", "coalesce(component, node) AS component"
+    labels = materialize(connected_components(_links(spellings)), "labels")
+    totals = summarise(
+        spellings.join(labels, "node"),
+        ["component"],
+        name="min(first_text)",
+        all_texts="sum(n_texts)",
+        all_rows="sum(n_rows)",
     )
-    members = materialize(members, "members")
-    clusters = summarise(
-        members, ["component"], cluster="min(cleaned)", cluster_texts="count(*)", cluster_rows="sum(n_rows)"
+    clustered = spellings.join(labels.join(totals, "component"), "node", "left")
+    return clustered.join(texts.drop("n_rows"), _SPELLING).selectExpr(
+        "cleaned",
+        "coalesce(name, first_text) AS cluster",
+        "coalesce(all_texts, n_texts) AS cluster_texts",
+        "coalesce(all_rows, n_rows) AS cluster_rows",
     )
-    return members.join(clusters, "component").drop("component", "n_rows")
 
 
 def _links(spellings: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 import re
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.standard import standard_address
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.numbering import number_rows
-from curbline.operators.scratch import materialize
+from curbline.operators.scratch import materialize, short_lived_scratch
 from curbline.sources.csv_files import read_address_csv_leniently, write_csv
 from curbline.sources.filesystem import Folder
 
@@ -36,8 +37,8 @@ def with_status(rows: DataFrame, geocoder: Geocoder, failed: str = "false") -> D
     standard = {"rating": "int(rint(100 * (1 - score)))", **standard_address(geocoder.lexicon)}
     status = f"""CASE WHEN {failed} THEN 'error' WHEN lat IS NOT NULL AND lon IS NOT NULL THEN 'success'
         WHEN {is_blank("address")} THEN 'empty' ELSE 'no_results' END"""
-    judged = with_columns(with_matches(make_room(rows, ["status"]), geocoder, standard), status=status)
-    return with_columns(judged, **{name: f"IF(status = 'success', {name}, NULL)" for name in standard})
+    rated = with_columns(with_matches(make_room(rows, ["status"]), geocoder, standard), status=status)
+    return with_columns(rated, **{name: f"IF(status = 'success', {name}, NULL)" for name in standard})
 
 
 def geocode_in_chunks(
@@ -61,28 +62,36 @@ def geocode_in_chunks(
     starts = range(max(finished) + 1, total + 1, chunk_rows) if finished else range(1, max(total, 1) + 1, chunk_rows)
     for first in starts:
         last = min(first + chunk_rows - 1, total)
-        chunk = numbered.where(f"_row BETWEEN {first} AND {last}")
-        geocoded = with_status(chunk, geocoder, failed="_malformed IS NOT NULL").drop("_row", "_malformed")
-        output.publish(f"rows-{first:012d}-{last:012d}", lambda path, rows=geocoded: write_csv(rows, path))
+        _append_chunk(
+            numbered.where(f"_row BETWEEN {first} AND {last}"), geocoder, output, f"rows-{first:012d}-{last:012d}"
+        )
         logger.info("geocoded %d of %d rows", last, total)
     return output.path
 
 
-def run_report(rows: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """Geocode rows and report the count of each status per ``file_name``, with the run's speed."""
-    started = time.perf_counter()
-    counts = summarise(
-        with_status(rows.select("file_name", "address"), geocoder),
-        ["file_name"],
+@short_lived_scratch()
+def _append_chunk(chunk: DataFrame, geocoder: Geocoder, output: Folder, name: str) -> None:
+    geocoded = with_status(chunk, geocoder, failed="_malformed IS NOT NULL").drop("_row", "_malformed")
+    output.publish(name, partial(write_csv, geocoded))
+
+
+def count_statuses(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows of each status, the failures and the success rate, overall or by ``keys``."""
+    return summarise(
+        rows,
+        keys,
         n_total="count(*)",
         **{f"n_{status}": f"count_if(status = '{status}')" for status in STATUSES},
+        n_failed="count_if(status != 'success')",
+        success_percent="try_divide(100 * count_if(status = 'success'), count(*))",
     )
-    counts = materialize(counts, "statuses")
+
+
+def run_report(rows: DataFrame, geocoder: Geocoder) -> DataFrame:
+    """Geocode rows and report :func:`count_statuses` per ``file_name``, with the run's speed."""
+    started = time.perf_counter()
+    statuses = with_status(rows.select("file_name", "address"), geocoder)
+    counts = materialize(count_statuses(statuses, "file_name"), "statuses")
     seconds = time.perf_counter() - started
     (n_rows,) = counts.selectExpr("sum(n_total)").first()
-    return with_columns(
-        counts,
-        n_failed="n_total - n_success",
-        success_percent="100 * n_success / n_total",
-        seconds_per_address=double(seconds / (n_rows or 1)),
-    )
+    return with_columns(counts, seconds_per_address=double(seconds / (n_rows or 1)))

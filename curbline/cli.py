@@ -11,6 +11,7 @@ from curbline.batch import files, status
 from curbline.batch.cache import ResultCache
 from curbline.evaluation import confidence, errors, regression, sample, timings
 from curbline.functions.lexicon import Lexicon
+from curbline.functions.us_lexicon import us_lexicon
 from curbline.gazetteer import building, loading, maintenance, states
 from curbline.gazetteer.model import StoredGazetteer
 from curbline.gazetteer.staging import StagedStreets
@@ -72,13 +73,13 @@ _ENCODING = _argument("--encoding", "character set of the attribute files", defa
 _MODE = _argument("--mode", "what to do with the table", choices=loading.LOAD_MODES, default="create")
 _GEOCODER = (
     _argument("--gazetteer", "folder of the stored gazetteer", required=True),
-    _argument("--lexicon", "Parquet table of kind, term and standard", required=True),
+    _argument("--lexicon", "Parquet table of kind, term and standard; a small US lexicon by default"),
     _argument("--exact-longitude", "place houses exactly beside their street's line", action="store_true"),
 )
 
 
 def _geocoder(spark: SparkSession, options: Namespace) -> Geocoder:
-    lexicon = Lexicon.from_table(spark.read.parquet(options.lexicon))
+    lexicon = Lexicon.from_table(spark.read.parquet(options.lexicon)) if options.lexicon else us_lexicon()
     placement = Placement(shorten_longitude=not options.exact_longitude)
     return Geocoder(StoredGazetteer(spark, options.gazetteer), lexicon, placement)
 
@@ -188,7 +189,8 @@ def geocode(spark: SparkSession, options: Namespace) -> None:
 )
 def geocode_chunks(spark: SparkSession, options: Namespace) -> None:
     """Give every row a status and a standardised address, in restartable chunks."""
-    status.geocode_in_chunks(options.addresses, options.output, _geocoder(spark, options), options.chunk_rows)
+    output = status.geocode_in_chunks(options.addresses, options.output, _geocoder(spark, options), options.chunk_rows)
+    status.count_statuses(read_address_csv(spark, output)).show()
 
 
 @_command(
@@ -252,6 +254,14 @@ def train_confidence(spark: SparkSession, options: Namespace) -> None:
     confidence.ConfidenceModel.train(confidence.label_sample(rows, _geocoder(spark, options)), options.output)
 
 
+@_command(_ADDRESSES, _argument("model", "folder of the stored confidence model"), _OUTPUT, *_GEOCODER)
+def score_confidence(spark: SparkSession, options: Namespace) -> None:
+    """Write every row back as CSV with its position and the probability that this is close."""
+    model = confidence.ConfidenceModel.load(spark, options.model)
+    described = confidence.describe_geocodes(read_address_csv(spark, options.addresses), _geocoder(spark, options))
+    write_csv(model.predict(described), options.output)
+
+
 @_command(_argument("runs", "folder of CONTAINER-...-STATE.csv files"), _OUTPUT)
 def report_errors(spark: SparkSession, options: Namespace) -> None:
     """Write the distances and mean errors of earlier geocoder runs."""

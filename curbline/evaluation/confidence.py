@@ -7,6 +7,7 @@ per cell, so one aggregation trains it, and the same rows always give the same m
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.batch.rows import make_room
 from curbline.evaluation.errors import with_distance
 from curbline.evaluation.regression import CLOSE_METERS
 from curbline.functions.text import leading_number
@@ -45,7 +46,7 @@ def describe_geocodes(rows: DataFrame, geocoder: Geocoder) -> DataFrame:
     )
     described = with_columns(results.where("result_no = 1").join(asked, "request"), **_TRAITS)
     lookup = materialize(described.selectExpr("request AS address", "lat", "lon", *_TRAITS), "traits")
-    return attach(rows, lookup, "address")
+    return attach(make_room(rows, ["lat", "lon", "fold", "probability", *_TRAITS]), lookup, "address")
 
 
 def label_sample(sample: DataFrame, geocoder: Geocoder) -> DataFrame:
@@ -74,10 +75,10 @@ class ConfidenceModel:
         return cls(spark.read.parquet(path))
 
     def predict(self, described: DataFrame) -> DataFrame:
-        """Add a ``probability`` to new rows from :func:`describe_geocodes`; null without a result."""
+        """Replace the traits of new rows from :func:`describe_geocodes` by a ``probability``; null without a result."""
         unseen = with_columns(described, fold=str(_UNSEEN_FOLD))
         cells = unseen.where("precision IS NOT NULL").selectExpr(*_TRAITS, "fold", "0L AS n", "0L AS n_close")
-        return _estimate(unseen, self._counts.unionByName(cells.distinct())).drop("fold")
+        return _estimate(unseen, self._counts.unionByName(cells.distinct())).drop("fold", *_TRAITS)
 
     def cross_predict(self, labelled: DataFrame) -> DataFrame:
         """Add to each training row the ``probability`` learned from the other folds alone."""

@@ -9,7 +9,7 @@ from curbline.functions import lines
 from curbline.gazetteer import conversion
 from curbline.gazetteer.staging import StagedStreets
 from curbline.operators.frames import summarise, with_columns, with_costly_columns
-from curbline.operators.scratch import materialize
+from curbline.operators.scratch import lasting_scratch, materialize
 from curbline.sources.store import TableStore
 
 TABLES = ("place", "edge", "feature", "feature_edge", "range")
@@ -47,18 +47,21 @@ class DerivedGazetteer:
         self.range = conversion.house_ranges(staged.ranges)
 
     @cached_property
+    @lasting_scratch()
     def edge(self) -> DataFrame:
         """The packed lines."""
         named_edges = conversion.named_edges(self._staged.edges, self._staged.ranges)
         return materialize(conversion.packed_edges(named_edges), "edge")
 
     @cached_property
+    @lasting_scratch()
     def feature(self) -> DataFrame:
         """The features, whose ids have gaps."""
         numbered = with_columns(conversion.features(self._named), fid="monotonically_increasing_id()")
         return materialize(numbered, "feature")
 
     @cached_property
+    @lasting_scratch()
     def feature_edge(self) -> DataFrame:
         """The links of features to edges."""
         return materialize(conversion.feature_edges(self._named, self.feature), "links")

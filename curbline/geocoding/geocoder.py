@@ -17,7 +17,7 @@ from curbline.geocoding.streets import street_candidates
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import first_per_key, over, with_costly_columns
 from curbline.operators.lookups import as_lookup
-from curbline.operators.scratch import materialize, materialize_together
+from curbline.operators.scratch import lasting_scratch, materialize, materialize_together
 
 
 def distinct_addresses(rows: DataFrame) -> DataFrame:
@@ -104,6 +104,7 @@ class Geocoder:
         return on_streets.unionByName(results.place_results(remaining, primary), allowMissingColumns=True)
 
     @cached_property
+    @lasting_scratch()
     def _lookups(self) -> StreetLookups:
         gazetteer = self.gazetteer
         # A derived gazetteer converts these two on first use, and neither needs the other.

@@ -61,7 +61,7 @@ def join_near_ranges(streets: DataFrame, index: DataFrame) -> DataFrame:
     """Pair each street with all its ranges that can be among the nearest, given ``n_features`` streets."""
     resolutions = index.where("resolution > 0").select("fid", "resolution").distinct()
     probes = with_columns(
-        streets.join(as_lookup(resolutions), "fid", "left"),
+        streets.join(resolutions, "fid", "left"),
         tier=" + ".join(f"int(n_features > {tier})" for tier in _TIERS),
         block=f"IF(resolution > 0 AND n_features <= {_TIERS[-1]}, {_block('asked.number')}, 0)",
     )

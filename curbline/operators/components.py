@@ -6,6 +6,7 @@ how the graph shrinks, not on the length of its paths.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     passes = []
     links = materialize(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), "links")
     while True:
-        tasks = max(-(-links.count() // links_per_task), 1 if passes else cores)
+        tasks = max(ceil(links.count() / links_per_task), 1 if passes else cores)
         local = materialize(_deal(links, tasks, len(passes)).mapInArrow(_contract, "node long, root long"), "roots")
         if tasks == 1:
             break

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Run the jobs in the caller's job group and return their results once all have ended."""
+    """Run the jobs in the caller's context and job group, and return their results once all have ended."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -10,7 +10,7 @@ from curbline.functions.planar import EPSILON
 from curbline.operators.frames import first_per_key, least_with_ties, over, summarise, with_columns
 from curbline.operators.grid import box_join
 from curbline.operators.lookups import as_lookup
-from curbline.operators.scratch import materialize
+from curbline.operators.scratch import materialize, scratch_folder
 
 # The pyramid has leaf cells of about 0.001 degrees. Each level above merges 16 by 16 cells, and
 # the top one is a single cell of 1024 degrees, which holds every coordinate.
@@ -39,7 +39,7 @@ def nearest_segments(
     nearby = box_join(boxed, with_columns(points, box=planar.point_box("point")), usual_reach)
     settled = materialize(_closest(nearby, tie_order).where(f"distance <= {double(usual_reach)}"), "nearest")
     remote = materialize(points.join(settled, "point", "left_anti"), "remote")
-    if remote.isEmpty():
+    if remote.isEmpty() or segments.isEmpty():
         return settled
     return settled.unionByName(_closest(_descend(remote, boxed), tie_order).select(*settled.columns))
 
@@ -52,13 +52,10 @@ def _closest(pairs: DataFrame, tie_order: Sequence[str]) -> DataFrame:
 def _descend(points: DataFrame, segments: DataFrame) -> DataFrame:
     """Pair each point with the segments of the leaf cells that may hold its nearest one."""
     segments = with_columns(segments, **_cell_of("a", 0))
-    pyramid = materialize(_pyramid(segments), "pyramid")
     frontier = with_columns(points, bound="double('inf')", **_cell_of("point", _TOP_LEVEL))
     within_bound = f"{_least_distance('point', 'box')} <= bound + {_SLACK}"
-    for level in reversed(range(_TOP_LEVEL)):
-        children = pyramid.where(f"level = {level}").selectExpr(
-            *(f"shiftright(child_{axis}, {_LEVEL_BITS}) AS cell_{axis}" for axis in "xy"), "child_x", "child_y", "box"
-        )
+    for level in reversed(_pyramid(segments)):
+        children = level.selectExpr("*", *(f"shiftright(child_{axis}, {_LEVEL_BITS}) AS cell_{axis}" for axis in "xy"))
         frontier = (
             frontier.join(as_lookup(children), ["cell_x", "cell_y"])
             .where(within_bound)
@@ -80,13 +77,20 @@ def _cell_of(point: str, level: int) -> dict[str, str]:
     return {f"cell_{axis}": f"floor(({point}.{axis} - ({_ORIGIN})) / {width})" for axis in "xy"}
 
 
-def _pyramid(segments: DataFrame) -> DataFrame:
-    """For every occupied cell of every level, the box around the segments that start in it."""
+def _pyramid(segments: DataFrame) -> list[DataFrame]:
+    """From the leaves up, the occupied cells of each level with the box around the segments that start there.
+
+    The levels are stored apart, so that the small upper ones, which every point passes, can be broadcast.
+    """
     leaves = summarise(segments, ["cell_x", "cell_y"], box=planar.enclosing_box("box"))
     ancestors = leaves.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL - 1})) AS level").selectExpr(
         "level", "box", *(f"shiftright(cell_{axis}, level * {_LEVEL_BITS}) AS child_{axis}" for axis in "xy")
     )
-    return summarise(ancestors, ["level", "child_x", "child_y"], box=planar.enclosing_box("box"))
+    cells = summarise(ancestors, ["level", "child_x", "child_y"], box=planar.enclosing_box("box"))
+    folder = scratch_folder(cells.sparkSession, "pyramid")
+    cells.write.mode("append").partitionBy("level").parquet(folder)
+    reader = cells.sparkSession.read.schema(cells.drop("level").schema)
+    return [reader.parquet(f"{folder}/level={level}") for level in range(_TOP_LEVEL)]
 
 
 def _least_distance(point: str, box: str) -> str:

@@ -1,13 +1,17 @@
 """Intermediate tables in the cluster's shared checkpoint folder, which outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.operators.concurrency import run_together
-from curbline.sources.filesystem import Folder
+from curbline.sources.filesystem import TemporaryFolder
+
+_SHORT_LIVED: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,12 +29,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a folder on shared storage that is removed when the application ends."""
-    folder = Folder(spark, f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    """Create a folder on shared storage that is removed, at the latest, when the application ends."""
+    folder = TemporaryFolder(spark, checkpoint_root(spark), purpose)
+    if (short_lived := _SHORT_LIVED.get()) is not None:
+        short_lived.append(folder)
     return folder.path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made within the block, so that a long run holds only one step's worth."""
+    folders = []
+    outer = _SHORT_LIVED.set(folders)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+@contextmanager
+def lasting_scratch() -> Iterator[None]:
+    """Keep the scratch folders made within the block, even inside :func:`short_lived_scratch`."""
+    outer = _SHORT_LIVED.set(None)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame and read it back: its lineage is cut and its size becomes known."""
     spark = frame.sparkSession

@@ -3,10 +3,12 @@
 The graph is cut into blocks of nearby links, and a task runs Dijkstra's algorithm within a block.
 Blocks then trade the distances of the nodes they share, and those that learned of a shorter way run
 again. The number of passes is the number of block borders on a path, not its number of links.
+If paths keep crossing borders, neighbouring blocks are merged for as long as they fit a task.
 """
 
 import heapq
 from collections import defaultdict
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +16,11 @@ from pyspark.sql import DataFrame
 from curbline.operators.frames import over, summarise, with_columns
 from curbline.operators.scratch import materialize, scratch_folder
 
-LINKS_PER_BLOCK = 250_000
+LINKS_PER_BLOCK = 125_000
+
+# After so many passes, blocks start to merge, up to so many times the usual size.
+_PATIENT_PASSES = 3
+_MOST_GROWTH = 8
 
 _REACHED = "block int, node long, distance double"
 
@@ -27,7 +33,8 @@ def distances_from_sources(links: DataFrame, sources: DataFrame, links_per_block
     """
     spark = links.sparkSession
     links = materialize(links.select("a", "b", "length", "locality"), "links")
-    blocks = max(-(-links.count() // links_per_block), spark.sparkContext.defaultParallelism)
+    n_links = links.count()
+    blocks = max(ceil(n_links / links_per_block), spark.sparkContext.defaultParallelism)
     cut = links.repartitionByRange(blocks, "locality", "a", "b")
     links = materialize(cut.selectExpr("spark_partition_id() AS block", "a", "b", "length"), "blocks")
     members = links.selectExpr("block", "explode(array(a, b)) AS node")
@@ -41,7 +48,11 @@ def distances_from_sources(links: DataFrame, sources: DataFrame, links_per_block
         pass_no += 1
         searched.write.parquet(f"{reached_folder}/{pass_no}")
         reached = spark.read.schema(_REACHED).parquet(f"{reached_folder}/{pass_no}")
-        ports = materialize(_trade(ports, reached), "ports")
+        ports = _trade(ports, reached)
+        if pass_no >= _PATIENT_PASSES and blocks > 1 and 2 * n_links / blocks <= _MOST_GROWTH * links_per_block:
+            blocks /= 2
+            links, ports = (with_columns(frame, block="shiftright(block, 1)") for frame in (links, ports))
+        ports = materialize(ports, "ports")
 
     reached = spark.read.schema(_REACHED).option("recursiveFileLookup", True).parquet(reached_folder)
     return summarise(reached.unionByName(members, allowMissingColumns=True), ["node"], distance="min(distance)")

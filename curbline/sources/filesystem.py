@@ -26,13 +26,6 @@ class Folder:
         """Whether there is an entry of this name."""
         return self._files.exists(self._as_path(self._root, name))
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, for the lifetime of this application."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._root)
-        self._files.deleteOnExit(self._root)
-
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a hidden path, then give it its name, so it is never seen half done."""
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
@@ -59,3 +52,17 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under ``parent`` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder ahead of time."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -13,7 +13,7 @@ from curbline.batch.rows import with_matches
 from curbline.batch.status import with_status
 from curbline.geocoding.geocoder import Geocoder
 from curbline.operators.frames import summarise, with_columns
-from curbline.operators.scratch import materialize
+from curbline.operators.scratch import materialize, short_lived_scratch
 from curbline.sources.csv_files import READ_OPTIONS
 from curbline.sources.filesystem import Folder
 
@@ -64,6 +64,7 @@ def read_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 def _publish_each(arrivals: DataFrame, output_dir: str, process: Callable[[DataFrame], DataFrame]) -> None:
     output = Folder(arrivals.sparkSession, output_dir)
 
+    @short_lived_scratch()
     def deliver(rows: DataFrame, delivery_no: int) -> None:
         name = f"{_DELIVERY_PREFIX}{delivery_no:010d}"
         if not output.contains(name):

@@ -3,15 +3,23 @@
 import random
 from collections import Counter
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import pytest
 
 from curbline.functions.planar import point_box
 from curbline.operators.components import connected_components
+from curbline.operators.concurrency import run_together
 from curbline.operators.grid import box_join, choose_grids
 from curbline.operators.lookups import attach
 from curbline.operators.numbering import number_rows, running_total
-from curbline.operators.scratch import checkpoint_root, materialize
+from curbline.operators.scratch import (
+    checkpoint_root,
+    lasting_scratch,
+    materialize,
+    scratch_folder,
+    short_lived_scratch,
+)
 from curbline.operators.shortest_paths import distances_from_sources
 from tests.brute_force.tables import flood_fill
 
@@ -25,6 +33,19 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(root in path for path in files)
 
 
+def test_short_lived_scratch_removes_only_its_own_folders(spark):
+    def new_folder():
+        return Path(scratch_folder(spark, "test").removeprefix("file:"))
+
+    before = new_folder()
+    with short_lived_scratch():
+        made = [new_folder(), *run_together(spark, new_folder)]
+        with lasting_scratch():
+            lasting = new_folder()
+        assert all(folder.is_dir() for folder in made)
+    assert before.is_dir() and lasting.is_dir() and not any(folder.exists() for folder in made)
+
+
 @pytest.mark.usefixtures("without_coalescing")
 def test_numbering_and_running_totals_span_partitions(spark):
     values = spark.range(500).selectExpr("id * 7 % 500 AS value")
@@ -110,3 +131,12 @@ def test_shortest_paths_take_long_detours_through_other_blocks(spark):
     )
     distances = dict(distances_from_sources(links, spark.createDataFrame([(0,)], "node long")).collect())
     assert distances == {node: min(node, 350.5 - node) for node in range(201)} | {300: None, 301: None}
+
+
+def test_shortest_paths_end_soon_even_without_locality(spark):
+    rng = random.Random(10)
+    nodes = rng.sample(range(2000), 2000)
+    chain = [(a, b, 0.5, rng.randrange(100)) for a, b in pairwise(nodes)]
+    links = spark.createDataFrame(chain, "a long, b long, length double, locality long")
+    distances = distances_from_sources(links, spark.createDataFrame([nodes[:1]], "node long"))
+    assert dict(distances.collect()) == {node: steps / 2 for steps, node in enumerate(nodes)}
