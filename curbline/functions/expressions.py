@@ -50,12 +50,6 @@ def let(body: str, /, **bindings: str) -> str:
     return body
 
 
-def to_decimals(value: str, decimals: int) -> str:
-    """A double rounded to so many decimals, without the detour through text that ``round`` takes."""
-    scale = double(10**decimals)
-    return f"(floor({value} * {scale} + 0.5D) / {scale})"
-
-
 def matches(text: str, pattern: str) -> str:
     """Whether ``text`` contains a match of the regular expression."""
     return f"regexp_like({text}, {regex(pattern)})"

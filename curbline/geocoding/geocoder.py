@@ -73,8 +73,15 @@ class Geocoder:
         return self._first(places.text_addresses(texts, self.lexicon))
 
     def first_form_results(self, forms: DataFrame) -> DataFrame:
-        """The first result, if there is any, for the one row of form fields of each ``request``."""
-        return self._first(places.form_addresses(forms, self.lexicon))
+        """The first result, if there is any, for the one row of form fields of each ``request``.
+
+        A row that has a free-text ``address`` is geocoded by that instead.
+        """
+        if "address" not in forms.columns:
+            return self._first(places.form_addresses(forms, self.lexicon))
+        texts = forms.where("address IS NOT NULL").selectExpr("request", f"{clean_address('address')} AS cleaned")
+        by_fields = places.form_addresses(forms.where("address IS NULL"), self.lexicon)
+        return self._first(by_fields.union(places.text_addresses(texts, self.lexicon)))
 
     def prepare(self, addresses: DataFrame) -> tuple[DataFrame, StreetLookups]:
         """The search requests of parsed addresses, and the lookups to match them against."""
@@ -91,11 +98,15 @@ class Geocoder:
     def _results(self, addresses: DataFrame, canonical: bool = False) -> DataFrame:
         requests, lookups = self.prepare(addresses)
         candidates = materialize(street_candidates(requests.where("NOT is_po_box"), self.gazetteer.feature), "streets")
-        matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), lookups.ranges))
-        at_houses, at_corners = materialize_together(
-            houses=results.house_results(matches, lookups.sides, self.placement).drop("tlid"),
-            corners=results.corner_results(candidates.where("is_corner"), lookups.ends),
-        )
+
+        def find_houses() -> DataFrame:
+            matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), lookups.ranges))
+            return materialize(results.house_results(matches, lookups.sides, self.placement).drop("tlid"), "houses")
+
+        def find_corners() -> DataFrame:
+            return materialize(results.corner_results(candidates.where("is_corner"), lookups.ends), "corners")
+
+        at_houses, at_corners = run_together(self.spark, find_houses, find_corners)
         on_streets = at_corners.unionByName(_unanswered(at_houses, at_corners), allowMissingColumns=True)
         remaining = _unanswered(_unanswered(requests, at_houses), at_corners)
         primary = model.primary_places(self.gazetteer.place) if canonical else None

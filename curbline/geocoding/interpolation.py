@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from curbline.functions import lines, planar
-from curbline.functions.expressions import double, let, struct, to_decimals
+from curbline.functions.expressions import double, let, struct
 from curbline.operators.frames import with_columns, with_costly_columns
 
 COORDINATE_DECIMALS = 6
@@ -51,7 +51,7 @@ def place_houses(houses: DataFrame, number: str, placement: Placement = Placemen
     )
     placed = with_costly_columns(with_columns(houses, fraction=fraction), point=located)
     return with_columns(
-        placed, lon=to_decimals("point.x", COORDINATE_DECIMALS), lat=to_decimals("point.y", COORDINATE_DECIMALS)
+        placed, lon=f"round(point.x, {COORDINATE_DECIMALS})", lat=f"round(point.y, {COORDINATE_DECIMALS})"
     ).drop("point")
 
 

@@ -45,9 +45,16 @@ def _cut_end(texts: DataFrame, piece: str, pattern: str, longest: int) -> DataFr
 def parse_fields(forms: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Bring addresses given as :data:`FORM_FIELDS` into the same pieces as :func:`parse_text`.
 
-    Without a ``house_number`` the number is cut from the start of ``street``.
+    Fields that the table lacks count as null. Without a ``house_number`` the number is cut from the
+    start of ``street``, and without a ``region_name`` a column ``country`` or ``state`` stands in.
     """
-    lowered = with_columns(forms, street=ascii_lower("coalesce(street, '')"), city=ascii_lower("coalesce(city, '')"))
+    absent = [field for field in [*FORM_FIELDS, "country", "state"] if field not in forms.columns]
+    lowered = with_columns(
+        with_columns(forms, **dict.fromkeys(absent, "string(NULL)")),
+        street=ascii_lower("coalesce(street, '')"),
+        city=ascii_lower("coalesce(city, '')"),
+        region_name="coalesce(region_name, country, state)",
+    )
     given = {"prenum": "prenum", "number": "house_number", "sufnum": "sufnum", "rest": "street"}
     cut = _house_number_pieces("street")
     named_state = _state_code(ascii_lower("region_name"), lexicon)

@@ -2,6 +2,7 @@
 
 import math
 import re
+from decimal import ROUND_HALF_UP, Decimal
 from functools import cache, cached_property
 from itertools import accumulate, pairwise
 
@@ -30,6 +31,10 @@ def indexes(data_dir):
     )
 
 
+def half_up(value, decimals):
+    return float(Decimal(repr(value)).quantize(Decimal(10) ** -decimals, ROUND_HALF_UP))
+
+
 def scaled_steps(line):
     return [((b[0] - a[0]) * math.cos(math.radians((a[1] + b[1]) / 2)), b[1] - a[1]) for a, b in pairwise(line)]
 
@@ -50,7 +55,7 @@ def house_point(data_dir, tlid, side, number):
         heading = complex(*steps[i]) / lengths[i]
         turn = -1j if (side == "R") != extent.flipped else 1j
         spot = complex(*line[i]) + heading * (target - reached[i] + 0.000075 * turn)
-    return Row(fraction=fraction, lon=round(spot.real, 6), lat=round(spot.imag, 6))
+    return Row(fraction=fraction, lon=half_up(spot.real, 6), lat=half_up(spot.imag, 6))
 
 
 def best(rows):
@@ -60,7 +65,7 @@ def best(rows):
 
 def finish(row, texts, others):
     filled = {name: row[name] or "" for name in texts.split()}
-    return row.only(f"{others} lat lon precision", score=math.floor(row.score * 1000 + 0.5) / 1000, **filled)
+    return row.only(f"{others} lat lon precision", score=half_up(row.score, 3), **filled)
 
 
 class Search:
