@@ -13,7 +13,7 @@ from curbline.geocoding import parsing, terms
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.lookups import as_lookup
 from curbline.operators.scratch import materialize
-from curbline.operators.sizing import spread
+from curbline.operators.sizing import spread_fully
 
 # ``city_field`` is null for free text, whose city is somewhere in ``rest``.
 _PIECES = ["request", "cleaned", "prenum", "number", "state", "state_text", "zip", "rest", "city_field"]
@@ -31,13 +31,13 @@ _PLACE = struct(
 
 def text_addresses(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Parse one ``cleaned`` text per ``request`` for searching."""
-    parsed = parsing.parse_text(with_columns(spread(texts, "request"), cleaned="coalesce(cleaned, '')"), lexicon)
+    parsed = parsing.parse_text(with_columns(spread_fully(texts, "request"), cleaned="coalesce(cleaned, '')"), lexicon)
     return with_columns(parsed, city_field="string(NULL)").select(*_PIECES)
 
 
 def form_addresses(forms: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Parse one row of form fields per ``request`` for searching. Its ``cleaned`` text is ''."""
-    parsed = parsing.parse_fields(spread(forms, "request"), lexicon)
+    parsed = parsing.parse_fields(spread_fully(forms, "request"), lexicon)
     return with_columns(parsed, cleaned="''", city_field="city").select(*_PIECES)
 
 

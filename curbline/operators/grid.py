@@ -4,14 +4,16 @@ Box sizes and cell widths are powers of two, and are handled here by their expon
 """
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
+from itertools import product
 from math import floor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from curbline.functions.expressions import double
 from curbline.functions.planar import BOX_SIDES, EPSILON, boxes_meet, padded_box
-from curbline.operators.frames import summarise, with_columns
+from curbline.operators.frames import summarise, with_costly_columns
 from curbline.operators.lookups import SALT, with_salt
 
 # No cell is narrower than about a microdegree.
@@ -23,8 +25,8 @@ _WIDEST_SPAN = 6
 # The cells of the first grid are at least as large as this share of the boxes of either side.
 _TYPICAL_SHARE = 0.75
 
-# Each size of each side is sampled by this many boxes. The earth allows some thirty sizes.
-_SAMPLES_PER_SIZE = 256
+# Crowded cells are looked for in a sample of this many boxes of each side.
+_SAMPLED_BOXES = 256
 
 # A cell is crowded if it holds this share of one side, and at least this many boxes.
 _CROWDED_SHARE = 0.02
@@ -34,20 +36,27 @@ _CELL_KEY = ["cell_x", "cell_y", "width", "left_grid", "right_grid", SALT]
 _CELLS_PER_COLUMN = 2**31
 
 
+class _Census(NamedTuple):
+    """How many boxes of one side have each size (the earth allows some thirty), and a weighted sample."""
+
+    sizes: Counter
+    sample: list[Row]
+
+
 def box_join(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFrame:
     """Pair the rows whose ``box`` columns are at most ``reach`` apart on both axes, each pair once.
 
-    A sample of both sides steers the layout, never the result: it sets the cell size, sends
+    A census of both sides steers the layout, never the result: it sets the cell size, sends
     oversized boxes to coarser grids, and finds the crowded cells, which are dealt over all tasks.
     ``reach`` is added to the right side, which should be the smaller one. All other columns need
     distinct names.
     """
     left, right = _with_size(left, "box"), _with_size(right, padded_box("box", reach + 2 * EPSILON))
-    left_sample, right_sample = _sample(left, right)
-    grids = choose_grids(_histogram(left_sample), _histogram(right_sample))
-    left_grids, right_grids = ({grids[box.size] for box in sample} for sample in (left_sample, right_sample))
-    left_crowded = _is_among(crowded_cells(left_sample, grids, right_grids))
-    right_crowded = f"{_is_among(crowded_cells(right_sample, grids, left_grids))} AND NOT {left_crowded}"
+    left_census, right_census = _take_census(left, right)
+    grids = choose_grids(left_census.sizes, right_census.sizes)
+    left_grids, right_grids = ({grids[size] for size in census.sizes} for census in (left_census, right_census))
+    left_crowded = _is_among(_crowded_cells(left_census, grids, right_grids))
+    right_crowded = f"{_is_among(_crowded_cells(right_census, grids, left_grids))} AND NOT {left_crowded}"
 
     left_cells = with_salt(_cells(left, "left", grids, "right", right_grids), left_crowded, right_crowded)
     right_cells = with_salt(_cells(right, "right", grids, "left", left_grids), right_crowded, left_crowded)
@@ -74,44 +83,46 @@ def choose_grids(left_sizes: Counter, right_sizes: Counter) -> dict[int, int]:
     return grids
 
 
-def crowded_cells(sample: Sequence[Row], grids: dict[int, int], other_grids: Collection[int]) -> set[tuple[int, int]]:
+def _crowded_cells(census: _Census, grids: dict[int, int], other_grids: Collection[int]) -> set[tuple[int, int]]:
     """The columns and rows of the cells in which much of a side lies, on any grid that it is joined on."""
-    enough = max(_CROWDED_BOXES, _CROWDED_SHARE * sum(box.weight for box in sample))
+    enough = max(_CROWDED_BOXES, _CROWDED_SHARE * census.sizes.total())
     crowded = set()
     for other_grid in other_grids:
         load = Counter()
-        for box in sample:
+        for box in census.sample:
             width = 2.0 ** max(grids[box.size], other_grid)
-            for cell in {
-                (floor(x / width), floor(y / width)) for x in (box.xmin, box.xmax) for y in (box.ymin, box.ymax)
-            }:
-                load[cell] += box.weight
+            corners = product((box.xmin, box.xmax), (box.ymin, box.ymax))
+            load.update({(floor(x / width), floor(y / width)): box.weight for x, y in corners})
         crowded |= {cell for cell, boxes in load.items() if boxes >= enough}
     return crowded
 
 
 def _with_size(rows: DataFrame, box: str) -> DataFrame:
     extent = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin, {double(2.0**_FINEST_CELL)})"
-    return with_columns(with_columns(rows, box=box), _size=f"int(ceil(log2({extent})))")
+    boxed = with_costly_columns(rows, _box=box).drop("box").withColumnRenamed("_box", "box")
+    return with_costly_columns(boxed, _size=f"int(ceil(log2({extent})))")
 
 
-def _sample(left: DataFrame, right: DataFrame) -> list[list[Row]]:
-    """Hash the boxes of each side and size into lots, and take one box per lot, weighted by the lot's size."""
-    sides = [
-        rows.selectExpr(f"{n} AS side", "_size AS size", "box", "hash(*) AS draw")
-        for n, rows in enumerate((left, right))
+def _take_census(left: DataFrame, right: DataFrame) -> list[_Census]:
+    """In one job, count the boxes by size and also hash them into lots, of which one box each is sampled."""
+    sides = (
+        rows.selectExpr(f"{side} AS side", "_size", "box", "hash(*) AS draw") for side, rows in enumerate((left, right))
+    )
+    tallies = f"stack(2, true, _size, false, pmod(draw, {_SAMPLED_BOXES})) AS (by_size, lot)"
+    rows = summarise(
+        DataFrame.union(*sides).selectExpr("*", tallies),
+        ["side", "by_size", "lot"],
+        weight="count(*)",
+        size="min_by(_size, draw)",
+        **{edge: f"min_by(box.{edge}, draw)" for edge in BOX_SIDES},
+    ).collect()
+    return [
+        _Census(
+            sizes=Counter({row.size: row.weight for row in rows if row.side == side and row.by_size}),
+            sample=[row for row in rows if row.side == side and not row.by_size],
+        )
+        for side in (0, 1)
     ]
-    lots = with_columns(DataFrame.union(*sides), lot=f"pmod(draw, {_SAMPLES_PER_SIZE})")
-    corners = {side: f"min_by(box.{side}, draw)" for side in BOX_SIDES}
-    sample = summarise(lots, ["side", "size", "lot"], weight="count(*)", **corners).collect()
-    return [[box for box in sample if box.side == side] for side in (0, 1)]
-
-
-def _histogram(sample: Sequence[Row]) -> Counter:
-    sizes = Counter()
-    for box in sample:
-        sizes[box.size] += box.weight
-    return sizes
 
 
 def _typical(sizes: Counter) -> int:

@@ -23,9 +23,17 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition a small table by ``keys`` ahead of work that is light in bytes but heavy in CPU."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes(frame) > cores * _BYTES_PER_CORE:
-        return frame
+    """Give every core a share of a table that is too small for Spark to split; a large one is left alone."""
+    return spread_fully(frame, *keys) if _is_small(frame) else frame
+
+
+def spread_fully(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into a fixed number of tasks, for work that is far heavier than its bytes suggest."""
+    spark = frame.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if _is_small(frame) else task_count(spark)
     # Hashing the keys twice keeps Spark from merging this shuffle into an earlier one, which it would coalesce.
-    return frame.repartition(cores, *keys, *keys)
+    return frame.repartition(tasks, *keys, *keys)
+
+
+def _is_small(frame: DataFrame) -> bool:
+    return stored_bytes(frame) <= frame.sparkSession.sparkContext.defaultParallelism * _BYTES_PER_CORE
