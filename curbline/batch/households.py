@@ -1,25 +1,35 @@
 """Grouping the different spellings of one street address."""
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, digits
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.expressions import string_array
 from curbline.functions.lexicon import Lexicon
 from curbline.functions.spelling import COMPARED_BYTES, spelling_distance
 from curbline.functions.text import clean_address
 from curbline.geocoding.parsing import parse_text
 from curbline.operators.components import connected_components
 from curbline.operators.frames import summarise, with_columns, with_costly_columns
+from curbline.operators.lookups import SALT, with_salt
 from curbline.operators.scratch import materialize
 from curbline.operators.sizing import spread
 
 # Two spellings are linked if they differ by at most one edit per this many characters.
 CHARS_PER_EDIT = 5
 
-# Up to this many spellings of a house are compared directly; more must first share a fragment.
-_FEW_SPELLINGS = 32
+# The spellings of a small house are compared directly; in any other they must first share a fragment.
+_IS_SMALL = "crowd <= 32"
+
+# A short text has room only for fragments of two characters rather than three.
+_IS_SHORT = "length(spelling) <= 10"
 
-# Up to this length a text has room only for fragments of two characters rather than three.
-_SHORT_TEXT = 10
+# The comparisons of a house with more spellings are dealt over all tasks.
+SALTED_SPELLINGS = 5000
+
+# The common characters of cleaned text, in groups whose counts fit one bigint.
+_ALPHABET = {"a_to_m": ascii_lowercase[:13], "n_to_z": ascii_lowercase[13:], "signs": digits + " ,'-"}
 
 _SPELLING = ["house", "spelling"]
 
@@ -73,7 +83,7 @@ def _links(spellings: DataFrame) -> DataFrame:
     return to_anchor.union(_candidate_pairs(members).where(_is_near("longer", "shorter")).select("a", "b"))
 
 
-def _is_near(first: str, second: str) -> F.Column:
+def _is_near(first: str, second: str) -> Column:
     return spelling_distance(first, second) <= 1 / CHARS_PER_EDIT
 
 
@@ -81,37 +91,63 @@ def _candidate_pairs(members: DataFrame) -> DataFrame:
     """The pairs of one house, not both anchored, that might be near.
 
     A text that may take k edits is cut into k + 1 fragments with a character between each two. No
-    edit, not even a swap, touches two of them, so a near text holds one within k positions.
+    edit, not even a swap, touches two of them, so a near text holds one within k positions. It also
+    lacks at most k of the characters, and is at most 2k away by the built-in distance, which has no swaps.
     """
-    few = f"crowd <= {_FEW_SPELLINGS}"
+    members = with_costly_columns(members, **{group: _letter_counts(letters) for group, letters in _ALPHABET.items()})
+    is_huge = f"crowd > {SALTED_SPELLINGS}"
+    fragments, windows = with_salt(_fragments(members), deal_if=is_huge), with_salt(_windows(members), copy_if=is_huge)
+    pairs = fragments.join(windows.hint("merge"), ["house", "fragment", "size_key", "partner_anchored", SALT])
+    lacking_letters = " + ".join(f"bit_count(longer_{group} & ~{group})" for group in _ALPHABET)
+    plausible = f"""{lacking_letters} <= edits AND abs(cut_at - found_at) <= edits
+        AND longer_size - size <= edits AND (longer_size > size OR longer_size = size AND a < b)
+        AND levenshtein(longer, shorter, 2 * edits) >= 0"""
+    return pairs.where(plausible).select("a", "b", "longer", "shorter").distinct()
+
+
+def _fragments(members: DataFrame) -> DataFrame:
+    """The fragments of each spelling as the longer of a pair, per partner length; in a small house just ''."""
     longer = members.where(f"length(spelling) >= {CHARS_PER_EDIT}").selectExpr(
         "house",
+        "crowd",
         "node AS a",
         "spelling AS longer",
+        "length(spelling) AS longer_size",
+        *(f"{group} AS longer_{group}" for group in _ALPHABET),
         "anchored AS partner_anchored",
-        f"length(spelling) div {CHARS_PER_EDIT} AS edits",
-        f"CASE WHEN {few} THEN 0 WHEN length(spelling) <= {_SHORT_TEXT} THEN 2 ELSE 3 END AS width",
+        f"int(length(spelling) div {CHARS_PER_EDIT}) AS edits",
+        f"CASE WHEN {_IS_SMALL} THEN 0 WHEN {_IS_SHORT} THEN 2 ELSE 3 END AS width",
     )
-    fragments = longer.selectExpr("*", "explode(sequence(0, IF(width = 0, 0, edits))) AS n").selectExpr(
-        "*", "1 + n * (width + 1) AS cut_at", "substr(longer, 1 + n * (width + 1), width) AS fragment"
+    cuts = "sequence(1, IF(width = 0, 1, 1 + edits * (width + 1)), width + 1)"
+    partner_sizes = "IF(width = 0, array(0), sequence(longer_size - edits, longer_size))"
+    return longer.selectExpr("*", f"explode({cuts}) AS cut_at").selectExpr(
+        "*", "substr(longer, cut_at, width) AS fragment", f"explode({partner_sizes}) AS size_key"
     )
-    widths = f"CASE WHEN {few} THEN array(0) WHEN length(spelling) <= {_SHORT_TEXT} THEN array(2, 3) ELSE array(3) END"
-    windows = (
+
+
+def _windows(members: DataFrame) -> DataFrame:
+    """Every piece of each spelling, as the shorter of a pair, that could equal a partner's fragment."""
+    widths = f"CASE WHEN {_IS_SMALL} THEN array(0) WHEN {_IS_SHORT} THEN array(2, 3) ELSE array(3) END"
+    return (
         members.selectExpr("*", "explode(IF(anchored, array(false), array(false, true))) AS partner_anchored")
         .selectExpr("*", f"explode({widths}) AS width")
-        .selectExpr("*", f"explode(sequence(1, IF({few}, 1, greatest(1, length(spelling) - 1)))) AS found_at")
+        .selectExpr("*", "explode(sequence(1, IF(width = 0, 1, greatest(1, length(spelling) - 1)))) AS found_at")
         .selectExpr(
             "house",
+            "crowd",
             "partner_anchored",
             "node AS b",
             "spelling AS shorter",
+            "length(spelling) AS size",
+            "IF(width = 0, 0, length(spelling)) AS size_key",
+            *_ALPHABET,
             "found_at",
             "substr(spelling, found_at, width) AS fragment",
         )
     )
-    # A swap is two edits to the built-in distance, so twice the allowance is a safe bound for it.
-    plausible = """abs(cut_at - found_at) <= edits AND length(longer) - length(shorter) <= edits
-        AND (length(longer) > length(shorter) OR length(longer) = length(shorter) AND a < b)
-        AND levenshtein(longer, shorter, int(2 * edits)) >= 0"""
-    pairs = fragments.join(windows.hint("merge"), ["house", "partner_anchored", "fragment"]).where(plausible)
-    return pairs.select("a", "b", "longer", "shorter").distinct()
+
+
+def _letter_counts(letters: str) -> str:
+    """SQL: four bits per letter, of which one is set for each time that the spelling has it."""
+    count = "least(4, length(spelling) - length(replace(spelling, letter)))"
+    return f"aggregate({string_array(letters)}, 0L, (bits, letter) -> shiftleft(bits, 4) + shiftleft(1, {count}) - 1)"

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from curbline.batch import files, status
+from curbline.batch import files, households, status
 from curbline.batch.cache import ResultCache
 from curbline.geocoding.results import PRECISIONS
 from curbline.plans import batch as queries
@@ -111,7 +111,8 @@ def test_the_cache_geocodes_each_text_once(odd_dir, geocoder, addresses, tmp_pat
     assert_same_rows(ResultCache(geocoder, tmp_path).look_up(addresses), fresh)
 
 
-def test_a_crowded_house_clusters_exactly(spark, tmp_path):
+def test_a_crowded_house_clusters_exactly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(households, "SALTED_SPELLINGS", 100)
     rng, spellings = random.Random(6), ["mill st oakby", "abcdef", "abcdefghijk", "upper ring road, elm grove"]
     for _ in range(400):
         text = rng.choice(spellings)
