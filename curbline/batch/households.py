@@ -148,6 +148,7 @@ def _windows(members: DataFrame) -> DataFrame:
 
 
 def _letter_counts(letters: str) -> str:
-    """SQL: four bits per letter, of which one is set for each time that the spelling has it."""
+    """SQL: four bits per letter, one for each time that the spelling has it. A small house does without."""
     count = "least(4, length(spelling) - length(replace(spelling, letter)))"
-    return f"aggregate({string_array(letters)}, 0L, (bits, letter) -> shiftleft(bits, 4) + shiftleft(1, {count}) - 1)"
+    bits = f"aggregate({string_array(letters)}, 0L, (bits, letter) -> shiftleft(bits, 4) + shiftleft(1, {count}) - 1)"
+    return f"IF({_IS_SMALL}, 0L, {bits})"

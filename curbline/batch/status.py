@@ -14,7 +14,7 @@ from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.standard import standard_address
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.numbering import number_rows
-from curbline.operators.scratch import materialize, short_lived_scratch
+from curbline.operators.scratch import materialize, scratch_folder, short_lived_scratch
 from curbline.sources.csv_files import read_address_csv_leniently, write_csv
 from curbline.sources.filesystem import Folder
 
@@ -41,6 +41,7 @@ def with_status(rows: DataFrame, geocoder: Geocoder, failed: str = "false") -> D
     return with_columns(rated, **{name: f"IF(status = 'success', {name}, NULL)" for name in standard})
 
 
+@short_lived_scratch()
 def geocode_in_chunks(
     input_path: str, output_dir: str, geocoder: Geocoder, chunk_rows: int = DEFAULT_CHUNK_ROWS
 ) -> str:
@@ -52,27 +53,38 @@ def geocode_in_chunks(
     if chunk_rows < 1:
         raise ValueError(f"a chunk needs at least one row, not {chunk_rows}")
     output = Folder(geocoder.spark, f"{output_dir}/geocoded_{input_path.rstrip('/').rpartition('/')[2]}")
-    rows = read_address_csv_leniently(geocoder.spark, input_path, malformed="_malformed")
-    placed = with_columns(rows, _file="_metadata.file_path", _line="monotonically_increasing_id()")
-    numbered = number_rows(placed, ["_file", "_line"], "_row").drop("_file", "_line")
-
-    total = numbered.count()
     finished = [int(found[1]) for found in map(_CHUNK_NAME.fullmatch, output.names()) if found]
-    # An input without rows still gets one chunk, which holds the header.
-    starts = range(max(finished) + 1, total + 1, chunk_rows) if finished else range(1, max(total, 1) + 1, chunk_rows)
-    for first in starts:
-        last = min(first + chunk_rows - 1, total)
-        _append_chunk(
-            numbered.where(f"_row BETWEEN {first} AND {last}"), geocoder, output, f"rows-{first:012d}-{last:012d}"
-        )
-        logger.info("geocoded %d of %d rows", last, total)
+    rows = read_address_csv_leniently(geocoder.spark, input_path, malformed="_malformed")
+    chunks = _cut_into_chunks(rows, max(finished, default=0), chunk_rows)
+    if not chunks and not finished:
+        _append_chunk(rows.limit(0), geocoder, output, range(1, 1))
+    for row_numbers, folder in chunks:
+        _append_chunk(geocoder.spark.read.schema(rows.schema).parquet(folder), geocoder, output, row_numbers)
     return output.path
 
 
+def _cut_into_chunks(rows: DataFrame, skip: int, chunk_rows: int) -> list[tuple[range, str]]:
+    """Store the rows after the first ``skip`` in one folder per chunk, so a chunk reads only its own.
+
+    Rows are numbered by file name and line, which gives them the same numbers in every run.
+    """
+    folder = scratch_folder(rows.sparkSession, "chunks")
+    with short_lived_scratch():
+        placed = with_columns(rows, _file="_metadata.file_path", _line="monotonically_increasing_id()")
+        numbered = number_rows(placed, ["_file", "_line"], "_row")
+        pending = with_columns(numbered.where(f"_row > {skip}"), _chunk=f"(_row - {skip} - 1) div {chunk_rows}")
+        pending.drop("_file", "_line", "_row").write.mode("append").partitionBy("_chunk").parquet(folder)
+        numbers = range(skip + 1, numbered.count() + 1)
+    starts = range(0, len(numbers), chunk_rows)
+    return [(numbers[start : start + chunk_rows], f"{folder}/_chunk={n}") for n, start in enumerate(starts)]
+
+
 @short_lived_scratch()
-def _append_chunk(chunk: DataFrame, geocoder: Geocoder, output: Folder, name: str) -> None:
-    geocoded = with_status(chunk, geocoder, failed="_malformed IS NOT NULL").drop("_row", "_malformed")
-    output.publish(name, partial(write_csv, geocoded))
+def _append_chunk(chunk: DataFrame, geocoder: Geocoder, output: Folder, row_numbers: range) -> None:
+    first, last = row_numbers.start, row_numbers.stop - 1
+    geocoded = with_status(chunk, geocoder, failed="_malformed IS NOT NULL").drop("_malformed")
+    output.publish(f"rows-{first:012d}-{last:012d}", partial(write_csv, geocoded))
+    logger.info("geocoded rows %d to %d", first, last)
 
 
 def count_statuses(rows: DataFrame, *keys: str) -> DataFrame:
