@@ -276,7 +276,14 @@ def report_timings(spark: SparkSession, options: Namespace) -> None:
     timings.report_timings(spark.read.text(options.timings), options.output).show()
 
 
-@_command(_argument("name", "one of %(choices)s", choices=sorted(named_queries()), metavar="NAME"), _DATA, _OUTPUT)
+@_command()
+def list_queries(spark: SparkSession, options: Namespace) -> None:
+    """Show every named query with its purpose."""
+    for name, function in named_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
+@_command(_argument("name", "see list-queries", choices=sorted(named_queries()), metavar="NAME"), _DATA, _OUTPUT)
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query and write its rows as Parquet."""
     named_queries()[options.name](spark, options.data).write.parquet(options.output)
