@@ -14,6 +14,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def identifier(name: str) -> str:
+    """A column name, quoted so that it may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def regex(pattern: str) -> str:
     """A literal for a regular expression, with the letter and digit ranges of its classes spelled out.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.expressions import double, struct
+from curbline.functions.expressions import double, identifier, struct
 
 
 def with_columns(frame: DataFrame, /, **expressions: str) -> DataFrame:
@@ -45,6 +45,15 @@ def least_with_ties(frame: DataFrame, keys: Sequence[str], value: str, tolerance
     return compared.where(f"({value}) - _least <= {double(tolerance)}").drop("_least")
 
 
+def row_hash(frame: DataFrame) -> str:
+    """SQL for a number that scatters rows, even exact copies that start out in different tasks.
+
+    Unlike a random number or a row count, it is the same when a lost task is run again.
+    """
+    hashable = [name for name, sql_type in frame.dtypes if "map<" not in sql_type and "variant" not in sql_type]
+    return f"hash({', '.join(['spark_partition_id()', *map(identifier, hashable)])})"
+
+
 def sort_evenly(frame: DataFrame, *order: str | Column) -> DataFrame:
     """Sort globally. Ties are broken by a hash of the row, so a very common key spreads over many tasks."""
-    return with_columns(frame, _spread="hash(*)").orderBy(*order, "_spread").drop("_spread")
+    return with_columns(frame, _spread=row_hash(frame)).orderBy(*order, "_spread").drop("_spread")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from curbline.operators.frames import with_columns
+from curbline.operators.frames import row_hash, with_columns
 from curbline.operators.sizing import fits_broadcast, task_count
 
 SALT = "_salt"
@@ -38,10 +38,7 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def with_salt(rows: DataFrame, deal_if: str = "false", copy_if: str = "false") -> DataFrame:
-    """Add the join key :data:`SALT`: one task's number for a dealt row, all for a copied row, else 0.
-
-    Hashing a row, rather than drawing at random, sends it to the same task when a stage is retried.
-    """
+    """Add the join key :data:`SALT`: one task's number for a dealt row, all for a copied row, else 0."""
     salts = task_count(rows.sparkSession)
-    dealt = with_columns(rows, **{SALT: f"IF({deal_if}, pmod(hash(*), {salts}), 0)"})
+    dealt = with_columns(rows, **{SALT: f"IF({deal_if}, pmod({row_hash(rows)}, {salts}), 0)"})
     return with_columns(dealt, **{SALT: f"explode(IF({copy_if}, sequence(0, {salts - 1}), array({SALT})))"})

@@ -69,6 +69,14 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark):
     assert max(task["count(1)"] for task in tasks) < 200_000
 
 
+@pytest.mark.usefixtures("without_broadcasts", "without_coalescing")
+def test_exact_copies_with_any_columns_are_dealt_too(spark):
+    rows = spark.range(0, 4000, 1, 20).selectExpr("id div 4000 AS key", "map('a', 1) AS `odd.name`")
+    joined = attach(rows, materialize(spark.range(5).toDF("key"), "lookup"), "key")
+    tasks = Counter(row[0] for row in joined.selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 4000 and len(tasks) > 2
+
+
 def test_box_join_finds_each_pair_once_across_all_sizes(spark):
     rng = random.Random(4)
 
