@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, which outlive any executor."""
 
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -11,20 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.operators.concurrency import run_together
 from curbline.sources.filesystem import TemporaryFolder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHORT_LIVED: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a local session may have none; it then gets a temporary folder.
+    Only a session that runs in one process may have none; it then gets a folder that ends with it.
     """
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="curbline-"))
+    context.setCheckpointDir(TemporaryFolder(spark, f"file://{tempfile.gettempdir()}", "curbline").path)
     return context.getCheckpointDir()
 
 
@@ -61,13 +63,26 @@ def lasting_scratch() -> Iterator[None]:
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame and read it back: its lineage is cut and its size becomes known."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+def materialize_step(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``build`` returns, and free the scratch tables and shuffle files that it took to get there."""
+    path, releasing = scratch_folder(spark, purpose), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        with short_lived_scratch():
+            return _stored(build(), path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, releasing)
 
 
 def materialize_together(**frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames side by side, each named for its purpose."""
     spark = next(iter(frames.values())).sparkSession
     return run_together(spark, *(partial(materialize, frame, purpose) for purpose, frame in frames.items()))
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.mode("append").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
