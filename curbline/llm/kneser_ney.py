@@ -147,7 +147,7 @@ def _encode_blocks(
             before = filled + offsets + 16 * np.arange(len(offsets))
             block, filled = first_block + before[:-1] // block_symbols, before[-1]
             strings = byte_strings(symbols, 2 * offsets).cast(pa.binary())
-            yield pa.record_batch({"carried": batch["carried"][part], "block": block, "symbols": strings})
+            yield pa.record_batch({"key": batch["key"][part], "block": block, "symbols": strings})
 
 
 def _ask(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,4 +178,4 @@ def _score_block(block: pa.Table, known: pa.Table, order: int, uniform: float) -
     sums = [np.add.reduceat(surprise[part.indices], offsets_of(size + 1)[:-1]) for part, size in zip(parts, sizes)]
     n_tokens = np.concatenate(sizes)
     perplexity = pa.array(np.exp(np.concatenate(sums) / (n_tokens + 1)), mask=n_tokens == 0)
-    return pa.table({"carried": block["carried"], "n_tokens": n_tokens, "perplexity": perplexity})
+    return pa.table({"key": block["key"], "n_tokens": n_tokens, "perplexity": perplexity})

@@ -1,4 +1,4 @@
-"""A quality filter: documents whose perplexity under a model of trusted text is far from their language's usual."""
+"""A quality filter: documents whose perplexity under a model of trusted text is far above their language's usual."""
 
 from pyspark.sql import DataFrame
 
@@ -18,22 +18,22 @@ def classify_quality(
     trusted_ids: DataFrame,
     order: int = 3,
     vocabulary_size: int = 2048,
-    spreads: float = 4.0,
-    min_ratio: float = 2.0,
+    spreads: float = 8.0,
+    min_ratio: float = 2.5,
     short_tokens: int = 20,
 ) -> DataFrame:
-    """For each row its ``key``, ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its two bounds, and ``keep``.
+    """For each row its ``key``, ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``keep``.
 
-    A Kneser-Ney model is trained on all documents whose ``doc_id`` is in ``trusted_ids``. The bounds come from two
-    quantiles of each language's perplexities: they lie (median / first decile) ** ``spreads``, or at least
-    ``min_ratio``, times above and below the median. Junk is too surprising and gibberish too monotonous. Neither
-    quantile is among the junk unless half the language is, and a clean corpus loses nothing by quota.
-    Training documents look better than they are, so they enter the quantiles only in languages without others.
-    A short text's perplexity is less certain: the bounds widen, and are twice as wide at ``short_tokens``.
+    A Kneser-Ney model is trained on all documents whose ``doc_id`` is in ``trusted_ids``. The threshold comes from
+    two quantiles of each language's perplexities: it is (median / lower tercile) ** ``spreads``, or at least
+    ``min_ratio``, times the median. Neither quantile lies among the junk unless half the language is junk, and
+    a clean corpus loses nothing to a quota. Training documents look better than they are, so they enter the
+    quantiles only in languages without others. A short text's perplexity is less certain: its margin is wider,
+    twice as wide at ``short_tokens``.
 
-    A null language is a language of its own. A null or blank text has no perplexity and is not kept; long texts are
-    scored whole. A perplexity on a bound is kept, repeated rows get equal results, other columns are ignored, and an
-    empty table stays empty. Without trusted text all other documents are equally likely, and all are kept.
+    A null language is a language of its own. A null or blank text has no perplexity and is not kept; long texts
+    are scored whole. A perplexity equal to the threshold is kept, repeated rows get equal results, other columns
+    are ignored, and an empty table stays empty. Without trusted text all texts are equally likely, and all are kept.
     """
     spark = docs.sparkSession
     trusted_ids = materialize(trusted_ids.selectExpr("CAST(doc_id AS bigint) AS doc_id"), "trusted-ids")
@@ -45,17 +45,11 @@ def classify_quality(
         return perplexities(docs.selectExpr(f"{_KEY} AS key", "text"), model)
 
     scored = with_columns(materialize_step(spark, scores, "scores"), language=_LANGUAGE)
-    width = f"greatest({double(spreads)} * ln(median / decile), ln({double(min_ratio)}))"
-    ratio = f"exp({width} * (1 + {short_tokens} / greatest(n_tokens, 1)))"
-    bounded = with_columns(
-        attach(scored, _quantiles(scored, trusted_ids), "language"),
-        min_perplexity=f"median / {ratio}",
-        max_perplexity=f"median * {ratio}",
-    )
-    keep = "coalesce(perplexity BETWEEN min_perplexity AND max_perplexity, false) AS keep"
-    return bounded.selectExpr(
-        "key", "key.doc_id", "key.lang", "n_tokens", "perplexity", "min_perplexity", "max_perplexity", keep
-    )
+    margin = f"greatest({double(spreads)} * ln(median / tercile), ln({double(min_ratio)}))"
+    threshold = f"median * exp({margin} * (1 + {short_tokens} / greatest(n_tokens, 1)))"
+    judged = with_columns(attach(scored, _quantiles(scored, trusted_ids), "language"), threshold=threshold)
+    keep = "coalesce(perplexity <= threshold, false) AS keep"
+    return judged.selectExpr("key", "key.doc_id", "key.lang", "n_tokens", "perplexity", "threshold", keep)
 
 
 def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -64,12 +58,12 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _quantiles(scored: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """Each language's first ``decile`` and ``median``. Rounding the logarithms bounds the exact histogram's size."""
+    """Each language's lower ``tercile`` and ``median``. Rounding the logarithms bounds the exact histogram's size."""
 
     def of(rows: DataFrame, name: str) -> DataFrame:
-        return summarise(rows, ["language"], **{name: "percentile(round(ln(perplexity), 3), array(0.1, 0.5))"})
+        return summarise(rows, ["language"], **{name: "percentile(round(ln(perplexity), 3), array(1 / 3, 1 / 2))"})
 
     unseen = drop_rows(scored, "CAST(key.doc_id AS bigint)", trusted_ids)
     both = of(scored, "of_all").join(of(unseen, "of_unseen"), "language", "left")
-    decile, median = (f"exp(coalesce(of_unseen, of_all)[{number}])" for number in range(2))
-    return materialize(both.selectExpr("language", f"{decile} AS decile", f"{median} AS median"), "quantiles")
+    tercile, median = (f"exp(coalesce(of_unseen, of_all)[{number}])" for number in range(2))
+    return materialize(both.selectExpr("language", f"{tercile} AS tercile", f"{median} AS median"), "quantiles")
