@@ -1,7 +1,7 @@
 """Texts as symbols of an n-gram model: frequent tokens stand for themselves, and all others for their shape.
 
 A token is a run of ASCII letters, digits and characters beyond ASCII, or any other single character
-but a blank, so punctuation and line breaks count. A shape is the kinds of characters in a token and
+but a blank, so punctuation and inner line breaks count. A shape is the kinds of characters in a token and
 its rough length. A rare token that repeats the one before it has a symbol of its own.
 """
 
@@ -70,7 +70,7 @@ class Vocabulary:
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts, and the offsets at which the texts start and end among them."""
-    data, offsets = text_bytes(texts)
+    data, offsets = text_bytes(pc.ascii_trim_whitespace(texts))
     in_word = _KINDS.take(data) != 0
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~(in_word[:-1] & in_word[1:])
