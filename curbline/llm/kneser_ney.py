@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998) that lives in a table.
+"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998) that lives in a sharded table.
 
 With c the count of an n-gram, or below the top order the number of symbols seen before it,
 
@@ -6,86 +6,108 @@ With c the count of an n-gram, or below the top order the number of symbols seen
 
 where D is one of three discounts and backoff(h) is the share that they took. The recursion ends in the
 uniform distribution. Nothing but the vocabulary is broadcast. To be scored, documents are gathered in
-blocks; each block asks once for every distinct n-gram in it, and a join with the table answers.
+blocks. A block sends each shard one packet of the distinct n-grams that it needs from it, the packets
+are joined with the shards, and their answers are joined with the blocks again.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from curbline.functions.expressions import double
-from curbline.llm.batches import byte_strings, offsets_of, runs, slices, text_bytes, value_sizes
+from curbline.llm.batches import offsets_of, slices, value_sizes
 from curbline.llm.word_classes import END, START, SYMBOL_BITS, Vocabulary
-from curbline.operators.frames import over, summarise, with_columns
-from curbline.operators.lookups import as_lookup
+from curbline.operators.frames import over, row_hash, summarise, with_columns
 from curbline.operators.scratch import materialize, materialize_step
+from curbline.operators.sizing import task_count
 
-BLOCK_SYMBOLS = 2**22
+BLOCK_BYTES = 24 * 2**20
+SHARD_GRAMS = 2**18
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _SLICE_BYTES = 2**19
+# The n-grams of one context share a shard. Its number comes from a multiplication modulo this prime.
+_SHARD_FACTOR, _SHARD_PRIME = 48_271, 2**31 - 1
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A stored table of ``gram`` and ``weight``, and the vocabulary and order that it was counted with.
+    """A stored table with each ``shard``'s packed ``grams`` and ``weights``, and the vocabulary and order behind it.
 
-    A gram packs its symbols into one bigint. Under it lies its discounted share of its context, and
-    under its complement ``~gram`` its backoff as a context.
+    A gram holds its symbols in one bigint. Its weight is its discounted share of its context, and the
+    weight of its complement ``~gram`` is its backoff as a context.
     """
 
     vocabulary: Vocabulary
     order: int
-    weights: DataFrame
+    n_shards: int
+    shards: DataFrame
 
 
-def train_ngram_model(trusted: DataFrame, order: int = 3, vocabulary_size: int = 2048) -> NgramModel:
+def train_ngram_model(
+    trusted: DataFrame, order: int = 3, vocabulary_size: int = 2048, shard_grams: int = SHARD_GRAMS
+) -> NgramModel:
     """Count every whole ``text`` of a table. Null and blank texts add nothing, and repeated rows count each time.
 
     An empty table gives the uniform model. Where counts are too few to estimate discounts, fixed ones are used.
     """
     if not 1 <= order <= 63 // SYMBOL_BITS:
         raise ValueError(f"the order must lie between 1 and {63 // SYMBOL_BITS}")
-    vocabulary = Vocabulary.most_frequent(trusted, vocabulary_size)
+    vocabulary = n_shards = None
 
-    def weights() -> DataFrame:
-        counted = trusted.select("text").mapInArrow(partial(_count_grams, vocabulary, order), "gram long, uses long")
+    def shards() -> DataFrame:
+        nonlocal vocabulary, n_shards
+        texts = materialize(trusted.select("text"), "trusted")
+        vocabulary = Vocabulary.most_frequent(texts, vocabulary_size)
+        counted = texts.mapInArrow(partial(_count_grams, vocabulary, order), "gram long, uses long")
         counts = [materialize(summarise(counted, ["gram"], uses="sum(uses)"), "counts")]
         for length in reversed(range(1, order)):
             endings = counts[-1].selectExpr(f"gram & {_mask(length)} AS gram")
             counts.append(materialize(summarise(endings, ["gram"], uses="count(*)"), "continuations"))
-        return reduce(DataFrame.union, map(_weights_of_order, counts))
+        n_shards = counts[0].count() // shard_grams + 1
+        shard = f"pmod(shiftright(gram, {SYMBOL_BITS}), {_SHARD_PRIME}) * {_SHARD_FACTOR} % {_SHARD_PRIME} % {n_shards}"
+        weights = with_columns(reduce(DataFrame.union, map(_weights_of_order, counts)), shard=shard)
+        return weights.groupBy("shard").applyInArrow(_pack_shard, "shard long, grams binary, weights binary")
 
-    return NgramModel(vocabulary, order, materialize_step(trusted.sparkSession, weights, "ngram-model"))
+    stored = materialize_step(trusted.sparkSession, shards, "ngram-model")
+    return NgramModel(vocabulary, order, n_shards, stored)
 
 
-def perplexities(docs: DataFrame, model: NgramModel, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:
+def perplexities(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each row its ``key``, of any type, and the ``n_tokens`` and ``perplexity`` of its ``text``.
 
-    Texts of any length are scored whole, and their end is predicted too. A null or blank text has no
-    tokens and a null perplexity. Every row is returned, repeated or not. The result is a stored table.
+    Texts of any length are scored whole, and their end is predicted too. A null or blank text has no tokens
+    and a null perplexity. Every row is returned, repeated or not. A task holds about ``block_bytes`` of text.
     """
     spark, rows = docs.sparkSession, docs.select("key", "text")
-
-    def scores() -> DataFrame:
-        encoded = StructType([rows.schema["key"]]).add("block", "long").add("symbols", "binary")
-        scored = StructType([rows.schema["key"]]).add("n_tokens", "long").add("perplexity", "double").toNullable()
-        encode = partial(_encode_blocks, model.vocabulary, block_symbols)
-        blocks = materialize(rows.mapInArrow(encode, encoded), "symbols")
-        asked = blocks.select("block", "symbols").mapInArrow(partial(_ask, model.order), "block long, gram long")
-        answers = materialize(asked.join(as_lookup(model.weights), "gram"), "answers")
-        order, uniform = model.order, 1 / model.vocabulary.n_outcomes
-        together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return together.applyInArrow(lambda block, known: _score_block(block, known, order, uniform), scored)
-
-    return materialize_step(spark, scores, "perplexities")
+    order, n_shards, uniform = model.order, model.n_shards, 1 / model.vocabulary.n_outcomes
+    total_bytes = rows.selectExpr("sum(coalesce(octet_length(text), 0) + 64)").first()[0] or 0
+    n_blocks = max(ceil(total_bytes / block_bytes), spark.sparkContext.defaultParallelism)
+    dealt = with_columns(rows, block=f"pmod({row_hash(rows.select('key'))}, {n_blocks})")
+    encoded = StructType([dealt.schema["block"], dealt.schema["key"]]).add("symbols", "binary").toNullable()
+    tasks = min(n_blocks, task_count(spark))
+    blocks = dealt.mapInArrow(partial(_encode, model.vocabulary), encoded).repartitionById(tasks, "block").groupBy("block")
+
+    asked = blocks.applyInArrow(lambda block: _ask(block, order, n_shards), "block int, shard long, grams binary")
+    # A small model is copied, so that every core has a shard to answer from.
+    n_copies = ceil(spark.sparkContext.defaultParallelism / n_shards)
+    held = with_columns(model.shards, copy=f"explode(sequence(0, {n_copies - 1}))")
+    met = held.unionByName(with_columns(asked, copy=f"block % {n_copies}"), allowMissingColumns=True)
+    met = with_columns(met, desk=f"int(shard * {n_copies} + copy)").fillna(-1, ["block"])
+    met = met.repartitionById(min(n_shards * n_copies, task_count(spark)), "desk").sortWithinPartitions("desk", "block")
+    answers = met.mapInArrow(_answer, "block int, shard long, weights binary").repartitionById(tasks, "block")
+
+    scored = StructType([rows.schema["key"]]).add("n_tokens", "long").add("perplexity", "double").toNullable()
+    together = blocks.cogroup(answers.groupBy("block"))
+    return together.applyInArrow(lambda block, known: _score_block(block, known, order, n_shards, uniform), scored)
 
 
 def discounts(rare: Mapping[int, int]) -> tuple[float, ...]:
@@ -102,16 +124,35 @@ def _weights_of_order(counts: DataFrame) -> DataFrame:
     amounts = discounts(dict(counts.where("uses <= 4").groupBy("uses").count().collect()))
     discount = f"array({', '.join(map(double, amounts))})[least(uses, 3) - 1]"
     discounted = with_columns(counts, context=f"shiftright(gram, {SYMBOL_BITS})", discount=discount)
-    discounted = discounted.repartition("context")
-    shares = discounted.selectExpr("gram", f"(uses - discount) / sum(uses) {over(['context'])} AS weight")
-    backoffs = summarise(discounted, ["context"], weight="sum(discount) / sum(uses)")
-    return with_columns(shares.union(backoffs.selectExpr("~context", "weight")), weight="CAST(weight AS float)")
+    in_context = over(["context"])
+    weighted = with_columns(
+        discounted,
+        share=f"float((uses - discount) / sum(uses) {in_context})",
+        backoff=f"IF(gram = min(gram) {in_context}, float(sum(discount) {in_context} / sum(uses) {in_context}), NULL)",
+    )
+    return weighted.selectExpr("stack(2, gram, share, ~context, backoff) AS (gram, weight)").dropna()
 
 
 def _mask(length: int) -> int:
     return 2 ** (SYMBOL_BITS * length) - 1
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress numbers with their first bytes together, then their second bytes, and so on."""
+    return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.frombuffer(planes.T.tobytes(), dtype)
+
+
+def _pack_shard(weights: pa.Table) -> pa.Table:
+    weights = weights.sort_by("gram")
+    grams, values = _pack(np.diff(weights["gram"], prepend=0)), _pack(weights["weight"].to_numpy())
+    return pa.table({"shard": weights["shard"][:1], "grams": [grams], "weights": [values]})
+
+
 def _grams(symbols: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that ends at each symbol and at the end of each text."""
     border = [END] + [START] * (order - 1)
@@ -122,13 +163,6 @@ def _grams(symbols: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     return grams[padded[order - 1 :] != START]
 
 
-def _stored_grams(symbols: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The n-grams of stored symbol strings, and the number of symbols in each, a slice at a time."""
-    for part in slices(value_sizes(symbols), _SLICE_BYTES):
-        data, offsets = text_bytes(symbols[part])
-        yield _grams(data.view(np.uint16), offsets // 2, order), np.diff(offsets) // 2
-
-
 def _count_grams(vocabulary: Vocabulary, order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = (vocabulary.symbols(batch["text"][part]) for part in slices(value_sizes(batch["text"]), _SLICE_BYTES))
@@ -136,44 +170,72 @@ def _count_grams(vocabulary: Vocabulary, order: int, batches: Iterator[pa.Record
         yield pa.record_batch(grams.value_counts().flatten(), ["gram", "uses"])
 
 
-def _encode_blocks(
-    vocabulary: Vocabulary, block_symbols: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Turn texts into symbol strings, and number the blocks that consecutive rows of a task form."""
-    first_block, filled = TaskContext.get().partitionId() << 32, 0
+def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(value_sizes(batch["text"]), _SLICE_BYTES):
             symbols, offsets = vocabulary.symbols(batch["text"][part])
-            before = filled + offsets + 16 * np.arange(len(offsets))
-            block, filled = first_block + before[:-1] // block_symbols, before[-1]
-            strings = byte_strings(symbols, 2 * offsets).cast(pa.binary())
-            yield pa.record_batch({"key": batch["key"][part], "block": block, "symbols": strings})
-
-
-def _ask(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys that each block needs: its distinct n-grams of every order, and their contexts."""
-    for (block,), run in runs(batches, ["block"]):
-        found = [pc.unique(grams) for rows in run for grams, _ in _stored_grams(rows["symbols"], order)]
-        grams = pa.chunked_array(found).unique().to_numpy()
-        for length in range(order, 0, -1):
-            grams = pc.unique(grams & _mask(length)).to_numpy()
-            for keys in (grams, pc.unique(~(grams >> SYMBOL_BITS))):
-                yield pa.record_batch({"block": np.full(len(keys), block), "gram": np.sort(keys)})
-
-
-def _score_block(block: pa.Table, known: pa.Table, order: int, uniform: float) -> pa.Table:
+            packed = pa.array(map(_pack, np.split(symbols, offsets[1:-1])), pa.binary())
+            yield batch[part].select(["block", "key"]).append_column("symbols", packed)
+
+
+def _block_grams(block: pa.Table, order: int) -> tuple[list[pa.DictionaryArray], list[np.ndarray]]:
+    """A slice of documents at a time: their n-grams, encoded with one dictionary, and their numbers of symbols."""
+    grams, sizes = [], []
+    for part in slices(value_sizes(block["symbols"]), _SLICE_BYTES):
+        texts = [_unpack(packed, np.uint16) for packed in block["symbols"][part].to_pylist()]
+        sizes.append(np.array([len(symbols) for symbols in texts]))
+        grams.append(_grams(np.concatenate(texts), offsets_of(sizes[-1]), order))
+    return pa.chunked_array(grams).dictionary_encode().chunks, sizes
+
+
+def _needed_keys(grams: np.ndarray, order: int, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The endings of distinct n-grams and the contexts of those, sorted by shard and value, with their shards."""
+    keys = []
+    for length in reversed(range(order)):
+        keys += [grams, pc.unique(~(grams >> SYMBOL_BITS))]
+        grams = pc.unique(grams & _mask(length)).to_numpy()
+    keys = np.sort(np.concatenate(keys))
+    shards = (keys >> SYMBOL_BITS) % _SHARD_PRIME * _SHARD_FACTOR % _SHARD_PRIME % n_shards
+    by_shard = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+    return keys[by_shard], shards[by_shard]
+
+
+def _ask(block: pa.Table, order: int, n_shards: int) -> pa.Table:
+    keys, shards = _needed_keys(_block_grams(block, order)[0][-1].dictionary.to_numpy(), order, n_shards)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    packets = [_pack(np.diff(packet, prepend=0)) for packet in np.split(keys, starts[1:])]
+    return pa.table({"block": pa.repeat(block["block"][0], len(starts)), "shard": shards[starts], "grams": packets})
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard comes before the packets for it. An answer has a weight for each key of its packet, 0 if unseen."""
+    desk = grams = weights = None
+    for batch in batches:
+        answers = []
+        for row in batch.to_pylist():
+            keys = np.cumsum(_unpack(row["grams"], np.int64))
+            if row["block"] < 0:
+                desk, grams, weights = row["desk"], keys, _unpack(row["weights"], np.float32)
+            elif row["desk"] == desk:
+                places = np.searchsorted(grams[:-1], keys)
+                answers.append(_pack(weights[places] * (grams[places] == keys)))
+            else:
+                answers.append(_pack(np.zeros(len(keys), np.float32)))
+        packets = batch.select(["block", "shard"]).filter(pc.greater_equal(batch["block"], 0))
+        yield packets.append_column("weights", pa.array(answers, pa.binary()))
+
+
+def _score_block(block: pa.Table, answers: pa.Table, order: int, n_shards: int, uniform: float) -> pa.Table:
     """Interpolate the probability of each distinct n-gram of a block once, and average the logarithms by document."""
-
-    def weight(keys: np.ndarray, unseen: float) -> np.ndarray:
-        return known["weight"].take(pc.index_in(keys, known["gram"])).fill_null(unseen).to_numpy()
-
-    parts, sizes = zip(*_stored_grams(block["symbols"].combine_chunks(), order))
-    parts = pa.chunked_array(parts).dictionary_encode().chunks
+    parts, sizes = _block_grams(block, order)
     distinct = parts[-1].dictionary.to_numpy()
+    keys, _ = _needed_keys(distinct, order, n_shards)
+    weights = np.concatenate([_unpack(packed, np.float32) for packed in answers.sort_by("shard")["weights"].to_pylist()])
+    endings = [distinct & _mask(length) for length in range(1, order + 1)]
+    wanted = np.concatenate([part for grams in endings for part in (grams, ~(grams >> SYMBOL_BITS))])
     probability = np.full(len(distinct), uniform)
-    for length in range(1, order + 1):
-        grams = distinct & _mask(length)
-        probability = weight(grams, 0) + weight(~(grams >> SYMBOL_BITS), 1) * probability
+    for share, backoff in weights.reshape(keys.shape)[pc.index_in(wanted, pa.array(keys))].reshape(order, 2, -1):
+        probability = share + np.where(backoff > 0, backoff, 1) * probability
     surprise = -np.log(probability)
     sums = [np.add.reduceat(surprise[part.indices], offsets_of(size + 1)[:-1]) for part, size in zip(parts, sizes)]
     n_tokens = np.concatenate(sizes)

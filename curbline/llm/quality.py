@@ -37,14 +37,11 @@ def classify_quality(
     """
     spark = docs.sparkSession
     trusted_ids = materialize(trusted_ids.selectExpr("CAST(doc_id AS bigint) AS doc_id"), "trusted-ids")
+    trusted = keep_rows(docs.select("doc_id", "text"), "CAST(doc_id AS bigint)", trusted_ids)
+    model = train_ngram_model(trusted, order, vocabulary_size)
+    scores = materialize_step(spark, lambda: perplexities(docs.selectExpr(f"{_KEY} AS key", "text"), model), "scores")
 
-    def scores() -> DataFrame:
-        texts = docs.select("doc_id", "text")
-        trusted = materialize(keep_rows(texts, "CAST(doc_id AS bigint)", trusted_ids), "trusted")
-        model = train_ngram_model(trusted, order, vocabulary_size)
-        return perplexities(docs.selectExpr(f"{_KEY} AS key", "text"), model)
-
-    scored = with_columns(materialize_step(spark, scores, "scores"), language=_LANGUAGE)
+    scored = with_columns(scores, language=_LANGUAGE)
     margin = f"greatest({double(spreads)} * ln(median / tercile), ln({double(min_ratio)}))"
     threshold = f"median * exp({margin} * (1 + {short_tokens} / greatest(n_tokens, 1)))"
     judged = with_columns(attach(scored, _quantiles(scored, trusted_ids), "language"), threshold=threshold)

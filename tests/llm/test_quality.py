@@ -58,7 +58,7 @@ def test_rare_tokens_are_known_by_their_shape():
 def test_perplexities_equal_the_textbook_recursion(spark, without_broadcasts, order):
     training = [prose(seed, 150) for seed in range(20)] + [None, ""]
     texts = training[:3] + [prose(99, 300), prose(98, 50, "bb"), "ka", "### ###\n" * 9]
-    model = train_ngram_model(documents(spark, list(enumerate(training))), order, vocabulary_size=60)
+    model = train_ngram_model(documents(spark, list(enumerate(training))), order, vocabulary_size=60, shard_grams=9)
     tokens = Counter(token for text in training for token in re.findall(rb"\w+|\.", (text or "").encode()))
     assert model.vocabulary.words.to_pylist() == sorted(tokens, key=lambda token: (-tokens[token], token))[:60]
 
@@ -66,7 +66,7 @@ def test_perplexities_equal_the_textbook_recursion(spark, without_broadcasts, or
     context = textbook.grams(training[0])[5][:-1]
     outcomes = range(END, END + model.vocabulary.n_outcomes)
     assert sum(textbook.probability((*context, symbol)) for symbol in outcomes) == pytest.approx(1)
-    scored = perplexities(documents(spark, list(enumerate(texts))).toDF("key", "text"), model, block_symbols=200)
+    scored = perplexities(documents(spark, list(enumerate(texts))).toDF("key", "text"), model, block_bytes=900)
     found = [perplexity for _, perplexity in sorted(tuples(scored, "key", "perplexity"))]
     assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-6)
 
