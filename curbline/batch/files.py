@@ -68,9 +68,11 @@ def _classification(flags: dict[str, str], precise: str) -> dict[str, str]:
 
 
 @short_lived_scratch()
-def geocode_files(input_path: str, output_path: str, geocoder: Geocoder, threshold: float | None = None) -> DataFrame:
+def geocode_files(
+    input_path: str, output_path: str, geocoder: Geocoder, threshold: float | None = None, single_line: bool = False
+) -> DataFrame:
     """Geocode CSV files into a new CSV folder, the rows that most need a look first, and read it back."""
-    rows = materialize(read_address_csv(geocoder.spark, input_path), "input")
+    rows = materialize(read_address_csv(geocoder.spark, input_path, single_line), "input")
     geocoded = geocode_rows(rows, geocoder, threshold, worst_first=True)
     write_csv(geocoded, output_path)
     return read_csv(geocoder.spark, output_path, geocoded.schema)

@@ -12,7 +12,7 @@ from curbline.functions.text import clean_address
 from curbline.geocoding.parsing import parse_text
 from curbline.operators.components import connected_components
 from curbline.operators.frames import summarise, with_columns, with_costly_columns
-from curbline.operators.lookups import SALT, with_salt
+from curbline.operators.lookups import SALT, attach, look_up, with_salt
 from curbline.operators.scratch import materialize
 from curbline.operators.sizing import spread
 
@@ -59,7 +59,7 @@ def cluster_spellings(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
         all_texts="sum(n_texts)",
         all_rows="sum(n_rows)",
     )
-    clustered = spellings.join(labels.join(totals, "component"), "node", "left")
+    clustered = spellings.join(attach(labels, materialize(totals, "clusters"), "component"), "node", "left")
     return clustered.join(texts.drop("n_rows"), _SPELLING).selectExpr(
         "cleaned",
         "coalesce(name, first_text) AS cluster",
@@ -75,7 +75,7 @@ def _links(spellings: DataFrame) -> DataFrame:
     never compared with each other, so a much-repeated address costs linear work.
     """
     houses = summarise(spellings, ["house"], crowd="count(*)", anchor="max(struct(n_rows, spelling, node))")
-    members = spellings.join(houses.where("crowd > 1"), "house").withColumn(
+    members = look_up(spellings, materialize(houses.where("crowd > 1"), "houses"), ["house"]).withColumn(
         "anchored", F.coalesce(_is_near("spelling", "anchor.spelling"), F.lit(True))
     )
     members = materialize(members, "members")

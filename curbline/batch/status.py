@@ -3,19 +3,21 @@
 import logging
 import re
 import time
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from curbline.batch.rows import make_room, with_matches
-from curbline.functions.expressions import double
+from curbline.functions.expressions import double, literal
 from curbline.functions.text import is_blank
 from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.standard import standard_address
 from curbline.operators.frames import summarise, with_columns
-from curbline.operators.numbering import number_rows
-from curbline.operators.scratch import materialize, scratch_folder, short_lived_scratch
-from curbline.sources.csv_files import read_address_csv_leniently, write_csv
+from curbline.operators.lookups import attach
+from curbline.operators.numbering import running_total
+from curbline.operators.scratch import materialize, short_lived_scratch
+from curbline.sources.csv_files import read_address_csv, write_csv
 from curbline.sources.filesystem import Folder
 
 logger = logging.getLogger(__name__)
@@ -43,7 +45,11 @@ def with_status(rows: DataFrame, geocoder: Geocoder, failed: str = "false") -> D
 
 @short_lived_scratch()
 def geocode_in_chunks(
-    input_path: str, output_dir: str, geocoder: Geocoder, chunk_rows: int = DEFAULT_CHUNK_ROWS
+    input_path: str,
+    output_dir: str,
+    geocoder: Geocoder,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    single_line: bool = False,
 ) -> str:
     """Geocode a CSV input into ``output_dir/geocoded_NAME`` and return that path.
 
@@ -54,29 +60,33 @@ def geocode_in_chunks(
         raise ValueError(f"a chunk needs at least one row, not {chunk_rows}")
     output = Folder(geocoder.spark, f"{output_dir}/geocoded_{input_path.rstrip('/').rpartition('/')[2]}")
     finished = [int(found[1]) for found in map(_CHUNK_NAME.fullmatch, output.names()) if found]
-    rows = read_address_csv_leniently(geocoder.spark, input_path, malformed="_malformed")
-    chunks = _cut_into_chunks(rows, max(finished, default=0), chunk_rows)
-    if not chunks and not finished:
+    rows = read_address_csv(geocoder.spark, input_path, single_line, malformed="_malformed")
+    for row_numbers, chunk in cut_into_chunks(rows, max(finished, default=0), chunk_rows):
+        _append_chunk(chunk, geocoder, output, row_numbers)
+    if not any(map(_CHUNK_NAME.fullmatch, output.names())):
         _append_chunk(rows.limit(0), geocoder, output, range(1, 1))
-    for row_numbers, folder in chunks:
-        _append_chunk(geocoder.spark.read.schema(rows.schema).parquet(folder), geocoder, output, row_numbers)
     return output.path
 
 
-def _cut_into_chunks(rows: DataFrame, skip: int, chunk_rows: int) -> list[tuple[range, str]]:
-    """Store the rows after the first ``skip`` in one folder per chunk, so a chunk reads only its own.
+def cut_into_chunks(rows: DataFrame, skip: int, chunk_rows: int) -> Iterator[tuple[range, DataFrame]]:
+    """The rows of a file scan after the first ``skip``, chunk by chunk, with their numbers from 1.
 
-    Rows are numbered by file name and line, which gives them the same numbers in every run.
+    Rows are numbered by file name and position, so alike in every run. They are stored once as they were read and
+    never sorted: a row's number is its place in its split plus the counts of the earlier splits.
     """
-    folder = scratch_folder(rows.sparkSession, "chunks")
-    with short_lived_scratch():
-        placed = with_columns(rows, _file="_metadata.file_path", _line="monotonically_increasing_id()")
-        numbered = number_rows(placed, ["_file", "_line"], "_row")
-        pending = with_columns(numbered.where(f"_row > {skip}"), _chunk=f"(_row - {skip} - 1) div {chunk_rows}")
-        pending.drop("_file", "_line", "_row").write.mode("append").partitionBy("_chunk").parquet(folder)
-        numbers = range(skip + 1, numbered.count() + 1)
-    starts = range(0, len(numbers), chunk_rows)
-    return [(numbers[start : start + chunk_rows], f"{folder}/_chunk={n}") for n, start in enumerate(starts)]
+    split = r"format_string('%s\t%019d', _metadata.file_path, _metadata.file_block_start)"
+    stored = materialize(with_columns(rows, _split=split, _line="monotonically_increasing_id()"), "input")
+    counts = summarise(stored, ["_split"], n_rows="count(*)", last_line="max(_line)")
+    splits = materialize(running_total(counts, ["_split"], "n_rows", "last_row"), "splits")
+    pending = range(skip + 1, stored.count() + 1)
+    for start in range(0, len(pending), chunk_rows):
+        numbers = pending[start : start + chunk_rows]
+        own = splits.where(f"last_row >= {numbers[0]} AND last_row - n_rows < {numbers[-1]}")
+        first, last = map(literal, own.selectExpr("min(_split)", "max(_split)").first())
+        nearby = stored.where(f"_split >= {first} AND _split <= {last}")
+        placed = attach(nearby, own.selectExpr("_split", "last_row - last_line AS _shift"), "_split")
+        chunk = placed.where(f"_line + _shift BETWEEN {numbers[0]} AND {numbers[-1]}")
+        yield numbers, chunk.drop("_split", "_line", "_shift")
 
 
 @short_lived_scratch()

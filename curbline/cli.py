@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from curbline.batch import files, status
+from curbline.batch import files, status, updates
 from curbline.batch.cache import ResultCache
-from curbline.evaluation import confidence, errors, regression, sample, timings
+from curbline.evaluation import confidence, errors, outputs, regression, sample, timings
 from curbline.functions.lexicon import Lexicon
 from curbline.functions.us_lexicon import us_lexicon
 from curbline.gazetteer import building, loading, maintenance, states
@@ -19,9 +19,12 @@ from curbline.geocoding import exports
 from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.interpolation import Placement
 from curbline.geocoding.penalties import rated_candidates
+from curbline.operators.scratch import OUTPUT_DIR, materialize
 from curbline.plans.catalog import named_queries
+from curbline.sources import layers
 from curbline.sources.csv_files import read_address_csv, read_typed_csv, write_csv
-from curbline.sources.file_sets import DEFAULT_ENCODING, read_folder
+from curbline.sources.file_sets import DEFAULT_ENCODING, EMPTY_SHAPE_POLICIES, MAX_COLUMNS
+from curbline.sources.folders import read_folder
 from curbline.sources.tables import read_checked_table
 from curbline.streaming import deliveries
 
@@ -70,7 +73,11 @@ _ADDRESSES = _argument("addresses", "CSV file or folder with a column called add
 _LOCATIONS = _argument("locations", "CSV file or folder of known locations")
 _OUTPUT = _argument("output", "folder to write")
 _ENCODING = _argument("--encoding", "character set of the attribute files", default=DEFAULT_ENCODING)
-_MODE = _argument("--mode", "what to do with the table", choices=loading.LOAD_MODES, default="create")
+_MODE = _argument("--mode", "what to do with the table", choices=layers.LOAD_MODES, default="create")
+_EMPTY_SHAPES = _argument("--empty-shapes", "what to do with them", choices=EMPTY_SHAPE_POLICIES, default="insert")
+_FILES = _argument("files", "folder tree of shapefiles or attribute files, zipped or loose")
+_RUNS = _argument("runs", "folder tree of CONTAINER-...-STATE.csv files")
+_SINGLE_LINE = _argument("--single-line", "no field holds a line break, so split large files", action="store_true")
 _GEOCODER = (
     _argument("--gazetteer", "folder of the stored gazetteer", required=True),
     _argument("--lexicon", "Parquet table of kind, term and standard; a small US lexicon by default"),
@@ -127,6 +134,12 @@ def rebuild_place_keys(spark: SparkSession, options: Namespace) -> None:
     maintenance.rebuild_place_keys(spark, options.gazetteer)
 
 
+@_command(_GAZETTEER)
+def rebuild_lookups(spark: SparkSession, options: Namespace) -> None:
+    """Derive the lookups that geocoding reads for a gazetteer that was stored without them."""
+    maintenance.rebuild_lookups(spark, options.gazetteer)
+
+
 @_command(_DATA, _STAGING, _argument("--states", "comma-separated state codes in any case; all by default"))
 def load_states(spark: SparkSession, options: Namespace) -> None:
     """Store the staged tables by state, or reload some states."""
@@ -134,13 +147,7 @@ def load_states(spark: SparkSession, options: Namespace) -> None:
     states.load_states(_staged(spark, options), places, options.staging, options.states)
 
 
-@_command(
-    _LANDING,
-    _STAGING,
-    _MODE,
-    _argument("--empty-shapes", "what to do with them", choices=loading.EMPTY_SHAPE_POLICIES, default="insert"),
-    _ENCODING,
-)
+@_command(_LANDING, _STAGING, _MODE, _EMPTY_SHAPES, _ENCODING)
 def load_shapefiles(spark: SparkSession, options: Namespace) -> None:
     """Load delivered line shapefiles into a staging table."""
     delivered = read_folder(spark, options.landing, "tl_*_edges.*")
@@ -148,17 +155,31 @@ def load_shapefiles(spark: SparkSession, options: Namespace) -> None:
 
 
 @_command(
-    _argument("files", "folder of shapefiles or attribute files, zipped or loose"),
+    _FILES,
     _STAGING,
     _argument("table", "name of the table"),
     _MODE,
+    _EMPTY_SHAPES,
+    _argument("--attributes-only", "load the records that are not deleted, without shapes", action="store_true"),
     _ENCODING,
+    _argument("--max-columns", "most attributes that the table may have", type=int, default=MAX_COLUMNS),
 )
 def load_table(spark: SparkSession, options: Namespace) -> None:
     """Load any point, line, polygon or attribute files into a table typed by their headers."""
-    loading.load_table(
-        read_folder(spark, options.files), options.staging, options.table, options.mode, options.encoding
-    )
+    settings = (options.mode, options.empty_shapes, options.attributes_only, options.encoding, options.max_columns)
+    layers.load_table(read_folder(spark, options.files), options.staging, options.table, *settings)
+
+
+@_command(_FILES, _STAGING, _ENCODING)
+def load_polygons(spark: SparkSession, options: Namespace) -> None:
+    """Load polygon and point shapefiles in the form that the polygon jobs read."""
+    layers.load_polygons(read_folder(spark, options.files), options.staging, options.encoding)
+
+
+@_command(_FILES, _STAGING, _ENCODING)
+def load_routes(spark: SparkSession, options: Namespace) -> None:
+    """Load line shapefiles, with heights and measures, in the form that the route jobs read."""
+    layers.load_routes(read_folder(spark, options.files), options.staging, options.encoding)
 
 
 @_command(_LANDING, _STAGING, _ENCODING)
@@ -172,11 +193,13 @@ def load_attributes(spark: SparkSession, options: Namespace) -> None:
     _ADDRESSES,
     _OUTPUT,
     _argument("threshold", "least score of a precise match, or 'all'", nargs="?", default="all", type=_threshold),
+    _SINGLE_LINE,
     *_GEOCODER,
 )
 def geocode(spark: SparkSession, options: Namespace) -> None:
     """Write every row of address files back as CSV with its best match."""
-    written = files.geocode_files(options.addresses, options.output, _geocoder(spark, options), options.threshold)
+    geocoder = _geocoder(spark, options)
+    written = files.geocode_files(options.addresses, options.output, geocoder, options.threshold, options.single_line)
     if options.threshold is not None:
         files.report_outcomes(files.summarise_outcomes(written))
 
@@ -185,11 +208,15 @@ def geocode(spark: SparkSession, options: Namespace) -> None:
     _ADDRESSES,
     _argument("output", "folder in which geocoded_NAME is written or continued"),
     _argument("--chunk-rows", "rows per unit of restart", type=int, default=status.DEFAULT_CHUNK_ROWS),
+    _SINGLE_LINE,
     *_GEOCODER,
 )
 def geocode_chunks(spark: SparkSession, options: Namespace) -> None:
     """Give every row a status and a standardised address, in restartable chunks."""
-    output = status.geocode_in_chunks(options.addresses, options.output, _geocoder(spark, options), options.chunk_rows)
+    geocoder = _geocoder(spark, options)
+    output = status.geocode_in_chunks(
+        options.addresses, options.output, geocoder, options.chunk_rows, options.single_line
+    )
     status.count_statuses(read_address_csv(spark, output)).show()
 
 
@@ -234,6 +261,18 @@ def refresh_cache(spark: SparkSession, options: Namespace) -> None:
     ResultCache(_geocoder(spark, options), options.cache).refresh(rows)
 
 
+@_command(_ADDRESSES, _OUTPUT, *_GEOCODER)
+def store_results(spark: SparkSession, options: Namespace) -> None:
+    """Store the first result of each address, to be kept up to date as counties are added."""
+    updates.store_results(read_address_csv(spark, options.addresses), _geocoder(spark, options), options.output)
+
+
+@_command(_argument("results", "folder of the stored results"), *_GEOCODER)
+def update_results(spark: SparkSession, options: Namespace) -> None:
+    """Geocode again the stored addresses that added counties may affect, and count the changes."""
+    updates.update_results(_geocoder(spark, options), options.results).groupBy("change").count().show()
+
+
 @_command(_LOCATIONS, _OUTPUT)
 def prepare_sample(spark: SparkSession, options: Namespace) -> None:
     """Write one geocoder input per state that has a full set of known locations."""
@@ -262,10 +301,16 @@ def score_confidence(spark: SparkSession, options: Namespace) -> None:
     write_csv(model.predict(described), options.output)
 
 
-@_command(_argument("runs", "folder of CONTAINER-...-STATE.csv files"), _OUTPUT)
+@_command(_RUNS, _STAGING)
+def load_runs(spark: SparkSession, options: Namespace) -> None:
+    """Load the CSV files of earlier geocoder runs, ratings included, into typed tables."""
+    outputs.load_run_outputs(read_folder(spark, options.runs), options.staging)
+
+
+@_command(_RUNS, _OUTPUT)
 def report_errors(spark: SparkSession, options: Namespace) -> None:
     """Write the distances and mean errors of earlier geocoder runs."""
-    measured = errors.measure_outputs(errors.read_run_outputs(spark, options.runs))
+    measured = materialize(errors.with_distance(outputs.parse_run_files(read_folder(spark, options.runs))), "runs")
     errors.write_point_errors(measured, f"{options.output}/distances")
     write_csv(errors.mean_errors(measured), f"{options.output}/means")
 
@@ -285,5 +330,9 @@ def list_queries(spark: SparkSession, options: Namespace) -> None:
 
 @_command(_argument("name", "see list-queries", choices=sorted(named_queries()), metavar="NAME"), _DATA, _OUTPUT)
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query and write its rows as Parquet."""
-    named_queries()[options.name](spark, options.data).write.parquet(options.output)
+    """Run a named query, write its rows as Parquet, and keep any other files that it makes in OUTPUT-files."""
+    spark.conf.set(OUTPUT_DIR, f"{options.output.rstrip('/')}-files")
+    try:
+        named_queries()[options.name](spark, options.data).write.parquet(options.output)
+    finally:
+        spark.conf.unset(OUTPUT_DIR)

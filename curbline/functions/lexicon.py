@@ -33,11 +33,11 @@ class Lexicon:
             self._by_kind.setdefault(kind, {})[term] = standard
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Lexicon":
-        """Load a table of ``kind``, ``term`` and ``standard``."""
-        rows = table.select("kind", "term", "standard").take(MAX_TERMS + 1)
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"a lexicon may hold at most {MAX_TERMS} terms")
+    def from_table(cls, table: DataFrame, max_terms: int = MAX_TERMS) -> "Lexicon":
+        """Load a table of ``kind``, ``term`` and ``standard``. One of over ``max_terms`` rows is an error."""
+        rows = table.select("kind", "term", "standard").take(max_terms + 1)
+        if len(rows) > max_terms:
+            raise ValueError(f"a lexicon may hold at most {max_terms} terms")
         return cls(map(tuple, rows))
 
     def pattern(self, *kinds: str) -> str:

@@ -1,6 +1,8 @@
-"""Jobs that load delivered county files into staging tables or straight into a gazetteer."""
+"""Jobs that load delivered county files into staging tables or straight into a gazetteer.
+
+Each appends the sets that were missing, unreadable or delivered twice to the store's table ``delivery_problems``.
+"""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,15 +10,11 @@ from pyspark.sql import DataFrame
 from curbline.gazetteer.building import add_counties
 from curbline.gazetteer.model import StoredGazetteer
 from curbline.gazetteer.staging import StagedStreets
-from curbline.operators.concurrency import run_together
 from curbline.sources.county_files import LAYER_TABLES, Delivery
-from curbline.sources.file_sets import DEFAULT_ENCODING, decode_sets, typed_table
+from curbline.sources.file_sets import DEFAULT_ENCODING, EMPTY_SHAPE_POLICIES
+from curbline.sources.layers import write_table
 from curbline.sources.store import TableStore
 
-logger = logging.getLogger(__name__)
-
-EMPTY_SHAPE_POLICIES = ("insert", "skip", "abort")
-LOAD_MODES = ("create", "append", "recreate", "schema_only")
 ATTRIBUTE_LAYERS = ("featnames", "addr")
 
 
@@ -35,42 +33,23 @@ def load_shapefiles(
     if empty_shapes not in EMPTY_SHAPE_POLICIES:
         raise ValueError(f"empty_shapes must be one of {EMPTY_SHAPE_POLICIES}")
     delivery = Delivery(files, ["edges"], encoding=encoding)
-    delivery.report_problems()
     edges = delivery.rows("edges")
     if empty_shapes == "skip":
         edges = edges.where("the_geom IS NOT NULL")
     elif empty_shapes == "abort" and (empty := edges.where("the_geom IS NULL").first()):
         raise ValueError(f"record {empty.record_no} of county {empty.county} has an empty shape")
-    return _store(edges, path, LAYER_TABLES["edges"], mode)
-
-
-def load_table(
-    files: DataFrame, path: str, table: str, mode: str = "create", encoding: str = DEFAULT_ENCODING
-) -> DataFrame:
-    """Load any shapefiles or attribute files into one table whose columns come from their headers."""
-    records = decode_sets(files, encoding)
-    if unreadable := records.where("problem IS NOT NULL").count():
-        logger.warning("skipped %d unreadable file sets", unreadable)
-    return _store(typed_table(records), path, table, mode)
-
-
-def _store(rows: DataFrame, path: str, table: str, mode: str) -> DataFrame:
-    store = TableStore(rows.sparkSession, path)
-    if mode not in LOAD_MODES:
-        raise ValueError(f"mode must be one of {LOAD_MODES}")
-    if mode in ("create", "schema_only") and table in store:
-        raise FileExistsError(f"{path} already has a table {table}")
-    write = store.append if mode == "append" else store.replace
-    write(table, rows.limit(0) if mode == "schema_only" else rows)
+    store = TableStore(files.sparkSession, path)
+    write_table(store, LAYER_TABLES["edges"], edges, mode)
+    delivery.report_problems(store)
     store.publish()
-    return store.read(table)
+    return store.read(LAYER_TABLES["edges"])
 
 
 def load_attribute_files(files: DataFrame, path: str, encoding: str = DEFAULT_ENCODING) -> dict[str, DataFrame]:
     """Append all name and range sets to the staging store at ``path``; returns the added rows by layer."""
     store = TableStore(files.sparkSession, path)
     delivery = Delivery(files, ATTRIBUTE_LAYERS, encoding=encoding)
-    delivery.report_problems()
+    delivery.report_problems(store)
     added = {layer: store.append(LAYER_TABLES[layer], delivery.rows(layer)) for layer in ATTRIBUTE_LAYERS}
     store.publish()
     return added
@@ -91,5 +70,8 @@ def import_counties(
     with_edges = delivery.counties_with("edges")
     staged = StagedStreets(*map(delivery.rows, LAYER_TABLES))
     staged = staged.transform(lambda table: table.join(with_edges, "county", "left_semi"))
-    run_together(files.sparkSession, delivery.report_problems, lambda: add_counties(staged, path, places))
+    store = TableStore(files.sparkSession, path)
+    delivery.report_problems(store)
+    store.publish()
+    add_counties(staged, path, places)
     return StoredGazetteer(files.sparkSession, path)

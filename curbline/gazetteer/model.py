@@ -1,18 +1,19 @@
 """The gazetteer's tables and the facts that follow from them."""
 
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.functions import lines
-from curbline.gazetteer import conversion
+from curbline.gazetteer import conversion, lookups, range_index
 from curbline.gazetteer.staging import StagedStreets
-from curbline.operators.frames import summarise, with_columns, with_costly_columns
+from curbline.operators.concurrency import run_together
+from curbline.operators.frames import summarise, with_columns
 from curbline.operators.scratch import lasting_scratch, materialize
 from curbline.sources.store import TableStore
 
 TABLES = ("place", "edge", "feature", "feature_edge", "range")
+STREET_LOOKUPS = ("street_lookup", "range_lookup", "long_streets", "side_lookup", "corner_lookup")
 
 
 class Gazetteer(Protocol):
@@ -20,7 +21,7 @@ class Gazetteer(Protocol):
 
     place: the city names of each ZIP. edge: one packed line per ``tlid``. feature: a street name in
     a ZIP, numbered by ``fid``. feature_edge: the edges of each feature. range: the house numbers
-    along one side of an edge.
+    along one side of an edge. Geocoding reads only the lookups that are derived from these five.
     """
 
     place: DataFrame
@@ -29,12 +30,32 @@ class Gazetteer(Protocol):
     feature_edge: DataFrame
     range: DataFrame
 
+    place_lookup: DataFrame
+    street_lookup: DataFrame
+    range_lookup: DataFrame
+    long_streets: DataFrame
+    side_lookup: DataFrame
+    corner_lookup: DataFrame
+
+    def prepare(self, *names: str) -> None:
+        """Have these street lookups ready for use."""
+
 
 class StoredGazetteer:
     """The latest published version of the gazetteer in a folder. Raises FileNotFoundError without one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.place, self.edge, self.feature, self.feature_edge, self.range = map(TableStore(spark, path).read, TABLES)
+        self.store = TableStore(spark, path)
+        if missing := [table for table in (*TABLES, "place_lookup", *STREET_LOOKUPS) if table not in self.store]:
+            raise FileNotFoundError(f"the gazetteer in {path} lacks the tables {', '.join(missing)}")
+
+    def __getattr__(self, table: str) -> DataFrame:
+        if table not in Gazetteer.__annotations__:
+            raise AttributeError(table)
+        return self.store.read(table)
+
+    def prepare(self, *names: str) -> None:
+        """Do nothing: the lookups were published with the tables."""
 
 
 class DerivedGazetteer:
@@ -44,8 +65,17 @@ class DerivedGazetteer:
         self._staged = staged
         self._named = conversion.names_by_zip(staged)
         self.place = conversion.keyed_places(places)
+        self.place_lookup = lookups.place_lookup(self.place)
         self.range = conversion.house_ranges(staged.ranges)
 
+    def prepare(self, *names: str) -> None:
+        """Derive these street lookups side by side, after the tables that they share."""
+        shared = ["feature" if set(names) <= {"street_lookup"} else "feature_edge"]
+        if {"side_lookup", "corner_lookup"} & set(names):
+            shared.append("edge")
+        for step in filter(None, (shared, names)):
+            run_together(self.place.sparkSession, *(partial(getattr, self, name) for name in step))
+
     @cached_property
     @lasting_scratch()
     def edge(self) -> DataFrame:
@@ -66,41 +96,45 @@ class DerivedGazetteer:
         """The links of features to edges."""
         return materialize(conversion.feature_edges(self._named, self.feature), "links")
 
+    @property
+    def street_lookup(self) -> DataFrame:
+        """The features themselves, as all counties were converted as one."""
+        return self.feature
 
-def primary_places(place: DataFrame) -> DataFrame:
-    """The places with the lowest priority of their ZIP, and ``n_names``, how many the ZIP has."""
-    lowest = summarise(place, ["zip"], priority="min(priority)", n_names="int(count(*))")
-    return place.join(lowest, ["zip", "priority"]).select("zip", "city", "state", "fips_county", "priority", "n_names")
-
+    @cached_property
+    @lasting_scratch()
+    def range_lookup(self) -> DataFrame:
+        """The ranges of each feature with their catchments."""
+        return materialize(range_index.range_index(self.feature_edge, self.range), "ranges")
 
-def side_extents(ranges: DataFrame) -> DataFrame:
-    """The full span of house numbers on each side of an edge, ``flipped`` if they fall along it."""
-    flipped = "coalesce(min(fromhn) > min(tohn), false)"
-    return summarise(
-        ranges,
-        ["tlid", "side"],
-        flipped=flipped,
-        first_number=f"IF({flipped}, min(tohn), min(fromhn))",
-        last_number=f"IF({flipped}, max(fromhn), max(tohn))",
-    )
+    @cached_property
+    @lasting_scratch()
+    def long_streets(self) -> DataFrame:
+        """The features whose ranges are cut into blocks."""
+        return materialize(range_index.long_streets(self.feature_edge), "long-streets")
 
+    @cached_property
+    @lasting_scratch()
+    def side_lookup(self) -> DataFrame:
+        """The line and the span of house numbers of each side of an edge."""
+        return materialize(lookups.numbered_sides(self.range, self.edge), "sides")
 
-def numbered_sides(ranges: DataFrame, edge: DataFrame) -> DataFrame:
-    """The side extents of the edges that have a line, with that ``packed`` line."""
-    return side_extents(ranges).join(edge.where("size(packed) > 0").select("tlid", "packed"), "tlid")
+    @cached_property
+    @lasting_scratch()
+    def corner_lookup(self) -> DataFrame:
+        """The corners of each feature."""
+        return materialize(lookups.corner_ends(self.feature, self.feature_edge, self.edge), "corners")
 
 
-def street_ends(gazetteer: Gazetteer) -> DataFrame:
-    """The distinct points at which an edge of each primary street name starts or ends."""
-    outer = with_costly_columns(gazetteer.edge, outer="concat(slice(packed, 1, 2), slice(packed, -2, 2))")
-    edge_ends = outer.selectExpr("tlid", f"inline({lines.unpack('outer')}) AS (lon, lat)")
-    primary = gazetteer.feature.where("paflag = 'P'").select("fid", "street", "street_phone", "zip")
-    ends = gazetteer.feature_edge.join(edge_ends, "tlid").join(primary, "fid")
-    return ends.select("zip", "lon", "lat", "fid", "street", "street_phone").distinct()
+def primary_places(place: DataFrame) -> DataFrame:
+    """The places with the lowest priority of their ZIP, and ``n_names``, how many the ZIP has."""
+    lowest = summarise(place, ["zip"], priority="min(priority)", n_names="int(count(*))")
+    return place.join(lowest, ["zip", "priority"]).select("zip", "city", "state", "fips_county", "priority", "n_names")
 
 
 def street_corners(gazetteer: Gazetteer) -> DataFrame:
     """Every point where edges of two primary street names of one ZIP end, once per pair of names."""
-    ends = materialize(street_ends(gazetteer), "ends")
+    gazetteer.prepare("corner_lookup")
+    ends = gazetteer.corner_lookup
     first, second = (ends.toDF("zip", "lon", "lat", f"fid{n}", f"street{n}", f"phone{n}") for n in (1, 2))
     return first.join(second, ["zip", "lon", "lat"]).where("array(street1, phone1) < array(street2, phone2)")

@@ -10,9 +10,8 @@ same for every street, however long.
 from pyspark.sql import DataFrame
 
 from curbline.gazetteer.conversion import RANGE_COLUMNS
-from curbline.gazetteer.model import Gazetteer
 from curbline.operators.frames import over, summarise, with_columns
-from curbline.operators.lookups import as_lookup
+from curbline.operators.lookups import look_up
 
 # An address with f best features considers its 4 * f nearest ranges.
 RANGES_PER_FEATURE = 4
@@ -36,36 +35,37 @@ _BLOCKED_SPAN = (64, 2**20)
 EDGES_PER_SORT = 50_000
 
 
-def range_index(gazetteer: Gazetteer) -> DataFrame:
+def long_streets(links: DataFrame) -> DataFrame:
+    """The features that are cut into blocks, with their ``n_edges`` and their ``resolution`` in blocks per doubling."""
+    counted = summarise(links, ["fid"], n_edges="count(*)", resolution=f"count(*) div {EDGES_PER_BLOCK}")
+    return counted.where("resolution > 0")
+
+
+def range_index(links: DataFrame, ranges: DataFrame) -> DataFrame:
     """The distinct ranges of every feature, with their catchments, once per ``block``."""
-    ranges = gazetteer.range.select(*RANGE_COLUMNS).distinct().withColumnRenamed("zip", "range_zip")
-    links = gazetteer.feature_edge.select("fid", "tlid")
-    long_features = summarise(links, ["fid"], n_edges="count(*)").where(f"n_edges >= {EDGES_PER_BLOCK}")
+    ranges = ranges.select(*RANGE_COLUMNS).distinct().withColumnRenamed("zip", "range_zip")
     linked = with_columns(
-        links.join(long_features, "fid", "left").join(ranges, "tlid"),
+        links.select("fid", "tlid").join(long_streets(links), "fid", "left").join(ranges, "tlid"),
         low=LOW,
         high=HIGH,
-        resolution=f"coalesce(n_edges div {EDGES_PER_BLOCK}, 0)",
+        resolution="coalesce(resolution, 0)",
         share=f"pmod(hash(tlid), ceil(n_edges / {EDGES_PER_SORT}))",
     )
     caught = with_columns(linked, catches_from=_midpoints("low", "DESC"), catches_to=_midpoints("high", "ASC"))
     first = _block(f"coalesce(element_at(catches_from, -1), {_BLOCKED_SPAN[0]})")
     last = _block(f"coalesce(element_at(catches_to, -1), {_BLOCKED_SPAN[1]})")
     blocks = f"IF(resolution = 0, array(0), array_prepend(sequence({first}, {last}), 0))"
-    return caught.selectExpr(
-        "fid", f"explode({blocks}) AS block", "resolution", *RANGE_KEY, "catches_from", "catches_to"
-    )
+    return caught.selectExpr("fid", f"explode({blocks}) AS block", *RANGE_KEY, "catches_from", "catches_to")
 
 
-def join_near_ranges(streets: DataFrame, index: DataFrame) -> DataFrame:
+def join_near_ranges(streets: DataFrame, index: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Pair each street with all its ranges that can be among the nearest, given ``n_features`` streets."""
-    resolutions = index.where("resolution > 0").select("fid", "resolution").distinct()
     probes = with_columns(
-        streets.join(resolutions, "fid", "left"),
+        look_up(streets, resolutions, ["fid"], "left"),
         tier=" + ".join(f"int(n_features > {tier})" for tier in _TIERS),
         block=f"IF(resolution > 0 AND n_features <= {_TIERS[-1]}, {_block('asked.number')}, 0)",
     )
-    return probes.join(as_lookup(index.drop("resolution")), ["fid", "block"]).where(
+    return look_up(probes, index, ["fid", "block"]).where(
         """coalesce(asked.number >= get(catches_from, tier), true)
         AND coalesce(asked.number <= get(catches_to, tier), true)"""
     )

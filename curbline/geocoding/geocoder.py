@@ -1,23 +1,18 @@
 """The geocoder, which sends each address down the route that fits it."""
 
-from functools import cached_property
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from curbline.functions.lexicon import Lexicon
 from curbline.functions.text import clean_address
-from curbline.gazetteer import model
-from curbline.gazetteer.model import Gazetteer
+from curbline.gazetteer.model import STREET_LOOKUPS, Gazetteer
 from curbline.geocoding import places, ranges, results, scoring
 from curbline.geocoding.interpolation import Placement
-from curbline.geocoding.range_index import range_index
 from curbline.geocoding.results import RESULT_COLUMNS
 from curbline.geocoding.streets import street_candidates
 from curbline.operators.concurrency import run_together
-from curbline.operators.frames import first_per_key, over, with_costly_columns
+from curbline.operators.frames import over, with_columns, with_costly_columns
 from curbline.operators.lookups import as_lookup
-from curbline.operators.scratch import lasting_scratch, materialize, materialize_together
+from curbline.operators.scratch import materialize
 
 
 def distinct_addresses(rows: DataFrame) -> DataFrame:
@@ -26,22 +21,13 @@ def distinct_addresses(rows: DataFrame) -> DataFrame:
     return with_costly_columns(addresses, cleaned=clean_address("request"))
 
 
-class StreetLookups(NamedTuple):
-    """The gazetteer's street tables, joined ahead into the shapes that matching reads."""
-
-    ranges: DataFrame
-    sides: DataFrame
-    ends: DataFrame
-
-
 class Geocoder:
     """Geocodes whole tables of addresses against one gazetteer.
 
     A corner address tries street corners, then houses, then places. A post office box with a ZIP
     goes straight to places. Any other address tries houses, then places.
 
-    The lookup tables are derived from the gazetteer on first use and then reused, so keep one
-    geocoder for all batches of a run.
+    A small batch first narrows each lookup to the keys that it asks for, so it shuffles no gazetteer table.
     """
 
     def __init__(self, gazetteer: Gazetteer, lexicon: Lexicon, placement: Placement = Placement()):
@@ -63,69 +49,66 @@ class Geocoder:
 
     def all_results(self, texts: DataFrame, canonical: bool = False) -> DataFrame:
         """Like :meth:`geocode`, for one ``cleaned`` text per ``request``."""
-        found = self._results(places.text_addresses(texts, self.lexicon), canonical)
-        return found.selectExpr(
-            "request", f"row_number() {over(['request'], RESULT_COLUMNS)} AS result_no", *RESULT_COLUMNS
-        )
+        return self.answer(self.prepare(places.text_addresses(texts, self.lexicon)), canonical)
 
     def first_results(self, texts: DataFrame) -> DataFrame:
         """The first result, if there is any, for the one ``cleaned`` text of each ``request``."""
-        return self._first(places.text_addresses(texts, self.lexicon))
+        return only_first(self.all_results(texts))
 
     def first_form_results(self, forms: DataFrame) -> DataFrame:
         """The first result, if there is any, for the one row of form fields of each ``request``.
 
         A row that has a free-text ``address`` is geocoded by that instead.
         """
-        if "address" not in forms.columns:
-            return self._first(places.form_addresses(forms, self.lexicon))
-        texts = forms.where("address IS NOT NULL").selectExpr("request", f"{clean_address('address')} AS cleaned")
-        by_fields = places.form_addresses(forms.where("address IS NULL"), self.lexicon)
-        return self._first(by_fields.union(places.text_addresses(texts, self.lexicon)))
-
-    def prepare(self, addresses: DataFrame) -> tuple[DataFrame, StreetLookups]:
-        """The search requests of parsed addresses, and the lookups to match them against."""
-        requests, lookups = run_together(
+        if "address" in forms.columns:
+            texts = forms.where("address IS NOT NULL").selectExpr("request", f"{clean_address('address')} AS cleaned")
+            by_fields = places.form_addresses(forms.where("address IS NULL"), self.lexicon)
+            addresses = by_fields.union(places.text_addresses(texts, self.lexicon))
+        else:
+            addresses = places.form_addresses(forms, self.lexicon)
+        return only_first(self.answer(self.prepare(addresses)))
+
+    def prepare(self, addresses: DataFrame) -> DataFrame:
+        """The stored search requests of parsed addresses. Meanwhile the gazetteer gets its lookups ready."""
+        requests, _ = run_together(
             self.spark,
-            lambda: places.search_requests(addresses, self.gazetteer.place, self.lexicon),
-            lambda: self._lookups,
+            lambda: places.search_requests(addresses, self.gazetteer.place_lookup, self.lexicon),
+            lambda: self.gazetteer.prepare(*STREET_LOOKUPS),
         )
-        return requests, lookups
+        return requests
 
-    def _first(self, addresses: DataFrame) -> DataFrame:
-        return first_per_key(self._results(addresses), ["request"], RESULT_COLUMNS).select("request", *RESULT_COLUMNS)
+    def answer(self, requests: DataFrame, canonical: bool = False) -> DataFrame:
+        """The numbered results of prepared requests. Matching carries only a request's number, not its text."""
+        found = self._results(with_columns(requests, request="request_no"), canonical)
+        named = found.join(as_lookup(requests.selectExpr("request_no AS request", "request AS name")), "request")
+        result_no = f"row_number() {over(['request'], RESULT_COLUMNS)} AS result_no"
+        return named.selectExpr("name AS request", result_no, *RESULT_COLUMNS)
 
-    def _results(self, addresses: DataFrame, canonical: bool = False) -> DataFrame:
-        requests, lookups = self.prepare(addresses)
-        candidates = materialize(street_candidates(requests.where("NOT is_po_box"), self.gazetteer.feature), "streets")
+    def _results(self, requests: DataFrame, canonical: bool) -> DataFrame:
+        gazetteer = self.gazetteer
+        candidates = street_candidates(requests.where("NOT is_po_box"), gazetteer.street_lookup)
 
         def find_houses() -> DataFrame:
-            matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), lookups.ranges))
-            return materialize(results.house_results(matches, lookups.sides, self.placement).drop("tlid"), "houses")
+            matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), gazetteer))
+            houses = results.house_results(matches, gazetteer.side_lookup, self.placement)
+            return materialize(houses.drop("tlid"), "houses")
 
         def find_corners() -> DataFrame:
-            return materialize(results.corner_results(candidates.where("is_corner"), lookups.ends), "corners")
+            corners = results.corner_results(candidates.where("is_corner"), gazetteer.corner_lookup)
+            return materialize(corners, "corners")
 
         at_houses, at_corners = run_together(self.spark, find_houses, find_corners)
         on_streets = at_corners.unionByName(_unanswered(at_houses, at_corners), allowMissingColumns=True)
         remaining = _unanswered(_unanswered(requests, at_houses), at_corners)
-        primary = model.primary_places(self.gazetteer.place) if canonical else None
+        primary = gazetteer.place_lookup.where("is_primary") if canonical else None
         if canonical:
             on_streets = results.under_primary_names(on_streets, primary)
         return on_streets.unionByName(results.place_results(remaining, primary), allowMissingColumns=True)
 
-    @cached_property
-    @lasting_scratch()
-    def _lookups(self) -> StreetLookups:
-        gazetteer = self.gazetteer
-        # A derived gazetteer converts these two on first use, and neither needs the other.
-        run_together(self.spark, lambda: gazetteer.edge, lambda: gazetteer.feature_edge)
-        tables = materialize_together(
-            ranges=range_index(gazetteer),
-            sides=model.numbered_sides(gazetteer.range, gazetteer.edge),
-            ends=model.street_ends(gazetteer),
-        )
-        return StreetLookups(*tables)
+
+def only_first(numbered: DataFrame) -> DataFrame:
+    """The first of each request's numbered results."""
+    return numbered.where("result_no = 1").drop("result_no")
 
 
 def _unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from curbline.functions.phonetic import phonetic_keys
 from curbline.functions.text import leading_number, shortest
 from curbline.geocoding import parsing, terms
 from curbline.operators.frames import summarise, with_columns
-from curbline.operators.lookups import as_lookup
+from curbline.operators.lookups import look_up
 from curbline.operators.scratch import materialize
 from curbline.operators.sizing import spread_fully
 
@@ -43,17 +43,12 @@ def form_addresses(forms: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def place_candidates(addresses: DataFrame, place: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Pair each address with every ``place`` of its ZIP or, failing that, that sounds like its city."""
-    place = place.selectExpr("zip", "city_phone", f"{_PLACE} AS place")
-    by_zip = addresses.join(as_lookup(place), "zip")
+    by_zip = look_up(addresses, place.selectExpr("zip", f"{_PLACE} AS in_zip"), ["zip"], "left")
     sounds = phonetic_keys(terms.city_terms(_city_strings(lexicon), lexicon, only_for_keys=True))
-    by_city = (
-        addresses.join(as_lookup(place), "zip", "left_anti")
-        .selectExpr("*", f"explode({sounds}) AS city_phone")
-        .join(as_lookup(place.drop("zip")), "city_phone")
-        .where("state IN ('', place.state)")
-    )
-    return by_zip.selectExpr(*_PIECES, "place", "'zip' AS found_by").union(
-        by_city.selectExpr(*_PIECES, "place", "'city'")
+    sounded = by_zip.selectExpr("*", f"explode_outer(IF(in_zip IS NULL, {sounds}, NULL)) AS city_phone")
+    by_city = look_up(sounded, place.selectExpr("city_phone", f"{_PLACE} AS alike"), ["city_phone"], "left")
+    return by_city.where("in_zip IS NOT NULL OR alike IS NOT NULL AND state IN ('', alike.state)").selectExpr(
+        *_PIECES, "coalesce(in_zip, alike) AS place", "IF(in_zip IS NULL, 'city', 'zip') AS found_by"
     )
 
 
@@ -85,6 +80,7 @@ def search_requests(addresses: DataFrame, place: DataFrame, lexicon: Lexicon) ->
     located = terms.with_street_terms(located_addresses(addresses, place, lexicon), lexicon, only_for_keys=True)
     requests = located.selectExpr(
         "request",
+        "monotonically_increasing_id() AS request_no",
         "cleaned",
         f"{asked} AS asked",
         f"{shortest(_city_strings(lexicon))} AS city_text",

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from curbline.functions.expressions import double
+from curbline.gazetteer.model import Gazetteer
+from curbline.gazetteer.range_index import FROM, HIGH, LOW, RANGE_KEY, RANGES_PER_FEATURE, TO, join_near_ranges
 from curbline.geocoding import scoring
-from curbline.geocoding.range_index import FROM, HIGH, LOW, RANGE_KEY, RANGES_PER_FEATURE, TO, join_near_ranges
 from curbline.operators.frames import first_per_key, over, with_columns
 
 MATCH_COLUMNS = "street zip city state fips_county assigned tlid side prenum precision score".split()
@@ -13,7 +14,7 @@ POINT_COLUMNS = "street_points city_points field_points number_points parity_poi
 _FEATURE_COUNT = f"size(collect_set(fid) {over(['request'])})"
 
 
-def pair_with_ranges(streets: DataFrame, index: DataFrame) -> DataFrame:
+def pair_with_ranges(streets: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Pair each street with the ranges that can be among the nearest for ``n_features`` streets.
 
     Inside a range, ``precision`` is 'range' and the asked number is ``assigned``; outside, it is
@@ -23,7 +24,7 @@ def pair_with_ranges(streets: DataFrame, index: DataFrame) -> DataFrame:
     from_gap, to_gap = f"abs({FROM} - asked.number)", f"abs({TO} - asked.number)"
     inside = f"asked.number >= {LOW} AND asked.number <= {HIGH}"
     return with_columns(
-        join_near_ranges(streets, index),
+        join_near_ranges(streets, gazetteer.range_lookup, gazetteer.long_streets),
         has_prefix="coalesce(prenum = asked.prenum, false)",
         gap=f"least({from_gap}, {to_gap})",
         precision=f"IF({inside}, 'range', 'street')",
@@ -31,7 +32,7 @@ def pair_with_ranges(streets: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def nearest_ranges(streets: DataFrame, index: DataFrame) -> DataFrame:
+def nearest_ranges(streets: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """The ranges nearest to the asked number on the best streets of each request.
 
     Ranges with the asked prefix exclude all others.
@@ -41,7 +42,7 @@ def nearest_ranges(streets: DataFrame, index: DataFrame) -> DataFrame:
     nearest_first = over(["request"], ["has_prefix DESC", "gap", *RANGE_KEY, "street", "street_phone", "paflag", "zip"])
     kept = f"""has_prefix = first(has_prefix) {nearest_first}
         AND dense_rank() {nearest_first} <= {RANGES_PER_FEATURE} * n_features"""
-    return with_columns(pair_with_ranges(counted, index), kept=kept).where("kept")
+    return with_columns(pair_with_ranges(counted, gazetteer), kept=kept).where("kept")
 
 
 def best_matches(pairs: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from curbline.functions.spelling import spelling_distance
 from curbline.geocoding import scoring
 from curbline.geocoding.interpolation import Placement, place_houses
 from curbline.operators.frames import first_per_key, over, with_columns
-from curbline.operators.lookups import as_lookup
+from curbline.operators.lookups import look_up
+from curbline.operators.scratch import materialize
 
 # The columns of a result, in the order that also ranks equally good results.
 RESULT_COLUMNS = "street street1 street2 zip city state fips_county prenum number lat lon precision score".split()
@@ -24,7 +25,7 @@ def _texts(*columns: str) -> list[str]:
 def house_results(matches: DataFrame, sides: DataFrame, placement: Placement) -> DataFrame:
     """Put each best match on its edge: at the assigned number, or without one where the line starts."""
     houses = with_columns(
-        matches.join(as_lookup(sides), ["tlid", "side"]),
+        look_up(matches, sides, ["tlid", "side"]),
         house="IF(has_number, coalesce(assigned, 0), 0)",
         flipped="flipped AND has_number",
         number="string(assigned)",
@@ -43,11 +44,17 @@ def house_results(matches: DataFrame, sides: DataFrame, placement: Placement) ->
 def corner_results(candidates: DataFrame, ends: DataFrame) -> DataFrame:
     """The best of the points at which two candidate streets of one ZIP end.
 
-    Of all pairs that meet at a point only the two best-spelled streets can win, so no pairs are built.
+    The corners of each distinct set of candidates are found once, however many requests have it. Of all
+    pairs that meet at a point only the two best-spelled streets can win, so no pairs are built.
     """
-    ending = candidates.join(as_lookup(ends.select("fid", "lon", "lat")), "fid").repartition("request")
+    primary = candidates.where("paflag = 'P'").repartition("request")
+    listed = with_columns(primary, fids=f"sort_array(collect_set(fid) {over(['request', 'zip'])})")
+    listed = first_per_key(listed, ["request", "fid"], ["priority", "city"]).where("size(fids) > 1")
+    distinct_sets = listed.select("fids", "fid").distinct()
+    ending = look_up(distinct_sets, ends.select("fid", "lon", "lat"), ["fid"])
+    shared = with_columns(ending, n_streets=f"count(*) {over(['fids', 'lon', 'lat'])}").where("n_streets > 1")
+    streets = look_up(listed, materialize(shared, "shared-ends"), ["fids", "fid"])
     point = ["request", "zip", "lon", "lat"]
-    streets = first_per_key(ending, [*point, "street", "street_phone"], ["priority", "city"])
     closest_first = over(point, ["street_distance", "street", "street_phone"])
     ranked = with_columns(
         streets,
@@ -102,4 +109,4 @@ def place_results(requests: DataFrame, primary: DataFrame | None = None) -> Data
 def under_primary_names(results: DataFrame, primary: DataFrame) -> DataFrame:
     """Repeat each result for every primary place of its ZIP, taking its city, state and county."""
     names = primary.selectExpr("zip", "city", "state", *_texts("fips_county"))
-    return results.drop("city", "state", "fips_county").join(as_lookup(names), "zip")
+    return look_up(results.drop("city", "state", "fips_county"), names, ["zip"])

@@ -3,17 +3,26 @@
 from pyspark.sql import DataFrame
 
 from curbline.functions.spelling import spelling_distance
-from curbline.operators.lookups import as_lookup
-
-# ZIPs that share this many leading digits form one postal area.
-_AREA_DIGITS = 3
+from curbline.operators.frames import with_columns
+from curbline.operators.lookups import as_lookup, look_up
+from curbline.operators.scratch import materialize
 
 _REQUEST_COLUMNS = ["request", "asked", "is_corner", "street_text", "city_text"]
 _FEATURE_COLUMNS = ["fid", "street", "street_phone", "paflag", "zip"]
+_PLACE_COLUMNS = ["city", "state", "fips_county", "priority"]
+
+
+def postal_area(zip_code: str) -> str:
+    """SQL: the leading digits that the ZIPs of one postal area share."""
+    return f"left({zip_code}, 3)"
+
+
+# SQL over a search request: the only postal areas in which it can find a street.
+SEARCHED_AREAS = f"array_distinct(transform(places.zip, zip -> {postal_area('zip')}))"
 
 
 def street_candidates(requests: DataFrame, feature: DataFrame) -> DataFrame:
-    """One row per request, like-sounding feature and place of the request in that feature's ZIP.
+    """Store one row per request, like-sounding feature and place of the request in that feature's ZIP.
 
     A request that finds no feature in the ZIPs of its places is ``widened`` to their postal areas;
     such rows have no place. Spelling is compared only after these equi-joins.
@@ -21,30 +30,21 @@ def street_candidates(requests: DataFrame, feature: DataFrame) -> DataFrame:
     feature = feature.select(*_FEATURE_COLUMNS)
     requests = requests.where("street_text IS NOT NULL")
 
-    in_zip = (
-        requests.selectExpr(*_REQUEST_COLUMNS, "street_phones", "explode(places) AS place")
-        .selectExpr(*_REQUEST_COLUMNS, "place", "place.zip", "explode(street_phones) AS street_phone")
-        .join(as_lookup(feature), ["street_phone", "zip"])
-    )
-    areas = f"array_distinct(transform(places.zip, zip -> left(zip, {_AREA_DIGITS})))"
-    in_area = (
-        requests.join(in_zip.select("request").distinct().hint("merge"), "request", "left_anti")
-        .selectExpr(*_REQUEST_COLUMNS, "street_phones", f"explode({areas}) AS area")
-        .selectExpr(*_REQUEST_COLUMNS, "area", "explode(street_phones) AS street_phone")
-        .join(as_lookup(feature.selectExpr("*", f"left(zip, {_AREA_DIGITS}) AS area")), ["street_phone", "area"])
-    )
-    found = in_zip.unionByName(in_area.drop("area"), allowMissingColumns=True).selectExpr(
+    by_zip = requests.selectExpr(*_REQUEST_COLUMNS, "street_phones", "inline(places)").drop("lat", "lon")
+    in_zip = materialize(_compared(by_zip, feature, "zip"), "streets")
+    by_area = requests.join(as_lookup(in_zip.select("request")), "request", "left_anti").selectExpr(
         *_REQUEST_COLUMNS,
-        *_FEATURE_COLUMNS,
-        "place.city",
-        "place.state",
-        "place.fips_county",
-        "place.priority",
-        "place.city IS NULL AS widened",
-    )
-    return found.withColumns(
-        {
-            "street_distance": spelling_distance("street_text", "street"),
-            "city_distance": spelling_distance("city_text", "city"),
-        }
+        "street_phones",
+        f"explode({SEARCHED_AREAS}) AS area",
+        *(f"string(NULL) AS {name}" for name in _PLACE_COLUMNS),
     )
+    in_area = _compared(by_area, with_columns(feature, area=postal_area("zip")), "area")
+    return in_zip.union(materialize(in_area, "streets"))
+
+
+def _compared(requests: DataFrame, feature: DataFrame, location: str) -> DataFrame:
+    probes = requests.selectExpr("* EXCEPT (street_phones)", "explode(street_phones) AS street_phone")
+    found = look_up(probes, feature, ["street_phone", location])
+    found = found.selectExpr(*_REQUEST_COLUMNS, *_FEATURE_COLUMNS, *_PLACE_COLUMNS, "city IS NULL AS widened")
+    distances = {f"{name}_distance": spelling_distance(f"{name}_text", name) for name in ("street", "city")}
+    return found.withColumns(distances).drop("street_text", "city_text")

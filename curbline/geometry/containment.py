@@ -7,9 +7,12 @@ from curbline.functions.expressions import let, struct
 from curbline.geometry.outlines import Outlines, ring_segments
 from curbline.operators.frames import summarise, with_columns, with_costly_columns
 from curbline.operators.grid import box_join
+from curbline.operators.scratch import materialize_together
 
-# Polygons are cut into horizontal strips, one for this many of their vertices.
+# Polygons are cut into horizontal strips, one for this many of their vertices. A polygon with tall segments gets
+# fewer, so that a segment reaches, on average, into no more than so many further strips.
 _VERTICES_PER_STRIP = 16
+_FURTHER_STRIPS = 2
 
 
 def points_in_outlines(points: DataFrame, outlines: Outlines) -> DataFrame:
@@ -18,11 +21,14 @@ def points_in_outlines(points: DataFrame, outlines: Outlines) -> DataFrame:
     A point is in a polygon if it is in the shell and in none of the holes. It is tested only against
     the strip of the polygon at its own latitude, so a detailed outline costs no more than a plain one.
     """
-    pairs = box_join(with_columns(points, box=planar.point_box("point")), _strips(outlines.polygons))
-    crossings_of_ring = "size(crossed) - size(array_remove(crossed, ring))"
+    points, strips = materialize_together(points=points, strips=polygon_strips(outlines.polygons))
+    pairs = box_join(with_columns(points, box=planar.point_box("point")), strips)
+    # The ray leaves every hole that it enters if the sorted crossings of holes pair off.
     inside = let(
-        f"array_contains(crossed, 0) AND forall(crossed, ring -> ({crossings_of_ring}) % 2 = int(ring = 0))",
+        "(size(crossed) - size(holes)) % 2 = 1 AND NOT exists("
+        "transform(holes, (hole, i) -> i % 2 = 0 AND NOT hole <=> get(holes, i + 1)), unpaired -> unpaired)",
         crossed=f"filter(segments, segment -> {planar.crosses_ray('point', 'segment.a', 'segment.b')}).hole_no",
+        holes="sort_array(array_remove(crossed, 0))",
     )
     tested = with_costly_columns(pairs.where(f"strip = {_strip('point.y')}"), inside=inside)
     return tested.where("inside").select(*points.columns, "outline_id").distinct()
@@ -32,15 +38,20 @@ def _strip(y: str) -> str:
     return f"least(last_strip, floor(({y} - bottom) / height))"
 
 
-def _strips(polygons: DataFrame) -> DataFrame:
+def polygon_strips(polygons: DataFrame) -> DataFrame:
     """One row per strip of each polygon, with the ``segments`` that reach into it; the shell is hole 0."""
+    heights = lines.length("ring.points", lambda a, b: f"abs({b}.y - {a}.y)")
     measured = with_costly_columns(
         with_columns(polygons, points="flatten(rings.points)"),
         extent=lines.bounding_box("points"),
-        last_strip=f"(size(points) - 1) div {_VERTICES_PER_STRIP}",
+        climb=lines.total(f"transform(rings, ring -> {heights})"),
     )
+    affordable = f"floor(try_divide({_FURTHER_STRIPS} * size(points) * (extent.ymax - extent.ymin), climb))"
     laid_out = with_columns(
-        measured.where("extent.ymax > extent.ymin"),
+        with_columns(
+            measured.where("extent.ymax > extent.ymin"),
+            last_strip=f"least((size(points) - 1) div {_VERTICES_PER_STRIP}, {affordable})",
+        ),
         bottom="extent.ymin",
         height="(extent.ymax - extent.ymin) / (last_strip + 1)",
     )

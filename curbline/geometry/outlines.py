@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from curbline.functions.expressions import let, struct
 from curbline.geometry.duplicates import rings_digest
 from curbline.geometry.polygons import assemble
 from curbline.operators.frames import first_per_key, summarise, with_columns
-from curbline.operators.scratch import materialize_together
+from curbline.operators.lookups import attach, look_up
+from curbline.operators.scratch import materialize, materialize_together
 
 
 class Outlines:
@@ -18,14 +20,11 @@ class Outlines:
     def __init__(self, shapes: DataFrame):
         digested = with_columns(shapes.where("size(rings) > 0"), digest=rings_digest("rings"))
         originals = first_per_key(digested, ["digest"], ["shape_id"]).select("shape_id", "rings")
-        numbered = assemble(originals).selectExpr("*", "explode(array_distinct(rings.polygon_no)) AS polygon_no")
-        lowest_ids = summarise(digested, ["digest"], outline_id="min(shape_id)")
-        self.polygons, self.shapes = materialize_together(
-            polygons=numbered.selectExpr(
-                "shape_id AS outline_id", "polygon_no", "filter(rings, ring -> ring.polygon_no = polygon_no) AS rings"
-            ),
-            shapes=digested.join(lowest_ids, "digest").select("outline_id", "shape_id", "kind"),
+        self.polygons, digested = materialize_together(
+            polygons=_split_polygons(assemble(originals)), digests=digested.select("digest", "shape_id", "kind")
         )
+        lowest_ids = materialize(summarise(digested, ["digest"], outline_id="min(shape_id)"), "outlines")
+        self.shapes = attach(digested, lowest_ids, "digest").select("outline_id", "shape_id", "kind")
 
     def borders(self) -> DataFrame:
         """Every segment, from ``a`` to ``b``, of every ring of each ``outline_id``."""
@@ -33,7 +32,19 @@ class Outlines:
 
     def for_each_shape(self, findings: DataFrame) -> DataFrame:
         """Repeat the rows about an ``outline_id`` for each ``shape_id``, with its ``kind``, that has it."""
-        return findings.join(self.shapes, "outline_id").drop("outline_id")
+        return look_up(findings, self.shapes, ["outline_id"]).drop("outline_id")
+
+
+def _split_polygons(assembled: DataFrame) -> DataFrame:
+    """One row per polygon. The rings of a shape are sorted once and then cut where the polygon changes."""
+    own = "slice(places, start + 1, coalesce(get(starts, n + 1), size(places)) - start)"
+    polygon = struct(polygon_no="n + 1", rings=f"transform({own}, place -> rings[place.i])")
+    polygons = let(
+        f"transform(starts, (start, n) -> {polygon})",
+        places=f"sort_array(transform(rings, (ring, i) -> {struct(polygon='ring.polygon_no', i='i')}))",
+        starts="filter(transform(places, (place, i) -> i), i -> NOT places[i].polygon <=> get(places, i - 1).polygon)",
+    )
+    return assembled.selectExpr("shape_id AS outline_id", f"inline({polygons})")
 
 
 def ring_segments(polygons: DataFrame) -> DataFrame:

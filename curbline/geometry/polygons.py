@@ -4,15 +4,20 @@ A shape arrives as one row, so validating, assembling and measuring it needs no
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbline.functions import geohash, lines
 from curbline.functions.expressions import let, struct
 from curbline.functions.planar import boxes_meet, on_earth, point_box
+from curbline.functions.ring_nesting import nest_rings
 from curbline.operators.frames import with_columns, with_costly_columns
 from curbline.operators.sizing import spread
 
 _MIN_RING_POINTS = 4
 
+# Up to so many rings are compared with each other in SQL. A shape with more is sorted by a sweep.
+FEW_RINGS = 32
+
 
 def _problem(ring: str) -> str:
     return f"""CASE WHEN size({ring}) < {_MIN_RING_POINTS} THEN 'too_few_points'
@@ -44,6 +49,24 @@ def assemble(shapes: DataFrame) -> DataFrame:
     valid = f"filter(transform(rings, (ring, i) -> {described}), ring -> {_problem('ring.points')} IS NULL)"
     checked = with_costly_columns(spread(shapes, "shape_id"), valid=f"coalesce({valid}, array())")
 
+    is_few = f"size(valid) <= {FEW_RINGS}"
+    swept = checked.drop("rings").withColumn("swept", nest_rings(F.expr(f"IF({is_few}, NULL, valid)")))
+    numbered = with_costly_columns(swept, numbers=f"coalesce(swept, {_nest_few_rings()})")
+    placed = struct(
+        ring_no="ring.ring_no",
+        polygon_no="abs(numbers[i])",
+        role="IF(numbers[i] > 0, 'shell', 'hole')",
+        orphan="numbers[i] > 0 AND NOT (ring.area < 0 OR size(valid) = 1)",
+        area="ring.area",
+        points="ring.points",
+    )
+    assembled = with_costly_columns(numbered, rings=f"transform(valid, (ring, i) -> {placed})")
+    return assembled.drop("valid", "swept", "numbers")
+
+
+def _nest_few_rings() -> str:
+    """SQL over the ``valid`` rings: the number of each one's polygon, negated for a hole."""
+
     def encloses(shell: str, ring: str) -> str:
         return " OR ".join(
             f"({boxes_meet(f'{shell}.box', point_box(vertex))} AND {lines.ring_contains(f'{shell}.points', vertex)})"
@@ -52,25 +75,14 @@ def assemble(shapes: DataFrame) -> DataFrame:
 
     # Shells are listed by their position among the valid rings, in the order of their polygon numbers.
     positions = "transform(valid, (ring, i) -> i)"
-    born_shell = "valid[i].area < 0 OR size(valid) = 1"
     has_shell = f"exists(known, s -> {encloses('valid[s]', 'valid[i]')})"
     shells = f"""aggregate(
-        filter({positions}, i -> NOT ({born_shell})),
-        filter({positions}, i -> {born_shell}),
+        filter({positions}, i -> valid[i].area >= 0),
+        filter({positions}, i -> valid[i].area < 0),
         (known, i) -> IF({has_shell}, known, array_append(known, i)))"""
-
     owner = f"array_position(transform(shells, s -> {encloses('valid[s]', 'ring')}), true)"
-    placed = struct(
-        ring_no="ring.ring_no",
-        polygon_no=f"int(IF(shell_no > 0, shell_no, {owner}))",
-        role="IF(shell_no > 0, 'shell', 'hole')",
-        orphan=f"shell_no > 0 AND NOT ({born_shell})",
-        area="ring.area",
-        points="ring.points",
-    )
-    rings = f"transform(valid, (ring, i) -> {let(placed, shell_no='array_position(shells, i)')})"
-    with_shells = with_costly_columns(checked.drop("rings"), shells=shells)
-    return with_costly_columns(with_shells, rings=rings).drop("valid", "shells")
+    number = f"int(IF(array_contains(shells, i), array_position(shells, i), -{owner}))"
+    return let(f"transform(valid, (ring, i) -> {number})", shells=shells)
 
 
 def polygon_rings(shapes: DataFrame) -> DataFrame:

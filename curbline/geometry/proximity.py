@@ -14,6 +14,7 @@ from curbline.geometry.routes import route_steps
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import first_per_key, least_with_ties, summarise, with_columns
 from curbline.operators.grid import box_join
+from curbline.operators.lookups import attach
 from curbline.operators.scratch import materialize
 
 
@@ -22,14 +23,14 @@ def points_near_places(points: DataFrame, places: DataFrame, radius: float) -> D
     centres = places.where("lon IS NOT NULL AND lat IS NOT NULL").selectExpr(
         "zip", "city", f"{struct(x='double(lon)', y='double(lat)')} AS centre"
     )
-    pairs = box_join(_boxed_points(points, "point"), _boxed_points(centres, "centre"), radius)
+    pairs = box_join(_boxed_points(materialize(points, "points"), "point"), _boxed_points(centres, "centre"), radius)
     measured = with_columns(pairs, distance=planar.distance("point", "centre")).drop("centre")
     return measured.where(f"distance < {double(radius - EPSILON)}")
 
 
 def nearest_shapes(points: DataFrame, outlines: Outlines, reach: float) -> DataFrame:
     """Add ``shape_id`` and ``distance`` of the nearest shape within ``reach`` of each ``point``, or nulls."""
-    spots = points.select("point").distinct()
+    spots = materialize(points.select("point").distinct(), "points")
     near, inside = run_together(
         points.sparkSession,
         lambda: box_join(_boxed_points(spots, "point"), _boxed_segments(outlines.borders()), reach),
@@ -38,7 +39,7 @@ def nearest_shapes(points: DataFrame, outlines: Outlines, reach: float) -> DataF
     measured = with_columns(near, distance=planar.point_segment_distance("point", "a", "b"))
     in_reach = _least_distances(measured, ["point", "outline_id"], reach, inside)
     nearest = first_per_key(least_with_ties(in_reach, ["point"], "distance", EPSILON), ["point"], ["outline_id"])
-    return points.join(nearest.withColumnRenamed("outline_id", "shape_id"), "point", "left")
+    return attach(points, materialize(nearest.withColumnRenamed("outline_id", "shape_id"), "nearest"), "point")
 
 
 def routes_near_streets(vertices: DataFrame, streets: DataFrame, reach: float) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from curbline.functions import lines, planar
-from curbline.gazetteer.model import side_extents
+from curbline.gazetteer.lookups import side_extents
 from curbline.geometry.edges import edge_segments
 from curbline.operators.frames import summarise, with_columns
+from curbline.operators.lookups import look_up
 from curbline.operators.nearest import nearest_segments
+from curbline.operators.scratch import materialize, materialize_together
 
 
 def snap_to_streets(points: DataFrame, streets: DataFrame) -> DataFrame:
@@ -15,9 +17,10 @@ def snap_to_streets(points: DataFrame, streets: DataFrame) -> DataFrame:
     Gives ``tlid``, ``segment_no``, ``distance``, the closest spot ``snap_x`` and ``snap_y``, the
     ``fraction`` of the line that lies before it, and the ``side`` that the point is on.
     """
+    points, streets = materialize_together(points=points, streets=streets.select("tlid", "the_geom"))
     nearest = nearest_segments(points, edge_segments(streets), tie_order=["tlid", "segment_no"])
     on_line = with_columns(
-        nearest.join(streets.select("tlid", "the_geom"), "tlid"),
+        look_up(nearest, streets, ["tlid"]),
         share=planar.closest_share("point", "a", "b"),
         lengths=lines.map_segments("the_geom", planar.distance),
     )
@@ -31,7 +34,7 @@ def snap_to_streets(points: DataFrame, streets: DataFrame) -> DataFrame:
         f"coalesce(try_divide({walked}, {lines.total('lengths')}), 0D) AS fraction",
         f"IF({planar.side_of('point', 'a', 'b')} < 0, 'R', 'L') AS side",
     )
-    return points.join(snapped, "point")
+    return look_up(points, materialize(snapped, "snapped"), ["point"])
 
 
 def reverse_geocode(snapped: DataFrame, names: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -41,10 +44,7 @@ def reverse_geocode(snapped: DataFrame, names: DataFrame, ranges: DataFrame) ->
     """
     streets = summarise(names.where("paflag = 'P'"), ["tlid"], street="min(fullname)")
     zips = summarise(ranges, ["tlid", "side"], zip="min(nullif(zip, ''))")
-    sides = side_extents(ranges).join(zips, ["tlid", "side"])
+    streets, sides = materialize_together(names=streets, sides=side_extents(ranges).join(zips, ["tlid", "side"]))
     along = "IF(flipped, 1 - fraction, fraction) * (last_number - first_number)"
-    return (
-        snapped.join(streets, "tlid", "left")
-        .join(sides, ["tlid", "side"], "left")
-        .selectExpr(*snapped.columns, "street", f"first_number + bigint(rint({along})) AS number", "zip")
-    )
+    found = look_up(look_up(snapped, streets, ["tlid"], "left"), sides, ["tlid", "side"], "left")
+    return found.selectExpr(*snapped.columns, "street", f"first_number + bigint(rint({along})) AS number", "zip")

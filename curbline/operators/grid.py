@@ -5,16 +5,13 @@ Box sizes and cell widths are powers of two, and are handled here by their expon
 
 from collections import Counter
 from collections.abc import Collection
-from itertools import product
-from math import floor
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from curbline.functions.expressions import double
-from curbline.functions.planar import BOX_SIDES, EPSILON, boxes_meet, padded_box
-from curbline.operators.frames import summarise, with_costly_columns
-from curbline.operators.lookups import SALT, with_salt
+from curbline.functions.planar import EPSILON, boxes_meet, padded_box
+from curbline.operators.frames import with_costly_columns
+from curbline.operators.lookups import balanced_join
 
 # No cell is narrower than about a microdegree.
 _FINEST_CELL = -20
@@ -25,44 +22,26 @@ _WIDEST_SPAN = 6
 # The cells of the first grid are at least as large as this share of the boxes of either side.
 _TYPICAL_SHARE = 0.75
 
-# Crowded cells are looked for in a sample of this many boxes of each side.
-_SAMPLED_BOXES = 256
-
-# A cell is crowded if it holds this share of one side, and at least this many boxes.
-_CROWDED_SHARE = 0.02
-_CROWDED_BOXES = 500
-
-_CELL_KEY = ["cell_x", "cell_y", "width", "left_grid", "right_grid", SALT]
-_CELLS_PER_COLUMN = 2**31
-
-
-class _Census(NamedTuple):
-    """How many boxes of one side have each size (the earth allows some thirty), and a weighted sample."""
-
-    sizes: Counter
-    sample: list[Row]
+_CELL_KEY = ["cell_x", "cell_y", "width", "left_grid", "right_grid"]
 
 
 def box_join(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFrame:
     """Pair the rows whose ``box`` columns are at most ``reach`` apart on both axes, each pair once.
 
-    A census of both sides steers the layout, never the result: it sets the cell size, sends
-    oversized boxes to coarser grids, and finds the crowded cells, which are dealt over all tasks.
-    ``reach`` is added to the right side, which should be the smaller one. All other columns need
-    distinct names.
+    A census of both sides steers the layout, never the result: it sets the cell size and sends oversized
+    boxes to coarser grids. Then the pairs of every cell are counted, and a dense cell is cut into tiles.
+    The boxes are thus read three times, so store a side that is costly to compute. ``reach`` is added to
+    the right side, which should be the smaller one. All other columns need distinct names.
     """
     left, right = _with_size(left, "box"), _with_size(right, padded_box("box", reach + 2 * EPSILON))
-    left_census, right_census = _take_census(left, right)
-    grids = choose_grids(left_census.sizes, right_census.sizes)
-    left_grids, right_grids = ({grids[size] for size in census.sizes} for census in (left_census, right_census))
-    left_crowded = _is_among(_crowded_cells(left_census, grids, right_grids))
-    right_crowded = f"{_is_among(_crowded_cells(right_census, grids, left_grids))} AND NOT {left_crowded}"
-
-    left_cells = with_salt(_cells(left, "left", grids, "right", right_grids), left_crowded, right_crowded)
-    right_cells = with_salt(_cells(right, "right", grids, "left", left_grids), right_crowded, left_crowded)
+    left_sizes, right_sizes = _take_census(left, right)
+    grids = choose_grids(left_sizes, right_sizes)
+    left_grids, right_grids = ({grids[size] for size in sizes} for sizes in (left_sizes, right_sizes))
+    pairs = balanced_join(
+        _cells(left, "left", grids, "right", right_grids), _cells(right, "right", grids, "left", left_grids), _CELL_KEY
+    )
     # Two boxes may share several cells. Only the one with the corner of their overlap reports them.
     reports = [f"cell_{axis} = {_cell(f'greatest(left_box.{axis}min, right_box.{axis}min)')}" for axis in "xy"]
-    pairs = left_cells.join(right_cells.hint("merge"), _CELL_KEY)
     return pairs.where(" AND ".join([boxes_meet("left_box", "right_box"), *reports])).drop(
         *_CELL_KEY, "left_box", "right_box"
     )
@@ -83,46 +62,17 @@ def choose_grids(left_sizes: Counter, right_sizes: Counter) -> dict[int, int]:
     return grids
 
 
-def _crowded_cells(census: _Census, grids: dict[int, int], other_grids: Collection[int]) -> set[tuple[int, int]]:
-    """The columns and rows of the cells in which much of a side lies, on any grid that it is joined on."""
-    enough = max(_CROWDED_BOXES, _CROWDED_SHARE * census.sizes.total())
-    crowded = set()
-    for other_grid in other_grids:
-        load = Counter()
-        for box in census.sample:
-            width = 2.0 ** max(grids[box.size], other_grid)
-            corners = product((box.xmin, box.xmax), (box.ymin, box.ymax))
-            load.update({(floor(x / width), floor(y / width)): box.weight for x, y in corners})
-        crowded |= {cell for cell, boxes in load.items() if boxes >= enough}
-    return crowded
-
-
 def _with_size(rows: DataFrame, box: str) -> DataFrame:
     extent = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin, {double(2.0**_FINEST_CELL)})"
     boxed = with_costly_columns(rows, _box=box).drop("box").withColumnRenamed("_box", "box")
     return with_costly_columns(boxed, _size=f"int(ceil(log2({extent})))")
 
 
-def _take_census(left: DataFrame, right: DataFrame) -> list[_Census]:
-    """In one job, count the boxes by size and also hash them into lots, of which one box each is sampled."""
-    sides = (
-        rows.selectExpr(f"{side} AS side", "_size", "box", "hash(*) AS draw") for side, rows in enumerate((left, right))
-    )
-    tallies = f"stack(2, true, _size, false, pmod(draw, {_SAMPLED_BOXES})) AS (by_size, lot)"
-    rows = summarise(
-        DataFrame.union(*sides).selectExpr("*", tallies),
-        ["side", "by_size", "lot"],
-        weight="count(*)",
-        size="min_by(_size, draw)",
-        **{edge: f"min_by(box.{edge}, draw)" for edge in BOX_SIDES},
-    ).collect()
-    return [
-        _Census(
-            sizes=Counter({row.size: row.weight for row in rows if row.side == side and row.by_size}),
-            sample=[row for row in rows if row.side == side and not row.by_size],
-        )
-        for side in (0, 1)
-    ]
+def _take_census(left: DataFrame, right: DataFrame) -> list[Counter]:
+    """In one job, count how many boxes of either side have each size; the earth allows some thirty."""
+    sides = (rows.selectExpr(f"{side} AS side", "_size") for side, rows in enumerate((left, right)))
+    counts = DataFrame.union(*sides).groupBy("side", "_size").count().collect()
+    return [Counter({size: count for own, size, count in counts if own == side}) for side in (0, 1)]
 
 
 def _typical(sizes: Counter) -> int:
@@ -152,8 +102,3 @@ def _cells(boxes: DataFrame, side: str, grids: dict[int, int], other: str, other
 
 def _cell(coordinate: str) -> str:
     return f"floor({coordinate} / width)"
-
-
-def _is_among(cells: Collection[tuple[int, int]]) -> str:
-    numbers = ", ".join(f"{x * _CELLS_PER_COLUMN + y}L" for x, y in sorted(cells))
-    return f"(cell_x * {_CELLS_PER_COLUMN} + cell_y IN ({numbers}))" if cells else "false"

@@ -1,8 +1,12 @@
 """Joins against lookup tables of unknown size, from rows whose keys may be badly skewed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curbline.operators.frames import row_hash, with_columns
+from curbline.operators.frames import row_hash, summarise, with_columns
+from curbline.operators.scratch import materialize
 from curbline.operators.sizing import fits_broadcast, task_count
 
 SALT = "_salt"
@@ -11,6 +15,13 @@ SALT = "_salt"
 _MOST_HOT_KEYS = 1000
 _SKETCH_COUNTERS = 20 * _MOST_HOT_KEYS
 
+# The pairs of one key are cut into tiles of this many, but into no more than a few tiles per task.
+PAIRS_PER_TILE = 2**13
+_TILES_PER_TASK = 4
+
+# Only so many keys are cut, the heaviest first, so a key that is left whole has at most one in so many pairs.
+_MOST_TILED_KEYS = 100_000
+
 
 def as_lookup(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcasting if it is small, else for a sort-merge join.
@@ -21,6 +32,51 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a stored lookup with any number of rows per key, at a cost that follows the rows.
+
+    A lookup that is too large to broadcast is narrowed during its scan, if the distinct keys of the rows
+    can be broadcast. Only what is then still large is shuffled, in a :func:`balanced_join`.
+    """
+    if not fits_broadcast(lookup):
+        rows = materialize(rows, "probes")
+        wanted = materialize(rows.select(*keys).distinct(), "keys")
+        if fits_broadcast(wanted):
+            lookup = materialize(lookup.join(wanted.hint("broadcast"), keys, "left_semi").hint("rebalance"), "narrowed")
+    if fits_broadcast(lookup):
+        return rows.join(lookup.hint("broadcast"), keys, how)
+    return balanced_join(rows, lookup, keys, how)
+
+
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left-sided equi-join that counts the pairs of every key first, and cuts heavy keys into tiles.
+
+    The tiles of a key form a grid: a left row is dealt to one of its rows and copied along it, and a right row
+    likewise to a column. The keys of both sides are read twice and must have the same types.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    sides = left.selectExpr(f"{hashed} AS _key", "true AS is_left").union(right.selectExpr(hashed, "false"))
+    counts = summarise(
+        sides, ["_key"], n_left="greatest(count_if(is_left), 1D)", n_right="greatest(count_if(NOT is_left), 1D)"
+    )
+    heavy = with_columns(counts, pairs="n_left * n_right").where(f"pairs > {PAIRS_PER_TILE}")
+    tiles = f"least(ceil(pairs / {PAIRS_PER_TILE}), {_TILES_PER_TASK * task_count(left.sparkSession)})"
+    width = f"least(greatest(floor(sqrt({tiles} * n_right / n_left)), 1), {tiles})" if how == "inner" else "1L"
+    grids = heavy.orderBy(F.desc("pairs")).limit(_MOST_TILED_KEYS)
+    grids = materialize(grids.selectExpr("_key", f"{width} AS _width", f"ceil({tiles} / {width}) AS _height"), "tiles")
+    if grids.isEmpty():
+        return left.join(right.hint("merge"), keys, how)
+
+    def tiled(rows: DataFrame, dealt_over: str, sequence: str) -> DataFrame:
+        sized = with_columns(rows, _key=hashed).join(grids.hint("broadcast"), "_key", "left")
+        dealt = with_columns(sized.fillna(1, ["_width", "_height"]), _own=f"pmod({row_hash(rows)}, {dealt_over})")
+        return with_columns(dealt, _tile=f"explode(sequence({sequence}))").drop("_key", "_width", "_height", "_own")
+
+    along_rows = tiled(left, "_height", "_own * _width, _own * _width + _width - 1")
+    along_columns = tiled(right, "_width", "_own, _height * _width - 1, _width")
+    return along_rows.join(along_columns.hint("merge"), [*keys, "_tile"], how).drop("_tile")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join a stored lookup that has one row per key.
 

@@ -9,7 +9,7 @@ from curbline.functions.expressions import double
 from curbline.functions.planar import EPSILON
 from curbline.operators.frames import first_per_key, least_with_ties, over, summarise, with_columns
 from curbline.operators.grid import box_join
-from curbline.operators.lookups import as_lookup
+from curbline.operators.lookups import look_up
 from curbline.operators.scratch import materialize, scratch_folder
 
 # The pyramid has leaf cells of about 0.001 degrees. Each level above merges 16 by 16 cells, and
@@ -30,9 +30,8 @@ def nearest_segments(
 
     A grid join settles the points that have a segment within ``usual_reach``, which only affects
     speed. The others descend a pyramid of bounding boxes, keeping at each level the few cells that
-    can still hold their nearest segment.
+    can still hold their nearest segment. Both inputs are read several times, so they should be stored.
     """
-    segments = materialize(segments, "segments")
     boxed = with_columns(segments, box=planar.segment_box("a", "b"))
     points = points.select("point").distinct()
 
@@ -57,7 +56,7 @@ def _descend(points: DataFrame, segments: DataFrame) -> DataFrame:
     for level in reversed(_pyramid(segments)):
         children = level.selectExpr("*", *(f"shiftright(child_{axis}, {_LEVEL_BITS}) AS cell_{axis}" for axis in "xy"))
         frontier = (
-            frontier.join(as_lookup(children), ["cell_x", "cell_y"])
+            look_up(frontier, children, ["cell_x", "cell_y"])
             .where(within_bound)
             .selectExpr(
                 "point",
@@ -69,7 +68,7 @@ def _descend(points: DataFrame, segments: DataFrame) -> DataFrame:
             .where(within_bound)
             .drop("box")
         )
-    return frontier.join(as_lookup(segments), ["cell_x", "cell_y"])
+    return look_up(frontier, segments, ["cell_x", "cell_y"])
 
 
 def _cell_of(point: str, level: int) -> dict[str, str]:

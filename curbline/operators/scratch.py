@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.operators.concurrency import run_together
 from curbline.sources.filesystem import TemporaryFolder
 
+# The setting that names a folder for the reports, exports and stores that queries write besides their rows.
+OUTPUT_DIR = "spark.curbline.outputDir"
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHORT_LIVED: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived_scratch", default=None)
 
@@ -38,6 +41,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """Where a query leaves files for its user: under the session's :data:`OUTPUT_DIR`, or without one in scratch."""
+    kept = spark.conf.get(OUTPUT_DIR, None)
+    return f"{kept}/{purpose}" if kept else scratch_folder(spark, purpose)
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """Remove the scratch folders made within the block, so that a long run holds only one step's worth."""

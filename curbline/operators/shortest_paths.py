@@ -1,19 +1,20 @@
 """Shortest paths from many sources, block by block.
 
-The graph is cut into blocks of nearby links, and a task runs Dijkstra's algorithm within a block.
+The graph is cut into blocks of nearby links, and a task finds the shortest ways within a block.
 Blocks then trade the distances of the nodes they share, and those that learned of a shorter way run
 again. The number of passes is the number of block borders on a path, not its number of links.
 If paths keep crossing borders, neighbouring blocks are merged for as long as they fit a task.
 """
 
-import heapq
-from collections import defaultdict
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 
+from curbline.functions.spans import offsets_of, span_indices
 from curbline.operators.frames import over, summarise, with_columns
+from curbline.operators.lookups import as_lookup
 from curbline.operators.scratch import materialize, scratch_folder
 
 LINKS_PER_BLOCK = 125_000
@@ -36,26 +37,26 @@ def distances_from_sources(links: DataFrame, sources: DataFrame, links_per_block
     n_links = links.count()
     blocks = max(ceil(n_links / links_per_block), spark.sparkContext.defaultParallelism)
     cut = links.repartitionByRange(blocks, "locality", "a", "b")
-    links = materialize(cut.selectExpr("spark_partition_id() AS block", "a", "b", "length"), "blocks")
-    members = links.selectExpr("block", "explode(array(a, b)) AS node")
+    cut, folder = cut.selectExpr("a", "b", "length", "spark_partition_id() AS block"), scratch_folder(spark, "blocks")
+    # With a folder per block, a pass reads only the links of the blocks that it searches.
+    cut.write.mode("append").partitionBy("block").parquet(folder)
+    links = spark.read.schema(cut.schema).parquet(folder)
 
-    reached_folder = scratch_folder(spark, "reached")
-    ports = materialize(_ports(members, sources), "ports")
+    ports = materialize(_ports(links.selectExpr("block", "explode(array(a, b)) AS node"), sources), "ports")
     pass_no = 0
-    while stale_blocks := [row.block for row in ports.where("stale").select("block").distinct().collect()]:
-        stale_links, stale_ports = (frame.where(frame.block.isin(stale_blocks)) for frame in (links, ports))
-        searched = stale_links.groupBy("block").cogroup(stale_ports.groupBy("block")).applyInArrow(_search, _REACHED)
-        pass_no += 1
-        searched.write.parquet(f"{reached_folder}/{pass_no}")
-        reached = spark.read.schema(_REACHED).parquet(f"{reached_folder}/{pass_no}")
-        ports = _trade(ports, reached)
+    while not (stale := materialize(ports.where("stale").select("block").distinct(), "stale")).isEmpty():
+        listed = as_lookup(stale.where("block >= 0"))
+        searched = _by_block(*(frame.join(listed, "block", "left_semi") for frame in (links, ports)))
+        ports, pass_no = _trade(ports, searched.applyInArrow(_improved_ports, _REACHED)), pass_no + 1
         if pass_no >= _PATIENT_PASSES and blocks > 1 and 2 * n_links / blocks <= _MOST_GROWTH * links_per_block:
             blocks /= 2
             links, ports = (with_columns(frame, block="shiftright(block, 1)") for frame in (links, ports))
         ports = materialize(ports, "ports")
+    return summarise(_by_block(links, ports).applyInArrow(_search, _REACHED), ["node"], distance="min(distance)")
 
-    reached = spark.read.schema(_REACHED).option("recursiveFileLookup", True).parquet(reached_folder)
-    return summarise(reached.unionByName(members, allowMissingColumns=True), ["node"], distance="min(distance)")
+
+def _by_block(links: DataFrame, ports: DataFrame) -> PandasCogroupedOps:
+    return links.groupBy("block").cogroup(ports.groupBy("block"))
 
 
 def _ports(members: DataFrame, sources: DataFrame) -> DataFrame:
@@ -77,27 +78,27 @@ def _trade(ports: DataFrame, reached: DataFrame) -> DataFrame:
     return compared.selectExpr("block", "node", "best AS distance", "NOT (best <=> own) AS stale")
 
 
+def _improved_ports(links: pa.Table, ports: pa.Table) -> pa.Table:
+    """The ports of one block to which it knows a shorter way. Inner nodes wait until all ports are final."""
+    reached = _search(links, ports)
+    places = np.searchsorted(reached["node"], ports["node"])
+    found, known = (table["distance"].fill_null(np.inf).to_numpy() for table in (reached, ports))
+    return reached.take(np.unique(places[found[places] < known]))
+
+
 def _search(links: pa.Table, ports: pa.Table) -> pa.Table:
-    """Dijkstra's algorithm within one block, from all its ports that have a distance."""
-    neighbours = defaultdict(list)
-    for a, b, length in zip(*(links[column].to_pylist() for column in ("a", "b", "length"))):
-        neighbours[a].append((b, length))
-        neighbours[b].append((a, length))
-    starts = ports.drop_null()
-    queue = sorted(zip(starts["distance"].to_pylist(), starts["node"].to_pylist()))
-    settled = {}
-    while queue:
-        distance, node = heapq.heappop(queue)
-        if node in settled:
-            continue
-        settled[node] = distance
-        for neighbour, length in neighbours[node]:
-            if neighbour not in settled:
-                heapq.heappush(queue, (distance + length, neighbour))
-    return pa.table(
-        {
-            "block": pa.repeat(links["block"][0], len(settled)),
-            "node": pa.array(list(settled), pa.int64()),
-            "distance": pa.array(list(settled.values()), pa.float64()),
-        }
-    )
+    """The distance of every node of one block, in order. All links that leave an improved node are relaxed at once."""
+    nodes, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+    by_start = np.argsort(ends)
+    targets, lengths = np.roll(ends, len(links))[by_start], np.tile(links["length"], 2)[by_start]
+    degrees = np.bincount(ends)
+    firsts, distances, starts = offsets_of(degrees), np.full(len(nodes), np.inf), ports.drop_null()
+    np.minimum.at(distances, np.searchsorted(nodes, starts["node"]), starts["distance"].to_numpy())
+    improved = np.flatnonzero(distances < np.inf)
+    while improved.size:
+        leaving = span_indices(firsts[improved], degrees[improved])
+        reached, offers = targets[leaving], np.repeat(distances[improved], degrees[improved]) + lengths[leaving]
+        improved = np.unique(reached[offers < distances[reached]])
+        np.minimum.at(distances, reached, offers)
+    distance = pa.array(distances, mask=np.isinf(distances))
+    return pa.table({"block": pa.repeat(links["block"][0], len(nodes)), "node": nodes, "distance": distance})

@@ -7,7 +7,7 @@ from curbline.batch.cache import ARRIVAL_ORDER, ResultCache
 from curbline.operators.frames import summarise
 from curbline.operators.lookups import as_lookup
 from curbline.operators.numbering import number_rows
-from curbline.operators.scratch import materialize, scratch_folder
+from curbline.operators.scratch import materialize, output_folder
 from curbline.plans.inputs import derived_geocoder, load_lexicon
 from curbline.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def geocode_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a cache from the earlier half of the files, then from the later, and report its use per file."""
     rows, geocoder = read_table(spark, data_dir, "addresses"), derived_geocoder(spark, data_dir)
     arrivals = number_rows(rows.select(*ARRIVAL_ORDER).distinct(), ARRIVAL_ORDER, "file_no")
-    half, path = (arrivals.count() + 1) // 2, scratch_folder(spark, "cache")
+    half, path = (arrivals.count() + 1) // 2, output_folder(spark, "cache")
     for due in (f"file_no <= {half}", f"file_no > {half}"):
         ResultCache(geocoder, path).refresh(rows.join(as_lookup(arrivals.where(due)), "file_name", "left_semi"))
     return ResultCache(geocoder, path).usage_by_file(rows)

@@ -6,14 +6,14 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.plans import batch, evaluation, gazetteer, geocoding, geometry, matching, names, parsing, spatial
+from curbline.plans import batch, evaluation, gazetteer, geocoding, geometry, layers, matching, names, parsing, spatial
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query by its name."""
     return {
         name: function
-        for module in (gazetteer, names, parsing, matching, geocoding, batch, evaluation, geometry, spatial)
+        for module in (gazetteer, layers, names, parsing, matching, geocoding, batch, evaluation, geometry, spatial)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

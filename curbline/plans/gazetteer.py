@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.batch import updates
 from curbline.functions.lines import unpack
-from curbline.gazetteer import audit, building, conversion, loading, maintenance, model, states
+from curbline.gazetteer import audit, building, conversion, loading, lookups, maintenance, model, states
 from curbline.gazetteer.staging import StagedStreets
+from curbline.geocoding.geocoder import Geocoder
+from curbline.operators.concurrency import run_together
 from curbline.operators.frames import summarise, with_columns
-from curbline.operators.scratch import scratch_folder
-from curbline.plans.inputs import derived_gazetteer
+from curbline.operators.scratch import output_folder
+from curbline.plans.inputs import derived_gazetteer, load_lexicon
 from curbline.sources import file_sets
+from curbline.sources.folders import has_extension
+from curbline.sources.layers import load_table
 from curbline.sources.store import TableStore
 from curbline.sources.tables import read_checked_table, read_table
 
@@ -18,7 +23,7 @@ _FEATURE = ["street", "street_phone", "paflag", "zip", "fid"]
 def county_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the delivered county files into a new gazetteer and list its feature-to-edge links."""
     files, places = (read_table(spark, data_dir, table) for table in ("landing_files", "places"))
-    gazetteer = loading.import_counties(files, places, scratch_folder(spark, "gazetteer"))
+    gazetteer = loading.import_counties(files, places, output_folder(spark, "gazetteer"))
     links = gazetteer.feature.join(audit.describe_links(gazetteer), "fid")
     return links.select("county", *_FEATURE, "tlid", "n_vertices", "n_ranges")
 
@@ -27,28 +32,45 @@ def gazetteer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the staged tables, publish a gazetteer of all counties and list its features."""
     staged = StagedStreets.read(spark, data_dir, read_checked_table)
     places = read_checked_table(spark, data_dir, "places")
-    gazetteer = building.build_gazetteer(staged, places, scratch_folder(spark, "gazetteer"))
+    gazetteer = building.build_gazetteer(staged, places, output_folder(spark, "gazetteer"))
     return audit.describe_features(gazetteer).select(*_FEATURE, "tlids", "n_edges", "n_ranges")
 
 
 def gazetteer_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lower half of the county codes, then all counties, and report what each one added."""
-    staged, path = StagedStreets.read(spark, data_dir), scratch_folder(spark, "gazetteer")
-    (middle,) = staged.counties().selectExpr("get(sort_array(collect_list(county)), int(count(*) - 1) div 2)").first()
-    building.add_counties(staged.transform(lambda table: table.where(table.county <= middle)), path)
+    staged, path = StagedStreets.read(spark, data_dir), output_folder(spark, "gazetteer")
+    building.add_counties(_lower_counties(staged), path)
     return building.add_counties(staged, path)
 
 
+def gazetteer_update_regeocode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocode with half the counties, add the rest, and show which addresses were gained, lost or moved."""
+    staged, lexicon = StagedStreets.read(spark, data_dir), load_lexicon(spark, data_dir)
+    path, results = output_folder(spark, "gazetteer"), output_folder(spark, "results")
+    building.add_counties(_lower_counties(staged), path, read_table(spark, data_dir, "places"))
+    earlier = Geocoder(model.StoredGazetteer(spark, path), lexicon)
+
+    def extend() -> None:
+        building.add_counties(staged, path)
+        maintenance.rebuild_place_keys(spark, path)
+        maintenance.recluster(spark, path, catalog_prefix="scratch_updated_")
+
+    # An opened gazetteer keeps its version, so it can be read while the next ones are written.
+    addresses = read_table(spark, data_dir, "addresses")
+    run_together(spark, lambda: updates.store_results(addresses, earlier, results), extend)
+    return updates.update_results(Geocoder(model.StoredGazetteer(spark, path), lexicon), results)
+
+
 def gazetteer_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a gazetteer, rewrite it in lookup order and return the proof that no row changed."""
-    path = scratch_folder(spark, "gazetteer")
+    path = output_folder(spark, "gazetteer")
     building.build_gazetteer(StagedStreets.read(spark, data_dir), read_table(spark, data_dir, "places"), path)
     return maintenance.recluster(spark, path, catalog_prefix="scratch_gazetteer_")
 
 
 def place_key_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the place table and recompute its phonetic keys by the rewrite rules."""
-    store = TableStore(spark, scratch_folder(spark, "gazetteer"))
+    store = TableStore(spark, output_folder(spark, "gazetteer"))
     store.replace("place", conversion.keyed_places(read_table(spark, data_dir, "places")))
     store.publish()
     return maintenance.rebuild_place_keys(spark, store.path).select("zip", "city", "state", "city_phone")
@@ -57,7 +79,7 @@ def place_key_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all states, reload the first one that has edges, and count what is stored."""
     staged, places = StagedStreets.read(spark, data_dir), read_table(spark, data_dir, "places")
-    path, prefix = scratch_folder(spark, "states"), "scratch_staged_"
+    path, prefix = output_folder(spark, "states"), "scratch_staged_"
     store = states.load_states(staged, places, path, catalog_prefix=prefix)
     if with_edges := store.parts("street_edges"):
         store = states.load_states(staged, places, path, min(with_edges).lower(), prefix)
@@ -66,13 +88,13 @@ def state_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapefile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered line shapefiles, with their attributes, into a staging table."""
-    edges = loading.load_shapefiles(read_table(spark, data_dir, "landing_files"), scratch_folder(spark, "staging"))
+    edges = loading.load_shapefiles(read_table(spark, data_dir, "landing_files"), output_folder(spark, "staging"))
     return edges.select("county", "record_no", "tlid", "mtfcc", "fullname", "zipl", "zipr", "the_geom")
 
 
 def attribute_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files of street names and address ranges into their staging tables."""
-    added = loading.load_attribute_files(read_table(spark, data_dir, "landing_files"), scratch_folder(spark, "staging"))
+    added = loading.load_attribute_files(read_table(spark, data_dir, "landing_files"), output_folder(spark, "staging"))
 
     def attributes(layer: str, rows: DataFrame) -> DataFrame:
         names = ("tlid", "fullname", "name", "paflag", "fromhn", "tohn", "side", "zip")
@@ -88,9 +110,9 @@ def attribute_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the attribute files that are not county deliveries into one table, typed by their headers."""
-    files = read_table(spark, data_dir, "landing_files").where("NOT startswith(file_name, 'tl_')")
-    return loading.load_table(files, scratch_folder(spark, "staging"), "attributes").drop("parts")
+    """Load every loose attribute file into one table, typed by their headers."""
+    files = read_table(spark, data_dir, "landing_files").where(has_extension("dbf"))
+    return load_table(files, output_folder(spark, "staging"), "attributes", attributes_only=True).read("attributes")
 
 
 def edge_zips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +134,7 @@ def house_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def side_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span of house numbers on each side of an edge, and whether they run against it."""
-    return model.side_extents(conversion.house_ranges(read_table(spark, data_dir, "street_ranges")))
+    return lookups.side_extents(conversion.house_ranges(read_table(spark, data_dir, "street_ranges")))
 
 
 def primary_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,5 +154,10 @@ def range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_ranges(ranges, packed_edges(spark, data_dir))
 
 
+def _lower_counties(staged: StagedStreets) -> StagedStreets:
+    (middle,) = staged.counties().selectExpr("get(sort_array(collect_list(county)), int(count(*)) div 2)").first()
+    return staged.transform(lambda table: table.where(table.county < middle))
+
+
 def _edges_and_ranges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "street_edges"), read_table(spark, data_dir, "street_ranges")

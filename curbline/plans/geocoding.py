@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.geocoding import exports
 from curbline.geocoding.penalties import rated_candidates
-from curbline.operators.scratch import materialize, scratch_folder
+from curbline.operators.scratch import materialize, output_folder
 from curbline.plans.inputs import derived_geocoder, location_forms
 from curbline.sources.tables import read_table
 
@@ -13,7 +13,7 @@ def geocode_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All equally good results of each address, which are also written as one JSON array each."""
     results = derived_geocoder(spark, data_dir).geocode(read_table(spark, data_dir, "addresses"))
     results = materialize(results, "results")
-    exports.write_result_arrays(results, f"{scratch_folder(spark, 'export')}/results")
+    exports.write_result_arrays(results, f"{output_folder(spark, 'export')}/results")
     return results
 
 
@@ -35,7 +35,7 @@ def geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "addresses"), derived_geocoder(spark, data_dir)
     )
     collections = materialize(collections, "collections")
-    exports.write_feature_collections(collections, f"{scratch_folder(spark, 'export')}/geojson")
+    exports.write_feature_collections(collections, f"{output_folder(spark, 'export')}/geojson")
     return collections
 
 

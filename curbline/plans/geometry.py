@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.gazetteer.staging import distinct_edges, drawn_streets
 from curbline.geometry import duplicates, edges, edits, points, polygons, routes
-from curbline.operators.scratch import scratch_folder
+from curbline.operators.scratch import output_folder
 from curbline.plans.gazetteer import side_extents
 from curbline.sources.store import TableStore
 from curbline.sources.tables import read_table
@@ -54,7 +54,7 @@ def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_vertex_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the route lines, merge the log of vertex edits into them and read them back."""
-    store = TableStore(spark, scratch_folder(spark, "routes"))
+    store = TableStore(spark, output_folder(spark, "routes"))
     store.replace(edits.LINE_TABLE, routes.route_lines(_vertices(spark, data_dir)))
     return edits.merge_edits(store, read_table(spark, data_dir, "vertex_edits"))
 

@@ -1,26 +1,24 @@
 """Queries that stop after each step of matching, to show why an address got its result."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.functions.spelling import spelling_distance
 from curbline.functions.text import shortest
-from curbline.gazetteer import conversion, model
+from curbline.gazetteer import conversion, lookups
 from curbline.gazetteer.model import Gazetteer
+from curbline.gazetteer.range_index import RANGE_KEY
 from curbline.geocoding import places, ranges, results, scoring, streets, terms
 from curbline.geocoding.interpolation import Placement, place_houses
 from curbline.geocoding.parsing import joins_two_streets
-from curbline.geocoding.range_index import RANGE_KEY, range_index
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import with_columns
-from curbline.operators.scratch import materialize
 from curbline.plans.gazetteer import packed_edges
 from curbline.plans.inputs import address_texts, derived_gazetteer, load_lexicon
 from curbline.sources.tables import read_table
 
 _ADDRESS = "request AS address"
 _FEATURE = ["street", "street_phone", "paflag", "zip"]
+_RANGE_LOOKUPS = ("range_lookup", "long_streets")
 
 
 def place_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +43,13 @@ def street_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets that sound like that of each address, in its ZIPs or else in their postal areas."""
-    (candidates,) = _candidates(spark, data_dir)
+    candidates, _ = _candidates(spark, data_dir)
     return candidates.selectExpr(_ADDRESS, *_FEATURE, "city", "state", "widened", "street_distance", "city_distance")
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best street candidates of each address by spelling, state and ZIP, with all ties."""
-    (candidates,) = _candidates(spark, data_dir)
+    candidates, _ = _candidates(spark, data_dir)
     return scoring.best_streets(candidates).selectExpr(
         _ADDRESS, *_FEATURE, "city", "state", "street_points", "city_points", "field_points", "score"
     )
@@ -59,19 +57,19 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges nearest to the number of each address on its best streets."""
-    candidates, index = _candidates(spark, data_dir, range_index)
-    kept = ranges.nearest_ranges(scoring.best_streets(candidates), index)
+    candidates, gazetteer = _candidates(spark, data_dir, *_RANGE_LOOKUPS)
+    kept = ranges.nearest_ranges(scoring.best_streets(candidates), gazetteer)
     return kept.selectExpr(_ADDRESS, *RANGE_KEY, *_FEATURE, "precision", "assigned").distinct()
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning edges of each address once house number and odd-even side count."""
-    return _matches(*_candidates(spark, data_dir, range_index)).selectExpr(_ADDRESS, *ranges.MATCH_COLUMNS)
+    return _matches(*_candidates(spark, data_dir, *_RANGE_LOOKUPS)).selectExpr(_ADDRESS, *ranges.MATCH_COLUMNS)
 
 
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points behind the score of each winning edge, to see where an address lost some."""
-    matches = _matches(*_candidates(spark, data_dir, range_index))
+    matches = _matches(*_candidates(spark, data_dir, *_RANGE_LOOKUPS))
     return matches.selectExpr(_ADDRESS, "tlid", "street", *ranges.POINT_COLUMNS, "score")
 
 
@@ -79,16 +77,14 @@ def house_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of the middle house of every address range."""
     converted = conversion.house_ranges(read_table(spark, data_dir, "street_ranges"))
     middles = converted.selectExpr("tlid", "side", "(fromhn + tohn) div 2 AS number").dropna().distinct()
-    houses = middles.join(model.numbered_sides(converted, packed_edges(spark, data_dir)), ["tlid", "side"])
+    houses = middles.join(lookups.numbered_sides(converted, packed_edges(spark, data_dir)), ["tlid", "side"])
     return place_houses(houses, "number").select("tlid", "side", "number", "fraction", "lon", "lat")
 
 
 def geocode_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address as a house on a street, whatever else it may be, with all equally good matches."""
-    candidates, index, sides = _candidates(
-        spark, data_dir, range_index, lambda gazetteer: model.numbered_sides(gazetteer.range, gazetteer.edge)
-    )
-    houses = results.house_results(_matches(candidates, index), sides, Placement())
+    candidates, gazetteer = _candidates(spark, data_dir, *_RANGE_LOOKUPS, "side_lookup")
+    houses = results.house_results(_matches(candidates, gazetteer), gazetteer.side_lookup, Placement())
     return houses.withColumnRenamed("request", "address")
 
 
@@ -99,8 +95,8 @@ def geocode_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses of the form 'A and B' at the corner where the two streets meet."""
-    candidates, ends = _candidates(spark, data_dir, model.street_ends, only_corners=True)
-    return results.corner_results(candidates, ends).withColumnRenamed("request", "address")
+    candidates, gazetteer = _candidates(spark, data_dir, "corner_lookup", only_corners=True)
+    return results.corner_results(candidates, gazetteer.corner_lookup).withColumnRenamed("request", "address")
 
 
 def _place_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +111,15 @@ def _requests(spark: SparkSession, data_dir: str, only_corners: bool = False) ->
 
 
 def _candidates(
-    spark: SparkSession, data_dir: str, *lookups: Callable[[Gazetteer], DataFrame], only_corners: bool = False
-) -> list[DataFrame]:
-    """The street candidates of all addresses, followed by the given lookups of the gazetteer, stored."""
-
-    def street_tables() -> list[DataFrame]:
-        gazetteer = derived_gazetteer(spark, data_dir)
-        return [gazetteer.feature, *(materialize(derive(gazetteer), "lookup") for derive in lookups)]
-
-    requests, (feature, *stored) = run_together(spark, lambda: _requests(spark, data_dir, only_corners), street_tables)
-    return [streets.street_candidates(requests, feature), *stored]
+    spark: SparkSession, data_dir: str, *needed: str, only_corners: bool = False
+) -> tuple[DataFrame, Gazetteer]:
+    """The street candidates of all addresses, and the gazetteer with the lookups ready that are needed next."""
+    gazetteer = derived_gazetteer(spark, data_dir)
+    requests, _ = run_together(
+        spark, lambda: _requests(spark, data_dir, only_corners), lambda: gazetteer.prepare(*needed)
+    )
+    return streets.street_candidates(requests, gazetteer.street_lookup), gazetteer
 
 
-def _matches(candidates: DataFrame, index: DataFrame) -> DataFrame:
-    return ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), index))
+def _matches(candidates: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    return ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), gazetteer))

@@ -1,26 +1,31 @@
 """The street files that counties deliver, named ``tl_YYYY_CODE_LAYER``."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from curbline.functions import lines
-from curbline.functions.expressions import extract, matches, string_array
-from curbline.operators.frames import with_columns
-from curbline.sources.file_sets import DEFAULT_ENCODING, decode_sets
+from curbline.functions.expressions import extract, matches, string_array, struct
+from curbline.operators.frames import over, summarise, with_columns
+from curbline.operators.lookups import attach
+from curbline.operators.scratch import materialize
+from curbline.sources.file_sets import DEFAULT_ENCODING, FileSets
+from curbline.sources.layers import log_problems
+from curbline.sources.store import TableStore
 from curbline.sources.tables import declared_types
 
-logger = logging.getLogger(__name__)
-
 # The staging table of each layer.
 LAYER_TABLES = {"edges": "street_edges", "featnames": "street_names", "addr": "street_ranges"}
 
-_LOGGED_PROBLEMS = 100
+PROBLEM_TABLE = "delivery_problems"
 
 
 class Delivery:
-    """The decoded file sets of some layers, optionally only for the listed counties."""
+    """The decoded file sets of some layers, in any folders, optionally only for the listed counties.
+
+    A county has one set per layer. An archive goes before loose files beside it, and then the first readable
+    set by path is taken. Any other is reported as delivered twice.
+    """
 
     def __init__(
         self,
@@ -30,34 +35,28 @@ class Delivery:
         encoding: str = DEFAULT_ENCODING,
     ):
         self._layers, self._counties = layers, counties
-        stem = rf"^tl_\d{{4}}_([^_]+)_({'|'.join(layers)})"
-        wanted = files.where(matches("file_name", stem + r"\.\w+$"))
+        stem = rf"^((?:[^/]*/)*?tl_\d{{4}}_([^_/]+)_({'|'.join(layers)}))"
+        file_name, set_path = stem + r"\.\w+$", stem + r"(?i:\.zip(?:/.*)?)?$"
+        wanted = files.where(matches("file_name", file_name))
         if counties is not None:
-            wanted = wanted.where(f"array_contains({string_array(counties)}, {extract('file_name', stem, 1)})")
-        decoded = with_columns(
-            decode_sets(wanted, encoding), county=extract("stem", stem, 1), layer=extract("stem", stem, 2)
-        )
-        self._records = decoded.where("record_no > 0")
-        self._sets = decoded.where("record_no = 0").selectExpr(
-            "county",
-            "layer",
-            "coalesce(problem, IF(layer = 'edges' AND NOT has_shapes, 'unreadable: no shapes', NULL)) AS problem",
-        )
+            wanted = wanted.where(f"array_contains({string_array(counties)}, {extract('file_name', file_name, 2)})")
+        found = FileSets(wanted, encoding)
+        names = {name: extract("set_path", set_path, n) for n, name in enumerate(("stem", "county", "layer"), 1)}
+        self._sets = materialize(_choose(with_columns(found.sets, **names), found.records()), "sets")
+        self._records = attach(found.records().drop("problem"), self._sets, "set_path").where("problem IS NULL")
 
     def rows(self, layer: str) -> DataFrame:
         """The records of a layer under its staging schema, with ``county`` and ``record_no``.
 
-        Undeclared fields are kept as text in ``other_attributes``. Lines lose repeated vertices, and
-        empty ones become null. An edge drawn as several lines is an error.
+        Undeclared fields are kept as text in ``other_attributes``. Lines are flat and lose repeated
+        vertices, and empty ones become null.
         """
         records = self._records.where(f"layer = '{layer}'")
         types = {name: kind for name, kind in declared_types(LAYER_TABLES[layer]).items() if name != "county"}
         columns = {name: f"try_cast(attributes['{name}'] AS {kind})" for name, kind in types.items()}
         if "the_geom" in columns:
-            records = with_columns(records.where("parts IS NOT NULL"), line="get(parts, 0)")
-            columns["the_geom"] = f"""CASE
-                WHEN size(parts) > 1 THEN raise_error(concat(stem, ' has an edge of several lines'))
-                WHEN size(line) > 0 THEN {lines.without_repeats("line")} END"""
+            records = with_columns(records, line=f"transform(parts[0], vertex -> {struct(x='vertex.x', y='vertex.y')})")
+            columns["the_geom"] = lines.without_repeats("line")
         others = f"map_filter(attributes, (name, value) -> NOT array_contains({string_array(types)}, name))"
         return records.selectExpr(
             "county",
@@ -71,15 +70,32 @@ class Delivery:
         return self._sets.where(f"layer = '{layer}' AND problem IS NULL").select("county")
 
     def problems(self) -> DataFrame:
-        """The ``county``, ``layer`` and ``problem`` of every set that is unreadable or missing."""
+        """The ``county``, ``layer``, ``set_path`` and ``problem`` of every set that is missing or not taken."""
         counties = self._sets.select("county")
         if self._counties is not None:
             counties = counties.sparkSession.sql(f"SELECT explode({string_array(self._counties)}) AS county")
         expected = counties.distinct().selectExpr("county", f"explode({string_array(self._layers)}) AS layer")
-        found = expected.join(with_columns(self._sets, delivered="true"), ["county", "layer"], "left")
-        return found.selectExpr("county", "layer", "IF(delivered, problem, 'missing') AS problem").dropna()
+        found = expected.join(self._sets, ["county", "layer"], "left")
+        return with_columns(found, problem="IF(set_path IS NULL, 'missing', problem)").where("problem IS NOT NULL")
+
+    def report_problems(self, store: TableStore) -> None:
+        """Append all :meth:`problems`, with the time, to the store's table of them, and log their number."""
+        problems = store.append(PROBLEM_TABLE, with_columns(self.problems(), found_at="current_timestamp()"))
+        log_problems(problems, "format_string('county %s, layer %s: %s', county, layer, problem)", PROBLEM_TABLE)
+
 
-    def report_problems(self) -> None:
-        """Log the first of :meth:`problems`."""
-        for county, layer, problem in self.problems().orderBy("county", "layer").take(_LOGGED_PROBLEMS):
-            logger.warning("county %s, layer %s: %s", county, layer, problem)
+def _choose(sets: DataFrame, records: DataFrame) -> DataFrame:
+    """Give every set but the one to take for its county and layer a ``problem``."""
+    drawn = sets.join(summarise(records, ["set_path"], most_parts="max(array_size(parts))"), "set_path", "left")
+    checked = with_columns(
+        drawn,
+        problem="""CASE
+            WHEN status = 'unreadable' THEN concat('unreadable: ', problem)
+            WHEN status = 'no_attributes' THEN 'unreadable: there is no .dbf file'
+            WHEN layer = 'edges' AND status != 'shapes' THEN 'unreadable: no shapes'
+            WHEN layer = 'edges' AND most_parts > 1 THEN 'unreadable: an edge has several lines' END""",
+        beside_archive=f"set_path = stem AND count(*) {over(['stem'])} > 1",
+    )
+    order = ["beside_archive", "problem IS NOT NULL", "NOT endswith(set_path, layer)", "set_path"]
+    surplus = f"IF(row_number() {over(['county', 'layer'], order)} > 1, 'delivered twice', NULL)"
+    return checked.selectExpr("set_path", "county", "layer", f"coalesce(problem, {surplus}) AS problem")

@@ -1,9 +1,14 @@
 """Decoding of dBASE III attribute files. A malformed file raises ValueError."""
 
+import codecs
 import struct
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Attribute names that would clash with the system columns of a database.
 _RESERVED_NAMES = {"gid", "tableoid", "cmax", "xmax", "cmin", "primary", "oid", "ctid"}
 
@@ -18,6 +23,8 @@ _FIELD_BLOCK = "<11sc4xBB"
 _END_OF_FIELDS = 0x0D
 _DELETED = ord("*")
 
+_CHECKED_BYTES = 2**20
+
 
 class Field(NamedTuple):
     """A field of the header, with the safe name and the SQL type of its column."""
@@ -36,29 +43,41 @@ class DbaseFile:
         if len(content) < _BLOCK:
             raise ValueError("the attribute file has no header")
         self._content, self._encoding = content, encoding
-        self.n_records, self._header_size, self._record_size = struct.unpack_from(_FILE_BLOCK, content)
+        self.n_records, self._header_size, self.record_size = struct.unpack_from(_FILE_BLOCK, content)
         if self._header_size <= _BLOCK:
             raise ValueError("the attribute file has no field list")
-        if len(content) < self._header_size + self.n_records * self._record_size:
+        if len(content) < self._header_size + self.n_records * self.record_size:
             raise ValueError("the attribute file is cut off")
         self.fields = list(self._read_fields())
-        if sum(field.width for field in self.fields) >= self._record_size:
+        if sum(field.width for field in self.fields) >= self.record_size:
             raise ValueError("the fields of the attribute file overrun its records")
-
-    def deleted(self) -> list[bool]:
-        """Whether each record is marked as deleted."""
-        return [self._content[start] == _DELETED for start in self._starts(0)]
-
-    def texts(self, field: Field) -> list[str | None]:
-        """The trimmed values of a field. Empty values and starred-out numbers are None."""
-        cells = (self._content[start : start + field.width] for start in self._starts(field.offset))
-        values = (cell.partition(b"\0")[0].strip(b" ").decode(self._encoding) for cell in cells)
-        is_text = field.column_type == "string"
-        return [value if value and (is_text or value[0] != "*") else None for value in values]
-
-    def _starts(self, offset: int) -> range:
-        first = self._header_size + offset
-        return range(first, first + self.n_records * self._record_size, self._record_size)
+        body = np.frombuffer(content, np.uint8, self.n_records * self.record_size, self._header_size)
+        self._rows = body.reshape(self.n_records, self.record_size)
+        # Text of another character set must fail here, before any record has been handed out.
+        decoder = codecs.getincrementaldecoder(encoding)()
+        for start in range(0, len(body), _CHECKED_BYTES):
+            decoder.decode(body[start : start + _CHECKED_BYTES].tobytes())
+
+    def deleted(self, records: slice) -> np.ndarray:
+        """Whether each of some records is marked as deleted."""
+        return self._rows[records, 0] == _DELETED
+
+    def attributes(self, records: slice) -> pa.MapArray:
+        """The trimmed values of some records by column name. Empty values and starred-out numbers are null."""
+        count, width = len(self._rows[records]), len(self.fields)
+        names = pa.array([field.column_name for field in self.fields], pa.string())
+        texts = pa.chunked_array([self._texts(field, records) for field in self.fields], pa.string()).combine_chunks()
+        record, field = np.indices((count, width)).reshape(2, -1)
+        offsets = np.arange(count + 1) * width
+        return pa.MapArray.from_arrays(offsets, names.take(field), texts.take(field * count + record))
+
+    def _texts(self, field: Field, records: slice) -> pa.Array:
+        """Decode a whole column as one text. A value ends at its first zero byte, so zero bytes can part the values."""
+        cells = np.pad(self._rows[records, field.offset : field.offset + field.width], ((0, 0), (0, 1)))
+        joined = cells[np.arange(field.width + 1) <= cells.argmin(axis=1)[:, None]][:-1].tobytes()
+        values = pc.ascii_trim(pc.split_pattern(joined.decode(self._encoding, "replace"), "\0").values, " ")
+        is_null = pc.match_substring_regex(values, "^$" if field.column_type == "string" else r"^$|^\*")
+        return pc.if_else(is_null, None, values)
 
     def _read_fields(self) -> Iterator[Field]:
         taken, offset = set(), 1

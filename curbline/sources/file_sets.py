@@ -1,82 +1,199 @@
 """Shapefiles and attribute files, zipped or loose.
 
-Files are rows of ``file_name`` and ``content``. Spark groups those of one stem into a set, and the
-tasks decode the sets side by side.
+Files are rows of ``file_name``, a path, and ``content``. The .shp, .shx and .dbf files that share a path
+but for its extension form a set. An archive stands for its members, as if it were their folder. Tasks decode
+the sets side by side, each in batches of bounded size.
 """
 
 import io
 import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbline.functions.expressions import literal
-from curbline.operators.frames import summarise
+from curbline.functions.spans import slices
+from curbline.operators.frames import summarise, with_columns
+from curbline.operators.lookups import attach
+from curbline.operators.numbering import running_total
 from curbline.operators.scratch import materialize
 from curbline.operators.sizing import spread
 from curbline.sources.dbase import DbaseFile
-from curbline.sources.shapefile import read_shapes
-from curbline.sources.tables import LINE
+from curbline.sources.folders import has_extension
+from curbline.sources.shapefile import ShapeFile, read_header
 
 DEFAULT_ENCODING = "ISO-8859-1"
-
+EMPTY_SHAPE_POLICIES = ("insert", "skip", "abort")
 MAX_COLUMNS = 2000
+BATCH_BYTES = 2**22
 
 _WIDENING = ["smallint", "int", "bigint"]
 _MAX_DECIMAL_DIGITS = 38
 
-_EXTENSIONS = ("zip", "shp", "shx", "dbf")
-_RECORDS = f"""stem string, record_no int, problem string, column_types map<string, string>, has_shapes boolean,
-    attributes map<string, string>, parts array<{LINE}>"""
+_MEMBERS = ("shp", "shx", "dbf")
+_RECORDS = """set_path string, record_no int, status string, geometry_type string, has_z boolean, has_m boolean,
+    problem string, column_types map<string, string>, deleted boolean, attributes map<string, string>,
+    n_vertices bigint, parts array<array<struct<x: double, y: double, z: double, m: double>>>"""
 _FIELDS = "file_name string, field_no int, raw_name string, column_name string, column_type string"
 
-_UNREADABLE = (ValueError, EOFError, RuntimeError, zipfile.BadZipFile, zlib.error)
+_BROKEN_ARCHIVE = (ValueError, EOFError, OSError, RuntimeError, zipfile.BadZipFile, zlib.error)
 
 
-def read_folder(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The files of a folder and its subfolders as rows of ``file_name``, ``modified_at`` and ``content``."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "modificationTime AS modified_at", "content")
+class FileSets:
+    """The decoded sets among some files.
 
+    ``sets`` has a row per set and per unreadable archive. Its ``status`` is 'unreadable', with the ``problem``,
+    if a file is cut off or malformed; else 'no_attributes' without a .dbf; else 'attributes_only' without a .shp
+    or .shx; else 'shapes', with a ``geometry_type``, ``has_z`` and ``has_m``.
+    """
 
-def decode_sets(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """Decode the archive, or else the loose files, of each ``stem`` into stored records.
+    def __init__(self, files: DataFrame, encoding: str = DEFAULT_ENCODING):
+        loose = with_columns(files.where(has_extension(*_MEMBERS)), path="left(file_name, length(file_name) - 4)")
+        contents = {kind: f"min_by(content, file_name) FILTER (WHERE {has_extension(kind)})" for kind in _MEMBERS}
+        loose = summarise(spread(loose, "path"), ["path"], n_files="count(*)", **contents)
+        archives = spread(files.where(has_extension("zip")).selectExpr("file_name AS path", "content AS zip"), "path")
+        delivered = loose.unionByName(archives, allowMissingColumns=True)
+        decoded = materialize(_map_rows(delivered, partial(_decode_delivery, encoding=encoding), _RECORDS), "records")
+        self.sets, self._records = decoded.where("record_no = 0"), decoded.where("record_no > 0")
+
+    def records(self, empty_shapes: str = "insert", attributes_only: bool = False) -> DataFrame:
+        """The records to load, each with its ``record_no`` from 1, ``attributes`` as text, and ``parts``.
+
+        A shape counts even if its attribute record is marked deleted; ``empty_shapes`` says whether to insert
+        one without vertices, skip it, or abort. Sets without shapes give their records that are not deleted.
+        With ``attributes_only``, so does every whole .dbf, whatever the state of its shapes.
+        """
+        if empty_shapes not in EMPTY_SHAPE_POLICIES:
+            raise ValueError(f"empty_shapes must be one of {EMPTY_SHAPE_POLICIES}")
+        if attributes_only:
+            return with_columns(self._records.where("NOT deleted"), parts="IF(false, parts, NULL)")
+        records = self._records.where("status = 'shapes' OR status = 'attributes_only' AND NOT deleted")
+        if empty_shapes == "abort" and (empty := records.where("n_vertices = 0").first()):
+            raise ValueError(f"record {empty.record_no} of {empty.set_path} has an empty shape")
+        if empty_shapes == "skip":
+            records = records.where("NOT n_vertices <=> 0")
+        return with_columns(records, parts="IF(n_vertices > 0, parts, NULL)")
+
+    def report(self) -> DataFrame:
+        """For each of ``sets``, how many rows :meth:`records` gives under each option, and whether it would abort."""
+        return summarise(
+            self._records.unionByName(self.sets),
+            ["set_path", "status", "geometry_type"],
+            has_z="max(has_z)",
+            has_m="max(has_m)",
+            rows_insert="IF(status = 'shapes', count_if(record_no > 0), NULL)",
+            rows_skip="IF(status = 'shapes', count_if(n_vertices > 0), NULL)",
+            aborts="IF(status = 'shapes', count_if(n_vertices = 0) > 0, NULL)",
+            rows_attributes="IF(count(column_types) > 0, count_if(NOT deleted), NULL)",
+            problem="max(problem)",
+        )
+
+    def typed(self, records: DataFrame, own: Sequence[str], max_columns: int = MAX_COLUMNS) -> DataFrame:
+        """The columns ``own`` of some records, and one column per attribute of their sets, typed by the headers.
+
+        Where files disagree, integers get the wider type. A column that no one type holds stays text.
+        """
+        sets = self.sets.join(records.select("set_path").distinct(), "set_path", "left_semi")
+        declared = (self.sets if sets.isEmpty() else sets).selectExpr("explode(column_types) AS (name, type)")
+        columns = sorted(summarise(declared, ["name"], types="sort_array(collect_set(type))").take(max_columns + 1))
+        if len(columns) > max_columns:
+            raise ValueError(f"the files have over {max_columns} different attributes; load fewer of them together")
+        typed = (
+            F.expr(_typed(f"attributes[{literal(name)}]", types)).alias(f"__{name}" if name in own else name)
+            for name, types in columns
+        )
+        return records.select(*own, *typed)
+
+
+def with_record_ids(records: DataFrame, name: str) -> DataFrame:
+    """Add an id that is unique over all sets and rises with path and record, without sorting the records."""
+    sizes = running_total(summarise(records, ["set_path"], last="max(record_no)"), ["set_path"], "last", "total")
+    earlier = materialize(sizes.selectExpr("set_path", f"total - last AS {name}"), "earlier-records")
+    return with_columns(attach(records, earlier, "set_path"), **{name: f"{name} + record_no"})
 
-    A record has its ``record_no`` from 1, its ``attributes`` as text and, in a set with shapes, its
-    ``parts``. Deleted records are skipped, unless they belong to a shape. Record 0 stands for the set
-    itself: it has the ``problem`` of an unreadable set, or else its ``column_types`` and ``has_shapes``.
-    """
-    named = files.selectExpr(
-        "content", "left(file_name, length(file_name) - 4) AS stem", "substring_index(file_name, '.', -1) AS extension"
-    )
-    members = spread(named.where(named.extension.isin(*_EXTENSIONS)), "stem")
-    contents = {kind: f"first(content) FILTER (WHERE extension = '{kind}')" for kind in _EXTENSIONS}
-    sets = summarise(members, ["stem"], **contents)
-    return materialize(_map_rows(sets, partial(_decode_set, encoding=encoding), _RECORDS), "records")
 
+def attribute_schemas(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+    """The safe column name and type of every field of every readable loose attribute file."""
+    loose = files.where(has_extension("dbf")).select("file_name", "content")
+    return _map_rows(loose, partial(_describe_fields, encoding=encoding), _FIELDS)
 
-def typed_table(records: DataFrame) -> DataFrame:
-    """The records of :func:`decode_sets` with one column per attribute, typed by the file headers.
 
-    Where files disagree, integers get the wider type. A column that no one type holds stays text.
-    """
-    declared = records.selectExpr("explode(column_types) AS (name, type)")
-    columns = sorted(summarise(declared, ["name"], types="sort_array(collect_set(type))").take(MAX_COLUMNS + 1))
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the files have over {MAX_COLUMNS} different attributes; load fewer of them together")
-    own = ("stem", "record_no", "parts")
-    typed = (
-        F.expr(_typed(f"attributes[{literal(name)}]", types)).alias(f"__{name}" if name in own else name)
-        for name, types in columns
-    )
-    return records.where("record_no > 0").select(*own, *typed)
+def decode_set(path: str, members: dict[str, bytes], schema: pa.Schema, encoding: str) -> Iterator[pa.RecordBatch]:
+    """A row with record number 0 that describes one set, then its records in batches of about :data:`BATCH_BYTES`."""
+    table = shapes = problem = None
+    try:
+        table = DbaseFile(members["dbf"], encoding) if "dbf" in members else None
+        shapes = _shapes_of(members, table)
+    except ValueError as error:
+        problem = str(error)
+    status = "unreadable" if problem else "shapes" if shapes else "attributes_only" if table else "no_attributes"
+    shared = {"set_path": path, "status": status, "geometry_type": shapes and shapes.geometry_type}
+    summary = {"record_no": 0, "problem": problem, "has_z": shapes and shapes.has_z, "has_m": shapes and shapes.has_m}
+    types = table and {field.column_name: field.column_type for field in table.fields}
+    yield pa.RecordBatch.from_pylist([{**shared, **summary, "column_types": types}], schema)
+    if not table:
+        return
+    record_bytes = np.full(table.n_records, table.record_size) + (shapes.record_bytes if shapes else 0)
+    scalars = {field.name: pa.scalar(shared.get(field.name), field.type) for field in schema}
+    for part in slices(record_bytes, BATCH_BYTES):
+        numbers = np.arange(part.start, part.stop) + 1
+        columns = {"record_no": numbers, "deleted": table.deleted(part), "attributes": table.attributes(part)}
+        if shapes:
+            columns |= {"n_vertices": shapes.n_points[part], "parts": shapes.parts(part)}
+        constant = {name: pa.repeat(value, len(numbers)) for name, value in scalars.items()}
+        yield pa.record_batch(constant | columns, schema)
+
+
+def _shapes_of(members: dict[str, bytes], table: DbaseFile | None) -> ShapeFile | None:
+    """The shapes of a complete set. The files of an incomplete one are only checked."""
+    present = [members[kind] for kind in ("shp", "shx") if kind in members]
+    for content in present:
+        read_header(content)
+    if not table or len(present) < 2:
+        return None
+    shapes = ShapeFile(*present)
+    if len(shapes.n_points) != table.n_records:
+        raise ValueError(f"there are {len(shapes.n_points)} shapes for {table.n_records} attribute records")
+    return shapes
+
+
+def _decode_delivery(row: dict, schema: pa.Schema, encoding: str) -> Iterator[pa.RecordBatch]:
+    try:
+        sets = _loose_set(row) if row["zip"] is None else _unzip(row["path"], row["zip"])
+    except _BROKEN_ARCHIVE as error:
+        summary = {"set_path": row["path"], "record_no": 0, "status": "unreadable", "problem": str(error)}
+        yield pa.RecordBatch.from_pylist([summary], schema)
+    else:
+        for path, members in sets.items():
+            yield from decode_set(path, members, schema, encoding)
+
+
+def _loose_set(row: dict) -> dict[str, dict[str, bytes]]:
+    members = {kind: row[kind] for kind in _MEMBERS if row[kind] is not None}
+    if len(members) < row["n_files"]:
+        raise ValueError("two files differ only in the case of their extension")
+    return {row["path"]: members}
+
+
+def _unzip(path: str, content: bytes) -> dict[str, dict[str, bytes]]:
+    sets = defaultdict(dict)
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for name in archive.namelist():
+            stem, dot, extension = name.rpartition(".")
+            if dot and (kind := extension.lower()) in _MEMBERS:
+                if kind in sets[f"{path}/{stem}"]:
+                    raise ValueError(f"the archive holds {name} twice")
+                sets[f"{path}/{stem}"][kind] = archive.read(name)
+    return sets
 
 
 def _typed(text: str, types: list[str]) -> str:
@@ -88,12 +205,6 @@ def _typed(text: str, types: list[str]) -> str:
     return f"try_to_date({text}, 'yyyyMMdd')" if types == ["date"] else f"try_cast({text} AS {types[0]})"
 
 
-def attribute_schemas(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """The safe column name and type of every field of every readable loose attribute file."""
-    loose = files.where("endswith(file_name, '.dbf')").select("file_name", "content")
-    return _map_rows(loose, partial(_describe_fields, encoding=encoding), _FIELDS)
-
-
 def _map_rows(rows: DataFrame, decode: Callable[[dict, pa.Schema], Iterator[pa.RecordBatch]], ddl: str) -> DataFrame:
     """Decode one row at a time, as a single row may hold a large file."""
     schema = StructType.fromDDL(ddl)
@@ -114,39 +225,3 @@ def _describe_fields(file: dict, schema: pa.Schema, encoding: str) -> Iterator[p
         return
     rows = [{"file_name": file["file_name"], "field_no": n, **field._asdict()} for n, field in enumerate(fields)]
     yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _decode_set(file_set: dict, schema: pa.Schema, encoding: str) -> Iterator[pa.RecordBatch]:
-    try:
-        summary, records = _read_members(file_set if file_set["zip"] is None else _unzip(file_set["zip"]), encoding)
-    except _UNREADABLE as error:
-        summary = {"problem": f"unreadable: {error}"}
-    else:
-        count = len(records["record_no"])
-        columns = dict.fromkeys(schema.names, [None] * count) | records | {"stem": [file_set["stem"]] * count}
-        yield pa.RecordBatch.from_pydict(columns, schema)
-    yield pa.RecordBatch.from_pylist([{"stem": file_set["stem"], "record_no": 0, **summary}], schema)
-
-
-def _read_members(members: dict, encoding: str) -> tuple[dict, dict]:
-    """What record 0 says of a set, and the columns of its other records."""
-    has_shapes = members.get("shp") is not None
-    for extension in ("dbf", "shx") if has_shapes else ("dbf",):
-        if members.get(extension) is None:
-            raise ValueError(f"there is no .{extension} file")
-    table = DbaseFile(members["dbf"], encoding)
-    types = {field.column_name: field.column_type for field in table.fields}
-    rows = enumerate(zip(table.deleted(), *map(table.texts, table.fields)), start=1)
-    kept = {number: dict(zip(types, texts)) for number, (deleted, *texts) in rows if has_shapes or not deleted}
-    records = {"record_no": list(kept), "attributes": list(kept.values())}
-    if has_shapes:
-        records["parts"] = shapes = read_shapes(members["shp"], members["shx"])
-        if len(shapes) != table.n_records:
-            raise ValueError(f"there are {len(shapes)} shapes for {table.n_records} attribute records")
-    return {"column_types": types, "has_shapes": has_shapes}, records
-
-
-def _unzip(content: bytes) -> dict[str, bytes]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        names = {name.rpartition(".")[2].lower(): name for name in reversed(archive.namelist())}
-        return {extension: archive.read(name) for extension, name in names.items() if extension in _EXTENSIONS}

@@ -22,16 +22,26 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
+    def depth(self) -> int:
+        """How many names lead from the root of the file system to this folder."""
+        return self._files.makeQualified(self._root).depth()
+
     def contains(self, name: str) -> bool:
         """Whether there is an entry of this name."""
         return self._files.exists(self._as_path(self._root, name))
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a hidden path, then give it its name, so it is never seen half done."""
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        write(draft)
-        if self.contains(name) or not self._files.rename(self._as_path(draft), self._as_path(self._root, name)):
-            raise FileExistsError(f"{self.path}/{name} was published by another run")
+        draft = f"_draft-{uuid.uuid4().hex}"
+        write(f"{self.path}/{draft}")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry another path within this folder, which must be free."""
+        target = self._as_path(self._root, new)
+        self._files.mkdirs(target.getParent())
+        if self.contains(new) or not self._files.rename(self._as_path(self._root, old), target):
+            raise FileExistsError(f"{self.path}/{new} was published by another run")
 
     def publish_text(self, name: str, text: str) -> None:
         """Publish a small UTF-8 file."""

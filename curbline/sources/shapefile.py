@@ -1,53 +1,97 @@
-"""Decoding of the shapes in a shapefile. A malformed file raises ValueError."""
+"""Decoding of the shapes in a shapefile, many records at a time. A malformed file raises ValueError."""
+
+import struct
 
 import numpy as np
 import pyarrow as pa
 
-_FILE_CODE = (9994).to_bytes(4, "big")
+from curbline.functions.spans import offsets_of, span_indices
+
+_FILE_CODE = 9994
 _FILE_HEADER_BYTES = 100
 
-# Shape types. Each comes plain, with heights and with measures; only x and y are read.
-_NULL_SHAPE = 0
-_POINTS = (1, 11, 21)
-_MULTIPOINTS = (8, 18, 28)
-_POLYLINES = (3, 13, 23)
-_POLYGONS = (5, 15, 25)
+# The last digit of a shape type is its kind. Ten is added for heights with optional measures, twenty for measures.
+_NULL, _POINT, _LINE, _POLYGON, _MULTIPOINT = 0, 1, 3, 5, 8
+_KIND_NAMES = {_POINT: "point", _LINE: "line", _POLYGON: "polygon", _MULTIPOINT: "multipoint"}
+_SHAPE_TYPES = [_NULL, *(kind + tens for kind in _KIND_NAMES for tens in (0, 10, 20))]
 
 # Within a record: where the shape type, a lone point, and the counts of any other shape start.
 _TYPE_AT, _POINT_AT, _COUNTS_AT = 8, 12, 44
 
+# Except in a lone point, heights and measures follow their least and greatest value.
+_RANGE_BYTES = 16
+
+
+class ShapeFile:
+    """The records that an index lists. All are checked at once, so that reading them later cannot fail."""
+
+    def __init__(self, shp: bytes, shx: bytes):
+        shape_type = read_header(shp)
+        read_header(shx)
+        self.geometry_type = _KIND_NAMES.get(shape_type % 10)
+        self.has_z, self.has_m = shape_type // 10 == 1, shape_type > 10
+        self._shp = shp
+
+        starts, lengths = 2 * np.frombuffer(shx, ">u4", offset=_FILE_HEADER_BYTES).reshape(-1, 2).T.astype(np.int64)
+        self.record_bytes, self._ends = lengths, starts + _TYPE_AT + lengths
+        heads = starts + np.array([[_TYPE_AT], [_COUNTS_AT], [_COUNTS_AT + 4]])
+        self._types, first, second = self._numbers(heads, "<u4").astype(np.int64)
+        if not np.isin(self._types, _SHAPE_TYPES).all():
+            raise ValueError(f"shape type {np.setdiff1d(self._types, _SHAPE_TYPES)[0]} is not supported")
+        kinds = [self._types % 10 == kind for kind in (_NULL, _POINT, _MULTIPOINT)]
+        self._n_parts = np.select(kinds, [0, 1, first], first)
+        self.n_points = np.select(kinds, [0, 1, first], second)
+        self._parts_at = np.select(kinds, [0, 0, 0], starts + _COUNTS_AT + 8)
+        self._points_at = starts + np.select(kinds, [0, _POINT_AT, _COUNTS_AT + 4], _COUNTS_AT + 8 + 4 * self._n_parts)
+        gap = np.where(kinds[1], 0, _RANGE_BYTES)
+        self._heights_at = self._points_at + 16 * self.n_points + gap
+        self._measures_at = self._heights_at + (self._types // 10 == 1) * (8 * self.n_points + gap)
+        needed = np.where(self.n_points > 0, self._measures_at - gap, self._points_at)
+        if (self._ends > len(shp)).any() or (needed > self._ends).any():
+            raise ValueError("a shape overruns its record")
+        bounds = self._part_bounds(slice(None))
+        if (np.diff(bounds) < 0).any() or (bounds[offsets_of(self._n_parts)] != offsets_of(self.n_points)).any():
+            raise ValueError("the parts of a shape do not add up to its vertices")
+
+    def parts(self, records: slice) -> pa.ListArray:
+        """For each of some records, its lines, rings or points as lists of x, y, z and m.
+
+        z and m are null where the shape type has none. Measures that a record omits are 0.
+        """
+        counts = self.n_points[records]
+        number = span_indices(np.zeros_like(counts), counts)
+        types, ends, points_at, heights_at, measures_at = (
+            np.repeat(values[records], counts)
+            for values in (self._types, self._ends, self._points_at, self._heights_at, self._measures_at)
+        )
+        x, y = (self._numbers(points_at + 16 * number + at, "<f8") for at in (0, 8))
+        z, m = (self._numbers(at + 8 * number, "<f8") for at in (heights_at, measures_at))
+        m[measures_at + 8 * (number + 1) > ends] = 0
+        ordinates = [x, y, pa.array(z, mask=types // 10 != 1), pa.array(m, mask=types < 10)]
+        vertices = pa.StructArray.from_arrays(ordinates, list("xyzm"))
+        parts = pa.ListArray.from_arrays(self._part_bounds(records), vertices)
+        return pa.ListArray.from_arrays(offsets_of(self._n_parts[records]), parts)
+
+    def _part_bounds(self, records: slice) -> np.ndarray:
+        """Where each part starts among the vertices of these records. Every point of a point shape is a part."""
+        counts, vertices_before = self._n_parts[records], offsets_of(self.n_points[records])
+        number, listed_at = span_indices(np.zeros_like(counts), counts), np.repeat(self._parts_at[records], counts)
+        within = np.where(listed_at > 0, self._numbers(listed_at + 4 * number, "<u4"), number)
+        return np.append(np.repeat(vertices_before[:-1], counts) + within, vertices_before[-1])
+
+    def _numbers(self, positions: np.ndarray, dtype: str) -> np.ndarray:
+        """The numbers that start at any byte positions; beyond the end of the file they are arbitrary."""
+        everywhere = np.ndarray(len(self._shp) - np.dtype(dtype).itemsize + 1, dtype, self._shp, strides=(1,))
+        return everywhere[np.minimum(positions, len(everywhere) - 1)]
+
 
-def read_shapes(shp: bytes, shx: bytes) -> pa.ListArray:
-    """For each record that the index lists, its parts (lines, rings or points) as lists of vertices."""
-    if not (shp.startswith(_FILE_CODE) and shx.startswith(_FILE_CODE)):
+def read_header(content: bytes) -> int:
+    """The shape type of a .shp or .shx file, which must be as long as it declares."""
+    if len(content) < _FILE_HEADER_BYTES:
+        raise ValueError("the shapefile has no header")
+    file_code, n_words = struct.unpack_from(">i20xi", content)
+    if file_code != _FILE_CODE:
         raise ValueError("this is not a shapefile")
-    words_before_record = np.frombuffer(shx, ">u4", offset=_FILE_HEADER_BYTES)[::2]
-    shapes = [_parts(shp, 2 * words) for words in words_before_record.tolist()]
-    parts = [part for shape in shapes for part in shape]
-    vertices = pa.StructArray.from_arrays(list(np.concatenate([np.empty((0, 2)), *parts]).T), ["x", "y"])
-    return _nest(shapes, _nest(parts, vertices))
-
-
-def _nest(groups: list, items: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, groups)], dtype=np.int32), items)
-
-
-def _parts(shp: bytes, record: int) -> list[np.ndarray]:
-    def integers(offset: int, count: int) -> list[int]:
-        return np.frombuffer(shp, "<u4", count, record + offset).tolist()
-
-    def vertices(offset: int, count: int) -> np.ndarray:
-        return np.frombuffer(shp, "<f8", 2 * count, record + offset).reshape(count, 2)
-
-    (shape_type,) = integers(_TYPE_AT, 1)
-    if shape_type == _NULL_SHAPE:
-        return []
-    if shape_type in _POINTS:
-        return [vertices(_POINT_AT, 1)]
-    if shape_type in _MULTIPOINTS:
-        return list(vertices(_COUNTS_AT + 4, *integers(_COUNTS_AT, 1))[:, None])
-    if shape_type not in _POLYLINES + _POLYGONS:
-        raise ValueError(f"shape type {shape_type} is not supported")
-    n_parts, n_points = integers(_COUNTS_AT, 2)
-    starts, points = integers(_COUNTS_AT + 8, n_parts), vertices(_COUNTS_AT + 8 + 4 * n_parts, n_points)
-    return [points[start:end] for start, end in zip(starts, [*starts[1:], n_points])]
+    if len(content) < 2 * n_words:
+        raise ValueError("the shapefile is cut off")
+    return struct.unpack_from("<32xi", content)[0]

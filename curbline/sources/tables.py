@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 LINE = "array<struct<x: double, y: double>>"
+_FILES = "file_name string, modified_at timestamp, content binary"
 
 SCHEMAS = {
     "street_edges": f"""
@@ -31,7 +32,9 @@ SCHEMAS = {
     "run_outputs": """
         loc_id bigint, file_name string, true_lat double, true_lon double, lat double, lon double,
         rating int""",
-    "landing_files": "file_name string, modified_at timestamp, content binary",
+    "landing_files": _FILES,
+    "layer_files": _FILES,
+    "run_files": _FILES,
     "area_shapes": f"shape_id bigint, kind string, name string, county string, rings array<{LINE}>",
     "route_vertices": "route_id bigint, piece int, seq int, x double, y double, z double, m double",
     "vertex_edits": """

@@ -1,7 +1,11 @@
 """The evaluation reports, with distances found by integrating along the ellipsoid."""
 
+import csv
+import io
 import json
 import math
+import re
+from fractions import Fraction
 from functools import cache
 
 import numpy as np
@@ -158,3 +162,28 @@ def rating_error_model(data_dir):
             slope, intercept = np.polyfit(x, y, 1)
             fit = {"intercept": intercept, "slope": slope, "rmse": np.sqrt(np.mean((intercept + slope * x - y) ** 2))}
         yield rows[0].only("container state", n_points=len(rows), **fit)
+
+
+def _number(text, bits):
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text.strip()) or math.isinf(float(text)):
+        return None
+    if not bits:
+        return float(text)
+    value = Fraction(text)
+    return int(value) if value.is_integer() and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+
+def run_output_load(data_dir):
+    widths = {"loc_id": 64, "true_lat": 0, "true_lon": 0, "lat": 0, "lon": 0, "rating": 32}
+    for file in table(data_dir, "run_files"):
+        text = file.content.decode("utf-8-sig") if file.file_name.lower().endswith(".csv") else ""
+        records = list(filter(None, csv.reader(io.StringIO(text, newline=""))))
+        pieces = file.file_name.split("/")[-1][:-4].split("-")
+        for number, fields in enumerate(records[1:], start=1):
+            texts = dict(zip(records[0], fields)) if len(fields) == len(records[0]) else {}
+            row = Row({name: _number(texts.get(name, ""), bits) for name, bits in widths.items()})
+            usable = is_possible(row.true_lat, row.true_lon) and is_possible(row.lat, row.lon)
+            usable &= row.loc_id is not None
+            status = "usable" if usable else "skipped" if texts else "malformed"
+            named = file.only("file_name", record_no=number, container=pieces[0], state=pieces[-1])
+            yield Row(named | row, status=status)

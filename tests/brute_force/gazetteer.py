@@ -8,6 +8,7 @@ from datetime import date
 from decimal import Decimal
 from functools import cache
 from itertools import combinations
+from typing import NamedTuple
 
 from tests.brute_force import words
 from tests.brute_force.tables import Row, distinct, group, least_per, table
@@ -50,8 +51,34 @@ def convert(edges, names, ranges):
     return Row(zips=zips, features=features, packed=packed, lines=lines, ranges=converted)
 
 
+class FirstCounties(NamedTuple):
+    """Stands for a data folder whose gazetteer holds only its first counties, added one by one."""
+
+    data_dir: str
+    count: int
+
+    def __str__(self):
+        return self.data_dir
+
+
+def _merged(counties):
+    features, packed, lines = {}, {}, {}
+    for built in reversed(counties):
+        features |= {key: sorted({*tlids, *features.get(key, ())}) for key, tlids in built.features.items()}
+        packed, lines = packed | built.packed, lines | built.lines
+    return Row(features=features, packed=packed, lines=lines, ranges=[r for built in counties for r in built.ranges])
+
+
+@cache
+def staged_counties(data_dir):
+    staged = staged_tables(data_dir).values()
+    return county_by_county(*staged, {row.county for rows in staged for row in rows})
+
+
 @cache
 def whole(data_dir):
+    if isinstance(data_dir, FirstCounties):
+        return _merged(list(staged_counties(data_dir.data_dir).values())[: data_dir.count])
     return convert(*(table(data_dir, f"street_{name}") for name in ("edges", "names", "ranges")))
 
 
@@ -122,9 +149,8 @@ def staged_tables(data_dir):
 
 
 def gazetteer_increment(data_dir):
-    staged = staged_tables(data_dir).values()
     stored, last_fid = set(), 0
-    for county, built in county_by_county(*staged, {row.county for rows in staged for row in rows}).items():
+    for county, built in staged_counties(data_dir).items():
         added = len(built.features)
         yield Row(
             county=county,
@@ -189,7 +215,7 @@ def range_audit(data_dir):
         )
 
 
-def _dbase(content):
+def read_dbase(content):
     """The fields and records of an attribute file, or None if it is cut off."""
     if len(content) < 32:
         return None
@@ -230,7 +256,7 @@ def delivered(data_dir, layer):
                 continue
             archive = zipfile.ZipFile(io.BytesIO(files[f"{stem}.zip"]))
             members = {name: archive.read(name) for name in archive.namelist()}
-        if attributes := _dbase(members.get(f"{stem}.dbf", b"")):
+        if attributes := read_dbase(members.get(f"{stem}.dbf", b"")):
             records = [Row(record, county=county) for record in attributes[1]]
             if layer != "edges":
                 counties[county] = [record for record in records if not record.deleted]
@@ -266,7 +292,7 @@ def county_import(data_dir):
 
 def attribute_schemas(data_dir):
     for file in table(data_dir, "landing_files"):
-        fields, _ = file.file_name.endswith(".dbf") and _dbase(file.content) or ([], [])
+        fields, _ = file.file_name.endswith(".dbf") and read_dbase(file.content) or ([], [])
         names = []
         for number, (raw, kind, width, decimals) in enumerate(fields):
             name = re.sub("^(?=_|(gid|tableoid|cmax|xmax|cmin|primary|oid|ctid)$)", "__", raw.lower().decode("latin-1"))
@@ -291,16 +317,16 @@ def _date(text):
 
 
 def attribute_table_load(data_dir):
-    files = [file for file in table(data_dir, "landing_files") if not file.file_name.startswith("tl_")]
+    files = [file for file in table(data_dir, "landing_files") if file.file_name.lower().endswith(".dbf")]
     schemas = group(attribute_schemas(data_dir), "file_name")
     columns = {field.column_name for file in files for field in schemas.get(file.file_name, [])}
     readers = {"string": str, "double": float, "decimal": Decimal, "date": _date}
     readers["boolean"] = {"T": True, "Y": True, "F": False, "N": False}.get
     for file in files:
-        for record in _dbase(file.content)[1] if file.file_name in schemas else []:
+        for record in read_dbase(file.content)[1] if file.file_name in schemas else []:
             values = {
                 field.column_name: text and readers.get(field.column_type.partition("(")[0], int)(text)
                 for field, text in zip(schemas[file.file_name], record.texts)
             }
             if not record.deleted:
-                yield Row(dict.fromkeys(columns) | values, stem=file.file_name[:-4], record_no=record.record_no)
+                yield Row(dict.fromkeys(columns) | values, set_path=file.file_name[:-4], record_no=record.record_no)

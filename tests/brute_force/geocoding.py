@@ -4,7 +4,8 @@ import re
 from functools import cache
 
 from tests.brute_force import matching, parsing
-from tests.brute_force.tables import Row, nulls_first
+from tests.brute_force.gazetteer import FirstCounties, staged_counties
+from tests.brute_force.tables import Row, group, nulls_first, table
 
 RESULT = "street street1 street2 zip city state fips_county prenum number lat lon precision score"
 NO_RESULT = Row().only(RESULT)
@@ -54,3 +55,15 @@ def geojson_export(data_dir):
         first = (rows or [NO_RESULT])[0]
         radius = first.precision and (50 if first.precision == "range" else 200)
         yield asked.only("address", n_features=len(rows), first_lon=first.lon, first_lat=first.lat, radius=radius)
+
+
+def gazetteer_update_regeocode(data_dir):
+    n_counties = len(staged_counties(data_dir))
+    for address, rows in group(table(data_dir, "addresses"), "address").items():
+        if address is not None:
+            old, new = (first_result(FirstCounties(data_dir, n), address) for n in (n_counties // 2, n_counties))
+            was, now = (None not in (spot := found.values_of("lat lon")) and spot for found in (old, new))
+            change = ("same" if was == now else "moved" if now else "lost") if was else "gained" if now else "unlocated"
+            before = {f"old_{name}": old[name] for name in ("lat", "lon", "score", "precision")}
+            after = new.only("street city state zip lat lon score precision")
+            yield Row(before | after, address=address, n_rows=len(rows), change=change)

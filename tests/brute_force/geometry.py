@@ -210,22 +210,23 @@ def ring_validation(data_dir):
             yield ring.only("shape_id ring_no problem clockwise", n_points=len(ring.points))
 
 
+def assemble(shape):
+    """The valid rings of a shape with their roles."""
+    valid, shells = [ring for ring in _checked_rings(shape) if not ring.problem], []
+    for ring in sorted(valid, key=lambda ring: not ring.clockwise):
+        born = ring.clockwise or len(valid) == 1
+        around = (s for s in shells if any(ring_contains(s.points, point) for point in ring.points[:2]))
+        if not born and (owner := next(around, None)):
+            ring.update(polygon_no=owner.polygon_no, role="hole", orphan=False)
+        else:
+            shells.append(ring)
+            ring.update(polygon_no=len(shells), role="shell", orphan=not born)
+    return valid
+
+
 @cache
 def assembled(data_dir):
-    """The valid rings of each shape with their roles."""
-    shapes = {}
-    for shape in table(data_dir, "area_shapes"):
-        valid = shapes[shape.shape_id] = [ring for ring in _checked_rings(shape) if not ring.problem]
-        shells = []
-        for ring in sorted(valid, key=lambda ring: not ring.clockwise):
-            born = ring.clockwise or len(valid) == 1
-            around = [s for s in shells if any(ring_contains(s.points, point) for point in ring.points[:2])]
-            if around and not born:
-                ring.update(polygon_no=around[0].polygon_no, role="hole", orphan=False)
-            else:
-                shells.append(ring)
-                ring.update(polygon_no=len(shells), role="shell", orphan=not born)
-    return shapes
+    return {shape.shape_id: assemble(shape) for shape in table(data_dir, "area_shapes")}
 
 
 def rings(data_dir):

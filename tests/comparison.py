@@ -35,9 +35,7 @@ def assert_same_rows(actual, expected):
     """Compare a DataFrame or list of dicts with the expected rows, on the columns that those have."""
     expected = list(expected)
     actual = actual if isinstance(actual, list) else actual.toArrow().to_pylist()
-    if not expected:
-        assert actual == []
-        return
+    assert expected, "an empty expectation proves nothing"
     columns = list(expected[0])
     got, wanted = (
         sorted(([_plain(row[c]) for c in columns] for row in rows), key=_order) for rows in (actual, expected)

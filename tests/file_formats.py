@@ -8,7 +8,7 @@ import zipfile
 def dbase(fields, records, deleted=(), encoding="latin-1"):
     """An attribute file. Fields are (name, type, width, decimals); ``deleted`` lists positions from 0."""
     sizes = (len(records), 33 + 32 * len(fields), 1 + sum(field[2] for field in fields))
-    content = struct.pack("<B3xIHH20x", 3, *sizes)
+    content = bytearray(struct.pack("<B3xIHH20x", 3, *sizes))
     for name, kind, width, decimals in fields:
         content += struct.pack("<11sc4xBB14x", name.encode(encoding), kind.encode(), width, decimals)
     content += b"\r"
@@ -19,26 +19,41 @@ def dbase(fields, records, deleted=(), encoding="latin-1"):
                 content += b"*" * width if value is None else str(value).encode().rjust(width)
             else:
                 content += (value or "").encode(encoding).ljust(width)
-    return content + b"\x1a"
+    return bytes(content + b"\x1a")
 
 
 def shape_record(parts, shape_type=3):
-    """The body of a polyline or polygon record; a null shape if there are no parts."""
+    """The body of a record; a null shape if there are no parts. Ordinates after x and y are written as they come."""
     if not parts:
         return struct.pack("<i", 0)
     points = [point for part in parts for point in part]
+    if shape_type % 10 == 1:
+        return struct.pack(f"<i{len(points[0])}d", shape_type, *points[0])
     starts = [sum(map(len, parts[:number])) for number in range(len(parts))]
-    head = struct.pack(f"<i32xii{len(parts)}i", shape_type, len(parts), len(points), *starts)
-    return head + b"".join(struct.pack("<dd", *point) for point in points)
+    counts = [len(points)] if shape_type % 10 == 8 else [len(parts), len(points), *starts]
+    flat = b"".join(struct.pack("<dd", *point[:2]) for point in points)
+    further = b"".join(struct.pack(f"<16x{len(points)}d", *values) for values in list(zip(*points))[2:])
+    return struct.pack(f"<i32x{len(counts)}i", shape_type, *counts) + flat + further
 
 
 def shapefile(bodies):
-    """The .shp and .shx content for record bodies."""
-    shapes = index = struct.pack(">i96x", 9994)
+    """The .shp and .shx content for record bodies, whose highest type is the file's."""
+    shapes = index = b""
     for number, body in enumerate(bodies, start=1):
-        index += struct.pack(">ii", len(shapes) // 2, len(body) // 2)
+        index += struct.pack(">ii", 50 + len(shapes) // 2, len(body) // 2)
         shapes += struct.pack(">ii", number, len(body) // 2) + body
-    return shapes, index
+    shape_type = struct.pack("<ii64x", 1000, max((body[0] for body in bodies), default=3))
+    return [struct.pack(">i20xi", 9994, 50 + len(rest) // 2) + shape_type + rest for rest in (shapes, index)]
+
+
+def shape_set(stem, bodies, attributes):
+    """The three files of a set by name."""
+    return dict(zip((f"{stem}.shp", f"{stem}.shx", f"{stem}.dbf"), (*shapefile(bodies), attributes)))
+
+
+def file_rows(spark, files):
+    """Named contents as the table that the loaders take."""
+    return spark.createDataFrame(list(files.items()), "file_name string, content binary")
 
 
 def archive(members):

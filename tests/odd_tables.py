@@ -40,7 +40,7 @@ COLUMNS = {
     "known_locations": "location_id location_source_value latitude longitude state_abbr prenum house_number sufnum "
     "street city region_name postal_code plus4",
     "run_outputs": "loc_id file_name true_lat true_lon lat lon rating",
-    "landing_files": "file_name modified_at content",
+    **dict.fromkeys(("landing_files", "layer_files", "run_files"), "file_name modified_at content"),
     "area_shapes": "shape_id kind name county rings",
     "route_vertices": "route_id piece seq x y z m",
     "vertex_edits": "edit_id route_id piece op vertex_no x y z m edited_at",
@@ -112,6 +112,8 @@ def write(folder, seed=7):
         "area_shapes": _area_shapes(rng),
         "route_vertices": _route_vertices(rng),
         "vertex_edits": _vertex_edits(rng),
+        "layer_files": _layer_files(rng),
+        "run_files": _run_files(rng),
     }
     for name, rows in tables.items():
         write_table(folder, name, rng.sample(rows, len(rows)))
@@ -328,6 +330,9 @@ def _landing_files(edges, names, ranges):
 {"container": "atlas"}, {"container": "atlas"}
 {'container': 'atlas'}
 [{"container": "atlas"}]
+{"container": "b1", "run_time": 1}]}
+{"container": "b2"}], "z": [1
+{"container": "b3"}, {}]
 null
 {"container": "beacon", "run_time": null}
 {"container": "beacon", "run_ti"""
@@ -357,6 +362,46 @@ def _area_shapes(rng):
     return [dict(shape_id=n, kind=rng.choice(kinds), rings=rings) for n, rings in enumerate(_with_copies(rng, shapes))]
 
 
+def _layer_files(rng):
+    files = {"read me.txt": b"", "empty.zip": b"", "notes.zip": file_formats.archive({"dbf": b""})}
+    for shape_type in (kind + tens for kind in (1, 3, 5, 8) for tens in (0, 10, 20)):
+        bodies = []
+        for _ in range(8):
+            parts = [ring for radius in (0.25, 1.5, 0.5) if (ring := _ring(rng, rng.randrange(2), 0, radius))]
+            if shape_type % 10 == 3:
+                parts = [part[:1] * rng.randint(1, 3) + part[1 : rng.randint(1, 4)] for part in parts]
+            further = rng.choice([1, 2]) if shape_type // 10 == 1 else shape_type // 20
+            parts = [[(*point, *rng.choices([1.5, 1.5, 7.0], k=further)) for point in part] for part in parts]
+            bodies.append(file_formats.shape_record(rng.choice([parts] * 7 + [[]]), shape_type))
+        fields = rng.sample([("Feat_Id", "N", 14, 0), ("NAME", "C", 9, 0), ("GRADE", "N", 8, 2)], rng.choice([2, 3]))
+        records = [[rng.choice([None, "007", "12"]) for _ in fields] for _ in bodies]
+        members = file_formats.shape_set("lakes.v2", bodies, file_formats.dbase(fields, records, deleted=[1]))
+        members["lakes.v2.DBF"], folder = members.pop("lakes.v2.dbf"), f"drop {shape_type}"
+        cut, missing = rng.choices(sorted(members), k=2)
+        flawed = {f"cut/{name}": content[: -9 if name == cut else None] for name, content in members.items()}
+        flawed |= {f"few/{name}": content for name, content in members.items() if name != missing}
+        files |= {f"{folder}/{name}": content for name, content in rng.choice([members, flawed]).items()}
+        files[f"{folder}/all.ZIP"] = file_formats.archive(members | flawed)[: rng.choice([None, None, None, 300])]
+    files |= file_formats.shape_set("no records", [], file_formats.dbase(fields, []))
+    return [dict(file_name=name, modified_at=_START, content=content) for name, content in files.items()]
+
+
+def _run_files(rng):
+    odd = ["", "NA", "NaN", "inf", '"41,5"', "12.0", "12.5", "2.6e+01", " 7 ", '"8"', "1e999", "1e-400", "-0.0e5", "5d"]
+    odd += [".5", "5.", "+3", "95", "3000000000", "9007199254740993", "9223372036854775808", "0x10", "1_0"]
+    notes = ["", '"a, ""b"""', '"two\nlines"', '"cr\r\n\r\nlf"', "back\\", '"back\\"', "確認"]
+    files = {"empty.csv": "", "mark.csv": "\ufeff", "only-header.csv": "loc_id,lat\n", "old.csv.bak": "loc_id\n1\n"}
+    for name in ("solo.csv", "run-1/b-x-OR.CSV", "run-1/atlas-1.2-AV.csv", "run-2/atlas-1.2-AV.csv", "run 3/c-AV.csv"):
+        columns = rng.sample("loc_id true_lat true_lon lat lon rating note LAT".split(), rng.choice([7, 8, 8]))
+        lines = [",".join(rng.choice([column, f'"{column}"']) for column in columns)]
+        for _ in range(60):
+            values = [rng.choice(notes if column == "note" else odd + ["40"] * 60) for column in columns]
+            lines.append(rng.choice([",".join(values)] * 9 + [",".join(values[1:]), ",".join(values) + ",", "", " "]))
+        text = rng.choice(["\n", "\r\n"]).join(lines + lines[:3])
+        files[name] = rng.choice(["", "\ufeff"]) + text + rng.choice(["", "\n"])
+    return [dict(file_name=name, modified_at=_START, content=text.encode()) for name, text in files.items()]
+
+
 def _route_vertices(rng):
     routes = []
     for _ in range(30):

@@ -10,7 +10,7 @@ from curbline.batch import files, households, status
 from curbline.batch.cache import ResultCache
 from curbline.geocoding.results import PRECISIONS
 from curbline.plans import batch as queries
-from curbline.sources.csv_files import read_typed_csv, write_csv
+from curbline.sources.csv_files import read_address_csv, read_typed_csv, write_csv
 from curbline.sources.tables import read_table
 from tests import odd_tables
 from tests.brute_force import batch as expected
@@ -84,6 +84,17 @@ def test_a_stopped_chunk_run_resumes_with_another_chunk_size(
     assert_same_rows(read_typed_csv(spark, output, types), expected.chunked_geocode_status(odd_dir))
 
 
+def test_rows_keep_their_numbers_however_a_file_is_split(spark, tmp_path):
+    for name, numbers in (("a.csv", range(1, 1501)), ("a.csv 2", range(1501, 2001))):
+        (tmp_path / name).write_text("n,address\n" + "".join(f"{n},{n} Mill St\n" for n in numbers))
+    session = spark.newSession()
+    for split_bytes, skip in ((3000, 0), (7000, 650)):
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        chunks = dict(status.cut_into_chunks(read_address_csv(session, str(tmp_path), single_line=True), skip, 900))
+        assert [n for numbers in chunks for n in numbers] == list(range(skip + 1, 2001))
+        assert all(sorted(int(row.n) for row in rows.collect()) == list(numbers) for numbers, rows in chunks.items())
+
+
 def test_a_malformed_row_gets_a_status(geocoder, tmp_path):
     (tmp_path / "in.csv").write_text(f'the.id,address\n1,"{HOME}"\n2,"{HOME}",surplus\n3, \n4,nowhere\n')
     output = status.geocode_in_chunks(f"{tmp_path}/in.csv", tmp_path, geocoder)

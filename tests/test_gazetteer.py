@@ -5,6 +5,8 @@ import pytest
 from curbline.gazetteer import building, loading, maintenance, states
 from curbline.gazetteer.model import StoredGazetteer
 from curbline.gazetteer.staging import StagedStreets
+from curbline.geocoding.geocoder import Geocoder
+from curbline.plans.inputs import load_lexicon
 from curbline.sources.store import TableStore
 from curbline.sources.tables import read_table
 from tests.brute_force import gazetteer as expected
@@ -76,6 +78,26 @@ def test_rebuilding_place_keys_touches_nothing_else(spark, places, tmp_path):
     assert set(maintenance.rebuild_place_keys(spark, tmp_path).collect()) == set(once.collect())
 
 
+def test_maintenance_changes_no_result_even_where_the_two_city_keys_differ(spark, odd_dir, staged, places, tmp_path):
+    places = places.replace("Oakby", "Korexstead", ["city"])
+    rows = spark.createDataFrame([("150 Larch Ave, Korexstead",), ("Korexstead",)], "address string")
+
+    def state():
+        gazetteer = StoredGazetteer(spark, tmp_path)
+        results = Geocoder(gazetteer, load_lexicon(spark, odd_dir)).geocode(rows, canonical=True)
+        return gazetteer.place.where("city = 'Korexstead'").first().city_phone, set(results.collect())
+
+    building.build_gazetteer(staged, places, tmp_path)
+    key, results = state()
+    maintenance.rebuild_place_keys(spark, tmp_path)
+    maintenance.recluster(spark, tmp_path)
+    maintenance.rebuild_lookups(spark, tmp_path)
+    new_key, new_results = state()
+    assert new_key != key and new_results == results and {row.precision for row in results} == {"range", "city"}
+    statistics = spark.sql("DESCRIBE EXTENDED gazetteer_place").where("col_name = 'Statistics'").first()
+    assert f"{places.count()} rows" in statistics.data_type
+
+
 def test_a_reload_replaces_only_the_named_states(spark, staged, places, tmp_path):
     def counts(store):
         return {(row.table_name, row.state): row.n_rows for row in states.count_by_state(store).collect()}

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from curbline.operators import scratch
 from curbline.operators.lookups import as_lookup
+from curbline.operators.sizing import stored_bytes
 from curbline.plans.catalog import named_queries
+from curbline.plans.inputs import stored_geocoder
 from curbline.sources.tables import read_table
 
 
@@ -43,3 +46,27 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, odd_dir, capsys,
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     probe = session.range(1).selectExpr("string(id) AS zip")
     assert join in plan_of(probe.join(as_lookup(read_table(session, odd_dir, "places")), "zip"), capsys)
+
+
+def test_a_small_delivery_shuffles_no_table_of_the_gazetteer(spark, sample_dir, monkeypatch):
+    session, plans, stored = spark.newSession(), [], scratch._stored
+    geocoder = stored_geocoder(session, sample_dir)
+    lookups = ["place_lookup", "street_lookup", "range_lookup", "side_lookup", "corner_lookup"]
+    smallest = min(stored_bytes(getattr(geocoder.gazetteer, name)) for name in lookups)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", smallest - 1)
+
+    def recording(frame, path):
+        plans.append((frame.inputFiles(), frame._jdf.queryExecution().executedPlan().toString()))
+        return stored(frame, path)
+
+    monkeypatch.setattr(scratch, "_stored", recording)
+    with_zip = read_table(session, sample_dir, "addresses").where("address RLIKE '[0-9]{5}$'")
+    delivery = with_zip.orderBy("row_id").limit(11)
+    assert scratch.materialize(geocoder.geocode(delivery), "results").count() > 0
+    read = set()
+    for files, plan in plans:
+        if tables := {found[1] for file in files if (found := re.search(r"/gazetteer-\w+/(\w+)/", file))}:
+            read |= tables
+            is_narrowed = "LeftSemi, BuildRight" in plan and "Exchange hashpartitioning" not in plan
+            assert is_narrowed or tables == {"long_streets"}
+    assert read >= set(lookups)

@@ -2,19 +2,24 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
 import pytest
+from pyspark.sql.types import StructType
 
 from curbline.plans.catalog import equivalent_sql, named_queries
 from curbline.sources.tables import SCHEMAS
 from tests.comparison import assert_same_rows
 
 QUERIES = named_queries()
+MODELS = {import_module(query.__module__.replace("curbline.plans", "tests.brute_force")) for query in QUERIES.values()}
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 # Their results are bounded rather than fixed; other modules test those bounds.
 OPEN_ENDED = {"approx_distinct_addresses", "approx_error_quantiles", "frequent_addresses", "penalty_rated_geocode"}
+TYPED_BY_INPUT = {"attribute_table_load"}
 
 
 class Run(NamedTuple):
@@ -28,7 +33,8 @@ class Run(NamedTuple):
         return f"{self.name}-{self.tables}" + ("" if self.broadcasts else "-no_broadcasts")
 
 
-ON_SAMPLE_TABLES = "county_import geocode_dispatch address_duplicate_clusters nearest_street shape_neighbours".split()
+ON_SAMPLE_TABLES = """county_import geocode_dispatch address_duplicate_clusters nearest_street shape_neighbours
+    attribute_table_load layer_folder_load polygon_shapefile_load route_shapefile_import run_output_load""".split()
 WITHOUT_BROADCASTS = "geocoded_area_counts nearest_street duplicate_geometries".split()
 
 BRUTE_FORCE_RUNS = [
@@ -47,7 +53,10 @@ def rows_of(spark, request):
         session = spark.newSession()
         if not run.broadcasts:
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-        return QUERIES[run.name](session, data_dir).toArrow().to_pylist()
+        result = QUERIES[run.name](session, data_dir)
+        if run.name not in TYPED_BY_INPUT:
+            assert result.schema.simpleString() == StructType.fromDDL(COLUMNS[run.name]).simpleString()
+        return result.toArrow().to_pylist()
 
     selected = dict.fromkeys(
         test.callspec.params["run"] for test in request.session.items if test.module is request.module
@@ -60,8 +69,7 @@ def rows_of(spark, request):
 
 @pytest.mark.parametrize("run", BRUTE_FORCE_RUNS, ids=str)
 def test_equals_brute_force(rows_of, request, run):
-    subject = QUERIES[run.name].__module__.rpartition(".")[2]
-    brute_force = getattr(import_module(f"tests.brute_force.{subject}"), run.name)
+    (brute_force,) = {getattr(model, run.name) for model in MODELS if hasattr(model, run.name)}
     assert_same_rows(rows_of(run), brute_force(request.getfixturevalue(run.tables)))
 
 

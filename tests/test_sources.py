@@ -1,12 +1,9 @@
 """Stores, CSV files and delivered county files."""
 
-import struct
-
 import pytest
 
-from curbline.sources.county_files import Delivery
+from curbline.sources.county_files import PROBLEM_TABLE, Delivery
 from curbline.sources.csv_files import read_address_csv, read_csv, read_typed_csv, write_csv
-from curbline.sources.file_sets import decode_sets, typed_table
 from curbline.sources.store import TableStore
 from curbline.sources.tables import read_checked_table, read_table
 from tests import file_formats
@@ -52,6 +49,7 @@ def test_a_table_without_its_declared_schema_is_refused(spark, tmp_path):
 
 def test_csv_keeps_every_value(spark, tmp_path):
     values = [None, "", " 007 ", 'a "b", c', "back\\slash\\", "x\ny", "x\r\ny", "x\r", "#first", '""', "確認", "\0"]
+    values.append("\uffff")
     rows = list(enumerate(values))
     write_csv(spark.createDataFrame(rows, "n int, value string").select("value", "n"), f"{tmp_path}/out")
     assert sorted(read_csv(spark, f"{tmp_path}/out", "value string, n int").select("n", "value").collect()) == rows
@@ -69,7 +67,7 @@ def test_typed_csv_finds_columns_by_name(spark, tmp_path):
     assert rows.collect() == [(1.5, "a b+c.csv"), (None, "a b+c.csv")]
 
 
-def test_missing_and_unreadable_sets_are_reported(spark, odd_dir, caplog):
+def test_missing_and_unreadable_sets_are_reported(spark, odd_dir, tmp_path, caplog):
     delivery = Delivery(read_table(spark, odd_dir, "landing_files"), counties=["02001", "77001", "99999"])
     assert {(row.county, row.layer, row.problem.partition(":")[0]) for row in delivery.problems().collect()} == {
         ("02001", "addr", "missing"),
@@ -77,7 +75,7 @@ def test_missing_and_unreadable_sets_are_reported(spark, odd_dir, caplog):
         ("77001", "edges", "unreadable"),
         *(("99999", layer, "missing") for layer in ("edges", "featnames", "addr")),
     }
-    delivery.report_problems()
+    delivery.report_problems(TableStore(spark, tmp_path))
     assert "county 02001, layer addr: missing" in caplog.text
 
 
@@ -89,22 +87,35 @@ def test_character_set_and_undeclared_attributes(spark):
     assert rows.collect() == [(None, "Peña", None, {"extra": "007"})]
 
 
-def test_any_shapefile_becomes_a_typed_table(spark):
-    shell, hole = [(0, 0), (0, 4), (4, 0), (0, 0)], [(1, 1), (2, 1), (1, 2), (1, 1)]
-    bodies = {
-        "lakes": [file_formats.shape_record([shell, hole], shape_type=5), file_formats.shape_record([])],
-        "wells": [struct.pack("<i2d", 1, 5, 6), struct.pack("<i32xi4d", 8, 2, 1, 2, 3, 4)],
+def test_a_county_delivered_twice_or_with_a_split_edge_is_reported(spark):
+    attributes, line = file_formats.dbase([("TLID", "N", 5, 0)], [(1,)]), [(0, 0), (1, 1)]
+    files = {}
+    for stem, parts in (("a/tl_2020_1_edges", [line]), ("b/tl_2020_1_edges", [line]), ("tl_2020_2_edges", [line] * 2)):
+        files |= file_formats.shape_set(stem, [file_formats.shape_record(parts)], attributes)
+    delivery = Delivery(file_formats.file_rows(spark, files), ["edges"])
+    assert delivery.rows("edges").select("county", "the_geom").collect() == [("1", line)]
+    assert dict(delivery.problems().select("set_path", "problem").collect()) == {
+        "b/tl_2020_1_edges": "delivered twice",
+        "tl_2020_2_edges": "unreadable: an edge has several lines",
     }
-    files = []
-    for (stem, shapes), kind in zip(bodies.items(), "NC"):
-        shp, shx = file_formats.shapefile(shapes)
-        dbf = file_formats.dbase([("CODE", kind, 3, 0), ("STEM", "N", 3, 0)], [("07", 1), (None, 2)], deleted=[0])
-        files.append((f"{stem}.zip", file_formats.archive({"a.SHP": shp, "a.shx": shx, "a.dbf": dbf, "a.prj": b""})))
-    table = typed_table(decode_sets(spark.createDataFrame(files, "file_name string, content binary")))
-    assert table.columns == ["stem", "record_no", "parts", "code", "__stem"]
-    assert sorted(table.collect()) == [
-        ("lakes", 1, [shell, hole], "07", 1),
-        ("lakes", 2, [], None, 2),
-        ("wells", 1, [[(5, 6)]], "07", 1),
-        ("wells", 2, [[(1, 2)], [(3, 4)]], None, 2),
-    ]
+
+
+def test_every_unreadable_county_set_is_stored(spark, tmp_path, caplog):
+    files, store = {f"tl_2020_{number}_addr.zip": b"PK" for number in range(150)}, TableStore(spark, tmp_path)
+    Delivery(file_formats.file_rows(spark, files), ["addr"]).report_problems(store)
+    assert store.read(PROBLEM_TABLE).count() == 150 and "150 file sets were not loaded" in caplog.text
+
+
+def test_a_file_declared_single_line_is_split_and_must_keep_its_word(spark, tmp_path):
+    session, path = spark.newSession(), tmp_path / "in.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    values = ['"1 ""Mill"" St, 5"""', '6" pipe', '""', ""] * 500
+    text = "id,address\r\n" + "".join(f"{number},{value}\r\n" for number, value in enumerate(values))
+    path.write_text(text, newline="")
+    whole, split = (read_address_csv(session, str(path), single_line) for single_line in (False, True))
+    assert whole.collect() == split.collect() and split.selectExpr("spark_partition_id()").distinct().count() > 4
+
+    path.write_text(text + '9,"two\nlines"\r\n', newline="")
+    assert read_address_csv(session, str(path)).tail(1) == [("9", "two\nlines")]
+    with pytest.raises(ValueError, match="one record per line"):
+        read_address_csv(session, str(path), single_line=True)
