@@ -29,7 +29,7 @@ from curbline.sources.filesystem import Folder
 
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint"
 _SLICE_BYTES = 2**22
-_STORED_BYTES_PER_TASK = 2**26
+_STORED_BYTES_PER_TASK = 2**27
 
 
 def write_token_files(
@@ -52,7 +52,7 @@ def write_token_files(
     if Folder(spark, path).names():
         raise FileExistsError(f"{path} is not empty")
     encoder = TextEncoder(tokenizer_path, by_word)
-    tasks = max(spark.sparkContext.defaultParallelism * 2, stored_bytes(docs) // _STORED_BYTES_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, stored_bytes(docs) // _STORED_BYTES_PER_TASK)
     texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").repartitionByRange(tasks, "doc_id")
     ordered = with_columns(texts.sortWithinPartitions("doc_id", "text"), text="make_valid_utf8(text)")
     written = ordered.mapInArrow(partial(_write_files, path, encoder, end_id, file_tokens, widths), _MANIFEST)

@@ -1,7 +1,7 @@
 """Token ids of whole texts from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from itertools import chain
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +9,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from curbline.llm.batches import joined_lists, slices, value_sizes
+from curbline.llm.batches import byte_strings, joined_lists, slices, text_bytes, value_sizes
 
 _IDS = pa.list_(pa.uint32())
 _BYTES_PER_CALL = 2**16
 _MOST_REMEMBERED_BYTES = 2**25
 
+# A plain word is Latin-1 letters and then any of these marks.
+_MARKS = ".,;:!?)*%&#$"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
@@ -25,20 +29,19 @@ class TextEncoder:
     """Encodes texts without special tokens, padding or truncation.
 
     A tokenizer that drops white space encodes each word by itself. With ``by_word``, a word is therefore
-    passed to it only once, and its ids are remembered in a bounded table.
+    passed to it only once, and its ids are remembered in a bounded table. If it also ignores case and sets
+    punctuation apart, 'Mill', 'mill' and 'mill,' share one entry.
     """
 
     def __init__(self, path: str, by_word: bool):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        if by_word and not self._reads_as(" It's  two,\n3 words ", ["It's", "two,", "3", "words"]):
+            raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
         self._by_word = by_word
-        self._forget()
-        if by_word:
-            probe = " It's  two,\n3 words "
-            whole, *words = self._encode_texts([probe, *probe.split()]).to_pylist()
-            if whole != list(chain(*words)):
-                raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
+        self._by_stem = all(self._reads_as(f"CAFé{mark * 2}", ["café", mark * 2]) for mark in _MARKS)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
@@ -47,11 +50,26 @@ class TextEncoder:
             return self._in_calls(texts, self._encode_texts)
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
-        return joined_lists(self._recall(words.dictionary).take(words.indices), split.offsets)
+        ids = self._recall_stems(words.dictionary) if self._by_stem else self._recall(words.dictionary)
+        return joined_lists(ids.take(words.indices), split.offsets)
+
+    def _reads_as(self, text: str, parts: list[str]) -> bool:
+        return self._encode_texts([text]).values.equals(self._encode_texts(parts).values)
+
+    def _recall_stems(self, words: pa.Array) -> pa.ListArray:
+        """Recall each plain word as its lower-case stem and its closing marks, and any other as it is."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        data, offsets = text_bytes(pc.if_else(is_plain, pc.ascii_lower(words), words))
+        cuts = np.repeat(offsets, 2)[:-1]
+        cuts[1::2] += pc.binary_length(pc.if_else(is_plain, pc.ascii_rtrim(words, _MARKS), words)).to_numpy()
+        parts = byte_strings(data, cuts).dictionary_encode()
+        ids = self._recall(parts.dictionary.cast(pa.string())).take(parts.indices)
+        return joined_lists(ids, 2 * np.arange(len(offsets)))
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
-            self._forget()
+            # The words that came first are mostly the frequent ones.
+            self._words, self._ids = self._words[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
         # Hashing the few asked words and scanning the many remembered ones is cheaper than the reverse.
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
@@ -62,12 +80,10 @@ class TextEncoder:
         self._ids = pa.concat_arrays([self._ids, self._in_calls(new, self._encode_words)])
         return self._ids.take(places)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-
     @staticmethod
-    def _in_calls(texts: pa.Array, encode) -> pa.ListArray:
-        encoded = [encode(texts[part].to_pylist()) for part in slices(value_sizes(texts), _BYTES_PER_CALL)]
+    def _in_calls(texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
+        strings = texts.to_numpy(zero_copy_only=False).tolist()
+        encoded = [encode(strings[part]) for part in slices(value_sizes(texts), _BYTES_PER_CALL)]
         return pa.chunked_array(encoded, _IDS).combine_chunks()
 
     def _encode_texts(self, texts: list[str]) -> pa.ListArray:

@@ -16,10 +16,12 @@ from curbline.llm.tokenizing import TextEncoder, tokenizer_file
 from tests.llm.corpora import documents, odd_rows, prose, sample_documents, tuples
 
 _BYTE_TOKENIZER = "byte_bpe_50k.json"
+_AWKWARD = [*"aAÉ×Σİ1'.$ \n\x0b\x1c\xa0́", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def _ids(name, texts):
-    encoded = Tokenizer.from_file(tokenizer_file(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encoded = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*encoding.ids, 2], "<u4") for encoding in encoded]
 
 
@@ -44,12 +46,19 @@ def test_a_value_beyond_the_last_level_is_refused():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*"aΣİ1'. \n\x0b\x1c\xa0́", "'s", "<|endoftext|>"])).map("".join) | st.text()))
+@given(st.lists(st.lists(st.sampled_from(_AWKWARD)).map("".join) | st.text()))
 def test_word_by_word_equals_whole_texts(encoders, texts):
     by_word, whole = (encoder.encode(pa.array(texts, pa.string())).to_pylist() for encoder in encoders)
     assert by_word == whole
 
 
+def test_forgetting_words_changes_no_id(encoders, monkeypatch):
+    monkeypatch.setattr("curbline.llm.tokenizing._MOST_REMEMBERED_BYTES", 500)
+    for seed in range(9):
+        by_word, whole = (encoder.encode(pa.array([prose(seed, 200, "bb").title()])) for encoder in encoders)
+        assert by_word.equals(whole)
+
+
 def test_a_tokenizer_that_encodes_blanks_is_not_applied_by_word():
     with pytest.raises(ValueError, match="white space"):
         TextEncoder(tokenizer_file(_BYTE_TOKENIZER), by_word=True)
