@@ -1,7 +1,7 @@
 """An Aho-Corasick automaton over byte strings, stepped for many texts at once."""
 
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -47,3 +47,10 @@ class PieceAutomaton:
     def step(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
         """The state that each of ``states`` reaches by its byte."""
         return self._blocks.take(16 * self._rows.take(16 * states + (data >> 4)) + (data & 15))
+
+    def scan(self, text: bytes) -> Iterator[int]:
+        """The longest piece that ends at each byte of a single text."""
+        state = 0
+        for byte in text:
+            state = self._blocks.item(self._rows.item(state, byte >> 4), byte & 15)
+            yield self.longest.item(state)

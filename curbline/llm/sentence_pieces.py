@@ -24,6 +24,8 @@ _SPACE_MARK = "\u2581"
 _UNKNOWN_PENALTY = 10.0
 _SLICE_BYTES = 2**21
 _SLICE_IDS = 2**19
+# Few stretches are longer than this, too few to gain from advancing together.
+_LONGEST_IN_STEP = 256
 
 
 class PieceVocabulary:
@@ -88,6 +90,28 @@ class PieceVocabulary:
         return pa.array(decoded, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     def _segment(self, stretches: pa.Array) -> pa.ListArray:
+        is_long = pc.binary_length(stretches).to_numpy() > _LONGEST_IN_STEP
+        alone = pa.array(map(self._segment_alone, stretches.filter(is_long).to_pylist()), pa.list_(pa.int32()))
+        both = pa.concat_arrays([self._segment_together(stretches.filter(~is_long)), alone])
+        return both.take(np.argsort(np.argsort(is_long, kind="stable"), kind="stable"))
+
+    def _segment_alone(self, stretch: bytes) -> list[int]:
+        """The best pieces of one stretch, byte by byte."""
+        best, winners, shorter = [0.0], [NO_PIECE], self._automaton.shorter.item
+        for end, (byte, piece) in enumerate(zip(stretch, self._automaton.scan(stretch)), start=1):
+            best.append(best[-1] + self._byte_scores.item(byte))
+            winners.append(self._byte_ids.item(byte))
+            while piece != NO_PIECE:
+                if (score := best[end - self._lengths.item(piece)] + self._scores.item(piece)) > best[end]:
+                    best[end], winners[end] = score, piece
+                piece = shorter(piece)
+        pieces, end = [], len(stretch)
+        while end:
+            pieces.append(winners[end])
+            end -= self._lengths.item(winners[end])
+        return pieces[::-1]
+
+    def _segment_together(self, stretches: pa.Array) -> pa.ListArray:
         """The best pieces of each stretch, found by walking back from its end over the winning pieces."""
         data, offsets = text_bytes(stretches)
         order = np.argsort(offsets[:-1] - offsets[1:], kind="stable")

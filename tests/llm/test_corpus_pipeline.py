@@ -30,8 +30,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_pat
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES])
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     _, good, readable, unique, mixed = inputs
-    assert [sorted(planted.keys() & kept) for kept in (good, readable, unique)] == [[1002, 1003, 1004], [1003, 1004], []]
-    assert trusted <= good.keys() and len(readable) >= len(good) - 2 and mixed.keys() <= unique.keys() <= readable.keys()
+    left = [sorted(planted.keys() & kept) for kept in (good, readable, unique)]
+    assert left == [[1002, 1003, 1004], [1003, 1004], []]
+    assert trusted <= good.keys() and len(readable) >= len(good) - 2
+    assert mixed.keys() <= unique.keys() <= readable.keys()
     assert set(mixed.values()) == {1, 2}
     texts = {row["doc_id"]: row["text"] for row in rows}
     decoded = tuples(decode_pieces(encoded, queries.piece_vocabulary()), "doc_id", "text")

@@ -22,14 +22,15 @@ def _brute_force(rows, queries, k):
 
 
 def _search(spark, rows, queries, k, **settings):
-    tables = (spark.createDataFrame(table, _SCHEMA).selectExpr("*", "1 AS cell", "2 AS best") for table in (rows, queries))
+    tables = (spark.createDataFrame(own, _SCHEMA).selectExpr("*", "1 AS cell", "2 AS best") for own in (rows, queries))
     return sorted(tuples(nearest_codes(*tables, k, **settings)))
 
 
 def test_is_exact_with_many_cells_a_crowded_cell_and_equal_codes(spark, without_broadcasts):
     draw = random.Random(1)
     centres = [draw.getrandbits(64) - 2**63 for _ in range(8)]
-    codes = [draw.choice(centres) ^ draw.getrandbits(63) & draw.getrandbits(63) & draw.getrandbits(63) for _ in range(500)]
+    noise = (draw.getrandbits(63) & draw.getrandbits(63) & draw.getrandbits(63) for _ in range(500))
+    codes = [draw.choice(centres) ^ flipped for flipped in noise]
     codes += [centres[0]] * 300 + [centres[1] ^ draw.getrandbits(20) for _ in range(300)] + [0, -1]
     rows = [(number, [code]) for number, code in enumerate(codes)]
     queries = rows[::20] + rows[-2:]

@@ -64,7 +64,8 @@ def test_the_query_reports_family_names_without_python(spark, sample_dir):
     for row in sample_documents(sample_dir):
         found = _brute_force(row["text"], FAMILY_NAMES)
         starts, labels = [start for start, _ in found] or [None], {FAMILY_NAMES[number].label for _, number in found}
-        expected.append((row["doc_id"], len(_words(row["text"])), len(found), starts[0], starts[-1], ",".join(sorted(labels))))
+        counts = (len(_words(row["text"])), len(found))
+        expected.append((row["doc_id"], *counts, starts[0], starts[-1], ",".join(sorted(labels))))
     scanned = queries.license_scan(spark, sample_dir)
     assert sorted(row[:6] for row in tuples(scanned)) == sorted(expected)
     assert not re.search("Python|Arrow|Pandas", scanned._jdf.queryExecution().executedPlan().toString())

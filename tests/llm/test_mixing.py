@@ -45,7 +45,8 @@ def test_the_query_meets_its_targets(spark, sample_dir):
     sizes = Counter()
     for row in sample_documents(sample_dir):
         sizes[row["source"]] += _size(row["text"])
-    _assert_meets(queries.source_mix(spark, sample_dir).collect(), _targets(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1])))))
+    weights = dict(zip(sorted(sizes), cycle([5, 2, 1])))
+    _assert_meets(queries.source_mix(spark, sample_dir).collect(), _targets(sizes, weights))
 
 
 def test_clamps_cascade_and_only_the_seed_changes_the_draw(spark, without_broadcasts):

@@ -45,7 +45,8 @@ def test_shingle_hashes_overlap_like_the_shingles(texts):
 def test_odd_sketches_estimate_high_similarities_closely():
     minhash = MinHash(shingle_words=1)
     for shift, similarity, deviation in ((20, 0.8, 0.03), (2, 178 / 182, 0.012)):
-        texts = [_numbered(start + offset, start + offset + 180) for start in range(0, 10**5, 200) for offset in (0, shift)]
+        starts = [start + offset for start in range(0, 10**5, 200) for offset in (0, shift)]
+        texts = [_numbered(start, start + 180) for start in starts]
         sketches = b"".join(minhash.signatures(pa.array(texts)).field("sketch").to_pylist())
         words = np.frombuffer(sketches, np.uint64).reshape(len(texts), -1)
         estimates = minhash.estimate(words[::2], words[1::2])
@@ -88,4 +89,5 @@ def test_selection_is_exact_with_and_without_its_bitmap(spark, monkeypatch):
     for most_words in (2**21, 1):
         monkeypatch.setattr("curbline.llm.selection._MOST_BITMAP_WORDS", most_words)
         assert Counter(tuples(keep_rows(rows, "word", keys))) == Counter((n,) for n in range(0, 2000, 3))
-        assert Counter(tuples(drop_rows(rows, "word", keys))) == Counter([(None,), *((n,) for n in range(2000) if n % 3)])
+        others = [(None,), *((n,) for n in range(2000) if n % 3)]
+        assert Counter(tuples(drop_rows(rows, "word", keys))) == Counter(others)

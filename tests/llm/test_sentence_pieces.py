@@ -5,7 +5,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -57,6 +56,11 @@ def test_segmentations_are_the_best_and_decode_exactly(texts):
     assert _vocabulary().decode(ids).to_pylist() == texts == [_model()[0].decode(own) for own in ids.to_pylist()]
 
 
+def test_long_unbroken_stretches_get_the_best_segmentation_too():
+    texts = ["a " + "theresting" * 40 + " é梦", "short", "-" * 300 + "a" * 301, " " * 257]
+    assert _vocabulary().encode(pa.array(texts)).to_pylist() == [_best_ids(text) for text in texts]
+
+
 def test_ties_go_to_the_longer_last_piece():
     pieces = [*map(int.to_bytes, range(256)), b"a", b"aa"]
     vocabulary = PieceVocabulary(pieces, [0] * 256 + [-1, -2], range(256), leading_space=False)
@@ -69,7 +73,7 @@ def test_control_ids_null_ids_and_broken_bytes_decode():
 
 
 def test_odd_rows_round_trip(spark):
-    rows = [row[:2] for row in odd_rows()] + [(8, "a" * 5000)]
+    rows = [row[:2] for row in odd_rows()] + [(8, "a" * 300_000)]
     decoded = decode_pieces(encode_pieces(documents(spark, rows, True), _vocabulary()).drop("text"), _vocabulary())
     assert Counter(tuples(decoded, "doc_id", "text")) == Counter(rows)
     assert encode_pieces(documents(spark, []), _vocabulary()).isEmpty()
