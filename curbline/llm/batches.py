@@ -78,6 +78,13 @@ def span_indices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting is several times faster here than the hashing of ``np.unique``."""
+    values, is_new = np.sort(values), np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return values[is_new]
+
+
 def joined_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Concatenate the lists from each offset up to the next."""
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)

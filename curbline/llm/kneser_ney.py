@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from curbline.functions.expressions import double
-from curbline.llm.batches import offsets_of, slices, value_sizes
+from curbline.llm.batches import offsets_of, slices, sorted_set, value_sizes
 from curbline.llm.word_classes import END, START, SYMBOL_BITS, Vocabulary
 from curbline.operators.frames import over, row_hash, summarise, with_columns
 from curbline.operators.scratch import materialize, materialize_step
@@ -94,7 +94,8 @@ def perplexities(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BY
     dealt = with_columns(rows, block=f"pmod({row_hash(rows.select('key'))}, {n_blocks})")
     encoded = StructType([dealt.schema["block"], dealt.schema["key"]]).add("symbols", "binary").toNullable()
     tasks = min(n_blocks, task_count(spark))
-    blocks = dealt.mapInArrow(partial(_encode, model.vocabulary), encoded).repartitionById(tasks, "block").groupBy("block")
+    blocks = dealt.mapInArrow(partial(_encode, model.vocabulary), encoded)
+    blocks = blocks.repartitionById(tasks, "block").groupBy("block")
 
     asked = blocks.applyInArrow(lambda block: _ask(block, order, n_shards), "block int, shard long, grams binary")
     # A small model is copied, so that every core has a shard to answer from.
@@ -164,10 +165,10 @@ def _grams(symbols: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
 
 
 def _count_grams(vocabulary: Vocabulary, order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = (vocabulary.symbols(batch["text"][part]) for part in slices(value_sizes(batch["text"]), _SLICE_BYTES))
-        grams = pa.chunked_array([_grams(symbols, np.unique(offsets), order) for symbols, offsets in parts], pa.int64())
-        yield pa.record_batch(grams.value_counts().flatten(), ["gram", "uses"])
+    for texts in (batch["text"][part] for batch in batches for part in slices(value_sizes(batch["text"]), BLOCK_BYTES)):
+        parts = (vocabulary.symbols(texts[part]) for part in slices(value_sizes(texts), _SLICE_BYTES))
+        grams = np.concatenate([_grams(symbols, np.unique(offsets), order) for symbols, offsets in parts])
+        yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "uses"])
 
 
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,30 +179,33 @@ def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield batch[part].select(["block", "key"]).append_column("symbols", packed)
 
 
-def _block_grams(block: pa.Table, order: int) -> tuple[list[pa.DictionaryArray], list[np.ndarray]]:
-    """A slice of documents at a time: their n-grams, encoded with one dictionary, and their numbers of symbols."""
-    grams, sizes = [], []
+def _block_grams(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A slice of documents at a time: their n-grams, and each one's number of symbols."""
     for part in slices(value_sizes(block["symbols"]), _SLICE_BYTES):
         texts = [_unpack(packed, np.uint16) for packed in block["symbols"][part].to_pylist()]
-        sizes.append(np.array([len(symbols) for symbols in texts]))
-        grams.append(_grams(np.concatenate(texts), offsets_of(sizes[-1]), order))
-    return pa.chunked_array(grams).dictionary_encode().chunks, sizes
+        sizes = np.array([len(symbols) for symbols in texts])
+        yield _grams(np.concatenate(texts), offsets_of(sizes), order), sizes
+
+
+def _distinct_grams(block: pa.Table, order: int) -> np.ndarray:
+    return sorted_set(np.concatenate([sorted_set(grams) for grams, _ in _block_grams(block, order)]))
 
 
 def _needed_keys(grams: np.ndarray, order: int, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The endings of distinct n-grams and the contexts of those, sorted by shard and value, with their shards."""
+    """The sorted endings of distinct n-grams and the contexts of those, and the shard of each."""
     keys = []
     for length in reversed(range(order)):
-        keys += [grams, pc.unique(~(grams >> SYMBOL_BITS))]
-        grams = pc.unique(grams & _mask(length)).to_numpy()
+        keys += [grams, sorted_set(~(grams >> SYMBOL_BITS))]
+        grams = sorted_set(grams & _mask(length))
     keys = np.sort(np.concatenate(keys))
     shards = (keys >> SYMBOL_BITS) % _SHARD_PRIME * _SHARD_FACTOR % _SHARD_PRIME % n_shards
-    by_shard = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-    return keys[by_shard], shards[by_shard]
+    return keys, shards.astype(np.min_scalar_type(n_shards))
 
 
 def _ask(block: pa.Table, order: int, n_shards: int) -> pa.Table:
-    keys, shards = _needed_keys(_block_grams(block, order)[0][-1].dictionary.to_numpy(), order, n_shards)
+    keys, shards = _needed_keys(_distinct_grams(block, order), order, n_shards)
+    by_shard = np.argsort(shards, kind="stable")
+    keys, shards = keys[by_shard], shards[by_shard].astype(np.int64)
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
     packets = [_pack(np.diff(packet, prepend=0)) for packet in np.split(keys, starts[1:])]
     return pa.table({"block": pa.repeat(block["block"][0], len(starts)), "shard": shards[starts], "grams": packets})
@@ -227,17 +231,22 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _score_block(block: pa.Table, answers: pa.Table, order: int, n_shards: int, uniform: float) -> pa.Table:
     """Interpolate the probability of each distinct n-gram of a block once, and average the logarithms by document."""
-    parts, sizes = _block_grams(block, order)
-    distinct = parts[-1].dictionary.to_numpy()
-    keys, _ = _needed_keys(distinct, order, n_shards)
-    weights = np.concatenate([_unpack(packed, np.float32) for packed in answers.sort_by("shard")["weights"].to_pylist()])
-    endings = [distinct & _mask(length) for length in range(1, order + 1)]
-    wanted = np.concatenate([part for grams in endings for part in (grams, ~(grams >> SYMBOL_BITS))])
+    distinct = _distinct_grams(block, order)
+    keys, shards = _needed_keys(distinct, order, n_shards)
+    packets, weights = answers.sort_by("shard")["weights"].to_pylist(), np.empty(len(keys), np.float32)
+    weights[np.argsort(shards, kind="stable")] = np.concatenate([_unpack(packet, np.float32) for packet in packets])
     probability = np.full(len(distinct), uniform)
-    for share, backoff in weights.reshape(keys.shape)[pc.index_in(wanted, pa.array(keys))].reshape(order, 2, -1):
+    for length in range(1, order + 1):
+        endings = distinct & _mask(length)
+        share, backoff = (weights[np.searchsorted(keys, key)] for key in (endings, ~(endings >> SYMBOL_BITS)))
         probability = share + np.where(backoff > 0, backoff, 1) * probability
-    surprise = -np.log(probability)
-    sums = [np.add.reduceat(surprise[part.indices], offsets_of(size + 1)[:-1]) for part, size in zip(parts, sizes)]
-    n_tokens = np.concatenate(sizes)
+
+    sums, n_tokens = [], []
+    for grams, sizes in _block_grams(block, order):
+        own, places = np.unique(grams, return_inverse=True)
+        surprise = -np.log(probability[np.searchsorted(distinct, own)])
+        sums.append(np.add.reduceat(surprise[places], offsets_of(sizes + 1)[:-1]))
+        n_tokens.append(sizes)
+    n_tokens = np.concatenate(n_tokens)
     perplexity = pa.array(np.exp(np.concatenate(sums) / (n_tokens + 1)), mask=n_tokens == 0)
     return pa.table({"key": block["key"], "n_tokens": n_tokens, "perplexity": perplexity})

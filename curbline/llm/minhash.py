@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from curbline.llm.batches import offsets_of, span_indices, text_bytes
+from curbline.llm.batches import offsets_of, sorted_set, span_indices, text_bytes
 
 SIGNATURE = "struct<n_shingles: bigint, digest: binary, bands: array<bigint>, sketch: binary>"
 
@@ -47,7 +47,7 @@ class MinHash:
             shingles = _mix(shingles[:-1]) + padded[offset:]
         shingles = _mix(shingles)
         counts = np.maximum(n_words - self.shingle_words + 1, n_words > 0)
-        return [_distinct(shingles[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist())]
+        return [sorted_set(shingles[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist())]
 
     def signatures(self, texts: pa.Array) -> pa.StructArray:
         """Each text's set size, a digest of the set, its band keys and its odd sketch, as :data:`SIGNATURE`."""
@@ -119,12 +119,6 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(sums[first_chunk]).view(np.uint64), np.diff(np.searchsorted(starts, offsets))
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values, is_new = np.sort(values), np.ones(len(values), bool)
-    is_new[1:] = values[1:] != values[:-1]
-    return values[is_new]
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, which scrambles 64-bit numbers one to one."""
     values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
