@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from curbline.functions.expressions import let, struct
 from curbline.geometry.duplicates import rings_digest
 from curbline.geometry.polygons import assemble
+from curbline.operators.concurrency import run_together
 from curbline.operators.frames import first_per_key, summarise, with_columns
 from curbline.operators.lookups import attach, look_up
-from curbline.operators.scratch import materialize, materialize_together
+from curbline.operators.scratch import materialize
 
 
 class Outlines:
@@ -20,11 +21,11 @@ class Outlines:
     def __init__(self, shapes: DataFrame):
         digested = with_columns(shapes.where("size(rings) > 0"), digest=rings_digest("rings"))
         originals = first_per_key(digested, ["digest"], ["shape_id"]).select("shape_id", "rings")
-        self.polygons, digested = materialize_together(
-            polygons=_split_polygons(assemble(originals)), digests=digested.select("digest", "shape_id", "kind")
+        self.polygons, self.shapes = run_together(
+            shapes.sparkSession,
+            lambda: materialize(_split_polygons(assemble(originals)), "polygons"),
+            lambda: _with_outline_ids(materialize(digested.select("digest", "shape_id", "kind"), "digests")),
         )
-        lowest_ids = materialize(summarise(digested, ["digest"], outline_id="min(shape_id)"), "outlines")
-        self.shapes = attach(digested, lowest_ids, "digest").select("outline_id", "shape_id", "kind")
 
     def borders(self) -> DataFrame:
         """Every segment, from ``a`` to ``b``, of every ring of each ``outline_id``."""
@@ -35,6 +36,11 @@ class Outlines:
         return look_up(findings, self.shapes, ["outline_id"]).drop("outline_id")
 
 
+def _with_outline_ids(digested: DataFrame) -> DataFrame:
+    lowest_ids = summarise(digested, ["digest"], outline_id="min(shape_id)")
+    return materialize(attach(digested, lowest_ids, "digest").select("outline_id", "shape_id", "kind"), "shapes")
+
+
 def _split_polygons(assembled: DataFrame) -> DataFrame:
     """One row per polygon. The rings of a shape are sorted once and then cut where the polygon changes."""
     own = "slice(places, start + 1, coalesce(get(starts, n + 1), size(places)) - start)"

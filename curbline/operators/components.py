@@ -20,11 +20,10 @@ LINKS_PER_TASK = 1_000_000
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label each ``node`` of the bigint links ``a``-``b`` with its ``component``, the lowest node in it."""
-    cores = links.sparkSession.sparkContext.defaultParallelism
     passes = []
     links = materialize(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), "links")
     while True:
-        tasks = max(ceil(links.count() / links_per_task), 1 if passes else cores)
+        tasks = max(ceil(links.count() / links_per_task), 1)
         local = materialize(_deal(links, tasks, len(passes)).mapInArrow(_contract, "node long, root long"), "roots")
         if tasks == 1:
             break

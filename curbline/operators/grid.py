@@ -5,6 +5,7 @@ Box sizes and cell widths are powers of two, and are handled here by their expon
 
 from collections import Counter
 from collections.abc import Collection
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from curbline.functions.expressions import double
 from curbline.functions.planar import EPSILON, boxes_meet, padded_box
 from curbline.operators.frames import with_costly_columns
 from curbline.operators.lookups import balanced_join
+from curbline.operators.sizing import broadcast_limit, spread, stored_bytes
 
 # No cell is narrower than about a microdegree.
 _FINEST_CELL = -20
@@ -22,6 +24,9 @@ _WIDEST_SPAN = 6
 # The cells of the first grid are at least as large as this share of the boxes of either side.
 _TYPICAL_SHARE = 0.75
 
+# However well its files are compressed, a box counts as this large towards a broadcast.
+_LEAST_BOX_BYTES = 32
+
 _CELL_KEY = ["cell_x", "cell_y", "width", "left_grid", "right_grid"]
 
 
@@ -29,17 +34,27 @@ def box_join(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFrame
     """Pair the rows whose ``box`` columns are at most ``reach`` apart on both axes, each pair once.
 
     A census of both sides steers the layout, never the result: it sets the cell size and sends oversized
-    boxes to coarser grids. Then the pairs of every cell are counted, and a dense cell is cut into tiles.
-    The boxes are thus read three times, so store a side that is costly to compute. ``reach`` is added to
-    the right side, which should be the smaller one. All other columns need distinct names.
+    boxes to coarser grids. It also bounds how many copies the cells make of the right side, which is broadcast
+    if they fit. Otherwise the pairs of every cell are counted, and a dense cell is cut into tiles. The boxes
+    are read up to three times, so store a side that is costly to compute. ``reach`` is added to the right
+    side, which should be the smaller one. All other columns need distinct names.
     """
     left, right = _with_size(left, "box"), _with_size(right, padded_box("box", reach + 2 * EPSILON))
     left_sizes, right_sizes = _take_census(left, right)
     grids = choose_grids(left_sizes, right_sizes)
     left_grids, right_grids = ({grids[size] for size in sizes} for sizes in (left_sizes, right_sizes))
-    pairs = balanced_join(
-        _cells(left, "left", grids, "right", right_grids), _cells(right, "right", grids, "left", left_grids), _CELL_KEY
+    left_cells = _cells(left, "left", grids, "right", right_grids)
+    right_cells = _cells(right, "right", grids, "left", left_grids)
+    copies = sum(
+        count * (ceil(2.0 ** (size - max(grids[size], grid))) + 1) ** 2
+        for size, count in right_sizes.items()
+        for grid in left_grids
     )
+    box_bytes = max(stored_bytes(right) / max(right_sizes.total(), 1), _LEAST_BOX_BYTES)
+    if copies * box_bytes <= broadcast_limit(right.sparkSession):
+        pairs = spread(left_cells).join(right_cells.hint("broadcast"), _CELL_KEY)
+    else:
+        pairs = balanced_join(left_cells, right_cells, _CELL_KEY)
     # Two boxes may share several cells. Only the one with the corner of their overlap reports them.
     reports = [f"cell_{axis} = {_cell(f'greatest(left_box.{axis}min, right_box.{axis}min)')}" for axis in "xy"]
     return pairs.where(" AND ".join([boxes_meet("left_box", "right_box"), *reports])).drop(

@@ -12,9 +12,14 @@ def stored_bytes(frame: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of ``spark.sql.autoBroadcastJoinThreshold``."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files of a table are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the files of a table are within the :func:`broadcast_limit`."""
+    return stored_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def task_count(spark: SparkSession) -> int:
