@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from curbline.llm.batches import offsets_of
+from curbline.functions.spans import offsets_of
 
 # The bits per chunk at each level. Levels that no value reaches are not stored.
 CHUNK_WIDTHS = (8, 4, 4, 8, 8)

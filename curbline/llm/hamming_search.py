@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.batches import offsets_of, runs, slices, span_indices
+from curbline.functions.spans import offsets_of, slices, span_indices
+from curbline.llm.batches import runs
 from curbline.llm.id_ranges import long_array
 from curbline.operators.frames import over, summarise, with_columns
 from curbline.operators.lookups import attach

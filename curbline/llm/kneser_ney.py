@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from curbline.functions.expressions import double
-from curbline.llm.batches import offsets_of, slices, sorted_set, value_sizes
+from curbline.functions.spans import offsets_of, slices
+from curbline.llm.batches import sorted_set, value_sizes
 from curbline.llm.word_classes import END, START, SYMBOL_BITS, Vocabulary
 from curbline.operators.frames import over, row_hash, summarise, with_columns
 from curbline.operators.scratch import materialize, materialize_step

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.expressions import matches
-from curbline.llm.batches import offsets_of, sliced_function, span_indices, text_bytes
+from curbline.functions.spans import offsets_of, span_indices
+from curbline.llm.batches import sliced_function, text_bytes
 from curbline.llm.selection import spare_name
 from curbline.operators.frames import with_columns
 
@@ -127,7 +128,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, with their columns unchanged, that :func:`identify_languages` gives a language and ``min_score``."""
+    """The rows, with their columns unchanged, that :func:`identify_languages` gives a language and ``min_score``.
+
+    A model without languages can reject only the texts that have no letter.
+    """
+    if not model.languages:
+        return docs.where(matches("text", _LETTER))
     judged = identify_languages(docs.selectExpr("struct(*) AS document", "text"), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("document.*")
 

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from curbline.llm.batches import offsets_of, sorted_set, span_indices, text_bytes
+from curbline.functions.spans import offsets_of, span_indices
+from curbline.llm.batches import sorted_set, text_bytes
 
 SIGNATURE = "struct<n_shingles: bigint, digest: binary, bands: array<bigint>, sketch: binary>"
 

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from curbline.llm.batches import byte_strings, joined_lists, offsets_of, sliced_function, text_bytes
+from curbline.functions.spans import offsets_of
+from curbline.llm.batches import byte_strings, joined_lists, sliced_function, text_bytes
 from curbline.llm.piece_automaton import NO_PIECE, PieceAutomaton
 
 _SPACE_MARK = "\u2581"

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from curbline.llm.batches import byte_strings, joined_lists, slices, text_bytes, value_sizes
+from curbline.functions.spans import slices
+from curbline.llm.batches import byte_strings, joined_lists, text_bytes, value_sizes
 
 _IDS = pa.list_(pa.uint32())
 _BYTES_PER_CALL = 2**16

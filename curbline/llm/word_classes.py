@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.batches import byte_strings, offsets_of, slices, text_bytes, value_sizes
+from curbline.functions.spans import offsets_of, slices
+from curbline.llm.batches import byte_strings, text_bytes, value_sizes
 from curbline.operators.frames import summarise
 
 SYMBOL_BITS = 15

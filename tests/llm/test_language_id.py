@@ -60,4 +60,5 @@ def test_odd_rows(spark, model):
 def test_without_labels_every_text_is_undetermined(spark):
     untrained = train_language_model(documents(spark, []))
     assert tuples(identify_languages(documents(spark, [(1, "ka lo")]), untrained)) == [(1, "ka lo", "und", 0.0)]
+    assert tuples(keep_identified(documents(spark, [(1, "ka lo"), (2, "12")]), untrained)) == [(1, "ka lo")]
     assert identify_languages(documents(spark, []), untrained).isEmpty()
