@@ -17,8 +17,9 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.functions.spans import offsets_of, slices
 from curbline.llm.addressable_codes import CHUNK_WIDTHS, Level, decode, encode, values_at
-from curbline.llm.batches import byte_strings, offsets_of, runs, slices, value_sizes
+from curbline.llm.batches import byte_strings, runs, value_sizes
 from curbline.llm.tokenizing import TextEncoder
 from curbline.operators.frames import with_columns
 from curbline.operators.lookups import as_lookup
@@ -28,7 +29,7 @@ from curbline.operators.sizing import stored_bytes, task_count
 from curbline.sources.filesystem import Folder
 
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint"
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 _STORED_BYTES_PER_TASK = 2**27
 
 
@@ -135,6 +136,8 @@ def _write_files(
         doc_ids, offsets = pa.concat_arrays(doc_ids), offsets_of(np.concatenate(lengths))
         name = f"tokens-{TaskContext.get().partitionId():08}-{number:06}.dac"
         TokenFile.write(f"{path}/{name}", doc_ids, offsets, encode(np.concatenate(tokens), widths))
+        del parts[:], tokens
+        pa.default_memory_pool().release_unused()
         yield pa.record_batch({"file": [name], "n_documents": [len(doc_ids)], "n_tokens": offsets[-1:]})
 
 
