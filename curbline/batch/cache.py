@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from curbline.functions.text import clean_address
 from curbline.geocoding.geocoder import Geocoder
 from curbline.operators.frames import summarise, with_columns
-from curbline.operators.lookups import as_lookup, attach
+from curbline.operators.lookups import as_lookup, attach, look_up
 from curbline.operators.numbering import running_total
 from curbline.operators.scratch import materialize, short_lived_scratch
 from curbline.sources.store import TableStore
@@ -35,7 +35,7 @@ class ResultCache:
         cleaned = with_columns(rows.where("address IS NOT NULL"), cleaned=clean_address("address"))
         texts = summarise(cleaned, ["cleaned"], first_file=f"min(struct({', '.join(ARRIVAL_ORDER)})).file_name")
         if _TABLE in self._store:
-            texts = texts.join(as_lookup(self.entries()), "cleaned", "left_anti")
+            texts = look_up(texts, self.entries().select("cleaned"), ["cleaned"], "left_anti")
         unseen = materialize(texts, "unseen")
         if _TABLE in self._store and unseen.isEmpty():
             return

@@ -50,9 +50,10 @@ class StoredGazetteer:
             raise FileNotFoundError(f"the gazetteer in {path} lacks the tables {', '.join(missing)}")
 
     def __getattr__(self, table: str) -> DataFrame:
+        """Open a table on first use."""
         if table not in Gazetteer.__annotations__:
             raise AttributeError(table)
-        return self.store.read(table)
+        return vars(self).setdefault(table, self.store.read(table))
 
     def prepare(self, *names: str) -> None:
         """Do nothing: the lookups were published with the tables."""

@@ -75,17 +75,24 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _stored(frame, scratch_folder(frame.sparkSession, purpose))
 
 
-def materialize_step(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
-    """Materialize what ``build`` returns, and free the scratch tables and shuffle files that it took to get there."""
+@contextmanager
+def scratch_step(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch tables and shuffle files of a block. Yields a function that materializes its one result."""
     path, releasing = scratch_folder(spark, purpose), spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
         with short_lived_scratch():
-            return _stored(build(), path)
+            yield partial(_stored, path=path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, releasing)
 
 
+def materialize_step(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``build`` returns, as one :func:`scratch_step`."""
+    with scratch_step(spark, purpose) as keep:
+        return keep(build())
+
+
 def materialize_together(**frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames side by side, each named for its purpose."""
     spark = next(iter(frames.values())).sparkSession

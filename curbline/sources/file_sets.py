@@ -97,13 +97,14 @@ class FileSets:
             problem="max(problem)",
         )
 
-    def typed(self, records: DataFrame, own: Sequence[str], max_columns: int = MAX_COLUMNS) -> DataFrame:
-        """The columns ``own`` of some records, and one column per attribute of their sets, typed by the headers.
+    def typed(
+        self, records: DataFrame, own: Sequence[str], of_sets: str = "true", max_columns: int = MAX_COLUMNS
+    ) -> DataFrame:
+        """The columns ``own`` of some records, and one per attribute of the sets for which the SQL ``of_sets`` holds.
 
-        Where files disagree, integers get the wider type. A column that no one type holds stays text.
+        The headers give the types. Where they disagree, integers get the wider one, and any other column stays text.
         """
-        sets = self.sets.join(records.select("set_path").distinct(), "set_path", "left_semi")
-        declared = (self.sets if sets.isEmpty() else sets).selectExpr("explode(column_types) AS (name, type)")
+        declared = self.sets.where(of_sets).selectExpr("explode(column_types) AS (name, type)")
         columns = sorted(summarise(declared, ["name"], types="sort_array(collect_set(type))").take(max_columns + 1))
         if len(columns) > max_columns:
             raise ValueError(f"the files have over {max_columns} different attributes; load fewer of them together")
@@ -168,32 +169,34 @@ def _shapes_of(members: dict[str, bytes], table: DbaseFile | None) -> ShapeFile
 
 def _decode_delivery(row: dict, schema: pa.Schema, encoding: str) -> Iterator[pa.RecordBatch]:
     try:
-        sets = _loose_set(row) if row["zip"] is None else _unzip(row["path"], row["zip"])
+        sets = [_loose_set(row)] if row["zip"] is None else _archived_sets(row["path"], row["zip"])
     except _BROKEN_ARCHIVE as error:
         summary = {"set_path": row["path"], "record_no": 0, "status": "unreadable", "problem": str(error)}
         yield pa.RecordBatch.from_pylist([summary], schema)
     else:
-        for path, members in sets.items():
+        for path, members in sets:
             yield from decode_set(path, members, schema, encoding)
 
 
-def _loose_set(row: dict) -> dict[str, dict[str, bytes]]:
+def _loose_set(row: dict) -> tuple[str, dict[str, bytes]]:
     members = {kind: row[kind] for kind in _MEMBERS if row[kind] is not None}
     if len(members) < row["n_files"]:
         raise ValueError("two files differ only in the case of their extension")
-    return {row["path"]: members}
-
-
-def _unzip(path: str, content: bytes) -> dict[str, dict[str, bytes]]:
-    sets = defaultdict(dict)
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for name in archive.namelist():
-            stem, dot, extension = name.rpartition(".")
-            if dot and (kind := extension.lower()) in _MEMBERS:
-                if kind in sets[f"{path}/{stem}"]:
-                    raise ValueError(f"the archive holds {name} twice")
-                sets[f"{path}/{stem}"][kind] = archive.read(name)
-    return sets
+    return row["path"], members
+
+
+def _archived_sets(path: str, content: bytes) -> Iterator[tuple[str, dict[str, bytes]]]:
+    """Check a whole archive now, and unpack its sets only one at a time."""
+    archive, sets = zipfile.ZipFile(io.BytesIO(content)), defaultdict(dict)
+    if damaged := archive.testzip():
+        raise ValueError(f"the archive's member {damaged} is damaged")
+    for name in archive.namelist():
+        stem, dot, extension = name.rpartition(".")
+        if dot and (kind := extension.lower()) in _MEMBERS:
+            if kind in sets[stem]:
+                raise ValueError(f"the archive holds {name} twice")
+            sets[stem][kind] = name
+    return ((f"{path}/{stem}", dict(zip(names, map(archive.read, names.values())))) for stem, names in sets.items())
 
 
 def _typed(text: str, types: list[str]) -> str:

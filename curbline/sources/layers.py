@@ -16,6 +16,9 @@ logger = logging.getLogger(__name__)
 LOAD_MODES = ("create", "append", "recreate", "schema_only")
 RECORD_KEY = ["set_path", "record_no"]
 
+_POINTS = "geometry_type IN ('point', 'multipoint')"
+_LINES = "geometry_type = 'line'"
+_POLYGONS = "geometry_type = 'polygon'"
 _POLYGON_COLUMNS = ["shape_id", *RECORD_KEY, "kind", "rings", "parts"]
 _LOGGED_NAMES = 20
 
@@ -36,7 +39,8 @@ def load_table(
     """
     store, sets = TableStore(files.sparkSession, path), FileSets(files, encoding)
     own = RECORD_KEY if attributes_only else [*RECORD_KEY, "geometry_type", "parts"]
-    write_table(store, table, sets.typed(sets.records(empty_shapes, attributes_only), own, max_columns), mode)
+    records = sets.typed(sets.records(empty_shapes, attributes_only), own, max_columns=max_columns)
+    write_table(store, table, records, mode)
     is_loaded = "rows_attributes IS NOT NULL" if attributes_only else "status IN ('shapes', 'attributes_only')"
     return _publish_with_report(store, table, sets, is_loaded)
 
@@ -49,17 +53,17 @@ def load_polygons(files: DataFrame, path: str, encoding: str = DEFAULT_ENCODING)
     """
     store, sets = TableStore(files.sparkSession, path), FileSets(files, encoding)
     polygons = with_columns(
-        with_record_ids(sets.records().where("geometry_type = 'polygon'"), "shape_id"),
+        with_record_ids(sets.records().where(_POLYGONS), "shape_id"),
         kind="attributes['kind']",
         rings=f"transform(parts, part -> transform(part, vertex -> {struct(x='vertex.x', y='vertex.y')}))",
     )
-    points = sets.records().where("geometry_type IN ('point', 'multipoint')")
+    points = sets.records().where(_POINTS)
     run_together(
         store.spark,
-        lambda: write_table(store, "polygons", sets.typed(polygons, _POLYGON_COLUMNS)),
-        lambda: write_table(store, "points", sets.typed(points, [*RECORD_KEY, "parts"])),
+        lambda: write_table(store, "polygons", sets.typed(polygons, _POLYGON_COLUMNS, _POLYGONS)),
+        lambda: write_table(store, "points", sets.typed(points, [*RECORD_KEY, "parts"], _POINTS)),
     )
-    return _publish_with_report(store, "polygons", sets, "geometry_type != 'line'")
+    return _publish_with_report(store, "polygons", sets, f"{_POLYGONS} OR {_POINTS}")
 
 
 def load_routes(files: DataFrame, path: str, encoding: str = DEFAULT_ENCODING) -> TableStore:
@@ -69,15 +73,15 @@ def load_routes(files: DataFrame, path: str, encoding: str = DEFAULT_ENCODING) -
     equals the one before it in all ordinates is left out.
     """
     store, sets = TableStore(files.sparkSession, path), FileSets(files, encoding)
-    routes = with_record_ids(sets.records().where("geometry_type = 'line'"), "route_id")
+    routes = with_record_ids(sets.records().where(_LINES), "route_id")
     pieces = routes.selectExpr("route_id", "posexplode(parts) AS (piece, points)")
     vertices = pieces.selectExpr("route_id", "piece", f"posexplode({lines.without_repeats('points')}) AS (seq, vertex)")
     run_together(
         store.spark,
-        lambda: write_table(store, "routes", sets.typed(routes, ["route_id", *RECORD_KEY])),
+        lambda: write_table(store, "routes", sets.typed(routes, ["route_id", *RECORD_KEY], _LINES)),
         lambda: write_table(store, "route_vertices", vertices.select("route_id", "piece", "seq", "vertex.*")),
     )
-    return _publish_with_report(store, "routes", sets, "geometry_type = 'line'")
+    return _publish_with_report(store, "routes", sets, _LINES)
 
 
 def write_table(store: TableStore, table: str, rows: DataFrame, mode: str = "create") -> None:
