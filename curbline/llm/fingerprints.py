@@ -11,7 +11,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.expressions import let
@@ -31,6 +31,15 @@ _BYTES_AT_ONCE = 2**16
 _SLICE_BYTES = 2**18
 
 
+def with_fingerprints(rows: DataFrame, /, **texts: str) -> DataFrame:
+    """Add under each keyword the :func:`fingerprint` of the column that it names; by default, of ``text``.
+
+    Rows are digested one by one, without a shuffle, so repeated rows agree and an empty table stays empty.
+    Other columns pass through unless they bear the name of a digest.
+    """
+    return rows.withColumns({name: fingerprint(text) for name, text in (texts or {"fingerprint": "text"}).items()})
+
+
 def fingerprint(text: Column | str) -> Column:
     """The digest of a whole text of any length. Equal texts have equal digests, and null counts as empty."""
     return sliced_function(digests, "string", _SLICE_BYTES)(text)

@@ -27,7 +27,7 @@ from curbline.functions.spans import offsets_of, slices
 from curbline.llm.batches import sorted_set, value_sizes
 from curbline.llm.word_classes import END, START, SYMBOL_BITS, Vocabulary
 from curbline.operators.frames import over, row_hash, summarise, with_columns
-from curbline.operators.scratch import materialize, materialize_step
+from curbline.operators.scratch import materialize, scratch_step
 from curbline.operators.sizing import task_count
 
 BLOCK_BYTES = 24 * 2**20
@@ -62,10 +62,7 @@ def train_ngram_model(
     """
     if not 1 <= order <= 63 // SYMBOL_BITS:
         raise ValueError(f"the order must lie between 1 and {63 // SYMBOL_BITS}")
-    vocabulary = n_shards = None
-
-    def shards() -> DataFrame:
-        nonlocal vocabulary, n_shards
+    with scratch_step(trusted.sparkSession, "ngram-model") as keep:
         texts = materialize(trusted.select("text"), "trusted")
         vocabulary = Vocabulary.most_frequent(texts, vocabulary_size)
         counted = texts.mapInArrow(partial(_count_grams, vocabulary, order), "gram long, uses long")
@@ -76,10 +73,8 @@ def train_ngram_model(
         n_shards = counts[0].count() // shard_grams + 1
         shard = f"pmod(shiftright(gram, {SYMBOL_BITS}), {_SHARD_PRIME}) * {_SHARD_FACTOR} % {_SHARD_PRIME} % {n_shards}"
         weights = with_columns(reduce(DataFrame.union, map(_weights_of_order, counts)), shard=shard)
-        return weights.groupBy("shard").applyInArrow(_pack_shard, "shard long, grams binary, weights binary")
-
-    stored = materialize_step(trusted.sparkSession, shards, "ngram-model")
-    return NgramModel(vocabulary, order, n_shards, stored)
+        shards = weights.groupBy("shard").applyInArrow(_pack_shard, "shard long, grams binary, weights binary")
+        return NgramModel(vocabulary, order, n_shards, keep(shards))
 
 
 def perplexities(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -99,14 +94,7 @@ def perplexities(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BY
     blocks = blocks.repartitionById(tasks, "block").groupBy("block")
 
     asked = blocks.applyInArrow(lambda block: _ask(block, order, n_shards), "block int, shard long, grams binary")
-    # A small model is copied, so that every core has a shard to answer from.
-    n_copies = ceil(spark.sparkContext.defaultParallelism / n_shards)
-    held = with_columns(model.shards, copy=f"explode(sequence(0, {n_copies - 1}))")
-    met = held.unionByName(with_columns(asked, copy=f"block % {n_copies}"), allowMissingColumns=True)
-    met = with_columns(met, desk=f"int(shard * {n_copies} + copy)").fillna(-1, ["block"])
-    met = met.repartitionById(min(n_shards * n_copies, task_count(spark)), "desk").sortWithinPartitions("desk", "block")
-    answers = met.mapInArrow(_answer, "block int, shard long, weights binary").repartitionById(tasks, "block")
-
+    answers = _join_shards(asked, model).repartitionById(tasks, "block")
     scored = StructType([rows.schema["key"]]).add("n_tokens", "long").add("perplexity", "double").toNullable()
     together = blocks.cogroup(answers.groupBy("block"))
     return together.applyInArrow(lambda block, known: _score_block(block, known, order, n_shards, uniform), scored)
@@ -121,6 +109,17 @@ def discounts(rare: Mapping[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
+def _join_shards(packets: DataFrame, model: NgramModel) -> DataFrame:
+    """Stream the packets past their shards. A small model is replicated, so that every core has a shard to serve."""
+    spark = packets.sparkSession
+    n_copies = ceil(spark.sparkContext.defaultParallelism / model.n_shards)
+    shards = with_columns(model.shards, block="-1", copy=f"explode(sequence(0, {n_copies - 1}))")
+    both = shards.unionByName(with_columns(packets, copy=f"block % {n_copies}"), allowMissingColumns=True)
+    tasks = min(model.n_shards * n_copies, task_count(spark))
+    dealt = with_columns(both, replica=f"int(shard * {n_copies} + copy)").repartitionById(tasks, "replica")
+    return dealt.sortWithinPartitions("replica", "block").mapInArrow(_answer, "block int, shard long, weights binary")
+
+
 def _weights_of_order(counts: DataFrame) -> DataFrame:
     """The shares and backoffs of one order. A context has at most one row per symbol, so its window is bounded."""
     amounts = discounts(dict(counts.where("uses <= 4").groupBy("uses").count().collect()))
@@ -214,14 +213,14 @@ def _ask(block: pa.Table, order: int, n_shards: int) -> pa.Table:
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each shard comes before the packets for it. An answer has a weight for each key of its packet, 0 if unseen."""
-    desk = grams = weights = None
+    replica = grams = weights = None
     for batch in batches:
         answers = []
         for row in batch.to_pylist():
             keys = np.cumsum(_unpack(row["grams"], np.int64))
             if row["block"] < 0:
-                desk, grams, weights = row["desk"], keys, _unpack(row["weights"], np.float32)
-            elif row["desk"] == desk:
+                replica, grams, weights = row["replica"], keys, _unpack(row["weights"], np.float32)
+            elif row["replica"] == replica:
                 places = np.searchsorted(grams[:-1], keys)
                 answers.append(_pack(weights[places] * (grams[places] == keys)))
             else:

@@ -82,9 +82,9 @@ def _plan(
     # All rows stand in one range-partitioned line, source after source, so a huge source spreads over many tasks.
     sources = running_total(water_fill(sources, total, max_epochs), ["source_key"], "source_size", "source_end")
     line = summarise(rows, ["source_key", "key"], words="sum(size)")
-    line = running_total(line, ["source_key", "key"], "words", "end")
+    line = running_total(line, ["source_key", "key"], "words", "reached")
     epochs = "floor(target / source_size)"
-    is_drawn = f"end - (source_end - source_size) - words / 2 < target - {epochs} * source_size"
+    is_drawn = f"reached - (source_end - source_size) - words / 2 < target - {epochs} * source_size"
     repeats = f"CAST(IF(words = 0, 0, {epochs} + IF({is_drawn}, 1, 0)) AS int) AS repeats"
     plan = attach(line, materialize(sources, "targets"), "source_key")
     return rows, materialize(plan.selectExpr("key", "source_size", "target", repeats), "mix")

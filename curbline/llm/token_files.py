@@ -136,7 +136,7 @@ def _write_files(
         doc_ids, offsets = pa.concat_arrays(doc_ids), offsets_of(np.concatenate(lengths))
         name = f"tokens-{TaskContext.get().partitionId():08}-{number:06}.dac"
         TokenFile.write(f"{path}/{name}", doc_ids, offsets, encode(np.concatenate(tokens), widths))
-        del parts[:], tokens
+        # Arrow's allocator would otherwise hold on to the peak of every slice.
         pa.default_memory_pool().release_unused()
         yield pa.record_batch({"file": [name], "n_documents": [len(doc_ids)], "n_tokens": offsets[-1:]})
 

@@ -4,7 +4,14 @@ import math
 import zlib
 from itertools import combinations, product
 
-from curbline.llm.fingerprints import LENGTH_BASE, MAX_DIFFERENCE, TRIPLET_FACTORS, difference, fingerprint, likeness
+from curbline.llm.fingerprints import (
+    LENGTH_BASE,
+    MAX_DIFFERENCE,
+    TRIPLET_FACTORS,
+    difference,
+    likeness,
+    with_fingerprints,
+)
 from tests.llm.corpora import documents, odd_rows, prose, tuples
 
 
@@ -28,9 +35,9 @@ def _difference(one, other):
 
 
 def test_digests_of_odd_rows(spark):
-    found = tuples(documents(spark, odd_rows(), clashing=True), "text", fingerprint("text"))
+    found = tuples(with_fingerprints(documents(spark, odd_rows(), clashing=True), key="text"), "text", "key")
     assert len(found) == len(odd_rows()) and all(digest == _digest(text) for text, digest in found)
-    assert documents(spark, []).select(fingerprint("text")).isEmpty()
+    assert with_fingerprints(documents(spark, [])).select("fingerprint").isEmpty()
 
 
 def test_differences_are_bounded_and_null_for_null(spark):
@@ -43,6 +50,6 @@ def test_differences_are_bounded_and_null_for_null(spark):
 def test_likeness_falls_as_more_is_rewritten(spark):
     text, other = prose(1, 600), prose(2, 600, "bb")
     edits = documents(spark, [(cut, other[:cut] + text[cut:], text) for cut in (0, 20, 400, 1500, len(text))])
-    prints = edits.select("doc_id", fingerprint("text").alias("edited"), fingerprint("lang").alias("original"))
+    prints = with_fingerprints(edits, edited="text", original="lang")
     scores = [score for _, score in sorted(tuples(prints, "doc_id", likeness("edited", "original")))]
     assert scores == sorted(set(scores), reverse=True) and scores[0] == 1 and scores[1] > 0.95 and scores[-1] < 0.6
