@@ -50,6 +50,10 @@ class MinHash:
         counts = np.maximum(n_words - self.shingle_words + 1, n_words > 0)
         return [sorted_set(shingles[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist())]
 
+    def shingle_lists(self, texts: pa.Array) -> pa.ListArray:
+        """:meth:`shingle_sets` as lists of bigints."""
+        return pa.array([shingles.view(np.int64) for shingles in self.shingle_sets(texts)], pa.list_(pa.int64()))
+
     def signatures(self, texts: pa.Array) -> pa.StructArray:
         """Each text's set size, a digest of the set, its band keys and its odd sketch, as :data:`SIGNATURE`."""
         sets = self.shingle_sets(texts)

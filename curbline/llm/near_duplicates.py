@@ -4,6 +4,9 @@
 2. Nodes that share a band are candidates. Their odd sketches are compared, which needs no text,
    and those that may be similar enough are connected into families.
 3. The texts of each family are fetched once, and its links are confirmed on the full sets.
+
+In a crowded bucket or family, such as pages around one boilerplate, shingles are counted first. A text
+with too many that no other member has cannot be linked, and is spared the comparisons across blocks.
 """
 
 from collections.abc import Callable
@@ -21,7 +24,7 @@ from curbline.llm.spanning_links import spanning_links
 from curbline.operators.components import connected_components
 from curbline.operators.frames import over, summarise, with_columns
 from curbline.operators.lookups import attach
-from curbline.operators.scratch import materialize, materialize_step
+from curbline.operators.scratch import materialize, materialize_step, scratch_step
 
 BLOCK_DOCUMENTS = 1024
 
@@ -68,12 +71,18 @@ def _rows_with_keeper(docs: DataFrame, min_percent: int, minhash: MinHash, block
     nodes = materialize_step(spark, partial(_distinct_sets, rows), "sets")
     candidates = materialize_step(spark, partial(_band_members, nodes), "candidates")
 
-    def families() -> DataFrame:
-        links = spanning_links(candidates, partial(_sketch_comparer, minhash, min_percent), block_documents)
-        return _family_texts(docs, nodes, candidates, connected_components(links))
+    def without_loners(crowd: DataFrame) -> DataFrame:
+        return _without_loners(crowd, crowd.selectExpr("node", "payload AS text"), minhash, min_percent)
+
+    def without_fetched_loners(crowd: DataFrame) -> DataFrame:
+        texts = _with_texts(crowd.select("node", "key").distinct(), docs)
+        return _without_loners(crowd, texts, minhash, min_percent)
 
-    relatives = materialize_step(spark, families, "families")
-    links = spanning_links(relatives, partial(_set_comparer, minhash, min_percent), block_documents)
+    with scratch_step(spark, "families") as keep:
+        by_sketch = partial(_sketch_comparer, minhash, min_percent)
+        families = connected_components(spanning_links(candidates, by_sketch, without_fetched_loners, block_documents))
+        relatives = keep(_with_texts(_family_members(candidates, families), docs).withColumnRenamed("text", "payload"))
+    links = spanning_links(relatives, partial(_set_comparer, minhash, min_percent), without_loners, block_documents)
     keepers = materialize(_keepers(nodes, connected_components(links)), "keepers")
     judged = attach(rows.select("key", "n_shingles", "digest"), keepers, "digest")
     return with_columns(judged, keeper="coalesce(keeper, key)")
@@ -94,17 +103,31 @@ def _band_members(nodes: DataFrame) -> DataFrame:
     members = attach(likely_rows(postings, "bucket", shared.select("bucket")), shared, "bucket").where("size > 1")
     members = summarise(members.repartition("node"), ["node", "group_id"], mates="sum(size)")
     members = members.selectExpr("group_id", "node", "1 AS weight", f"sum(mates) {over(['node'])} AS centrality")
-    return members.join(nodes.selectExpr("node", "sketch AS payload"), "node")
+    return members.join(nodes.selectExpr("node", "key", "n_shingles AS size", "sketch AS payload"), "node")
+
+
+def _family_members(candidates: DataFrame, families: DataFrame) -> DataFrame:
+    nodes = candidates.select("node", "key", "size", "centrality").distinct()
+    members = families.withColumnRenamed("component", "group_id").join(nodes, "node")
+    return with_columns(members, weight=f"greatest(size / {_SHINGLES_PER_PLACE}, 1)")
+
+
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` of each node's first row. Few other texts are shuffled."""
+    nodes = materialize(nodes, "wanted")
+    texts = likely_rows(docs.selectExpr(f"{ROW_KEY} AS key", "text"), "key", nodes.select("key"))
+    return nodes.join(texts.dropDuplicates(["key"]), "key")
 
 
-def _family_texts(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, families: DataFrame) -> DataFrame:
-    """The members of every family, each with the text of its first row."""
-    centralities = summarise(candidates, ["node"], centrality="max(centrality)")
-    weight = f"greatest(n_shingles / {_SHINGLES_PER_PLACE}, 1) AS weight"
-    members = families.join(nodes.selectExpr("node", "key", weight), "node").join(centralities, "node")
-    members = materialize(members.withColumnRenamed("component", "group_id"), "family-members")
-    texts = likely_rows(docs.selectExpr(f"{ROW_KEY} AS key", "text AS payload"), "key", members.select("key"))
-    return members.join(texts.dropDuplicates(["key"]), "key")
+def _without_loners(crowd: DataFrame, texts: DataFrame, minhash: MinHash, min_percent: int) -> DataFrame:
+    """Drop the members whose shared shingles would not suffice even for the smallest partner that they could have."""
+    shingle = sliced_function(minhash.shingle_lists, "array<bigint>", _SLICE_BYTES)
+    shingles = texts.withColumn("shingles", shingle("text")).selectExpr("node", "explode(shingles) AS shingle")
+    owners = summarise(shingles, ["shingle"], node="min(node)", users="count(*)").where("users = 1")
+    counted = crowd.join(summarise(owners, ["node"], unshared="count(*)"), "node", "left")
+    both_sizes = f"100 * size + greatest(100 * least_size, {min_percent} * size)"
+    most_common = "100 * (size - coalesce(unshared, 0))"
+    return counted.where(f"{100 + min_percent} * {most_common} >= {min_percent} * ({both_sizes})")
 
 
 def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:

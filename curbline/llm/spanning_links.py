@@ -3,7 +3,8 @@
 A task searches one bounded tile of members breadth first, comparing a member only with those not yet
 reached, and emits one link per member. A large group is dealt into blocks that each also get its most
 central member, the anchor. Members that reach the anchor are settled and never meet each other again,
-so a crowd of close copies costs one pass. The others then meet every block, so no connection is lost.
+so a crowd of close copies costs one pass. The caller then rules out members that provably have no link.
+Those still open meet every block, so no connection is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,14 +28,21 @@ _TILE = ["group_id", "low", "high"]
 _TILES_PER_BATCH = 256
 
 
-def spanning_links(members: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame, comparer: Comparer, without_loners: Callable[[DataFrame], DataFrame], block_weight: int
+) -> DataFrame:
     """Links ``a``-``b`` between nodes that have the same components as all linked pairs within groups would.
 
-    ``members`` is a stored table of ``group_id``, ``node``, ``weight``, ``centrality`` and ``payload``.
+    ``members`` is a stored table of ``group_id``, ``node``, ``size``, ``weight``, ``centrality`` and ``payload``.
     The weights in a block add up to about ``block_weight``, and a tile holds at most two blocks.
+    ``without_loners`` filters the members of large groups, which also have their group's ``least_size``.
     """
     sizes = summarise(
-        members, ["group_id"], blocks=f"ceil(sum(weight) / {block_weight})", anchor="max_by(node, centrality)"
+        members,
+        ["group_id"],
+        blocks=f"ceil(sum(weight) / {block_weight})",
+        anchor="max_by(node, centrality)",
+        least_size="min(size)",
     )
     large = materialize(sizes.where("blocks > 1"), "large-groups")
     members = attach(members, large, "group_id")
@@ -45,7 +53,7 @@ def spanning_links(members: DataFrame, comparer: Comparer, block_weight: int) ->
         return links.select("a", "b")
 
     reached = links.selectExpr("group_id", "a AS node", "b AS anchor", "true AS reached")
-    crowd = members.where("blocks > 1").join(reached, ["group_id", "node", "anchor"], "left")
+    crowd = without_loners(members.where("blocks > 1")).join(reached, ["group_id", "node", "anchor"], "left")
     crowd = materialize(with_columns(crowd, settled="node = anchor OR reached IS NOT NULL"), "crowds")
     return links.union(_search(_block_pairs(crowd, block_weight), comparer)).select("a", "b")
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curbline.llm import spanning_links
 from curbline.llm.minhash import MinHash
 from curbline.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from curbline.llm.selection import drop_rows, keep_rows
@@ -66,6 +67,21 @@ def test_no_link_is_lost_when_crowds_are_cut_into_blocks(spark, without_broadcas
     assert sorted(tuples(found)) == _brute_force(texts)
 
 
+def test_texts_that_only_share_a_boilerplate_are_not_compared_across_blocks(spark, monkeypatch):
+    # The pair has exactly the least overlap: all 80 shingles of the shorter are among the 100 of the longer.
+    texts = [f"{_numbered(0, 84)} {_numbered(100 * n, 100 * n + 25)}" for n in range(1, 150)]
+    texts += [_numbered(0, 84), _numbered(-20, 84)]
+    compared, block_pairs = set(), spanning_links._block_pairs
+
+    def recording(crowd, block_weight):
+        compared.update(number for (number,) in tuples(crowd, "key.doc_id"))
+        return block_pairs(crowd, block_weight)
+
+    monkeypatch.setattr(spanning_links, "_block_pairs", recording)
+    found = duplicate_groups(documents(spark, list(enumerate(texts))), block_documents=4)
+    assert sorted(tuples(found)) == _brute_force(texts) and compared == {149, 150}
+
+
 def test_odd_rows(spark):
     found = tuples(duplicate_groups(documents(spark, odd_rows(), clashing=True)), "doc_id", "component_id", "kept")
     alone = [(number, number, True) for number in (1, 2, 3, 4, 5, 6, 7, 7, 7, None, None, -(2**63))]
