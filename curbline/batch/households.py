@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.expressions import string_array
+from curbline.functions.fragments import WIDEST, cheapest_pieces
 from curbline.functions.lexicon import Lexicon
 from curbline.functions.spelling import COMPARED_BYTES, spelling_distance
 from curbline.functions.text import clean_address
 from curbline.geocoding.parsing import parse_text
 from curbline.operators.components import connected_components
 from curbline.operators.frames import summarise, with_columns, with_costly_columns
-from curbline.operators.lookups import SALT, attach, look_up, with_salt
+from curbline.operators.lookups import attach, look_up
 from curbline.operators.scratch import materialize
-from curbline.operators.sizing import spread
+from curbline.operators.sizing import spread, spread_fully
 
 # Two spellings are linked if they differ by at most one edit per this many characters.
 CHARS_PER_EDIT = 5
@@ -22,16 +23,16 @@ CHARS_PER_EDIT = 5
 # The spellings of a small house are compared directly; in any other they must first share a fragment.
 _IS_SMALL = "crowd <= 32"
 
-# A short text has room only for fragments of two characters rather than three.
-_IS_SHORT = "length(spelling) <= 10"
-
-# The comparisons of a house with more spellings are dealt over all tasks.
-SALTED_SPELLINGS = 5000
-
 # The common characters of cleaned text, in groups whose counts fit one bigint.
 _ALPHABET = {"a_to_m": ascii_lowercase[:13], "n_to_z": ascii_lowercase[13:], "signs": digits + " ,'-"}
 
 _SPELLING = ["house", "spelling"]
+_EDITS = f"int(length(spelling) DIV {CHARS_PER_EDIT})"
+
+# The numbers of a spelling's pieces, and the place from 1 and the width of the one called ``piece``.
+_PIECES = f"sequence(0, {WIDEST} * length(spelling) - 1)"
+_START, _WIDTH = f"int(piece DIV {WIDEST} + 1)", f"(piece % {WIDEST} + 1)"
+_PIECE_TEXT = f"substr(spelling, {_START}, {_WIDTH})"
 
 
 def cluster_spellings(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -90,65 +91,82 @@ def _is_near(first: str, second: str) -> Column:
 def _candidate_pairs(members: DataFrame) -> DataFrame:
     """The pairs of one house, not both anchored, that might be near.
 
-    A text that may take k edits is cut into k + 1 fragments with a character between each two. No
-    edit, not even a swap, touches two of them, so a near text holds one within k positions. It also
-    lacks at most k of the characters, and is at most 2k away by the built-in distance, which has no swaps.
+    A text within k edits is at most 2k away by the built-in distance, which has no swaps.
     """
-    members = with_costly_columns(members, **{group: _letter_counts(letters) for group, letters in _ALPHABET.items()})
-    is_huge = f"crowd > {SALTED_SPELLINGS}"
-    fragments, windows = with_salt(_fragments(members), deal_if=is_huge), with_salt(_windows(members), copy_if=is_huge)
-    pairs = fragments.join(windows.hint("merge"), ["house", "fragment", "size_key", "partner_anchored", SALT])
+    members = members.where("spelling != ''")
+    few, many = members.where(_IS_SMALL), members.where(f"NOT ({_IS_SMALL})")
+    pairs = _as_longer(few, "house", "anchored AS longer_anchored").join(_as_shorter(few, "house", "anchored"), "house")
+    pairs = _plausible(pairs, "NOT (anchored AND longer_anchored)")
+    if many.isEmpty():
+        return pairs
     lacking_letters = " + ".join(f"bit_count(longer_{group} & ~{group})" for group in _ALPHABET)
-    plausible = f"""{lacking_letters} <= edits AND abs(cut_at - found_at) <= edits
-        AND longer_size - size <= edits AND (longer_size > size OR longer_size = size AND a < b)
-        AND levenshtein(longer, shorter, 2 * edits) >= 0"""
-    return pairs.where(plausible).select("a", "b", "longer", "shorter").distinct()
+    return pairs.union(_plausible(fragment_matches(many), f"{lacking_letters} <= edits").distinct())
+
+
+def fragment_matches(members: DataFrame) -> DataFrame:
+    """A row for each place where a spelling ``b`` holds one of the rarest fragments of a spelling ``a`` of its house.
+
+    A text that may take k edits gets k + 1 disjoint fragments, chosen so that the fewest others have them:
+    a city that the whole house shares is passed over. A swap counts against the fragment of its second
+    character. Then some fragment has no edit and as many edits as fragments before it, so a near text holds
+    it that close to its place, except that a swap may have moved its last character on by one.
+
+    ``members`` has ``house``, ``node``, a non-empty ``spelling`` and ``anchored``. Two anchored ones never meet.
+    """
+    letters = {group: _letter_counts(letters) for group, letters in _ALPHABET.items()}
+    members = with_costly_columns(spread_fully(members.select(*_SPELLING, "node", "anchored"), "node"), **letters)
+    fragments = materialize(_fragments(members.where(f"{_EDITS} > 0")), "fragments")
+    return look_up(_windows(members), fragments, ["house", "key", "anchored"])
+
+
+def _plausible(pairs: DataFrame, quick_test: str) -> DataFrame:
+    plausible = f"""{quick_test} AND longer_size - size <= edits
+        AND (longer_size > size OR longer_size = size AND a < b) AND levenshtein(longer, shorter, 2 * edits) >= 0"""
+    return pairs.where(plausible).select("a", "b", "longer", "shorter")
+
+
+def _as_longer(members: DataFrame, *more: str) -> DataFrame:
+    own = ["node AS a", "spelling AS longer", "length(spelling) AS longer_size", f"{_EDITS} AS edits"]
+    return members.selectExpr(*own, *more)
+
+
+def _as_shorter(members: DataFrame, *more: str) -> DataFrame:
+    return members.selectExpr("node AS b", "spelling AS shorter", "length(spelling) AS size", *more)
 
 
 def _fragments(members: DataFrame) -> DataFrame:
-    """The fragments of each spelling as the longer of a pair, per partner length; in a small house just ''."""
-    longer = members.where(f"length(spelling) >= {CHARS_PER_EDIT}").selectExpr(
+    """The rarest fragments of each spelling as the longer of a pair, at every place where a partner may hold them."""
+    chosen = members.join(_rarest_pieces(members), "node").selectExpr("*", "posexplode(pieces) AS (earlier, piece)")
+    shifted = with_columns(chosen, shift=f"explode(sequence(-earlier, least(earlier, {_EDITS} - earlier)))")
+    return _as_longer(
+        shifted,
         "house",
-        "crowd",
-        "node AS a",
-        "spelling AS longer",
-        "length(spelling) AS longer_size",
+        f"xxhash64({_START} + shift, {_PIECE_TEXT}) AS key",
+        "explode(IF(anchored, array(false), array(false, true))) AS anchored",
         *(f"{group} AS longer_{group}" for group in _ALPHABET),
-        "anchored AS partner_anchored",
-        f"int(length(spelling) div {CHARS_PER_EDIT}) AS edits",
-        f"CASE WHEN {_IS_SMALL} THEN 0 WHEN {_IS_SHORT} THEN 2 ELSE 3 END AS width",
     )
-    cuts = "sequence(1, IF(width = 0, 1, 1 + edits * (width + 1)), width + 1)"
-    partner_sizes = "IF(width = 0, array(0), sequence(longer_size - edits, longer_size))"
-    return longer.selectExpr("*", f"explode({cuts}) AS cut_at").selectExpr(
-        "*", "substr(longer, cut_at, width) AS fragment", f"explode({partner_sizes}) AS size_key"
+
+
+def _rarest_pieces(members: DataFrame) -> DataFrame:
+    """The ``pieces`` of each ``node`` that the fewest of its house have in the same place. Wider ones win ties."""
+    pieces = with_columns(members, piece=f"explode({_PIECES})").selectExpr(
+        "node", "piece", f"{_EDITS} + 1 AS wanted", f"xxhash64(house, {_START}, {_PIECE_TEXT}) AS key"
     )
+    shared = materialize(summarise(pieces, ["key"], others="count(*) - 1").where("others > 0"), "shared-pieces")
+    priced = with_columns(attach(pieces, shared, "key"), cost=f"coalesce(others, 0) + 1D / {_WIDTH}")
+    costs = summarise(priced, ["node", "wanted"], costs="sort_array(collect_list(struct(piece, cost))).cost")
+    return materialize(costs.select("node", cheapest_pieces("costs", "wanted").alias("pieces")), "rarest-pieces")
 
 
 def _windows(members: DataFrame) -> DataFrame:
-    """Every piece of each spelling, as the shorter of a pair, that could equal a partner's fragment."""
-    widths = f"CASE WHEN {_IS_SMALL} THEN array(0) WHEN {_IS_SHORT} THEN array(2, 3) ELSE array(3) END"
-    return (
-        members.selectExpr("*", "explode(IF(anchored, array(false), array(false, true))) AS partner_anchored")
-        .selectExpr("*", f"explode({widths}) AS width")
-        .selectExpr("*", "explode(sequence(1, IF(width = 0, 1, greatest(1, length(spelling) - 1)))) AS found_at")
-        .selectExpr(
-            "house",
-            "crowd",
-            "partner_anchored",
-            "node AS b",
-            "spelling AS shorter",
-            "length(spelling) AS size",
-            "IF(width = 0, 0, length(spelling)) AS size_key",
-            *_ALPHABET,
-            "found_at",
-            "substr(spelling, found_at, width) AS fragment",
-        )
-    )
+    """Every piece of each spelling as the shorter of a pair, also with a swap at its end undone."""
+    unswapped = f"concat(substr(spelling, {_START}, {_WIDTH} - 1), substr(spelling, {_START} + {_WIDTH} - 1 + swap, 1))"
+    pieces = with_columns(with_columns(members, piece=f"explode({_PIECES})"), swap="explode(array(0, 1))")
+    whole = pieces.where(f"{_START} + {_WIDTH} - 1 + swap <= length(spelling)")
+    return _as_shorter(whole, "house", f"xxhash64({_START}, {unswapped}) AS key", "anchored", *_ALPHABET)
 
 
 def _letter_counts(letters: str) -> str:
-    """SQL: four bits per letter, one for each time that the spelling has it. A small house does without."""
+    """SQL: four bits per letter, one for each time that the spelling has it. An edit takes at most one away."""
     count = "least(4, length(spelling) - length(replace(spelling, letter)))"
-    bits = f"aggregate({string_array(letters)}, 0L, (bits, letter) -> shiftleft(bits, 4) + shiftleft(1, {count}) - 1)"
-    return f"IF({_IS_SMALL}, 0L, {bits})"
+    return f"aggregate({string_array(letters)}, 0L, (bits, letter) -> shiftleft(bits, 4) + shiftleft(1, {count}) - 1)"
