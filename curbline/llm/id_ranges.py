@@ -1,45 +1,66 @@
-"""Range partitions of ``doc_id`` with fixed bounds, so that several passes over a table agree on them."""
+"""Range partitions of ``doc_id`` with fixed bounds, so that several passes over a table agree on them.
+
+The bounds come from the id column alone, whereas Spark's own range partitioning samples whole rows.
+"""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame
 
+from curbline.functions.expressions import let
 from curbline.operators.frames import with_columns
 from curbline.operators.sizing import task_count
 
+# Orders the rows that share an id, and is spread evenly enough to cut them into ranges.
+TEXT_CHECKSUM = "crc32(coalesce(text, ''))"
+
 _BYTES_PER_RANGE = 2**27
 _MOST_RANGES = 2**16
 
 
-def long_array(values: Iterable[int]) -> str:
+def long_array(values: Iterable[int | None]) -> str:
     """An ``array<bigint>`` constant that stays cheap to parse however long it is."""
-    return f"from_json('[{','.join(map(str, values))}]', 'array<bigint>')"
+    items = ",".join("null" if value is None else str(value) for value in values)
+    return f"from_json('[{items}]', 'array<bigint>')"
 
 
 @dataclass(frozen=True)
 class IdRanges:
-    """Consecutive ranges of ids, each but the first beginning at one of ``bounds``. Null lies in the first."""
+    """The rows in order of id, cut ``null_cuts`` times among the null ids, which come first, and then at ``cuts``.
+
+    An id with rows enough for several ranges is listed as often as it is cut.
+    """
 
-    bounds: list[int]
+    null_cuts: int
+    cuts: list[int]
 
     @classmethod
-    def of(cls, docs: DataFrame, total_bytes: int) -> "IdRanges":
-        """Ranges of about equally many rows, enough of them for the cluster and for a table of this size."""
-        count = min(max(task_count(docs.sparkSession), total_bytes // _BYTES_PER_RANGE, 2), _MOST_RANGES)
-        shares = [number / count for number in range(1, count)]
-        quantiles = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id").approxQuantile("doc_id", shares, 0.1 / count)
-        return cls(sorted({min(int(bound), 2**63 - 1) for bound in quantiles}))
+    def of(cls, docs: DataFrame, total_bytes: int, at_least: int | None = None) -> "IdRanges":
+        """Ranges of about equally many rows: enough for a table of this size, and by default for the cluster."""
+        count = min(max(at_least or task_count(docs.sparkSession), total_bytes // _BYTES_PER_RANGE, 2), _MOST_RANGES)
+        ids = docs.selectExpr("coalesce(double(doc_id), double('-inf')) AS doc_id")
+        quantiles = ids.approxQuantile("doc_id", [number / count for number in range(1, count)], 0.1 / count)
+        return cls(quantiles.count(-inf), sorted(min(int(cut), 2**63 - 1) for cut in quantiles if cut > -inf))
 
     def __len__(self) -> int:
-        return len(self.bounds) + 1
+        return self.null_cuts + len(self.cuts) + 1
 
-    def number(self) -> str:
-        """SQL for the number of a row's range, by binary search."""
-        steps = ", ".join(str(2**power) for power in reversed(range(len(self).bit_length())))
-        advance = f"IF(doc_id >= get({long_array(self.bounds)}, low + step - 1), low + step, low)"
-        return f"aggregate(array({steps}), 0, (low, step) -> {advance})"
+    def number(self, tie: str = "0L") -> str:
+        """SQL for the number of a row's range. An id that is cut is dealt in order of the unsigned 32-bit ``tie``."""
+        return let(
+            f"IF(lowest = highest, lowest, lowest + int(shiftright({tie} * (highest - lowest + 1), 32)))",
+            lowest=f"IF(doc_id IS NULL, 0, {self._cuts_passed('>')})",
+            highest=self._cuts_passed(">="),
+        )
+
+    def partition(self, docs: DataFrame, name: str, tie: str) -> DataFrame:
+        """Add the range's :meth:`number` as column ``name`` and give each range its own task."""
+        return with_columns(docs, **{name: self.number(tie)}).repartitionById(len(self), name)
 
-    def partition(self, docs: DataFrame, name: str) -> DataFrame:
-        """Add the range's number as column ``name`` and give each range its own task."""
-        return with_columns(docs, **{name: self.number()}).repartitionById(len(self), name)
+    def _cuts_passed(self, comparison: str) -> str:
+        """SQL for a binary search that counts the null cuts and those to which ``doc_id`` compares as given."""
+        steps = ", ".join(str(2**power) for power in reversed(range(len(self).bit_length())))
+        advance = f"IF(doc_id {comparison} get({long_array(self.cuts)}, low + step - 1), low + step, low)"
+        return f"{self.null_cuts} + aggregate(array({steps}), 0, (low, step) -> {advance})"

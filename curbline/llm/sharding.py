@@ -1,7 +1,7 @@
 """Contiguous shards of nearly equal bytes, from global prefix sums. Only built-in Spark functions are used.
 
-The table is range-partitioned by ``doc_id``. The bytes before a row are the total of all earlier
-partitions plus a running sum within its own, so no task sees more than its partition.
+The table is range-partitioned by ``doc_id``, and a very common id by its texts' checksums. The bytes before a
+row are the total of all earlier partitions plus a running sum within its own, so no task sees more than that.
 """
 
 from collections.abc import Mapping
@@ -9,7 +9,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from curbline.llm.id_ranges import IdRanges, long_array
+from curbline.llm.id_ranges import TEXT_CHECKSUM, IdRanges, long_array
 from curbline.llm.selection import spare_name
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.scratch import materialize
@@ -21,33 +21,34 @@ def assign_shards(docs: DataFrame, n_shards: int, row_overhead: int = ROW_OVERHE
     """Add each row's ``size``, its ``shard`` from 0 and its ``slot`` in the shard, gapless from 0.
 
     The size is the UTF-8 bytes of ``text``, none if null, plus ``row_overhead``. Rows are laid end to end
-    by ``doc_id``, null first, then by size and text; repeated rows get a slot each. The line is cut into
+    by ``doc_id``, null first, then by the text's CRC-32; repeated rows get a slot each. The line is cut into
     equal parts and a row goes where its middle lies, so a shard is within one row's size of its share, and
     may be empty beside a very long text. Other columns pass through unless they bear one of the three
     names. An empty table stays empty. The texts are shuffled once.
     """
     if n_shards < 1 or row_overhead < 1:
         raise ValueError("n_shards and row_overhead must be at least 1")
-    sized = with_columns(docs, size=f"coalesce(octet_length(text), 0) + {row_overhead}L")
-    sizes = materialize(sized.select("doc_id", "size"), "sizes")
+    part, tie = spare_name(docs, "part"), spare_name(docs, "tie")
+    sized = with_columns(docs, size=f"coalesce(octet_length(text), 0) + {row_overhead}L", **{tie: TEXT_CHECKSUM})
+    sizes = materialize(sized.select("doc_id", tie, "size"), "sizes")
     total = sizes.selectExpr("sum(size)").first()[0] or 1
-    ranges, part = IdRanges.of(sizes, total), spare_name(docs, "part")
-    totals = summarise(with_columns(sizes, part=ranges.number()), ["part"], n_bytes="sum(size)", n_rows="count(*)")
+    ranges = IdRanges.of(sizes, total)
+    totals = summarise(with_columns(sizes, part=ranges.number(tie)), ["part"], n_bytes="sum(size)", n_rows="count(*)")
     totals = totals.collect()
     bytes_before = _sums_before({row.part: row.n_bytes for row in totals}, len(ranges))
     rows_before = _sums_before({row.part: row.n_rows for row in totals}, len(ranges))
 
     def place(rows: DataFrame, order: str) -> DataFrame:
-        so_far = f"OVER (PARTITION BY {part} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+        so_far = f"OVER (PARTITION BY {part} ORDER BY doc_id, {tie}, {order} ROWS UNBOUNDED PRECEDING)"
         twice_middle = f"2 * ({bytes_before}[{part}] + sum(size) {so_far}) - size"
         return with_columns(
-            ranges.partition(rows, part),
+            ranges.partition(rows, part, tie),
             shard=f"CAST(CAST({twice_middle} AS decimal(20)) * {n_shards} DIV {2 * total} AS int)",
             slot=f"{rows_before}[{part}] + count(*) {so_far} - 1",
-        ).drop(part)
+        ).drop(part, tie)
 
-    shard_rows = dict(place(sizes, "doc_id, size").groupBy("shard").count().collect())
-    return with_columns(place(sized, "doc_id, size, text"), slot=f"slot - {_sums_before(shard_rows, n_shards)}[shard]")
+    shard_rows = dict(place(sizes, "size").groupBy("shard").count().collect())
+    return with_columns(place(sized, "size, text"), slot=f"slot - {_sums_before(shard_rows, n_shards)}[shard]")
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int, row_overhead: int = ROW_OVERHEAD) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small corpora. All their texts are made up for the tests."""
 
 import random
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ SYLLABLES = {
 }
 
 # Columns that bear the names of the operators' results and working columns, or are awkward to quote.
-CLASHING = "key KEY_ size shard slot part score ids words word bits listed repeats guess node a.b".split()
+CLASHING = "key KEY_ size shard slot part tie score ids words word bits listed repeats guess node a.b".split()
 
 _TYPES = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 
@@ -44,6 +45,16 @@ def odd_rows():
     ]
 
 
+def crowded_rows(hot_id, count):
+    """Rows of doc_id and text, every other one of which has the same id."""
+    return [(hot_id if number % 2 else number, prose(number, 3 + number % 20)) for number in range(count)]
+
+
+def stream_order(row):
+    """The sort key of a row of doc_id and text in shards and token files."""
+    return row[0] is not None, row[0], zlib.crc32((row[1] or "").encode())
+
+
 def documents(spark, rows, clashing=False):
     """A table of as many of the four columns as the rows have, in several partitions."""
     columns = zip(*rows) if rows else [[]] * len(_TYPES)
