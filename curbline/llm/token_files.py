@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.functions.spans import offsets_of, slices
 from curbline.llm.addressable_codes import CHUNK_WIDTHS, Level, decode, encode, values_at
 from curbline.llm.batches import byte_strings, runs, value_sizes
+from curbline.llm.id_ranges import TEXT_CHECKSUM, IdRanges
 from curbline.llm.tokenizing import TextEncoder
 from curbline.operators.frames import with_columns
 from curbline.operators.lookups import as_lookup
@@ -30,7 +32,6 @@ from curbline.sources.filesystem import Folder
 
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint"
 _SLICE_BYTES = 2**21
-_STORED_BYTES_PER_TASK = 2**27
 
 
 def write_token_files(
@@ -44,8 +45,8 @@ def write_token_files(
 ) -> None:
     """Encode each whole ``text``, append ``end_id``, and write all ids by ascending ``doc_id`` to an empty folder.
 
-    A null or empty text is the end id alone. Null ids come first, and rows with equal ids are all written,
-    ordered by text. A file is closed after about ``file_tokens`` ids, but never within a document, however
+    A null or empty text is the end id alone. Null ids come first, and rows with equal ids are all written, in the
+    order of their texts' CRC-32. A file is closed after about ``file_tokens`` ids, but never within a document, however
     long. Other columns are ignored, and an empty table gives an empty manifest. ``by_word`` is explained at
     :class:`TextEncoder`. The folder must be on shared storage that Arrow can open too.
     """
@@ -53,9 +54,10 @@ def write_token_files(
     if Folder(spark, path).names():
         raise FileExistsError(f"{path} is not empty")
     encoder = TextEncoder(tokenizer_path, by_word)
-    tasks = max(spark.sparkContext.defaultParallelism, stored_bytes(docs) // _STORED_BYTES_PER_TASK)
-    texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").repartitionByRange(tasks, "doc_id")
-    ordered = with_columns(texts.sortWithinPartitions("doc_id", "text"), text="make_valid_utf8(text)")
+    texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
+    ranges = IdRanges.of(texts, stored_bytes(docs), at_least=spark.sparkContext.defaultParallelism)
+    dealt = ranges.partition(texts, "part", TEXT_CHECKSUM).sortWithinPartitions("doc_id", F.expr(TEXT_CHECKSUM), "text")
+    ordered = dealt.selectExpr("doc_id", "make_valid_utf8(text) AS text")
     written = ordered.mapInArrow(partial(_write_files, path, encoder, end_id, file_tokens, widths), _MANIFEST)
     files = running_total(materialize(written, "token-files"), ["file"], "n_tokens", "start")
     with_columns(files, start="start - n_tokens").write.parquet(f"{path}/manifest")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from curbline.llm import addressable_codes, queries
 from curbline.llm.token_files import read_token_files, tokens_at, write_token_files
 from curbline.llm.tokenizing import TextEncoder, tokenizer_file
-from tests.llm.corpora import documents, odd_rows, prose, sample_documents, tuples
+from tests.llm.corpora import crowded_rows, documents, odd_rows, prose, sample_documents, stream_order, tuples
 
 _BYTE_TOKENIZER = "byte_bpe_50k.json"
 _AWKWARD = [*"aAÉ×Σİ1'.$ \n\x0b\x1c\xa0́", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
@@ -66,9 +66,10 @@ def test_a_tokenizer_that_encodes_blanks_is_not_applied_by_word():
 
 def test_odd_rows_come_back_in_order_and_any_token_can_be_read(spark, tmp_path):
     rows = [row[:2] for row in odd_rows()] + [(number, prose(number, 50)) for number in range(10, 200)]
+    rows += crowded_rows(100, 600)
     path, tokenizer = str(tmp_path / "token files"), tokenizer_file(_BYTE_TOKENIZER)
     write_token_files(documents(spark, rows, clashing=True), path, tokenizer, end_id=2, file_tokens=1000)
-    rows.sort(key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    rows.sort(key=stream_order)
     ids = _ids(_BYTE_TOKENIZER, [text for _, text in rows])
     expected = zip(accumulate(map(len, ids), initial=0), (number for number, _ in rows), map(bytes, ids))
     assert sorted(tuples(read_token_files(spark, path), "start", "doc_id", "ids")) == list(expected)
