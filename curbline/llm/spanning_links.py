@@ -71,7 +71,9 @@ def _block_pairs(crowd: DataFrame, block_weight: int) -> DataFrame:
         unfinished, own="IF(settled, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open))"
     )
     paired = with_columns(dealt, other="explode(sequence(0L, n_open + IF(settled, 0, n_settled) - 1))")
-    return with_columns(paired.where("own != other"), low="least(own, other)", high="greatest(own, other)")
+    # A block's own members meet in any of its pairs, so only a block without a partner needs a tile to itself.
+    paired = paired.where("own != other OR n_open + n_settled = 1")
+    return with_columns(paired, low="least(own, other)", high="greatest(own, other)")
 
 
 def _search(tiles: DataFrame, comparer: Comparer) -> DataFrame:

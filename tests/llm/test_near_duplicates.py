@@ -82,6 +82,15 @@ def test_texts_that_only_share_a_boilerplate_are_not_compared_across_blocks(spar
     assert sorted(tuples(found)) == _brute_force(texts) and compared == {149, 150}
 
 
+def test_near_copies_are_found_in_a_boilerplate_crowd_whose_anchor_is_a_loner(spark):
+    # Texts with fewer words of their own share more bands, so the anchor is one of the loners.
+    loners = [f"{_numbered(0, 200)} {_numbered(1000 * n, 1000 * n + 28)}" for n in range(1, 300)]
+    originals = [f"{_numbered(0, 200)} {_numbered(-1000 * n, -1000 * n + 35)}" for n in range(1, 9)]
+    texts = loners + originals + [f"{text} more" for text in originals]
+    found = duplicate_groups(documents(spark, list(enumerate(texts))), block_documents=32)
+    assert sorted(tuples(found)) == _brute_force(texts)
+
+
 def test_odd_rows(spark):
     found = tuples(duplicate_groups(documents(spark, odd_rows(), clashing=True)), "doc_id", "component_id", "kept")
     alone = [(number, number, True) for number in (1, 2, 3, 4, 5, 6, 7, 7, 7, None, None, -(2**63))]
