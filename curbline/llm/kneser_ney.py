@@ -2,17 +2,18 @@
 
 With c the count of an n-gram, or below the top order the number of symbols seen before it,
 
-    P(w | h) = (c(hw) - D(c(hw))) / c(h.) + backoff(h) * P(w | h without its first symbol)
+    P(w | h) = (c(hw) - D(c(hw)) + freed(h) * P(w | h without its first symbol)) / c(h.)
 
-where D is one of three discounts and backoff(h) is the share that they took. The recursion ends in the
-uniform distribution. Nothing but the vocabulary is broadcast. To be scored, documents are gathered in
-blocks. A block sends each shard one packet of the distinct n-grams that it needs from it, the packets
-are joined with the shards, and their answers are joined with the blocks again.
+where D is one of three discounts and freed(h) is what they took in all. The recursion ends in the uniform
+distribution over all possible symbols, so an unseen word pays for which word it is. Nothing is broadcast.
+To be scored, documents are gathered in blocks. A block sends each shard one packet of the distinct n-grams
+that it needs from it, the packets are joined with the shards, and their answers are joined with the blocks again.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched, pairwise
 from math import ceil
 
 import numpy as np
@@ -20,13 +21,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbline.functions.expressions import double
 from curbline.functions.spans import offsets_of, slices
 from curbline.llm.batches import sorted_set, value_sizes
-from curbline.llm.word_classes import END, START, SYMBOL_BITS, Vocabulary
-from curbline.operators.frames import over, row_hash, summarise, with_columns
+from curbline.llm.word_classes import END, N_SYMBOLS, START, symbols_of
+from curbline.operators.frames import row_hash, summarise, with_columns
 from curbline.operators.scratch import materialize, scratch_step
 from curbline.operators.sizing import task_count
 
@@ -35,46 +37,44 @@ SHARD_GRAMS = 2**18
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _SLICE_BYTES = 2**19
-# The n-grams of one context share a shard. Its number comes from a multiplication modulo this prime.
-_SHARD_FACTOR, _SHARD_PRIME = 48_271, 2**31 - 1
+_BATCHES_PER_PIECE = 100
+_SHARD = "shard long, grams binary, weights binary"
+_WEIGHTS = ("discounted", "total", "freed")
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A stored table with each ``shard``'s packed ``grams`` and ``weights``, and the vocabulary and order behind it.
+    """A stored table with each ``shard``'s packed ``grams`` and ``weights``, and the order behind it.
 
-    A gram holds its symbols in one bigint. Its weight is its discounted share of its context, and the
-    weight of its complement ``~gram`` is its backoff as a context.
+    A gram is a 64-bit hash of its symbols, and a shard is a range of those, so even the followers of one context
+    spread over all shards. A gram's weights are its discounted count and, as a context, its total and freed counts.
     """
 
-    vocabulary: Vocabulary
     order: int
     n_shards: int
     shards: DataFrame
 
 
-def train_ngram_model(
-    trusted: DataFrame, order: int = 3, vocabulary_size: int = 2048, shard_grams: int = SHARD_GRAMS
-) -> NgramModel:
+def train_ngram_model(trusted: DataFrame, order: int = 3, shard_grams: int = SHARD_GRAMS) -> NgramModel:
     """Count every whole ``text`` of a table. Null and blank texts add nothing, and repeated rows count each time.
 
-    An empty table gives the uniform model. Where counts are too few to estimate discounts, fixed ones are used.
+    All words and n-grams are kept, however rare. An empty table gives the uniform model. Where counts are too
+    few to estimate discounts, fixed ones are used.
     """
-    if not 1 <= order <= 63 // SYMBOL_BITS:
-        raise ValueError(f"the order must lie between 1 and {63 // SYMBOL_BITS}")
+    if not 1 <= order <= 4:
+        raise ValueError("the order must lie between 1 and 4")
+    words = [f"word_{place}" for place in range(order)]
     with scratch_step(trusted.sparkSession, "ngram-model") as keep:
-        texts = materialize(trusted.select("text"), "trusted")
-        vocabulary = Vocabulary.most_frequent(texts, vocabulary_size)
-        counted = texts.mapInArrow(partial(_count_grams, vocabulary, order), "gram long, uses long")
-        counts = [materialize(summarise(counted, ["gram"], uses="sum(uses)"), "counts")]
-        for length in reversed(range(1, order)):
-            endings = counts[-1].selectExpr(f"gram & {_mask(length)} AS gram")
-            counts.append(materialize(summarise(endings, ["gram"], uses="count(*)"), "continuations"))
+        grams = trusted.select("text").mapInArrow(partial(_list_grams, words), ", ".join(f"{w} long" for w in words))
+        counts = []
+        for first in range(order):
+            grams = materialize(summarise(grams, words[first:], uses="count(*)"), "counts")
+            counts.append(grams)
         n_shards = counts[0].count() // shard_grams + 1
-        shard = f"pmod(shiftright(gram, {SYMBOL_BITS}), {_SHARD_PRIME}) * {_SHARD_FACTOR} % {_SHARD_PRIME} % {n_shards}"
-        weights = with_columns(reduce(DataFrame.union, map(_weights_of_order, counts)), shard=shard)
-        shards = weights.groupBy("shard").applyInArrow(_pack_shard, "shard long, grams binary, weights binary")
-        return NgramModel(vocabulary, order, n_shards, keep(shards))
+        weights = reduce(DataFrame.union, map(_weights_of_order, counts))
+        pieces = weights.mapInArrow(partial(_shard_pieces, n_shards), _SHARD)
+        shards = pieces.groupBy("shard").applyInArrow(_merge_shard, _SHARD)
+        return NgramModel(order, n_shards, keep(shards))
 
 
 def perplexities(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -84,20 +84,18 @@ def perplexities(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BY
     and a null perplexity. Every row is returned, repeated or not. A task holds about ``block_bytes`` of text.
     """
     spark, rows = docs.sparkSession, docs.select("key", "text")
-    order, n_shards, uniform = model.order, model.n_shards, 1 / model.vocabulary.n_outcomes
+    order, n_shards = model.order, model.n_shards
     total_bytes = rows.selectExpr("sum(coalesce(octet_length(text), 0) + 64)").first()[0] or 0
     n_blocks = max(ceil(total_bytes / block_bytes), spark.sparkContext.defaultParallelism)
     dealt = with_columns(rows, block=f"pmod({row_hash(rows.select('key'))}, {n_blocks})")
-    encoded = StructType([dealt.schema["block"], dealt.schema["key"]]).add("symbols", "binary").toNullable()
     tasks = min(n_blocks, task_count(spark))
-    blocks = dealt.mapInArrow(partial(_encode, model.vocabulary), encoded)
-    blocks = blocks.repartitionById(tasks, "block").groupBy("block")
+    blocks = dealt.repartitionById(tasks, "block").groupBy("block")
 
     asked = blocks.applyInArrow(lambda block: _ask(block, order, n_shards), "block int, shard long, grams binary")
     answers = _join_shards(asked, model).repartitionById(tasks, "block")
     scored = StructType([rows.schema["key"]]).add("n_tokens", "long").add("perplexity", "double").toNullable()
-    together = blocks.cogroup(answers.groupBy("block"))
-    return together.applyInArrow(lambda block, known: _score_block(block, known, order, n_shards, uniform), scored)
+    together, types = blocks.cogroup(answers.groupBy("block")), to_arrow_schema(scored)
+    return together.applyInArrow(lambda block, known: _score_block(block, known, order).cast(types), scored)
 
 
 def discounts(rare: Mapping[int, int]) -> tuple[float, ...]:
@@ -121,21 +119,20 @@ def _join_shards(packets: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _weights_of_order(counts: DataFrame) -> DataFrame:
-    """The shares and backoffs of one order. A context has at most one row per symbol, so its window is bounded."""
+    """A row of weights for each gram of one order, and one for each of their contexts."""
+    words = counts.drop("uses").columns
     amounts = discounts(dict(counts.where("uses <= 4").groupBy("uses").count().collect()))
     discount = f"array({', '.join(map(double, amounts))})[least(uses, 3) - 1]"
-    discounted = with_columns(counts, context=f"shiftright(gram, {SYMBOL_BITS})", discount=discount)
-    in_context = over(["context"])
-    weighted = with_columns(
-        discounted,
-        share=f"float((uses - discount) / sum(uses) {in_context})",
-        backoff=f"IF(gram = min(gram) {in_context}, float(sum(discount) {in_context} / sum(uses) {in_context}), NULL)",
-    )
-    return weighted.selectExpr("stack(2, gram, share, ~context, backoff) AS (gram, weight)").dropna()
+    hashed = with_columns(counts, gram=_gram_of(words), context=_gram_of(words[:-1]), discount=discount)
+    contexts = summarise(hashed, ["context"], total="float(sum(uses))", freed="float(sum(discount))")
+    grams = hashed.selectExpr("gram", "float(uses - discount) AS discounted", "0F AS total", "0F AS freed")
+    return grams.union(contexts.selectExpr("context", "0F", "total", "freed"))
 
 
-def _mask(length: int) -> int:
-    return 2 ** (SYMBOL_BITS * length) - 1
+def _gram_of(words: Sequence[str]) -> str:
+    """SQL for the hash of some symbols: the XOR of them all, each rotated by its distance from the last."""
+    turned = (f"(shiftleft({word}, {n}) | shiftrightunsigned({word}, {64 - n}))" for n, word in enumerate(words[::-1]))
+    return " ^ ".join(turned) or "0L"
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -148,104 +145,121 @@ def _unpack(packed: bytes, dtype: type) -> np.ndarray:
     return np.frombuffer(planes.T.tobytes(), dtype)
 
 
-def _pack_shard(weights: pa.Table) -> pa.Table:
-    weights = weights.sort_by("gram")
-    grams, values = _pack(np.diff(weights["gram"], prepend=0)), _pack(weights["weight"].to_numpy())
-    return pa.table({"shard": weights["shard"][:1], "grams": [grams], "weights": [values]})
+def _unpack_grams(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.int64))
 
 
-def _grams(symbols: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
-    """The n-gram that ends at each symbol and at the end of each text."""
-    border = [END] + [START] * (order - 1)
-    padded = np.insert(symbols, np.repeat(offsets, order), np.tile(border, len(offsets)))[1:].astype(np.int64)
-    grams = padded
-    for offset in range(1, order):
-        grams = grams[:-1] << SYMBOL_BITS | padded[offset:]
-    return grams[padded[order - 1 :] != START]
+def _unpack_weights(packed: bytes) -> np.ndarray:
+    return _unpack(packed, np.float32).reshape(len(_WEIGHTS), -1)
 
 
-def _count_grams(vocabulary: Vocabulary, order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (batch["text"][part] for batch in batches for part in slices(value_sizes(batch["text"]), BLOCK_BYTES)):
-        parts = (vocabulary.symbols(texts[part]) for part in slices(value_sizes(texts), _SLICE_BYTES))
-        grams = np.concatenate([_grams(symbols, np.unique(offsets), order) for symbols, offsets in parts])
-        yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "uses"])
+def _packets(grams: np.ndarray, n_shards: int) -> tuple[np.ndarray, list[slice], list[bytes]]:
+    """The shards of sorted grams, the grams' span for each, and those spans packed."""
+    shards = ((grams >> 32) + 2**31) * n_shards >> 32
+    starts = [0, *(np.flatnonzero(shards[1:] != shards[:-1]) + 1)]
+    spans = [slice(start, stop) for start, stop in pairwise([*starts, len(grams)])]
+    return shards[starts], spans, [_pack(np.diff(grams[span], prepend=0)) for span in spans]
 
 
-def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shard_pieces(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of weights, packed by shard so that few and small rows are shuffled."""
+    for some in batched(filter(len, batches), _BATCHES_PER_PIECE):
+        rows = pa.concat_batches(some)
+        by_gram = np.argsort(rows["gram"].to_numpy())
+        weights = np.stack([rows[name].to_numpy()[by_gram] for name in _WEIGHTS])
+        shards, spans, grams = _packets(rows["gram"].to_numpy()[by_gram], n_shards)
+        yield pa.record_batch({"shard": shards, "grams": grams, "weights": [_pack(weights[:, span]) for span in spans]})
+
+
+def _merge_shard(pieces: pa.Table) -> pa.Table:
+    """One row of all pieces, in which a gram's weights as a gram and as a context come together."""
+    listed = np.concatenate([_unpack_grams(piece) for piece in pieces["grams"].to_pylist()])
+    parts = np.concatenate([_unpack_weights(piece) for piece in pieces["weights"].to_pylist()], axis=1)
+    grams, places = np.unique(listed, return_inverse=True)
+    weights = _pack(np.array([np.bincount(places, part) for part in parts], np.float32))
+    return pa.table({"shard": pieces["shard"][:1], "grams": [_pack(np.diff(grams, prepend=0))], "weights": [weights]})
+
+
+def _padded(symbols: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols with each text's start and end marked, and the places of those that are predicted."""
+    border = [END] + [START] * order
+    padded = np.insert(symbols, np.repeat(offsets, len(border)), np.tile(border, len(offsets)))[1:]
+    return padded, np.flatnonzero(padded != START)
+
+
+def _list_grams(words: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(value_sizes(batch["text"]), _SLICE_BYTES):
-            symbols, offsets = vocabulary.symbols(batch["text"][part])
-            packed = pa.array(map(_pack, np.split(symbols, offsets[1:-1])), pa.binary())
-            yield batch[part].select(["block", "key"]).append_column("symbols", packed)
+            symbols, offsets = symbols_of(batch["text"][part])
+            padded, predicted = _padded(symbols, np.unique(offsets), len(words))
+            yield pa.record_batch([padded[predicted - back] for back in reversed(range(len(words)))], words)
 
 
-def _block_grams(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A slice of documents at a time: their n-grams, and each one's number of symbols."""
-    for part in slices(value_sizes(block["symbols"]), _SLICE_BYTES):
-        texts = [_unpack(packed, np.uint16) for packed in block["symbols"][part].to_pylist()]
-        sizes = np.array([len(symbols) for symbols in texts])
-        yield _grams(np.concatenate(texts), offsets_of(sizes), order), sizes
+def _block_symbols(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The symbols and offsets of a slice of documents at a time."""
+    texts = block["text"]
+    return (symbols_of(texts[part].combine_chunks()) for part in slices(value_sizes(texts), _SLICE_BYTES))
 
 
-def _distinct_grams(block: pa.Table, order: int) -> np.ndarray:
-    return sorted_set(np.concatenate([sorted_set(grams) for grams, _ in _block_grams(block, order)]))
+def _grams(symbols: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """In row n the hashes, as by :func:`_gram_of`, of the n symbols up to each place; and the predicted places."""
+    padded, predicted = _padded(symbols, offsets, order)
+    grams = np.zeros((order + 1, len(padded)), np.uint64)
+    for length in range(order):
+        contexts = np.roll(grams[length], 1)
+        grams[length + 1] = (contexts << 1 | contexts >> 63) ^ padded.view(np.uint64)
+    return grams.view(np.int64), predicted
 
 
-def _needed_keys(grams: np.ndarray, order: int, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted endings of distinct n-grams and the contexts of those, and the shard of each."""
-    keys = []
-    for length in reversed(range(order)):
-        keys += [grams, sorted_set(~(grams >> SYMBOL_BITS))]
-        grams = sorted_set(grams & _mask(length))
-    keys = np.sort(np.concatenate(keys))
-    shards = (keys >> SYMBOL_BITS) % _SHARD_PRIME * _SHARD_FACTOR % _SHARD_PRIME % n_shards
-    return keys, shards.astype(np.min_scalar_type(n_shards))
+def _distinct_grams(parts: Iterable[tuple[np.ndarray, np.ndarray]], order: int) -> np.ndarray:
+    return sorted_set(np.concatenate([sorted_set(_grams(*part, order)[0].ravel()) for part in parts]))
 
 
 def _ask(block: pa.Table, order: int, n_shards: int) -> pa.Table:
-    keys, shards = _needed_keys(_distinct_grams(block, order), order, n_shards)
-    by_shard = np.argsort(shards, kind="stable")
-    keys, shards = keys[by_shard], shards[by_shard].astype(np.int64)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    packets = [_pack(np.diff(packet, prepend=0)) for packet in np.split(keys, starts[1:])]
-    return pa.table({"block": pa.repeat(block["block"][0], len(starts)), "shard": shards[starts], "grams": packets})
+    shards, _, packets = _packets(_distinct_grams(_block_symbols(block), order), n_shards)
+    return pa.table({"block": pa.repeat(block["block"][0], len(shards)), "shard": shards, "grams": packets})
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shard comes before the packets for it. An answer has a weight for each key of its packet, 0 if unseen."""
+    """Each shard comes before the packets for it. An answer has the weights of each gram asked for, 0 if unseen."""
     replica = grams = weights = None
-    for batch in batches:
+    for batch in (whole[part] for whole in batches for part in slices(value_sizes(whole["grams"]), _SLICE_BYTES)):
         answers = []
         for row in batch.to_pylist():
-            keys = np.cumsum(_unpack(row["grams"], np.int64))
+            keys = _unpack_grams(row["grams"])
             if row["block"] < 0:
-                replica, grams, weights = row["replica"], keys, _unpack(row["weights"], np.float32)
+                replica, grams, weights = row["replica"], keys, _unpack_weights(row["weights"])
             elif row["replica"] == replica:
                 places = np.searchsorted(grams[:-1], keys)
-                answers.append(_pack(weights[places] * (grams[places] == keys)))
+                answers.append(_pack(weights.take(places, axis=1) * (grams[places] == keys)))
             else:
-                answers.append(_pack(np.zeros(len(keys), np.float32)))
+                answers.append(_pack(np.zeros((len(_WEIGHTS), len(keys)), np.float32)))
         packets = batch.select(["block", "shard"]).filter(pc.greater_equal(batch["block"], 0))
         yield packets.append_column("weights", pa.array(answers, pa.binary()))
 
 
-def _score_block(block: pa.Table, answers: pa.Table, order: int, n_shards: int, uniform: float) -> pa.Table:
-    """Interpolate the probability of each distinct n-gram of a block once, and average the logarithms by document."""
-    distinct = _distinct_grams(block, order)
-    keys, shards = _needed_keys(distinct, order, n_shards)
-    packets, weights = answers.sort_by("shard")["weights"].to_pylist(), np.empty(len(keys), np.float32)
-    weights[np.argsort(shards, kind="stable")] = np.concatenate([_unpack(packet, np.float32) for packet in packets])
-    probability = np.full(len(distinct), uniform)
-    for length in range(1, order + 1):
-        endings = distinct & _mask(length)
-        share, backoff = (weights[np.searchsorted(keys, key)] for key in (endings, ~(endings >> SYMBOL_BITS)))
-        probability = share + np.where(backoff > 0, backoff, 1) * probability
+def _score_block(block: pa.Table, answers: pa.Table, order: int) -> pa.Table:
+    """Interpolate the probability of each symbol of a block, and average the logarithms by document."""
+    parts = list(_block_symbols(block))
+    distinct = _distinct_grams(parts, order)
+    weights, filled = np.empty((len(_WEIGHTS), len(distinct)), np.float32), 0
+    for row in np.argsort(answers["shard"].to_numpy()):
+        packet = _unpack_weights(answers["weights"][row].as_py())
+        weights[:, filled : filled + packet.shape[1]] = packet
+        filled += packet.shape[1]
 
     sums, n_tokens = [], []
-    for grams, sizes in _block_grams(block, order):
-        own, places = np.unique(grams, return_inverse=True)
-        surprise = -np.log(probability[np.searchsorted(distinct, own)])
-        sums.append(np.add.reduceat(surprise[places], offsets_of(sizes + 1)[:-1]))
+    for symbols, offsets in parts:
+        (grams, predicted), sizes = _grams(symbols, offsets, order), np.diff(offsets)
+        probability, context = np.full(len(predicted), 1 / N_SYMBOLS), None
+        for of_length in grams:
+            own, places = np.unique(of_length, return_inverse=True)
+            known = weights.take(np.searchsorted(distinct, own), axis=1)
+            if context is not None:
+                total, freed = context
+                np.divide(known[0][places[predicted]] + freed * probability, total, out=probability, where=total > 0)
+            context = known[1:].take(places[predicted - 1], axis=1)
+        sums.append(np.add.reduceat(-np.log(probability), offsets_of(sizes + 1)[:-1]))
         n_tokens.append(sizes)
     n_tokens = np.concatenate(n_tokens)
     perplexity = pa.array(np.exp(np.concatenate(sums) / (n_tokens + 1)), mask=n_tokens == 0)

@@ -17,7 +17,6 @@ def classify_quality(
     docs: DataFrame,
     trusted_ids: DataFrame,
     order: int = 3,
-    vocabulary_size: int = 2048,
     spreads: float = 8.0,
     min_ratio: float = 2.5,
     short_tokens: int = 20,
@@ -38,7 +37,7 @@ def classify_quality(
     spark = docs.sparkSession
     trusted_ids = materialize(trusted_ids.selectExpr("CAST(doc_id AS bigint) AS doc_id"), "trusted-ids")
     trusted = keep_rows(docs.select("doc_id", "text"), "CAST(doc_id AS bigint)", trusted_ids)
-    model = train_ngram_model(trusted, order, vocabulary_size)
+    model = train_ngram_model(trusted, order)
     scores = materialize_step(spark, lambda: perplexities(docs.selectExpr(f"{_KEY} AS key", "text"), model), "scores")
 
     scored = with_columns(scores, language=_LANGUAGE)

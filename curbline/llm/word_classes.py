@@ -1,88 +1,45 @@
-"""Texts as symbols of an n-gram model: frequent tokens stand for themselves, and all others for their shape.
+"""Texts as symbols of an n-gram model: every token, however rare, stands for itself by its 64-bit hash.
 
 A token is a run of ASCII letters, digits and characters beyond ASCII, or any other single character
-but a blank, so punctuation and inner line breaks count. A shape is the kinds of characters in a token and
-its rough length. A rare token that repeats the one before it has a symbol of its own.
+but a blank, so punctuation and inner line breaks count. Each token has a second symbol for where it repeats
+the one before it, so that stutter does not pass for a run of likely words.
 """
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from curbline.functions.spans import offsets_of, slices
-from curbline.llm.batches import byte_strings, text_bytes, value_sizes
-from curbline.operators.frames import summarise
-
-SYMBOL_BITS = 15
-START, END, REPEAT = 1, 2, 3
-
-_LOWER, _UPPER, _DIGIT, _BEYOND_ASCII = 1, 2, 4, 8
-_LENGTH_STEPS = (4, 7, 10)
-_FIRST_SHAPE = REPEAT + 1
-_FIRST_WORD = _FIRST_SHAPE + 16 * (len(_LENGTH_STEPS) + 1)
-_KINDS = np.array(
-    [
-        _LOWER * byte.islower() + _UPPER * byte.isupper() + _DIGIT * byte.isdigit() + _BEYOND_ASCII * (byte > b"\x7f")
-        for byte in map(int.to_bytes, range(256))
-    ],
-    np.uint8,
-)
-_COUNTED_BYTES = 2**22
+import xxhash
 
+from curbline.functions.spans import offsets_of
+from curbline.llm.batches import byte_strings, text_bytes
 
-class Vocabulary:
-    """The frequent tokens, as UTF-8, that have symbols of their own."""
+N_SYMBOLS = 2**64
+# No token holds a blank, so these two are the symbols of none.
+START, END = (xxhash.xxh3_64_intdigest(name) >> 1 for name in (b" start", b" end"))
 
-    def __init__(self, words: Sequence[bytes]):
-        if _FIRST_WORD + len(words) > 2**SYMBOL_BITS:
-            raise ValueError(f"a vocabulary holds at most {2**SYMBOL_BITS - _FIRST_WORD} words")
-        self.words = pa.array(words, pa.large_binary())
+_REPEAT_FACTOR = 0x2545F4914F6CDD1D
+_IN_WORD = np.array([byte.isalnum() or byte > b"\x7f" for byte in map(int.to_bytes, range(256))])
 
-    @classmethod
-    def most_frequent(cls, docs: DataFrame, size: int, min_count: int = 5) -> "Vocabulary":
-        """The ``size`` commonest tokens of all texts that occur ``min_count`` times; ties go to the lower bytes."""
-        counts = docs.select("text").mapInArrow(_count_tokens, "token binary, uses bigint")
-        totals = summarise(counts, ["token"], uses="sum(uses)").where(f"uses >= {min_count}")
-        return cls([bytes(row.token) for row in totals.orderBy(F.desc("uses"), "token").limit(size).collect()])
 
-    @property
-    def n_outcomes(self) -> int:
-        """How many symbols may be predicted, which is all but :data:`START`."""
-        return _FIRST_WORD + len(self.words) - END
-
-    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The 16-bit symbols of all texts in a row, and the offsets at which the texts start and end."""
-        tokens, offsets = _tokens(texts)
-        tokens = tokens.dictionary_encode()
-        data, starts = text_bytes(tokens.dictionary)
-        shapes = np.bitwise_or.reduceat(_KINDS.take(data), starts[:-1])
-        shapes = _FIRST_SHAPE + shapes + 16 * np.searchsorted(_LENGTH_STEPS, np.diff(starts), "right")
-        words = pc.index_in(tokens.dictionary, self.words).fill_null(-1).to_numpy()
-        numbers = tokens.indices.to_numpy()
-        symbols = np.where(words >= 0, _FIRST_WORD + words, shapes).astype(np.uint16).take(numbers)
-        repeats = np.flatnonzero((numbers[1:] == numbers[:-1]) & (symbols[1:] < _FIRST_WORD)) + 1
-        symbols[np.setdiff1d(repeats, offsets)] = REPEAT
-        return symbols, offsets
+def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts in a row, and the offsets at which the texts start and end."""
+    tokens, offsets = _tokens(texts)
+    tokens = tokens.dictionary_encode()
+    words = tokens.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    symbols = hashes.view(np.int64).take(tokens.indices.to_numpy())
+    repeats = np.flatnonzero(symbols[1:] == symbols[:-1]) + 1
+    symbols[np.setdiff1d(repeats, offsets)] *= _REPEAT_FACTOR
+    return symbols, offsets
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts, and the offsets at which the texts start and end among them."""
     data, offsets = text_bytes(pc.ascii_trim_whitespace(texts))
-    in_word = _KINDS.take(data) != 0
+    in_word = _IN_WORD.take(data)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~(in_word[:-1] & in_word[1:])
     is_cut[offsets] = True
     is_shown = (data != ord(" ")) & (data != ord("\t")) & (data != ord("\r"))
     firsts, lasts = np.flatnonzero(is_cut[:-1] & is_shown), np.flatnonzero(is_cut[1:] & is_shown)
     return byte_strings(data[is_shown], offsets_of(lasts - firsts + 1)), np.searchsorted(firsts, offsets)
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(value_sizes(batch["text"]), _COUNTED_BYTES):
-            tokens, uses = _tokens(batch["text"][part])[0].value_counts().flatten()
-            yield pa.record_batch({"token": tokens.cast(pa.binary()), "uses": uses})

@@ -1,7 +1,9 @@
 """Perplexities against the textbook recursion, and the filter against labels. The junk is made up for the tests."""
 
 import math
+import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -11,13 +13,24 @@ import pytest
 from curbline.llm import queries
 from curbline.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, perplexities, train_ngram_model
 from curbline.llm.quality import classify_quality, drop_rejected
-from curbline.llm.word_classes import END, REPEAT, START, Vocabulary
+from curbline.llm.word_classes import N_SYMBOLS, symbols_of
 from tests.llm.corpora import documents, odd_rows, prose, tuples
 
 
+def _words(text):
+    words = re.findall(r"\w+|[^ ]", (text or "").strip())
+    return [f"{word} again" if word == before else word for before, word in zip([None, *words], words)]
+
+
+def _random_letters(seed, n_words):
+    """Prose whose longer words are replaced by random letters, so that only their identity gives them away."""
+    draw, letters = random.Random(seed), string.ascii_lowercase
+    return re.sub(r"\w{6,}", lambda word: "".join(draw.choices(letters, k=len(word[0]))), prose(seed, n_words))
+
+
 class _TextbookModel:
-    def __init__(self, texts, vocabulary, order):
-        self.vocabulary, self.order = vocabulary, order
+    def __init__(self, texts, order):
+        self.order = order
         counts = Counter(gram for text in filter(None, texts) for gram in self.grams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for length in reversed(range(order)):
@@ -27,11 +40,11 @@ class _TextbookModel:
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, text):
-        symbols = [START] * (self.order - 1) + self.vocabulary.symbols(pa.array([text]))[0].tolist() + [END]
+        symbols = ["<start>"] * (self.order - 1) + _words(text) + ["<end>"]
         return list(zip(*(symbols[offset:] for offset in range(self.order))))
 
     def probability(self, gram):
-        lower = self.probability(gram[1:]) if gram[1:] else 1 / self.vocabulary.n_outcomes
+        lower = self.probability(gram[1:]) if gram[1:] else 1 / N_SYMBOLS
         if not (seen := self.followers.get(gram[:-1])):
             return lower
         count, discount = seen.get(gram[-1], 0), self.discounts[len(gram) - 1]
@@ -47,30 +60,41 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts({1: 100, 2: 50}) == discounts({1: 100, 2: 1, 3: 90, 4: 1}) == FALLBACK_DISCOUNTS
 
 
-def test_rare_tokens_are_known_by_their_shape():
-    symbols, offsets = Vocabulary([b"the", b","]).symbols(pa.array(["the the cat,dog Dog\ttiger tiger", None, "tiger"]))
+def test_every_token_has_a_symbol_of_its_own():
+    symbols, offsets = symbols_of(pa.array(["the the cat,dog Dog\ttiger tiger", None, "tiger"]))
     the, the_again, cat, comma, dog, capital_dog, tiger, tiger_again, next_tiger = symbols
-    assert offsets.tolist() == [0, 8, 8, 9] and len({the, cat, comma, capital_dog, tiger}) == 5
-    assert (the_again, dog, tiger_again, next_tiger) == (the, cat, REPEAT, tiger)
+    assert offsets.tolist() == [0, 8, 8, 9] and next_tiger == tiger
+    assert len({the, the_again, cat, comma, dog, capital_dog, tiger, tiger_again}) == 8
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_perplexities_equal_the_textbook_recursion(spark, without_broadcasts, order):
     training = [prose(seed, 150) for seed in range(20)] + [None, ""]
     texts = training[:3] + [prose(99, 300), prose(98, 50, "bb"), "ka", "### ###\n" * 9]
-    model = train_ngram_model(documents(spark, list(enumerate(training))), order, vocabulary_size=60, shard_grams=9)
-    tokens = Counter(token for text in training for token in re.findall(rb"\w+|\.", (text or "").encode()))
-    assert model.vocabulary.words.to_pylist() == sorted(tokens, key=lambda token: (-tokens[token], token))[:60]
-
-    textbook = _TextbookModel(training, model.vocabulary, order)
+    model = train_ngram_model(documents(spark, list(enumerate(training))), order, shard_grams=9)
+    textbook = _TextbookModel(training, order)
     context = textbook.grams(training[0])[5][:-1]
-    outcomes = range(END, END + model.vocabulary.n_outcomes)
-    assert sum(textbook.probability((*context, symbol)) for symbol in outcomes) == pytest.approx(1)
+    seen = [textbook.probability((*context, word)) for word in textbook.followers[()]]
+    assert sum(seen) + (N_SYMBOLS - len(seen)) * textbook.probability((*context, "<unseen>")) == pytest.approx(1)
     scored = perplexities(documents(spark, list(enumerate(texts))).toDF("key", "text"), model, block_bytes=900)
     found = [perplexity for _, perplexity in sorted(tuples(scored, "key", "perplexity"))]
     assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-6)
 
 
+def test_the_vocabulary_grows_with_the_trusted_text(spark):
+    model = train_ngram_model(documents(spark, [(0, " ".join(f"w{number}" for number in range(70_000)))]))
+    texts = documents(spark, list(enumerate(["w69990 w69991", "w69991 w69990", "w79991 w79990"]))).toDF("key", "text")
+    seen, reordered, unseen = (found for _, found in sorted(tuples(perplexities(texts, model), "key", "perplexity")))
+    assert seen < reordered < unseen
+
+
+def test_words_of_random_letters_are_rejected(spark):
+    clean = [(number, prose(number, 300), "aa") for number in range(200)]
+    junk = [(1000 + number, _random_letters(number, 300), "aa") for number in range(10)]
+    verdicts = classify_quality(documents(spark, clean + junk), spark.range(0, 200, 2).toDF("doc_id"))
+    assert sorted(tuples(verdicts.where("NOT keep"), "doc_id")) == [row[:1] for row in junk]
+
+
 def test_junk_and_blank_texts_go_and_clean_texts_stay(spark):
     clean = [(100 + n, prose(100 + n, 10 + 3 * n, lang), lang, "web") for n, lang in enumerate(["aa", "bb", "cc"] * 40)]
     junk = [(50, " | ".join(prose(1, 80).split()), "aa", "web"), (51, prose(2, 80, "bb").upper(), "bb", "web")]
