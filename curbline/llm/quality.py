@@ -25,10 +25,10 @@ def classify_quality(
 
     A Kneser-Ney model is trained on all documents whose ``doc_id`` is in ``trusted_ids``. The threshold comes from
     two quantiles of each language's perplexities: it is (median / lower tercile) ** ``spreads``, or at least
-    ``min_ratio``, times the median. Neither quantile lies among the junk unless half the language is junk, and
-    a clean corpus loses nothing to a quota. Training documents look better than they are, so they enter the
-    quantiles only in languages without others. A short text's perplexity is less certain: its margin is wider,
-    twice as wide at ``short_tokens``.
+    ``min_ratio``, times the median. Copies of a text count once, so neither quantile lies among the junk unless half
+    the language's distinct texts are junk, and a clean corpus loses nothing to a quota. Training documents and their
+    copies look better than they are, so they enter the quantiles only in languages without others. A short text's
+    perplexity is less certain: its margin is wider, twice as wide at ``short_tokens``.
 
     A null language is a language of its own. A null or blank text has no perplexity and is not kept; long texts
     are scored whole. A perplexity equal to the threshold is kept, repeated rows get equal results, other columns
@@ -55,11 +55,14 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _quantiles(scored: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """Each language's lower ``tercile`` and ``median``. Rounding the logarithms bounds the exact histogram's size."""
-
-    def of(rows: DataFrame, name: str) -> DataFrame:
-        return summarise(rows, ["language"], **{name: "percentile(round(ln(perplexity), 3), array(1 / 3, 1 / 2))"})
-
-    unseen = drop_rows(scored, "CAST(key.doc_id AS bigint)", trusted_ids)
-    both = of(scored, "of_all").join(of(unseen, "of_unseen"), "language", "left")
+    trained = keep_rows(scored, "CAST(key.doc_id AS bigint)", trusted_ids).select("key.text_hash").distinct()
+    rows = scored.select("language", "key.text_hash", "perplexity")
+    texts = summarise(rows, ["language", "text_hash"], surprise="round(ln(min(perplexity)), 3)")
+    both = summarise(
+        texts.join(with_columns(trained, trained="true"), "text_hash", "left"),
+        ["language"],
+        of_all="percentile(surprise, array(1 / 3, 1 / 2))",
+        of_unseen="percentile(IF(trained, NULL, surprise), array(1 / 3, 1 / 2))",
+    )
     tercile, median = (f"exp(coalesce(of_unseen, of_all)[{number}])" for number in range(2))
     return materialize(both.selectExpr("language", f"{tercile} AS tercile", f"{median} AS median"), "quantiles")

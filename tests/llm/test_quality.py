@@ -95,6 +95,19 @@ def test_words_of_random_letters_are_rejected(spark):
     assert sorted(tuples(verdicts.where("NOT keep"), "doc_id")) == [row[:1] for row in junk]
 
 
+def test_copies_do_not_move_the_threshold(spark):
+    clean = [(number, prose(number, 200), "aa") for number in range(120)]
+    junk = [(200 + number, " | ".join(prose(200 + number, 100).split()), "aa") for number in range(5)]
+    junk_copies = [(300 + number, *junk[0][1:]) for number in range(80)]
+    trusted_copies = [(400 + number, *clean[0][1:]) for number in range(35)]
+    trusted, columns = spark.range(0, 120, 2).toDF("doc_id"), ("doc_id", "threshold", "keep")
+    plain = sorted(tuples(classify_quality(documents(spark, clean + junk), trusted), *columns))
+    crowded = documents(spark, clean + junk + junk_copies + trusted_copies)
+    found = sorted(tuples(classify_quality(crowded, trusted), *columns))
+    assert [number for number, _, keep in found[len(clean) :] if not keep] == [row[0] for row in junk + junk_copies]
+    assert found[: len(plain)] == plain
+
+
 def test_junk_and_blank_texts_go_and_clean_texts_stay(spark):
     clean = [(100 + n, prose(100 + n, 10 + 3 * n, lang), lang, "web") for n, lang in enumerate(["aa", "bb", "cc"] * 40)]
     junk = [(50, " | ".join(prose(1, 80).split()), "aa", "web"), (51, prose(2, 80, "bb").upper(), "bb", "web")]
