@@ -2,10 +2,12 @@
 
 import re
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,13 @@ OUTPUT_DIR = "spark.curbline.outputDir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHORT_LIVED: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived_scratch", default=None)
 
+# For each session with steps under way: how many, and what the setting was before the first.
+_OPEN_STEPS: dict[SparkSession, tuple[int, str]] = {}
+_STEPS_LOCK = Lock()
+
+# Parquet looks at the size of a row group only every hundred rows, which is too seldom for rows of megabytes.
+_WIDE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8, "parquet.block.size": 2**24}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names in ``spark.checkpoint.dir``.
@@ -70,21 +79,54 @@ def lasting_scratch() -> Iterator[None]:
         _SHORT_LIVED.reset(outer)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame and read it back: its lineage is cut and its size becomes known."""
-    return _stored(frame, scratch_folder(frame.sparkSession, purpose))
+def materialize(frame: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write a frame, with any Parquet ``options``, and read it back: its lineage is cut and its size becomes known."""
+    return _stored(frame, scratch_folder(frame.sparkSession, purpose), **options)
 
 
 @contextmanager
-def scratch_step(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Free the scratch tables and shuffle files of a block. Yields a function that materializes its one result."""
-    path, releasing = scratch_folder(spark, purpose), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
+def bucketed_scratch(
+    spark: SparkSession, purpose: str, key: str, n_buckets: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function that appends rows to a scratch table and returns all of it, to be grouped without a shuffle.
+
+    Spark knows buckets only of catalog tables, so the table is listed there during the block.
+    """
+    name, path = f"curbline_{uuid.uuid4().hex}", scratch_folder(spark, purpose)
+
+    def append(rows: DataFrame) -> DataFrame:
+        rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", "append", path=path, **_WIDE_ROWS)
+        return spark.table(name)
+
     try:
-        with short_lived_scratch():
-            yield partial(_stored, path=path)
+        yield append
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, releasing)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query remove its shuffle files when it ends, until the last such block of the session is left."""
+    with _STEPS_LOCK:
+        count, before = _OPEN_STEPS.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _OPEN_STEPS[spark] = count + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        with _STEPS_LOCK:
+            if (count := _OPEN_STEPS.pop(spark)[0]) > 1:
+                _OPEN_STEPS[spark] = count - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+@contextmanager
+def scratch_step(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch tables and shuffle files of a block. Yields a function that materializes its one result."""
+    path = scratch_folder(spark, purpose)
+    with releasing_shuffles(spark), short_lived_scratch():
+        yield partial(_stored, path=path)
 
 
 def materialize_step(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
@@ -99,6 +141,6 @@ def materialize_together(**frames: DataFrame) -> list[DataFrame]:
     return run_together(spark, *(partial(materialize, frame, purpose) for purpose, frame in frames.items()))
 
 
-def _stored(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.mode("append").parquet(path)
+def _stored(frame: DataFrame, path: str, **options: str) -> DataFrame:
+    frame.write.mode("append").options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
