@@ -2,8 +2,8 @@
 
 At each byte the automaton names the longest piece that ends there, and its output links the shorter
 ones. Each relaxes the best score of that position. The result is the segmentation with the highest sum
-of piece scores, which is how unigram models encode. Pieces of a BPE model work too and decode alike, but
-the best sum of their scores need not be the segmentation that its merges reach.
+of log-probabilities, which is how unigram models encode. A BPE model has merge ranks instead, so its pieces get
+the probabilities that Zipf's law gives their ranks. That takes about as many pieces as its merges, if not the same.
 
 Texts are first cut between any two bytes that no piece holds side by side. No piece spans such a cut, so
 the stretches between cuts are independent: each distinct one is solved once, and all advance together.
@@ -67,7 +67,9 @@ class PieceVocabulary:
                 pieces[number] = b""
         for byte, number in enumerate(byte_ids):
             pieces[number] = bytes([byte])
-        return cls(pieces, [model.get_score(number) for number in numbers], byte_ids, normalised.startswith(" "))
+        scores = [model.get_score(number) for number in numbers]
+        are_ranks = all(score.is_integer() for score in scores)
+        return cls(pieces, zipf_scores(len(pieces)) if are_ranks else scores, byte_ids, normalised.startswith(" "))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text."""
@@ -152,6 +154,12 @@ class PieceVocabulary:
         return winners, columns
 
 
+def zipf_scores(n_pieces: int) -> np.ndarray:
+    """The log-probability of each piece if the nth is n times rarer than the first, rounded so that sums are exact."""
+    weights = 1 / np.arange(1, n_pieces + 1)
+    return np.round(np.log(weights / weights.sum()) * 2**16) / 2**16
+
+
 def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, output: str = "ids") -> DataFrame:
     """Add the piece ids of each whole ``text`` as column ``output``, replacing any column of that name.
 
