@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording and the key phrases of it that must stand unchanged; without any, the whole wording must."""
+    """A wording and the key phrases of it that must stand unchanged; without any, the whole wording must.
+
+    Directly after one of the words ``not_after``, the wording is part of another licence's name and does not count.
+    """
 
     label: str
     wording: str
     key_phrases: tuple[str, ...] = ()
+    not_after: tuple[str, ...] = ()
 
 
 # The bare names of the three commonest licence families.
@@ -18,6 +22,16 @@ FAMILY_NAMES = (
     Template("gpl", "General Public License"),
 )
 
+# The label, the word before "General Public License" and the version of each GNU licence.
+_GNU_LICENSES = (
+    ("gpl-2.0", "", "2"),
+    ("gpl-3.0", "", "3"),
+    ("lgpl-2.0", "Library", "2"),
+    ("lgpl-2.1", "Lesser", "2.1"),
+    ("lgpl-3.0", "Lesser", "3"),
+    ("agpl-3.0", "Affero", "3"),
+)
+
 # Versioned names, and the sentences with which the licences ask to be announced.
 NOTICES = (
     Template(
@@ -28,17 +42,20 @@ NOTICES = (
     ),
     Template("apache-2.0", "Apache License, Version 2.0"),
     Template("apache-2.0", "apache.org/licenses/LICENSE-2.0"),
-    Template("gpl-2.0", "General Public License, version 2"),
-    Template("gpl-3.0", "General Public License, version 3"),
+    *(
+        Template(label, f"{kind} General Public License, version {version}", not_after=("library", "lesser", "affero"))
+        for label, kind, version in _GNU_LICENSES
+    ),
     *(
         Template(
-            f"gpl-{version}.0",
-            "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+            label,
+            f"you can redistribute it and/or modify it under the terms of the GNU {kind} General Public License as "
             f"published by the Free Software Foundation, either version {version} of the License",
-            ("GNU General Public License", f"version {version}"),
+            (f"GNU {kind} General Public License", f"version {version}"),
         )
-        for version in (2, 3)
+        for label, kind, version in _GNU_LICENSES
     ),
+    Template("lgpl", "Library General Public License"),
     Template("lgpl", "Lesser General Public License"),
     Template("agpl", "Affero General Public License"),
     Template(

@@ -97,6 +97,7 @@ def _describe(template: Template, words: list[str], may_lose: int, idf: Mapping[
         places=f"array({', '.join(places)})",
         idf=double(sum(map(idf.get, words))),
         may_lose=str(may_lose),
+        not_after=string_array(template.not_after),
         votes=str(max(min(_VOTES, len(words) - may_lose), 1)),
     )
 
@@ -114,8 +115,10 @@ def _verify() -> str:
     """SQL for the match that ``vote`` points to, or null if a key phrase or too many words are missing."""
     score = "1 - aggregate(missing, 0D, (lost, place) -> lost + place.idf) / template.idf"
     match = struct(start="CAST(vote.start AS bigint)", template="vote.template", label="template.label", score=score)
+    is_other = "array_contains(template.not_after, get(words, vote.start - 1))"
+    is_damaged = "size(missing) > template.may_lose OR exists(missing, place -> place.mandatory)"
     return let(
-        f"IF(size(missing) > template.may_lose OR exists(missing, place -> place.mandatory), NULL, {match})",
+        f"IF({is_damaged} OR {is_other}, NULL, {match})",
         template="catalogue[vote.template]",
         missing="filter(template.places, (place, i) -> NOT place.word <=> get(words, vote.start + i))",
     )
