@@ -3,6 +3,9 @@
 Filters of several widths slide over a window of one-hot bytes. The highest response of each, rectified,
 feeds a softmax over the languages. A text is cut into fixed-length windows that cover all of it, and
 their probabilities are averaged. The network is fitted in NumPy on a bounded sample of windows.
+
+A softmax names one of its languages even for a script that it never saw. So the model also knows which pairs of
+bytes are common in any of them, and the filter asks that most of a text's pairs be.
 """
 
 from dataclasses import dataclass
@@ -34,13 +37,18 @@ _WINDOWS_PER_DOCUMENT = 16
 _WINDOWS_PER_STEP = 128
 _WINDOWS_AT_ONCE = 1024
 _SLICE_BYTES = 2**20
+# A pair of bytes is familiar if it stands in this share of some language's windows.
+_FAMILIAR_SHARE = 0.02
+# Every text starts with so many familiar pairs to its credit, as a few bytes prove little.
+_CREDITED_PAIRS = 6
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, the filters by tap, byte and number, and the weights of the softmax layer."""
+    """The languages, their familiar byte pairs, the filters by tap, byte and number, and the softmax layer."""
 
     languages: list[str]
+    is_familiar: np.ndarray
     taps: np.ndarray
     filter_bias: np.ndarray
     weights: np.ndarray
@@ -59,6 +67,13 @@ class LanguageModel:
             scores[readable] = (votes.max(axis=1) / votes.sum(axis=1)).round(6)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
+    def familiarity(self, texts: pa.Array) -> np.ndarray:
+        """The share of each text's byte pairs that are common in a learned language, ASCII case aside."""
+        data, offsets = text_bytes(pc.binary_join_element_wise(" ", texts.cast(pa.string()).fill_null(""), ""))
+        pairs = _byte_pairs(np.append(data, np.uint8(_BLANK)))
+        familiar = np.add.reduceat(self.is_familiar.take(pairs), offsets[:-1], dtype=np.int64)
+        return (familiar + _CREDITED_PAIRS) / (np.diff(offsets) + _CREDITED_PAIRS)
+
     def chances(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From each window's highest filter responses, its rectified features and its language probabilities."""
         features = np.maximum(strongest + self.filter_bias, 0)
@@ -127,15 +142,37 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_columns(guessed, lang_pred=f"{guess}.lang_pred", score=f"{guess}.score").drop(guess)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, with their columns unchanged, that :func:`identify_languages` gives a language and ``min_score``.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, min_familiarity: float = 0.5
+) -> DataFrame:
+    """The rows, with their columns unchanged, that are in one of the model's languages.
 
-    A model without languages can reject only the texts that have no letter.
+    Their :func:`identify_languages` score and their :meth:`LanguageModel.familiarity` must reach the given least
+    values. A model without languages can reject only the texts that have no letter.
     """
     if not model.languages:
         return docs.where(matches("text", _LETTER))
-    judged = identify_languages(docs.selectExpr("struct(*) AS document", "text"), model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("document.*")
+
+    def is_identified(texts: pa.Array) -> pa.Array:
+        scores = model.predict(texts).field("score").to_numpy()
+        return pa.array((scores > 0) & (scores >= min_score) & (model.familiarity(texts) >= min_familiarity))
+
+    return docs.where(sliced_function(is_identified, "boolean", _SLICE_BYTES)("text"))
+
+
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Every two neighbouring bytes of each row as one number, in ASCII lower case."""
+    lowered = np.frombuffer(data.tobytes().lower(), np.uint8).reshape(data.shape)
+    return lowered[..., :-1].astype(np.uint16) << 8 | lowered[..., 1:]
+
+
+def _familiar_pairs(examples: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    is_familiar = np.zeros(256 * 256, bool)
+    for label in np.unique(labels):
+        pairs = np.sort(_byte_pairs(examples[labels == label]))
+        once_per_window = np.append(pairs[:, 0], pairs[:, 1:][pairs[:, 1:] != pairs[:, :-1]])
+        is_familiar |= np.bincount(once_per_window, minlength=len(is_familiar)) >= _FAMILIAR_SHARE * len(pairs)
+    return is_familiar
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,7 +196,7 @@ def _fit(languages: list[str], examples: np.ndarray, labels: np.ndarray, steps:
         0.1 * random.standard_normal((n_filters, len(languages))),
         np.zeros(len(languages)),
     ]
-    model = LanguageModel(languages, *parameters)
+    model = LanguageModel(languages, _familiar_pairs(examples, labels), *parameters)
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
     for step in range(1, steps + 1):
         batch = random.integers(len(examples), size=_WINDOWS_PER_STEP)
