@@ -27,7 +27,7 @@ from curbline.operators.frames import with_columns
 from curbline.operators.lookups import as_lookup
 from curbline.operators.numbering import running_total
 from curbline.operators.scratch import materialize
-from curbline.operators.sizing import stored_bytes, task_count
+from curbline.operators.sizing import task_count
 from curbline.sources.filesystem import Folder
 
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint"
@@ -55,7 +55,8 @@ def write_token_files(
         raise FileExistsError(f"{path} is not empty")
     encoder = TextEncoder(tokenizer_path, by_word)
     texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
-    ranges = IdRanges.of(texts, stored_bytes(docs), at_least=spark.sparkContext.defaultParallelism)
+    n_bytes = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
+    ranges = IdRanges.of(texts, n_bytes, at_least=spark.sparkContext.defaultParallelism)
     dealt = ranges.partition(texts, "part", TEXT_CHECKSUM).sortWithinPartitions("doc_id", F.expr(TEXT_CHECKSUM), "text")
     ordered = dealt.selectExpr("doc_id", "make_valid_utf8(text) AS text")
     written = ordered.mapInArrow(partial(_write_files, path, encoder, end_id, file_tokens, widths), _MANIFEST)
