@@ -4,27 +4,45 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.functions.expressions import literal, matches
 from curbline.llm.hamming_search import nearest_codes, sign_code
+from curbline.llm.hard_negatives import mine_hard_negatives
 from curbline.llm.language_id import identify_languages, train_language_model
 from curbline.llm.license_templates import FAMILY_NAMES
 from curbline.llm.licenses import scan_licenses
+from curbline.llm.merkle import build_manifest
 from curbline.llm.minhash import MinHash
 from curbline.llm.mixing import plan_mix
 from curbline.llm.near_duplicates import duplicate_groups
+from curbline.llm.neighbours import compare_with_next
 from curbline.llm.quality import classify_quality
 from curbline.llm.sentence_pieces import PieceVocabulary, decode_pieces, encode_pieces
 from curbline.llm.sharding import write_shards
 from curbline.llm.token_files import read_token_files, write_token_files
 from curbline.llm.tokenizing import tokenizer_file
+from curbline.llm.url_filter import judge_urls, train_url_model
+from curbline.llm.url_rules import ALLOW, BLOCK, apply_rules
 from curbline.operators.frames import with_columns
 from curbline.operators.numbering import number_rows
-from curbline.operators.scratch import scratch_folder
+from curbline.operators.scratch import materialize, scratch_folder
 from curbline.operators.sizing import spread
 
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+IS_ANCHOR = "vec_id % 50 = 0"
+
+# The host, the start of the path and the verdict of each rule for the crawl.
+URL_RULES = (
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+)
+# Words that give away a host of gambling, pornography, drugs or spam.
+ABUSE_WORDS = "adult bets betting casino escort loans pills poker porn spam viagra warez xxx".split()
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +67,16 @@ def piece_vocabulary() -> PieceVocabulary:
     return PieceVocabulary.from_file(tokenizer_file(PIECE_MODEL))
 
 
+def labelled_urls(ruled: DataFrame) -> DataFrame:
+    """Examples from the pages that a rule covers: to block if the host has an abuse word, else to allow if allowed.
+
+    A section that a rule blocks on one site says nothing about other sites, so it is no example.
+    """
+    is_abusive = matches("host", rf"\b({'|'.join(ABUSE_WORDS)})\b")
+    label = f"IF({is_abusive}, '{BLOCK}', nullif(verdict, '{BLOCK}')) AS verdict"
+    return ruled.where("rule IS NOT NULL").selectExpr("url", label)
+
+
 def equivalent_sql(name: str) -> str:
     """The DuckDB statement that gives the same rows as the query of this name, in the columns that it has."""
     return files("curbline.llm").joinpath(f"sql/{name}.sql").read_text("utf-8")
@@ -128,3 +156,26 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a model of the trusted ones, and tell whether it is usual for its language."""
     return classify_quality(read_documents(spark, data_dir), trusted_ids(spark, data_dir)).drop("key")
+
+
+def neighbour_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and tell how much it resembles that of the next lower id."""
+    return compare_with_next(read_documents(spark, data_dir))
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seal the corpus under one Merkle root, with a subroot for each language and a proof for each document."""
+    return build_manifest(read_documents(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by the longest rule that fits, or else by trees that learned what abuse looks like."""
+    listed = ", ".join(f"({', '.join(map(literal, rule))})" for rule in URL_RULES)
+    rules = spark.sql(f"VALUES {listed} AS rules(host, path, verdict)")
+    ruled = materialize(apply_rules(spark.read.parquet(f"{data_dir}/pages.parquet"), rules), "ruled")
+    return judge_urls(ruled, train_url_model(labelled_urls(ruled))).drop("url")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding and its five best of the same label, the three best others that score a little less."""
+    return mine_hard_negatives(spark.read.parquet(f"{data_dir}/embeddings.parquet"), IS_ANCHOR)
