@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. Its result is
 stored as Parquet in the shared checkpoint folder and read again as the next stage's documents.
+
+Every stage reads texts of any length whole, passes on other columns whatever their names, and leaves an empty
+table empty. Ids may be null or repeated.
 """
 
 from functools import partial
@@ -13,33 +16,55 @@ from curbline.llm.language_id import keep_identified, train_language_model
 from curbline.llm.mixing import mix_documents
 from curbline.llm.near_duplicates import drop_near_duplicates
 from curbline.llm.quality import classify_quality, drop_rejected
+from curbline.llm.selection import spare_name
 from curbline.llm.sentence_pieces import encode_pieces
 from curbline.operators.scratch import materialize_step
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text, and those whose perplexity under the trusted ones is unusual."""
+    """Drop documents whose perplexity is far above that of the trusted ones of their language.
+
+    Null and blank texts go too. A perplexity equal to the threshold stays, as do the texts of a language, null
+    included, that has too few trusted ones to judge by. Repeated rows stay or go together.
+    """
     return drop_rejected(docs, classify_quality(docs, queries.trusted_ids(spark, sf_dir)))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not recognised as any of the languages that the corpus is labelled with."""
+    """Drop documents that are not recognised as any of the languages that the corpus is labelled with.
+
+    Texts that are null, have no letter or are in an unknown script go. A row with a null ``lang`` teaches nothing but
+    is judged like any other. A score equal to the least allowed stays, and repeated rows stay or go together.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles overlap by 80% or more."""
+    """Keep one document of each group whose five-word shingles overlap by 80% or more.
+
+    The lowest id stays, null counting as the highest, and of repeated rows one. Null and blank texts resemble
+    nothing and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source reaches its share of the mix."""
+    """Repeat or leave out documents so that each source reaches its share of the mix.
+
+    Null is a source like any other, and null and blank texts are never taken. A seeded hash decides between
+    equal claims, so reruns agree. Repeated rows each count, and are drawn together.
+    """
     return mix_documents(docs, queries.source_weights(docs), queries.MIX_BUDGET, queries.MAX_EPOCHS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``."""
-    return encode_pieces(docs, queries.piece_vocabulary()).drop("text")
+    """Replace each text by its SentencePiece ``ids``; a column that already has this name gains an underscore.
+
+    A null text gives null and an empty one no ids. Of equally good segmentations, that with the longer last
+    piece wins, so repeated rows agree.
+    """
+    renamed = docs.withColumnRenamed("ids", spare_name(docs, "ids"))
+    return encode_pieces(renamed, queries.piece_vocabulary()).drop("text")
 
 
 STAGES = [
