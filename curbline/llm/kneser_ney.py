@@ -1,104 +1,128 @@
-"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998) that lives in a sharded table.
+"""Training an interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998) into a sharded table.
 
 With c the count of an n-gram, or below the top order the number of symbols seen before it,
 
-    P(w | h) = (c(hw) - D(c(hw)) + freed(h) * P(w | h without its first symbol)) / c(h.)
+    P(w | h) = (c(hw) - D(c(hw)) + freed(h) * P(w | h without its first symbol)) / total(h)
 
 where D is one of three discounts and freed(h) is what they took in all. The recursion ends in the uniform
-distribution over all possible symbols, so an unseen word pays for which word it is. Nothing is broadcast.
-To be scored, documents are gathered in blocks. A block sends each shard one packet of the distinct n-grams
-that it needs from it, the packets are joined with the shards, and their answers are joined with the blocks again.
+distribution over all possible symbols, so an unseen word pays for which word it is.
+
+Each order takes one shuffle, in which the distinct grams of the order above are counted towards their suffixes
+and contexts. Those all hold the gram's last symbol but one, so the work falls into independent waves by that symbol.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from curbline.functions.expressions import double
-from curbline.functions.spans import offsets_of, slices
-from curbline.llm.batches import sorted_set, value_sizes
-from curbline.llm.word_classes import END, N_SYMBOLS, START, symbols_of
-from curbline.operators.frames import row_hash, summarise, with_columns
-from curbline.operators.scratch import materialize, scratch_step
-from curbline.operators.sizing import task_count
-
-BLOCK_BYTES = 24 * 2**20
-SHARD_GRAMS = 2**18
+from pyspark.sql import DataFrame, SparkSession
+
+from curbline.functions.spans import slices
+from curbline.llm.batches import value_sizes
+from curbline.llm.packets import compress, cut, distinct, expand, joined, key_ranges
+from curbline.llm.word_classes import extended, marked, symbols_of
+from curbline.operators.frames import summarise, with_columns
+from curbline.operators.scratch import bucketed_scratch, materialize, releasing_shuffles, short_lived_scratch
+
+BLOCK_BYTES = 2**22
+SHARD_GRAMS = 2**20
+WAVES = 10
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+TEXT_DIGEST = "xxhash64(text)"
 
-_SLICE_BYTES = 2**19
-_BATCHES_PER_PIECE = 100
-_SHARD = "shard long, grams binary, weights binary"
-_WEIGHTS = ("discounted", "total", "freed")
+_BYTES_PER_TOKEN = 5
+_RANGES_PER_BUCKET = 10
+_MOST_BUCKETS = 100_000
+_COUNTED = "shard long, grams binary, tallies binary"
+# A census holds the sum of the counts, and how many grams were seen once, twice, three, four and more times.
+_CENSUS_SIZE = 6
+_STORED = f"{_COUNTED}, census array<double>"
 
 
 @dataclass(frozen=True)
-class NgramModel:
-    """A stored table with each ``shard``'s packed ``grams`` and ``weights``, and the order behind it.
+class Sharding:
+    """A shard holds the grams of one length whose 64-bit hashes lie in one range.
 
-    A gram is a 64-bit hash of its symbols, and a shard is a range of those, so even the followers of one context
-    spread over all shards. A gram's weights are its discounted count and, as a context, its total and freed counts.
+    So even the followers of one context spread over all shards. Length 0 holds the digests of the training texts.
     """
 
     order: int
-    n_shards: int
+    n_ranges: int
+
+    def shards_of(self, keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The shards of some sorted hashes, and where the hashes of each start and end."""
+        ranges, offsets = key_ranges(keys, self.n_ranges)
+        return length * self.n_ranges + ranges, offsets
+
+    def length_of(self, rows: pa.Table) -> int:
+        """How long the grams are in some rows of one shard."""
+        return rows["shard"][0].as_py() // self.n_ranges
+
+    def is_context(self, length: int) -> bool:
+        """Whether grams of this length have followers."""
+        return 0 < length < self.order
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """For each length from 1 the discounts of the counts 0, 1, 2 and more; and the weights of the empty context."""
+
+    discounts: list[np.ndarray]
+    total: float
+    freed: float
+
+
+@dataclass(frozen=True)
+class NgramModel:
+    """A table with a row per ``shard``: its grams, each with its count and, as a context, its total and freed counts."""
+
+    sharding: Sharding
+    smoothing: Smoothing
     shards: DataFrame
 
 
-def train_ngram_model(trusted: DataFrame, order: int = 3, shard_grams: int = SHARD_GRAMS) -> NgramModel:
+def train_ngram_model(
+    trusted: DataFrame,
+    order: int = 3,
+    shard_grams: int = SHARD_GRAMS,
+    block_bytes: int = BLOCK_BYTES,
+    waves: int = WAVES,
+) -> NgramModel:
     """Count every whole ``text`` of a table. Null and blank texts add nothing, and repeated rows count each time.
 
     All words and n-grams are kept, however rare. An empty table gives the uniform model. Where counts are too
-    few to estimate discounts, fixed ones are used.
+    few to estimate discounts, fixed ones are used. The last three settings bound memory and disk and change no count.
     """
     if not 1 <= order <= 4:
         raise ValueError("the order must lie between 1 and 4")
-    words = [f"word_{place}" for place in range(order)]
-    with scratch_step(trusted.sparkSession, "ngram-model") as keep:
-        grams = trusted.select("text").mapInArrow(partial(_list_grams, words), ", ".join(f"{w} long" for w in words))
-        counts = []
-        for first in range(order):
-            grams = materialize(summarise(grams, words[first:], uses="count(*)"), "counts")
-            counts.append(grams)
-        n_shards = counts[0].count() // shard_grams + 1
-        weights = reduce(DataFrame.union, map(_weights_of_order, counts))
-        pieces = weights.mapInArrow(partial(_shard_pieces, n_shards), _SHARD)
-        shards = pieces.groupBy("shard").applyInArrow(_merge_shard, _SHARD)
-        return NgramModel(order, n_shards, keep(shards))
-
-
-def perplexities(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """For each row its ``key``, of any type, and the ``n_tokens`` and ``perplexity`` of its ``text``.
-
-    Texts of any length are scored whole, and their end is predicted too. A null or blank text has no tokens
-    and a null perplexity. Every row is returned, repeated or not. A task holds about ``block_bytes`` of text.
-    """
-    spark, rows = docs.sparkSession, docs.select("key", "text")
-    order, n_shards = model.order, model.n_shards
-    total_bytes = rows.selectExpr("sum(coalesce(octet_length(text), 0) + 64)").first()[0] or 0
-    n_blocks = max(ceil(total_bytes / block_bytes), spark.sparkContext.defaultParallelism)
-    dealt = with_columns(rows, block=f"pmod({row_hash(rows.select('key'))}, {n_blocks})")
-    tasks = min(n_blocks, task_count(spark))
-    blocks = dealt.repartitionById(tasks, "block").groupBy("block")
-
-    asked = blocks.applyInArrow(lambda block: _ask(block, order, n_shards), "block int, shard long, grams binary")
-    answers = _join_shards(asked, model).repartitionById(tasks, "block")
-    scored = StructType([rows.schema["key"]]).add("n_tokens", "long").add("perplexity", "double").toNullable()
-    together, types = blocks.cogroup(answers.groupBy("block")), to_arrow_schema(scored)
-    return together.applyInArrow(lambda block, known: _score_block(block, known, order).cast(types), scored)
-
-
-def discounts(rare: Mapping[int, int]) -> tuple[float, ...]:
+    spark = trusted.sparkSession
+    with releasing_shuffles(spark):
+        n_bytes = trusted.selectExpr("sum(octet_length(text))").first()[0] or 0
+    cores, n_waves = spark.sparkContext.defaultParallelism, wave_count(spark, n_bytes / block_bytes, waves)
+    sharding = Sharding(order, max(ceil(n_bytes / _BYTES_PER_TOKEN / shard_grams), cores))
+    n_buckets = min(max(n_bytes // (_BYTES_PER_TOKEN * SHARD_GRAMS * _RANGES_PER_BUCKET), cores), _MOST_BUCKETS)
+
+    with (
+        bucketed_scratch(spark, "ngram-model", "shard", n_buckets) as store,
+        releasing_shuffles(spark),
+        short_lived_scratch(),
+    ):
+        with bucketed_scratch(spark, "ngram-counts", "shard", n_buckets) as append, short_lived_scratch():
+            texts = materialize(trusted.select("text"), "trusted", compression="zstd")
+            append(_count_texts(texts, sharding, n_buckets))
+            for wave in range(n_waves):
+                listed = texts.mapInArrow(partial(_list_grams, sharding, block_bytes, wave, n_waves), _COUNTED)
+                pieces = append(_count_all_orders(listed, sharding, n_buckets))
+        # Waves share no gram but single words, so the pieces tell the discounts of all longer ones.
+        amounts = _smoothing(pieces, sharding).discounts
+        shards = store(pieces.groupBy("shard").applyInArrow(lambda own: _merge(own, sharding, amounts), _STORED))
+    return NgramModel(sharding, _smoothing(shards, sharding), shards)
+
+
+def discounts(rare: Mapping[int, float]) -> tuple[float, ...]:
     """What is taken from counts of 1, of 2, and of 3 or more, given how many grams have each count up to 4."""
     if not all(rare.get(count) for count in (1, 2, 3, 4)):
         return FALLBACK_DISCOUNTS
@@ -107,160 +131,106 @@ def discounts(rare: Mapping[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _join_shards(packets: DataFrame, model: NgramModel) -> DataFrame:
-    """Stream the packets past their shards. A small model is replicated, so that every core has a shard to serve."""
-    spark = packets.sparkSession
-    n_copies = ceil(spark.sparkContext.defaultParallelism / model.n_shards)
-    shards = with_columns(model.shards, block="-1", copy=f"explode(sequence(0, {n_copies - 1}))")
-    both = shards.unionByName(with_columns(packets, copy=f"block % {n_copies}"), allowMissingColumns=True)
-    tasks = min(model.n_shards * n_copies, task_count(spark))
-    dealt = with_columns(both, replica=f"int(shard * {n_copies} + copy)").repartitionById(tasks, "replica")
-    return dealt.sortWithinPartitions("replica", "block").mapInArrow(_answer, "block int, shard long, weights binary")
-
-
-def _weights_of_order(counts: DataFrame) -> DataFrame:
-    """A row of weights for each gram of one order, and one for each of their contexts."""
-    words = counts.drop("uses").columns
-    amounts = discounts(dict(counts.where("uses <= 4").groupBy("uses").count().collect()))
-    discount = f"array({', '.join(map(double, amounts))})[least(uses, 3) - 1]"
-    hashed = with_columns(counts, gram=_gram_of(words), context=_gram_of(words[:-1]), discount=discount)
-    contexts = summarise(hashed, ["context"], total="float(sum(uses))", freed="float(sum(discount))")
-    grams = hashed.selectExpr("gram", "float(uses - discount) AS discounted", "0F AS total", "0F AS freed")
-    return grams.union(contexts.selectExpr("context", "0F", "total", "freed"))
-
-
-def _gram_of(words: Sequence[str]) -> str:
-    """SQL for the hash of some symbols: the XOR of them all, each rotated by its distance from the last."""
-    turned = (f"(shiftleft({word}, {n}) | shiftrightunsigned({word}, {64 - n}))" for n, word in enumerate(words[::-1]))
-    return " ^ ".join(turned) or "0L"
-
+def wave_count(spark: SparkSession, n_blocks: float, most: int) -> int:
+    """As many waves as leave two blocks for each core. A wave's shuffle files are freed before the next starts."""
+    return max(min(ceil(n_blocks / (2 * spark.sparkContext.defaultParallelism)), most), 1)
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress numbers with their first bytes together, then their second bytes, and so on."""
-    return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
+def _count_texts(texts: DataFrame, sharding: Sharding, n_buckets: int) -> DataFrame:
+    def list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_packets(batch[0].to_numpy()[:, None], np.ones((len(batch), 1)), 0, sharding) for batch in batches)
 
-def _unpack(packed: bytes, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), dtype)
+    packets = texts.selectExpr(TEXT_DIGEST).mapInArrow(list_digests, _COUNTED).repartition(n_buckets, "shard")
+    return packets.groupBy("shard").applyInArrow(lambda own: _piece(own, sharding), _STORED)
 
 
-def _unpack_grams(packed: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(packed, np.int64))
+def _count_all_orders(packets: DataFrame, sharding: Sharding, n_buckets: int) -> DataFrame:
+    """From packets of the longest grams, one piece for each shard of every length."""
+    pieces = []
+    for _ in range(sharding.order):
+        by_shard = packets.repartition(n_buckets, "shard").groupBy("shard")
+        pieces.append(by_shard.applyInArrow(lambda own: _piece(own, sharding), _STORED))
+        packets = by_shard.applyInArrow(lambda own: _shorten(own, sharding), _COUNTED)
+    return reduce(DataFrame.union, pieces)
 
 
-def _unpack_weights(packed: bytes) -> np.ndarray:
-    return _unpack(packed, np.float32).reshape(len(_WEIGHTS), -1)
+def _smoothing(stored: DataFrame, sharding: Sharding) -> Smoothing:
+    sums = f"array({', '.join(f'sum(census[{number}])' for number in range(_CENSUS_SIZE))})"
+    by_length = summarise(with_columns(stored, length=f"shard DIV {sharding.n_ranges}"), ["length"], census=sums)
+    found = dict(by_length.collect())
+    censuses = [found.get(length, [0.0] * _CENSUS_SIZE) for length in range(1, sharding.order + 1)]
+    amounts = [np.array([0, *discounts(dict(enumerate(census)))]) for census in censuses]
+    total, once, twice, *oftener = censuses[0]
+    return Smoothing(amounts, total, float(amounts[0][1:] @ [once, twice, sum(oftener)]))
 
 
-def _packets(grams: np.ndarray, n_shards: int) -> tuple[np.ndarray, list[slice], list[bytes]]:
-    """The shards of sorted grams, the grams' span for each, and those spans packed."""
-    shards = ((grams >> 32) + 2**31) * n_shards >> 32
-    starts = [0, *(np.flatnonzero(shards[1:] != shards[:-1]) + 1)]
-    spans = [slice(start, stop) for start, stop in pairwise([*starts, len(grams)])]
-    return shards[starts], spans, [_pack(np.diff(grams[span], prepend=0)) for span in spans]
-
+def _list_grams(
+    sharding: Sharding, block_bytes: int, wave: int, n_waves: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    order = sharding.order
+    for batch in batches:
+        for part in slices(value_sizes(batch["text"]), block_bytes):
+            symbols, offsets = symbols_of(batch["text"][part])
+            padded, predicted = marked(symbols, np.unique(offsets), order)
+            waves = (padded & 0xFFFF) * n_waves >> 16
+            own = predicted[waves.take(predicted - (order > 1)) == wave]
+            words = np.column_stack([padded.take(own - back) for back in reversed(range(order))])
+            yield _packets(words, np.ones((len(own), 1)), order, sharding)
 
-def _shard_pieces(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of weights, packed by shard so that few and small rows are shuffled."""
-    for some in batched(filter(len, batches), _BATCHES_PER_PIECE):
-        rows = pa.concat_batches(some)
-        by_gram = np.argsort(rows["gram"].to_numpy())
-        weights = np.stack([rows[name].to_numpy()[by_gram] for name in _WEIGHTS])
-        shards, spans, grams = _packets(rows["gram"].to_numpy()[by_gram], n_shards)
-        yield pa.record_batch({"shard": shards, "grams": grams, "weights": [_pack(weights[:, span]) for span in spans]})
 
+def _add_up(keys: np.ndarray, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, in order, and the sums of its tallies."""
+    firsts, numbers = distinct(keys)
+    return firsts, np.column_stack([np.bincount(numbers, column) for column in tallies.T])
 
-def _merge_shard(pieces: pa.Table) -> pa.Table:
-    """One row of all pieces, in which a gram's weights as a gram and as a context come together."""
-    listed = np.concatenate([_unpack_grams(piece) for piece in pieces["grams"].to_pylist()])
-    parts = np.concatenate([_unpack_weights(piece) for piece in pieces["weights"].to_pylist()], axis=1)
-    grams, places = np.unique(listed, return_inverse=True)
-    weights = _pack(np.array([np.bincount(places, part) for part in parts], np.float32))
-    return pa.table({"shard": pieces["shard"][:1], "grams": [_pack(np.diff(grams, prepend=0))], "weights": [weights]})
 
+def _packets(words: np.ndarray, tallies: np.ndarray, length: int, sharding: Sharding) -> pa.RecordBatch:
+    keys = reduce(extended, words.T)
+    firsts, sums = _add_up(keys, tallies)
+    shards, offsets = sharding.shards_of(keys.take(firsts), length)
+    grams, tallies = cut(words.take(firsts, axis=0), offsets), cut(sums.astype(np.float32), offsets)
+    return pa.record_batch({"shard": shards, "grams": grams, "tallies": tallies})
 
-def _padded(symbols: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols with each text's start and end marked, and the places of those that are predicted."""
-    border = [END] + [START] * order
-    padded = np.insert(symbols, np.repeat(offsets, len(border)), np.tile(border, len(offsets)))[1:]
-    return padded, np.flatnonzero(padded != START)
 
+def _received(packets: pa.Table, sharding: Sharding) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a shard's distinct grams, and their tallies.
 
-def _list_grams(words: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(value_sizes(batch["text"]), _SLICE_BYTES):
-            symbols, offsets = symbols_of(batch["text"][part])
-            padded, predicted = _padded(symbols, np.unique(offsets), len(words))
-            yield pa.record_batch([padded[predicted - back] for back in reversed(range(len(words)))], words)
-
-
-def _block_symbols(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The symbols and offsets of a slice of documents at a time."""
-    texts = block["text"]
-    return (symbols_of(texts[part].combine_chunks()) for part in slices(value_sizes(texts), _SLICE_BYTES))
-
-
-def _grams(symbols: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """In row n the hashes, as by :func:`_gram_of`, of the n symbols up to each place; and the predicted places."""
-    padded, predicted = _padded(symbols, offsets, order)
-    grams = np.zeros((order + 1, len(padded)), np.uint64)
-    for length in range(order):
-        contexts = np.roll(grams[length], 1)
-        grams[length + 1] = (contexts << 1 | contexts >> 63) ^ padded.view(np.uint64)
-    return grams.view(np.int64), predicted
-
-
-def _distinct_grams(parts: Iterable[tuple[np.ndarray, np.ndarray]], order: int) -> np.ndarray:
-    return sorted_set(np.concatenate([sorted_set(_grams(*part, order)[0].ravel()) for part in parts]))
-
-
-def _ask(block: pa.Table, order: int, n_shards: int) -> pa.Table:
-    shards, _, packets = _packets(_distinct_grams(_block_symbols(block), order), n_shards)
-    return pa.table({"block": pa.repeat(block["block"][0], len(shards)), "shard": shards, "grams": packets})
-
-
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shard comes before the packets for it. An answer has the weights of each gram asked for, 0 if unseen."""
-    replica = grams = weights = None
-    for batch in (whole[part] for whole in batches for part in slices(value_sizes(whole["grams"]), _SLICE_BYTES)):
-        answers = []
-        for row in batch.to_pylist():
-            keys = _unpack_grams(row["grams"])
-            if row["block"] < 0:
-                replica, grams, weights = row["replica"], keys, _unpack_weights(row["weights"])
-            elif row["replica"] == replica:
-                places = np.searchsorted(grams[:-1], keys)
-                answers.append(_pack(weights.take(places, axis=1) * (grams[places] == keys)))
-            else:
-                answers.append(_pack(np.zeros((len(_WEIGHTS), len(keys)), np.float32)))
-        packets = batch.select(["block", "shard"]).filter(pc.greater_equal(batch["block"], 0))
-        yield packets.append_column("weights", pa.array(answers, pa.binary()))
-
-
-def _score_block(block: pa.Table, answers: pa.Table, order: int) -> pa.Table:
-    """Interpolate the probability of each symbol of a block, and average the logarithms by document."""
-    parts = list(_block_symbols(block))
-    distinct = _distinct_grams(parts, order)
-    weights, filled = np.empty((len(_WEIGHTS), len(distinct)), np.float32), 0
-    for row in np.argsort(answers["shard"].to_numpy()):
-        packet = _unpack_weights(answers["weights"][row].as_py())
-        weights[:, filled : filled + packet.shape[1]] = packet
-        filled += packet.shape[1]
-
-    sums, n_tokens = [], []
-    for symbols, offsets in parts:
-        (grams, predicted), sizes = _grams(symbols, offsets, order), np.diff(offsets)
-        probability, context = np.full(len(predicted), 1 / N_SYMBOLS), None
-        for of_length in grams:
-            own, places = np.unique(of_length, return_inverse=True)
-            known = weights.take(np.searchsorted(distinct, own), axis=1)
-            if context is not None:
-                total, freed = context
-                np.divide(known[0][places[predicted]] + freed * probability, total, out=probability, where=total > 0)
-            context = known[1:].take(places[predicted - 1], axis=1)
-        sums.append(np.add.reduceat(-np.log(probability), offsets_of(sizes + 1)[:-1]))
-        n_tokens.append(sizes)
-    n_tokens = np.concatenate(n_tokens)
-    perplexity = pa.array(np.exp(np.concatenate(sums) / (n_tokens + 1)), mask=n_tokens == 0)
-    return pa.table({"key": block["key"], "n_tokens": n_tokens, "perplexity": perplexity})
+    These are the count and, for a context, its total and how many followers it had once, twice and more often.
+    """
+    length = sharding.length_of(packets)
+    words, _ = joined(packets["grams"], np.int64, max(length, 1))
+    tallies, _ = joined(packets["tallies"], np.float32, 5 if sharding.is_context(length) else 1)
+    firsts, sums = _add_up(reduce(extended, words.T), tallies)
+    return words.take(firsts, axis=0), sums
+
+
+def _shorten(packets: pa.Table, sharding: Sharding) -> pa.Table:
+    """Each gram that was seen adds one to the count of its suffix, and its own count to its context."""
+    words, tallies = _received(packets, sharding)
+    seen = np.flatnonzero(tallies[:, 0] > 0)
+    words, counts = words.take(seen, axis=0), tallies[seen, 0]
+    added = np.zeros((5, 2, len(seen)))
+    added[0, 0], added[1:, 1] = 1, [counts, counts == 1, counts == 2, counts > 2]
+    shorter = np.concatenate([words[:, 1:], words[:, :-1]])
+    return pa.table(_packets(shorter, added.reshape(5, len(shorter)).T, shorter.shape[1], sharding))
+
+
+def _piece(packets: pa.Table, sharding: Sharding) -> pa.Table:
+    words, tallies = _received(packets, sharding)
+    return _stored_row(packets, reduce(extended, words.T), tallies)
+
+
+def _merge(pieces: pa.Table, sharding: Sharding, amounts: list[np.ndarray]) -> pa.Table:
+    """One row of all pieces, in which a gram's tallies as a gram and as a context come together."""
+    keys, tallies = expand(pieces)
+    firsts, sums = _add_up(keys, tallies)
+    if sharding.is_context(length := sharding.length_of(pieces)):
+        sums = np.column_stack([sums[:, :2], (sums[:, 2:] * amounts[length][1:]).sum(axis=1)])
+    return _stored_row(pieces, keys.take(firsts), sums)
+
+
+def _stored_row(rows: pa.Table, keys: np.ndarray, tallies: np.ndarray) -> pa.Table:
+    counts = tallies[:, 0]
+    frequencies = np.bincount(np.minimum(counts, _CENSUS_SIZE - 1).astype(np.intp), minlength=_CENSUS_SIZE)
+    census = [float(number) for number in (counts.sum(), *frequencies[1:])]
+    return pa.table({"shard": rows["shard"][:1], **compress(keys, tallies), "census": [census]})

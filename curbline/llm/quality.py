@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from curbline.functions.expressions import double
-from curbline.llm.kneser_ney import perplexities, train_ngram_model
+from curbline.llm.kneser_ney import train_ngram_model
+from curbline.llm.perplexity import perplexities
 from curbline.llm.selection import drop_rows, keep_rows
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.lookups import attach
-from curbline.operators.scratch import materialize, materialize_step
+from curbline.operators.scratch import materialize, scratch_step
 
 _KEY = "named_struct('doc_id', doc_id, 'lang', lang, 'text_hash', xxhash64(text))"
 _LANGUAGE = "coalesce(concat('=', key.lang), '')"
@@ -17,34 +18,36 @@ def classify_quality(
     docs: DataFrame,
     trusted_ids: DataFrame,
     order: int = 3,
-    spreads: float = 8.0,
+    spreads: float = 3.0,
     min_ratio: float = 2.5,
     short_tokens: int = 20,
+    min_texts: int = 5,
 ) -> DataFrame:
     """For each row its ``key``, ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``keep``.
 
-    A Kneser-Ney model is trained on all documents whose ``doc_id`` is in ``trusted_ids``. The threshold comes from
-    two quantiles of each language's perplexities: it is (median / lower tercile) ** ``spreads``, or at least
-    ``min_ratio``, times the median. Copies of a text count once, so neither quantile lies among the junk unless half
-    the language's distinct texts are junk, and a clean corpus loses nothing to a quota. Training documents and their
-    copies look better than they are, so they enter the quantiles only in languages without others. A short text's
-    perplexity is less certain: its margin is wider, twice as wide at ``short_tokens``.
+    A Kneser-Ney model is trained on all documents whose ``doc_id`` is in ``trusted_ids``. Each distinct trusted text
+    is then scored as if it had been held out, and two quantiles of those perplexities give its language's threshold:
+    (upper decile / median) ** ``spreads``, or at least ``min_ratio``, times the median. So no untrusted row can move
+    it, and a clean corpus loses nothing to a quota. The margin is wider where there is less to go by: twice as wide
+    for a text of ``short_tokens``, and twice again for a language with only ``min_texts`` trusted texts.
+    A language with fewer has no threshold, and its texts are kept.
 
     A null language is a language of its own. A null or blank text has no perplexity and is not kept; long texts
     are scored whole. A perplexity equal to the threshold is kept, repeated rows get equal results, other columns
-    are ignored, and an empty table stays empty. Without trusted text all texts are equally likely, and all are kept.
+    are ignored, and an empty table stays empty.
     """
-    spark = docs.sparkSession
     trusted_ids = materialize(trusted_ids.selectExpr("CAST(doc_id AS bigint) AS doc_id"), "trusted-ids")
-    trusted = keep_rows(docs.select("doc_id", "text"), "CAST(doc_id AS bigint)", trusted_ids)
-    model = train_ngram_model(trusted, order)
-    scores = materialize_step(spark, lambda: perplexities(docs.selectExpr(f"{_KEY} AS key", "text"), model), "scores")
+    with scratch_step(docs.sparkSession, "scores") as store:
+        model = train_ngram_model(keep_rows(docs.select("doc_id", "text"), "bigint(doc_id)", trusted_ids), order)
+        scores = perplexities(docs.selectExpr(f"{_KEY} AS key", "text"), model)
+        scored = store(with_columns(scores, language=_LANGUAGE).hint("rebalance"))
 
-    scored = with_columns(scores, language=_LANGUAGE)
-    margin = f"greatest({double(spreads)} * ln(median / tercile), ln({double(min_ratio)}))"
-    threshold = f"median * exp({margin} * (1 + {short_tokens} / greatest(n_tokens, 1)))"
-    judged = with_columns(attach(scored, _quantiles(scored, trusted_ids), "language"), threshold=threshold)
-    keep = "coalesce(perplexity <= threshold, false) AS keep"
+    usual = _quantiles(keep_rows(scored, "bigint(key.doc_id)", trusted_ids)).where(f"n_texts >= {min_texts}")
+    margin = f"greatest({double(spreads)} * (decile - median), ln({double(min_ratio)}))"
+    widening = f"(1 + {short_tokens} / greatest(n_tokens, 1)) * (1 + {min_texts} / n_texts)"
+    judged = attach(scored, materialize(usual, "quantiles"), "language")
+    judged = with_columns(judged, threshold=f"exp(median + {margin} * {widening})")
+    keep = "coalesce(perplexity <= threshold, n_tokens > 0) AS keep"
     return judged.selectExpr("key", "key.doc_id", "key.lang", "n_tokens", "perplexity", "threshold", keep)
 
 
@@ -53,16 +56,10 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return drop_rows(docs, _KEY, materialize(verdicts.where("NOT keep").select("key").distinct(), "rejected"))
 
 
-def _quantiles(scored: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """Each language's lower ``tercile`` and ``median``. Rounding the logarithms bounds the exact histogram's size."""
-    trained = keep_rows(scored, "CAST(key.doc_id AS bigint)", trusted_ids).select("key.text_hash").distinct()
-    rows = scored.select("language", "key.text_hash", "perplexity")
-    texts = summarise(rows, ["language", "text_hash"], surprise="round(ln(min(perplexity)), 3)")
-    both = summarise(
-        texts.join(with_columns(trained, trained="true"), "text_hash", "left"),
-        ["language"],
-        of_all="percentile(surprise, array(1 / 3, 1 / 2))",
-        of_unseen="percentile(IF(trained, NULL, surprise), array(1 / 3, 1 / 2))",
+def _quantiles(trusted: DataFrame) -> DataFrame:
+    """Each language's ``median`` and upper ``decile`` of log perplexity. Rounding bounds the exact histogram's size."""
+    rows = trusted.where("held_out IS NOT NULL").select("language", "key.text_hash", "held_out")
+    texts = summarise(rows, ["language", "text_hash"], surprise="round(ln(min(held_out)), 3)")
+    return summarise(
+        texts, ["language"], n_texts="count(*)", median="percentile(surprise, 0.5)", decile="percentile(surprise, 0.9)"
     )
-    tercile, median = (f"exp(coalesce(of_unseen, of_all)[{number}])" for number in range(2))
-    return materialize(both.selectExpr("language", f"{tercile} AS tercile", f"{median} AS median"), "quantiles")

@@ -10,36 +10,70 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from curbline.functions.spans import offsets_of
-from curbline.llm.batches import byte_strings, text_bytes
+from curbline.llm.batches import text_bytes
 
 N_SYMBOLS = 2**64
 # No token holds a blank, so these two are the symbols of none.
 START, END = (xxhash.xxh3_64_intdigest(name) >> 1 for name in (b" start", b" end"))
 
 _REPEAT_FACTOR = 0x2545F4914F6CDD1D
-_IN_WORD = np.array([byte.isalnum() or byte > b"\x7f" for byte in map(int.to_bytes, range(256))])
+# The odd multipliers of the SplitMix64 generator.
+_LENGTH_FACTOR, *_MIXING_FACTORS = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# Few tokens are longer than this, too few to gain from being hashed together.
+_LONGEST_IN_STEP = 32
+
+_BLANK, _IN_WORD, _OTHER = range(3)
+_KINDS = bytes(
+    _BLANK if byte in b" \t\r" else _IN_WORD if byte.isalnum() or byte > b"\x7f" else _OTHER
+    for byte in map(int.to_bytes, range(256))
+)
 
 
 def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all texts in a row, and the offsets at which the texts start and end."""
-    tokens, offsets = _tokens(texts)
-    tokens = tokens.dictionary_encode()
-    words = tokens.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    symbols = hashes.view(np.int64).take(tokens.indices.to_numpy())
+    data, offsets = text_bytes(pc.ascii_trim_whitespace(texts))
+    data = b"".join([data, b" " * 8])
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+    in_word, is_shown, is_cut = kinds == _IN_WORD, kinds != _BLANK, np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = ~(in_word[:-1] & in_word[1:])
+    is_cut[offsets] = True
+    firsts, lasts = np.flatnonzero(is_cut[:-1] & is_shown), np.flatnonzero(is_cut[1:] & is_shown)
+    symbols, offsets = _hashes(data, firsts, lasts - firsts + 1).view(np.int64), np.searchsorted(firsts, offsets)
     repeats = np.flatnonzero(symbols[1:] == symbols[:-1]) + 1
     symbols[np.setdiff1d(repeats, offsets)] *= _REPEAT_FACTOR
     return symbols, offsets
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The tokens of all texts, and the offsets at which the texts start and end among them."""
-    data, offsets = text_bytes(pc.ascii_trim_whitespace(texts))
-    in_word = _IN_WORD.take(data)
-    is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = ~(in_word[:-1] & in_word[1:])
-    is_cut[offsets] = True
-    is_shown = (data != ord(" ")) & (data != ord("\t")) & (data != ord("\r"))
-    firsts, lasts = np.flatnonzero(is_cut[:-1] & is_shown), np.flatnonzero(is_cut[1:] & is_shown)
-    return byte_strings(data[is_shown], offsets_of(lasts - firsts + 1)), np.searchsorted(firsts, offsets)
+def marked(symbols: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols with each text's start and end marked, and the places of those that are predicted."""
+    border = [END] + [START] * order
+    padded = np.insert(symbols, np.repeat(offsets, len(border)), np.tile(border, len(offsets)))[1:]
+    return padded, np.flatnonzero(padded != START)
+
+
+def extended(grams: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The hashes of grams with one more symbol: the XOR of all symbols, each rotated by its distance from the last."""
+    bits = grams.view(np.uint64)
+    return (bits << 1 | bits >> 63).view(np.int64) ^ symbols
+
+
+def _hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash all tokens together, eight bytes at a time."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = _mixed(lengths.view(np.uint64) * _LENGTH_FACTOR ^ eights[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONGEST_IN_STEP, 8):
+        left = lengths[longer] - done
+        hashes[longer] = _mixed(hashes[longer] ^ eights[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip"))
+        longer = longer[left > 8]
+    for token in longer:
+        hashes[token] = xxhash.xxh3_64_intdigest(data[starts[token] : starts[token] + lengths[token]])
+    return hashes
+
+
+def _mixed(bits: np.ndarray) -> np.ndarray:
+    for factor in _MIXING_FACTORS:
+        bits *= factor
+        bits ^= bits >> 31
+    return bits
