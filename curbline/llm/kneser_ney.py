@@ -29,7 +29,7 @@ from curbline.operators.scratch import bucketed_scratch, materialize, releasing_
 
 BLOCK_BYTES = 2**22
 SHARD_GRAMS = 2**20
-WAVES = 10
+WAVES = 12
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 TEXT_DIGEST = "xxhash64(text)"
 
@@ -77,7 +77,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A table with a row per ``shard``: its grams, each with its count and, as a context, its total and freed counts."""
+    """One row per ``shard`` with its grams, each with its count and, as a context, its total and freed counts."""
 
     sharding: Sharding
     smoothing: Smoothing
@@ -132,8 +132,8 @@ def discounts(rare: Mapping[int, float]) -> tuple[float, ...]:
 
 
 def wave_count(spark: SparkSession, n_blocks: float, most: int) -> int:
-    """As many waves as leave two blocks for each core. A wave's shuffle files are freed before the next starts."""
-    return max(min(ceil(n_blocks / (2 * spark.sparkContext.defaultParallelism)), most), 1)
+    """As many waves as leave a block for each core. A wave's shuffle files are freed before the next starts."""
+    return max(min(ceil(n_blocks / spark.sparkContext.defaultParallelism), most), 1)
 
 
 def _count_texts(texts: DataFrame, sharding: Sharding, n_buckets: int) -> DataFrame:
