@@ -13,8 +13,9 @@ from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.parsing import warning_flags
 from curbline.geocoding.results import PRECISIONS
 from curbline.operators.frames import sort_evenly, summarise, with_columns, with_costly_columns
-from curbline.operators.scratch import materialize, short_lived_scratch
-from curbline.sources.csv_files import read_address_csv, read_csv, write_csv
+from curbline.operators.scratch import short_lived_scratch
+from curbline.sources.address_files import read_addresses
+from curbline.sources.csv_files import read_csv, write_csv
 
 logger = logging.getLogger(__name__)
 
@@ -68,11 +69,9 @@ def _classification(flags: dict[str, str], precise: str) -> dict[str, str]:
 
 
 @short_lived_scratch()
-def geocode_files(
-    input_path: str, output_path: str, geocoder: Geocoder, threshold: float | None = None, single_line: bool = False
-) -> DataFrame:
-    """Geocode CSV files into a new CSV folder, the rows that most need a look first, and read it back."""
-    rows = materialize(read_address_csv(geocoder.spark, input_path, single_line), "input")
+def geocode_files(input_path: str, output_path: str, geocoder: Geocoder, threshold: float | None = None) -> DataFrame:
+    """Geocode address files into a new CSV folder, the rows that most need a look first, and read it back."""
+    rows = read_addresses(geocoder.spark, input_path)
     geocoded = geocode_rows(rows, geocoder, threshold, worst_first=True)
     write_csv(geocoded, output_path)
     return read_csv(geocoder.spark, output_path, geocoded.schema)

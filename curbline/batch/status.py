@@ -9,15 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from curbline.batch.rows import make_room, with_matches
-from curbline.functions.expressions import double, literal
+from curbline.functions.expressions import double
 from curbline.functions.text import is_blank
 from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.standard import standard_address
 from curbline.operators.frames import summarise, with_columns
-from curbline.operators.lookups import attach
-from curbline.operators.numbering import running_total
 from curbline.operators.scratch import materialize, short_lived_scratch
-from curbline.sources.csv_files import read_address_csv, write_csv
+from curbline.sources.address_files import MALFORMED, AddressFiles
+from curbline.sources.csv_files import write_csv
 from curbline.sources.filesystem import Folder
 
 logger = logging.getLogger(__name__)
@@ -45,11 +44,7 @@ def with_status(rows: DataFrame, geocoder: Geocoder, failed: str = "false") -> D
 
 @short_lived_scratch()
 def geocode_in_chunks(
-    input_path: str,
-    output_dir: str,
-    geocoder: Geocoder,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    single_line: bool = False,
+    input_path: str, output_dir: str, geocoder: Geocoder, chunk_rows: int = DEFAULT_CHUNK_ROWS
 ) -> str:
     """Geocode a CSV input into ``output_dir/geocoded_NAME`` and return that path.
 
@@ -60,39 +55,31 @@ def geocode_in_chunks(
         raise ValueError(f"a chunk needs at least one row, not {chunk_rows}")
     output = Folder(geocoder.spark, f"{output_dir}/geocoded_{input_path.rstrip('/').rpartition('/')[2]}")
     finished = [int(found[1]) for found in map(_CHUNK_NAME.fullmatch, output.names()) if found]
-    rows = read_address_csv(geocoder.spark, input_path, single_line, malformed="_malformed")
-    for row_numbers, chunk in cut_into_chunks(rows, max(finished, default=0), chunk_rows):
+    records = AddressFiles(geocoder.spark, input_path).indexed()
+    for row_numbers, chunk in cut_into_chunks(records, max(finished, default=0), chunk_rows):
         _append_chunk(chunk, geocoder, output, row_numbers)
     if not any(map(_CHUNK_NAME.fullmatch, output.names())):
-        _append_chunk(rows.limit(0), geocoder, output, range(1, 1))
+        _append_chunk(records.limit(0), geocoder, output, range(1, 1))
     return output.path
 
 
-def cut_into_chunks(rows: DataFrame, skip: int, chunk_rows: int) -> Iterator[tuple[range, DataFrame]]:
-    """The rows of a file scan after the first ``skip``, chunk by chunk, with their numbers from 1.
+def cut_into_chunks(records: DataFrame, skip: int, chunk_rows: int) -> Iterator[tuple[range, DataFrame]]:
+    """The records of :meth:`AddressFiles.indexed` after the first ``skip``, chunk by chunk, with their numbers from 1.
 
-    Rows are numbered by file name and position, so alike in every run. They are stored once as they were read and
-    never sorted: a row's number is its place in its split plus the counts of the earlier splits.
+    They are stored once as they were read and never sorted. Each chunk skips the others' by their Parquet statistics.
     """
-    split = r"format_string('%s\t%019d', _metadata.file_path, _metadata.file_block_start)"
-    stored = materialize(with_columns(rows, _split=split, _line="monotonically_increasing_id()"), "input")
-    counts = summarise(stored, ["_split"], n_rows="count(*)", last_line="max(_line)")
-    splits = materialize(running_total(counts, ["_split"], "n_rows", "last_row"), "splits")
+    stored = materialize(records, "input")
     pending = range(skip + 1, stored.count() + 1)
     for start in range(0, len(pending), chunk_rows):
         numbers = pending[start : start + chunk_rows]
-        own = splits.where(f"last_row >= {numbers[0]} AND last_row - n_rows < {numbers[-1]}")
-        first, last = map(literal, own.selectExpr("min(_split)", "max(_split)").first())
-        nearby = stored.where(f"_split >= {first} AND _split <= {last}")
-        placed = attach(nearby, own.selectExpr("_split", "last_row - last_line AS _shift"), "_split")
-        chunk = placed.where(f"_line + _shift BETWEEN {numbers[0]} AND {numbers[-1]}")
-        yield numbers, chunk.drop("_split", "_line", "_shift")
+        yield numbers, stored.where(f"row_index >= {numbers[0] - 1} AND row_index < {numbers[-1]}")
 
 
 @short_lived_scratch()
 def _append_chunk(chunk: DataFrame, geocoder: Geocoder, output: Folder, row_numbers: range) -> None:
     first, last = row_numbers.start, row_numbers.stop - 1
-    geocoded = with_status(chunk, geocoder, failed="_malformed IS NOT NULL").drop("_malformed")
+    rows = chunk.selectExpr("fields.*", f"malformed AS {MALFORMED}")
+    geocoded = with_status(rows, geocoder, failed=f"{MALFORMED} IS NOT NULL").drop(MALFORMED)
     output.publish(f"rows-{first:012d}-{last:012d}", partial(write_csv, geocoded))
     logger.info("geocoded rows %d to %d", first, last)
 

@@ -27,6 +27,16 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The bytes of ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """As many tasks as Spark would give to a scan of so many bytes, and one for every core at least."""
+    return max(spark.sparkContext.defaultParallelism, -(-n_bytes // split_bytes(spark)))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a table that is too small for Spark to split; a large one is left alone."""
     return spread_fully(frame, *keys) if _is_small(frame) else frame

@@ -1,6 +1,7 @@
 """The street files that counties deliver, named ``tl_YYYY_CODE_LAYER``."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -9,15 +10,15 @@ from curbline.functions.expressions import extract, matches, string_array, struc
 from curbline.operators.frames import over, summarise, with_columns
 from curbline.operators.lookups import attach
 from curbline.operators.scratch import materialize
-from curbline.sources.file_sets import DEFAULT_ENCODING, FileSets
-from curbline.sources.layers import log_problems
+from curbline.sources.file_sets import DEFAULT_ENCODING, FileSets, misfit_values, typed_value
+from curbline.sources.layers import log_misfits, log_problems
 from curbline.sources.store import TableStore
 from curbline.sources.tables import declared_types
 
 # The staging table of each layer.
 LAYER_TABLES = {"edges": "street_edges", "featnames": "street_names", "addr": "street_ranges"}
 
-PROBLEM_TABLE = "delivery_problems"
+PROBLEM_TABLE, MISFIT_TABLE = "delivery_problems", "delivery_misfits"
 
 
 class Delivery:
@@ -53,7 +54,7 @@ class Delivery:
         """
         records = self._records.where(f"layer = '{layer}'")
         types = {name: kind for name, kind in declared_types(LAYER_TABLES[layer]).items() if name != "county"}
-        columns = {name: f"try_cast(attributes['{name}'] AS {kind})" for name, kind in types.items()}
+        columns = {name: typed_value(name, kind) for name, kind in types.items()}
         if "the_geom" in columns:
             records = with_columns(records, line=f"transform(parts[0], vertex -> {struct(x='vertex.x', y='vertex.y')})")
             columns["the_geom"] = lines.without_repeats("line")
@@ -78,8 +79,18 @@ class Delivery:
         found = expected.join(self._sets, ["county", "layer"], "left")
         return with_columns(found, problem="IF(set_path IS NULL, 'missing', problem)").where("problem IS NOT NULL")
 
+    def misfits(self) -> DataFrame:
+        """The values that :meth:`rows` turns to null because they are no numbers of their column's type."""
+        found = []
+        for layer in self._layers:
+            numbers = {name: kind for name, kind in declared_types(LAYER_TABLES[layer]).items() if kind == "bigint"}
+            found.append(misfit_values(self._records.where(f"layer = '{layer}'"), numbers))
+        return reduce(DataFrame.union, found)
+
     def report_problems(self, store: TableStore) -> None:
-        """Append all :meth:`problems`, with the time, to the store's table of them, and log their number."""
+        """Append all :meth:`problems` and :meth:`misfits`, with the time, to the store, and log their numbers."""
+        misfits = store.append(MISFIT_TABLE, with_columns(self.misfits(), found_at="current_timestamp()"))
+        log_misfits(misfits, MISFIT_TABLE)
         problems = store.append(PROBLEM_TABLE, with_columns(self.problems(), found_at="current_timestamp()"))
         log_problems(problems, "format_string('county %s, layer %s: %s', county, layer, problem)", PROBLEM_TABLE)
 

@@ -1,6 +1,5 @@
 """Decoding of dBASE III attribute files. A malformed file raises ValueError."""
 
-import codecs
 import struct
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,7 +22,11 @@ _FIELD_BLOCK = "<11sc4xBB"
 _END_OF_FIELDS = 0x0D
 _DELETED = ord("*")
 
-_CHECKED_BYTES = 2**20
+LONGEST_HEADER = 2**16
+
+# What stands for a missing value in a field of each type; in a number, it is stars.
+_MISSING = {"string": "^$", "boolean": r"^\??$|^\*", "date": r"^0*$|^\*"}
+_MISSING_NUMBER = r"^$|^\*"
 
 
 class Field(NamedTuple):
@@ -36,67 +39,72 @@ class Field(NamedTuple):
     width: int
 
 
-class DbaseFile:
-    """The fields and records of one attribute file."""
+class DbaseHeader:
+    """The fields of an attribute file and where its records lie, read from its first bytes."""
 
     def __init__(self, content: bytes, encoding: str):
         if len(content) < _BLOCK:
             raise ValueError("the attribute file has no header")
-        self._content, self._encoding = content, encoding
-        self.n_records, self._header_size, self.record_size = struct.unpack_from(_FILE_BLOCK, content)
-        if self._header_size <= _BLOCK:
+        self.n_records, size, self.record_size = struct.unpack_from(_FILE_BLOCK, content)
+        if size <= _BLOCK:
             raise ValueError("the attribute file has no field list")
-        if len(content) < self._header_size + self.n_records * self.record_size:
+        if len(content) < size:
             raise ValueError("the attribute file is cut off")
+        self.content, self.encoding = content[:size], encoding
         self.fields = list(self._read_fields())
         if sum(field.width for field in self.fields) >= self.record_size:
             raise ValueError("the fields of the attribute file overrun its records")
-        body = np.frombuffer(content, np.uint8, self.n_records * self.record_size, self._header_size)
-        self._rows = body.reshape(self.n_records, self.record_size)
-        # Text of another character set must fail here, before any record has been handed out.
-        decoder = codecs.getincrementaldecoder(encoding)()
-        for start in range(0, len(body), _CHECKED_BYTES):
-            decoder.decode(body[start : start + _CHECKED_BYTES].tobytes())
-
-    def deleted(self, records: slice) -> np.ndarray:
-        """Whether each of some records is marked as deleted."""
-        return self._rows[records, 0] == _DELETED
-
-    def attributes(self, records: slice) -> pa.MapArray:
-        """The trimmed values of some records by column name. Empty values and starred-out numbers are null."""
-        count, width = len(self._rows[records]), len(self.fields)
-        names = pa.array([field.column_name for field in self.fields], pa.string())
-        texts = pa.chunked_array([self._texts(field, records) for field in self.fields], pa.string()).combine_chunks()
-        record, field = np.indices((count, width)).reshape(2, -1)
-        offsets = np.arange(count + 1) * width
-        return pa.MapArray.from_arrays(offsets, names.take(field), texts.take(field * count + record))
 
-    def _texts(self, field: Field, records: slice) -> pa.Array:
-        """Decode a whole column as one text. A value ends at its first zero byte, so zero bytes can part the values."""
-        cells = np.pad(self._rows[records, field.offset : field.offset + field.width], ((0, 0), (0, 1)))
-        joined = cells[np.arange(field.width + 1) <= cells.argmin(axis=1)[:, None]][:-1].tobytes()
-        values = pc.ascii_trim(pc.split_pattern(joined.decode(self._encoding, "replace"), "\0").values, " ")
-        is_null = pc.match_substring_regex(values, "^$" if field.column_type == "string" else r"^$|^\*")
-        return pc.if_else(is_null, None, values)
+    def offset_of(self, record: int) -> int:
+        """Where in the file a record, counted from 0, starts."""
+        return len(self.content) + record * self.record_size
 
     def _read_fields(self) -> Iterator[Field]:
         taken, offset = set(), 1
-        starts = range(_BLOCK, self._header_size - _BLOCK + 1, _BLOCK)
+        starts = range(_BLOCK, len(self.content) - _BLOCK + 1, _BLOCK)
         for field_no, start in enumerate(starts):
-            if self._content[start] == _END_OF_FIELDS:
+            if self.content[start] == _END_OF_FIELDS:
                 return
-            padded_name, kind, width, decimals = struct.unpack_from(_FIELD_BLOCK, self._content, start)
+            padded_name, kind, width, decimals = struct.unpack_from(_FIELD_BLOCK, self.content, start)
             raw_name = padded_name.partition(b"\0")[0].rstrip(b" ")
-            name = raw_name.lower().decode(self._encoding)
+            name = raw_name.lower().decode(self.encoding)
             if name.startswith("_") or name in _RESERVED_NAMES:
                 name = f"__{name}"
             if name in taken:
                 name = f"{name}__{field_no}"
             taken.add(name)
-            yield Field(raw_name.decode(self._encoding), name, _column_type(kind, width, decimals), offset, width)
+            yield Field(raw_name.decode(self.encoding), name, _column_type(kind, width, decimals), offset, width)
             offset += width
 
 
+class DbaseRecords:
+    """Some consecutive records of an attribute file. Text of another character set is an error."""
+
+    def __init__(self, header: DbaseHeader, content: bytes):
+        self._header, self._rows = header, np.frombuffer(content, np.uint8).reshape(-1, header.record_size)
+
+    def deleted(self) -> np.ndarray:
+        """Whether each record is marked as deleted."""
+        return self._rows[:, 0] == _DELETED
+
+    def attributes(self) -> pa.MapArray:
+        """The trimmed values of each record by column name. Those that are empty or marked as missing are null."""
+        fields, count = self._header.fields, len(self._rows)
+        names = pa.array([field.column_name for field in fields], pa.string())
+        texts = pa.chunked_array(map(self._texts, fields), pa.string()).combine_chunks()
+        record, field = np.indices((count, len(fields))).reshape(2, -1)
+        offsets = np.arange(count + 1) * len(fields)
+        return pa.MapArray.from_arrays(offsets, names.take(field), texts.take(field * count + record))
+
+    def _texts(self, field: Field) -> pa.Array:
+        """Decode a whole column as one text. A value ends at its first zero byte, so zero bytes can part the values."""
+        cells = np.pad(self._rows[:, field.offset : field.offset + field.width], ((0, 0), (0, 1)))
+        joined = cells[np.arange(field.width + 1) <= cells.argmin(axis=1)[:, None]][:-1].tobytes()
+        values = pc.ascii_trim(pc.split_pattern(joined.decode(self._header.encoding), "\0").values, " ")
+        is_missing = pc.match_substring_regex(values, _MISSING.get(field.column_type, _MISSING_NUMBER))
+        return pc.if_else(is_missing, None, values)
+
+
 def _column_type(kind: bytes, width: int, decimals: int) -> str:
     if kind not in (b"N", b"F"):
         return {b"L": "boolean", b"D": "date"}.get(kind, "string")

@@ -1,52 +1,39 @@
-"""Shapefiles and attribute files, zipped or loose.
+"""Shapefiles and attribute files, zipped or loose, given as in :mod:`curbline.sources.folders`.
 
-Files are rows of ``file_name``, a path, and ``content``. The .shp, .shx and .dbf files that share a path
-but for its extension form a set. An archive stands for its members, as if it were their folder. Tasks decode
-the sets side by side, each in batches of bounded size.
+The .shp, .shx and .dbf files that share a path but for its extension form a set. An archive stands for its
+members, as if it were their folder. Every set is cut into ranges of records, which tasks decode side by side.
 """
 
-import io
 import re
-import zipfile
-import zlib
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from curbline.functions.expressions import literal
-from curbline.functions.spans import slices
+from curbline.functions.expressions import literal, replace, struct
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.lookups import attach
 from curbline.operators.numbering import running_total
 from curbline.operators.scratch import materialize
-from curbline.operators.sizing import spread
-from curbline.sources.dbase import DbaseFile
-from curbline.sources.folders import has_extension
-from curbline.sources.shapefile import ShapeFile, read_header
+from curbline.operators.sizing import split_bytes, tasks_for
+from curbline.sources import set_ranges
+from curbline.sources.folders import has_extension, located, map_rows
+from curbline.sources.set_ranges import BROKEN_ATTRIBUTES, MEMBERS, RANGES, RECORDS, SUMMARY, Member
 
 DEFAULT_ENCODING = "ISO-8859-1"
 EMPTY_SHAPE_POLICIES = ("insert", "skip", "abort")
 MAX_COLUMNS = 2000
-BATCH_BYTES = 2**22
+RANGE_BYTES = 2**22
 
 _WIDENING = ["smallint", "int", "bigint"]
 _MAX_DECIMAL_DIGITS = 38
+# Decoding a byte, or what it unpacks to, takes about this many times as long as scanning one.
+_DECODING_COST = 4
 
-_MEMBERS = ("shp", "shx", "dbf")
-_RECORDS = """set_path string, record_no int, status string, geometry_type string, has_z boolean, has_m boolean,
-    problem string, column_types map<string, string>, deleted boolean, attributes map<string, string>,
-    n_vertices bigint, parts array<array<struct<x: double, y: double, z: double, m: double>>>"""
 _FIELDS = "file_name string, field_no int, raw_name string, column_name string, column_type string"
 
-_BROKEN_ARCHIVE = (ValueError, EOFError, OSError, RuntimeError, zipfile.BadZipFile, zlib.error)
-
 
 class FileSets:
     """The decoded sets among some files.
@@ -57,13 +44,11 @@ class FileSets:
     """
 
     def __init__(self, files: DataFrame, encoding: str = DEFAULT_ENCODING):
-        loose = with_columns(files.where(has_extension(*_MEMBERS)), path="left(file_name, length(file_name) - 4)")
-        contents = {kind: f"min_by(content, file_name) FILTER (WHERE {has_extension(kind)})" for kind in _MEMBERS}
-        loose = summarise(spread(loose, "path"), ["path"], n_files="count(*)", **contents)
-        archives = spread(files.where(has_extension("zip")).selectExpr("file_name AS path", "content AS zip"), "path")
-        delivered = loose.unionByName(archives, allowMissingColumns=True)
-        decoded = materialize(_map_rows(delivered, partial(_decode_delivery, encoding=encoding), _RECORDS), "records")
-        self.sets, self._records = decoded.where("record_no = 0"), decoded.where("record_no > 0")
+        decode = partial(set_ranges.decode_range, encoding=encoding)
+        decoded = materialize(map_rows(record_ranges(files, encoding), decode, RECORDS), "records")
+        if not (faults := decoded.where(f"record_no < {SUMMARY}")).isEmpty():
+            decoded = _with_faults(decoded, faults)
+        self.sets, self._records = decoded.where(f"record_no = {SUMMARY}"), decoded.where(f"record_no > {SUMMARY}")
 
     def records(self, empty_shapes: str = "insert", attributes_only: bool = False) -> DataFrame:
         """The records to load, each with its ``record_no`` from 1, ``attributes`` as text, and ``parts``.
@@ -97,10 +82,8 @@ class FileSets:
             problem="max(problem)",
         )
 
-    def typed(
-        self, records: DataFrame, own: Sequence[str], of_sets: str = "true", max_columns: int = MAX_COLUMNS
-    ) -> DataFrame:
-        """The columns ``own`` of some records, and one per attribute of the sets for which the SQL ``of_sets`` holds.
+    def column_types(self, of_sets: str = "true", max_columns: int = MAX_COLUMNS) -> dict[str, str]:
+        """The SQL type of each attribute of the sets for which the SQL ``of_sets`` holds, in order of name.
 
         The headers give the types. Where they disagree, integers get the wider one, and any other column stays text.
         """
@@ -108,11 +91,48 @@ class FileSets:
         columns = sorted(summarise(declared, ["name"], types="sort_array(collect_set(type))").take(max_columns + 1))
         if len(columns) > max_columns:
             raise ValueError(f"the files have over {max_columns} different attributes; load fewer of them together")
-        typed = (
-            F.expr(_typed(f"attributes[{literal(name)}]", types)).alias(f"__{name}" if name in own else name)
-            for name, types in columns
-        )
-        return records.select(*own, *typed)
+        return {name: _common_type(types) for name, types in columns}
+
+
+def record_ranges(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+    """The summary and the ranges of every set, dealt over the tasks. A range has about :data:`RANGE_BYTES`."""
+    spark, files = files.sparkSession, located(files).where(has_extension("zip", *MEMBERS))
+    tasks = tasks_for(spark, _DECODING_COST * (files.selectExpr("sum(size)").first()[0] or 0))
+    stem = f"IF({has_extension('zip')}, file_name, left(file_name, length(file_name) - 4))"
+    named = with_columns(files, path=stem, is_archive=has_extension("zip")).repartition(tasks, "path")
+    member = "min_by(struct(uri, content), file_name)"
+    members = {kind: f"{member} FILTER (WHERE {has_extension(kind)})" for kind in (*MEMBERS, "zip")}
+    delivered = summarise(named, ["path", "is_archive"], n_files="count(*)", **members)
+    plan = partial(set_ranges.plan_delivery, encoding=encoding, range_bytes=min(RANGE_BYTES, split_bytes(spark)))
+    return map_rows(delivered, plan, RANGES).repartition(tasks, "set_path", "record_no")
+
+
+def typed_records(records: DataFrame, own: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """The columns ``own`` of some records, and one per attribute in ``types``. See :func:`misfit_values`."""
+    typed = records.selectExpr(*own, *(typed_value(name, kind) for name, kind in types.items()))
+    return typed.toDF(*own, *(f"__{name}" if name in own else name for name in types))
+
+
+def typed_value(name: str, sql_type: str) -> str:
+    """SQL for one of a record's ``attributes`` under its type, null if it does not fit. 1.0 is a whole number."""
+    text = f"attributes[{literal(name)}]"
+    if sql_type in _WIDENING:
+        return f"coalesce(try_cast({text} AS {sql_type}), try_cast({replace(text, '[.]0*$')} AS {sql_type}))"
+    return f"try_to_date({text}, 'yyyyMMdd')" if sql_type == "date" else f"try_cast({text} AS {sql_type})"
+
+
+def misfit_values(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The place and ``text`` of every value that its type cannot hold, and so turns to null or rounds."""
+    checks = ["CAST(NULL AS struct<column_name: string, column_type: string, text: string>)"]
+    for name, kind in types.items():
+        text = f"attributes[{literal(name)}]"
+        is_lost = f"{text} IS NOT NULL AND {typed_value(name, kind)} IS NULL"
+        if decimals := re.fullmatch(r"decimal\(\d+,(\d+)\)", kind):
+            is_lost += f" OR {text} RLIKE '[.][0-9]{{{decimals[1]},}}[1-9]'"
+        if kind != "string":
+            misfit = struct(column_name=literal(name), column_type=literal(kind), text=text)
+            checks.append(f"IF({is_lost}, {misfit}, NULL)")
+    return records.selectExpr("set_path", "record_no", f"inline(array_compact(array({', '.join(checks)})))")
 
 
 def with_record_ids(records: DataFrame, name: str) -> DataFrame:
@@ -124,107 +144,35 @@ def with_record_ids(records: DataFrame, name: str) -> DataFrame:
 
 def attribute_schemas(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """The safe column name and type of every field of every readable loose attribute file."""
-    loose = files.where(has_extension("dbf")).select("file_name", "content")
-    return _map_rows(loose, partial(_describe_fields, encoding=encoding), _FIELDS)
-
-
-def decode_set(path: str, members: dict[str, bytes], schema: pa.Schema, encoding: str) -> Iterator[pa.RecordBatch]:
-    """A row with record number 0 that describes one set, then its records in batches of about :data:`BATCH_BYTES`."""
-    table = shapes = problem = None
-    try:
-        table = DbaseFile(members["dbf"], encoding) if "dbf" in members else None
-        shapes = _shapes_of(members, table)
-    except ValueError as error:
-        problem = str(error)
-    status = "unreadable" if problem else "shapes" if shapes else "attributes_only" if table else "no_attributes"
-    shared = {"set_path": path, "status": status, "geometry_type": shapes and shapes.geometry_type}
-    summary = {"record_no": 0, "problem": problem, "has_z": shapes and shapes.has_z, "has_m": shapes and shapes.has_m}
-    types = table and {field.column_name: field.column_type for field in table.fields}
-    yield pa.RecordBatch.from_pylist([{**shared, **summary, "column_types": types}], schema)
-    if not table:
-        return
-    record_bytes = np.full(table.n_records, table.record_size) + (shapes.record_bytes if shapes else 0)
-    scalars = {field.name: pa.scalar(shared.get(field.name), field.type) for field in schema}
-    for part in slices(record_bytes, BATCH_BYTES):
-        numbers = np.arange(part.start, part.stop) + 1
-        columns = {"record_no": numbers, "deleted": table.deleted(part), "attributes": table.attributes(part)}
-        if shapes:
-            columns |= {"n_vertices": shapes.n_points[part], "parts": shapes.parts(part)}
-        constant = {name: pa.repeat(value, len(numbers)) for name, value in scalars.items()}
-        yield pa.record_batch(constant | columns, schema)
-
-
-def _shapes_of(members: dict[str, bytes], table: DbaseFile | None) -> ShapeFile | None:
-    """The shapes of a complete set. The files of an incomplete one are only checked."""
-    present = [members[kind] for kind in ("shp", "shx") if kind in members]
-    for content in present:
-        read_header(content)
-    if not table or len(present) < 2:
-        return None
-    shapes = ShapeFile(*present)
-    if len(shapes.n_points) != table.n_records:
-        raise ValueError(f"there are {len(shapes.n_points)} shapes for {table.n_records} attribute records")
-    return shapes
-
-
-def _decode_delivery(row: dict, schema: pa.Schema, encoding: str) -> Iterator[pa.RecordBatch]:
-    try:
-        sets = [_loose_set(row)] if row["zip"] is None else _archived_sets(row["path"], row["zip"])
-    except _BROKEN_ARCHIVE as error:
-        summary = {"set_path": row["path"], "record_no": 0, "status": "unreadable", "problem": str(error)}
-        yield pa.RecordBatch.from_pylist([summary], schema)
-    else:
-        for path, members in sets:
-            yield from decode_set(path, members, schema, encoding)
-
-
-def _loose_set(row: dict) -> tuple[str, dict[str, bytes]]:
-    members = {kind: row[kind] for kind in _MEMBERS if row[kind] is not None}
-    if len(members) < row["n_files"]:
-        raise ValueError("two files differ only in the case of their extension")
-    return row["path"], members
-
-
-def _archived_sets(path: str, content: bytes) -> Iterator[tuple[str, dict[str, bytes]]]:
-    """Check a whole archive now, and unpack its sets only one at a time."""
-    archive, sets = zipfile.ZipFile(io.BytesIO(content)), defaultdict(dict)
-    if damaged := archive.testzip():
-        raise ValueError(f"the archive's member {damaged} is damaged")
-    for name in archive.namelist():
-        stem, dot, extension = name.rpartition(".")
-        if dot and (kind := extension.lower()) in _MEMBERS:
-            if kind in sets[stem]:
-                raise ValueError(f"the archive holds {name} twice")
-            sets[stem][kind] = name
-    return ((f"{path}/{stem}", dict(zip(names, map(archive.read, names.values())))) for stem, names in sets.items())
-
-
-def _typed(text: str, types: list[str]) -> str:
-    if set(types) <= set(_WIDENING):
-        types = [max(types, key=_WIDENING.index)]
-    digits = re.search(r"\d+", types[0])
-    if len(types) > 1 or digits and int(digits[0]) > _MAX_DECIMAL_DIGITS:
-        return text
-    return f"try_to_date({text}, 'yyyyMMdd')" if types == ["date"] else f"try_cast({text} AS {types[0]})"
+    return map_rows(located(files).where(has_extension("dbf")), partial(_describe_fields, encoding=encoding), _FIELDS)
 
 
-def _map_rows(rows: DataFrame, decode: Callable[[dict, pa.Schema], Iterator[pa.RecordBatch]], ddl: str) -> DataFrame:
-    """Decode one row at a time, as a single row may hold a large file."""
-    schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
+def _with_faults(decoded: DataFrame, faults: DataFrame) -> DataFrame:
+    """A fault in any range makes its set unreadable, and withdraws all its shapes or all its attributes."""
+    faults = summarise(faults, ["set_path"], fault="min(problem)", is_lost=f"any(record_no = {BROKEN_ATTRIBUTES})")
+    marked = attach(decoded, materialize(faults, "faults"), "set_path")
+    of_shapes = ("geometry_type", "has_z", "has_m", "n_vertices", "parts")
+    return with_columns(
+        marked.where(f"record_no = {SUMMARY} OR is_lost IS NOT TRUE"),
+        status="IF(fault IS NULL, status, 'unreadable')",
+        problem=f"IF(record_no = {SUMMARY}, coalesce(problem, fault), NULL)",
+        column_types="IF(is_lost, NULL, column_types)",
+        **{name: f"IF(fault IS NULL, {name}, NULL)" for name in of_shapes},
+    ).drop("fault", "is_lost")
 
-    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in range(batch.num_rows):
-                yield from decode(*batch.slice(index, 1).to_pylist(), arrow_schema)
 
-    return rows.mapInArrow(decode_all, schema)
+def _common_type(types: list[str]) -> str:
+    if set(types) <= set(_WIDENING):
+        return max(types, key=_WIDENING.index)
+    digits = re.search(r"\d+", types[0])
+    return "string" if len(types) > 1 or digits and int(digits[0]) > _MAX_DECIMAL_DIGITS else types[0]
 
 
 def _describe_fields(file: dict, schema: pa.Schema, encoding: str) -> Iterator[pa.RecordBatch]:
-    try:
-        fields = DbaseFile(file["content"], encoding).fields
-    except ValueError:
-        return
+    with ExitStack() as closing:
+        try:
+            fields = set_ranges.attribute_header(Member.open(file, closing), encoding).fields
+        except ValueError:
+            return
     rows = [{"file_name": file["file_name"], "field_no": n, **field._asdict()} for n, field in enumerate(fields)]
     yield pa.RecordBatch.from_pylist(rows, schema)

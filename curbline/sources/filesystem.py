@@ -22,9 +22,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
-    def depth(self) -> int:
-        """How many names lead from the root of the file system to this folder."""
-        return self._files.makeQualified(self._root).depth()
+    def matching_uris(self) -> list[str]:
+        """The full URI of this path if it exists, or else those of the paths that it matches as a glob."""
+        if self._files.exists(self._root):
+            return [self._files.makeQualified(self._root).toUri().toASCIIString()]
+        return [status.getPath().toUri().toASCIIString() for status in self._files.globStatus(self._root) or []]
 
     def contains(self, name: str) -> bool:
         """Whether there is an entry of this name."""

@@ -1,32 +1,93 @@
-"""A folder tree as rows of files, which is how the loaders take their input."""
+"""A folder tree as rows of files, which is how the loaders take their input.
+
+Such a row has a ``file_name`` and either the ``content`` itself, or the ``uri`` and ``size`` of a stored file. Tasks
+open a stored file through Arrow and read only the bytes that they need, so it may be of any size.
+"""
+
+import logging
+import posixpath
+import re
+from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from curbline.functions.expressions import matches, replace
-from curbline.operators.scratch import materialize
+from curbline.functions.expressions import matches
 from curbline.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
+# SQL: whether Spark's own readers would pass over a file.
+IS_HIDDEN = matches("file_name", "(^|/)[._]")
+
+_LISTING = pa.schema(
+    {"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "uri": pa.string(), "size": pa.int64()}
+)
+# The folders in which Spark and this library keep what they are still writing.
+_UNFINISHED = re.compile(r"(^|/)(_temporary|_draft-[0-9a-f]{32})/")
 
-def read_folder(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The files under a folder as rows of ``file_name``, their path within it, ``modified_at`` and ``content``.
 
-    Empty files are included, without a time. Names that start with a dot or an underscore are hidden, as
-    everywhere in Spark, and a file of 2 GB or more is an error.
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """List a file, or all files under a folder or glob, by their path within it and with their ``modified_at``.
+
+    Empty files are included, and so are names that start with a dot or an underscore. Only the drafts of
+    unfinished writes are left out, with a warning.
     """
-    files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    root = rf"^\w+:(//[^/]*)?(/[^/]+){{0,{Folder(spark, path).depth()}}}/"
+    roots = {uri: _resolve(uri) for uri in Folder(spark, path).matching_uris()}
+    if not roots:
+        raise FileNotFoundError(f"there is nothing at {path}")
+    common, rows = posixpath.commonpath([location for _, location in roots.values()]), []
+    for uri, (store, location) in roots.items():
+        root = store.get_file_info(location)
+        for file in [root] if root.is_file else store.get_file_info(fs.FileSelector(location, recursive=True)):
+            if file.is_file:
+                name = file.path.removeprefix(common).lstrip("/") or file.base_name
+                own_uri = uri + quote(file.path.removeprefix(location))
+                rows.append({"file_name": name, "modified_at": file.mtime, "uri": own_uri, "size": file.size})
+    finished = [row for row in rows if not _UNFINISHED.search(row["file_name"])]
+    if len(finished) < len(rows):
+        logger.warning("left out %d files of unfinished writes in %s", len(rows) - len(finished), path)
+    return spark.createDataFrame(pa.Table.from_pylist(finished, _LISTING))
+
+
+def located(files: DataFrame) -> DataFrame:
+    """Files of either form as rows of ``file_name``, ``uri``, ``size`` and ``content``."""
+    if "content" in files.columns:
+        return files.selectExpr("file_name", "string(NULL) AS uri", "bigint(length(content)) AS size", "content")
+    return files.selectExpr("file_name", "uri", "size", "binary(NULL) AS content")
 
-    def file_name(uri: str) -> str:
-        return f"url_decode(replace({replace(uri, root)}, '+', '%2B')) AS file_name"
 
-    read = files.selectExpr(file_name("_metadata.file_path"), "modificationTime AS modified_at", "content")
-    # Spark lists empty files but does not scan them.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = materialize(listed.selectExpr(file_name("uri")).join(read, "file_name", "left_anti"), "empty-files")
-    return read.union(empty.selectExpr("file_name", "NULL", "X''"))
+def open_file(file: dict) -> pa.NativeFile:
+    """Within a task, open a file that has a ``uri`` or else its ``content``."""
+    if file["uri"] is None:
+        return pa.BufferReader(file["content"])
+    store, location = _resolve(file["uri"])
+    return store.open_input_file(location)
+
+
+def map_rows(
+    rows: DataFrame, decode: Callable[[dict, pa.Schema], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """Decode one row at a time, as each may stand for megabytes."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index in range(batch.num_rows):
+                yield from decode(*batch.slice(index, 1).to_pylist(), arrow_schema)
+
+    return rows.mapInArrow(decode_all, schema)
 
 
 def has_extension(*extensions: str) -> str:
     """SQL: whether ``file_name`` ends in one of these extensions, in any case."""
     return matches("file_name", rf"(?i)\.({'|'.join(extensions)})\z")
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

@@ -1,4 +1,7 @@
-"""Jobs that load any shapefiles or attribute files into a store, with a report on every set that was found."""
+"""Jobs that load any shapefiles or attribute files into a store, with a report on every set that was found.
+
+A value that does not fit the type of its column is counted in that report, and its text is kept in ``TABLE_misfits``.
+"""
 
 import logging
 
@@ -7,8 +10,15 @@ from pyspark.sql import DataFrame
 from curbline.functions import lines
 from curbline.functions.expressions import struct
 from curbline.operators.concurrency import run_together
-from curbline.operators.frames import with_columns
-from curbline.sources.file_sets import DEFAULT_ENCODING, MAX_COLUMNS, FileSets, with_record_ids
+from curbline.operators.frames import summarise, with_columns
+from curbline.sources.file_sets import (
+    DEFAULT_ENCODING,
+    MAX_COLUMNS,
+    FileSets,
+    misfit_values,
+    typed_records,
+    with_record_ids,
+)
 from curbline.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -39,10 +49,10 @@ def load_table(
     """
     store, sets = TableStore(files.sparkSession, path), FileSets(files, encoding)
     own = RECORD_KEY if attributes_only else [*RECORD_KEY, "geometry_type", "parts"]
-    records = sets.typed(sets.records(empty_shapes, attributes_only), own, max_columns=max_columns)
-    write_table(store, table, records, mode)
+    records, types = sets.records(empty_shapes, attributes_only), sets.column_types(max_columns=max_columns)
+    misfits = _write_typed(store, table, records, own, types, mode)
     is_loaded = "rows_attributes IS NOT NULL" if attributes_only else "status IN ('shapes', 'attributes_only')"
-    return _publish_with_report(store, table, sets, is_loaded)
+    return _publish_with_report(store, table, sets, is_loaded, misfits)
 
 
 def load_polygons(files: DataFrame, path: str, encoding: str = DEFAULT_ENCODING) -> TableStore:
@@ -58,12 +68,12 @@ def load_polygons(files: DataFrame, path: str, encoding: str = DEFAULT_ENCODING)
         rings=f"transform(parts, part -> transform(part, vertex -> {struct(x='vertex.x', y='vertex.y')}))",
     )
     points = sets.records().where(_POINTS)
-    run_together(
+    misfits = run_together(
         store.spark,
-        lambda: write_table(store, "polygons", sets.typed(polygons, _POLYGON_COLUMNS, _POLYGONS)),
-        lambda: write_table(store, "points", sets.typed(points, [*RECORD_KEY, "parts"], _POINTS)),
+        lambda: _write_typed(store, "polygons", polygons, _POLYGON_COLUMNS, sets.column_types(_POLYGONS)),
+        lambda: _write_typed(store, "points", points, [*RECORD_KEY, "parts"], sets.column_types(_POINTS)),
     )
-    return _publish_with_report(store, "polygons", sets, f"{_POLYGONS} OR {_POINTS}")
+    return _publish_with_report(store, "polygons", sets, f"{_POLYGONS} OR {_POINTS}", DataFrame.union(*misfits))
 
 
 def load_routes(files: DataFrame, path: str, encoding: str = DEFAULT_ENCODING) -> TableStore:
@@ -76,22 +86,22 @@ def load_routes(files: DataFrame, path: str, encoding: str = DEFAULT_ENCODING) -
     routes = with_record_ids(sets.records().where(_LINES), "route_id")
     pieces = routes.selectExpr("route_id", "posexplode(parts) AS (piece, points)")
     vertices = pieces.selectExpr("route_id", "piece", f"posexplode({lines.without_repeats('points')}) AS (seq, vertex)")
-    run_together(
+    misfits, _ = run_together(
         store.spark,
-        lambda: write_table(store, "routes", sets.typed(routes, ["route_id", *RECORD_KEY], _LINES)),
+        lambda: _write_typed(store, "routes", routes, ["route_id", *RECORD_KEY], sets.column_types(_LINES)),
         lambda: write_table(store, "route_vertices", vertices.select("route_id", "piece", "seq", "vertex.*")),
     )
-    return _publish_with_report(store, "routes", sets, _LINES)
+    return _publish_with_report(store, "routes", sets, _LINES, misfits)
 
 
-def write_table(store: TableStore, table: str, rows: DataFrame, mode: str = "create") -> None:
-    """Create a table that must not exist, append to it, drop and recreate it, or create it without rows."""
+def write_table(store: TableStore, table: str, rows: DataFrame, mode: str = "create") -> DataFrame:
+    """Create a table that must not exist, append to it, recreate it, or create it empty. Returns the rows written."""
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {LOAD_MODES}")
     if mode in ("create", "schema_only") and table in store:
         raise FileExistsError(f"{store.path} already has a table {table}")
     write = store.append if mode == "append" else store.replace
-    write(table, rows.limit(0) if mode == "schema_only" else rows)
+    return write(table, rows.limit(0) if mode == "schema_only" else rows)
 
 
 def log_problems(problems: DataFrame, description: str, table: str) -> None:
@@ -101,8 +111,28 @@ def log_problems(problems: DataFrame, description: str, table: str) -> None:
         logger.warning("%d file sets were not loaded; table %s lists them all:\n%s", count, table, "\n".join(first))
 
 
-def _publish_with_report(store: TableStore, table: str, sets: FileSets, is_loaded: str) -> TableStore:
-    report = store.replace(f"{table}_report", with_columns(sets.report(), loaded=f"({is_loaded}) IS TRUE"))
+def log_misfits(misfits: DataFrame, table: str) -> None:
+    """Log how many values a stored result of :func:`misfit_values` lists."""
+    if count := misfits.count():
+        logger.warning("%d values do not fit the type of their column; table %s keeps their text", count, table)
+
+
+def _write_typed(
+    store: TableStore, table: str, records: DataFrame, own: list[str], types: dict[str, str], mode: str = "create"
+) -> DataFrame:
+    """Write the records and, beside them, the values that their types cannot hold. Returns those."""
+    write_table(store, table, typed_records(records, own, types), mode)
+    misfits = write_table(store, f"{table}_misfits", misfit_values(records, types), mode)
+    log_misfits(misfits, f"{table}_misfits")
+    return misfits
+
+
+def _publish_with_report(
+    store: TableStore, table: str, sets: FileSets, is_loaded: str, misfits: DataFrame
+) -> TableStore:
+    report = sets.report().join(summarise(misfits, ["set_path"], n_misfits="count(*)"), "set_path", "left")
+    report = with_columns(report, n_misfits="coalesce(n_misfits, 0)", loaded=f"({is_loaded}) IS TRUE")
+    report = store.replace(f"{table}_report", report)
     store.publish()
     failed = report.where("NOT loaded AND status != 'shapes'")
     log_problems(failed, "concat_ws(': ', set_path, status, problem)", f"{table}_report")

@@ -1,6 +1,7 @@
 """Decoding of the shapes in a shapefile, many records at a time. A malformed file raises ValueError."""
 
 import struct
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,8 @@ import pyarrow as pa
 from curbline.functions.spans import offsets_of, span_indices
 
 _FILE_CODE = 9994
-_FILE_HEADER_BYTES = 100
+HEADER_BYTES = 100
+ENTRY_BYTES = 8
 
 # The last digit of a shape type is its kind. Ten is added for heights with optional measures, twenty for measures.
 _NULL, _POINT, _LINE, _POLYGON, _MULTIPOINT = 0, 1, 3, 5, 8
@@ -22,18 +24,21 @@ _TYPE_AT, _POINT_AT, _COUNTS_AT = 8, 12, 44
 _RANGE_BYTES = 16
 
 
-class ShapeFile:
-    """The records that an index lists. All are checked at once, so that reading them later cannot fail."""
+class ShapeKind(NamedTuple):
+    """What the header of a file says about its shapes."""
 
-    def __init__(self, shp: bytes, shx: bytes):
-        shape_type = read_header(shp)
-        read_header(shx)
-        self.geometry_type = _KIND_NAMES.get(shape_type % 10)
-        self.has_z, self.has_m = shape_type // 10 == 1, shape_type > 10
-        self._shp = shp
+    geometry_type: str | None
+    has_z: bool
+    has_m: bool
 
-        starts, lengths = 2 * np.frombuffer(shx, ">u4", offset=_FILE_HEADER_BYTES).reshape(-1, 2).T.astype(np.int64)
-        self.record_bytes, self._ends = lengths, starts + _TYPE_AT + lengths
+
+class Shapes:
+    """Records of these sizes that lie end to end. All are checked at once, so that reading them cannot fail."""
+
+    def __init__(self, shp: bytes, sizes: np.ndarray):
+        if len(shp) < sizes.sum():
+            raise ValueError("a shape overruns its file")
+        self._shp, starts, self._ends = shp, offsets_of(sizes)[:-1], np.cumsum(sizes)
         heads = starts + np.array([[_TYPE_AT], [_COUNTS_AT], [_COUNTS_AT + 4]])
         self._types, first, second = self._numbers(heads, "<u4").astype(np.int64)
         if not np.isin(self._types, _SHAPE_TYPES).all():
@@ -47,21 +52,21 @@ class ShapeFile:
         self._heights_at = self._points_at + 16 * self.n_points + gap
         self._measures_at = self._heights_at + (self._types // 10 == 1) * (8 * self.n_points + gap)
         needed = np.where(self.n_points > 0, self._measures_at - gap, self._points_at)
-        if (self._ends > len(shp)).any() or (needed > self._ends).any():
+        if (needed > self._ends).any():
             raise ValueError("a shape overruns its record")
-        bounds = self._part_bounds(slice(None))
+        self._bounds = bounds = self._part_bounds()
         if (np.diff(bounds) < 0).any() or (bounds[offsets_of(self._n_parts)] != offsets_of(self.n_points)).any():
             raise ValueError("the parts of a shape do not add up to its vertices")
 
-    def parts(self, records: slice) -> pa.ListArray:
-        """For each of some records, its lines, rings or points as lists of x, y, z and m.
+    def parts(self) -> pa.ListArray:
+        """For each record, its lines, rings or points as lists of x, y, z and m.
 
         z and m are null where the shape type has none. Measures that a record omits are 0.
         """
-        counts = self.n_points[records]
+        counts = self.n_points
         number = span_indices(np.zeros_like(counts), counts)
         types, ends, points_at, heights_at, measures_at = (
-            np.repeat(values[records], counts)
+            np.repeat(values, counts)
             for values in (self._types, self._ends, self._points_at, self._heights_at, self._measures_at)
         )
         x, y = (self._numbers(points_at + 16 * number + at, "<f8") for at in (0, 8))
@@ -69,13 +74,13 @@ class ShapeFile:
         m[measures_at + 8 * (number + 1) > ends] = 0
         ordinates = [x, y, pa.array(z, mask=types // 10 != 1), pa.array(m, mask=types < 10)]
         vertices = pa.StructArray.from_arrays(ordinates, list("xyzm"))
-        parts = pa.ListArray.from_arrays(self._part_bounds(records), vertices)
-        return pa.ListArray.from_arrays(offsets_of(self._n_parts[records]), parts)
+        parts = pa.ListArray.from_arrays(self._bounds, vertices)
+        return pa.ListArray.from_arrays(offsets_of(self._n_parts), parts)
 
-    def _part_bounds(self, records: slice) -> np.ndarray:
-        """Where each part starts among the vertices of these records. Every point of a point shape is a part."""
-        counts, vertices_before = self._n_parts[records], offsets_of(self.n_points[records])
-        number, listed_at = span_indices(np.zeros_like(counts), counts), np.repeat(self._parts_at[records], counts)
+    def _part_bounds(self) -> np.ndarray:
+        """Where each part starts among all vertices. Every point of a point shape is a part."""
+        counts, vertices_before = self._n_parts, offsets_of(self.n_points)
+        number, listed_at = span_indices(np.zeros_like(counts), counts), np.repeat(self._parts_at, counts)
         within = np.where(listed_at > 0, self._numbers(listed_at + 4 * number, "<u4"), number)
         return np.append(np.repeat(vertices_before[:-1], counts) + within, vertices_before[-1])
 
@@ -85,13 +90,20 @@ class ShapeFile:
         return everywhere[np.minimum(positions, len(everywhere) - 1)]
 
 
-def read_header(content: bytes) -> int:
-    """The shape type of a .shp or .shx file, which must be as long as it declares."""
-    if len(content) < _FILE_HEADER_BYTES:
+def read_header(content: bytes, file_size: int) -> ShapeKind:
+    """Read the first bytes of a .shp or .shx file, which must be as long as they declare."""
+    if len(content) < HEADER_BYTES:
         raise ValueError("the shapefile has no header")
     file_code, n_words = struct.unpack_from(">i20xi", content)
     if file_code != _FILE_CODE:
         raise ValueError("this is not a shapefile")
-    if len(content) < 2 * n_words:
+    if file_size < 2 * n_words:
         raise ValueError("the shapefile is cut off")
-    return struct.unpack_from("<32xi", content)[0]
+    (shape_type,) = struct.unpack_from("<32xi", content)
+    return ShapeKind(_KIND_NAMES.get(shape_type % 10), shape_type // 10 == 1, shape_type > 10)
+
+
+def read_index(entries: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """From some entries of a .shx file, where their records start in the .shp file and how many bytes each has."""
+    starts, lengths = 2 * np.frombuffer(entries, ">u4").reshape(-1, 2).T.astype(np.int64)
+    return starts, _TYPE_AT + lengths

@@ -2,8 +2,10 @@
 
 import json
 import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.sources.filesystem import Folder
@@ -34,10 +36,10 @@ class TableStore:
         """The folder of each part of a table, by part name."""
         return {name: f"{self.path}/{folder}" for name, folder in self._entry(table)["parts"].items()}
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of a table."""
+    def read(self, table: str, names: Collection[str] | None = None) -> DataFrame:
+        """All rows of a table, or of those of its parts that are named."""
         schema = StructType.fromJson(self._entry(table)["schema"])
-        folders = self.parts(table).values()
+        folders = [folder for name, folder in self.parts(table).items() if names is None or name in names]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
@@ -56,11 +58,21 @@ class TableStore:
         parts[f"append-{len(parts) + 1}"] = folder
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
-    def replace_parts(self, table: str, rows: DataFrame, column: str, names: list[str] | None) -> None:
-        """Store one part per value of ``column``, in place of the named parts or, given None, of all."""
+    def replace_parts(
+        self, table: str, rows: DataFrame, part: str, names: list[str] | None, order: Sequence[str] = ()
+    ) -> None:
+        """Store one part per value of the SQL ``part``, in place of the named parts or, given None, of the table.
+
+        With an ``order``, a part is gathered into few files, each sorted so that filters can skip most of it.
+        """
+        if names is None:
+            self._tables.pop(table, None)
         parts, folder = self._parts_for(table, rows), self._new_folder(table)
-        rows.withColumn("part", rows[column]).write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        for name in list(parts) if names is None else names:
+        rows = rows.withColumn("part", F.expr(part))
+        if order:
+            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", *order)
+        rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        for name in names or []:
             parts.pop(name, None)
         for entry in Folder(self.spark, f"{self.path}/{folder}").names():
             if entry.startswith("part="):

@@ -2,37 +2,63 @@
 
 Spark's checkpoint, kept under ``_checkpoint`` in the output folder, records which files are done.
 Every delivery publishes one subfolder named for its number, so a delivery that is replayed after a
-stop finds its work done and no row is lost or repeated.
+stop finds its work done and no row is lost or repeated. The stream carries only the names of the files;
+each delivery then reads its own in byte ranges, so one very large file is work for the whole cluster.
 """
 
+import logging
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from curbline.batch.rows import with_matches
 from curbline.batch.status import with_status
+from curbline.functions.expressions import identifier
 from curbline.geocoding.geocoder import Geocoder
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.scratch import materialize, short_lived_scratch
-from curbline.sources.csv_files import READ_OPTIONS
+from curbline.sources.address_files import IS_CSV, MALFORMED, require_columns
+from curbline.sources.csv_records import CsvFiles
 from curbline.sources.filesystem import Folder
+from curbline.sources.folders import IS_HIDDEN, read_folder
+
+logger = logging.getLogger(__name__)
 
 _DELIVERY_PREFIX = "delivery-"
 _COUNTS = "status string, n bigint"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Arrivals(NamedTuple):
+    """A stream, and the function that turns each of its batches into rows with an ``address``."""
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
 
+def watch_folder(spark: SparkSession, path: str, schema: str, files_per_delivery: int | None = None) -> Arrivals:
+    """The CSV files that arrive in a folder. Each must have the columns of ``schema``, one of them ``address``.
 
-def watch_folder(spark: SparkSession, path: str, schema: str, files_per_delivery: int | None = None) -> DataFrame:
-    """The stream of the CSV files in a folder, whose declared schema must have an ``address``."""
-    reader = spark.readStream.options(**READ_OPTIONS, recursiveFileLookup=True)
+    A record that is malformed, or has a value that does not fit its type, keeps its fields as text in a further
+    column ``_malformed``. A name that starts with a dot or an underscore marks an upload in progress, which is logged.
+    """
+    declared = StructType.fromDDL(schema)
+    if "address" not in declared.names:
+        raise ValueError("the schema of address files needs a column called address")
+    hidden = read_folder(spark, path).where(f"{IS_HIDDEN} AND {IS_CSV}")
+    if (waiting := hidden.selectExpr("count(*) AS n", "min(file_name)").first()).n:
+        logger.warning("%d files wait until their names lose the leading dot or underscore, such as %s", *waiting)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
     if files_per_delivery is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    rows = reader.csv(path, schema=schema)
-    if "address" not in rows.columns:
-        raise ValueError("the schema of address files needs a column called address")
-    return rows
+    files = reader.load(path).selectExpr("path AS file_name", "_metadata.file_path AS uri", "length AS size")
+    return Arrivals(files, partial(_typed_rows, schema=declared))
 
 
-def geocode_arrivals(arrivals: DataFrame, output_dir: str, geocoder: Geocoder) -> None:
+def geocode_arrivals(arrivals: Arrivals, output_dir: str, geocoder: Geocoder) -> None:
     """Append the rows of each delivery, with their best match, to a folder of Parquet files."""
     _publish_each(arrivals, output_dir, lambda rows: with_matches(materialize(rows, "delivery"), geocoder))
 
@@ -42,7 +68,7 @@ def read_geocoded(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", True).parquet(output_dir)
 
 
-def count_arrivals(arrivals: DataFrame, output_dir: str, geocoder: Geocoder) -> None:
+def count_arrivals(arrivals: Arrivals, output_dir: str, geocoder: Geocoder) -> None:
     """Publish after each delivery how many rows of the whole stream had each status."""
 
     def running_counts(rows: DataFrame) -> DataFrame:
@@ -61,14 +87,24 @@ def read_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return with_columns(counts, failed="status != 'success'")
 
 
-def _publish_each(arrivals: DataFrame, output_dir: str, process: Callable[[DataFrame], DataFrame]) -> None:
-    output = Folder(arrivals.sparkSession, output_dir)
+def _typed_rows(files: DataFrame, schema: StructType) -> DataFrame:
+    csv = CsvFiles(materialize(files, "arrivals"))
+    require_columns(csv, schema.names)
+    texts = [f"fields.{identifier(name)}" for name in schema.names]
+    values = [f"try_cast({text} AS {field.dataType.simpleString()})" for text, field in zip(texts, schema)]
+    has_misfit = " OR ".join(f"{text} != '' AND {value} IS NULL" for text, value in zip(texts, values))
+    kept = f"coalesce(malformed, IF({has_misfit}, array({', '.join(texts)}), NULL))"
+    return csv.records(schema.names).selectExpr(*values, kept).toDF(*schema.names, MALFORMED)
+
+
+def _publish_each(arrivals: Arrivals, output_dir: str, process: Callable[[DataFrame], DataFrame]) -> None:
+    output = Folder(arrivals.stream.sparkSession, output_dir)
 
     @short_lived_scratch()
-    def deliver(rows: DataFrame, delivery_no: int) -> None:
+    def deliver(batch: DataFrame, delivery_no: int) -> None:
         name = f"{_DELIVERY_PREFIX}{delivery_no:010d}"
         if not output.contains(name):
-            output.publish(name, process(rows).write.parquet)
+            output.publish(name, process(arrivals.rows_of(batch)).write.parquet)
 
-    writer = arrivals.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{output.path}/_checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer = arrivals.stream.writeStream.foreachBatch(deliver).trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{output.path}/_checkpoint").start().awaitTermination()

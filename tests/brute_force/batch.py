@@ -142,3 +142,9 @@ def distinct_texts_by_site(data_dir):
     rows = [row for row in table(data_dir, "addresses") if row.address is not None]
     sites = {(False, site): members for site, members in group(rows, "site_code").items()} | {(True, None): rows}
     return {key: (len(members), len({parsing.clean(row.address) for row in members})) for key, members in sites.items()}
+
+
+def address_file_load(data_dir):
+    for index, row in enumerate(sorted(table(data_dir, "addresses"), key=lambda row: row.row_id)):
+        numbers = {name: None if row[name] is None else str(row[name]) for name in ("row_id", "record_id")}
+        yield row.only("site_code address note", row_index=index, **numbers)

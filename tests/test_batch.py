@@ -10,7 +10,8 @@ from curbline.batch import files, status
 from curbline.batch.cache import ResultCache
 from curbline.geocoding.results import PRECISIONS
 from curbline.plans import batch as queries
-from curbline.sources.csv_files import read_address_csv, read_typed_csv, write_csv
+from curbline.sources.address_files import AddressFiles
+from curbline.sources.csv_files import read_typed_csv, write_csv
 from curbline.sources.tables import read_table
 from tests import odd_tables
 from tests.brute_force import batch as expected
@@ -90,9 +91,9 @@ def test_rows_keep_their_numbers_however_a_file_is_split(spark, tmp_path):
     session = spark.newSession()
     for split_bytes, skip in ((3000, 0), (7000, 650)):
         session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-        chunks = dict(status.cut_into_chunks(read_address_csv(session, str(tmp_path), single_line=True), skip, 900))
+        chunks = dict(status.cut_into_chunks(AddressFiles(session, tmp_path).indexed(), skip, 900))
         assert [n for numbers in chunks for n in numbers] == list(range(skip + 1, 2001))
-        assert all(sorted(int(row.n) for row in rows.collect()) == list(numbers) for numbers, rows in chunks.items())
+        assert all(sorted(int(row.fields.n) for row in rows.collect()) == list(own) for own, rows in chunks.items())
 
 
 def test_a_malformed_row_gets_a_status(geocoder, tmp_path):

@@ -2,8 +2,9 @@
 
 import pytest
 
-from curbline.sources.county_files import PROBLEM_TABLE, Delivery
-from curbline.sources.csv_files import read_address_csv, read_csv, read_typed_csv, write_csv
+from curbline.sources.address_files import read_addresses
+from curbline.sources.county_files import MISFIT_TABLE, PROBLEM_TABLE, Delivery
+from curbline.sources.csv_files import read_csv, read_typed_csv, write_csv
 from curbline.sources.store import TableStore
 from curbline.sources.tables import read_checked_table, read_table
 from tests import file_formats
@@ -58,7 +59,7 @@ def test_csv_keeps_every_value(spark, tmp_path):
 def test_address_files_need_an_address_column(spark, tmp_path):
     (tmp_path / "in.csv").write_text("street\nMill St\n")
     with pytest.raises(ValueError, match="column called address"):
-        read_address_csv(spark, f"{tmp_path}/in.csv")
+        read_addresses(spark, f"{tmp_path}/in.csv")
 
 
 def test_typed_csv_finds_columns_by_name(spark, tmp_path):
@@ -106,16 +107,9 @@ def test_every_unreadable_county_set_is_stored(spark, tmp_path, caplog):
     assert store.read(PROBLEM_TABLE).count() == 150 and "150 file sets were not loaded" in caplog.text
 
 
-def test_a_file_declared_single_line_is_split_and_must_keep_its_word(spark, tmp_path):
-    session, path = spark.newSession(), tmp_path / "in.csv"
-    session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    values = ['"1 ""Mill"" St, 5"""', '6" pipe', '""', ""] * 500
-    text = "id,address\r\n" + "".join(f"{number},{value}\r\n" for number, value in enumerate(values))
-    path.write_text(text, newline="")
-    whole, split = (read_address_csv(session, str(path), single_line) for single_line in (False, True))
-    assert whole.collect() == split.collect() and split.selectExpr("spark_partition_id()").distinct().count() > 4
-
-    path.write_text(text + '9,"two\nlines"\r\n', newline="")
-    assert read_address_csv(session, str(path)).tail(1) == [("9", "two\nlines")]
-    with pytest.raises(ValueError, match="one record per line"):
-        read_address_csv(session, str(path), single_line=True)
+def test_an_edge_id_that_is_no_number_is_kept_as_text(spark, tmp_path):
+    content, store = file_formats.dbase([("TLID", "C", 5, 0)], [("7.0",), ("7b",)]), TableStore(spark, tmp_path)
+    delivery = Delivery(file_formats.file_rows(spark, {"tl_2020_1_addr.dbf": content}), ["addr"])
+    delivery.report_problems(store)
+    assert sorted(delivery.rows("addr").select("record_no", "tlid").collect()) == [(1, 7), (2, None)]
+    assert store.read(MISFIT_TABLE).drop("found_at").collect() == [("tl_2020_1_addr", 2, "tlid", "bigint", "7b")]
