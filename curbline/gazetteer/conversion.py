@@ -35,21 +35,21 @@ def _zip_mentions(edges: DataFrame, ranges: DataFrame, scope: Sequence[str]) ->
     return ranges.select(*scope, "tlid", "zip").union(sides.where("zip != ''"))
 
 
-def names_by_zip(staged: StagedStreets, scope: Sequence[str] = ()) -> DataFrame:
-    """Every name of every edge in each ZIP of that edge, from which features and links follow."""
-    names = staged.names.selectExpr(*scope, "tlid", "fullname AS street", "name", "paflag")
-    return names.join(edge_zips(staged.edges, staged.ranges, scope), [*scope, "tlid"])
-
+def linked_features(staged: StagedStreets, scope: Sequence[str] = ()) -> DataFrame:
+    """Every feature with each edge that bears its name and flag in its ZIP; with a null ``tlid`` if there is none.
 
-def features(named: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The distinct street names of each ZIP, keyed by the sound of the bare name."""
-    names = named.where("name != ''").drop("tlid").distinct()
-    return with_columns(names, street_phone=phonetic_key("name")).select(*scope, *FEATURE_KEY).distinct()
+    The features are the distinct street names of each ZIP, keyed by the sound of the bare name.
+    """
+    names = staged.names.selectExpr(*scope, "tlid", "fullname AS street", "name", "paflag")
+    named = names.join(edge_zips(staged.edges, staged.ranges, scope), [*scope, "tlid"])
+    features = with_columns(named.where("name != ''").drop("tlid").distinct(), street_phone=phonetic_key("name"))
+    linked = features.join(named.drop("name"), [*scope, "street", "paflag", "zip"], "left")
+    return linked.select(*scope, *FEATURE_KEY, "tlid").distinct()
 
 
-def feature_edges(named: DataFrame, feature: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Link each numbered feature to the edges that bear its name and flag in its ZIP."""
-    return named.join(feature, [*scope, "street", "paflag", "zip"]).select(*scope, "fid", "tlid").distinct()
+def feature_edges(linked: DataFrame, feature: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The links among :func:`linked_features`, under the ``fid`` that a numbered table gives each feature."""
+    return linked.where("tlid IS NOT NULL").join(feature, [*scope, *FEATURE_KEY]).select(*scope, "fid", "tlid")
 
 
 def named_edges(edges: DataFrame, ranges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,27 +1,51 @@
-"""The gazetteer's tables, joined ahead into the shapes that geocoding reads."""
+"""The gazetteer's tables, joined ahead into the shapes that geocoding reads.
+
+The street lookups follow from *linked streets*: rows of a feature, the ``area_no`` of its ZIP and one ``tlid`` of it.
+What they hold for one postal area depends on no street of another. Their ``fid`` is a 64-bit hash of the feature, so
+features that several counties store alike are one, and it needs to be unique only within its area.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from curbline.functions import lines
+from curbline.gazetteer import range_index
+from curbline.gazetteer.areas import area_number
 from curbline.gazetteer.conversion import FEATURE_KEY
 from curbline.operators.frames import over, summarise, with_columns, with_costly_columns
 
 
+class StreetData(NamedTuple):
+    """Some linked streets, and at least those lines and ranges that their edges have."""
+
+    links: DataFrame
+    edge: DataFrame
+    ranges: DataFrame
+
+
+class Lookup(NamedTuple):
+    """How a lookup is derived, and the columns that it is looked up by within an area."""
+
+    derive: Callable[[StreetData], DataFrame]
+    keys: list[str]
+
+
 def place_lookup(keyed_places: DataFrame) -> DataFrame:
     """Places under the key that addresses are looked up by, with ``is_primary`` for the first names of their ZIP."""
     kept = keyed_places.select("zip", "city", "state", "fips_county", "priority", "lat", "lon", "city_phone")
     return with_columns(kept, is_primary=f"priority = min(priority) {over(['zip'])}")
 
 
-def merged_features(feature: DataFrame) -> DataFrame:
-    """One row, under the lowest id, for features that several counties store alike, with all their ``fids``."""
-    return summarise(feature, FEATURE_KEY, fid="min(fid)", fids="collect_list(fid)")
+def feature_hash(scope: Sequence[str] = ()) -> str:
+    """SQL for the ``fid`` of a feature within the lookups."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in (*scope, *FEATURE_KEY))})"
 
 
-def merged_links(merged: DataFrame, feature_edge: DataFrame) -> DataFrame:
-    """The distinct links of :func:`merged_features`."""
-    renumbering = merged.selectExpr("fid AS merged_fid", "explode(fids) AS fid")
-    return feature_edge.join(renumbering, "fid").selectExpr("merged_fid AS fid", "tlid").distinct()
+def findable(features: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The rows whose feature has a ZIP, without which no address can find it, with their ``fid`` and ``area_no``."""
+    return with_columns(features.where("zip != ''"), fid=feature_hash(scope), area_no=area_number("zip"))
 
 
 def side_extents(ranges: DataFrame) -> DataFrame:
@@ -41,11 +65,31 @@ def numbered_sides(ranges: DataFrame, edge: DataFrame) -> DataFrame:
     return side_extents(ranges).join(edge.where("size(packed) > 0").select("tlid", "packed"), "tlid")
 
 
-def corner_ends(feature: DataFrame, links: DataFrame, edge: DataFrame) -> DataFrame:
-    """Each primary street name at every point where an edge of it and of another in its ZIP start or end."""
+def corner_ends(links: DataFrame, edge: DataFrame) -> DataFrame:
+    """Each primary street name at every point where an edge of it and of another in its ZIP start or end.
+
+    ``links`` has ``fid``, ``zip``, ``paflag`` and ``tlid``. Its other columns must be the feature's, and are kept.
+    """
     outer = with_costly_columns(edge, outer="concat(slice(packed, 1, 2), slice(packed, -2, 2))")
     edge_ends = outer.selectExpr("tlid", f"inline({lines.unpack('outer')}) AS (lon, lat)")
-    primary = feature.where("paflag = 'P'").select("fid", "street", "street_phone", "zip")
-    ends = links.join(edge_ends, "tlid").join(primary, "fid")
-    points = summarise(ends, ["zip", "lon", "lat"], streets="collect_set(struct(fid, street, street_phone))")
-    return points.where("size(streets) > 1").selectExpr("zip", "lon", "lat", "inline(streets)")
+    ends, point = links.where("paflag = 'P'").join(edge_ends, "tlid").drop("tlid", "paflag"), ["zip", "lon", "lat"]
+    shared = summarise(ends, point, is_shared="min(fid) < max(fid)").where("is_shared")
+    return ends.join(shared, point, "left_semi").distinct()
+
+
+def _sides_by_area(data: StreetData) -> DataFrame:
+    return data.links.select("area_no", "tlid").distinct().join(numbered_sides(data.ranges, data.edge), "tlid")
+
+
+def _corners_by_area(data: StreetData) -> DataFrame:
+    return corner_ends(data.links.select("area_no", "fid", "zip", "paflag", "tlid"), data.edge).drop("zip")
+
+
+# The lookups that an address goes on to once it has found its streets in ``street_lookup``.
+EDGE_LOOKUPS = {
+    "list_lookup": Lookup(lambda data: range_index.feature_lists(data.links, data.ranges), ["fid"]),
+    "range_lookup": Lookup(lambda data: range_index.range_index(data.links, data.ranges), ["list_no", "block"]),
+    "side_lookup": Lookup(_sides_by_area, ["tlid"]),
+    "corner_lookup": Lookup(_corners_by_area, ["fid"]),
+}
+STREET_LOOKUPS = ("street_lookup", *EDGE_LOOKUPS)

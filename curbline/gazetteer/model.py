@@ -1,11 +1,18 @@
 """The gazetteer's tables and the facts that follow from them."""
 
-from functools import cached_property, partial
+from collections.abc import Sequence
+from copy import copy
+from functools import cached_property, partial, reduce
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.gazetteer import conversion, lookups, range_index
+from curbline.functions.expressions import literal
+from curbline.gazetteer import conversion, lookups
+from curbline.gazetteer.areas import Part, area_number
+from curbline.gazetteer.conversion import FEATURE_KEY
+from curbline.gazetteer.lookups import EDGE_LOOKUPS, STREET_LOOKUPS, StreetData
 from curbline.gazetteer.staging import StagedStreets
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import summarise, with_columns
@@ -13,7 +20,9 @@ from curbline.operators.scratch import lasting_scratch, materialize
 from curbline.sources.store import TableStore
 
 TABLES = ("place", "edge", "feature", "feature_edge", "range")
-STREET_LOOKUPS = ("street_lookup", "range_lookup", "long_streets", "side_lookup", "corner_lookup")
+
+# Lookups that start with the same shuffles, which they share if one job derives both.
+_DERIVED_TOGETHER = (("range_lookup", "list_lookup"), ("side_lookup", "corner_lookup"))
 
 
 class Gazetteer(Protocol):
@@ -32,14 +41,17 @@ class Gazetteer(Protocol):
 
     place_lookup: DataFrame
     street_lookup: DataFrame
+    list_lookup: DataFrame
     range_lookup: DataFrame
-    long_streets: DataFrame
     side_lookup: DataFrame
     corner_lookup: DataFrame
 
     def prepare(self, *names: str) -> None:
         """Have these street lookups ready for use."""
 
+    def around(self, zips: DataFrame) -> "Gazetteer":
+        """A gazetteer whose street lookups cover at least the postal area of every ``zip`` of a table."""
+
 
 class StoredGazetteer:
     """The latest published version of the gazetteer in a folder. Raises FileNotFoundError without one."""
@@ -58,73 +70,83 @@ class StoredGazetteer:
     def prepare(self, *names: str) -> None:
         """Do nothing: the lookups were published with the tables."""
 
+    def around(self, zips: DataFrame) -> "StoredGazetteer":
+        """Open only the parts that hold the postal areas of these ZIPs, and skip the other areas within them."""
+        areas = [area for (area,) in zips.selectExpr(area_number("zip")).distinct().collect()]
+        names = [name for name in self.store.parts("street_lookup") if Part.named(name).has_any(areas)]
+        is_wanted = f"area_no IN ({', '.join(map(str, areas))})" if areas else "false"
+        nearby = copy(self)
+        vars(nearby).update({table: self.store.read(table, names).where(is_wanted) for table in STREET_LOOKUPS})
+        return nearby
+
 
 class DerivedGazetteer:
-    """A gazetteer for this application only. Each street table is converted, into scratch, on first use."""
+    """A gazetteer for this application only, which derives its lookups into scratch on first use.
 
-    def __init__(self, staged: StagedStreets, places: DataFrame):
-        self._staged = staged
-        self._named = conversion.names_by_zip(staged)
+    The staged rows with each value of the columns ``scope`` form a country of their own, whose streets bear that value.
+    """
+
+    def __init__(self, staged: StagedStreets, places: DataFrame, scope: Sequence[str] = ()):
+        if scope:
+            staged = staged.transform(partial(with_columns, tlid=f"struct({', '.join(scope)}, tlid)"))
+        self._staged, self._scope = staged, scope
+        self._stored_links, self._linking = None, Lock()
         self.place = conversion.keyed_places(places)
         self.place_lookup = lookups.place_lookup(self.place)
         self.range = conversion.house_ranges(staged.ranges)
 
+    def __getattr__(self, name: str) -> DataFrame:
+        """Derive a lookup on first use."""
+        if name not in EDGE_LOOKUPS:
+            raise AttributeError(name)
+        self.prepare(name)
+        return vars(self)[name]
+
+    @lasting_scratch()
     def prepare(self, *names: str) -> None:
-        """Derive these street lookups side by side, after the tables that they share."""
-        shared = ["feature" if set(names) <= {"street_lookup"} else "feature_edge"]
-        if {"side_lookup", "corner_lookup"} & set(names):
-            shared.append("edge")
-        for step in filter(None, (shared, names)):
-            run_together(self.place.sparkSession, *(partial(getattr, self, name) for name in step))
+        """Derive these street lookups side by side, after the links that they all start from."""
+        data = StreetData(lookups.findable(self._linked(), self._scope), self.edge, self.range)
+        missing = ([name for name in group if name in names and name not in vars(self)] for group in _DERIVED_TOGETHER)
+        if jobs := [partial(self._derive, data, group) for group in missing if group]:
+            run_together(self.place.sparkSession, *jobs)
+
+    def around(self, zips: DataFrame) -> "DerivedGazetteer":
+        """The whole gazetteer, which is not divided."""
+        return self
 
     @cached_property
-    @lasting_scratch()
     def edge(self) -> DataFrame:
         """The packed lines."""
-        named_edges = conversion.named_edges(self._staged.edges, self._staged.ranges)
-        return materialize(conversion.packed_edges(named_edges), "edge")
+        return conversion.packed_edges(conversion.named_edges(self._staged.edges, self._staged.ranges))
 
     @cached_property
-    @lasting_scratch()
     def feature(self) -> DataFrame:
-        """The features, whose ids have gaps."""
-        numbered = with_columns(conversion.features(self._named), fid="monotonically_increasing_id()")
-        return materialize(numbered, "feature")
+        """The features, under the same hashed ids as in the lookups."""
+        return with_columns(self._linked().drop("tlid").distinct(), fid=lookups.feature_hash(self._scope))
 
     @cached_property
-    @lasting_scratch()
     def feature_edge(self) -> DataFrame:
         """The links of features to edges."""
-        return materialize(conversion.feature_edges(self._named, self.feature), "links")
-
-    @property
-    def street_lookup(self) -> DataFrame:
-        """The features themselves, as all counties were converted as one."""
-        return self.feature
-
-    @cached_property
-    @lasting_scratch()
-    def range_lookup(self) -> DataFrame:
-        """The ranges of each feature with their catchments."""
-        return materialize(range_index.range_index(self.feature_edge, self.range), "ranges")
+        return conversion.feature_edges(self._linked(), self.feature, self._scope)
 
     @cached_property
-    @lasting_scratch()
-    def long_streets(self) -> DataFrame:
-        """The features whose ranges are cut into blocks."""
-        return materialize(range_index.long_streets(self.feature_edge), "long-streets")
+    def street_lookup(self) -> DataFrame:
+        """The features that an address can find."""
+        return lookups.findable(self.feature, self._scope)
 
-    @cached_property
     @lasting_scratch()
-    def side_lookup(self) -> DataFrame:
-        """The line and the span of house numbers of each side of an edge."""
-        return materialize(lookups.numbered_sides(self.range, self.edge), "sides")
+    def _linked(self) -> DataFrame:
+        with self._linking:
+            if self._stored_links is None:
+                self._stored_links = materialize(conversion.linked_features(self._staged, self._scope), "links")
+        return self._stored_links
 
-    @cached_property
-    @lasting_scratch()
-    def corner_lookup(self) -> DataFrame:
-        """The corners of each feature."""
-        return materialize(lookups.corner_ends(self.feature, self.feature_edge, self.edge), "corners")
+    def _derive(self, data: StreetData, names: Sequence[str]) -> None:
+        derived = {name: EDGE_LOOKUPS[name].derive(data) for name in names}
+        marked = (with_columns(rows, lookup=literal(name)) for name, rows in derived.items())
+        stored = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked), names[0])
+        for name, rows in derived.items():
+            setattr(self, name, stored.where(stored.lookup == name).select(rows.columns))
 
 
 def primary_places(place: DataFrame) -> DataFrame:
@@ -135,7 +157,8 @@ def primary_places(place: DataFrame) -> DataFrame:
 
 def street_corners(gazetteer: Gazetteer) -> DataFrame:
     """Every point where edges of two primary street names of one ZIP end, once per pair of names."""
-    gazetteer.prepare("corner_lookup")
-    ends = gazetteer.corner_lookup
-    first, second = (ends.toDF("zip", "lon", "lat", f"fid{n}", f"street{n}", f"phone{n}") for n in (1, 2))
+    links = gazetteer.feature.select("fid", *FEATURE_KEY).join(gazetteer.feature_edge.select("fid", "tlid"), "fid")
+    ends = lookups.corner_ends(links, gazetteer.edge)
+    ends = materialize(ends.select("zip", "lon", "lat", "street", "street_phone").distinct(), "corners")
+    first, second = (ends.toDF("zip", "lon", "lat", f"street{n}", f"phone{n}") for n in (1, 2))
     return first.join(second, ["zip", "lon", "lat"]).where("array(street1, phone1) < array(street2, phone2)")

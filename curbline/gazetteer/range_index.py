@@ -1,14 +1,18 @@
 """Finding the ranges of a street that lie near a house number, without visiting all of them.
 
-Every range gets a *catchment*: the span of house numbers for which it can be among the k nearest of
-its feature. Beyond the midpoint to the k-th next range with its prefix, k others beat it. A long
-feature is also cut into *blocks* of house numbers, and lists a range in each block that its
-catchment reaches. Joining on the block and within catchments changes no result, yet costs about the
-same for every street, however long.
+Ranges are kept in sorted *lists*. A feature has one for its ordinary edges. An edge with both many names and many
+ranges has a list of its own, which its features share, so the index grows with names plus ranges and not with their
+product. The k nearest ranges of an address are merged from the k nearest of each list of its features.
+
+Every range gets a *catchment* for each of some values of k: the span of house numbers for which it can be among the
+k nearest of its list. Beyond the midpoint to the k-th next range with its prefix, k others beat it. A long list is also
+cut into *blocks* of house numbers, wider ones for greater k, and holds a range in each block that its catchment
+reaches. Joining on the block and within catchments changes no result, yet costs about the same for every list.
 """
 
 from pyspark.sql import DataFrame
 
+from curbline.functions.expressions import let
 from curbline.gazetteer.conversion import RANGE_COLUMNS
 from curbline.operators.frames import over, summarise, with_columns
 from curbline.operators.lookups import look_up
@@ -23,63 +27,112 @@ RANGE_KEY = ["tlid", "side", "fromhn", "tohn", "prenum", "range_zip"]
 FROM, TO = "coalesce(fromhn, 0)", "coalesce(tohn, 0)"
 LOW, HIGH = f"least({FROM}, {TO})", f"greatest({FROM}, {TO})"
 
-# The numbers of best features for which catchments are worked out. With more, all ranges are visited.
-_TIERS = (1, 2, 8)
+# An edge with more names than this, and more ranges too, has a list of its own.
+MOST_COPIES = 8
 
-# A feature gets one block per doubling of the house number for every so many edges. Numbers beyond
-# the blocked span share its first or last block, and block 0 always holds the whole feature.
-EDGES_PER_BLOCK = 200
+# The numbers of best features for which catchments are worked out, and how many times wider their blocks are.
+_TIERS = {1: 1, 2: 1, 8: 1, 64: 8, 512: 64, 4096: 512}
+
+# A list gets one block per doubling of the house number for every so many ranges. Numbers beyond
+# the blocked span share its first or last block, and block 0 always holds the whole list.
+RANGES_PER_BLOCK = 320
 _BLOCKED_SPAN = (64, 2**20)
 
-# A feature with more edges is sorted in shares. Rivals from one share only widen a catchment.
-EDGES_PER_SORT = 50_000
+# A range that reaches more blocks stands only once, in a block of its own kind that every address visits.
+MOST_BLOCKS = 16
+
+# A longer list is sorted in shares. Rivals from one share only widen a catchment.
+RANGES_PER_SORT = 100_000
 
+_LIST = ["list_no", "area_no"]
 
-def long_streets(links: DataFrame) -> DataFrame:
-    """The features that are cut into blocks, with their ``n_edges`` and their ``resolution`` in blocks per doubling."""
-    counted = summarise(links, ["fid"], n_edges="count(*)", resolution=f"count(*) div {EDGES_PER_BLOCK}")
-    return counted.where("resolution > 0")
+
+def feature_lists(links: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The lists of each feature, with their ``resolution`` in blocks per doubling.
+
+    Most features have just their own list, without blocks, and are left out.
+    """
+    own = "named_struct('list_no', fid, 'n_ranges', IF(list_no = fid, n_ranges, 0))"
+    listed = _listed_links(links, ranges).selectExpr(
+        "area_no", "fid", "list_no != fid AS shares", f"inline(array_distinct(array({own}, struct(list_no, n_ranges))))"
+    )
+    lists = summarise(listed, ["fid", *_LIST], shares="any(shares)", resolution=_resolution("sum(n_ranges)"))
+    return lists.where("shares OR resolution > 0").drop("shares")
 
 
 def range_index(links: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The distinct ranges of every feature, with their catchments, once per ``block``."""
+    """The distinct ranges of every list, with their catchments, once per ``block``."""
+    edges = _listed_links(links, ranges).drop("fid").distinct()
+    sizes = summarise(edges, _LIST, size="sum(n_ranges)").where(f"size >= {RANGES_PER_BLOCK}")
     ranges = ranges.select(*RANGE_COLUMNS).distinct().withColumnRenamed("zip", "range_zip")
-    linked = with_columns(
-        links.select("fid", "tlid").join(long_streets(links), "fid", "left").join(ranges, "tlid"),
+    listed = with_columns(
+        edges.join(sizes, _LIST, "left").join(ranges, "tlid"),
         low=LOW,
         high=HIGH,
-        resolution="coalesce(resolution, 0)",
-        share=f"pmod(hash(tlid), ceil(n_edges / {EDGES_PER_SORT}))",
+        resolution=_resolution("coalesce(size, 0)"),
+        share=f"pmod(hash({', '.join(RANGE_KEY)}), ceil(size / {RANGES_PER_SORT}))",
     )
-    caught = with_columns(linked, catches_from=_midpoints("low", "DESC"), catches_to=_midpoints("high", "ASC"))
-    first = _block(f"coalesce(element_at(catches_from, -1), {_BLOCKED_SPAN[0]})")
-    last = _block(f"coalesce(element_at(catches_to, -1), {_BLOCKED_SPAN[1]})")
-    blocks = f"IF(resolution = 0, array(0), array_prepend(sequence({first}, {last}), 0))"
-    return caught.selectExpr("fid", f"explode({blocks}) AS block", *RANGE_KEY, "catches_from", "catches_to")
-
-
-def join_near_ranges(streets: DataFrame, index: DataFrame, resolutions: DataFrame) -> DataFrame:
-    """Pair each street with all its ranges that can be among the nearest, given ``n_features`` streets."""
-    probes = with_columns(
-        look_up(streets, resolutions, ["fid"], "left"),
-        tier=" + ".join(f"int(n_features > {tier})" for tier in _TIERS),
-        block=f"IF(resolution > 0 AND n_features <= {_TIERS[-1]}, {_block('asked.number')}, 0)",
+    caught = with_columns(listed, catches_from=_midpoints("low", "DESC"), catches_to=_midpoints("high", "ASC"))
+    widest_tiers = {widening: tier for tier, widening in enumerate(_TIERS.values())}
+    reached = ", ".join(_blocks_reached(tier, widening) for widening, tier in widest_tiers.items())
+    blocks = f"IF(resolution = 0, array(0), array_distinct(concat(array(0), {reached})))"
+    return caught.selectExpr(*_LIST, f"explode({blocks}) AS block", *RANGE_KEY, "catches_from", "catches_to")
+
+
+def visit_ranges(streets: DataFrame, index: DataFrame, lists: DataFrame) -> DataFrame:
+    """Pair each street with the ranges in the blocks where ``asked.number`` lies, given ``n_features`` streets."""
+    tier = " + ".join(f"int(n_features > {most})" for most in _TIERS)
+    widening = f"get(array({', '.join(map(str, _TIERS.values()))}), {tier})"
+    listed = with_columns(
+        look_up(streets, lists, ["fid", "area_no"], "left"),
+        list_no="coalesce(list_no, fid)",
+        tier=tier,
+        resolution=f"coalesce(int(resolution DIV {widening}), 0)",
     )
-    return look_up(probes, index, ["fid", "block"]).where(
+    blocks = f"explode(IF(resolution = 0, array(0), array({_block('resolution', 'asked.number')}, -resolution)))"
+    return look_up(with_columns(listed, block=blocks), index, [*_LIST, "block"])
+
+
+def join_near_ranges(streets: DataFrame, index: DataFrame, lists: DataFrame) -> DataFrame:
+    """Those of :func:`visit_ranges` that can be among the nearest."""
+    return visit_ranges(streets, index, lists).where(
         """coalesce(asked.number >= get(catches_from, tier), true)
         AND coalesce(asked.number <= get(catches_to, tier), true)"""
     )
 
 
+def _listed_links(links: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The links to edges that have ranges, with their ``n_ranges`` and the list that holds those."""
+    links = links.select("area_no", "fid", "tlid")
+    named = summarise(links, ["tlid", "area_no"], n_names="count(*)").where(f"n_names > {MOST_COPIES}")
+    counted = links.join(summarise(ranges, ["tlid"], n_ranges="count(*)"), "tlid")
+    list_no = f"IF(n_names IS NOT NULL AND n_ranges > {MOST_COPIES}, xxhash64(tlid), fid)"
+    return with_columns(counted.join(named, ["tlid", "area_no"], "left"), list_no=list_no).drop("n_names")
+
+
+def _resolution(n_ranges: str) -> str:
+    return f"int(least({n_ranges}, {RANGES_PER_SORT}) DIV {RANGES_PER_BLOCK})"
+
+
 def _midpoints(end: str, direction: str) -> str:
-    """For each tier, halfway from a range's end to that of its k-th rival outward; null without one."""
+    """For each tier, halfway from a range's end to that of its k-th rival outward, as far as there is one."""
     # Among equal ends the winners of a tie come last, so they count as beating those before them.
     losers_first = [f"{column} DESC NULLS LAST" for column in RANGE_KEY]
-    outward = over(["fid", "prenum", "share"], [f"{end} {direction}", *losers_first])
-    rivals = (f"lead({end}, {RANGES_PER_FEATURE * tier}) {outward}" for tier in _TIERS)
-    return f"array({', '.join(f'({end} + {rival}) div 2' for rival in rivals)})"
+    outward = over([*_LIST, "prenum", "share"], [f"{end} {direction}", *losers_first])
+    rivals = (f"lead({end}, {RANGES_PER_FEATURE * most}) {outward}" for most in _TIERS)
+    return f"array_compact(array({', '.join(f'({end} + {rival}) div 2' for rival in rivals)}))"
+
+
+def _blocks_reached(tier: int, widening: int) -> str:
+    return let(
+        f"IF(last_block - first_block < {MOST_BLOCKS}, sequence(first_block, last_block), array(-per_doubling))",
+        per_doubling=f"int(resolution DIV {widening})",
+        first_block=_block("per_doubling", f"coalesce(get(catches_from, {tier}), {_BLOCKED_SPAN[0]})"),
+        last_block=_block("per_doubling", f"coalesce(get(catches_to, {tier}), {_BLOCKED_SPAN[1]})"),
+    )
 
 
-def _block(number: str) -> str:
+def _block(resolution: str, number: str) -> str:
+    """Resolutions that are eight times apart share no block, as the span's logarithms are less than that apart."""
     lowest, highest = _BLOCKED_SPAN
-    return f"int(resolution * log2(least({highest}, greatest({lowest}, {number}))))"
+    return f"int({resolution} * log2(least({highest}, greatest({lowest}, {number}))))"

@@ -1,14 +1,18 @@
 """The geocoder, which sends each address down the route that fits it."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from curbline.functions.lexicon import Lexicon
 from curbline.functions.text import clean_address
-from curbline.gazetteer.model import STREET_LOOKUPS, Gazetteer
+from curbline.gazetteer.lookups import STREET_LOOKUPS
+from curbline.gazetteer.model import Gazetteer
 from curbline.geocoding import places, ranges, results, scoring
 from curbline.geocoding.interpolation import Placement
 from curbline.geocoding.results import RESULT_COLUMNS
-from curbline.geocoding.streets import street_candidates
+from curbline.geocoding.streets import searched_zips, street_candidates
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import over, with_columns, with_costly_columns
 from curbline.operators.lookups import as_lookup
@@ -21,13 +25,24 @@ def distinct_addresses(rows: DataFrame) -> DataFrame:
     return with_costly_columns(addresses, cleaned=clean_address("request"))
 
 
+class Search(NamedTuple):
+    """Stored search requests, their stored street candidates, and as much of the gazetteer as those need.
+
+    Matching carries only a number as ``request``. What the caller called the request is its ``name``.
+    """
+
+    requests: DataFrame
+    candidates: DataFrame
+    gazetteer: Gazetteer
+
+
 class Geocoder:
     """Geocodes whole tables of addresses against one gazetteer.
 
     A corner address tries street corners, then houses, then places. A post office box with a ZIP
     goes straight to places. Any other address tries houses, then places.
 
-    A small batch first narrows each lookup to the keys that it asks for, so it shuffles no gazetteer table.
+    A batch reads the street lookups only for its own postal areas, and narrows those that are still large to its keys.
     """
 
     def __init__(self, gazetteer: Gazetteer, lexicon: Lexicon, placement: Placement = Placement()):
@@ -49,7 +64,7 @@ class Geocoder:
 
     def all_results(self, texts: DataFrame, canonical: bool = False) -> DataFrame:
         """Like :meth:`geocode`, for one ``cleaned`` text per ``request``."""
-        return self.answer(self.prepare(places.text_addresses(texts, self.lexicon)), canonical)
+        return self.answer(self.search(places.text_addresses(texts, self.lexicon)), canonical)
 
     def first_results(self, texts: DataFrame) -> DataFrame:
         """The first result, if there is any, for the one ``cleaned`` text of each ``request``."""
@@ -66,40 +81,43 @@ class Geocoder:
             addresses = by_fields.union(places.text_addresses(texts, self.lexicon))
         else:
             addresses = places.form_addresses(forms, self.lexicon)
-        return only_first(self.answer(self.prepare(addresses)))
-
-    def prepare(self, addresses: DataFrame) -> DataFrame:
-        """The stored search requests of parsed addresses. Meanwhile the gazetteer gets its lookups ready."""
-        requests, _ = run_together(
-            self.spark,
-            lambda: places.search_requests(addresses, self.gazetteer.place_lookup, self.lexicon),
-            lambda: self.gazetteer.prepare(*STREET_LOOKUPS),
-        )
-        return requests
-
-    def answer(self, requests: DataFrame, canonical: bool = False) -> DataFrame:
-        """The numbered results of prepared requests. Matching carries only a request's number, not its text."""
-        found = self._results(with_columns(requests, request="request_no"), canonical)
-        named = found.join(as_lookup(requests.selectExpr("request_no AS request", "request AS name")), "request")
+        return only_first(self.answer(self.search(addresses)))
+
+    def search(self, addresses: DataFrame, scope: Sequence[str] = ()) -> Search:
+        """Find the places and streets of parsed addresses. Meanwhile the gazetteer gets its other lookups ready.
+
+        ``scope`` names fields of ``request`` whose values a street must have too, in a gazetteer with that scope.
+        """
+
+        def find_streets() -> Search:
+            requests = places.search_requests(addresses, self.gazetteer.place_lookup, self.lexicon)
+            fields = {field: f"request.{field}" for field in scope}
+            requests = with_columns(requests, name="request", request="request_no", **fields)
+            searching = requests.where("NOT is_po_box")
+            gazetteer = self.gazetteer.around(searched_zips(searching))
+            return Search(requests, street_candidates(searching, gazetteer.street_lookup, scope), gazetteer)
+
+        found, _ = run_together(self.spark, find_streets, lambda: self.gazetteer.prepare(*STREET_LOOKUPS))
+        return found
+
+    def answer(self, search: Search, canonical: bool = False) -> DataFrame:
+        """The numbered results of a search."""
+        named = self._results(*search, canonical).join(as_lookup(search.requests.select("request", "name")), "request")
         result_no = f"row_number() {over(['request'], RESULT_COLUMNS)} AS result_no"
         return named.selectExpr("name AS request", result_no, *RESULT_COLUMNS)
 
-    def _results(self, requests: DataFrame, canonical: bool) -> DataFrame:
-        gazetteer = self.gazetteer
-        candidates = street_candidates(requests.where("NOT is_po_box"), gazetteer.street_lookup)
-
+    def _results(self, requests: DataFrame, candidates: DataFrame, gazetteer: Gazetteer, canonical: bool) -> DataFrame:
         def find_houses() -> DataFrame:
             matches = ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), gazetteer))
-            houses = results.house_results(matches, gazetteer.side_lookup, self.placement)
-            return materialize(houses.drop("tlid"), "houses")
+            return results.house_results(matches, gazetteer.side_lookup, self.placement).drop("tlid")
 
         def find_corners() -> DataFrame:
-            corners = results.corner_results(candidates.where("is_corner"), gazetteer.corner_lookup)
-            return materialize(corners, "corners")
+            return results.corner_results(candidates.where("is_corner"), gazetteer.corner_lookup)
 
         at_houses, at_corners = run_together(self.spark, find_houses, find_corners)
-        on_streets = at_corners.unionByName(_unanswered(at_houses, at_corners), allowMissingColumns=True)
-        remaining = _unanswered(_unanswered(requests, at_houses), at_corners)
+        matches = materialize(at_corners.unionByName(at_houses, allowMissingColumns=True), "matches")
+        at_corners = matches.where("precision = 'intersection'")
+        on_streets, remaining = at_corners.union(_unanswered(matches, at_corners)), _unanswered(requests, matches)
         primary = gazetteer.place_lookup.where("is_primary") if canonical else None
         if canonical:
             on_streets = results.under_primary_names(on_streets, primary)

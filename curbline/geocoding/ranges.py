@@ -24,7 +24,7 @@ def pair_with_ranges(streets: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     from_gap, to_gap = f"abs({FROM} - asked.number)", f"abs({TO} - asked.number)"
     inside = f"asked.number >= {LOW} AND asked.number <= {HIGH}"
     return with_columns(
-        join_near_ranges(streets, gazetteer.range_lookup, gazetteer.long_streets),
+        join_near_ranges(streets, gazetteer.range_lookup, gazetteer.list_lookup),
         has_prefix="coalesce(prenum = asked.prenum, false)",
         gap=f"least({from_gap}, {to_gap})",
         precision=f"IF({inside}, 'range', 'street')",
@@ -65,4 +65,4 @@ def best_matches(pairs: DataFrame) -> DataFrame:
     per_edge = first_per_key(winners, ["request", "tlid"], order)
     per_street = with_columns(per_edge, street_rank=f"row_number() {over(['request', 'street', 'zip'], order)}")
     matches = per_street.where("asked.has_number OR street_rank = 1")
-    return matches.select("request", "asked.has_number", *MATCH_COLUMNS, *POINT_COLUMNS)
+    return matches.select("request", "area_no", "asked.has_number", *MATCH_COLUMNS, *POINT_COLUMNS)

@@ -6,12 +6,14 @@ from curbline.functions.spelling import spelling_distance
 from curbline.geocoding import scoring
 from curbline.geocoding.interpolation import Placement, place_houses
 from curbline.operators.frames import first_per_key, over, with_columns
-from curbline.operators.lookups import look_up
-from curbline.operators.scratch import materialize
+from curbline.operators.lookups import balanced_join, look_up
+from curbline.operators.sizing import fits_broadcast
 
 # The columns of a result, in the order that also ranks equally good results.
 RESULT_COLUMNS = "street street1 street2 zip city state fips_county prenum number lat lon precision score".split()
 
+SIDE_KEY = ["tlid", "side", "area_no"]
+
 # From best to worst.
 PRECISIONS = ["range", "street", "intersection", "zip", "city"]
 
@@ -25,7 +27,7 @@ def _texts(*columns: str) -> list[str]:
 def house_results(matches: DataFrame, sides: DataFrame, placement: Placement) -> DataFrame:
     """Put each best match on its edge: at the assigned number, or without one where the line starts."""
     houses = with_columns(
-        look_up(matches, sides, ["tlid", "side"]),
+        look_up(matches, sides, SIDE_KEY),
         house="IF(has_number, coalesce(assigned, 0), 0)",
         flipped="flipped AND has_number",
         number="string(assigned)",
@@ -50,10 +52,12 @@ def corner_results(candidates: DataFrame, ends: DataFrame) -> DataFrame:
     primary = candidates.where("paflag = 'P'").repartition("request")
     listed = with_columns(primary, fids=f"sort_array(collect_set(fid) {over(['request', 'zip'])})")
     listed = first_per_key(listed, ["request", "fid"], ["priority", "city"]).where("size(fids) > 1")
-    distinct_sets = listed.select("fids", "fid").distinct()
-    ending = look_up(distinct_sets, ends.select("fid", "lon", "lat"), ["fid"])
+    distinct_sets = listed.select("fids", "fid", "area_no").distinct()
+    ending = look_up(distinct_sets, ends, ["fid", "area_no"]).drop("area_no")
     shared = with_columns(ending, n_streets=f"count(*) {over(['fids', 'lon', 'lat'])}").where("n_streets > 1")
-    streets = look_up(listed, materialize(shared, "shared-ends"), ["fids", "fid"])
+    # With few corners in all, a set is heavy only through its many requests, and Spark splits those by itself.
+    keys = ["fids", "fid"]
+    streets = listed.join(shared, keys) if fits_broadcast(ends) else balanced_join(listed, shared, keys)
     point = ["request", "zip", "lon", "lat"]
     closest_first = over(point, ["street_distance", "street", "street_phone"])
     ranked = with_columns(

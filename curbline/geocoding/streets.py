@@ -1,50 +1,46 @@
 """Finding the streets that sound like the street of each search request."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from curbline.functions.spelling import spelling_distance
+from curbline.gazetteer.areas import postal_area
 from curbline.operators.frames import with_columns
-from curbline.operators.lookups import as_lookup, look_up
+from curbline.operators.lookups import look_up
 from curbline.operators.scratch import materialize
 
 _REQUEST_COLUMNS = ["request", "asked", "is_corner", "street_text", "city_text"]
-_FEATURE_COLUMNS = ["fid", "street", "street_phone", "paflag", "zip"]
+_FEATURE_COLUMNS = ["fid", "area_no", "street", "street_phone", "paflag", "zip"]
 _PLACE_COLUMNS = ["city", "state", "fips_county", "priority"]
 
-
-def postal_area(zip_code: str) -> str:
-    """SQL: the leading digits that the ZIPs of one postal area share."""
-    return f"left({zip_code}, 3)"
-
-
 # SQL over a search request: the only postal areas in which it can find a street.
 SEARCHED_AREAS = f"array_distinct(transform(places.zip, zip -> {postal_area('zip')}))"
 
 
-def street_candidates(requests: DataFrame, feature: DataFrame) -> DataFrame:
-    """Store one row per request, like-sounding feature and place of the request in that feature's ZIP.
+def searched_zips(requests: DataFrame) -> DataFrame:
+    """The ``zip`` of every place around which some request looks for a street."""
+    return requests.where("street_text IS NOT NULL").selectExpr("explode(places.zip) AS zip")
 
-    A request that finds no feature in the ZIPs of its places is ``widened`` to their postal areas;
-    such rows have no place. Spelling is compared only after these equi-joins.
+
+def street_candidates(requests: DataFrame, feature: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Store one row per stored request, like-sounding feature and place of the request in that feature's ZIP.
+
+    A request that finds no feature in the ZIPs of its places is ``widened`` to their postal areas; such rows have
+    no place. Request and feature must also agree in the columns ``scope``. Spelling is compared only after these joins.
     """
-    feature = feature.select(*_FEATURE_COLUMNS)
-    requests = requests.where("street_text IS NOT NULL")
-
-    by_zip = requests.selectExpr(*_REQUEST_COLUMNS, "street_phones", "inline(places)").drop("lat", "lon")
-    in_zip = materialize(_compared(by_zip, feature, "zip"), "streets")
-    by_area = requests.join(as_lookup(in_zip.select("request")), "request", "left_anti").selectExpr(
-        *_REQUEST_COLUMNS,
-        "street_phones",
-        f"explode({SEARCHED_AREAS}) AS area",
-        *(f"string(NULL) AS {name}" for name in _PLACE_COLUMNS),
-    )
-    in_area = _compared(by_area, with_columns(feature, area=postal_area("zip")), "area")
-    return in_zip.union(materialize(in_area, "streets"))
+    requests = requests.where("street_text IS NOT NULL").select(*_REQUEST_COLUMNS, *scope, "street_phones", "places")
+    feature = with_columns(feature.select(*_FEATURE_COLUMNS, *scope), area=postal_area("zip"))
 
+    def sounding_alike(located: DataFrame, location: str) -> DataFrame:
+        probes = located.selectExpr("* EXCEPT (street_phones)", "explode(street_phones) AS street_phone")
+        found = look_up(probes, feature, ["street_phone", location, *scope])
+        return found.select(*_REQUEST_COLUMNS, *_FEATURE_COLUMNS, *_PLACE_COLUMNS)
 
-def _compared(requests: DataFrame, feature: DataFrame, location: str) -> DataFrame:
-    probes = requests.selectExpr("* EXCEPT (street_phones)", "explode(street_phones) AS street_phone")
-    found = look_up(probes, feature, ["street_phone", location])
-    found = found.selectExpr(*_REQUEST_COLUMNS, *_FEATURE_COLUMNS, *_PLACE_COLUMNS, "city IS NULL AS widened")
+    in_zip = sounding_alike(requests.selectExpr("* EXCEPT (places)", "inline(places)").drop("lat", "lon"), "zip")
+    by_area = requests.join(in_zip.select("request"), "request", "left_anti").selectExpr(
+        "* EXCEPT (places)", f"explode({SEARCHED_AREAS}) AS area", *(f"string(NULL) AS {n}" for n in _PLACE_COLUMNS)
+    )
+    found = with_columns(in_zip.union(sounding_alike(by_area, "area")), widened="city IS NULL")
     distances = {f"{name}_distance": spelling_distance(f"{name}_text", name) for name in ("street", "city")}
-    return found.withColumns(distances).drop("street_text", "city_text")
+    return materialize(found.withColumns(distances).drop("street_text", "city_text"), "streets")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbline.operators.frames import row_hash, summarise, with_columns
 from curbline.operators.scratch import materialize
-from curbline.operators.sizing import fits_broadcast, task_count
+from curbline.operators.sizing import broadcast_limit, fits_broadcast, task_count
 
 SALT = "_salt"
 
@@ -22,6 +22,10 @@ _TILES_PER_TASK = 4
 # Only so many keys are cut, the heaviest first, so a key that is left whole has at most one in so many pairs.
 _MOST_TILED_KEYS = 100_000
 
+# What the hash of a wanted key counts towards a broadcast, with room for an estimate of their number to be off.
+_BYTES_PER_KEY = 16
+_PUSHED_SPANS = 32
+
 
 def as_lookup(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcasting if it is small, else for a sort-merge join.
@@ -35,24 +39,42 @@ def as_lookup(table: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a stored lookup with any number of rows per key, at a cost that follows the rows.
 
-    A lookup that is too large to broadcast is narrowed during its scan, if the distinct keys of the rows
-    can be broadcast. Only what is then still large is shuffled, in a :func:`balanced_join`.
+    A lookup that is too large to broadcast is first narrowed to the keys of the rows, which are stored for that.
+    Spark then sees how much of it is left, and chooses between a broadcast and a shuffle.
     """
-    if not fits_broadcast(lookup):
-        rows = materialize(rows, "probes")
-        wanted = materialize(rows.select(*keys).distinct(), "keys")
-        if fits_broadcast(wanted):
-            lookup = materialize(lookup.join(wanted.hint("broadcast"), keys, "left_semi").hint("rebalance"), "narrowed")
     if fits_broadcast(lookup):
         return rows.join(lookup.hint("broadcast"), keys, how)
-    return balanced_join(rows, lookup, keys, how)
+    rows = materialize(rows, "probes")
+    return balanced_join(rows, narrow(lookup, rows, keys), keys, how, sizes_known=True)
+
 
+def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Filter the scan of a stored table to the keys of stored rows, if those are few. Some other rows may remain.
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    The hashes of the keys are broadcast. If the first key is a bigint, the spans in which its values lie are also
+    pushed to the files, so a table that is stored in its order is mostly not read at all.
+    """
+    hashed, is_number = f"xxhash64({', '.join(keys)})", dict(wanted.dtypes)[keys[0]] == "bigint"
+    first = keys[0] if is_number else "0"
+    n_keys, low, high = wanted.selectExpr(f"approx_count_distinct({hashed})", f"min({first})", f"max({first})").first()
+    if n_keys * _BYTES_PER_KEY > broadcast_limit(table.sparkSession):
+        return table
+    if is_number and low is not None:
+        coarse = with_columns(wanted, _span=f"shiftright({first}, {((high - low) // _PUSHED_SPANS).bit_length()})")
+        spans = summarise(coarse, ["_span"], low=f"min({first})", high=f"max({first})").dropna().collect()
+        table = table.where(" OR ".join(f"{first} >= {span.low}L AND {first} <= {span.high}L" for span in spans))
+    hashes = wanted.selectExpr(f"{hashed} AS _key").distinct().hint("broadcast")
+    return with_columns(table, _key=hashed).join(hashes, "_key", "left_semi").drop("_key")
+
+
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", sizes_known: bool = False
+) -> DataFrame:
     """An inner or left-sided equi-join that counts the pairs of every key first, and cuts heavy keys into tiles.
 
     The tiles of a key form a grid: a left row is dealt to one of its rows and copied along it, and a right row
-    likewise to a column. The keys of both sides are read twice and must have the same types.
+    likewise to a column. The keys of both sides are read twice and must have the same types. Spark may broadcast
+    a side only if ``sizes_known``: if neither is larger than the files that it reads.
     """
     hashed = f"xxhash64({', '.join(keys)})"
     sides = left.selectExpr(f"{hashed} AS _key", "true AS is_left").union(right.selectExpr(hashed, "false"))
@@ -63,9 +85,10 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     tiles = f"least(ceil(pairs / {PAIRS_PER_TILE}), {_TILES_PER_TASK * task_count(left.sparkSession)})"
     width = f"least(greatest(floor(sqrt({tiles} * n_right / n_left)), 1), {tiles})" if how == "inner" else "1L"
     grids = heavy.orderBy(F.desc("pairs")).limit(_MOST_TILED_KEYS)
-    grids = materialize(grids.selectExpr("_key", f"{width} AS _width", f"ceil({tiles} / {width}) AS _height"), "tiles")
-    if grids.isEmpty():
-        return left.join(right.hint("merge"), keys, how)
+    grids = grids.selectExpr("_key", f"{width} AS _width", f"ceil({tiles} / {width}) AS _height").toArrow()
+    if not grids:
+        return left.join(right if sizes_known else right.hint("merge"), keys, how)
+    grids = left.sparkSession.createDataFrame(grids)
 
     def tiled(rows: DataFrame, dealt_over: str, sequence: str) -> DataFrame:
         sized = with_columns(rows, _key=hashed).join(grids.hint("broadcast"), "_key", "left")

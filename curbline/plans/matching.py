@@ -18,7 +18,7 @@ from curbline.sources.tables import read_table
 
 _ADDRESS = "request AS address"
 _FEATURE = ["street", "street_phone", "paflag", "zip"]
-_RANGE_LOOKUPS = ("range_lookup", "long_streets")
+_RANGE_LOOKUPS = ("range_lookup", "list_lookup")
 
 
 def place_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from curbline.operators import scratch
-from curbline.operators.lookups import as_lookup
+from curbline.operators.lookups import as_lookup, narrow
 from curbline.operators.sizing import stored_bytes
 from curbline.plans.catalog import named_queries
 from curbline.plans.inputs import stored_geocoder
@@ -48,6 +48,21 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, odd_dir, capsys,
     assert join in plan_of(probe.join(as_lookup(read_table(session, odd_dir, "places")), "zip"), capsys)
 
 
+def test_a_few_wanted_keys_are_pushed_to_the_files(spark, capsys):
+    table = scratch.materialize(spark.range(100_000).selectExpr("id AS key", "-id AS value"), "table")
+    narrowed = narrow(table, spark.sql("VALUES 5L, 9L, 70000L, NULL AS wanted(key)"), ["key"])
+    plan = plan_of(narrowed, capsys)
+    assert "LessThanOrEqual(key,9)" in plan and "GreaterThanOrEqual(key,70000)" in plan
+    assert sorted(narrowed.collect()) == [(5, -5), (9, -9), (70000, -70000)]
+
+
+def test_shapes_of_few_rings_never_reach_python(spark, odd_dir):
+    measured = named_queries()["polygon_measures"](spark, odd_dir)
+    measured.collect()
+    final = measured._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert re.findall(r"Python.*?(EmptyRelation|QueryStage|Scan)", final, re.DOTALL) == ["EmptyRelation"]
+
+
 def test_a_small_delivery_shuffles_no_table_of_the_gazetteer(spark, sample_dir, monkeypatch):
     session, plans, stored = spark.newSession(), [], scratch._stored
     geocoder = stored_geocoder(session, sample_dir)
@@ -56,17 +71,31 @@ def test_a_small_delivery_shuffles_no_table_of_the_gazetteer(spark, sample_dir,
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", smallest - 1)
 
     def recording(frame, path):
-        plans.append((frame.inputFiles(), frame._jdf.queryExecution().executedPlan().toString()))
+        plans.append(frame._jdf.queryExecution().optimizedPlan())
         return stored(frame, path)
 
+    def scans(node, is_spared=False):
+        """The table of each scan, and whether the nearest join above it broadcasts it or filters it by a broadcast."""
+        if node.nodeName() == "LogicalRelation":
+            files = node.relation().inputFiles()
+            yield from ((found[1], is_spared) for file in files if (found := re.search(r"/gazetteer-\w+/(\w+)/", file)))
+        for side in range(node.children().size()):
+            if node.nodeName() == "Join":
+                is_spared = "broadcast" in str(node.hint()) and (side == 1 or str(node.joinType()) == "LeftSemi")
+            yield from scans(node.children().apply(side), is_spared)
+
     monkeypatch.setattr(scratch, "_stored", recording)
     with_zip = read_table(session, sample_dir, "addresses").where("address RLIKE '[0-9]{5}$'")
     delivery = with_zip.orderBy("row_id").limit(11)
     assert scratch.materialize(geocoder.geocode(delivery), "results").count() > 0
-    read = set()
-    for files, plan in plans:
-        if tables := {found[1] for file in files if (found := re.search(r"/gazetteer-\w+/(\w+)/", file))}:
-            read |= tables
-            is_narrowed = "LeftSemi, BuildRight" in plan and "Exchange hashpartitioning" not in plan
-            assert is_narrowed or tables == {"long_streets"}
-    assert read >= set(lookups)
+    read = {scan for plan in plans for scan in scans(plan)}
+    assert read - {("list_lookup", True)} == {(name, True) for name in lookups}
+
+
+@pytest.mark.parametrize(("threshold", "most_tables"), [("10MB", 7), ("-1", 15)])
+def test_a_dispatch_stores_few_intermediate_tables(spark, odd_dir, monkeypatch, threshold, most_tables):
+    session, paths, stored = spark.newSession(), [], scratch._stored
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    monkeypatch.setattr(scratch, "_stored", lambda frame, path: paths.append(path) or stored(frame, path))
+    named_queries()["geocode_dispatch"](session, odd_dir)
+    assert len(paths) <= most_tables

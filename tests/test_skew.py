@@ -9,6 +9,7 @@ import pytest
 from curbline.functions import ring_nesting
 from curbline.functions.planar import point_box
 from curbline.gazetteer.staging import drawn_streets
+from curbline.geocoding import results
 from curbline.geometry import polygons
 from curbline.geometry.containment import polygon_strips
 from curbline.geometry.outlines import Outlines
@@ -63,13 +64,14 @@ def test_one_hot_point_is_dealt_over_the_tasks(spark, odd_dir):
 def test_hot_streets_corners_and_zips_are_cut_without_changing_results(spark, odd_dir, monkeypatch, brute_force):
     cut = set()
 
-    def recording(left, right, keys, how):
-        joined = balanced_join(left, right, keys, how)
+    def recording(left, right, keys, how="inner", **options):
+        joined = balanced_join(left, right, keys, how, **options)
         cut.update(keys[:1] * bool(re.search(r"\b_tile\b", joined._jdf.queryExecution().analyzed().toString())))
         return joined
 
     monkeypatch.setattr(lookups, "PAIRS_PER_TILE", 4)
-    monkeypatch.setattr(lookups, "balanced_join", recording)
+    for module in (lookups, results):
+        monkeypatch.setattr(module, "balanced_join", recording)
     assert_same_rows(named_queries()[brute_force.__name__](spark, odd_dir), brute_force(odd_dir))
     assert "tlid" in cut and (brute_force is spatial.reverse_geocode or cut >= {"zip", "street_phone", "fid", "fids"})
 
