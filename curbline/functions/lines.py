@@ -6,6 +6,7 @@ from curbline.functions import planar
 from curbline.functions.expressions import double, struct
 
 MICRODEGREES = 1_000_000
+MIN_RING_POINTS = 4
 
 
 def map_segments(line: str, function: Callable[[str, str], str]) -> str:

@@ -26,6 +26,11 @@ def distance(a: str, b: str) -> str:
     return norm(f"{b}.x - {a}.x", f"{b}.y - {a}.y")
 
 
+def distance_3d(a: str, b: str) -> str:
+    """The distance between two points that also have a height ``z``. If either lacks it, they count as level."""
+    return norm(f"{b}.x - {a}.x", f"{b}.y - {a}.y", f"coalesce({b}.z - {a}.z, 0D)")
+
+
 def longitude_scale(a: str, b: str) -> str:
     """How long a degree of longitude is, relative to one of latitude, midway between two points."""
     return f"cos(radians(({a}.y + {b}.y) / 2))"
@@ -137,6 +142,12 @@ def boxes_meet(first: str, second: str) -> str:
     )
 
 
+def box_distance(first: str, second: str) -> str:
+    """The least distance between two boxes, 0 if they meet."""
+    gaps = (f"greatest({first}.{a}min - {second}.{a}max, {second}.{a}min - {first}.{a}max, 0D)" for a in "xy")
+    return norm(*gaps)
+
+
 def shift_longitude(x: str) -> str:
     """Convert between the -180 to 180 and the 0 to 360 convention, in either direction."""
     return f"CASE WHEN {x} < 0 THEN {x} + 360 WHEN {x} > 180 THEN {x} - 360 ELSE {x} END"

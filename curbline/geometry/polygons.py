@@ -3,25 +3,25 @@
 A shape arrives as one row, so validating, assembling and measuring it needs no shuffle.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from curbline.functions import geohash, lines
 from curbline.functions.expressions import let, struct
-from curbline.functions.planar import boxes_meet, on_earth, point_box
+from curbline.functions.planar import boxes_meet, distance, distance_3d, on_earth, point_box
 from curbline.functions.ring_nesting import nest_rings
 from curbline.operators.frames import with_columns, with_costly_columns
 from curbline.operators.sizing import spread
 
-_MIN_RING_POINTS = 4
-
-# Up to so many rings are compared with each other in SQL. A shape with more is sorted by a sweep.
+# Up to so many rings are compared with each other in SQL. Only a shape with more goes to Python, for a sweep.
 FEW_RINGS = 32
 
 
 def _problem(ring: str) -> str:
-    return f"""CASE WHEN size({ring}) < {_MIN_RING_POINTS} THEN 'too_few_points'
-        WHEN {ring}[0] != element_at({ring}, -1) THEN 'not_closed' END"""
+    is_open = " OR ".join(f"{ring}[0].{axis} != element_at({ring}, -1).{axis}" for axis in "xy")
+    is_short = f"size({ring}) < {lines.MIN_RING_POINTS}"
+    return f"CASE WHEN {is_short} THEN 'too_few_points' WHEN {is_open} THEN 'not_closed' END"
 
 
 def validate_rings(shapes: DataFrame) -> DataFrame:
@@ -47,11 +47,14 @@ def assemble(shapes: DataFrame) -> DataFrame:
         ring_no="i + 1", area=lines.signed_area("ring"), box=lines.bounding_box("ring"), points="ring"
     )
     valid = f"filter(transform(rings, (ring, i) -> {described}), ring -> {_problem('ring.points')} IS NULL)"
-    checked = with_costly_columns(spread(shapes, "shape_id"), valid=f"coalesce({valid}, array())")
-
-    is_few = f"size(valid) <= {FEW_RINGS}"
-    swept = checked.drop("rings").withColumn("swept", nest_rings(F.expr(f"IF({is_few}, NULL, valid)")))
-    numbered = with_costly_columns(swept, numbers=f"coalesce(swept, {_nest_few_rings()})")
+    is_many = f"coalesce(size(rings), 0) > {FEW_RINGS}"
+    # Rebalancing leaves the few large shapes in few tasks, and starts no Python worker if there are none.
+    few, many = (
+        with_costly_columns(own, valid=f"coalesce({valid}, array())").drop("rings")
+        for own in (spread(shapes.where(f"NOT {is_many}"), "shape_id"), shapes.where(is_many).hint("rebalance"))
+    )
+    swept = many.withColumn("numbers", nest_rings("valid"))
+    numbered = with_costly_columns(few, numbers=_nest_few_rings()).union(swept)
     placed = struct(
         ring_no="ring.ring_no",
         polygon_no="abs(numbers[i])",
@@ -104,6 +107,21 @@ def measure(shapes: DataFrame) -> DataFrame:
     )
 
 
+def perimeters(records: DataFrame) -> DataFrame:
+    """Replace ``parts``, which have heights ``z``, by ``n_rings`` and their length in two and three dimensions.
+
+    Every valid ring is a shell or a hole, and both count, so none needs to be placed. Only x and y must close it.
+    """
+
+    def perimeter(measure: Callable[[str, str], str]) -> str:
+        return lines.total(f"transform(valid, ring -> {lines.length('ring', measure)})")
+
+    valid = f"filter(parts, ring -> {_problem('ring')} IS NULL)"
+    checked = with_costly_columns(records, valid=f"coalesce({valid}, array())")
+    lengths = {"perimeter_2d": perimeter(distance), "perimeter_3d": perimeter(distance_3d)}
+    return with_columns(checked, n_rings="size(valid)", **lengths).drop("parts", "valid")
+
+
 def force_orientation(rings: DataFrame) -> DataFrame:
     """Turn :func:`polygon_rings` so that shells run clockwise and holes counter-clockwise."""
     return with_columns(rings, reversed="(role = 'shell') != (area < 0)").selectExpr(

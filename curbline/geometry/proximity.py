@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from curbline.functions import planar
-from curbline.functions.expressions import double, struct
+from curbline.functions.expressions import double, string_array, struct
 from curbline.functions.planar import EPSILON
 from curbline.geometry.containment import points_in_outlines
 from curbline.geometry.edges import edge_segments
 from curbline.geometry.outlines import Outlines
 from curbline.geometry.routes import route_steps
+from curbline.operators.box_trees import closest_segments
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import first_per_key, least_with_ties, summarise, with_columns
 from curbline.operators.grid import box_join
-from curbline.operators.lookups import attach
-from curbline.operators.scratch import materialize
+from curbline.operators.lookups import attach, look_up
+from curbline.operators.scratch import materialize, materialize_together
 
 
 def points_near_places(points: DataFrame, places: DataFrame, radius: float) -> DataFrame:
@@ -44,11 +45,46 @@ def nearest_shapes(points: DataFrame, outlines: Outlines, reach: float) -> DataF
 
 def routes_near_streets(vertices: DataFrame, streets: DataFrame, reach: float) -> DataFrame:
     """The ``distance`` of every route and street at most ``reach`` apart. A lone vertex is a point."""
-    steps = route_steps(vertices).where("b IS NOT NULL OR segment_no = 1")
-    segments = materialize(steps.selectExpr("route_id", "a", "coalesce(b, a) AS b"), "segments")
+    segments = materialize(_route_segments(vertices).drop("is_first"), "segments")
     return _least_distances(_segment_distances(edge_segments(streets), segments, reach), ["route_id", "tlid"], reach)
 
 
+def shapes_nearest_to_routes(vertices: DataFrame, outlines: Outlines, kinds: Sequence[str]) -> DataFrame:
+    """For every route and each ``kind``, the ``shape_id`` and ``distance`` of the nearest such shape, however far.
+
+    A route that enters a shape is at distance 0. The lowest id wins a tie, and a kind without shapes gives nulls.
+    """
+    wanted = outlines.shapes.where(outlines.shapes.kind.isin(*kinds))
+    segments, shapes = materialize_together(
+        segments=_route_segments(vertices), kinds=summarise(wanted, ["outline_id", "kind"], shape_id="min(shape_id)")
+    )
+
+    def find_containers() -> DataFrame:
+        starts = segments.where("is_first").selectExpr("route_id", "a AS point")
+        inside = look_up(points_in_outlines(starts, outlines), shapes, ["outline_id"])
+        return materialize(summarise(inside, ["route_id", "kind"], shape_id="min(shape_id)"), "containers")
+
+    def gather_borders() -> DataFrame:
+        by_kind = look_up(outlines.borders(), shapes, ["outline_id"])
+        return materialize(by_kind.selectExpr("kind AS tree", "shape_id AS label", "a", "b"), "borders")
+
+    inside, borders = run_together(vertices.sparkSession, find_containers, gather_borders)
+    asked = segments.select("route_id").distinct().selectExpr("route_id", f"explode({string_array(kinds)}) AS kind")
+    pairs = asked.join(inside, ["route_id", "kind"], "left").selectExpr(
+        "route_id AS left_tree", "kind AS right_tree", "IF(shape_id IS NULL, double('inf'), 0) AS bound"
+    )
+    near = closest_segments(pairs, segments.selectExpr("route_id AS tree", "0 AS label", "a", "b"), borders)
+    found = inside.selectExpr("*", "0D AS distance").union(near.drop("left_label"))
+    distances = summarise(found, ["route_id", "kind", "shape_id"], distance="min(distance)")
+    nearest = summarise(
+        least_with_ties(distances, ["route_id", "kind"], "distance", EPSILON),
+        ["route_id", "kind"],
+        shape_id="min(shape_id)",
+        distance=planar.zero_if_negligible("min(distance)"),
+    )
+    return asked.join(nearest, ["route_id", "kind"], "left")
+
+
 def streets_near_shapes(streets: DataFrame, outlines: Outlines, reach: float) -> DataFrame:
     """The ``distance`` of every street and shape at most ``reach`` apart, 0 if the street enters it."""
     streets = materialize(streets.select("tlid", "the_geom"), "streets")
@@ -74,16 +110,21 @@ def shape_neighbours(outlines: Outlines, reach: float) -> DataFrame:
     )
     nested = inside.selectExpr("least(inner_id, outline_id) AS lower", "greatest(inner_id, outline_id) AS higher")
     equal = outlines.polygons.select("outline_id", "outline_id")
-    pairs = (
-        _least_distances(near, ["lower", "higher"], reach, nested.union(equal))
-        .join(outlines.shapes.selectExpr("outline_id AS lower", "shape_id AS first"), "lower")
-        .join(outlines.shapes.selectExpr("outline_id AS higher", "shape_id AS second"), "higher")
-    )
+    pairs = _least_distances(near, ["lower", "higher"], reach, nested.union(equal))
+    for outline, shape in (("lower", "first"), ("higher", "second")):
+        pairs = look_up(pairs, outlines.shapes.select("outline_id", "shape_id").toDF(outline, shape), [outline])
     return pairs.where("lower != higher OR first < second").selectExpr(
         "least(first, second) AS shape_a", "greatest(first, second) AS shape_b", "distance"
     )
 
 
+def _route_segments(vertices: DataFrame) -> DataFrame:
+    """The flat segments of all routes, and which ``is_first`` of its piece. A lone vertex is a segment of no length."""
+    steps = route_steps(vertices).where("b IS NOT NULL OR segment_no = 1")
+    a, b = struct(x="a.x", y="a.y"), struct(x="coalesce(b.x, a.x)", y="coalesce(b.y, a.y)")
+    return steps.selectExpr("route_id", "segment_no = 1 AS is_first", f"{a} AS a", f"{b} AS b")
+
+
 def _boxed_points(rows: DataFrame, point: str) -> DataFrame:
     return with_columns(rows, box=planar.point_box(point))
 

@@ -65,16 +65,29 @@ def route_steps(vertices: DataFrame) -> DataFrame:
 
 def route_lengths(vertices: DataFrame) -> DataFrame:
     """The segment count and the length of every route in two and three dimensions."""
-    climb = planar.norm("b.x - a.x", "b.y - a.y", "coalesce(b.z - a.z, 0D)")
     return summarise(
         route_steps(vertices),
         ["route_id"],
         n_segments="count(b)",
         length_2d=f"coalesce(sum({planar.distance('a', 'b')}), 0D)",
-        length_3d=f"coalesce(sum({climb}), 0D)",
+        length_3d=f"coalesce(sum({planar.distance_3d('a', 'b')}), 0D)",
     )
 
 
+def loop_perimeters(vertices: DataFrame) -> DataFrame:
+    """For every route with lines that close into rings: ``n_rings``, and their length in two and three dimensions."""
+    is_closed = " AND ".join(f"min_by(a.{axis}, segment_no) = max_by(a.{axis}, segment_no)" for axis in "xy")
+    measured = summarise(
+        route_steps(vertices),
+        LINE_KEY,
+        is_ring=f"count(*) >= {lines.MIN_RING_POINTS} AND {is_closed}",
+        flat=f"sum({planar.distance('a', 'b')})",
+        sloping=f"sum({planar.distance_3d('a', 'b')})",
+    )
+    totals = {"n_rings": "int(count(*))", "perimeter_2d": "sum(flat)", "perimeter_3d": "sum(sloping)"}
+    return summarise(measured.where("is_ring"), ["route_id"], **totals)
+
+
 def locate_by_measure(vertices: DataFrame, interval: float) -> DataFrame:
     """The points at which ``m`` reaches a positive multiple of ``interval``, rising or falling.
 

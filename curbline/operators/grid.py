@@ -1,6 +1,7 @@
 """A spatial join of boxes, as an equi-join on grid cells.
 
-Box sizes and cell widths are powers of two, and are handled here by their exponents.
+Box sizes and cell widths are powers of two, and are handled here by their exponents. The cells of a grid suit the
+usual box. Where smaller boxes crowd into one, it becomes the root of a quadtree that is as deep as the crowd needs.
 """
 
 from collections import Counter
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from curbline.functions.expressions import double
 from curbline.functions.planar import EPSILON, boxes_meet, padded_box
-from curbline.operators.frames import with_costly_columns
-from curbline.operators.lookups import balanced_join
+from curbline.operators.frames import summarise, with_columns, with_costly_columns
+from curbline.operators.lookups import as_lookup, balanced_join
+from curbline.operators.scratch import materialize
 from curbline.operators.sizing import broadcast_limit, spread, stored_bytes
 
 # No cell is narrower than about a microdegree.
@@ -27,17 +29,34 @@ _TYPICAL_SHARE = 0.75
 # However well its files are compressed, a box counts as this large towards a broadcast.
 _LEAST_BOX_BYTES = 32
 
+# A cell is dense if it has this many pairs for each of its boxes. It can be split so many ways along each axis.
+_PAIRS_PER_BOX = 4
+_SPLITS = (2, 4, 16)
+
+# Another round of splits must save this many pairs, or it would take longer than they do.
+LEAST_SAVING = 2**18
+
 _CELL_KEY = ["cell_x", "cell_y", "width", "left_grid", "right_grid"]
 
 
 def box_join(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFrame:
     """Pair the rows whose ``box`` columns are at most ``reach`` apart on both axes, each pair once.
 
+    The boxes are read several times, so store a side that is costly to compute. ``reach`` is added to the right
+    side, which should be the smaller one. All other columns need distinct names.
+    """
+    # Two boxes may share several cells. Only the one with the corner of their overlap reports them.
+    reports = [f"cell_{axis} = {_cell(f'greatest(left_box.{axis}min, right_box.{axis}min)')}" for axis in "xy"]
+    pairs = candidate_pairs(left, right, reach).where(" AND ".join([boxes_meet("left_box", "right_box"), *reports]))
+    return pairs.drop(*_CELL_KEY, "left_box", "right_box")
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFrame:
+    """The pairs that :func:`box_join` compares, once for every cell that they share.
+
     A census of both sides steers the layout, never the result: it sets the cell size and sends oversized
     boxes to coarser grids. It also bounds how many copies the cells make of the right side, which is broadcast
-    if they fit. Otherwise the pairs of every cell are counted, and a dense cell is cut into tiles. The boxes
-    are read up to three times, so store a side that is costly to compute. ``reach`` is added to the right
-    side, which should be the smaller one. All other columns need distinct names.
+    if they fit. Otherwise a cell that stays heavy, because its boxes truly meet, is cut into tiles.
     """
     left, right = _with_size(left, "box"), _with_size(right, padded_box("box", reach + 2 * EPSILON))
     left_sizes, right_sizes = _take_census(left, right)
@@ -50,16 +69,11 @@ def box_join(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFrame
         for size, count in right_sizes.items()
         for grid in left_grids
     )
+    left_cells, right_cells, further_copies = _refine(left_cells, right_cells)
     box_bytes = max(stored_bytes(right) / max(right_sizes.total(), 1), _LEAST_BOX_BYTES)
-    if copies * box_bytes <= broadcast_limit(right.sparkSession):
-        pairs = spread(left_cells).join(right_cells.hint("broadcast"), _CELL_KEY)
-    else:
-        pairs = balanced_join(left_cells, right_cells, _CELL_KEY)
-    # Two boxes may share several cells. Only the one with the corner of their overlap reports them.
-    reports = [f"cell_{axis} = {_cell(f'greatest(left_box.{axis}min, right_box.{axis}min)')}" for axis in "xy"]
-    return pairs.where(" AND ".join([boxes_meet("left_box", "right_box"), *reports])).drop(
-        *_CELL_KEY, "left_box", "right_box"
-    )
+    if (copies + further_copies) * box_bytes <= broadcast_limit(right.sparkSession):
+        return spread(left_cells).join(right_cells.hint("broadcast"), _CELL_KEY)
+    return balanced_join(left_cells, right_cells, _CELL_KEY)
 
 
 def choose_grids(left_sizes: Counter, right_sizes: Counter) -> dict[int, int]:
@@ -115,5 +129,57 @@ def _cells(boxes: DataFrame, side: str, grids: dict[int, int], other: str, other
     )
 
 
+def _refine(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Split dense cells, then the dense ones among their parts, and so on. Also counts the copies made on the right."""
+    sides, copies = {"left": with_columns(left, split="2"), "right": with_columns(right, split="2")}, 0
+    while True:
+        dense = _dense_cells(*(rows.where("split > 1") for rows in sides.values()))
+        saving, added = dense.selectExpr("coalesce(sum(saving), 0)", "sum(copies)").first()
+        if saving < LEAST_SAVING:
+            return sides["left"].drop("split"), sides["right"].drop("split"), copies
+        splits = as_lookup(materialize(dense.select(*_CELL_KEY, "split"), "dense-cells"))
+        sides, copies = {side: _split(rows, f"{side}_box", splits) for side, rows in sides.items()}, copies + added
+
+
+def _dense_cells(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The cells whose best ``split`` should at least halve their work, with the saving and the right side's copies.
+
+    Each box is copied into the parts that it reaches, and the copies are taken to spread evenly over the parts.
+    Boxes that all share a point stay together, as no split can part them.
+    """
+    boxes = left.selectExpr(*_CELL_KEY, "left_box AS box", "true AS is_left").union(
+        right.selectExpr(*_CELL_KEY, "right_box", "false")
+    )
+    tallies = {"n_left": "double(count_if(is_left))", "n_right": "double(count_if(NOT is_left))"}
+    for ways in _SPLITS:
+        parts = " * ".join("({1} - {0} + 1)".format(*_parts_reached("box", axis, ways)) for axis in "xy")
+        tallies |= {f"left_{ways}": f"sum(IF(is_left, {parts}, 0D))", f"right_{ways}": f"sum(IF(is_left, 0D, {parts}))"}
+    is_spread = " OR ".join(f"max(box.{axis}min) > min(box.{axis}max)" for axis in "xy")
+    cells = summarise(boxes, _CELL_KEY, is_spread=is_spread, **tallies)
+    options = ", ".join(
+        f"IF(width >= {double(ways * 2.0**_FINEST_CELL)}, struct(left_{ways} + right_{ways}"
+        f" + left_{ways} * right_{ways} / {ways**2} AS work, {ways} AS split, right_{ways} AS copies), NULL)"
+        for ways in _SPLITS
+    )
+    dense = cells.where(f"is_spread AND n_left * n_right > {_PAIRS_PER_BOX} * (n_left + n_right)")
+    planned = with_columns(dense, best=f"least({options})").where("2 * best.work <= n_left * n_right")
+    return planned.selectExpr(*_CELL_KEY, "best.split", "best.copies", "n_left * n_right - best.work AS saving")
+
+
+def _split(rows: DataFrame, box: str, splits: DataFrame) -> DataFrame:
+    """Move the boxes of the cells that are split into the parts that they reach."""
+    rows = rows.drop("split").join(splits, _CELL_KEY, "left").fillna(1, ["split"])
+    for axis in "xy":
+        first, last = _parts_reached(box, axis, "split")
+        rows = with_columns(rows, **{f"cell_{axis}": f"explode(sequence({first}, {last}))"})
+    return with_columns(rows, width="width / split")
+
+
+def _parts_reached(box: str, axis: str, ways: int | str) -> tuple[str, str]:
+    """SQL for the first and last part of its cell that a box reaches along one axis, as cells of the finer grid."""
+    first, last = (f"floor({box}.{axis}{end} / width * {ways})" for end in ("min", "max"))
+    return f"greatest({first}, cell_{axis} * {ways})", f"least({last}, (cell_{axis} + 1) * {ways} - 1)"
+
+
 def _cell(coordinate: str) -> str:
     return f"floor({coordinate} / width)"

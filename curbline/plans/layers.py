@@ -16,7 +16,7 @@ _IDENTITY = {"feat_id": "bigint", "name": "string"}
 def layer_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load shapefiles of every type, and account for each set and the rows that each loader option stores."""
     store = layers.load_table(read_table(spark, data_dir, "layer_files"), output_folder(spark, "layers"), "layers")
-    return store.read("layers_report").drop("problem", "loaded")
+    return store.read("layers_report").drop("problem", "n_misfits", "loaded")
 
 
 def polygon_shapefile_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,16 @@ def route_shapefile_import(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def polygon_perimeters_3d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boundary of every delivered polygon and every surveyed loop, measured flat and with its heights."""
+    store = layers.load_polygons(read_table(spark, data_dir, "layer_files"), output_folder(spark, "polygons"))
+    delivered = store.read("polygons").selectExpr("set_path", "bigint(record_no) AS item_id", "parts")
+    surveyed = routes.loop_perimeters(read_table(spark, data_dir, "route_vertices"))
+    return polygons.perimeters(delivered).unionByName(
+        surveyed.withColumnRenamed("route_id", "item_id"), allowMissingColumns=True
+    )
+
+
 def _identified(records: DataFrame) -> DataFrame:
     """The records with the sender's id and name, which are null if no set has such an attribute."""
     sources = {name: name if name in records.columns else "NULL" for name in _IDENTITY}

@@ -13,6 +13,7 @@ PLACE_RADIUS = 0.01
 WATER_REACH = 0.005
 SHAPE_REACH = 0.0005
 CONTACT_TOLERANCE = 0.0002
+SHAPE_KINDS = ("block", "district", "water")
 
 
 def points_in_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,12 @@ def routes_near_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.routes_near_streets(vertices, _streets(spark, data_dir), CONTACT_TOLERANCE)
 
 
+def route_nearest_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest block, district and water of every route, however far away, and the distance to each."""
+    vertices, outlines = read_table(spark, data_dir, "route_vertices"), _outlines(spark, data_dir, *SHAPE_KINDS)
+    return proximity.shapes_nearest_to_routes(vertices, outlines, SHAPE_KINDS)
+
+
 def point_shape_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest body of water within reach of each known location."""
     nearest = proximity.nearest_shapes(_points(spark, data_dir), _outlines(spark, data_dir, "water"), WATER_REACH)

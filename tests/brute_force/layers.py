@@ -8,7 +8,7 @@ from functools import cache
 from itertools import groupby, pairwise
 
 from tests.brute_force.gazetteer import read_dbase
-from tests.brute_force.geometry import assemble
+from tests.brute_force.geometry import assemble, length, lines
 from tests.brute_force.tables import Row, table
 
 _KINDS = {1: "point", 3: "line", 5: "polygon", 8: "multipoint"}
@@ -108,3 +108,17 @@ def route_shapefile_import(data_dir):
             length_2d=math.fsum(math.dist(a[:2], b[:2]) for a, b in steps),
             length_3d=math.fsum(math.dist(a, b) for a, b in steps),
         )
+
+
+def polygon_perimeters_3d(data_dir):
+    items = {(record.set_path, record.record_no): record.parts for record in _records(data_dir, "polygon")}
+    for (route_id, _), points in lines(data_dir).items():
+        items.setdefault((None, route_id), []).append(points)
+    for (path, number), parts in items.items():
+        rings = [part for part in parts if len(part) >= 4 and part[0][:2] == part[-1][:2]]
+        steps = [step for ring in rings for step in pairwise(ring)]
+        steps = [(a[:2], b[:2]) if None in (a[2], b[2]) else (a[:3], b[:3]) for a, b in steps]
+        if path or rings:
+            flat = math.fsum(math.dist(a[:2], b[:2]) for a, b in steps)
+            sizes = {"perimeter_2d": flat, "perimeter_3d": math.fsum(map(length, steps))}
+            yield Row(set_path=path, item_id=number, n_rings=len(rings), **sizes)

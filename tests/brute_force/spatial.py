@@ -157,6 +157,21 @@ def routes_near_streets(data_dir):
     return _least(near, "route_id tlid")
 
 
+def route_nearest_shapes(data_dir):
+    kinds, routes = _kinds(data_dir), {}
+    for (route_id, _), points in geometry.lines(data_dir).items():
+        routes.setdefault(route_id, []).append(points)
+    for kind in ("block", "district", "water"):
+        borders = _borders(data_dir, kind)
+        for route_id, pieces in routes.items():
+            reach = borders.distances_to_point(complex(*pieces[0][0][:2])).min(initial=math.inf) + 1e-9
+            found = [(0.0, s) for points in pieces for s in shapes_around(data_dir, points[0][:2]) if kinds[s] == kind]
+            found += [(d, s) for points in pieces for s, d in borders.distances_by_owner(points, reach).items()]
+            least = min((distance for distance, _ in found), default=None)
+            shape_id = min((s for distance, s in found if distance - least <= 1e-12), default=None)
+            yield Row(route_id=route_id, kind=kind, shape_id=shape_id, distance=least)
+
+
 def point_shape_distance(data_dir):
     shores, kinds = _borders(data_dir, "water"), _kinds(data_dir)
     for row in locations(data_dir):

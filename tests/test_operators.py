@@ -1,26 +1,31 @@
 """The distributed building blocks, on inputs that are skewed or need many passes."""
 
+import math
 import random
 from collections import Counter
-from itertools import accumulate, pairwise
+from contextlib import ExitStack
+from itertools import accumulate, combinations, pairwise
 from pathlib import Path
 
 import pytest
 
 from curbline.functions.planar import point_box
+from curbline.operators import box_trees, grid
 from curbline.operators.components import connected_components
 from curbline.operators.concurrency import run_together
-from curbline.operators.grid import box_join, choose_grids
+from curbline.operators.grid import box_join, candidate_pairs, choose_grids
 from curbline.operators.lookups import attach
 from curbline.operators.numbering import number_rows, running_total
 from curbline.operators.scratch import (
     checkpoint_root,
     lasting_scratch,
     materialize,
+    releasing_shuffles,
     scratch_folder,
     short_lived_scratch,
 )
 from curbline.operators.shortest_paths import distances_from_sources
+from tests.brute_force.spatial import Segments
 from tests.brute_force.tables import flood_fill
 
 BOXES = "box struct<xmin: double, ymin: double, xmax: double, ymax: double>"
@@ -77,7 +82,9 @@ def test_exact_copies_with_any_columns_are_dealt_too(spark):
     assert tasks.total() == 4000 and len(tasks) > 2
 
 
-def test_box_join_finds_each_pair_once_across_all_sizes(spark):
+@pytest.mark.parametrize("least_saving", [1, grid.LEAST_SAVING])
+def test_box_join_finds_each_pair_once_across_all_sizes(spark, monkeypatch, least_saving):
+    monkeypatch.setattr(grid, "LEAST_SAVING", least_saving)
     rng = random.Random(4)
 
     def boxes(count):
@@ -87,7 +94,8 @@ def test_box_join_finds_each_pair_once_across_all_sizes(spark):
             for s in sizes
         ]
 
-    left, right, reach = boxes(400), boxes(300), 0.002
+    far_and_large = [(10.0 * n, 50.0, 10.0 * n + 3, 53.0) for n in range(200 * (least_saving == 1))]
+    left, right, reach = boxes(400), boxes(300) + far_and_large, 0.002
     joined = box_join(
         spark.createDataFrame(enumerate(left), f"i int, {BOXES}"),
         spark.createDataFrame(enumerate(right), f"j int, {BOXES}"),
@@ -116,6 +124,51 @@ def test_box_join_deals_crowded_cells_of_either_side_over_the_tasks(spark):
     assert len({row["task"] for row in rows if row["i"] >= 3000}) > 2
 
 
+def test_doubling_a_dense_cluster_among_large_boxes_doubles_its_candidate_pairs(spark):
+    def squares(name, count, step, side, offset):
+        x, y = (f"{offset} + (id {operator} 50) * {step}D" for operator in ("%", "DIV"))
+        box = f"named_struct('xmin', {x}, 'ymin', {y}, 'xmax', {x} + {side}, 'ymax', {y} + {side}) AS box"
+        return spark.range(count).selectExpr(f"id AS {name}", box)
+
+    compared = []
+    for count in (2000, 4000):
+        points, lots = squares("i", count, 0.0001, 0, 0.30004), squares("j", count, 0.0001, 0.00008, 0.3)
+        shapes = lots.union(squares("j", 20_000, 2, 1, 0))
+        assert box_join(points, shapes).selectExpr("count(*)", "every(j IN (0, i))").first() == (2 * count, True)
+        compared.append(candidate_pairs(points, shapes).count())
+    assert compared[0] < 2000**2 / 50 and compared[1] < 2.3 * compared[0]
+
+
+def test_two_deep_trees_give_the_least_distance_of_any_two_geometries(spark, monkeypatch):
+    monkeypatch.setattr(box_trees, "FAN_BITS", 2)
+    monkeypatch.setattr(box_trees, "STRETCH_LEVEL", 2)
+    rng, walks = random.Random(6), []
+    for size, spread in ((2, 0.01), (200, 0.01), (200, 0.01), (60, 0.1), (30, 100)):
+        start = complex(rng.gauss(0, spread), rng.gauss(0, spread))
+        steps = (complex(rng.gauss(0, 0.002), rng.gauss(0, 0.002)) for _ in range(size - 1))
+        walks.append([(point.real, point.imag) for point in accumulate(steps, initial=start)])
+    rows = [(tree, 0, a, b) for tree, walk in enumerate(walks) for a, b in pairwise(walk)]
+    point = "struct<x: double, y: double>"
+    segments = materialize(spark.createDataFrame(rows, f"tree int, label int, a {point}, b {point}"), "segments")
+    asked = [(a, b, math.inf) for a, b in combinations(range(len(walks)), 2)]
+    pairs = spark.createDataFrame(asked, "left_tree int, right_tree int, bound double")
+    found = box_trees.closest_segments(pairs, segments, segments).groupBy("left_tree", "right_tree").min("distance")
+    everything = Segments(enumerate(walks))
+    least = {(a, b): everything.distances_by_owner(walks[a], 1000)[b] for a, b, _ in asked}
+    assert {(a, b): distance for a, b, distance in found.collect()} == pytest.approx(least)
+
+
+def test_shuffles_are_released_until_the_last_of_two_overlapping_steps_ends(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first, second, before = ExitStack(), ExitStack(), spark.conf.get(setting)
+    for step in (first, second):
+        step.enter_context(releasing_shuffles(spark))
+    first.close()
+    assert spark.conf.get(setting) == "true"
+    second.close()
+    assert spark.conf.get(setting) == before
+
+
 def test_only_costly_box_sizes_get_a_coarser_grid():
     grids = choose_grids(Counter({-10: 1000, -8: 3}), Counter({-10: 1000, -6: 50, 7: 1}))
     assert grids == {-10: -10, -8: -10, -6: -6, 7: 7}
