@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from curbline.batch import files, status, updates
 from curbline.batch.cache import ResultCache
-from curbline.evaluation import confidence, errors, outputs, regression, sample, timings
+from curbline.evaluation import confidence, errors, matrix, outputs, regression, sample, timings
 from curbline.functions.lexicon import Lexicon
 from curbline.functions.us_lexicon import us_lexicon
 from curbline.gazetteer import building, loading, maintenance, states
@@ -19,10 +19,12 @@ from curbline.geocoding import exports
 from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.interpolation import Placement
 from curbline.geocoding.penalties import rated_candidates
+from curbline.operators.lookups import attach
 from curbline.operators.scratch import OUTPUT_DIR, materialize
 from curbline.plans.catalog import named_queries
-from curbline.sources import layers
-from curbline.sources.csv_files import read_address_csv, read_typed_csv, write_csv
+from curbline.sources import address_files, layers
+from curbline.sources.address_files import AddressFiles, read_addresses
+from curbline.sources.csv_files import read_csv, read_typed_csv, write_csv
 from curbline.sources.file_sets import DEFAULT_ENCODING, EMPTY_SHAPE_POLICIES, MAX_COLUMNS
 from curbline.sources.folders import read_folder
 from curbline.sources.tables import read_checked_table
@@ -77,18 +79,21 @@ _MODE = _argument("--mode", "what to do with the table", choices=layers.LOAD_MOD
 _EMPTY_SHAPES = _argument("--empty-shapes", "what to do with them", choices=EMPTY_SHAPE_POLICIES, default="insert")
 _FILES = _argument("files", "folder tree of shapefiles or attribute files, zipped or loose")
 _RUNS = _argument("runs", "folder tree of CONTAINER-...-STATE.csv files")
-_SINGLE_LINE = _argument("--single-line", "no field holds a line break, so split large files", action="store_true")
+_LEXICON = _argument("--lexicon", "Parquet table of kind, term and standard; a small US lexicon by default")
 _GEOCODER = (
     _argument("--gazetteer", "folder of the stored gazetteer", required=True),
-    _argument("--lexicon", "Parquet table of kind, term and standard; a small US lexicon by default"),
+    _LEXICON,
     _argument("--exact-longitude", "place houses exactly beside their street's line", action="store_true"),
 )
 
 
+def _lexicon(spark: SparkSession, options: Namespace) -> Lexicon:
+    return Lexicon.from_table(spark.read.parquet(options.lexicon)) if options.lexicon else us_lexicon()
+
+
 def _geocoder(spark: SparkSession, options: Namespace) -> Geocoder:
-    lexicon = Lexicon.from_table(spark.read.parquet(options.lexicon)) if options.lexicon else us_lexicon()
     placement = Placement(shorten_longitude=not options.exact_longitude)
-    return Geocoder(StoredGazetteer(spark, options.gazetteer), lexicon, placement)
+    return Geocoder(StoredGazetteer(spark, options.gazetteer), _lexicon(spark, options), placement)
 
 
 def _staged(spark: SparkSession, options: Namespace) -> StagedStreets:
@@ -104,7 +109,7 @@ def _staged(spark: SparkSession, options: Namespace) -> StagedStreets:
 )
 def import_counties(spark: SparkSession, options: Namespace) -> None:
     """Import delivered county files into a new or existing gazetteer."""
-    delivered, places = read_folder(spark, options.landing, "tl_*"), spark.read.parquet(options.places)
+    delivered, places = read_folder(spark, options.landing), spark.read.parquet(options.places)
     loading.import_counties(delivered, places, options.gazetteer, options.counties or None, options.encoding)
 
 
@@ -150,7 +155,7 @@ def load_states(spark: SparkSession, options: Namespace) -> None:
 @_command(_LANDING, _STAGING, _MODE, _EMPTY_SHAPES, _ENCODING)
 def load_shapefiles(spark: SparkSession, options: Namespace) -> None:
     """Load delivered line shapefiles into a staging table."""
-    delivered = read_folder(spark, options.landing, "tl_*_edges.*")
+    delivered = read_folder(spark, options.landing)
     loading.load_shapefiles(delivered, options.staging, options.mode, options.empty_shapes, options.encoding)
 
 
@@ -185,21 +190,26 @@ def load_routes(spark: SparkSession, options: Namespace) -> None:
 @_command(_LANDING, _STAGING, _ENCODING)
 def load_attributes(spark: SparkSession, options: Namespace) -> None:
     """Append delivered street names and address ranges to their staging tables."""
-    delivered = read_folder(spark, options.landing, "tl_*_{featnames,addr}.*")
+    delivered = read_folder(spark, options.landing)
     loading.load_attribute_files(delivered, options.staging, options.encoding)
 
 
+@_command(_ADDRESSES, _argument("target", "folder of the store to fill, which the geocoding commands can read"))
+def load_addresses(spark: SparkSession, options: Namespace) -> None:
+    """Load address files of any size into a table that keeps every value and each record's position."""
+    address_files.load_addresses(spark, options.addresses, options.target)
+
+
 @_command(
     _ADDRESSES,
     _OUTPUT,
     _argument("threshold", "least score of a precise match, or 'all'", nargs="?", default="all", type=_threshold),
-    _SINGLE_LINE,
     *_GEOCODER,
 )
 def geocode(spark: SparkSession, options: Namespace) -> None:
     """Write every row of address files back as CSV with its best match."""
     geocoder = _geocoder(spark, options)
-    written = files.geocode_files(options.addresses, options.output, geocoder, options.threshold, options.single_line)
+    written = files.geocode_files(options.addresses, options.output, geocoder, options.threshold)
     if options.threshold is not None:
         files.report_outcomes(files.summarise_outcomes(written))
 
@@ -208,16 +218,13 @@ def geocode(spark: SparkSession, options: Namespace) -> None:
     _ADDRESSES,
     _argument("output", "folder in which geocoded_NAME is written or continued"),
     _argument("--chunk-rows", "rows per unit of restart", type=int, default=status.DEFAULT_CHUNK_ROWS),
-    _SINGLE_LINE,
     *_GEOCODER,
 )
 def geocode_chunks(spark: SparkSession, options: Namespace) -> None:
     """Give every row a status and a standardised address, in restartable chunks."""
     geocoder = _geocoder(spark, options)
-    output = status.geocode_in_chunks(
-        options.addresses, options.output, geocoder, options.chunk_rows, options.single_line
-    )
-    status.count_statuses(read_address_csv(spark, output)).show()
+    output = status.geocode_in_chunks(options.addresses, options.output, geocoder, options.chunk_rows)
+    status.count_statuses(read_csv(spark, output)).show()
 
 
 @_command(
@@ -243,7 +250,7 @@ def geocode_arrivals(spark: SparkSession, options: Namespace) -> None:
 )
 def export_matches(spark: SparkSession, options: Namespace) -> None:
     """Write all matches of each distinct address."""
-    rows, geocoder = read_address_csv(spark, options.addresses), _geocoder(spark, options)
+    rows, geocoder = read_addresses(spark, options.addresses), _geocoder(spark, options)
     if options.format == "geojson":
         exports.write_feature_collections(exports.feature_collections(rows, geocoder), options.output)
     elif options.format == "rated-csv":
@@ -255,16 +262,16 @@ def export_matches(spark: SparkSession, options: Namespace) -> None:
 @_command(_ADDRESSES, _argument("cache", "folder of the result cache"), *_GEOCODER)
 def refresh_cache(spark: SparkSession, options: Namespace) -> None:
     """Add the addresses never seen before to a result cache."""
-    rows = read_address_csv(spark, options.addresses).selectExpr(
-        "address", "_metadata.file_name", "_metadata.file_modification_time AS received_at"
-    )
+    sent = AddressFiles(spark, options.addresses)
+    arrivals = sent.files.selectExpr("file_name", "modified_at AS received_at")
+    rows = attach(sent.records().select("fields.address", "file_name"), arrivals, "file_name")
     ResultCache(_geocoder(spark, options), options.cache).refresh(rows)
 
 
 @_command(_ADDRESSES, _OUTPUT, *_GEOCODER)
 def store_results(spark: SparkSession, options: Namespace) -> None:
     """Store the first result of each address, to be kept up to date as counties are added."""
-    updates.store_results(read_address_csv(spark, options.addresses), _geocoder(spark, options), options.output)
+    updates.store_results(read_addresses(spark, options.addresses), _geocoder(spark, options), options.output)
 
 
 @_command(_argument("results", "folder of the stored results"), *_GEOCODER)
@@ -286,6 +293,21 @@ def measure_accuracy(spark: SparkSession, options: Namespace) -> None:
     regression.run_regression(rows, lambda: _geocoder(spark, options), options.output, options.timings)
 
 
+@_command(
+    _LOCATIONS,
+    _DATA,
+    _OUTPUT,
+    _argument("--only-selected", "run only the states that have a full set of locations", action="store_true"),
+    _argument("--pick", "which rated candidate to write", choices=errors.PICKS, default="highest"),
+    _LEXICON,
+)
+def compare_matchers(spark: SparkSession, options: Namespace) -> None:
+    """Run both matchers on every state's known locations, and write their outputs, errors and times."""
+    rows = sample.complete_rows(read_typed_csv(spark, options.locations, sample.SAMPLE_COLUMNS))
+    country = (_staged(spark, options), read_checked_table(spark, options.data, "places"), _lexicon(spark, options))
+    matrix.run_matrix(rows, *country, options.output, options.only_selected, options.pick)
+
+
 @_command(_LOCATIONS, _OUTPUT, *_GEOCODER)
 def train_confidence(spark: SparkSession, options: Namespace) -> None:
     """Learn from known locations how likely a geocode is to be close, and store the model."""
@@ -297,7 +319,7 @@ def train_confidence(spark: SparkSession, options: Namespace) -> None:
 def score_confidence(spark: SparkSession, options: Namespace) -> None:
     """Write every row back as CSV with its position and the probability that this is close."""
     model = confidence.ConfidenceModel.load(spark, options.model)
-    described = confidence.describe_geocodes(read_address_csv(spark, options.addresses), _geocoder(spark, options))
+    described = confidence.describe_geocodes(read_addresses(spark, options.addresses), _geocoder(spark, options))
     write_csv(model.predict(described), options.output)
 
 

@@ -114,6 +114,14 @@ def accuracy_regression(data_dir):
         )
 
 
+def geocoder_matrix_run(data_dir):
+    for row in accuracy_sample(data_dir):
+        result = first_result(data_dir, row.address)
+        point = {"scored_lat": result.lat, "scored_lon": result.lon}
+        error = meters(row.true_lat, row.true_lon, result.lat, result.lon)
+        yield row.only("loc_id address true_lat true_lon state_abbr", **point, scored_meters=error)
+
+
 def score_threshold_curve(data_dir):
     rows = [row for row in _geocoded_sample(data_dir) if is_possible(row.true_lat, row.true_lon)]
     for percent in range(0, 101, 5):

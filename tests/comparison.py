@@ -8,6 +8,9 @@ _TOLERANCES = {
     "lon": 1.1e-6,
     "first_lat": 1.1e-6,
     "first_lon": 1.1e-6,
+    "scored_lat": 1.1e-6,
+    "scored_lon": 1.1e-6,
+    "scored_meters": 0.2,
     "avg_dist_meters": 1e-3,
     "best_meters": 1e-6,
     "worst_meters": 1e-6,

@@ -34,8 +34,9 @@ class Run(NamedTuple):
 
 
 ON_SAMPLE_TABLES = """county_import geocode_dispatch address_duplicate_clusters nearest_street shape_neighbours
-    attribute_table_load layer_folder_load polygon_shapefile_load route_shapefile_import run_output_load""".split()
-WITHOUT_BROADCASTS = "geocoded_area_counts nearest_street duplicate_geometries".split()
+    attribute_table_load layer_folder_load polygon_shapefile_load route_shapefile_import run_output_load
+    route_nearest_shapes polygon_perimeters_3d""".split()
+WITHOUT_BROADCASTS = "geocoded_area_counts nearest_street duplicate_geometries route_nearest_shapes".split()
 
 BRUTE_FORCE_RUNS = [
     *(Run(name, broadcasts=False) for name in WITHOUT_BROADCASTS),
