@@ -39,7 +39,7 @@ class Node:
 
 
 class CoverTree:
-    """An index of integer vectors. ``n_verified`` counts the inner products that its searches had to compute exactly."""
+    """An index of integer vectors. ``n_verified`` counts the inner products that its searches computed exactly."""
 
     def __init__(self, vectors: np.ndarray):
         self._vectors, self.n_verified = vectors, 0

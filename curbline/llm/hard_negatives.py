@@ -66,7 +66,8 @@ def mine_hard_negatives(
     own_cells = f"sequence(first_no DIV {cell_rows}, last_no DIV {cell_rows})"
     any_score = f"array({struct(low=f'-{_HIGHEST_SCORE}L', high=f'{_HIGHEST_SCORE}L')})"
     found = search(with_columns(anchors, cells=own_cells, windows=any_score), n_positives, same_label=True)
-    found = summarise(found, ["anchor_no"], positives="sort_array(collect_list(struct(rank, id, score)))")
+    best_first = "sort_array(collect_list(struct(rank, id, score)))"
+    found = summarise(found.where("score >= 0"), ["anchor_no"], positives=best_first)
 
     # The cells before a label's first row and after its last.
     before = f"IF(first_no > 0, sequence(0, (first_no - 1) DIV {cell_rows}), array())"
@@ -74,8 +75,7 @@ def mine_hard_negatives(
     other_cells = f"array_union({before}, IF(last_no < {n_rows - 1}, {after}, array()))"
     exact = "CAST(positive.score AS decimal(20))"
     window = struct(low=f"({exact} * {low} + 99) DIV 100", high=f"{exact} * {high} DIV 100")
-    paired = anchors.join(found, anchors.row_no == found.anchor_no)
-    paired = materialize(with_columns(paired, positives="filter(positives, positive -> positive.score >= 0)"), "anchors")
+    paired = materialize(anchors.join(found, anchors.row_no == found.anchor_no), "anchors")
     asking = with_columns(paired, cells=other_cells, windows=f"transform(positives, positive -> {window})")
     negatives = search(asking, n_negatives, same_label=False)
     return negatives.join(paired.selectExpr("anchor_no", "id AS anchor_id", "positives"), "anchor_no").selectExpr(

@@ -54,8 +54,8 @@ def build_manifest(
     trees = number_rows(trees, ["name"], "tree", first=0)
     n_trees, most_leaves = trees.selectExpr("count(*)", "coalesce(max(n_leaves), 1)").first()
 
-    leaves = with_columns(attach(line, trees, "name"), index="position - first").drop("name", "tie", "position", "first")
-    proven, subroots = _prove(leaves, most_leaves)
+    leaves = with_columns(attach(line, trees, "name"), index="position - first")
+    proven, subroots = _prove(leaves.drop("name", "tie", "position", "first"), most_leaves)
     crown = subroots.selectExpr("0L AS tree", "tree AS index", "leaf", f"{n_trees}L AS n_leaves", "n_leaves AS n_rows")
     crowned, _ = _prove(crown, n_trees)
     shares = f"explode(sequence(0, shiftright(n_rows - 1, {SHARE_BITS}))) AS share"
@@ -66,7 +66,7 @@ def build_manifest(
 
 
 def verify_leaves(manifest: DataFrame, leaf: str) -> DataFrame:
-    """Add ``folded_root``, to which each proof leads from the SQL ``leaf``, and whether that is ``verified`` as the root.
+    """Add ``folded_root``, to which each proof leads from the SQL ``leaf``, and ``verified`` if that is the root.
 
     A null leaf leads nowhere and is not verified.
     """
@@ -89,7 +89,7 @@ def audit_documents(docs: DataFrame, manifest: DataFrame, fields: Sequence[str]
 
 
 def _prove(leaves: DataFrame, most_leaves: int) -> tuple[DataFrame, DataFrame]:
-    """Give each leaf the ``proof`` that leads to the top of its ``tree``, which is its ``reach``; and list those tops."""
+    """Give each leaf the ``proof`` that leads to its ``reach``, the top of its ``tree``; and list those tops."""
     height = max(most_leaves - 1, 1).bit_length()
     nodes, tops = _grow(leaves.select("tree", "n_leaves", "index", "leaf"), height)
     leaves, inner = leaves.drop("n_leaves").join(nodes.where("level = 0"), ["tree", "index"]), nodes.where("level > 0")

@@ -34,7 +34,8 @@ def compare_with_next(docs: DataFrame, edit: str | None = None) -> DataFrame:
         edited = with_columns(with_columns(rows, next_text=f"lag(text) {_ALONG_RANGE}"), edited=edit)
         prints = with_fingerprints(edited.drop("next_text"), fingerprint="text", edited_fingerprint="edited")
         prints = with_columns(prints, edited_sha256="sha2(edited, 256)")
-        added = ["edited_sha256", "edited_fingerprint", likeness("fingerprint", "edited_fingerprint").alias("near_edited")]
+        near_edited = likeness("fingerprint", "edited_fingerprint").alias("near_edited")
+        added = ["edited_sha256", "edited_fingerprint", near_edited]
     paired = with_columns(prints.drop("text", "edited"), next_fingerprint=f"lag(fingerprint) {_ALONG_RANGE}")
     near_next = likeness("fingerprint", "next_fingerprint").alias("near_next")
     return paired.where("is_own").select("doc_id", "n_chars", "fingerprint", near_next, *added)
@@ -45,8 +46,8 @@ def _in_ranges(texts: DataFrame) -> DataFrame:
     keyed = with_columns(texts, checksum=TEXT_CHECKSUM, text_hash="xxhash64(text)")
     keys = materialize(keyed.selectExpr(*_ORDER, "octet_length(text) AS size"), "keys")
     ranges = IdRanges.of(keys, keys.selectExpr("sum(size)").first()[0] or 0)
-    home = ranges.number("checksum")
-    highest = dict(summarise(with_columns(keys, home=home), ["home"], key=f"max(struct({', '.join(_ORDER)}))").collect())
+    home, last = ranges.number("checksum"), f"max(struct({', '.join(_ORDER)}))"
+    highest = dict(summarise(with_columns(keys, home=home), ["home"], key=last).collect())
     ring = sorted(highest)
 
     def by_range(values: dict[int, int | None]) -> str:

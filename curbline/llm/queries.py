@@ -41,8 +41,8 @@ URL_RULES = (
     ("com", "/fr/", ALLOW),
     ("com", "/de/", BLOCK),
 )
-# Words that give away a host of gambling, pornography, drugs or spam.
-ABUSE_WORDS = "adult bets betting casino escort loans pills poker porn spam viagra warez xxx".split()
+# Words that give away a host of advertising, gambling, pornography, drugs or spam.
+ABUSE_WORDS = "ads adult bets betting casino escort loans pills poker porn spam viagra warez xxx".split()
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,5 +177,5 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every fiftieth embedding and its five best of the same label, the three best others that score a little less."""
+    """For every fiftieth embedding and its five best of the same label, three others that score a little less."""
     return mine_hard_negatives(spark.read.parquet(f"{data_dir}/embeddings.parquet"), IS_ANCHOR)

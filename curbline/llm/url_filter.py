@@ -2,7 +2,8 @@
 
 The statistics tell how much more often than others the URLs under each ending of a host, and with each file
 extension, are blocked. They cover all labelled URLs and live in a table. While the trees are fitted, a URL sees
-only the statistics of hosts in other folds than its own, so its label never leaks into its features.
+only the statistics of other folds than its own, so its label never leaks into its features. Half the sites lie
+wholly in one fold, so the trees also learn to judge a site that the statistics do not know.
 """
 
 from collections.abc import Iterator
@@ -51,9 +52,10 @@ def train_url_model(
     Rows with a null URL or another verdict than 'allow' or 'block' teach nothing, and repeated rows count once.
     A model that has learned nothing gives every URL a score of one half.
     """
-    usable = labelled.where(f"url IS NOT NULL AND verdict IN ('{ALLOW}', '{BLOCK}')").select("url", "verdict").distinct()
-    urls = usable.selectExpr("url", f"{HOST} AS host", f"{PATH} AS path", f"verdict = '{BLOCK}' AS blocked")
-    urls = materialize(with_columns(urls, fold=f"pmod(hash(host), {_FOLDS})"), "labelled")
+    usable = labelled.where(f"url IS NOT NULL AND verdict IN ('{ALLOW}', '{BLOCK}')")
+    urls = with_columns(usable.selectExpr("url", f"verdict = '{BLOCK}' AS blocked").distinct(), host=HOST, path=PATH)
+    site = "hash(substring_index(host, '.', -3))"
+    urls = materialize(with_columns(urls, fold=f"pmod(IF({site} % 2 = 0, {site}, hash(url)), {_FOLDS})"), "labelled")
     (usual,) = urls.selectExpr("coalesce(avg(int(blocked)), 0)").first()
     leanings = (
         f"(count_if(blocked AND fold != {fold}) - {double(usual)} * count_if(fold != {fold}))"
@@ -96,7 +98,7 @@ def drop_blocked(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def features(urls: pa.Array, hosts: pa.Array, paths: pa.Array, leanings: pa.ListArray) -> np.ndarray:
-    """For each URL, the length, digit ratio and entropy of it and of its parts, some counts, and its suffixes' leanings."""
+    """For each URL the length, digit ratio and entropy of it and its parts, some counts, and the leanings."""
     urls = urls.fill_null("")
     queries = pc.struct_field(pc.extract_regex(urls, r"^[^?#]*\??(?P<query>[^#]*)"), 0)
     # Depth, parameters, labels and hyphens of the host, and escaped bytes.

@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from curbline.llm import queries
 from curbline.llm.sentence_pieces import decode_pieces
-from tests.llm.corpora import sample_documents, tuples
+from curbline.operators.scratch import materialize
+from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, sample_documents, tuples
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path, monkeypatch):
@@ -38,3 +41,28 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_pat
     texts = {row["doc_id"]: row["text"] for row in rows}
     decoded = tuples(decode_pieces(encoded, queries.piece_vocabulary()), "doc_id", "text")
     assert Counter(decoded) == Counter((number, texts[number]) for number in mixed.elements())
+
+
+_ODD = odd_rows() + [(9, "Сегодня хорошая погода, и мы идём гулять.", None, "web")]
+_ORDINARY = [(100 + n, prose(100 + n, 60, lang), lang, "web") for n, lang in enumerate([*SYLLABLES] * 20)]
+
+
+@pytest.mark.parametrize("rows", [[], _ORDINARY + _ODD], ids=len)
+def test_what_each_stage_makes_of_odd_rows_and_of_no_rows(spark, tmp_path, rows):
+    spark.range(100, 160).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    docs, kept = documents(spark, rows, clashing=True), [Counter(rows)]
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        columns, docs = docs.columns, materialize(stage(spark, docs, str(tmp_path)), name)
+        kept.append(Counter(row[:4] for row in tuples(docs)))
+        assert docs.columns == columns
+    given, good, readable, unique, mixed = kept
+    assert given - good >= Counter(row for row in rows if not (row[1] or "").strip())
+    assert given - readable == given & Counter([*_ODD[:5], _ODD[11], _ODD[-1]])
+    assert readable - unique == given & Counter([_ODD[6], _ODD[9], _ODD[13]])
+    assert mixed.keys() <= unique.keys() and set(mixed.values()) == ({1, 2} if rows else set())
+
+    encoded = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
+    decoded = tuples(decode_pieces(encoded, queries.piece_vocabulary()), "doc_id", "text", "lang", "source", "ids_")
+    assert Counter(decoded) == Counter((*row, "own ids") for row in mixed.elements())

@@ -27,7 +27,7 @@ def _digest(text):
     return f"{zlib.crc32(data) % 256:02x}{int(math.log(len(data) + 1, LENGTH_BASE)):02x}{ratios}{int(body, 4):064x}"
 
 
-def _difference(one, other):
+def plain_difference(one, other):
     gaps = [abs(int(one[a:b], 16) - int(other[a:b], 16)) for a, b in ((2, 4), (4, 5), (5, 6))]
     quarters = [abs((int(one, 16) >> shift) % 4 - (int(other, 16) >> shift) % 4) for shift in range(0, 256, 2)]
     score = sum(1 + 12 * (gap - 1) for gap in gaps if gap) + sum(6 if gap == 3 else gap for gap in quarters)
@@ -44,7 +44,7 @@ def test_differences_are_bounded_and_null_for_null(spark):
     digests = [_digest(prose(seed % 3, 5 * seed * seed)) for seed in range(12)]
     pairs = spark.createDataFrame([*product(digests, digests), (None, digests[0])], "a string, b string")
     for one, other, found in tuples(pairs, "a", "b", difference("a", "b")):
-        assert found == (one and _difference(one, other))
+        assert found == (one and plain_difference(one, other))
 
 
 def test_likeness_falls_as_more_is_rewritten(spark):

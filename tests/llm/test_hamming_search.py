@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from curbline.llm.hamming_search import nearest_codes, sign_code
+from curbline.llm.queries import hamming_neighbours
 from tests.llm.corpora import tuples
 
 _SCHEMA = "id long, code array<long>"
@@ -52,3 +54,10 @@ def test_sign_codes(spark):
     vectors = [[1.0, -1.0, 0.0, 2.0], [float("nan"), None, 1.0], [1.0] * 65, [], None]
     table = spark.createDataFrame([(vector,) for vector in vectors], "v array<float>")
     assert tuples(table.select(sign_code("v"))) == [([0b1001],), ([1],), ([-1, 1],), (None,), (None,)]
+
+
+def test_the_query_searches_the_signs_of_the_sample(spark, sample_dir):
+    vectors = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
+    rows = [(row["vec_id"], [sum((x > 0) << bit for bit, x in enumerate(row["embedding"]))]) for row in vectors]
+    expected = _brute_force(rows, [row for row in rows if row[0] % 20 == 0], 10)
+    assert sorted(tuples(hamming_neighbours(spark, sample_dir))) == expected

@@ -53,10 +53,19 @@ def test_odd_rows(spark, model):
     for row in identify_languages(docs, model).collect():
         assert row.guess == "own guess" and 0 <= row.score <= 1
         assert row.lang_pred in SYLLABLES if row[:4] in lettered else (row.lang_pred, row.score) == ("und", 0)
-    kept = keep_identified(docs, model, min_score=0)
+    kept = keep_identified(docs, model, min_score=0, min_familiarity=0)
     assert kept.columns == docs.columns and Counter(row[:4] for row in tuples(kept)) == Counter(lettered)
 
 
+def test_scripts_that_were_never_learned_are_named_but_not_kept(spark, model):
+    foreign = ["Сегодня хорошая погода, и мы идём гулять.", "الطقس جميل اليوم ونحن نذهب للتنزه", "今天天气很好，我们去散步。"]
+    known = [prose(1, 50), prose(2, 4, "bb"), prose(3, 60, "cc") + " 天气 12345"]
+    docs = documents(spark, list(enumerate(foreign + known)))
+    assert {lang for (lang,) in tuples(identify_languages(docs, model), "lang_pred")} <= SYLLABLES.keys()
+    assert [text for _, text in sorted(tuples(keep_identified(docs, model)))] == known
+    assert keep_identified(documents(spark, []), model).isEmpty()
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     untrained = train_language_model(documents(spark, []))
     assert tuples(identify_languages(documents(spark, [(1, "ka lo")]), untrained)) == [(1, "ka lo", "und", 0.0)]

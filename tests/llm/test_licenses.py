@@ -22,7 +22,8 @@ def _brute_force(text, templates=TEMPLATES):
         wording = _words(template.wording)
         for start in range(-len(wording), len(words)):
             standing = [word if words.get(start + i) == word else b"?" for i, word in enumerate(wording)]
-            if 100 * standing.count(b"?") <= 20 * len(wording):
+            is_other = words.get(start - 1, b"").decode() in template.not_after
+            if 100 * standing.count(b"?") <= 20 * len(wording) and not is_other:
                 phrases = (b" %s " % b" ".join(_words(key)) for key in template.key_phrases or [template.wording])
                 found += [(start, number)] * all(phrase in b" %s " % b" ".join(standing) for phrase in phrases)
     return sorted(found)
@@ -48,6 +49,14 @@ def test_odd_rows_and_only_ascii_case_is_ignored(spark):
     assert Counter(found) == Counter((number, len(_words(text)), float(number == 8)) for number, text in rows)
 
 
+def test_the_lesser_and_affero_licences_get_no_version_of_the_plain_one(spark):
+    kinds = {"": "3", "Lesser": "2.1", "Library": "2", "Affero": "3"}
+    texts = [f"Under the GNU {kind} General Public License, version {version}." for kind, version in kinds.items()]
+    found = sorted(tuples(scan_licenses(documents(spark, list(enumerate(texts)))), "doc_id", "labels"))
+    labels = ["gpl gpl-3.0", "gpl lgpl lgpl-2.1", "gpl lgpl lgpl-2.0", "agpl agpl-3.0 gpl"]
+    assert [" ".join(own) for _, own in found] == labels
+
+
 def test_a_notice_at_the_end_of_a_very_long_text(spark):
     (row,) = scan_licenses(documents(spark, [(1, prose(1, 100_000) + " Apache License")])).collect()
     assert [(match.start, match.label) for match in row.matches] == [(100_000, "apache")]

@@ -65,6 +65,8 @@ def test_odd_rows_are_all_taken_twice_when_the_budget_is_beyond_every_cap(spark)
     docs = documents(spark, odd_rows(), clashing=True)
     weights = queries.source_weights(docs)
     assert dict(tuples(weights)) == {"": 5, "books": 2, "web": 1, None: 5}
+    planned = tuples(plan_mix(docs, weights, 3, 2), "doc_id", "source", "size", "repeats")
+    assert Counter(planned) == Counter((n, own, _size(text), 2 * bool(_size(text))) for n, text, _, own in odd_rows())
     mixed = mix_documents(docs, weights, 3, 2)
     assert mixed.columns == docs.columns
     assert Counter(row[:4] for row in tuples(mixed)) == Counter(row for row in odd_rows() * 2 if _size(row[1]))

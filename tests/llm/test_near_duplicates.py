@@ -10,11 +10,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbline.llm import spanning_links
+from curbline.llm import queries, spanning_links
 from curbline.llm.minhash import MinHash
 from curbline.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from curbline.llm.selection import drop_rows, keep_rows
-from tests.llm.corpora import documents, odd_rows, prose, tuples
+from tests.llm.corpora import documents, odd_rows, prose, sample_documents, tuples
 
 
 def _shingles(text, n=5):
@@ -22,8 +22,8 @@ def _shingles(text, n=5):
     return {tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, bool(words)))}
 
 
-def _brute_force(texts):
-    sets, label = [_shingles(text) for text in texts], list(range(len(texts)))
+def _brute_force(texts, n=5):
+    sets, label = [_shingles(text, n) for text in texts], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and label[a] != label[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((label[a], label[b]))
@@ -116,3 +116,8 @@ def test_selection_is_exact_with_and_without_its_bitmap(spark, monkeypatch):
         assert Counter(tuples(keep_rows(rows, "word", keys))) == Counter((n,) for n in range(0, 2000, 3))
         others = [(None,), *((n,) for n in range(2000) if n % 3)]
         assert Counter(tuples(drop_rows(rows, "word", keys))) == Counter(others)
+
+
+def test_the_query_groups_the_sample_by_four_word_shingles(spark, sample_dir):
+    texts = [row["text"] for row in sorted(sample_documents(sample_dir), key=lambda row: row["doc_id"])]
+    assert sorted(tuples(queries.near_duplicate_groups(spark, sample_dir))) == _brute_force(texts, 4)

@@ -6,12 +6,14 @@ import re
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from curbline.llm import queries
-from curbline.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, perplexities, train_ngram_model
+from curbline.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_ngram_model
+from curbline.llm.perplexity import perplexities
 from curbline.llm.quality import classify_quality, drop_rejected
 from curbline.llm.word_classes import N_SYMBOLS, symbols_of
 from tests.llm.corpora import documents, odd_rows, prose, tuples
@@ -55,6 +57,13 @@ class _TextbookModel:
         return math.exp(-sum(map(math.log, map(self.probability, self.grams(text)))) / len(self.grams(text)))
 
 
+def _held_out(text, training, order):
+    """The perplexity under a model of the other texts, with the discounts of all."""
+    others = _TextbookModel([other for other in training if other != text], order)
+    others.discounts = _TextbookModel(training, order).discounts
+    return others.perplexity(text)
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert discounts({1: 100, 2: 50, 3: 20, 4: 10}) == pytest.approx((0.5, 1.4, 2.0))
     assert discounts({1: 100, 2: 50}) == discounts({1: 100, 2: 1, 3: 90, 4: 1}) == FALLBACK_DISCOUNTS
@@ -65,22 +74,53 @@ def test_every_token_has_a_symbol_of_its_own():
     the, the_again, cat, comma, dog, capital_dog, tiger, tiger_again, next_tiger = symbols
     assert offsets.tolist() == [0, 8, 8, 9] and next_tiger == tiger
     assert len({the, the_again, cat, comma, dog, capital_dog, tiger, tiger_again}) == 8
+    words = ["a" * length for length in range(1, 50)] + ["a" * place + "b" + "a" * (40 - place) for place in range(41)]
+    assert len(set(symbols_of(pa.array([" ".join(words), ",".join(words)]))[0])) == len(words) + 1
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_perplexities_equal_the_textbook_recursion(spark, without_broadcasts, order):
-    training = [prose(seed, 150) for seed in range(20)] + [None, ""]
+    training = [prose(seed, 150) for seed in (*range(20), 1)] + [None, ""]
     texts = training[:3] + [prose(99, 300), prose(98, 50, "bb"), "ka", "### ###\n" * 9]
-    model = train_ngram_model(documents(spark, list(enumerate(training))), order, shard_grams=9)
+    model = train_ngram_model(documents(spark, list(enumerate(training))), order, shard_grams=90, block_bytes=1500)
     textbook = _TextbookModel(training, order)
     context = textbook.grams(training[0])[5][:-1]
     seen = [textbook.probability((*context, word)) for word in textbook.followers[()]]
     assert sum(seen) + (N_SYMBOLS - len(seen)) * textbook.probability((*context, "<unseen>")) == pytest.approx(1)
     scored = perplexities(documents(spark, list(enumerate(texts))).toDF("key", "text"), model, block_bytes=900)
+    _, found, held_out = zip(*sorted(tuples(scored, "key", "perplexity", "held_out")))
+    assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-6)
+    assert held_out[:3] == pytest.approx([_held_out(text, training, order) for text in texts[:3]], rel=1e-5)
+    assert held_out[3:] == (None,) * 4
+
+
+def test_a_small_model_is_copied_to_score_many_blocks_in_waves(spark):
+    training, texts = [prose(seed, 50) for seed in range(5)], [prose(seed, 50) for seed in range(100, 160)]
+    model, textbook = train_ngram_model(documents(spark, list(enumerate(training)))), _TextbookModel(training, 3)
+    scored = perplexities(documents(spark, list(enumerate(texts))).toDF("key", "text"), model, block_bytes=600, waves=2)
     found = [perplexity for _, perplexity in sorted(tuples(scored, "key", "perplexity"))]
     assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-6)
 
 
+def test_thresholds_follow_the_held_out_quantiles_of_each_language(spark):
+    rows = [(n, prose(n, 5 + 2 * n, lang), lang) for n, lang in enumerate(["aa", "aa", "bb"] * 14 + ["cc"] * 4)]
+    rows += [(101 + 2 * n, _random_letters(n, 9 * n + 3), lang) for n, lang in enumerate(["aa", "bb", "cc"] * 3)]
+    rows += [(201, _random_letters(1, 300).upper(), "aa")]
+    training = [text for number, text, _ in rows if number % 2 == 0]
+    usual = defaultdict(list)
+    for _, text, lang in (row for row in rows if row[0] % 2 == 0):
+        usual[lang].append(round(math.log(_held_out(text, training, 3)), 3))
+    verdicts = classify_quality(documents(spark, rows), spark.range(0, 100, 2).toDF("doc_id"))
+    found = sorted(verdicts.drop("key").collect())
+    for (_, text, lang), row in zip(rows, found, strict=True):
+        median, decile = np.quantile(usual[lang], [0.5, 0.9])
+        margin = max(3 * (decile - median), math.log(2.5) * (1 + 20 / len(usual[lang])))
+        threshold = math.exp(median + margin * (1 + 20 / len(_words(text))))
+        assert row.threshold == pytest.approx(threshold, rel=0.02)
+        assert row.keep == (_TextbookModel(training, 3).perplexity(text) <= threshold)
+    assert {row.keep for row in found} == {True, False}
+
+
 def test_the_vocabulary_grows_with_the_trusted_text(spark):
     model = train_ngram_model(documents(spark, [(0, " ".join(f"w{number}" for number in range(70_000)))]))
     texts = documents(spark, list(enumerate(["w69990 w69991", "w69991 w69990", "w79991 w79990"]))).toDF("key", "text")
@@ -95,10 +135,11 @@ def test_words_of_random_letters_are_rejected(spark):
     assert sorted(tuples(verdicts.where("NOT keep"), "doc_id")) == [row[:1] for row in junk]
 
 
-def test_copies_do_not_move_the_threshold(spark):
+def test_neither_copies_nor_near_copies_move_the_threshold(spark):
     clean = [(number, prose(number, 200), "aa") for number in range(120)]
     junk = [(200 + number, " | ".join(prose(200 + number, 100).split()), "aa") for number in range(5)]
     junk_copies = [(300 + number, *junk[0][1:]) for number in range(80)]
+    junk_copies += [(500 + number, f"{junk[0][1]} {number}", "aa") for number in range(120)]
     trusted_copies = [(400 + number, *clean[0][1:]) for number in range(35)]
     trusted, columns = spark.range(0, 120, 2).toDF("doc_id"), ("doc_id", "threshold", "keep")
     plain = sorted(tuples(classify_quality(documents(spark, clean + junk), trusted), *columns))
@@ -124,6 +165,7 @@ def test_junk_and_blank_texts_go_and_clean_texts_stay(spark):
 def test_without_trusted_text_everything_is_kept(spark, rows):
     verdicts = classify_quality(documents(spark, rows), spark.range(0).toDF("doc_id"))
     assert tuples(verdicts, "keep") == [(True,)] * len(rows)
+    assert sorted(row[:3] for row in tuples(drop_rejected(documents(spark, rows), verdicts))) == rows
 
 
 def test_the_query_agrees_with_the_labels_of_the_sample(spark, sample_dir):

@@ -7,10 +7,12 @@ from curbline.llm import queries
 from tests.comparison import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["hamming_neighbours", "near_duplicate_groups", "balanced_shards"])
+@pytest.mark.parametrize(
+    "name", ["hamming_neighbours", "near_duplicate_groups", "balanced_shards", "url_verdicts", "hard_negatives"]
+)
 def test_equals_its_sql(spark, sample_dir, name):
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "pages"):
             database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         result = database.sql(queries.equivalent_sql(name))
         expected = [dict(zip(result.columns, row)) for row in result.fetchall()]

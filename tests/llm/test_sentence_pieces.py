@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import cache
+from pydoc_data.topics import topics
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from curbline.llm import queries
 from curbline.llm.piece_automaton import NO_PIECE, PieceAutomaton
-from curbline.llm.sentence_pieces import PieceVocabulary, decode_pieces, encode_pieces
+from curbline.llm.sentence_pieces import PieceVocabulary, decode_pieces, encode_pieces, zipf_scores
 from curbline.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import documents, odd_rows, sample_documents, tuples
 
@@ -27,12 +28,12 @@ def _model():
 
 def _best_ids(text):
     (model, pieces), text = _model(), " " * bool(text) + text
-    best = [(0.0, [])]
+    best, scores = [(0.0, [])], zipf_scores(len(model))
     for end in range(1, len(text) + 1):
         ends = ((start, pieces.get(text[start:end])) for start in range(max(end - 16, 0), end))
-        paths = [(best[start][0] + model.get_score(n), best[start][1] + [n]) for start, n in ends if n is not None]
+        paths = [(best[start][0] + scores[n], best[start][1] + [n]) for start, n in ends if n is not None]
         spelled = [model.piece_to_id(f"<0x{byte:02X}>") for byte in text[end - 1].encode()]
-        best.append(max([*paths, (best[-1][0] - 1e9 - 10, best[-1][1] + spelled)], key=lambda path: path[0]))
+        best.append(max([*paths, (best[-1][0] + scores[-1] - 10, best[-1][1] + spelled)], key=lambda path: path[0]))
     return best[-1][1]
 
 
@@ -61,6 +62,16 @@ def test_long_unbroken_stretches_get_the_best_segmentation_too():
     assert _vocabulary().encode(pa.array(texts)).to_pylist() == [_best_ids(text) for text in texts]
 
 
+def test_texts_take_about_as_many_ids_as_the_merges_give(sample_dir):
+    english = [" ".join(topics[name].split()) for name in ("execmodel", "objects", "types")]
+    for texts in (english, [row["text"] for row in sample_documents(sample_dir)]):
+        n_ids = len(_vocabulary().encode(pa.array(texts)).flatten())
+        assert 0.97 <= n_ids / sum(map(len, _model()[0].encode(texts))) <= 1.03
+    words = ["technology", *english[0].split()]
+    agree = [a == b for a, b in zip(_vocabulary().encode(pa.array(words)).to_pylist(), _model()[0].encode(words))]
+    assert agree[0] and np.mean(agree) > 0.95
+
+
 def test_ties_go_to_the_longer_last_piece():
     pieces = [*map(int.to_bytes, range(256)), b"a", b"aa"]
     vocabulary = PieceVocabulary(pieces, [0] * 256 + [-1, -2], range(256), leading_space=False)

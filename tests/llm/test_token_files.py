@@ -91,3 +91,10 @@ def test_the_query_reports_what_the_tokenizer_gives(spark, sample_dir):
     ids = _ids(queries.WORD_TOKENIZER, texts)
     expected = zip(numbers, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
     assert sorted(tuples(queries.token_stream(spark, sample_dir))) == list(expected)
+
+
+def test_a_small_frame_of_unknown_size_is_written_by_a_few_tasks(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one"), (2, "two"), (3, None)], "doc_id long, text string")
+    write_token_files(docs, str(tmp_path), tokenizer_file(queries.WORD_TOKENIZER), end_id=2)
+    tasks = [int(file.name.split("-")[1]) for file in tmp_path.glob("tokens-*")]
+    assert tasks and max(tasks) < spark.sparkContext.defaultParallelism
