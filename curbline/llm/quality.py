@@ -21,7 +21,7 @@ def classify_quality(
     spreads: float = 3.0,
     min_ratio: float = 2.5,
     short_tokens: int = 20,
-    min_texts: int = 5,
+    few_texts: int = 20,
 ) -> DataFrame:
     """For each row its ``key``, ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``keep``.
 
@@ -29,8 +29,8 @@ def classify_quality(
     is then scored as if it had been held out, and two quantiles of those perplexities give its language's threshold:
     (upper decile / median) ** ``spreads``, or at least ``min_ratio``, times the median. So no untrusted row can move
     it, and a clean corpus loses nothing to a quota. The margin is wider where there is less to go by: twice as wide
-    for a text of ``short_tokens``, and twice again for a language with only ``min_texts`` trusted texts.
-    A language with fewer has no threshold, and its texts are kept.
+    for a text of ``short_tokens``, and at its least twice as wide for a language with ``few_texts`` trusted texts.
+    A language without any has no threshold, and its texts are kept.
 
     A null language is a language of its own. A null or blank text has no perplexity and is not kept; long texts
     are scored whole. A perplexity equal to the threshold is kept, repeated rows get equal results, other columns
@@ -42,11 +42,11 @@ def classify_quality(
         scores = perplexities(docs.selectExpr(f"{_KEY} AS key", "text"), model)
         scored = store(with_columns(scores, language=_LANGUAGE).hint("rebalance"))
 
-    usual = _quantiles(keep_rows(scored, "bigint(key.doc_id)", trusted_ids)).where(f"n_texts >= {min_texts}")
-    margin = f"greatest({double(spreads)} * (decile - median), ln({double(min_ratio)}))"
-    widening = f"(1 + {short_tokens} / greatest(n_tokens, 1)) * (1 + {min_texts} / n_texts)"
-    judged = attach(scored, materialize(usual, "quantiles"), "language")
-    judged = with_columns(judged, threshold=f"exp(median + {margin} * {widening})")
+    usual = materialize(_quantiles(keep_rows(scored, "bigint(key.doc_id)", trusted_ids)), "quantiles")
+    least_margin = f"ln({double(min_ratio)}) * (1 + {few_texts} / n_texts)"
+    margin = f"greatest({double(spreads)} * (decile - median), {least_margin})"
+    threshold = f"exp(median + {margin} * (1 + {short_tokens} / greatest(n_tokens, 1)))"
+    judged = with_columns(attach(scored, usual, "language"), threshold=threshold)
     keep = "coalesce(perplexity <= threshold, n_tokens > 0) AS keep"
     return judged.selectExpr("key", "key.doc_id", "key.lang", "n_tokens", "perplexity", "threshold", keep)
 
