@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,14 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def equivalent_sql() -> dict[str, str]:
-    """DuckDB statements over the input tables that return the same rows as the queries of their names."""
-    statements = (entry for entry in files("curbline.plans").joinpath("sql").iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in statements}
+    """DuckDB statements over the input tables that return the same rows as the queries of their names.
+
+    In their files, ``$name`` stands for the subquery of that name in the folder ``shared``.
+    """
+    shared = _statements("sql/shared")
+    return {name: Template(statement).safe_substitute(shared) for name, statement in _statements("sql").items()}
+
+
+def _statements(folder: str) -> dict[str, str]:
+    entries = (entry for entry in files("curbline.plans").joinpath(folder).iterdir() if entry.name.endswith(".sql"))
+    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries}
