@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import partial
 from threading import Lock
@@ -44,10 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder on shared storage that is removed, at the latest, when the application ends."""
-    folder = TemporaryFolder(spark, checkpoint_root(spark), purpose)
-    if (short_lived := _SHORT_LIVED.get()) is not None:
-        short_lived.append(folder)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 def output_folder(spark: SparkSession, purpose: str) -> str:
@@ -84,24 +81,30 @@ def materialize(frame: DataFrame, purpose: str, **options: str) -> DataFrame:
     return _stored(frame, scratch_folder(frame.sparkSession, purpose), **options)
 
 
-@contextmanager
-def bucketed_scratch(
-    spark: SparkSession, purpose: str, key: str, n_buckets: int
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yields a function that appends rows to a scratch table and returns all of it, to be grouped without a shuffle.
+class BucketedScratch(AbstractContextManager):
+    """A scratch table that can be grouped by ``key`` without a shuffle, and freed by an integer column ``part``.
 
-    Spark knows buckets only of catalog tables, so the table is listed there during the block.
+    Spark knows buckets and parts only of catalog tables, so the table is listed there during its ``with`` block.
+    One without parts can still be read afterwards.
     """
-    name, path = f"curbline_{uuid.uuid4().hex}", scratch_folder(spark, purpose)
 
-    def append(rows: DataFrame) -> DataFrame:
-        rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", "append", path=path, **_WIDE_ROWS)
-        return spark.table(name)
+    def __init__(self, spark: SparkSession, purpose: str, key: str, n_buckets: int, part: str | None = None):
+        self._spark, self._key, self._n_buckets, self._part = spark, key, n_buckets, part
+        self._name, self._folder = f"curbline_{uuid.uuid4().hex}", _new_folder(spark, purpose)
 
-    try:
-        yield append
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    def __exit__(self, *error: object) -> None:
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return the whole table."""
+        writer = rows.write.bucketBy(self._n_buckets, self._key)
+        writer.saveAsTable(self._name, "parquet", "append", self._part, path=self._folder.path, **_WIDE_ROWS)
+        return self._spark.table(self._name)
+
+    def free(self, part: int) -> None:
+        """Remove the rows of one part, and their files."""
+        self._spark.sql(f"ALTER TABLE {self._name} DROP IF EXISTS PARTITION ({self._part} = {part:d})")
+        self._folder.remove_entry(f"{self._part}={part:d}")
 
 
 @contextmanager
@@ -141,6 +144,13 @@ def materialize_together(**frames: DataFrame) -> list[DataFrame]:
     return run_together(spark, *(partial(materialize, frame, purpose) for purpose, frame in frames.items()))
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, checkpoint_root(spark), purpose)
+    if (short_lived := _SHORT_LIVED.get()) is not None:
+        short_lived.append(folder)
+    return folder
+
+
 def _stored(frame: DataFrame, path: str, **options: str) -> DataFrame:
     frame.write.mode("append").options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

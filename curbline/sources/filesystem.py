@@ -78,3 +78,8 @@ class TemporaryFolder(Folder):
         """Remove the folder ahead of time."""
         self._files.delete(self._root, True)
         self._files.cancelDeleteOnExit(self._root)
+
+    def remove_entry(self, name: str) -> None:
+        """Remove one of the folder's own entries ahead of time, if it has it."""
+        if name in self.names():
+            self._files.delete(self._as_path(self._root, name), True)

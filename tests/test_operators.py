@@ -17,6 +17,7 @@ from curbline.operators.grid import box_join, candidate_pairs, choose_grids
 from curbline.operators.lookups import attach
 from curbline.operators.numbering import number_rows, running_total
 from curbline.operators.scratch import (
+    BucketedScratch,
     checkpoint_root,
     lasting_scratch,
     materialize,
@@ -38,6 +39,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(root in path for path in files)
 
 
+def test_bucketed_scratch_is_grouped_without_a_shuffle_and_freed_in_parts(spark):
+    with BucketedScratch(spark, "test", "key", 3, part="half") as table:
+        rows = table.append(spark.range(8).selectExpr("id % 4 AS key", "int(id DIV 4) AS half"))
+        assert "Exchange" not in rows.groupBy("key").count()._jdf.queryExecution().executedPlan().toString()
+        files = [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
+        table.free(0)
+        table.free(7)
+        assert sorted(rows.collect()) == [(key, 1) for key in range(4)]
+        assert {file.parent.name for file in files if file.exists()} == {"half=1"}
+
+
 def test_short_lived_scratch_removes_only_its_own_folders(spark):
     def new_folder():
         return Path(scratch_folder(spark, "test").removeprefix("file:"))
