@@ -15,8 +15,9 @@ from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.standard import standard_address
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.scratch import materialize, short_lived_scratch
-from curbline.sources.address_files import MALFORMED, AddressFiles
+from curbline.sources.address_files import AddressFiles
 from curbline.sources.csv_files import write_csv
+from curbline.sources.csv_records import MALFORMED
 from curbline.sources.filesystem import Folder
 
 logger = logging.getLogger(__name__)

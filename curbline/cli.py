@@ -24,7 +24,7 @@ from curbline.operators.scratch import OUTPUT_DIR, materialize
 from curbline.plans.catalog import named_queries
 from curbline.sources import address_files, layers
 from curbline.sources.address_files import AddressFiles, read_addresses
-from curbline.sources.csv_files import read_csv, read_typed_csv, write_csv
+from curbline.sources.csv_files import read_csv, write_csv
 from curbline.sources.file_sets import DEFAULT_ENCODING, EMPTY_SHAPE_POLICIES, MAX_COLUMNS
 from curbline.sources.folders import read_folder
 from curbline.sources.tables import read_checked_table
@@ -289,7 +289,7 @@ def prepare_sample(spark: SparkSession, options: Namespace) -> None:
 @_command(_LOCATIONS, _OUTPUT, _argument("timings", "folder of the timing log to append to"), *_GEOCODER)
 def measure_accuracy(spark: SparkSession, options: Namespace) -> None:
     """Geocode known locations and write their errors."""
-    rows = sample.complete_rows(read_typed_csv(spark, options.locations, sample.SAMPLE_COLUMNS))
+    rows = sample.read_locations(spark, options.locations)
     regression.run_regression(rows, lambda: _geocoder(spark, options), options.output, options.timings)
 
 
@@ -303,7 +303,7 @@ def measure_accuracy(spark: SparkSession, options: Namespace) -> None:
 )
 def compare_matchers(spark: SparkSession, options: Namespace) -> None:
     """Run both matchers on every state's known locations, and write their outputs, errors and times."""
-    rows = sample.complete_rows(read_typed_csv(spark, options.locations, sample.SAMPLE_COLUMNS))
+    rows = sample.read_locations(spark, options.locations)
     country = (_staged(spark, options), read_checked_table(spark, options.data, "places"), _lexicon(spark, options))
     matrix.run_matrix(rows, *country, options.output, options.only_selected, options.pick)
 
@@ -311,7 +311,7 @@ def compare_matchers(spark: SparkSession, options: Namespace) -> None:
 @_command(_LOCATIONS, _OUTPUT, *_GEOCODER)
 def train_confidence(spark: SparkSession, options: Namespace) -> None:
     """Learn from known locations how likely a geocode is to be close, and store the model."""
-    rows = sample.complete_rows(read_typed_csv(spark, options.locations, sample.SAMPLE_COLUMNS))
+    rows = sample.read_locations(spark, options.locations)
     confidence.ConfidenceModel.train(confidence.label_sample(rows, _geocoder(spark, options)), options.output)
 
 

@@ -1,39 +1,27 @@
 """Address files: CSV files of any size and any columns, one of which is called ``address``. All columns are text."""
 
-import logging
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.functions.expressions import matches, string_array
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.lookups import attach
 from curbline.operators.numbering import running_total
 from curbline.operators.scratch import materialize, short_lived_scratch
-from curbline.sources.csv_records import CODECS, CsvFiles
+from curbline.sources.csv_records import MALFORMED, CsvFiles, list_csv_files, log_malformed
 from curbline.sources.filesystem import Folder
-from curbline.sources.folders import IS_HIDDEN, read_folder
 from curbline.sources.store import TableStore
 
-logger = logging.getLogger(__name__)
-
 ADDRESS_TABLE = "addresses"
 MAX_COLUMNS = 20_000
 
-# The column that holds all fields of a record that has more or fewer than its header, and is otherwise null.
-MALFORMED = "_malformed"
-
-IS_CSV = matches("file_name", rf"(?i)\.csv(\.({'|'.join(CODECS)}))?\z")
-
 
 class AddressFiles:
-    """A file, or the files under a folder. Those that Spark would hide count too if they are named as CSV.
+    """The files of :func:`list_csv_files`, each read by its own header.
 
-    Each is read by its own header. ``columns`` are those of all headers, in the order in which they first come.
+    ``columns`` are those of all headers, in the order in which they first come.
     """
 
     def __init__(self, spark: SparkSession, path: str, range_bytes: int | None = None):
-        self.files = read_folder(spark, path).where(f"{IS_CSV} OR NOT {IS_HIDDEN}")
+        self.files = list_csv_files(spark, path)
         self._csv = CsvFiles(self.files, range_bytes)
         headers = self._csv.headers()
         names = summarise(
@@ -77,7 +65,7 @@ def read_addresses(spark: SparkSession, path: str) -> DataFrame:
         rows = store.read(ADDRESS_TABLE)
     else:
         rows = materialize(_flattened(AddressFiles(spark, path).records()), "input")
-    _log_malformed(rows, path)
+    log_malformed(rows, path)
     return rows.drop(MALFORMED)
 
 
@@ -90,23 +78,11 @@ def load_addresses(spark: SparkSession, path: str, target: str, range_bytes: int
     store = TableStore(spark, target)
     stored = store.replace(ADDRESS_TABLE, _flattened(AddressFiles(spark, path, range_bytes).indexed(), "row_index"))
     store.publish()
-    _log_malformed(stored, path)
+    log_malformed(stored, path)
     return stored
 
 
-def require_columns(files: CsvFiles, columns: Sequence[str]) -> None:
-    """Fail unless every file that has a header has all these columns."""
-    lacks = files.headers().selectExpr("file_name", f"array_except({string_array(columns)}, header) AS missing")
-    if unfit := lacks.where("size(missing) > 0").orderBy("file_name").first():
-        raise ValueError(f"{unfit.file_name} lacks the columns {', '.join(unfit.missing)}")
-
-
 def _flattened(records: DataFrame, *own: str) -> DataFrame:
     given = records.schema["fields"].dataType.names
     names = [f"input_{name}" if name.lower() in (*own, MALFORMED) else name for name in given]
     return records.select(*own, "fields.*", "malformed").toDF(*own, *names, MALFORMED)
-
-
-def _log_malformed(rows: DataFrame, path: str) -> None:
-    if count := rows.where(f"{MALFORMED} IS NOT NULL").count():
-        logger.warning("%d records of %s have more or fewer fields than their header", count, path)

@@ -16,14 +16,13 @@ from pyspark.sql.types import StructType
 
 from curbline.batch.rows import with_matches
 from curbline.batch.status import with_status
-from curbline.functions.expressions import identifier
 from curbline.geocoding.geocoder import Geocoder
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.scratch import materialize, short_lived_scratch
-from curbline.sources.address_files import IS_CSV, MALFORMED, require_columns
-from curbline.sources.csv_records import CsvFiles
+from curbline.sources.csv_records import IS_CSV
 from curbline.sources.filesystem import Folder
 from curbline.sources.folders import IS_HIDDEN, read_folder
+from curbline.sources.typed_csv import typed_rows
 
 logger = logging.getLogger(__name__)
 
@@ -45,8 +44,8 @@ def watch_folder(spark: SparkSession, path: str, schema: str, files_per_delivery
     A record that is malformed, or has a value that does not fit its type, keeps its fields as text in a further
     column ``_malformed``. A name that starts with a dot or an underscore marks an upload in progress, which is logged.
     """
-    declared = StructType.fromDDL(schema)
-    if "address" not in declared.names:
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    if "address" not in types:
         raise ValueError("the schema of address files needs a column called address")
     hidden = read_folder(spark, path).where(f"{IS_HIDDEN} AND {IS_CSV}")
     if (waiting := hidden.selectExpr("count(*) AS n", "min(file_name)").first()).n:
@@ -55,7 +54,7 @@ def watch_folder(spark: SparkSession, path: str, schema: str, files_per_delivery
     if files_per_delivery is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     files = reader.load(path).selectExpr("path AS file_name", "_metadata.file_path AS uri", "length AS size")
-    return Arrivals(files, partial(_typed_rows, schema=declared))
+    return Arrivals(files, partial(typed_rows, types=types))
 
 
 def geocode_arrivals(arrivals: Arrivals, output_dir: str, geocoder: Geocoder) -> None:
@@ -87,16 +86,6 @@ def read_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return with_columns(counts, failed="status != 'success'")
 
 
-def _typed_rows(files: DataFrame, schema: StructType) -> DataFrame:
-    csv = CsvFiles(materialize(files, "arrivals"))
-    require_columns(csv, schema.names)
-    texts = [f"fields.{identifier(name)}" for name in schema.names]
-    values = [f"try_cast({text} AS {field.dataType.simpleString()})" for text, field in zip(texts, schema)]
-    has_misfit = " OR ".join(f"{text} != '' AND {value} IS NULL" for text, value in zip(texts, values))
-    kept = f"coalesce(malformed, IF({has_misfit}, array({', '.join(texts)}), NULL))"
-    return csv.records(schema.names).selectExpr(*values, kept).toDF(*schema.names, MALFORMED)
-
-
 def _publish_each(arrivals: Arrivals, output_dir: str, process: Callable[[DataFrame], DataFrame]) -> None:
     output = Folder(arrivals.stream.sparkSession, output_dir)
 

@@ -11,8 +11,9 @@ from curbline.batch.cache import ResultCache
 from curbline.geocoding.results import PRECISIONS
 from curbline.plans import batch as queries
 from curbline.sources.address_files import AddressFiles
-from curbline.sources.csv_files import read_typed_csv, write_csv
+from curbline.sources.csv_files import write_csv
 from curbline.sources.tables import read_table
+from curbline.sources.typed_csv import read_typed_csv
 from tests import odd_tables
 from tests.brute_force import batch as expected
 from tests.brute_force.geocoding import first_result

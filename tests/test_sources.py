@@ -4,9 +4,10 @@ import pytest
 
 from curbline.sources.address_files import read_addresses
 from curbline.sources.county_files import MISFIT_TABLE, PROBLEM_TABLE, Delivery
-from curbline.sources.csv_files import read_csv, read_typed_csv, write_csv
+from curbline.sources.csv_files import read_csv, write_csv
 from curbline.sources.store import TableStore
 from curbline.sources.tables import read_checked_table, read_table
+from curbline.sources.typed_csv import read_typed_csv
 from tests import file_formats
 
 
@@ -62,10 +63,15 @@ def test_address_files_need_an_address_column(spark, tmp_path):
         read_addresses(spark, f"{tmp_path}/in.csv")
 
 
-def test_typed_csv_finds_columns_by_name(spark, tmp_path):
-    (tmp_path / "a b+c.csv").write_text("other,Lat\nx,1.5\ny,NA\n")
-    rows = read_typed_csv(spark, str(tmp_path), {"lat": "double"})
-    assert rows.collect() == [(1.5, "a b+c.csv"), (None, "a b+c.csv")]
+def test_typed_csv_finds_columns_by_name_in_every_file(spark, tmp_path, caplog):
+    (tmp_path / "_old").mkdir()
+    (tmp_path / "a b+c.csv").write_text("other,Lat,id\nx,1.5,1\ny,NA,2\n")
+    (tmp_path / "_old" / ".d.csv").write_text('id,LAT,lat\n3,"x\n9",2.5\n')
+    rows = read_typed_csv(spark, str(tmp_path), {"id": "int", "lat": "double"})
+    assert sorted(rows.collect()) == [(1, 1.5), (2, None), (3, 2.5)]
+    assert "1 records of" in caplog.text
+    with pytest.raises(ValueError, match="_old/.d.csv lacks the columns other"):
+        read_typed_csv(spark, str(tmp_path), {"other": "string"})
 
 
 def test_missing_and_unreadable_sets_are_reported(spark, odd_dir, tmp_path, caplog):
