@@ -25,7 +25,7 @@ from curbline.llm.batches import value_sizes
 from curbline.llm.packets import compress, cut, distinct, expand, joined, key_ranges
 from curbline.llm.word_classes import extended, marked, symbols_of
 from curbline.operators.frames import summarise, with_columns
-from curbline.operators.scratch import bucketed_scratch, materialize, releasing_shuffles, short_lived_scratch
+from curbline.operators.scratch import BucketedScratch, materialize, releasing_shuffles, short_lived_scratch
 
 BLOCK_BYTES = 2**22
 SHARD_GRAMS = 2**20
@@ -33,6 +33,8 @@ WAVES = 12
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 TEXT_DIGEST = "xxhash64(text)"
 
+# Later waves are smaller, as the pieces of the earlier ones leave less room for their shuffles.
+_WAVE_TAPER = 1.5
 _BYTES_PER_TOKEN = 5
 _RANGES_PER_BUCKET = 10
 _MOST_BUCKETS = 100_000
@@ -106,19 +108,25 @@ def train_ngram_model(
     n_buckets = min(max(n_bytes // (_BYTES_PER_TOKEN * SHARD_GRAMS * _RANGES_PER_BUCKET), cores), _MOST_BUCKETS)
 
     with (
-        bucketed_scratch(spark, "ngram-model", "shard", n_buckets) as store,
+        BucketedScratch(spark, "ngram-model", "shard", n_buckets) as model,
         releasing_shuffles(spark),
         short_lived_scratch(),
+        BucketedScratch(spark, "ngram-counts", "shard", n_buckets, part="is_longest") as counts,
     ):
-        with bucketed_scratch(spark, "ngram-counts", "shard", n_buckets) as append, short_lived_scratch():
+        with short_lived_scratch():
             texts = materialize(trusted.select("text"), "trusted", compression="zstd")
-            append(_count_texts(texts, sharding, n_buckets))
             for wave in range(n_waves):
                 listed = texts.mapInArrow(partial(_list_grams, sharding, block_bytes, wave, n_waves), _COUNTED)
-                pieces = append(_count_all_orders(listed, sharding, n_buckets))
+                listed = listed if wave else listed.union(_list_texts(texts, sharding))
+                counted = _count_all_orders(listed, sharding, n_buckets)
+                pieces = counts.append(with_columns(counted, is_longest=f"int(shard >= {order * sharding.n_ranges})"))
         # Waves share no gram but single words, so the pieces tell the discounts of all longer ones.
         amounts = _smoothing(pieces, sharding).discounts
-        shards = store(pieces.groupBy("shard").applyInArrow(lambda own: _merge(own, sharding, amounts), _STORED))
+        # Pieces are freed as they are merged, so the disks never hold all of them beside the whole model.
+        for is_longest in (0, 1):
+            by_shard = pieces.where(f"is_longest = {is_longest}").groupBy("shard")
+            shards = model.append(by_shard.applyInArrow(lambda own: _merge(own, sharding, amounts), _STORED))
+            counts.free(is_longest)
     return NgramModel(sharding, _smoothing(shards, sharding), shards)
 
 
@@ -136,16 +144,15 @@ def wave_count(spark: SparkSession, n_blocks: float, most: int) -> int:
     return max(min(ceil(n_blocks / spark.sparkContext.defaultParallelism), most), 1)
 
 
-def _count_texts(texts: DataFrame, sharding: Sharding, n_buckets: int) -> DataFrame:
+def _list_texts(texts: DataFrame, sharding: Sharding) -> DataFrame:
     def list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_packets(batch[0].to_numpy()[:, None], np.ones((len(batch), 1)), 0, sharding) for batch in batches)
 
-    packets = texts.selectExpr(TEXT_DIGEST).mapInArrow(list_digests, _COUNTED).repartition(n_buckets, "shard")
-    return packets.groupBy("shard").applyInArrow(lambda own: _piece(own, sharding), _STORED)
+    return texts.selectExpr(TEXT_DIGEST).mapInArrow(list_digests, _COUNTED)
 
 
 def _count_all_orders(packets: DataFrame, sharding: Sharding, n_buckets: int) -> DataFrame:
-    """From packets of the longest grams, one piece for each shard of every length."""
+    """From packets of the longest grams and of digests, one piece for each shard of every length."""
     pieces = []
     for _ in range(sharding.order):
         by_shard = packets.repartition(n_buckets, "shard").groupBy("shard")
@@ -168,12 +175,12 @@ def _list_grams(
     sharding: Sharding, block_bytes: int, wave: int, n_waves: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     order = sharding.order
+    is_own = np.floor(np.linspace(0, 1, 2**16, endpoint=False) ** _WAVE_TAPER * n_waves) == wave
     for batch in batches:
         for part in slices(value_sizes(batch["text"]), block_bytes):
             symbols, offsets = symbols_of(batch["text"][part])
             padded, predicted = marked(symbols, np.unique(offsets), order)
-            waves = (padded & 0xFFFF) * n_waves >> 16
-            own = predicted[waves.take(predicted - (order > 1)) == wave]
+            own = predicted[is_own.take(padded.take(predicted - (order > 1)) & 0xFFFF)]
             words = np.column_stack([padded.take(own - back) for back in reversed(range(order))])
             yield _packets(words, np.ones((len(own), 1)), order, sharding)
 
@@ -206,6 +213,8 @@ def _received(packets: pa.Table, sharding: Sharding) -> tuple[np.ndarray, np.nda
 
 def _shorten(packets: pa.Table, sharding: Sharding) -> pa.Table:
     """Each gram that was seen adds one to the count of its suffix, and its own count to its context."""
+    if not sharding.length_of(packets):
+        return packets.schema.empty_table()
     words, tallies = _received(packets, sharding)
     seen = np.flatnonzero(tallies[:, 0] > 0)
     words, counts = words.take(seen, axis=0), tallies[seen, 0]
