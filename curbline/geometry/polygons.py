@@ -48,13 +48,12 @@ def assemble(shapes: DataFrame) -> DataFrame:
     )
     valid = f"filter(transform(rings, (ring, i) -> {described}), ring -> {_problem('ring.points')} IS NULL)"
     is_many = f"coalesce(size(rings), 0) > {FEW_RINGS}"
-    # Rebalancing leaves the few large shapes in few tasks, and starts no Python worker if there are none.
-    few, many = (
-        with_costly_columns(own, valid=f"coalesce({valid}, array())").drop("rings")
-        for own in (spread(shapes.where(f"NOT {is_many}"), "shape_id"), shapes.where(is_many).hint("rebalance"))
-    )
-    swept = many.withColumn("numbers", nest_rings("valid"))
-    numbered = with_costly_columns(few, numbers=_nest_few_rings()).union(swept)
+    few = with_costly_columns(spread(shapes.where(f"NOT {is_many}"), "shape_id"), valid=f"coalesce({valid}, array())")
+    # Rebalancing leaves the large shapes in few tasks. Only projections may follow it, so that Spark sees if there
+    # are none, and starts no Python worker.
+    many = with_columns(shapes.where(is_many).hint("rebalance"), valid=valid)
+    swept = many.drop("rings").withColumn("numbers", nest_rings("valid"))
+    numbered = with_costly_columns(few.drop("rings"), numbers=_nest_few_rings()).union(swept)
     placed = struct(
         ring_no="ring.ring_no",
         polygon_no="abs(numbers[i])",
@@ -64,7 +63,7 @@ def assemble(shapes: DataFrame) -> DataFrame:
         points="ring.points",
     )
     assembled = with_costly_columns(numbered, rings=f"transform(valid, (ring, i) -> {placed})")
-    return assembled.drop("valid", "swept", "numbers")
+    return assembled.drop("valid", "numbers")
 
 
 def _nest_few_rings() -> str:
