@@ -102,12 +102,13 @@ def _width(length: int, sharding: Sharding) -> int:
 def _answer(packets: pa.Table, shard: pa.Table, sharding: Sharding) -> pa.Table:
     """For each packet, the weights of the grams that it asks for; they are 0 for one that was never seen."""
     asked, offsets = joined(packets["grams"], np.int64, 1)
+    known = np.zeros((len(asked), len(packets) and _width(sharding.length_of(packets), sharding)), np.float32)
     if len(packets) and len(shard):
         grams, weights = expand(shard)
-        places = np.searchsorted(grams[:-1], asked[:, 0])
-        known = weights.take(places, axis=0) * (grams.take(places)[:, None] == asked)
-    else:
-        known = np.zeros((len(asked), len(packets) and _width(sharding.length_of(packets), sharding)), np.float32)
+        places = np.searchsorted(grams[:-1], asked.ravel())
+        seen = np.flatnonzero(grams.take(places) == asked.ravel())
+        for answers, own in zip(known.T, weights.T):
+            answers[seen] = own.take(places.take(seen))
     return pa.table({"block": packets["block"], "shard": packets["shard"], "known": cut(known, offsets)})
 
 

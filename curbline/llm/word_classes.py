@@ -40,8 +40,9 @@ def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_cut[offsets] = True
     firsts, lasts = np.flatnonzero(is_cut[:-1] & is_shown), np.flatnonzero(is_cut[1:] & is_shown)
     symbols, offsets = _hashes(data, firsts, lasts - firsts + 1).view(np.int64), np.searchsorted(firsts, offsets)
-    repeats = np.flatnonzero(symbols[1:] == symbols[:-1]) + 1
-    symbols[np.setdiff1d(repeats, offsets)] *= _REPEAT_FACTOR
+    is_repeat = np.zeros(len(symbols) + 1, bool)
+    is_repeat[1:-1], is_repeat[offsets] = symbols[1:] == symbols[:-1], False
+    symbols[np.flatnonzero(is_repeat)] *= _REPEAT_FACTOR
     return symbols, offsets
 
 
