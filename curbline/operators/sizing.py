@@ -1,6 +1,8 @@
 """Choices that depend on how large a table and the cluster are."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # From this many stored bytes per core, Spark finds enough tasks for a table by itself.
 _BYTES_PER_CORE = 4 * 2**20
@@ -12,6 +14,11 @@ def stored_bytes(frame: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to have no bytes. One made from an empty list counts as endlessly large."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The bytes of ``spark.sql.autoBroadcastJoinThreshold``."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbline.operators.sizing import empty_table
 from curbline.sources.filesystem import Folder
 
 _WHOLE_TABLE = "all"
@@ -41,7 +42,7 @@ class TableStore:
         schema = StructType.fromJson(self._entry(table)["schema"])
         folders = [folder for name, folder in self.parts(table).items() if names is None or name in names]
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from curbline.sources.address_files import read_addresses
+from curbline.operators.sizing import stored_bytes
 from curbline.sources.county_files import MISFIT_TABLE, PROBLEM_TABLE, Delivery
 from curbline.sources.csv_files import read_csv, write_csv
 from curbline.sources.store import TableStore
@@ -29,6 +30,13 @@ def test_writes_are_invisible_until_published(spark, tmp_path):
     assert ids(earlier) == [0, 1]
 
 
+def test_a_table_without_parts_has_its_columns_and_no_bytes(spark, tmp_path):
+    store, rows = TableStore(spark, tmp_path), spark.range(0).selectExpr("id", "array(struct(id)) AS `a.b`")
+    store.replace_parts("numbers", rows, "id % 2", None)
+    stored = store.read("numbers")
+    assert stored.dtypes == rows.dtypes and stored.isEmpty() and stored_bytes(stored) == 0
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     first, second = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     first.publish()
