@@ -340,7 +340,7 @@ def report_errors(spark: SparkSession, options: Namespace) -> None:
 @_command(_argument("timings", "file or folder of the timing log"), _OUTPUT)
 def report_timings(spark: SparkSession, options: Namespace) -> None:
     """Write a timing log as CSV and show the mean times of each geocoder."""
-    timings.report_timings(spark.read.text(options.timings), options.output).show()
+    timings.report_timings(timings.read_log(spark, options.timings), options.output).show()
 
 
 @_command()
