@@ -81,6 +81,21 @@ def materialize(frame: DataFrame, purpose: str, **options: str) -> DataFrame:
     return _stored(frame, scratch_folder(frame.sparkSession, purpose), **options)
 
 
+class WideScratch(AbstractContextManager):
+    """A stored ``table`` of rows of megabytes, which lasts until it is freed or its ``with`` block ends."""
+
+    def __init__(self, rows: DataFrame, purpose: str):
+        self._folder = _new_folder(rows.sparkSession, purpose)
+        self.table = _stored(rows, self._folder.path, **_WIDE_ROWS)
+
+    def __exit__(self, *error: object) -> None:
+        self.free()
+
+    def free(self) -> None:
+        """Remove the files."""
+        self._folder.remove()
+
+
 class BucketedScratch(AbstractContextManager):
     """A scratch table that can be grouped by ``key`` without a shuffle, and freed by an integer column ``part``.
 
