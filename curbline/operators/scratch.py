@@ -25,7 +25,14 @@ _OPEN_STEPS: dict[SparkSession, tuple[int, str]] = {}
 _STEPS_LOCK = Lock()
 
 # Parquet looks at the size of a row group only every hundred rows, which is too seldom for rows of megabytes.
-_WIDE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8, "parquet.block.size": 2**24}
+# Such rows come compressed, so a codec or a dictionary would only copy them through more buffers.
+_WIDE_ROWS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 2**23,
+    "parquet.enable.dictionary": False,
+    "compression": "none",
+}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -81,21 +88,6 @@ def materialize(frame: DataFrame, purpose: str, **options: str) -> DataFrame:
     return _stored(frame, scratch_folder(frame.sparkSession, purpose), **options)
 
 
-class WideScratch(AbstractContextManager):
-    """A stored ``table`` of rows of megabytes, which lasts until it is freed or its ``with`` block ends."""
-
-    def __init__(self, rows: DataFrame, purpose: str):
-        self._folder = _new_folder(rows.sparkSession, purpose)
-        self.table = _stored(rows, self._folder.path, **_WIDE_ROWS)
-
-    def __exit__(self, *error: object) -> None:
-        self.free()
-
-    def free(self) -> None:
-        """Remove the files."""
-        self._folder.remove()
-
-
 class BucketedScratch(AbstractContextManager):
     """A scratch table that can be grouped by ``key`` without a shuffle, and freed by an integer column ``part``.
 
