@@ -9,6 +9,8 @@ import zstandard
 
 from curbline.llm.batches import byte_strings, text_bytes
 
+_WOVEN_AT_ONCE = 2**14
+
 
 def key_ranges(keys: np.ndarray, n_ranges: int) -> tuple[np.ndarray, np.ndarray]:
     """Which of so many equal ranges some sorted keys fall in, and where the keys of each start and end."""
@@ -34,7 +36,10 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Sorting the keys with their places in the low bits is twice as fast as ``np.unique``.
     """
     low_bits = 2 ** len(keys).bit_length() - 1
-    order = np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits
+    order = keys & ~low_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= low_bits
     ordered = keys.take(order)
     if (ordered[1:] < ordered[:-1]).any():
         order = order[np.argsort(ordered, kind="stable")]
@@ -42,7 +47,7 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_new, numbers = np.ones(len(keys), bool), np.empty(len(keys), np.intp)
     is_new[1:] = ordered[1:] != ordered[:-1]
     numbers[order] = np.cumsum(is_new) - 1
-    return order[is_new], numbers
+    return order.compress(is_new), numbers
 
 
 def compress(keys: np.ndarray, values: np.ndarray) -> dict[str, list[bytes]]:
@@ -57,11 +62,37 @@ def expand(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate([own.reshape(-1, len(of)).T for own, of in zip(values, keys)])
 
 
+def values_at(row: pa.Table, asked: np.ndarray) -> np.ndarray:
+    """The values of some keys in one row from :func:`compress`, or zeros. Only those that are asked for are decoded."""
+    keys = np.cumsum(_from_planes(row["grams"][0].as_py(), np.int64))
+    places = np.searchsorted(keys[:-1], asked)
+    seen = np.flatnonzero(keys.take(places) == asked)
+    planes = _planes(row["tallies"][0].as_py(), np.float32)
+    chosen = planes.reshape(len(planes), -1, len(keys)).take(places.take(seen), axis=2)
+    values = np.zeros((len(asked), chosen.shape[1]), np.float32)
+    for column, own in zip(values.T, chosen.swapaxes(0, 1)):
+        column[seen] = _woven(own, np.float32)
+    return values
+
+
 def _by_planes(numbers: np.ndarray) -> bytes:
     """Compress numbers with their first bytes together, then their second bytes, and so on."""
     return zstandard.compress(np.ascontiguousarray(numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T), 1)
 
 
 def _from_planes(packed: bytes, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.column_stack(planes).view(dtype).ravel()
+    return _woven(_planes(packed, dtype), dtype)
+
+
+def _planes(packed: bytes, dtype: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+
+
+def _woven(planes: np.ndarray, dtype: type) -> np.ndarray:
+    """Put numbers together from their bytes, as many at a time as stay in the processor's cache."""
+    numbers = np.empty(planes.shape[::-1], np.uint8)
+    for start in range(0, len(numbers), _WOVEN_AT_ONCE):
+        part = slice(start, start + _WOVEN_AT_ONCE)
+        for place, plane in enumerate(planes):
+            numbers[part, place] = plane[part]
+    return numbers.view(dtype).ravel()

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from curbline.llm.batches import sorted_set
 from curbline.llm.kneser_ney import BLOCK_BYTES, TEXT_DIGEST, WAVES, NgramModel, Sharding, Smoothing, wave_count
-from curbline.llm.packets import cut, distinct, expand, joined
+from curbline.llm.packets import cut, distinct, joined, values_at
 from curbline.llm.word_classes import N_SYMBOLS, extended, marked, symbols_of
 from curbline.operators.frames import row_hash, summarise, with_columns
 from curbline.operators.scratch import materialize, releasing_shuffles
@@ -102,13 +102,10 @@ def _width(length: int, sharding: Sharding) -> int:
 def _answer(packets: pa.Table, shard: pa.Table, sharding: Sharding) -> pa.Table:
     """For each packet, the weights of the grams that it asks for; they are 0 for one that was never seen."""
     asked, offsets = joined(packets["grams"], np.int64, 1)
-    known = np.zeros((len(asked), len(packets) and _width(sharding.length_of(packets), sharding)), np.float32)
     if len(packets) and len(shard):
-        grams, weights = expand(shard)
-        places = np.searchsorted(grams[:-1], asked.ravel())
-        seen = np.flatnonzero(grams.take(places) == asked.ravel())
-        for answers, own in zip(known.T, weights.T):
-            answers[seen] = own.take(places.take(seen))
+        known = values_at(shard, asked.ravel())
+    else:
+        known = np.zeros((len(asked), len(packets) and _width(sharding.length_of(packets), sharding)), np.float32)
     return pa.table({"block": packets["block"], "shard": packets["shard"], "known": cut(known, offsets)})
 
 
@@ -118,19 +115,17 @@ def _score_block(block: pa.Table, answers: pa.Table, sharding: Sharding, smoothi
     copies, *weights = (_weights_at(own, length, answers, sharding) for length, own in enumerate(grams))
     owners = np.repeat(np.arange(len(block)), n_tokens + 1)
 
-    def terms_at(places: np.ndarray) -> list[_Terms]:
-        contexts = [(smoothing.total, smoothing.freed), *(own.take(places - 1, axis=0).T[1:] for own in weights[:-1])]
-        return [_Terms(own[:, 0][places], *context) for own, context in zip(weights, contexts)]
+    def by_text(chances: np.ndarray, texts: np.ndarray, is_known: np.ndarray) -> pa.Array:
+        return pa.array(np.exp(-np.bincount(texts, np.log(chances), len(block)) / (n_tokens + 1)), mask=~is_known)
 
-    def by_text(terms: list[_Terms], texts: np.ndarray, is_known: np.ndarray) -> pa.Array:
-        surprises = np.bincount(texts, -np.log(_probabilities(terms, smoothing)), len(block))
-        return pa.array(np.exp(surprises / (n_tokens + 1)), mask=~is_known)
-
-    perplexity = by_text(terms_at(predicted), owners, n_tokens > 0)
+    everywhere = _terms([own[1:] for own in weights], [own[:-1] for own in weights[:-1]], smoothing)
+    perplexity = by_text(_probabilities(everywhere, smoothing).take(predicted - 1), owners, n_tokens > 0)
     is_trained = (copies[:, 0] > 0) & (n_tokens > 0)
-    predicted, owners = (values[is_trained[owners]] for values in (predicted, owners))
-    others = _without_own_counts(terms_at(predicted), grams, predicted, owners, copies[owners, 0], smoothing)
-    held_out = by_text(others, owners, is_trained)
+    predicted, owners = (values[np.repeat(is_trained, n_tokens + 1)] for values in (predicted, owners))
+    before = [own.take(predicted - 1, axis=0) for own in weights[:-1]]
+    trained = _terms([own.take(predicted, axis=0) for own in weights], before, smoothing)
+    others = _without_own_counts(trained, grams, predicted, owners, copies[owners, 0], smoothing)
+    held_out = by_text(_probabilities(others, smoothing), owners, is_trained)
     return pa.table({"key": block["key"], "n_tokens": n_tokens, "perplexity": perplexity, "held_out": held_out})
 
 
@@ -144,6 +139,12 @@ def _weights_at(grams: np.ndarray, length: int, answers: pa.Table, sharding: Sha
     return known.take(numbers, axis=0)
 
 
+def _terms(grams: list[np.ndarray], contexts: list[np.ndarray], smoothing: Smoothing) -> list[_Terms]:
+    """From the weights, by length from 1, of the grams that end at some places and of those that end just before."""
+    weights = [(smoothing.total, smoothing.freed), *(own.T[1:] for own in contexts)]
+    return [_Terms(own[:, 0], *context) for own, context in zip(grams, weights)]
+
+
 def _discount(counts: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     return amounts.take(counts.astype(np.intp), mode="clip")
 
@@ -166,12 +167,15 @@ def _without_own_counts(
     """The terms at each place as if its text, whose every place ``added`` so much to a count, had not been seen.
 
     A gram that no other text has vanishes, which takes one from the count of its suffix in the order below.
+    A context is numbered like the shorter gram before it. The first of a text so gets the number of another text's
+    last gram, which is the context of nothing else.
     """
     remaining, salt = [], owners * _TEXT_FACTOR
+    numbered = {length: distinct(grams[length].take(places) + salt) for length in range(1, len(terms) + 1)}
     for length in range(len(terms), 0, -1):
         (count, total, freed), amounts = terms[length - 1], smoothing.discounts[length - 1]
-        firsts, gram_no = distinct(grams[length].take(places) + salt)
-        context_no = distinct(grams[length - 1].take(places - 1) + salt)[1] if length > 1 else owners
+        firsts, gram_no = numbered[length]
+        context_no = np.roll(numbered[length - 1][1], 1) if length > 1 else owners
         is_first = np.zeros(len(places), bool)
         is_first[firsts] = True
         left = np.maximum(count - np.bincount(gram_no, added)[gram_no], 0)

@@ -26,3 +26,13 @@ def test_keys_and_values_survive_packets_and_storage(keys, n_ranges):
     assert ranges[0] >= 0 and ranges[-1] < n_ranges and (np.diff(ranges) > 0).all()
     assert np.array_equal(packets.joined(pa.chunked_array([packets.cut(values, offsets)]), np.float32, 3)[0], values)
     assert all(map(np.array_equal, packets.expand(pa.table(packets.compress(keys, values))), (keys, values)))
+
+
+@settings(deadline=None, database=None)
+@given(_KEYS, _KEYS)
+def test_stored_values_are_found_by_key_and_others_are_zero(keys, others):
+    keys, asked = np.unique(keys), others + keys[1::2]
+    values = np.arange(1, 3 * len(keys) + 1, dtype=np.float32).reshape(-1, 3) / 3
+    stored = dict(zip(keys.tolist(), values.tolist()))
+    found = packets.values_at(pa.table(packets.compress(keys, values)), np.array(asked))
+    assert found.tolist() == [stored.get(key, [0, 0, 0]) for key in asked]
