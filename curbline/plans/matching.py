@@ -12,6 +12,7 @@ from curbline.geocoding.interpolation import Placement, place_houses
 from curbline.geocoding.parsing import joins_two_streets
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import with_columns
+from curbline.operators.scratch import materialize
 from curbline.plans.gazetteer import packed_edges
 from curbline.plans.inputs import address_texts, derived_gazetteer, load_lexicon
 from curbline.sources.tables import read_table
@@ -43,7 +44,7 @@ def street_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets that sound like that of each address, in its ZIPs or else in their postal areas."""
-    candidates, _ = _candidates(spark, data_dir)
+    candidates, _ = _candidates(spark, data_dir, only_closest="false")
     return candidates.selectExpr(_ADDRESS, *_FEATURE, "city", "state", "widened", "street_distance", "city_distance")
 
 
@@ -95,8 +96,9 @@ def geocode_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses of the form 'A and B' at the corner where the two streets meet."""
-    candidates, gazetteer = _candidates(spark, data_dir, "corner_lookup", only_corners=True)
-    return results.corner_results(candidates, gazetteer.corner_lookup).withColumnRenamed("request", "address")
+    candidates, gazetteer = _candidates(spark, data_dir, "corner_lookup", only_corners=True, only_closest="false")
+    corners = results.corner_results(materialize(candidates, "streets"), gazetteer.corner_lookup)
+    return corners.withColumnRenamed("request", "address")
 
 
 def _place_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,14 +113,14 @@ def _requests(spark: SparkSession, data_dir: str, only_corners: bool = False) ->
 
 
 def _candidates(
-    spark: SparkSession, data_dir: str, *needed: str, only_corners: bool = False
+    spark: SparkSession, data_dir: str, *needed: str, only_corners: bool = False, only_closest: str = "true"
 ) -> tuple[DataFrame, Gazetteer]:
     """The street candidates of all addresses, and the gazetteer with the lookups ready that are needed next."""
     gazetteer = derived_gazetteer(spark, data_dir)
     requests, _ = run_together(
         spark, lambda: _requests(spark, data_dir, only_corners), lambda: gazetteer.prepare(*needed)
     )
-    return streets.street_candidates(requests, gazetteer.street_lookup), gazetteer
+    return streets.street_candidates(requests, gazetteer.street_lookup, only_closest=only_closest), gazetteer
 
 
 def _matches(candidates: DataFrame, gazetteer: Gazetteer) -> DataFrame:

@@ -4,10 +4,14 @@ from collections import Counter
 
 import pytest
 
+from curbline.functions.spelling import spelling_distance, spelling_distances
 from curbline.geocoding.penalties import rated_candidates
 from curbline.operators import lookups, scratch
+from curbline.plans.catalog import named_queries
 from curbline.plans.inputs import derived_geocoder
 from curbline.sources.tables import SCHEMAS, read_table
+from tests.brute_force import geocoding, matching
+from tests.comparison import assert_same_rows
 
 NAMES = ["Larch Ave", *(f"Larch {kind}" for kind in ("Rd", "St", "Ln", "Dr", "Ct", "Blvd", "Way"))]
 ZIPS = ["01001", "01002", "01003"]
@@ -75,3 +79,41 @@ def test_bundles_are_bounded_and_hold_every_pair_once(spark, monkeypatch, thresh
     assert max(len(row.found) for row in bundles) == 3
     pairs = [(row.key, row.i, found.j) for row in bundles for found in row.found]
     assert sorted(pairs) == sorted(rows.join(table, "key").collect())
+
+
+def test_geocoding_stores_only_the_streets_that_can_win(spark, crowded_dir, stored_tables):
+    rows = spark.createDataFrame([(address,) for address in IN_ZIP], "address string")
+    expected = [row for row in geocoding.geocode_dispatch(crowded_dir) if row.address in IN_ZIP]
+    assert_same_rows(derived_geocoder(spark, crowded_dir).geocode(rows), expected)
+    assert [n_rows for n_rows, types in stored_tables if "street_distance" in types] == [len(IN_ZIP)]
+
+
+def test_a_street_in_the_asked_zip_can_beat_closer_spellings(spark, crowded_dir):
+    best = named_queries()["candidate_scores"](spark, crowded_dir).toArrow().to_pylist()
+    assert_same_rows(best, matching.candidate_scores(crowded_dir))
+    assert [{row["zip"] for row in best if row["address"] == text} for text in WIDENED] == [set(ZIPS[:2]), {ZIPS[2]}]
+
+
+@pytest.mark.parametrize("lists", [[["mlil", None, "", "Mill", "mlil", "Café"], [], None], [[], None], [[None]]])
+def test_distances_to_a_list_equal_those_of_single_pairs(spark, lists):
+    cases = [(text, names) for text in ("mill", "", None) for names in lists]
+    rows = spark.createDataFrame(cases, "text string, names array<string>").coalesce(1)
+    pairs = rows.selectExpr("text", "explode(names) AS name").select("*", spelling_distance("text", "name"))
+    single = {(text, name): distance for text, name, distance in pairs.collect()}
+    listed = [distances for (distances,) in rows.select(spelling_distances("text", "names")).collect()]
+    assert listed == [names and [single[text, name] for name in names] for text, names in cases]
+
+
+def test_a_sieve_keeps_every_known_key_and_few_others(spark):
+    kept = {row.id for row in lookups.sieve(spark.range(5000), spark.range(0, 5000, 10), ["id"]).collect()}
+    assert kept >= set(range(0, 5000, 10)) and len(kept) < 1000
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_taken_numbers_are_removed_exactly(spark, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = session.range(-130, 130).selectExpr("nullif(id, 7) AS n").union(session.range(2**40, 2**40 + 70))
+    taken = rows.where("n IS NULL OR n % 3 = 0")
+    left = lookups.without_numbers(rows, taken.union(taken), "n")
+    assert Counter(left.collect()) == Counter(rows.join(taken, "n", "left_anti").collect())
