@@ -1,5 +1,6 @@
 """Geocoding where many streets sound alike. All streets and addresses are made up for the tests."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -117,3 +118,12 @@ def test_taken_numbers_are_removed_exactly(spark, threshold):
     taken = rows.where("n IS NULL OR n % 3 = 0")
     left = lookups.without_numbers(rows, taken.union(taken), "n")
     assert Counter(left.collect()) == Counter(rows.join(taken, "n", "left_anti").collect())
+
+
+def test_unanswered_addresses_are_found_without_shuffling_all(spark, crowded_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1kb")
+    found = named_queries()["geocode_canonical"](session, crowded_dir)
+    found.explain()
+    assert not re.search("SortMergeJoin.*LeftAnti", capsys.readouterr().out)
+    assert_same_rows(found, geocoding.geocode_canonical(crowded_dir))
