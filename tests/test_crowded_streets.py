@@ -127,3 +127,11 @@ def test_unanswered_addresses_are_found_without_shuffling_all(spark, crowded_dir
     found.explain()
     assert not re.search("SortMergeJoin.*LeftAnti", capsys.readouterr().out)
     assert_same_rows(found, geocoding.geocode_canonical(crowded_dir))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_corner_candidates_do_not_each_list_all_others(spark, crowded_dir, stored_tables):
+    found = named_queries()["geocode_intersection"](spark, crowded_dir).toArrow().to_pylist()
+    assert_same_rows(found, matching.geocode_intersection(crowded_dir))
+    assert [row["address"] for row in found] == [CORNER]
+    assert {types["fids"] for _, types in stored_tables if "fids" in types} == {"bigint"}
