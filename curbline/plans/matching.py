@@ -8,11 +8,14 @@ from curbline.gazetteer import conversion, lookups
 from curbline.gazetteer.model import Gazetteer
 from curbline.gazetteer.range_index import RANGE_KEY
 from curbline.geocoding import places, ranges, results, scoring, streets, terms
+from curbline.geocoding.geocoder import Search, with_names
 from curbline.geocoding.interpolation import Placement, place_houses
 from curbline.geocoding.parsing import joins_two_streets
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import with_columns
+from curbline.operators.lookups import as_lookup
 from curbline.operators.scratch import materialize
+from curbline.operators.sizing import sorting_tasks
 from curbline.plans.gazetteer import packed_edges
 from curbline.plans.inputs import address_texts, derived_gazetteer, load_lexicon
 from curbline.sources.tables import read_table
@@ -44,13 +47,15 @@ def street_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets that sound like that of each address, in its ZIPs or else in their postal areas."""
-    candidates, _ = _candidates(spark, data_dir, only_closest="false")
+    requests, gazetteer = _prepared(spark, data_dir)
+    candidates = streets.street_candidates(requests, gazetteer.street_lookup)
     return candidates.selectExpr(_ADDRESS, *_FEATURE, "city", "state", "widened", "street_distance", "city_distance")
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best street candidates of each address by spelling, state and ZIP, with all ties."""
-    candidates, _ = _candidates(spark, data_dir)
+    requests, gazetteer = _prepared(spark, data_dir)
+    candidates = streets.street_candidates(requests, gazetteer.street_lookup, only_closest="true")
     return scoring.best_streets(candidates).selectExpr(
         _ADDRESS, *_FEATURE, "city", "state", "street_points", "city_points", "field_points", "score"
     )
@@ -58,20 +63,23 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges nearest to the number of each address on its best streets."""
-    candidates, gazetteer = _candidates(spark, data_dir, *_RANGE_LOOKUPS)
-    kept = ranges.nearest_ranges(scoring.best_streets(candidates), gazetteer)
-    return kept.selectExpr(_ADDRESS, *RANGE_KEY, *_FEATURE, "precision", "assigned").distinct()
+    requests, best, gazetteer = _best_streets(spark, data_dir, *_RANGE_LOOKUPS)
+    columns = ["address", *RANGE_KEY, *_FEATURE, "precision", "assigned"]
+    kept = _named(ranges.nearest_ranges(best, gazetteer), requests)
+    return kept.dropDuplicates(["request", *columns]).select(columns)
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning edges of each address once house number and odd-even side count."""
-    return _matches(*_candidates(spark, data_dir, *_RANGE_LOOKUPS)).selectExpr(_ADDRESS, *ranges.MATCH_COLUMNS)
+    requests, best, gazetteer = _best_streets(spark, data_dir, *_RANGE_LOOKUPS)
+    return _named(_matches(best, gazetteer), requests).select("address", *ranges.MATCH_COLUMNS)
 
 
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points behind the score of each winning edge, to see where an address lost some."""
-    matches = _matches(*_candidates(spark, data_dir, *_RANGE_LOOKUPS))
-    return matches.selectExpr(_ADDRESS, "tlid", "street", *ranges.POINT_COLUMNS, "score")
+    requests, best, gazetteer = _best_streets(spark, data_dir, *_RANGE_LOOKUPS)
+    matches = _named(_matches(best, gazetteer), requests)
+    return matches.select("address", "tlid", "street", *ranges.POINT_COLUMNS, "score")
 
 
 def house_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +92,10 @@ def house_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address as a house on a street, whatever else it may be, with all equally good matches."""
-    candidates, gazetteer = _candidates(spark, data_dir, *_RANGE_LOOKUPS, "side_lookup")
-    houses = results.house_results(_matches(candidates, gazetteer), gazetteer.side_lookup, Placement())
-    return houses.withColumnRenamed("request", "address")
+    requests, best, gazetteer = _best_streets(spark, data_dir, *_RANGE_LOOKUPS, "side_lookup")
+    houses = results.house_results(_matches(best, gazetteer), gazetteer.side_lookup, Placement())
+    named = with_names(houses, requests, sorting_tasks(requests))
+    return named.selectExpr("name AS address", "* EXCEPT (request, name)")
 
 
 def geocode_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +105,9 @@ def geocode_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses of the form 'A and B' at the corner where the two streets meet."""
-    candidates, gazetteer = _candidates(spark, data_dir, "corner_lookup", only_corners=True, only_closest="false")
-    corners = results.corner_results(materialize(candidates, "streets"), gazetteer.corner_lookup)
-    return corners.withColumnRenamed("request", "address")
+    requests, gazetteer = _prepared(spark, data_dir, "corner_lookup", only_corners=True)
+    candidates = materialize(streets.street_candidates(requests, gazetteer.street_lookup), "streets")
+    return results.corner_results(candidates, gazetteer.corner_lookup).withColumnRenamed("request", "address")
 
 
 def _place_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,16 +121,28 @@ def _requests(spark: SparkSession, data_dir: str, only_corners: bool = False) ->
     return requests.where("is_corner") if only_corners else requests
 
 
-def _candidates(
-    spark: SparkSession, data_dir: str, *needed: str, only_corners: bool = False, only_closest: str = "true"
+def _prepared(
+    spark: SparkSession, data_dir: str, *needed: str, only_corners: bool = False
 ) -> tuple[DataFrame, Gazetteer]:
-    """The street candidates of all addresses, and the gazetteer with the lookups ready that are needed next."""
+    """The search requests of all addresses, and the gazetteer with the lookups ready that are needed next."""
     gazetteer = derived_gazetteer(spark, data_dir)
     requests, _ = run_together(
         spark, lambda: _requests(spark, data_dir, only_corners), lambda: gazetteer.prepare(*needed)
     )
-    return streets.street_candidates(requests, gazetteer.street_lookup, only_closest=only_closest), gazetteer
+    return requests, gazetteer
 
 
-def _matches(candidates: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    return ranges.best_matches(ranges.nearest_ranges(scoring.best_streets(candidates), gazetteer))
+def _best_streets(spark: SparkSession, data_dir: str, *needed: str) -> Search:
+    requests, gazetteer = _prepared(spark, data_dir, *needed)
+    requests = with_columns(requests, name="request", request="request_no")
+    candidates = streets.street_candidates(requests, gazetteer.street_lookup, only_closest="true")
+    return Search(requests, materialize(scoring.best_streets(candidates), "streets"), gazetteer)
+
+
+def _matches(best: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    return ranges.best_matches(ranges.nearest_ranges(best, gazetteer))
+
+
+def _named(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Bring the ``address`` to rows that are partitioned by their request already."""
+    return rows.join(as_lookup(requests.selectExpr("request", "name AS address")), "request")

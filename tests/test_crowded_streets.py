@@ -135,3 +135,10 @@ def test_corner_candidates_do_not_each_list_all_others(spark, crowded_dir, store
     assert_same_rows(found, matching.geocode_intersection(crowded_dir))
     assert [row["address"] for row in found] == [CORNER]
     assert {types["fids"] for _, types in stored_tables if "fids" in types} == {"bigint"}
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_no_text_travels_to_the_ranges(spark, crowded_dir, stored_tables):
+    assert_same_rows(named_queries()["range_matches"](spark, crowded_dir), matching.range_matches(crowded_dir))
+    (probe,) = (types for _, types in stored_tables if {"request", "block"} <= types.keys())
+    assert not any("string" in sql_type for sql_type in probe.values())
