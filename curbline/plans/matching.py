@@ -8,12 +8,12 @@ from curbline.gazetteer import conversion, lookups
 from curbline.gazetteer.model import Gazetteer
 from curbline.gazetteer.range_index import RANGE_KEY
 from curbline.geocoding import places, ranges, results, scoring, streets, terms
-from curbline.geocoding.geocoder import Search, with_names
+from curbline.geocoding.geocoder import Search
 from curbline.geocoding.interpolation import Placement, place_houses
 from curbline.geocoding.parsing import joins_two_streets
+from curbline.geocoding.series import request_keys, with_names
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import with_columns
-from curbline.operators.lookups import as_lookup
 from curbline.operators.scratch import materialize
 from curbline.operators.sizing import sorting_tasks
 from curbline.plans.gazetteer import packed_edges
@@ -64,9 +64,8 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges nearest to the number of each address on its best streets."""
     requests, best, gazetteer = _best_streets(spark, data_dir, *_RANGE_LOOKUPS)
-    columns = ["address", *RANGE_KEY, *_FEATURE, "precision", "assigned"]
-    kept = _named(ranges.nearest_ranges(best, gazetteer), requests)
-    return kept.dropDuplicates(["request", *columns]).select(columns)
+    columns, pairs = [*RANGE_KEY, *_FEATURE, "precision", "assigned"], ranges.nearest_ranges(best, gazetteer)
+    return _named(pairs.select(request_keys(pairs, *columns)).distinct(), requests).select("address", *columns)
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +93,7 @@ def geocode_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address as a house on a street, whatever else it may be, with all equally good matches."""
     requests, best, gazetteer = _best_streets(spark, data_dir, *_RANGE_LOOKUPS, "side_lookup")
     houses = results.house_results(_matches(best, gazetteer), gazetteer.side_lookup, Placement())
-    named = with_names(houses, requests, sorting_tasks(requests))
-    return named.selectExpr("name AS address", "* EXCEPT (request, name)")
+    return _named(houses, requests).select("address", *houses.drop("request").columns)
 
 
 def geocode_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +142,4 @@ def _matches(best: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 
 
 def _named(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Bring the ``address`` to rows that are partitioned by their request already."""
-    return rows.join(as_lookup(requests.selectExpr("request", "name AS address")), "request")
+    return with_names(rows, requests, sorting_tasks(requests)).withColumnRenamed("name", "address")
