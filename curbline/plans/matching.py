@@ -14,7 +14,7 @@ from curbline.geocoding.parsing import joins_two_streets
 from curbline.geocoding.series import request_keys, with_names
 from curbline.operators.concurrency import run_together
 from curbline.operators.frames import with_columns
-from curbline.operators.scratch import materialize
+from curbline.operators.scratch import compact_scratch, materialize
 from curbline.operators.sizing import sorting_tasks
 from curbline.plans.gazetteer import packed_edges
 from curbline.plans.inputs import address_texts, derived_gazetteer, load_lexicon
@@ -130,6 +130,7 @@ def _prepared(
     return requests, gazetteer
 
 
+@compact_scratch()
 def _best_streets(spark: SparkSession, data_dir: str, *needed: str) -> Search:
     requests, gazetteer = _prepared(spark, data_dir, *needed)
     requests = with_columns(requests, name="request", request="request_no")

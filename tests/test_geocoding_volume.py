@@ -3,9 +3,13 @@
 import re
 from itertools import groupby
 
+import pytest
+
 from curbline.geocoding import places
 from curbline.geocoding.geocoder import distinct_addresses
 from curbline.geocoding.series import REQUESTS_PER_SERIES, with_names
+from curbline.operators import scratch
+from curbline.operators.sizing import stored_bytes
 from curbline.plans.catalog import named_queries
 
 
@@ -36,3 +40,31 @@ def test_neighbouring_requests_are_named_in_one_task(spark):
 def test_matches_are_ranked_and_named_by_series(spark, odd_dir, capsys):
     shuffles = shuffles_of(named_queries()["best_matches"](spark, odd_dir), capsys)
     assert [" div " in shuffle for shuffle in shuffles if "request" in shuffle] == [True, True]
+
+
+@pytest.fixture
+def loose_tables(monkeypatch):
+    """The columns of each scratch table of addresses, input fields or requests that is not packed tightly."""
+    loose, store = [], scratch._stored
+
+    def recording(frame, path):
+        table = store(frame, path)
+        is_packed = all(".zstd." in file for file in table.inputFiles())
+        if not is_packed and {"address", "cleaned", "fields", "request"} & set(table.columns):
+            loose.append(table.columns)
+        return table
+
+    monkeypatch.setattr(scratch, "_stored", recording)
+    return loose
+
+
+def test_a_compact_table_has_the_same_rows_in_less_room(spark):
+    rows = spark.range(20_000).selectExpr("id", "array(struct(string(nullif(id DIV 50, 7)) AS street)) AS found")
+    with scratch.compact_scratch():
+        compact = scratch.materialize(rows, "rows")
+    assert 4 * stored_bytes(compact) < stored_bytes(scratch.materialize(rows, "rows"))
+    assert sorted(compact.collect()) == rows.collect()
+
+
+def test_scoring_stores_compact_tables(spark, odd_dir, loose_tables):
+    assert named_queries()["score_components"](spark, odd_dir).count() > 0 and not loose_tables
