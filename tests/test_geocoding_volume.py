@@ -2,10 +2,12 @@
 
 import re
 from itertools import groupby
+from types import SimpleNamespace
 
 import pytest
 
-from curbline.geocoding import places
+from curbline.gazetteer import range_index
+from curbline.geocoding import places, ranges
 from curbline.geocoding.geocoder import distinct_addresses
 from curbline.geocoding.series import REQUESTS_PER_SERIES, with_names
 from curbline.operators import scratch
@@ -68,3 +70,30 @@ def test_a_compact_table_has_the_same_rows_in_less_room(spark):
 
 def test_scoring_stores_compact_tables(spark, odd_dir, loose_tables):
     assert named_queries()["score_components"](spark, odd_dir).count() > 0 and not loose_tables
+
+
+@pytest.mark.parametrize(("prenum", "tlids"), [(None, range(48, 52)), ("", range(48, 52)), ("N", [100])])
+def test_tied_streets_send_back_no_more_ranges_than_are_kept(spark, monkeypatch, prenum, tlids):
+    rows = [(n, "L", 10 * n, 10 * n + 8, "N" if n == 100 else "", "01001") for n in range(101)]
+    listed = spark.createDataFrame(rows, "tlid long, side string, fromhn long, tohn long, prenum string, zip string")
+    links = listed.selectExpr("0 AS area_no", "explode(sequence(0L, 2L)) AS fid", "tlid")
+    index, lists = scratch.materialize_together(
+        index=range_index.range_index(links, listed), lists=range_index.feature_lists(links, listed)
+    )
+    streets = spark.createDataFrame(
+        [(1, fid, 0, 3, True, (prenum, 500), "Larch Ave", "LRX", "P", f"0100{fid}") for fid in range(3)],
+        """request long, fid long, area_no int, n_features int, leads_feature boolean,
+        asked struct<prenum: string, number: long>, street string, street_phone string, paflag string, zip string""",
+    )
+    sent = []
+
+    def recording(*arguments):
+        pairs = range_index.join_near_ranges(*arguments)
+        sent.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(ranges, "join_near_ranges", recording)
+    gazetteer = SimpleNamespace(range_lookup=index, list_lookup=lists)
+    kept = ranges.nearest_ranges(scratch.materialize(streets, "streets"), gazetteer)
+    assert sorted(kept.select("fid", "tlid").collect()) == [(fid, tlid) for fid in range(3) for tlid in tlids]
+    assert sent == [3 * (12 + 1)]
