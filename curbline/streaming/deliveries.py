@@ -18,7 +18,7 @@ from curbline.batch.rows import with_matches
 from curbline.batch.status import with_status
 from curbline.geocoding.geocoder import Geocoder
 from curbline.operators.frames import summarise, with_columns
-from curbline.operators.scratch import materialize, short_lived_scratch
+from curbline.operators.scratch import compact_scratch, materialize, short_lived_scratch
 from curbline.sources.csv_records import IS_CSV
 from curbline.sources.filesystem import Folder
 from curbline.sources.folders import IS_HIDDEN, read_folder
@@ -90,6 +90,7 @@ def _publish_each(arrivals: Arrivals, output_dir: str, process: Callable[[DataFr
     output = Folder(arrivals.stream.sparkSession, output_dir)
 
     @short_lived_scratch()
+    @compact_scratch()
     def deliver(batch: DataFrame, delivery_no: int) -> None:
         name = f"{_DELIVERY_PREFIX}{delivery_no:010d}"
         if not output.contains(name):

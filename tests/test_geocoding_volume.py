@@ -13,6 +13,8 @@ from curbline.geocoding.series import REQUESTS_PER_SERIES, with_names
 from curbline.operators import scratch
 from curbline.operators.sizing import stored_bytes
 from curbline.plans.catalog import named_queries
+from curbline.streaming import deliveries
+from tests.odd_tables import HOME
 
 
 def shuffles_of(frame, capsys):
@@ -97,3 +99,16 @@ def test_tied_streets_send_back_no_more_ranges_than_are_kept(spark, monkeypatch,
     kept = ranges.nearest_ranges(scratch.materialize(streets, "streets"), gazetteer)
     assert sorted(kept.select("fid", "tlid").collect()) == [(fid, tlid) for fid in range(3) for tlid in tlids]
     assert sent == [3 * (12 + 1)]
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    """A folder with one file of one address."""
+    (folder := tmp_path / "inbox").mkdir()
+    (folder / "sent.csv").write_text(f'address\n"{HOME}"\n')
+    return str(folder)
+
+
+def test_a_delivery_stores_compact_tables(spark, geocoder, inbox, tmp_path, loose_tables):
+    deliveries.geocode_arrivals(deliveries.watch_folder(spark, inbox, "address string"), f"{tmp_path}/out", geocoder)
+    assert deliveries.read_geocoded(spark, f"{tmp_path}/out").first().score == 1 and not loose_tables
