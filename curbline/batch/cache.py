@@ -7,7 +7,7 @@ from curbline.geocoding.geocoder import Geocoder
 from curbline.operators.frames import summarise, with_columns
 from curbline.operators.lookups import as_lookup, attach, look_up
 from curbline.operators.numbering import running_total
-from curbline.operators.scratch import materialize, short_lived_scratch
+from curbline.operators.scratch import compact_scratch, materialize, short_lived_scratch
 from curbline.sources.store import TableStore
 
 ARRIVAL_ORDER = ["received_at", "file_name"]
@@ -30,6 +30,7 @@ class ResultCache:
         return self._store.read(_TABLE)
 
     @short_lived_scratch()
+    @compact_scratch()
     def refresh(self, rows: DataFrame) -> None:
         """Geocode and add the unseen texts among rows of ``address``, ``file_name`` and ``received_at``."""
         cleaned = with_columns(rows.where("address IS NOT NULL"), cleaned=clean_address("address"))

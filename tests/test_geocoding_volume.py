@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from curbline.batch.cache import ResultCache
 from curbline.gazetteer import range_index
 from curbline.geocoding import places, ranges
 from curbline.geocoding.geocoder import distinct_addresses
@@ -112,3 +113,10 @@ def inbox(tmp_path):
 def test_a_delivery_stores_compact_tables(spark, geocoder, inbox, tmp_path, loose_tables):
     deliveries.geocode_arrivals(deliveries.watch_folder(spark, inbox, "address string"), f"{tmp_path}/out", geocoder)
     assert deliveries.read_geocoded(spark, f"{tmp_path}/out").first().score == 1 and not loose_tables
+
+
+def test_a_cache_refresh_stores_compact_tables(spark, geocoder, tmp_path, loose_tables):
+    rows = spark.range(1).selectExpr(f"'{HOME}' AS address", "'sent.csv' AS file_name", "timestamp(0) AS received_at")
+    cache = ResultCache(geocoder, f"{tmp_path}/cache")
+    cache.refresh(rows)
+    assert cache.entries().first().score == 1 and not loose_tables
