@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from curbline.batch.cache import ResultCache
-from curbline.gazetteer import range_index
+from curbline.gazetteer import lookups, range_index
 from curbline.geocoding import places, ranges
 from curbline.geocoding.geocoder import distinct_addresses
 from curbline.geocoding.series import REQUESTS_PER_SERIES, with_names
@@ -120,3 +120,15 @@ def test_a_cache_refresh_stores_compact_tables(spark, geocoder, tmp_path, loose_
     cache = ResultCache(geocoder, f"{tmp_path}/cache")
     cache.refresh(rows)
     assert cache.entries().first().score == 1 and not loose_tables
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("name", ["side_lookup", "corner_lookup"])
+def test_sides_and_corners_are_derived_in_three_shuffles(spark, capsys, name):
+    edges = spark.range(9).selectExpr("id % 7 AS tlid", "id", "string(id) AS text")
+    data = lookups.StreetData(
+        links=edges.selectExpr("tlid", "id AS fid", "int(id) AS area_no", "text AS zip", "text AS paflag"),
+        edge=edges.selectExpr("tlid", "array_repeat(int(id), 4) AS packed"),
+        ranges=edges.selectExpr("tlid", "text AS side", "id AS fromhn", "id AS tohn"),
+    )
+    assert len(shuffles_of(lookups.EDGE_LOOKUPS[name].derive(data), capsys)) == 3
