@@ -256,7 +256,8 @@ def export_matches(spark: SparkSession, options: Namespace) -> None:
     elif options.format == "rated-csv":
         write_csv(rated_candidates(rows, geocoder), options.output)
     else:
-        exports.write_result_arrays(geocoder.geocode(rows, options.format == "canonical-json"), options.output)
+        results = materialize(geocoder.geocode(rows, options.format == "canonical-json"), "results")
+        exports.write_result_arrays(results, options.output)
 
 
 @_command(_ADDRESSES, _argument("cache", "folder of the result cache"), *_GEOCODER)

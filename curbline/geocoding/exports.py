@@ -7,6 +7,8 @@ from curbline.functions.text import clean_address
 from curbline.geocoding.geocoder import Geocoder, distinct_addresses
 from curbline.geocoding.results import RESULT_COLUMNS
 from curbline.operators.frames import summarise, with_columns
+from curbline.operators.lookups import as_lookup, split_by_sieve
+from curbline.operators.scratch import compact_scratch, materialize
 
 # The radius that a map draws around a house inside its range, and around any other match.
 _HOUSE_RADIUS = 50
@@ -17,21 +19,26 @@ _CORNER_WORD = r"(?i)\s+(?:and|at)\s+"
 
 
 def _result_arrays(results: DataFrame, key: str) -> DataFrame:
-    """Gather the results of each key in order; they are only the ties for the best score."""
-    numbered = f"struct(result_no, struct({', '.join(RESULT_COLUMNS)}) AS result)"
-    return summarise(results, [key], results=f"sort_array(collect_list({numbered})).result")
+    """Gather the stored results of each key in order. They are the ties for the best score, so most need no shuffle."""
+    tied, single = split_by_sieve(results, results.where("result_no > 1"), [key])
+    result = f"struct({', '.join(RESULT_COLUMNS)})"
+    gathered = summarise(tied, [key], results=f"sort_array(collect_list(struct(result_no, {result} AS result))).result")
+    return gathered.union(single.selectExpr(key, f"array({result})"))
 
 
 def write_result_arrays(results: DataFrame, path: str) -> None:
-    """Write geocoding results as JSON lines, each with an ``address`` and the array of its ``results``."""
+    """Write stored geocoding results as JSON lines, each with an ``address`` and the array of its ``results``."""
     _result_arrays(results, "address").write.json(path)
 
 
+@compact_scratch()
 def feature_collections(rows: DataFrame, geocoder: Geocoder) -> DataFrame:
     """One ``geojson`` feature collection per distinct ``address``, with where to centre its map."""
     addresses = distinct_addresses(rows).select("request")
     texts = with_columns(addresses, cleaned=clean_address(replace("request", _CORNER_WORD, " ")))
-    found = addresses.join(_result_arrays(geocoder.all_results(texts), "request"), "request", "left")
+    results = materialize(geocoder.all_results(texts), "results")
+    unanswered = addresses.join(as_lookup(results.select("request")), "request", "left_anti")
+    found = _result_arrays(results, "request").unionByName(unanswered, allowMissingColumns=True)
     feature = struct(
         type="'Feature'",
         geometry=struct(type="'Point'", coordinates="array(result.lon, result.lat)"),

@@ -8,7 +8,7 @@ import pytest
 
 from curbline.batch.cache import ResultCache
 from curbline.gazetteer import lookups, range_index
-from curbline.geocoding import places, ranges
+from curbline.geocoding import exports, places, ranges, results
 from curbline.geocoding.geocoder import distinct_addresses
 from curbline.geocoding.series import REQUESTS_PER_SERIES, with_names
 from curbline.operators import scratch
@@ -132,3 +132,17 @@ def test_sides_and_corners_are_derived_in_three_shuffles(spark, capsys, name):
         ranges=edges.selectExpr("tlid", "text AS side", "id AS fromhn", "id AS tohn"),
     )
     assert len(shuffles_of(lookups.EDGE_LOOKUPS[name].derive(data), capsys)) == 3
+
+
+@pytest.mark.parametrize(("threshold", "most_shuffled"), [("10MB", 100), ("-1", 2020)])
+def test_only_tied_results_are_shuffled_into_arrays(spark, capsys, threshold, most_shuffled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    numbers = "explode(sequence(IF(id % 200 = 0, 3, 1), 1)) AS result_no"
+    found = session.range(2000).selectExpr("string(id) AS address", numbers)
+    found = found.selectExpr("*", *(f"result_no AS {name}" for name in results.RESULT_COLUMNS))
+    arrays = exports._result_arrays(scratch.materialize(found, "results"), "address").select("address", "results.score")
+    assert sorted(arrays.collect()) == sorted((str(n), [1] if n % 200 else [1, 2, 3]) for n in range(2000))
+    arrays.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) <= most_shuffled
