@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.geocoding import exports
 from curbline.geocoding.penalties import rated_candidates
-from curbline.operators.scratch import materialize, output_folder
+from curbline.operators.scratch import compact_scratch, materialize, output_folder
 from curbline.plans.inputs import derived_geocoder, location_forms
 from curbline.sources.tables import read_table
 
 
+@compact_scratch()
 def geocode_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All equally good results of each address, which are also written as one JSON array each."""
     results = derived_geocoder(spark, data_dir).geocode(read_table(spark, data_dir, "addresses"))
@@ -29,6 +30,7 @@ def geocode_structured(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.select("request").join(found, "request", "left").withColumnRenamed("request", "location_id")
 
 
+@compact_scratch()
 def geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of each address as a GeoJSON feature collection, which is also written as JSON lines."""
     collections = exports.feature_collections(

@@ -146,3 +146,7 @@ def test_only_tied_results_are_shuffled_into_arrays(spark, capsys, threshold, mo
     arrays.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
     assert 0 < sum(map(float, shuffled)) <= most_shuffled
+
+
+def test_a_dispatch_stores_compact_tables(spark, odd_dir, loose_tables):
+    assert named_queries()["geocode_dispatch"](spark, odd_dir).count() > 0 and not loose_tables
