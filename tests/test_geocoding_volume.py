@@ -150,3 +150,19 @@ def test_only_tied_results_are_shuffled_into_arrays(spark, capsys, threshold, mo
 
 def test_a_dispatch_stores_compact_tables(spark, odd_dir, loose_tables):
     assert named_queries()["geocode_dispatch"](spark, odd_dir).count() > 0 and not loose_tables
+
+
+@pytest.mark.parametrize("second", ["xxhash64(1L)", "xxhash64(0L) + 4096"], ids=["other_bits", "same_bits"])
+def test_ends_at_other_streets_are_dropped_before_corners_are_counted(spark, second):
+    # Two long streets cross at the origin, and each crosses 499 others.
+    fid = f"IF(id % 2 = 0, xxhash64(0L), {second})"
+    ends = spark.range(1000).selectExpr(
+        f"explode(IF(id < 2, array({fid}), array({fid}, xxhash64(id)))) AS fid",
+        "0 AS area_no",
+        "IF(id < 2, 0D, id) AS lon",
+        "0D AS lat",
+    )
+    sketch = (f"{sql} AS {name}" for name, sql in results._sketch("set", "OVER (PARTITION BY fids)").items())
+    members = spark.range(2).selectExpr("7L AS fids", f"{fid} AS fid", "0 AS area_no").selectExpr("*", *sketch)
+    likely = [row.lon for row in results._likely_corners(members, ends).collect()]
+    assert likely.count(0) == 2 and len(likely) < 20
