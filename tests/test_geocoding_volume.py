@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from curbline.batch import files
 from curbline.batch.cache import ResultCache
 from curbline.gazetteer import lookups, range_index
 from curbline.geocoding import exports, places, ranges, results
@@ -166,3 +167,8 @@ def test_ends_at_other_streets_are_dropped_before_corners_are_counted(spark, sec
     members = spark.range(2).selectExpr("7L AS fids", f"{fid} AS fid", "0 AS area_no").selectExpr("*", *sketch)
     likely = [row.lon for row in results._likely_corners(members, ends).collect()]
     assert likely.count(0) == 2 and len(likely) < 20
+
+
+def test_classing_rows_stores_compact_tables(spark, geocoder, loose_tables):
+    classed = files.geocode_rows(spark.range(1).selectExpr(f"'{HOME}' AS address"), geocoder, 0.5)
+    assert classed.first().geocode_result == "geocoded" and not loose_tables
