@@ -6,15 +6,18 @@ from types import SimpleNamespace
 
 import pytest
 
-from curbline.batch import files
+from curbline.batch import files, updates
 from curbline.batch.cache import ResultCache
-from curbline.gazetteer import lookups, range_index
+from curbline.gazetteer import building, lookups, range_index
+from curbline.gazetteer.model import StoredGazetteer
+from curbline.gazetteer.staging import StagedStreets
 from curbline.geocoding import exports, places, ranges, results
-from curbline.geocoding.geocoder import distinct_addresses
+from curbline.geocoding.geocoder import Geocoder, distinct_addresses
 from curbline.geocoding.series import REQUESTS_PER_SERIES, with_names
 from curbline.operators import scratch
 from curbline.operators.sizing import stored_bytes
 from curbline.plans.catalog import named_queries
+from curbline.sources.tables import read_table
 from curbline.streaming import deliveries
 from tests.odd_tables import HOME
 
@@ -172,3 +175,11 @@ def test_ends_at_other_streets_are_dropped_before_corners_are_counted(spark, sec
 def test_classing_rows_stores_compact_tables(spark, geocoder, loose_tables):
     classed = files.geocode_rows(spark.range(1).selectExpr(f"'{HOME}' AS address"), geocoder, 0.5)
     assert classed.first().geocode_result == "geocoded" and not loose_tables
+
+
+def test_storing_results_uses_compact_tables(spark, odd_dir, geocoder, tmp_path, loose_tables):
+    path = f"{tmp_path}/gazetteer"
+    building.add_counties(StagedStreets.read(spark, odd_dir), path, read_table(spark, odd_dir, "places"))
+    stored = Geocoder(StoredGazetteer(spark, path), geocoder.lexicon)
+    updates.store_results(spark.range(1).selectExpr(f"'{HOME}' AS address"), stored, f"{tmp_path}/results")
+    assert updates.update_results(stored, f"{tmp_path}/results").first().change == "same" and not loose_tables
