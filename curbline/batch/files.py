@@ -13,7 +13,7 @@ from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.parsing import warning_flags
 from curbline.geocoding.results import PRECISIONS
 from curbline.operators.frames import sort_evenly, summarise, with_columns, with_costly_columns
-from curbline.operators.scratch import short_lived_scratch
+from curbline.operators.scratch import compact_scratch, short_lived_scratch
 from curbline.sources.address_files import read_addresses
 from curbline.sources.csv_files import read_csv, write_csv
 
@@ -69,6 +69,7 @@ def _classification(flags: dict[str, str], precise: str) -> dict[str, str]:
 
 
 @short_lived_scratch()
+@compact_scratch()
 def geocode_files(input_path: str, output_path: str, geocoder: Geocoder, threshold: float | None = None) -> DataFrame:
     """Geocode address files into a new CSV folder, the rows that most need a look first, and read it back."""
     rows = read_addresses(geocoder.spark, input_path)

@@ -183,3 +183,7 @@ def test_storing_results_uses_compact_tables(spark, odd_dir, geocoder, tmp_path,
     stored = Geocoder(StoredGazetteer(spark, path), geocoder.lexicon)
     updates.store_results(spark.range(1).selectExpr(f"'{HOME}' AS address"), stored, f"{tmp_path}/results")
     assert updates.update_results(stored, f"{tmp_path}/results").first().change == "same" and not loose_tables
+
+
+def test_a_batch_of_files_stores_compact_tables(geocoder, inbox, tmp_path, loose_tables):
+    assert files.geocode_files(inbox, f"{tmp_path}/out", geocoder, 0.5).first().score == 1 and not loose_tables
