@@ -14,7 +14,7 @@ from curbline.functions.text import is_blank
 from curbline.geocoding.geocoder import Geocoder
 from curbline.geocoding.standard import standard_address
 from curbline.operators.frames import summarise, with_columns
-from curbline.operators.scratch import materialize, short_lived_scratch
+from curbline.operators.scratch import compact_scratch, materialize, short_lived_scratch
 from curbline.sources.address_files import AddressFiles
 from curbline.sources.csv_files import write_csv
 from curbline.sources.csv_records import MALFORMED
@@ -44,6 +44,7 @@ def with_status(rows: DataFrame, geocoder: Geocoder, failed: str = "false") -> D
 
 
 @short_lived_scratch()
+@compact_scratch()
 def geocode_in_chunks(
     input_path: str, output_dir: str, geocoder: Geocoder, chunk_rows: int = DEFAULT_CHUNK_ROWS
 ) -> str:

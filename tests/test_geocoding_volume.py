@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from curbline.batch import files, updates
+from curbline.batch import files, status, updates
 from curbline.batch.cache import ResultCache
 from curbline.gazetteer import building, lookups, range_index
 from curbline.gazetteer.model import StoredGazetteer
@@ -187,3 +187,8 @@ def test_storing_results_uses_compact_tables(spark, odd_dir, geocoder, tmp_path,
 
 def test_a_batch_of_files_stores_compact_tables(geocoder, inbox, tmp_path, loose_tables):
     assert files.geocode_files(inbox, f"{tmp_path}/out", geocoder, 0.5).first().score == 1 and not loose_tables
+
+
+def test_chunks_store_compact_tables(spark, geocoder, inbox, tmp_path, loose_tables):
+    output = status.geocode_in_chunks(inbox, f"{tmp_path}/out", geocoder)
+    assert spark.read.csv(f"{output}/*", header=True).first().status == "success" and not loose_tables
