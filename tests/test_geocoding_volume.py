@@ -13,6 +13,7 @@ from curbline.gazetteer.model import StoredGazetteer
 from curbline.gazetteer.staging import StagedStreets
 from curbline.geocoding import exports, places, ranges, results
 from curbline.geocoding.geocoder import Geocoder, distinct_addresses
+from curbline.geocoding.penalties import rated_candidates
 from curbline.geocoding.series import REQUESTS_PER_SERIES, with_names
 from curbline.operators import scratch
 from curbline.operators.sizing import stored_bytes
@@ -192,3 +193,8 @@ def test_a_batch_of_files_stores_compact_tables(geocoder, inbox, tmp_path, loose
 def test_chunks_store_compact_tables(spark, geocoder, inbox, tmp_path, loose_tables):
     output = status.geocode_in_chunks(inbox, f"{tmp_path}/out", geocoder)
     assert spark.read.csv(f"{output}/*", header=True).first().status == "success" and not loose_tables
+
+
+def test_rating_stores_compact_tables(spark, geocoder, loose_tables):
+    rated = rated_candidates(spark.range(1).selectExpr(f"'{HOME}' AS address"), geocoder)
+    assert rated.where("candidate_no = 1").first().rating == 0 and not loose_tables
