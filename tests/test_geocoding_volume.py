@@ -198,3 +198,8 @@ def test_chunks_store_compact_tables(spark, geocoder, inbox, tmp_path, loose_tab
 def test_rating_stores_compact_tables(spark, geocoder, loose_tables):
     rated = rated_candidates(spark.range(1).selectExpr(f"'{HOME}' AS address"), geocoder)
     assert rated.where("candidate_no = 1").first().rating == 0 and not loose_tables
+
+
+def test_listed_candidates_are_never_shuffled(spark, odd_dir, capsys):
+    shuffles = shuffles_of(named_queries()["street_candidates"](spark, odd_dir), capsys)
+    assert shuffles and not any("request" in shuffle for shuffle in shuffles)
