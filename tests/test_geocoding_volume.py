@@ -203,3 +203,8 @@ def test_rating_stores_compact_tables(spark, geocoder, loose_tables):
 def test_listed_candidates_are_never_shuffled(spark, odd_dir, capsys):
     shuffles = shuffles_of(named_queries()["street_candidates"](spark, odd_dir), capsys)
     assert shuffles and not any("request" in shuffle for shuffle in shuffles)
+
+
+def test_candidates_are_scored_after_one_shuffle(spark, odd_dir, capsys):
+    shuffles = shuffles_of(named_queries()["candidate_scores"](spark, odd_dir), capsys)
+    assert sum("request" in shuffle for shuffle in shuffles) == 1
