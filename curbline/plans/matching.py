@@ -64,8 +64,10 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges nearest to the number of each address on its best streets."""
     requests, best, gazetteer = _best_streets(spark, data_dir, *_RANGE_LOOKUPS)
-    columns, pairs = [*RANGE_KEY, *_FEATURE, "precision", "assigned"], ranges.nearest_ranges(best, gazetteer)
-    return _named(pairs.select(request_keys(pairs, *columns)).distinct(), requests).select("address", *columns)
+    # The rows of a feature differ only in their place, which is not listed here.
+    pairs = ranges.nearest_ranges(best.where("leads_feature"), gazetteer, names=requests)
+    columns = [*RANGE_KEY, *_FEATURE, "precision", "assigned"]
+    return pairs.select(request_keys(pairs, "name", *columns)).distinct().selectExpr("name AS address", *columns)
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,3 +208,8 @@ def test_listed_candidates_are_never_shuffled(spark, odd_dir, capsys):
 def test_candidates_are_scored_after_one_shuffle(spark, odd_dir, capsys):
     shuffles = shuffles_of(named_queries()["candidate_scores"](spark, odd_dir), capsys)
     assert sum("request" in shuffle for shuffle in shuffles) == 1
+
+
+def test_kept_ranges_are_not_shuffled_again_to_be_named(spark, odd_dir, capsys):
+    shuffles = shuffles_of(named_queries()["range_matches"](spark, odd_dir), capsys)
+    assert sum("request" in shuffle for shuffle in shuffles) == 1
