@@ -16,6 +16,7 @@ from curbline.geocoding.geocoder import Geocoder, distinct_addresses
 from curbline.geocoding.penalties import rated_candidates
 from curbline.geocoding.series import REQUESTS_PER_SERIES, with_names
 from curbline.operators import scratch
+from curbline.operators.lookups import attach
 from curbline.operators.sizing import stored_bytes
 from curbline.plans.catalog import named_queries
 from curbline.sources.tables import read_table
@@ -213,3 +214,19 @@ def test_candidates_are_scored_after_one_shuffle(spark, odd_dir, capsys):
 def test_kept_ranges_are_not_shuffled_again_to_be_named(spark, odd_dir, capsys):
     shuffles = shuffles_of(named_queries()["range_matches"](spark, odd_dir), capsys)
     assert sum("request" in shuffle for shuffle in shuffles) == 1
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_grouped_rows_get_their_matches_where_they_are(spark, capsys):
+    rows = spark.range(6000).selectExpr("nullif(id % 3000, 7) AS key").groupBy("key").count()
+    found = scratch.materialize(spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value"), "matches")
+    attached = attach(rows, found, "key")
+    assert len(shuffles_of(attached, capsys)) == 2
+    assert sorted(attached.collect(), key=str) == sorted(rows.join(found, "key", "left").collect(), key=str)
+
+
+def test_corners_are_ranked_by_series(spark, geocoder, capsys):
+    rows = spark.range(1).selectExpr("'Larch Ave & Mill St, Oakby, AV 01001' AS address")
+    search = geocoder.search(places.text_addresses(distinct_addresses(rows), geocoder.lexicon))
+    shuffles = shuffles_of(results.corner_results(search.candidates, search.gazetteer.corner_lookup), capsys)
+    assert {" div " in shuffle for shuffle in shuffles if "request" in shuffle} == {True}
