@@ -45,6 +45,7 @@ def street_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_street.selectExpr(_ADDRESS, "street_text", "sort_array(street_terms) AS terms")
 
 
+@compact_scratch()
 def street_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets that sound like that of each address, in its ZIPs or else in their postal areas."""
     requests, gazetteer = _prepared(spark, data_dir)

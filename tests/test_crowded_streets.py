@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 
 from curbline.functions.spelling import spelling_distance, spelling_distances
+from curbline.geocoding import places
+from curbline.geocoding.geocoder import distinct_addresses
 from curbline.geocoding.penalties import rated_candidates
 from curbline.operators import lookups, scratch
 from curbline.plans.catalog import named_queries
@@ -142,3 +144,24 @@ def test_no_text_travels_to_the_ranges(spark, crowded_dir, stored_tables):
     assert_same_rows(named_queries()["range_matches"](spark, crowded_dir), matching.range_matches(crowded_dir))
     (probe,) = (types for _, types in stored_tables if {"request", "block"} <= types.keys())
     assert not any("string" in sql_type for sql_type in probe.values())
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_no_address_text_travels_to_the_places(spark, odd_dir, stored_tables):
+    assert_same_rows(named_queries()["street_candidates"](spark, odd_dir), matching.street_candidates(odd_dir))
+    (probe,) = (types for _, types in stored_tables if "city_phone" in types)
+    assert probe.keys() == {"address_no", "state", "city_phone"}
+
+
+def test_fetched_places_equal_broadcast_ones_for_repeated_and_unnamed_requests(spark, odd_dir, geocoder, monkeypatch):
+    texts = distinct_addresses(read_table(spark, odd_dir, "addresses"))
+    repeated = texts.union(texts).union(texts.selectExpr("NULL", "cleaned"))
+    addresses = places.text_addresses(repeated, geocoder.lexicon)
+
+    def located():
+        rows = places.located_addresses(addresses, geocoder.gazetteer.place_lookup, geocoder.lexicon)
+        return Counter((*text, frozenset(found)) for *text, found in rows["request", "cleaned", "places"].collect())
+
+    broadcast = located()
+    monkeypatch.setattr(places, "fits_broadcast", lambda table: False)
+    assert broadcast and located() == broadcast
