@@ -53,12 +53,14 @@ def street_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.selectExpr(_ADDRESS, *_FEATURE, "city", "state", "widened", "street_distance", "city_distance")
 
 
+@compact_scratch()
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best street candidates of each address by spelling, state and ZIP, with all ties."""
     requests, gazetteer = _prepared(spark, data_dir)
-    candidates = streets.street_candidates(requests, gazetteer.street_lookup, only_closest="true")
+    requests = _numbered(requests)
+    candidates = streets.street_candidates(requests, gazetteer.street_lookup, only_closest="true", named=True)
     return scoring.best_streets(candidates).selectExpr(
-        _ADDRESS, *_FEATURE, "city", "state", "street_points", "city_points", "field_points", "score"
+        "name AS address", *_FEATURE, "city", "state", "street_points", "city_points", "field_points", "score"
     )
 
 
@@ -136,11 +138,15 @@ def _prepared(
 @compact_scratch()
 def _best_streets(spark: SparkSession, data_dir: str, *needed: str) -> Search:
     requests, gazetteer = _prepared(spark, data_dir, *needed)
-    requests = with_columns(requests, name="request", request="request_no")
+    requests = _numbered(requests)
     candidates = streets.street_candidates(requests, gazetteer.street_lookup, only_closest="true")
     return Search(requests, materialize(scoring.best_streets(candidates), "streets"), gazetteer)
 
 
+def _numbered(requests: DataFrame) -> DataFrame:
+    return with_columns(requests, name="request", request="request_no")
+
+
 def _matches(best: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     return ranges.best_matches(ranges.nearest_ranges(best, gazetteer))
 

@@ -146,6 +146,14 @@ def test_no_text_travels_to_the_ranges(spark, crowded_dir, stored_tables):
     assert not any("string" in sql_type for sql_type in probe.values())
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_no_address_text_travels_to_the_scored_streets(spark, crowded_dir, stored_tables):
+    best = named_queries()["candidate_scores"](spark, crowded_dir).toArrow().to_pylist()
+    assert_same_rows(best, matching.candidate_scores(crowded_dir))
+    probes = [types for _, types in stored_tables if "location" in types]
+    assert {(types["request"], "name" in types) for types in probes} == {("bigint", False)}
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_no_address_text_travels_to_the_places(spark, odd_dir, stored_tables):
     assert_same_rows(named_queries()["street_candidates"](spark, odd_dir), matching.street_candidates(odd_dir))
